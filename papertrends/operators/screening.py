@@ -16,8 +16,9 @@ from papertrends.sources.pages import HTTP_OK, page_records, parse_pages
 from papertrends.workspace import Staging
 
 # Orders in which records compete for a key or title. The JSON source goes before the Atom source.
-BY_RUN_WEEK = ("week_start_date", "source_rank", "page_id", "position")
-BY_FETCH_TIME = ("fetched_at", "source_rank", "page_id", "position")
+BY_PAGE = ("source_rank", "page_id", "position")
+BY_RUN_WEEK = ("week_start_date", *BY_PAGE)
+BY_FETCH_TIME = ("fetched_at", *BY_PAGE)
 
 _DECLARED_ENGLISH = f"language IS NULL OR language.code <=> '{ENGLISH}'"
 _IN_RUN_WEEK = "trunc(published_date, 'week') <=> week_start_date"

@@ -91,7 +91,8 @@ class StopWords:
         if self._inline:
             return tokenized.selectExpr("*", f"filter(tokens, t -> {self._listed('t')}) stop_tokens")
         found = _title_words(rows).join(self.table, "word", "left_semi").groupBy("title")
-        return _join_by_title(tokenized, found.agg(F.collect_list("word").alias("stop_tokens")))
+        joined = _join_by_title(tokenized, found.agg(F.collect_list("word").alias("stop_tokens")))
+        return joined.withColumn("stop_tokens", F.coalesce("stop_tokens", F.slice("tokens", 1, 0)))
 
     def vote(self, rows: DataFrame) -> DataFrame:
         """Add `english_votes`, `other_votes` and `is_english`, judged from `title`.

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from papertrends.functions.dates import as_date, distinct_dates
+from papertrends.operators.screening import BY_PAGE
 from papertrends.plans import loading, weekly
 from papertrends.plans.maintenance import PAPER_TABLES
 from papertrends.queries.copies import IS_NEW, copy_of_store, papers_with_child_counts
@@ -16,7 +17,7 @@ from papertrends.sources.tables import InputTables
 
 def _ingest(inputs: InputTables, pages: DataFrame) -> DataFrame:
     store = copy_of_store(inputs, *PAPER_TABLES)
-    loading.load_pages(store, pages, inputs.stop_words)
+    loading.load_pages(store, pages, inputs.stop_words, BY_PAGE)
     return papers_with_child_counts(store, IS_NEW)
 
 

@@ -2,10 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from papertrends.operators import forecast, language
+from papertrends.operators import forecast, language, persons, topics
+from papertrends.operators.keywords import MONTH
+from papertrends.operators.leaderboards import monthly_leaders
+from papertrends.schemas import PAPER_KEY
 from papertrends.sources.tables import InputTables
 from papertrends.workspace import Staging, save_result
 
+TOPICS = 12
+
 
 def train_language_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn each language's character profile from labelled titles, and write it as a table."""
@@ -35,3 +40,34 @@ def filter_english_learned(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_share_forecast(spark: SparkSession, data_dir: str, test_weeks: int = 4) -> DataFrame:
     """Forecast each keyword's weekly share from its history, tested on the latest weeks."""
     return forecast.backtest(InputTables(spark, data_dir).keywords, test_weeks)
+
+
+def title_topics(spark: SparkSession, data_dir: str, count: int = TOPICS) -> DataFrame:
+    """Learn broad research topics from the titles, and give each paper its main one."""
+    inputs = InputTables(spark, data_dir)
+    with Staging(spark) as staging:
+        assigned = topics.assign_topics(inputs.papers_to_tokenize, inputs.stop_words, count, staging)
+        return save_result(assigned, "topics")
+
+
+def topic_trends(spark: SparkSession, data_dir: str, count: int = TOPICS) -> DataFrame:
+    """Each learned topic's share of every week's papers, to follow trends beyond single words."""
+    return topics.weekly_topic_shares(title_topics(spark, data_dir, count))
+
+
+def author_disambiguation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolve author mentions to persons, uniting spellings and initials and parting namesakes."""
+    inputs = InputTables(spark, data_dir)
+    with Staging(spark) as staging:
+        resolved = persons.resolve(inputs.authors, inputs.papers, inputs.journals, staging)
+        return save_result(resolved, "persons")
+
+
+def top_persons_by_month(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The k persons with most papers in every month, whichever way their name was written."""
+    credits = author_disambiguation(spark, data_dir).selectExpr(
+        *PAPER_KEY, "person_name AS name", "person_id"
+    )
+    papers = InputTables(spark, data_dir).papers
+    top = monthly_leaders(credits.distinct(), papers, ["name", "person_id"], k)
+    return top.selectExpr(MONTH, "rank", "person_id", "name AS person_name", "count AS papers")
