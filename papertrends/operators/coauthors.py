@@ -21,25 +21,34 @@ def authorships(authors: DataFrame) -> DataFrame:
     return authors.where(is_filled("name")).select(*PAPER_KEY, "name").distinct()
 
 
+def _numbered_network(authors: DataFrame, staging: Staging) -> tuple[DataFrame, DataFrame]:
+    """The names (node, name, papers) and the edges (node, paper).
+
+    Iterations then shuffle, sort and aggregate two numbers per edge instead of three strings.
+    """
+    mentions = staging.pin(authorships(authors))
+    number = F.monotonically_increasing_id()
+    per_name = mentions.groupBy("name").agg(F.count("*").alias("papers"))
+    names = staging.pin(per_name.withColumn("node", number))
+    papers = staging.pin(mentions.select(PAPER_KEY).distinct().withColumn("paper", number))
+    edges = salted_join(mentions, names, ["name"], PAPER_KEY)
+    edges = SaltedJoin(mentions, PAPER_KEY, ["name"]).join(edges, papers)
+    return names, staging.pin(edges.select("node", "paper"))
+
+
 def communities(authors: DataFrame, staging: Staging) -> DataFrame:
     """Per name, the least name, the authors and the papers of its connected community."""
-    edges = staging.pin(authorships(authors).withColumnRenamed("name", "node"))
+    names, edges = _numbered_network(authors, staging)
     # All authors of a paper are in one community, so crediting it to one of them counts it once.
-    credited = edges.groupBy(*PAPER_KEY).agg(F.min("node").alias("node"))
-    nodes = (
-        credited.selectExpr("node", "1 AS papers")
-        .unionByName(edges.selectExpr("node", "0 AS papers"))
-        .groupBy("node")
-        .agg(F.sum("papers").alias("papers"))
-    )
-    members = with_components(nodes, edges, PAPER_KEY, staging)
+    credited = edges.groupBy("paper").agg(F.min("node").alias("node")).groupBy("node").count()
+    members = with_components(names.join(credited, "node", "left"), edges, ["paper"], staging)
     figures = members.groupBy("component").agg(
-        F.min("node").alias("community"),
+        F.min("name").alias("community"),
         F.count("*").alias("community_authors"),
-        F.sum("papers").alias("community_papers"),
+        F.sum("count").alias("community_papers"),
     )
-    return salted_join(members, figures, ["component"], ["node"]).selectExpr(
-        "node AS name", "community", "community_authors", "community_papers"
+    return salted_join(members, figures, ["component"], ["node"]).select(
+        "name", "community", "community_authors", "community_papers"
     )
 
 
@@ -49,16 +58,21 @@ def influence(authors: DataFrame, iterations: int, staging: Staging) -> DataFram
     In each iteration authors split their score among their papers, and papers split what they got
     among their authors. Iterations within one plan share the two shuffles of the edges.
     """
-    edges = staging.pin(authorships(authors))
-    by_author = SaltedJoin(edges, ["name"], PAPER_KEY)
-    by_paper = SaltedJoin(edges, PAPER_KEY, ["name"])
-    papers = F.count("*").alias("papers")
-    scores = edges.groupBy("name").agg(papers, F.lit(1.0).alias("score"))
+    names, edges = _numbered_network(authors, staging)
+    by_author = SaltedJoin(edges, ["node"], ["paper"])
+    by_paper = SaltedJoin(edges, ["paper"], ["node"])
+    scores = names.selectExpr("node", "papers", "1D AS score")
     for done in range(iterations):
         if done and done % _ITERATIONS_PER_PLAN == 0:
             scores = staging.pin(scores)
-        given = by_author.join(edges, scores.selectExpr("name", "score / papers AS gift"))
-        shares = given.groupBy(*PAPER_KEY).agg(F.avg("gift").alias("share"))
-        score = (1 - DAMPING + DAMPING * F.sum("share")).alias("score")
-        scores = by_paper.join(edges, shares).groupBy("name").agg(papers, score)
-    return scores
+        given = by_author.join(edges, scores.selectExpr("node", "score / papers AS gift"))
+        shares = given.groupBy("paper").agg(F.avg("gift").alias("share"))
+        scores = (
+            by_paper.join(edges, shares)
+            .groupBy("node")
+            .agg(
+                F.count("*").alias("papers"),
+                (1 - DAMPING + DAMPING * F.sum("share")).alias("score"),
+            )
+        )
+    return names.join(scores.drop("papers"), "node").select("name", "papers", "score")

@@ -15,6 +15,7 @@ from papertrends.functions.text import normalized
 from papertrends.operators.keywords import MONTH
 from papertrends.operators.ngrams import title_grams
 from papertrends.operators.ranking import most_frequent
+from papertrends.operators.skew import salted_join
 from papertrends.operators.stop_words import StopWords
 from papertrends.operators.trends import latest_week, of_week, weekly_top
 from papertrends.schemas import PAPER_KEY
@@ -84,8 +85,7 @@ def keyword_authors(
         *PAPER_KEY, "inline(filter(chosen, it -> contains(text, concat(' ', it.word, ' '))))"
     )
     counts = (
-        authors.where(is_given("name"))
-        .join(carried, PAPER_KEY)
+        salted_join(authors.where(is_given("name")), carried, PAPER_KEY, ["name"])
         .groupBy("n", "word", "name")
         .agg(F.count_distinct(*PAPER_KEY).alias("papers"))
     )

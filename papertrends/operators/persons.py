@@ -30,10 +30,11 @@ _IS_INITIAL = "length(given) = 1"
 
 def _mentions(authors: DataFrame, papers: DataFrame) -> DataFrame:
     return (
-        authorships(authors.join(papers, PAPER_KEY, "left_semi"))
+        authorships(authors)
+        .join(papers, PAPER_KEY, "left_semi")
         .withColumn("tidy", tidy_name("name"))
-        .where(~F.col("tidy").isin(*_PLACEHOLDERS))
         .select(*PAPER_KEY, "name", F.inline(F.array(name_parts(F.col("tidy")))))
+        .where((F.col("given") != "") | ~F.col("surname").isin(*_PLACEHOLDERS))
         .selectExpr("*", "left(given, 1) AS initial", "monotonically_increasing_id() AS node")
     )
 

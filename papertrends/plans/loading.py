@@ -29,7 +29,9 @@ _LAST_DAY_LOADED = "daily_batches"
 
 
 def import_tables(store: Store, tables: Mapping[str, DataFrame]) -> None:
-    """Copy paper, author, journal or keyword tables in as they are, without any check."""
+    """Fill a new store with paper, author, journal or keyword tables, exactly as they are."""
+    if store.version:
+        raise ValueError(f"{store.location} already holds data, which an import would repeat.")
     rows = dict(tables)
     if "paper" in rows:
         layout = {MONTH: month_start("published_date"), "seq": F.lit(None).cast("bigint")}

@@ -8,14 +8,19 @@ from pyspark.sql import functions as F
 from papertrends.operators import inspection, leaderboards, trends
 from papertrends.operators.keywords import MONTH, WEEK, word_maps
 from papertrends.operators.leaderboards import AUTHOR_LABEL, JOURNAL_LABEL
-from papertrends.operators.ranking import with_colour_steps
-from papertrends.plans.report import LEADERS, TOP_WORDS, TREND_LINES, write_report
-from papertrends.sources.tables import STORED_AS, InputTables
+from papertrends.plans.charts import LEADERS, TOP_WORDS, TREND_LINES, Charts
+from papertrends.plans.report import write_report
+from papertrends.schemas import STORED_AS
+from papertrends.sources.tables import InputTables
 from papertrends.workspace import new_folder
 
 LARGEST_INTERACTIVE_LIMIT = 20
 
 
+def _charts(spark: SparkSession, data_dir: str, *tables: str) -> Charts:
+    return Charts(InputTables(spark, data_dir).stored(*tables))
+
+
 def _stored_tables(inputs: InputTables) -> dict[str, DataFrame]:
     return {table: inputs.read(table) for table in STORED_AS.values()}
 
@@ -27,8 +32,18 @@ def static_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_words_latest_week(spark: SparkSession, data_dir: str, k: int = TOP_WORDS) -> DataFrame:
     """The latest week's k most used words per n, with colour steps for bar charts."""
-    top = trends.weekly_top(trends.of_week(InputTables(spark, data_dir).keywords), k)
-    return with_colour_steps(top.select(WEEK, "n", "rank", "word", "count"), [WEEK, "n"])
+    return _charts(spark, data_dir, "keyword").top_words(k=k)
+
+
+def top_words_of_week(
+    spark: SparkSession,
+    data_dir: str,
+    week: date | str = "2024-12-09",
+    n: int = 2,
+    k: int = LARGEST_INTERACTIVE_LIMIT,
+) -> DataFrame:
+    """The k most used n-grams of the week that starts on a chosen Monday, with colour steps."""
+    return _charts(spark, data_dir, "keyword").top_words(week, k, [n])
 
 
 def top_words_every_week(
@@ -52,15 +67,14 @@ def all_time_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_words_all_time(spark: SparkSession, data_dir: str, k: int = TOP_WORDS) -> DataFrame:
     """The k most used words per n over all stored weeks, with colour steps."""
-    top = trends.all_time_top(InputTables(spark, data_dir).keywords, k)
-    return with_colour_steps(top.select("n", "rank", "word", "total_count"), ["n"], "total_count")
+    return _charts(spark, data_dir, "keyword").all_time_words(k)
 
 
 def trend_of_week_top(
     spark: SparkSession, data_dir: str, k: int = TREND_LINES, week: date | str | None = None
 ) -> DataFrame:
     """How one week's k top words developed over all weeks; the latest week's by default."""
-    return trends.trend_of_week(InputTables(spark, data_dir).keywords, k, week)
+    return _charts(spark, data_dir, "keyword").trend(week, k)
 
 
 def trend_of_every_week_top(
@@ -72,7 +86,7 @@ def trend_of_every_week_top(
 
 def trend_of_all_time_top(spark: SparkSession, data_dir: str, k: int = TREND_LINES) -> DataFrame:
     """How the k all-time top words developed week by week."""
-    return trends.trend_of_all_time(InputTables(spark, data_dir).keywords, k)
+    return _charts(spark, data_dir, "keyword").all_time_trend(k)
 
 
 def rising_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -87,24 +101,28 @@ def keyword_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.streaks(InputTables(spark, data_dir).keywords)
 
 
-def _last_months_leaders(
-    inputs: InputTables, children: DataFrame, label: tuple[str, ...], k: int
-) -> DataFrame:
-    papers = leaderboards.published_in_month(inputs.papers, leaderboards.last_month(inputs.keywords))
-    top = leaderboards.monthly_leaders(children, papers, label, k)
-    return with_colour_steps(top.select(MONTH, "rank", *label, "count"), [MONTH])
-
-
 def top_journals_last_month(spark: SparkSession, data_dir: str, k: int = LEADERS) -> DataFrame:
     """The k journals with most publications in the month before the latest keyword week."""
-    inputs = InputTables(spark, data_dir)
-    return _last_months_leaders(inputs, inputs.journals, JOURNAL_LABEL, k)
+    return _charts(spark, data_dir, "journal", "paper", "keyword").top_journals(k=k)
 
 
 def top_authors_last_month(spark: SparkSession, data_dir: str, k: int = LEADERS) -> DataFrame:
     """The k authors with most publications in the month before the latest keyword week."""
-    inputs = InputTables(spark, data_dir)
-    return _last_months_leaders(inputs, inputs.authors, AUTHOR_LABEL, k)
+    return _charts(spark, data_dir, "author", "paper", "keyword").top_authors(k=k)
+
+
+def top_journals(
+    spark: SparkSession, data_dir: str, year: int = 2024, month: int = 11, k: int = LEADERS
+) -> DataFrame:
+    """The k journals with most publications in a chosen month, with colour steps."""
+    return _charts(spark, data_dir, "journal", "paper").top_journals(date(year, month, 1), k)
+
+
+def top_authors(
+    spark: SparkSession, data_dir: str, year: int = 2024, month: int = 11, k: int = LEADERS
+) -> DataFrame:
+    """The k authors with most publications in a chosen month, with colour steps."""
+    return _charts(spark, data_dir, "author", "paper").top_authors(date(year, month, 1), k)
 
 
 def _every_months_leaders(

@@ -1,7 +1,7 @@
 """DuckDB SQL for the results of `reports`."""
 
 from papertrends.queries.shared_sql import GRAMS, MONTHLY_LEADERS, PAPERS, colour_steps
-from papertrends.sources.tables import STORED_AS
+from papertrends.schemas import STORED_AS
 
 _LATEST_WEEK = "(SELECT max(week_start_date) FROM stored_keywords)"
 _LAST_MONTH = f"(date_trunc('month', {_LATEST_WEEK}) - INTERVAL 1 MONTH)::DATE"
@@ -25,6 +25,12 @@ def _history(chosen: str) -> str:
         FROM {chosen} chosen JOIN stored_keywords k USING (word) WHERE rank <= 10"""
 
 
+def _leaders_of(kind: str, label: str, month: str) -> str:
+    return f"""WITH {MONTHLY_LEADERS}
+        SELECT month_start, rank, {label}, count, {colour_steps("count", "month_start")}
+        FROM leaders WHERE kind = '{kind}' AND month_start = {month}"""
+
+
 TABLE_ROW_COUNTS = " UNION ALL ".join(
     f"SELECT '{table}' AS table_name, count(*) AS row_count FROM {table}"
     for table in STORED_AS.values()
@@ -52,6 +58,12 @@ SELECT week_start_date, n, rank, word, count, {colour_steps("count", "n")}
 FROM latest WHERE rank <= 30
 """
 
+TOP_WORDS_OF_WEEK = f"""
+WITH {_RANKED_WORDS}
+SELECT week_start_date, n, rank, word, count, {colour_steps("count", "n")}
+FROM by_week WHERE week_start_date = DATE '2024-12-09' AND n = 2 AND rank <= 20
+"""
+
 TOP_WORDS_EVERY_WEEK = f"""
 WITH {_RANKED_WORDS} SELECT week_start_date, n, rank, word, count FROM by_week WHERE rank <= 20
 """
@@ -113,17 +125,13 @@ FROM (
 GROUP BY n, word, streak
 """
 
-TOP_JOURNALS_LAST_MONTH = f"""
-WITH {MONTHLY_LEADERS}
-SELECT month_start, rank, name, issn, count, {colour_steps("count", "month_start")}
-FROM leaders WHERE kind = 'journal' AND month_start = {_LAST_MONTH}
-"""
+TOP_JOURNALS_LAST_MONTH = _leaders_of("journal", "name, issn", _LAST_MONTH)
 
-TOP_AUTHORS_LAST_MONTH = f"""
-WITH {MONTHLY_LEADERS}
-SELECT month_start, rank, name, count, {colour_steps("count", "month_start")}
-FROM leaders WHERE kind = 'author' AND month_start = {_LAST_MONTH}
-"""
+TOP_AUTHORS_LAST_MONTH = _leaders_of("author", "name", _LAST_MONTH)
+
+TOP_JOURNALS = _leaders_of("journal", "name, issn", "DATE '2024-11-01'")
+
+TOP_AUTHORS = _leaders_of("author", "name", "DATE '2024-11-01'")
 
 TOP_JOURNALS_BY_MONTH = f"""
 WITH {MONTHLY_LEADERS}

@@ -1,12 +1,12 @@
 """DuckDB SQL for the results of `store`."""
 
 from papertrends.queries.shared_sql import ROWS_PER_KEY, WEEKLY_COUNTS, WORKS, admitted
-from papertrends.sources.tables import SCHEMAS, STORED_AS
+from papertrends.schemas import INPUT_TABLES, STORED_AS
 
 _COLUMNS = [
     (table, stored, *column.split())
     for table, stored in STORED_AS.items()
-    for column in SCHEMAS[stored].split(",")
+    for column in INPUT_TABLES[stored].split(",")
 ]
 
 CREATE_STORE = " UNION ALL ".join(

@@ -100,8 +100,7 @@ def stream_paper_removals(
     first_requested = F.min("requested_at").cast("date").alias("first_requested")
     requested = inputs.removals.groupBy(*PAPER_KEY).agg(first_requested)
     before = {f"old_{table}": rows for table, rows in inputs.stored(*PAPER_TABLES).items()}
-    compared = {**before, **store.snapshot()}
-    counts = rows_per_key({t: rows.join(requested, PAPER_KEY, "semi") for t, rows in compared.items()})
+    counts = rows_per_key({**before, **store.snapshot()})
     losses = [f"old_{table}_rows - {table}_rows AS {table}s_deleted" for table in PAPER_TABLES]
     return (
         requested.join(counts, PAPER_KEY)

@@ -30,6 +30,27 @@ LABELLED_TITLE = "title_id bigint, title string, lang string, fold int"
 STOP_WORD = "lang string, word string"
 LANGUAGE_PROFILE = "lang string, feature string, count bigint, weight double, unseen_weight double"
 
+INPUT_TABLES = {
+    "json_pages": PAGE,
+    "atom_pages": PAGE,
+    "staged_works": WORK,
+    "stored_papers": PAPER,
+    "stored_authors": AUTHOR,
+    "stored_journals": JOURNAL,
+    "stored_keywords": KEYWORD,
+    "paper_removals": REMOVAL,
+    "labelled_titles": LABELLED_TITLE,
+    "stop_words": STOP_WORD,
+}
+
+# The store's tables, and the input tables that hold what earlier runs left in them.
+STORED_AS = {
+    "paper": "stored_papers",
+    "author": "stored_authors",
+    "journal": "stored_journals",
+    "keyword": "stored_keywords",
+}
+
 
 def column_names(flat_schema: str) -> list[str]:
     """The column names of a schema that has no nested types."""

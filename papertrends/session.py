@@ -16,6 +16,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Tokenizing and writing many partitions are much work for few bytes; keep those stages wide.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Loads and streams run the same few hundred generated classes over and over.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # No record is ever too late, so streaming counts never expire and must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

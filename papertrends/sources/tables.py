@@ -7,27 +7,6 @@ from papertrends.operators.stop_words import StopWords
 from papertrends.sources.pages import from_source
 from papertrends.workspace import stored_bytes
 
-SCHEMAS = {
-    "json_pages": schemas.PAGE,
-    "atom_pages": schemas.PAGE,
-    "staged_works": schemas.WORK,
-    "stored_papers": schemas.PAPER,
-    "stored_authors": schemas.AUTHOR,
-    "stored_journals": schemas.JOURNAL,
-    "stored_keywords": schemas.KEYWORD,
-    "paper_removals": schemas.REMOVAL,
-    "labelled_titles": schemas.LABELLED_TITLE,
-    "stop_words": schemas.STOP_WORD,
-}
-
-# The store's tables, and the input tables that hold what earlier runs left in them.
-STORED_AS = {
-    "paper": "stored_papers",
-    "author": "stored_authors",
-    "journal": "stored_journals",
-    "keyword": "stored_keywords",
-}
-
 SMALL_TABLE_BYTES = 256 * 1024 * 1024
 
 
@@ -43,7 +22,7 @@ class InputTables:
 
     def read(self, table: str) -> DataFrame:
         """A plain scan of a table."""
-        return self.spark.read.schema(SCHEMAS[table]).parquet(self._path(table))
+        return self.spark.read.schema(schemas.INPUT_TABLES[table]).parquet(self._path(table))
 
     def read_on_all_cores(self, table: str, *key: str) -> DataFrame:
         """A table for work that costs much per row, such as parsing.
@@ -60,7 +39,7 @@ class InputTables:
 
     def stored(self, *names: str) -> dict[str, DataFrame]:
         """The named tables of the old store, all four by default, under the store's names."""
-        return {name: self.read(STORED_AS[name]) for name in names or STORED_AS}
+        return {name: self.read(schemas.STORED_AS[name]) for name in names or schemas.STORED_AS}
 
     @property
     def papers(self) -> DataFrame:

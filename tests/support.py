@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from papertrends.sources.tables import SCHEMAS
+from papertrends.schemas import INPUT_TABLES
 
 
 def _arrow_table(rows, ddl):
@@ -26,7 +26,7 @@ def frame(spark, rows, ddl):
 
 def write_tables(folder, tables):
     """Write every input table into a folder, empty unless it is given."""
-    for name, ddl in SCHEMAS.items():
+    for name, ddl in INPUT_TABLES.items():
         pq.write_table(_arrow_table(tables.get(name, []), ddl), folder / f"{name}.parquet")
     return str(folder)
 
@@ -38,7 +38,7 @@ def read_table(data_dir, name):
 def run_sql(data_dir, sql):
     """The column names and rows of a DuckDB statement over the input tables."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
+        for name in INPUT_TABLES:
             database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         result = database.sql(sql)
         return result.columns, result.fetchall()
