@@ -49,10 +49,16 @@ def compact(spark: SparkSession, options: Options) -> None:
 
 
 def reset(spark: SparkSession, options: Options) -> None:
-    """Drop the store's tables with all their data."""
+    """Empty the store and drop its tables, so that it can be built again from nothing."""
     Store(spark, options.store).drop()
 
 
+def list_obsolete(spark: SparkSession, options: Options) -> None:
+    """Print the folders of deleted, replaced or abandoned rows, which are safe to remove."""
+    for folder in _store(spark, options).obsolete_folders():
+        print(folder)
+
+
 def write_report(spark: SparkSession, options: Options) -> None:
     """Write the data of the weekly report."""
     report.write_report(spark, _store(spark, options).snapshot(), options.to)
@@ -91,6 +97,7 @@ def _parser() -> argparse.ArgumentParser:
         "delete": (delete, ["--input", "--store"]),
         "compact": (compact, ["--store"]),
         "reset": (reset, ["--store"]),
+        "obsolete": (list_obsolete, ["--store"]),
         "report": (write_report, ["--store", "--to"]),
         "sql": (sql, ["statement", "--store", "--output"]),
         "query": (query, ["name", "--input", "--output"]),

@@ -32,8 +32,8 @@ def comparable_issn(issn: str) -> Column:
 
 
 def entry_id(url: Column | str) -> Column:
-    """The versioned id after the last '/abs/' of a feed entry's URL; null if that is empty."""
-    return F.nullif(F.substring_index(url, "/abs/", -1), F.lit(""))
+    """The versioned id after the last '/abs/' of a feed entry's URL; all of it without one."""
+    return F.substring_index(url, "/abs/", -1)
 
 
 def is_versioned(api_id: Column | str) -> Column:

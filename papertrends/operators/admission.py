@@ -24,6 +24,7 @@ from papertrends.workspace import Staging
 
 CLAIM = ["arrival", *PAPER_KEY, "title"]
 SCAN_ROWS = 200_000
+BROADCAST_HASHES = 2_000_000
 
 _CUTOFF_MARKS = 400
 
@@ -43,16 +44,20 @@ class _Clashes:
     """Joins of claims to the holders of keys and titles. A title like 'Editorial' is very hot."""
 
     def __init__(self, claims: DataFrame):
-        self.on_key = SaltedJoin(claims, PAPER_KEY, ["arrival"])
-        self.on_title = SaltedJoin(claims, ["title"], ["arrival"])
+        self._count = claims.count()
+        self.on_key = SaltedJoin(claims, PAPER_KEY, ["arrival"], self._count)
+        self.on_title = SaltedJoin(claims, ["title"], ["arrival"], self._count)
 
     def with_verdict(self, claims: DataFrame, papers: DataFrame) -> DataFrame:
         def stored(columns: list[str], flag: str) -> DataFrame:
-            # A delivery is tiny next to the store. Asking for its values first lets Spark
-            # broadcast them when they fit, and scan the store without shuffling it.
-            asked = claims.select(columns).distinct()
-            found = papers.select(columns).join(asked, columns, "left_semi")
-            return found.distinct().withColumn(flag, F.lit(True))
+            held = papers.select(columns)
+            # A delivery is mostly tiny next to the store. Its hashes then sieve the store during
+            # the scan, so that only likely matches are shuffled and compared exactly.
+            if self._count <= BROADCAST_HASHES:
+                hashed = F.xxhash64(*columns)
+                sieve = F.broadcast(claims.select(hashed.alias("claimed")))
+                held = held.join(sieve, hashed == F.col("claimed"), "left_semi")
+            return held.distinct().withColumn(flag, F.lit(True))
 
         flagged = self.on_key.join(claims, stored(PAPER_KEY, "key_stored"), "left")
         flagged = self.on_title.join(flagged, stored(["title"], "title_stored"), "left")

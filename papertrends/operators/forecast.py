@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from papertrends.functions.missing import is_finite
 from papertrends.operators.keywords import WEEK
+from papertrends.operators.ngrams import GRAM_SIZES
 
 LOOK_BACK = 7
 
@@ -25,6 +26,7 @@ def _with_history(keywords: DataFrame) -> DataFrame:
         .withColumn("ordered", F.sort_array("recent"))
         .selectExpr(
             *keywords.columns,
+            f"least(greatest(n, 1), {max(GRAM_SIZES)}) AS gram_size",
             "element_at(recent, -1) AS previous",
             "ordered[int((size(recent) - 1) / 2)] / 2 + ordered[int(size(recent) / 2)] / 2 AS usual",
         )
@@ -32,13 +34,14 @@ def _with_history(keywords: DataFrame) -> DataFrame:
 
 
 def _fitted_weights(history: DataFrame) -> DataFrame:
-    """Per week and n, the weight that had the least absolute error over all earlier weeks."""
+    """For each week and the three gram sizes, the weight with the least error in earlier weeks."""
     # Decimal sums don't depend on the order of their terms, so neither does the choice.
     errors = [
         F.expr(f"sum(try_cast(abs(actual - {_blend(weight)}) AS decimal(20, 8))) AS error_{at}")
         for at, weight in enumerate(LAST_SHARE_WEIGHTS)
     ]
-    before = Window.partitionBy("n").orderBy(WEEK).rowsBetween(Window.unboundedPreceding, -1)
+    in_time = Window.partitionBy("gram_size").orderBy(WEEK)
+    before = in_time.rowsBetween(Window.unboundedPreceding, -1)
     choices = [
         F.struct(
             F.sum(f"error_{at}").over(before).alias("error"),
@@ -48,7 +51,8 @@ def _fitted_weights(history: DataFrame) -> DataFrame:
         for at, weight in enumerate(LAST_SHARE_WEIGHTS)
     ]
     best = F.array_min(F.array(*choices))["weight"]
-    return history.groupBy(WEEK, "n").agg(*errors).select(WEEK, "n", best.alias("weight"))
+    weekly_errors = history.groupBy(WEEK, "gram_size").agg(*errors)
+    return weekly_errors.select(WEEK, "gram_size", best.alias("weight"))
 
 
 def backtest(keywords: DataFrame, test_weeks: int) -> DataFrame:
@@ -65,6 +69,6 @@ def backtest(keywords: DataFrame, test_weeks: int) -> DataFrame:
     history = _with_history(shares)
     return (
         history.where(F.col(WEEK) >= latest.agg(F.min(WEEK)).scalar())
-        .join(_fitted_weights(history), [WEEK, "n"])
+        .join(F.broadcast(_fitted_weights(history)), [WEEK, "gram_size"])
         .selectExpr(WEEK, "word", "n", "actual", "previous", f"{_blend('weight')} AS forecast")
     )

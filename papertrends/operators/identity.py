@@ -105,7 +105,7 @@ def journal_groups(journals: DataFrame, staging: Staging) -> DataFrame:
         F.expr("min(struct(-name_rows, node)).node AS lead_name"), F.count("*").alias("group_names")
     )
     paper_counts = (
-        rows.join(members, "node")
+        salted_join(rows, members, ["node"], PAPER_KEY)
         .groupBy("component")
         .agg(F.count_distinct(*PAPER_KEY).alias("group_papers"))
     )

@@ -75,15 +75,13 @@ def keyword_authors(
 ) -> DataFrame:
     """For the latest week's top `words` per n, the k names with most papers that carry the word."""
     chosen = weekly_top(of_week(keywords), words).where("word != ''")
-    # The few chosen words travel as one array, so titles are searched without a join or explode.
-    searched = papers.select(
-        *PAPER_KEY,
-        F.concat(F.lit(" "), normalized("title"), F.lit(" ")).alias("text"),
-        chosen.agg(F.collect_list(F.struct("n", "word"))).scalar().alias("chosen"),
-    ).selectExpr(*PAPER_KEY, "inline(array(struct(text, chosen)))")
-    carried = searched.selectExpr(
-        *PAPER_KEY, "inline(filter(chosen, it -> contains(text, concat(' ', it.word, ' '))))"
-    )
+    needles = chosen.agg(F.expr("collect_list(struct(n, word, concat(' ', word, ' ') AS padded))"))
+    text = F.concat(F.lit(" "), normalized("title"), F.lit(" "))
+    # The few chosen words travel as one array, so titles are searched without a join. The first
+    # inline() keeps the optimizer from moving the tokenizing into the lambda, once per word.
+    carried = papers.select(
+        *PAPER_KEY, F.inline(F.array(F.struct(text.alias("text"), needles.scalar().alias("needles"))))
+    ).selectExpr(*PAPER_KEY, "inline(filter(needles, needle -> contains(text, needle.padded)))")
     counts = (
         salted_join(authors.where(is_given("name")), carried, PAPER_KEY, ["name"])
         .groupBy("n", "word", "name")

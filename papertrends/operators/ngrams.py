@@ -42,7 +42,8 @@ def join_windows(
     glue = f", '{separator}', "
     grams = [f"{n}, concat({glue.join(window_columns(n))})" for n in sorted(set(sizes))]
     stacked = f"stack({len(grams)}, {', '.join(grams)}) AS (n, word)"
-    return windows.selectExpr(*keep, stacked).where("word IS NOT NULL")
+    # A later join on n would add this test to one branch only, which then couldn't share a shuffle.
+    return windows.selectExpr(*keep, stacked).where("word IS NOT NULL AND n IS NOT NULL")
 
 
 def title_grams(

@@ -22,8 +22,7 @@ TRACKED_GRAMS = 4_096
 REPORTED_GRAMS = 1_000
 FREQUENT_ONE_IN = 500
 
-# The rank of an estimated quantile is off by at most one part in this.
-QUANTILE_ACCURACY = 2_000
+LAG_PERCENTILES = (50, 90, 99)
 
 _MERGE_LANES = 64
 
@@ -88,27 +87,27 @@ def active_authors(authors: DataFrame, papers: DataFrame) -> DataFrame:
 
 
 def arrival_lags(works: DataFrame) -> DataFrame:
-    """Per source and publisher, quantiles of the days from publication to staging."""
+    """Per source and publisher, quantiles of the days from publication to staging.
+
+    Lags are whole days, so their histogram is itself a small, mergeable summary, and an exact one.
+    """
+    group = ["api_name", "publisher"]
     lags = works.select(
         "api_name",
         F.expr(f"coalesce(nullif(publisher, ''), '{UNKNOWN_PUBLISHER}') AS publisher"),
-        F.datediff(F.col("staged_at").cast("date"), published_date("published")).alias("lag"),
+        F.datediff(F.col("staged_at").cast("date"), published_date("published")).alias("days"),
     )
+    whole_group = Window.partitionBy(*group)
+    quantiles = [
+        F.expr(f"min(days) FILTER (WHERE 100 * up_to >= {percent} * works) AS p{percent}_days")
+        for percent in LAG_PERCENTILES
+    ]
     return (
-        lags.where("lag IS NOT NULL")
-        .groupBy("api_name", "publisher")
-        .agg(
-            F.count("*").alias("works"),
-            F.percentile_approx("lag", [0.5, 0.9, 0.99], QUANTILE_ACCURACY).alias("quantiles"),
-            F.max("lag").alias("max_days"),
-        )
-        .selectExpr(
-            "api_name",
-            "publisher",
-            "works",
-            "quantiles[0] AS p50_days",
-            "quantiles[1] AS p90_days",
-            "quantiles[2] AS p99_days",
-            "max_days",
-        )
+        lags.where("days IS NOT NULL")
+        .groupBy(*group, "days")
+        .count()
+        .withColumn("works", F.sum("count").over(whole_group))
+        .withColumn("up_to", F.sum("count").over(whole_group.orderBy("days")))
+        .groupBy(*group, "works")
+        .agg(*quantiles, F.max("days").alias("max_days"))
     )

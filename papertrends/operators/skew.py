@@ -25,17 +25,16 @@ class SaltedJoin:
     Building it counts the rows in a fixed number of key buckets. Rows of an overfull bucket are
     then dealt over several salts by `spread_by`, columns that differ within a key, and the other
     side's rows of that bucket are repeated for each salt. Without such a bucket it is a plain join.
+    Passing the rows' `count`, if it is known, spares a small input the counting.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str]):
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], count: int | None = None
+    ):
         self._keys = list(keys)
         self._spread_by = list(spread_by)
-        sizes = (
-            rows.groupBy(self._bucket().alias("bucket"))
-            .count()
-            .where(f"count > {MIN_ROWS_PER_SALT}")
-            .collect()
-        )
+        large_buckets = rows.groupBy(self._bucket()).count().where(f"count > {MIN_ROWS_PER_SALT}")
+        sizes = large_buckets.collect() if count is None or count > MIN_ROWS_PER_SALT else []
         fair = max(MIN_ROWS_PER_SALT, sum(size for _, size in sizes) / MAX_SALTS)
         self._salts = {bucket: math.ceil(size / fair) for bucket, size in sizes if size > fair}
 

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,9 +43,12 @@ def assign_topics(
     if not count:
         return titles.selectExpr(*PAPER_KEY, WEEK, "0 AS topic", "'' AS topic_label")
 
-    vectorizer = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY)
-    vectorizer = vectorizer.fit(titles)
-    vectors = vectorizer.transform(titles)
+    frequent = titles.select(F.explode("terms").alias("term")).groupBy("term").count()
+    vocabulary = [row.term for row in frequent.orderBy(F.desc("count"), "term").take(VOCABULARY)]
+    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features").transform(titles)
+    # Mini-batches are drawn by position. A fixed layout makes the same titles give the same model.
+    tasks = int(papers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    in_fixed_order = vectors.repartition(tasks, *PAPER_KEY).sortWithinPartitions(*PAPER_KEY)
     # The steps' mini-batches add up to one pass over a large table, and to several over a small one.
     batch_share = min(1.0, max(1 / TRAINING_STEPS, MIN_TITLES_PER_STEP / count))
     model = LDA(
@@ -55,14 +58,14 @@ def assign_topics(
         learningOffset=2.0,
         optimizeDocConcentration=False,
         seed=seed,
-    ).fit(vectors)
+    ).fit(in_fixed_order)
 
     # A title of rare terms only has no mixture; such titles are dealt out by their first term.
     main_topic = f"""
         if(array_max(mixture) > 0, int(array_position(mixture, array_max(mixture))) - 1,
            pmod(hash(array_min(terms)), {topics})) AS topic
     """
-    labels = _labels(model.topicsMatrix().toArray(), vectorizer.vocabulary)
+    labels = _labels(model.topicsMatrix().toArray(), vocabulary)
     return (
         model.transform(vectors)
         .withColumn("mixture", vector_to_array("topicDistribution"))

@@ -30,7 +30,7 @@ _LAST_DAY_LOADED = "daily_batches"
 
 def import_tables(store: Store, tables: Mapping[str, DataFrame]) -> None:
     """Fill a new store with paper, author, journal or keyword tables, exactly as they are."""
-    if store.version:
+    if any(store.partitions(table) for table in tables):
         raise ValueError(f"{store.location} already holds data, which an import would repeat.")
     rows = dict(tables)
     if "paper" in rows:

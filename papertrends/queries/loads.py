@@ -11,26 +11,25 @@ from papertrends.operators.screening import BY_PAGE
 from papertrends.plans import loading, weekly
 from papertrends.plans.maintenance import PAPER_TABLES
 from papertrends.queries.copies import IS_NEW, copy_of_store, papers_with_child_counts
-from papertrends.sources.store import KEYWORD, PAPER, Store
+from papertrends.sources.store import JOURNAL, KEYWORD, PAPER, Store
 from papertrends.sources.tables import InputTables
 
 
-def _ingest(inputs: InputTables, pages: DataFrame) -> DataFrame:
-    store = copy_of_store(inputs, *PAPER_TABLES)
-    loading.load_pages(store, pages, inputs.stop_words, BY_PAGE)
-    return papers_with_child_counts(store, IS_NEW)
-
-
 def ingest_json_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the JSON pages' English works of their run's week; return the papers that were added."""
+    """Load the JSON pages' English works of their run's week; return the papers added."""
     inputs = InputTables(spark, data_dir)
-    return _ingest(inputs, inputs.json_pages).select(*PAPER.columns, "author_rows", "journal_rows")
+    store = copy_of_store(inputs, *PAPER_TABLES)
+    loading.load_pages(store, inputs.json_pages, inputs.stop_words, BY_PAGE)
+    added = papers_with_child_counts(store, IS_NEW)
+    return added.select(*PAPER.columns, "author_rows", "journal_rows")
 
 
 def ingest_atom_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the Atom pages' English entries of their run's week; return the papers that were added."""
+    """Load the Atom pages' English entries of their run's week; return the papers added."""
     inputs = InputTables(spark, data_dir)
-    return _ingest(inputs, inputs.atom_pages).select(*PAPER.columns, "author_rows")
+    store = copy_of_store(inputs, "paper", "author", extra=[JOURNAL])
+    loading.load_pages(store, inputs.atom_pages, inputs.stop_words, BY_PAGE)
+    return papers_with_child_counts(store, IS_NEW).select(*PAPER.columns, "author_rows")
 
 
 def load_staged_works(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -145,6 +145,18 @@ def top_authors_by_month(spark: SparkSession, data_dir: str, k: int = LEADERS) -
     return _every_months_leaders(inputs, inputs.authors, AUTHOR_LABEL, k)
 
 
+def journal_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every journal's publications in every month: the leaderboards without their cut."""
+    inputs = InputTables(spark, data_dir)
+    return leaderboards.monthly_counts(inputs.journals, inputs.papers, JOURNAL_LABEL)
+
+
+def author_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every author name's publications in every month: the leaderboards without their cut."""
+    inputs = InputTables(spark, data_dir)
+    return leaderboards.monthly_counts(inputs.authors, inputs.papers, AUTHOR_LABEL)
+
+
 def journal_keywords(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Profile each journal by the k bigrams that most of its papers' titles use."""
     inputs = InputTables(spark, data_dir)

@@ -145,6 +145,18 @@ SELECT year(month_start)::INT AS year, month(month_start)::INT AS month, rank, n
 FROM leaders WHERE kind = 'author'
 """
 
+JOURNAL_COUNTS = """
+SELECT date_trunc('month', published_date)::DATE AS month_start, name, issn, count(*) AS count
+FROM stored_journals JOIN stored_papers USING (api_name, api_id)
+WHERE name <> 'NaN' AND published_date IS NOT NULL GROUP BY ALL
+"""
+
+AUTHOR_COUNTS = """
+SELECT date_trunc('month', published_date)::DATE AS month_start, name, count(*) AS count
+FROM stored_authors JOIN stored_papers USING (api_name, api_id)
+WHERE name <> 'NaN' AND published_date IS NOT NULL GROUP BY ALL
+"""
+
 JOURNAL_KEYWORDS = f"""
 WITH {GRAMS},
 listed AS (

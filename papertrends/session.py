@@ -20,6 +20,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Loads and streams run the same few hundred generated classes over and over.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A task may hold a sketch for each week and gram size before it falls back on sorting.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # No record is ever too late, so streaming counts never expire and must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

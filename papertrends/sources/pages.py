@@ -4,7 +4,7 @@ A page is used whole or not at all. One that failed, was cut off or holds someth
 records and never fails the job.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from papertrends.functions.identifiers import entry_id
@@ -44,6 +44,23 @@ def from_source(pages: DataFrame, api_name: str) -> DataFrame:
     return pages.select(F.lit(api_name).alias("api_name"), "*")
 
 
+def read_page_files(spark: SparkSession, folder: str, api_name: str) -> DataFrame:
+    """Pages from saved responses, one per file, laid out as `run_date=2025-01-12/<number>.json`.
+
+    Any extension will do. The number must be unique within the source and rise in landing order.
+    """
+    files = spark.read.schema("value string, run_date date").text(folder, wholetext=True)
+    saved_at = "CAST(_metadata.file_modification_time AS timestamp_ntz)"
+    pages = files.selectExpr(
+        "bigint(substring_index(_metadata.file_name, '.', 1)) AS page_id",
+        "run_date",
+        f"convert_timezone('UTC', {saved_at}) AS fetched_at",
+        f"{HTTP_OK} AS http_status",
+        "value AS body",
+    )
+    return from_source(pages, api_name)
+
+
 def _json_envelope(body: Column) -> Column:
     wrapped = F.concat(F.lit('{"page": ['), body, F.lit('], "closed": true}'))
     return F.from_json(wrapped, _JSON_ENVELOPE, _JSON_OPTIONS)
@@ -82,7 +99,7 @@ def _element_text(element: Column) -> Column:
 
 def _entry_record(entry: Column) -> Column:
     return F.struct(
-        entry_id(entry["id"]).alias("id"),
+        entry_id(_element_text(entry["id"])).alias("id"),
         _element_text(entry["title"]).alias("title"),
         F.lit(None).cast("string").alias("doi"),
         _element_text(entry["published"]).alias("published"),

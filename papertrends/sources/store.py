@@ -2,39 +2,40 @@
 
 Parquet can't commit to several tables at once, yet a paper must never be seen without its authors.
 So every change writes its rows to new partitions, numbered by `version`, and then records that
-number in a one-row commit. Readers ignore higher versions. Partitions that a change replaced, or
-that a broken attempt left behind, are dropped through the catalog.
+number in a one-row commit. Readers filter out what was never committed or has been replaced.
 
-There is one writer at a time. A frame from `read` stays valid until a change replaces its rows.
+Such obsolete partitions are deleted only by the run that wrote them. Those of earlier runs stay on
+disk, hidden, and `Store.obsolete_folders` lists them. There is one writer at a time.
 """
 
 import hashlib
 import json
 import uuid
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from functools import partial
-from typing import Self
+from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from papertrends import schemas
+from papertrends import schemas, workspace
 from papertrends.functions.dates import distinct_dates, is_one_of
 from papertrends.session import run_together
-from papertrends.workspace import matching_names, path_exists, qualified
 
 Periods = Collection[date | None]
-Partition = tuple[int, date | None]
 
-_COMMIT = "version int, replaced map<string, array<date>>, progress map<string, string>"
-_NULL_PARTITIONS = ("__HIVE_DEFAULT_PARTITION__", "null")
+_COMMIT = (
+    "version int, abandoned array<int>, floors map<string, map<string, int>>, "
+    "progress map<string, string>"
+)
+_UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's own columns, those added for layout, and the date it is partitioned by."""
+    """A table's own columns, the date it is partitioned by, and columns added for layout."""
 
     name: str
     schema: str
@@ -68,65 +69,113 @@ class StaleStoreError(RuntimeError):
     """Another writer has changed the store since it was opened."""
 
 
+class Partition(NamedTuple):
+    """The rows that one change wrote for one period."""
+
+    version: int
+    period: date | None
+
+    @classmethod
+    def from_path(cls, path: str) -> Self:
+        version, period = (part.split("=")[1] for part in path.split("/"))
+        undated = period in (_UNDATED, "null")
+        return cls(int(version), None if undated else date.fromisoformat(period))
+
+    def path(self, table: Table) -> str:
+        return f"version={self.version}/{table.period}={self.period or _UNDATED}"
+
+    def clause(self, table: Table) -> str:
+        period = f"'{self.period}'" if self.period else "NULL"
+        return f"PARTITION (version = {self.version}, {table.period} = {period})"
+
+
 @dataclass(frozen=True)
 class _Commit:
+    """What counts after a change. `floors` holds the version that last replaced each period."""
+
     version: int = 0
-    replaced: Mapping[str, Periods] = field(default_factory=dict)
+    abandoned: Sequence[int] = ()
+    floors: Mapping[str, Mapping[str, int]] = field(default_factory=dict)
     progress: Mapping[str, str] = field(default_factory=dict)
 
-    def hides(self, table: str, version: int, period: date | None) -> bool:
-        was_replaced = version < self.version and period in self.replaced.get(table, ())
-        return was_replaced or version > self.version
+    def followed_by(
+        self, version: int, replaced: Mapping[str, Periods], progress: Mapping[str, str]
+    ) -> "_Commit":
+        floors = dict(self.floors)
+        for table, periods in replaced.items():
+            raised = {str(period or _UNDATED): version for period in periods}
+            floors[table] = {**floors.get(table, {}), **raised}
+        abandoned = [*self.abandoned, *range(self.version + 1, version)]
+        return _Commit(version, abandoned, floors, {**self.progress, **progress})
+
+    def shows(self, table: Table, partition: Partition) -> bool:
+        floor = self.floors.get(table.name, {}).get(str(partition.period or _UNDATED), 0)
+        return floor <= partition.version <= self.version and partition.version not in self.abandoned
+
+    def shown_rows(self, table: Table) -> Column:
+        floors = self.floors.get(table.name, {})
+        entries = ", ".join(f"'{period}', {version}" for period, version in floors.items())
+        period = f"coalesce(string({table.period}), '{_UNDATED}')"
+        floor = f"coalesce(try_element_at(map({entries}), {period}), 0)" if floors else "0"
+        committed = F.expr(f"version BETWEEN {floor} AND {self.version}")
+        return committed & ~F.col("version").isin(*self.abandoned)
 
 
 class Store:
-    """The tables kept in the folder `papers.db` under `location`. Call `open` before use."""
+    """The tables kept in the folder `papertrends` under `location`. Call `open` before use."""
 
     def __init__(
         self, spark: SparkSession, location: str, tables: Sequence[Table] = PUBLICATION_TABLES
     ):
         self.spark = spark
-        self.location = qualified(spark, str(location))
+        self.location = workspace.qualified(spark, str(location))
         self.tables = {table.name: table for table in tables}
         self.namespace = f"papers_{hashlib.sha256(self.location.encode()).hexdigest()[:16]}"
-        self._home = f"{self.location}/papers.db"
+        self._home = f"{self.location}/papertrends"
         self._commits = f"{self._home}/commits"
         self._head = _Commit()
 
     def open(self) -> Self:
-        """Create the namespace and tables where missing, and pick up the latest commit."""
+        """Create the namespace and tables where missing, and pick up the latest commit.
+
+        The catalog is rebuilt from the files, so a session needs no lasting metastore.
+        """
         sql = self.spark.sql
-        sql(f"CREATE SCHEMA IF NOT EXISTS {self.namespace} LOCATION ?", [self._home])
-        for table in self.tables.values():
-            name, folder = self.catalog_name(table.name), self._folder(table.name)
+        workspace.make_folder(self.spark, self._home)
+        # Dropping a namespace deletes its folder, so it gets an empty one away from the data.
+        empty_folder = workspace.new_folder(self.spark, "namespace")
+        sql(f"CREATE SCHEMA IF NOT EXISTS {self.namespace} LOCATION ?", [empty_folder])
+        for name, table in self.tables.items():
+            is_new = workspace.make_folder(self.spark, self.folder(name))
             sql(
-                f"CREATE TABLE IF NOT EXISTS {name} ({table.stored_schema}, version int)"
-                " USING parquet OPTIONS (partitionOverwriteMode 'static')"
-                f" PARTITIONED BY (version, {table.period})"
+                f"CREATE TABLE IF NOT EXISTS {self._catalog_name(name)}"
+                f" ({table.stored_schema}, version int) USING parquet"
+                f" PARTITIONED BY (version, {table.period}) LOCATION ?",
+                [self.folder(name)],
             )
-            # A managed table can't be created over existing files, but it can be moved onto them.
-            # That lets a session without a lasting metastore find the store again.
-            sql(f"ALTER TABLE {name} SET LOCATION ?", [folder])
-            if path_exists(self.spark, folder):
-                sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+            if not is_new:
+                sql(f"ALTER TABLE {self._catalog_name(name)} RECOVER PARTITIONS")
         self._head = self._latest_commit()
         return self
 
     def drop(self) -> None:
-        """Drop the tables with their data, then the namespace. A missing store is no error."""
-        if path_exists(self.spark, self._home):
-            self.open()
-        for table in self.tables:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.catalog_name(table)}")
+        """Empty and drop the tables, then the namespace. A missing store is no error."""
+        if workspace.path_exists(self.spark, self._commits):
+            self._head = replace(self.open()._head, progress={})
+            everything = {name: {day for _, day in self.partitions(name)} for name in self.tables}
+            self.commit({}, replaced=everything)
+        for name in self.tables:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self._catalog_name(name)}")
         self.spark.sql(f"DROP SCHEMA IF EXISTS {self.namespace} CASCADE")
-        self._head = _Commit()
-
-    def catalog_name(self, table: str) -> str:
-        """The table's name in the catalog, where uncommitted versions show as well."""
-        return f"{self.namespace}.{table}"
+        workspace.remove_if_own(self.spark, self._home)
 
     def has_table(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(self.catalog_name(table))
+        """Whether the catalog lists the table."""
+        return self.spark.catalog.tableExists(self._catalog_name(table))
+
+    def folder(self, table: str) -> str:
+        """Where a table's files lie, hidden ones included."""
+        return f"{self._home}/{table}"
 
     @property
     def version(self) -> int:
@@ -138,23 +187,36 @@ class Store:
         return self._head.progress.get(job)
 
     def read(self, table: str, periods: Periods | None = None) -> DataFrame:
-        """A table's committed rows, of the given periods or all, with `version` and layout."""
-        period = self.tables[table].period
-        rows = self.spark.table(self.catalog_name(table)).where(f"version <= {self.version}")
-        if replaced := self._head.replaced.get(table):
-            rows = rows.where((F.col("version") == self.version) | ~is_one_of(period, replaced))
-        return rows if periods is None else rows.where(is_one_of(period, periods))
+        """A table's committed rows, of the given periods or all, with `version` and layout.
+
+        The frame stays the same through later appends, but not once its rows have been replaced.
+        """
+        layout = self.tables[table]
+        rows = self.spark.table(self._catalog_name(table)).where(self._head.shown_rows(layout))
+        return rows if periods is None else rows.where(is_one_of(layout.period, periods))
 
     def snapshot(self) -> dict[str, DataFrame]:
         """Every table's committed rows with its own columns only, as reports take them."""
         return {name: self.read(name).select(table.columns) for name, table in self.tables.items()}
 
+    def partitions(self, table: str) -> list[Partition]:
+        """The partitions that hold a table's committed rows."""
+        return [part for part in self._listed(table) if self._head.shows(self.tables[table], part)]
+
     def periods_of(self, rows: Mapping[str, DataFrame]) -> dict[str, Periods]:
         """The periods in which rows of each table lie. Tables without any rows are left out."""
         searches = [partial(distinct_dates, rows[name], self.tables[name].period) for name in rows]
         found = zip(rows, run_together(self.spark, searches))
         return {name: periods for name, periods in found if periods}
 
+    def obsolete_folders(self) -> list[str]:
+        """The folders of replaced or abandoned rows, which whoever owns the store may delete."""
+        return [
+            f"{self.folder(name)}/{partition.path(table)}"
+            for name, table in self.tables.items()
+            for partition in self._obsolete(name)
+        ]
+
     def commit(
         self,
         rows: Mapping[str, DataFrame],
@@ -166,78 +228,70 @@ class Store:
         `replaced` names the periods whose earlier rows go, whether or not new ones take their
         place. `progress` records how far jobs have come, together with the rows they wrote.
         """
-        change = _Commit(
-            self.version + 1,
-            {table: list(periods) for table, periods in (replaced or {}).items()},
-            {**self._head.progress, **(progress or {})},
-        )
-        if matching_names(self.spark, f"{self._commits}/{change.version}-*/part-*"):
+        successor = f"after-{self.version}"
+        if workspace.matching_names(self.spark, self._commits, f"{successor}-*/part-*"):
             raise StaleStoreError(f"{self.location} has changed; open it again.")
-        self._drop_replaced()
-        self._discard_attempt(change.version)
+        change = self._head.followed_by(self._free_version(), replaced or {}, progress or {})
         writes = [partial(self.write_version, name, rows[name], change.version) for name in rows]
         run_together(self.spark, writes)
-        record = self.spark.sql("SELECT ?", [json.dumps(vars(change), default=str)])
-        record.write.text(f"{self._commits}/{change.version}-{uuid.uuid4().hex}")
+        record = self.spark.sql("SELECT ?", [json.dumps(asdict(change))])
+        record.write.text(f"{self._commits}/{successor}-{uuid.uuid4().hex}")
         self._head = change
-        self._drop_replaced()
+        for name in replaced or ():
+            self._discard(name, self._obsolete(name))
 
     def write_version(self, table: str, rows: DataFrame, version: int) -> None:
         """Write one table's part of a change. It stays hidden until the change is committed."""
-        layout, folder = self.tables[table], f"{self._folder(table)}/version={version}"
+        layout, folder = self.tables[table], f"{self.folder(table)}/version={version}"
+        if not workspace.make_folder(self.spark, folder):
+            raise StaleStoreError(f"Another writer is at work in {folder}.")
         # Rebalancing gives small periods one file each and spreads a large one over many tasks.
         arranged = (
             rows.select(schemas.column_names(layout.stored_schema))
             .hint("rebalance", layout.period)
             .sortWithinPartitions(layout.period, *layout.sorted_by)
         )
-        arranged.write.partitionBy(layout.period).parquet(folder)
-        written = matching_names(self.spark, f"{folder}/{layout.period}=*")
-        self._alter(table, "ADD IF NOT EXISTS", [(version, _period(name)) for name in written], " ")
+        arranged.write.mode("append").partitionBy(layout.period).parquet(folder)
+        if periods := workspace.matching_names(self.spark, folder, f"{layout.period}=*"):
+            written = (Partition.from_path(f"version={version}/{period}") for period in periods)
+            clauses = " ".join(partition.clause(layout) for partition in written)
+            self.spark.sql(f"ALTER TABLE {self._catalog_name(table)} ADD IF NOT EXISTS {clauses}")
 
-    def partitions(self, table: str) -> list[Partition]:
-        """The (version, period) of every partition that the catalog lists for a table."""
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.catalog_name(table)}").collect()
-        names = (row[0].split("/") for row in listed)
-        return [(int(version.removeprefix("version=")), _period(day)) for version, day in names]
-
-    def _folder(self, table: str) -> str:
-        return f"{self._home}/data/{table}"
-
-    def _alter(self, table: str, action: str, partitions: list[Partition], separator: str) -> None:
-        column = self.tables[table].period
-        specs = [
-            f"PARTITION (version = {version}, {column} = {repr(str(day)) if day else 'NULL'})"
-            for version, day in partitions
-        ]
-        if specs:
-            self.spark.sql(f"ALTER TABLE {self.catalog_name(table)} {action} {separator.join(specs)}")
-
-    def _drop_replaced(self) -> None:
-        """Drop what the latest change replaced. Only its own commit keeps those rows hidden."""
-        for table, periods in self._head.replaced.items():
-            listed = self.partitions(table)
-            old = [(version, day) for version, day in listed if version < self.version]
-            self._alter(table, "DROP", [entry for entry in old if entry[1] in periods], ", ")
-
-    def _discard_attempt(self, version: int) -> None:
-        """Overwrite with no rows whatever a broken attempt at this version has written."""
-        for name, table in self.tables.items():
-            if path_exists(self.spark, f"{self._folder(name)}/version={version}"):
-                nulls = ", ".join("NULL" for _ in schemas.column_names(table.stored_schema))
-                self.spark.sql(
-                    f"INSERT OVERWRITE {self.catalog_name(name)}"
-                    f" PARTITION (version = {version}, {table.period}) SELECT {nulls} WHERE false"
-                )
+    def _catalog_name(self, table: str) -> str:
+        return f"{self.namespace}.{table}"
+
+    def _listed(self, table: str) -> list[Partition]:
+        listed = self.spark.sql(f"SHOW PARTITIONS {self._catalog_name(table)}").collect()
+        return [Partition.from_path(path) for (path,) in listed]
+
+    def _obsolete(self, table: str) -> list[Partition]:
+        settled = (part for part in self._listed(table) if part.version <= self.version)
+        return [part for part in settled if not self._head.shows(self.tables[table], part)]
+
+    def _discard(self, table: str, partitions: Sequence[Partition]) -> None:
+        layout = self.tables[table]
+        gone = ", ".join(
+            partition.clause(layout)
+            for partition in partitions
+            if workspace.remove_if_own(self.spark, f"{self.folder(table)}/{partition.path(layout)}")
+        )
+        if gone:
+            self.spark.sql(f"ALTER TABLE {self._catalog_name(table)} DROP {gone}")
+
+    def _free_version(self) -> int:
+        """The next number without files, after clearing away this run's own broken attempts."""
+        version = self.version + 1
+        while workspace.matching_names(self.spark, self._home, f"*/version={version}"):
+            for name in self.tables:
+                self._discard(name, [part for part in self._listed(name) if part.version == version])
+                workspace.remove_if_own(self.spark, f"{self.folder(name)}/version={version}")
+            if workspace.matching_names(self.spark, self._home, f"*/version={version}"):
+                version += 1
+        return version
 
     def _latest_commit(self) -> _Commit:
-        if not path_exists(self.spark, self._commits):
+        if not workspace.path_exists(self.spark, self._commits):
             return _Commit()
         reader = self.spark.read.schema(_COMMIT).options(mode="FAILFAST", recursiveFileLookup=True)
         latest = reader.json(self._commits).orderBy(F.desc("version")).first()
         return _Commit(**latest.asDict()) if latest else _Commit()
-
-
-def _period(partition_name: str) -> date | None:
-    value = partition_name.split("=")[1]
-    return None if value in _NULL_PARTITIONS else date.fromisoformat(value)

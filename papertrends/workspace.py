@@ -2,6 +2,8 @@
 
 Intermediate results are written as Parquet tables under `spark.checkpoint.dir`. Such a table cuts
 the lineage, survives the loss of any executor, and tells the optimizer its true size.
+
+This is the only module that deletes files, and it deletes only what the running process has made.
 """
 
 import functools
@@ -14,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_in_this_run: set[str] = set()
+
 
 @functools.cache
 def _process_scratch() -> tempfile.TemporaryDirectory:
@@ -57,12 +61,33 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
-def matching_names(spark: SparkSession, pattern: str) -> list[str]:
-    """The names of the files and folders that match a glob pattern."""
-    file_system, hadoop_path = _on_file_system(spark, pattern)
+def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names of the files and folders that match a glob pattern within a folder."""
+    file_system, hadoop_path = _on_file_system(spark, f"{folder}/{pattern}")
     return [found.getPath().getName() for found in file_system.globStatus(hadoop_path) or ()]
 
 
+def make_folder(spark: SparkSession, path: str) -> bool:
+    """Create a folder unless it exists. Only a folder created here counts as this run's own."""
+    file_system, folder = _on_file_system(spark, path)
+    if file_system.exists(folder):
+        return False
+    file_system.mkdirs(folder)
+    _made_in_this_run.add(path)
+    return True
+
+
+def remove_if_own(spark: SparkSession, path: str) -> bool:
+    """Delete a folder that this run made, or one inside it. Any other path is left alone."""
+    parts = path.split("/")
+    enclosing = ("/".join(parts[:depth]) for depth in range(1, len(parts) + 1))
+    if ".." in parts or _made_in_this_run.isdisjoint(enclosing):
+        return False
+    _made_in_this_run.discard(path)
+    file_system, own_folder = _on_file_system(spark, path)
+    return file_system.delete(own_folder, True)
+
+
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files in a folder."""
     file_system, hadoop_path = _on_file_system(spark, path)
@@ -98,8 +123,8 @@ class Staging:
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> Self:
+        make_folder(self._spark, self._folder)
         return self
 
     def __exit__(self, *failure) -> None:
-        file_system, own_folder = _on_file_system(self._spark, self._folder)
-        file_system.delete(own_folder, True)
+        remove_if_own(self._spark, self._folder)

@@ -10,6 +10,10 @@ from tests import awkward
 from tests.support import frame, write_tables
 
 
+def pytest_addoption(parser):
+    parser.addoption("--sample", default="sf0.01", help="folder of tables under TEST_DATA_DIR")
+
+
 @pytest.fixture(scope="session")
 def shared_folder(tmp_path_factory):
     return tmp_path_factory.mktemp("shared")
@@ -25,6 +29,12 @@ def spark(shared_folder, tmp_path_factory):
             "spark.checkpoint.dir": str(shared_folder),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
+            # Thousands of tiny jobs run faster with small pages and the quick JIT compiler alone.
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": (
+                "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            ),
+            "spark.buffer.pageSize": "1m",
             # No result may depend on the zone, so tests run in one far from UTC.
             "spark.sql.session.timeZone": "Pacific/Kiritimati",
         },
@@ -46,9 +56,9 @@ def stop_words(spark):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
+def sample_dir(request):
     """Generated tables of a few thousand rows."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("sample", "sf0.01"))
 
 
 @pytest.fixture(scope="session")

@@ -1,3 +1,4 @@
+import os
 from datetime import date, datetime
 
 import pytest
@@ -9,7 +10,7 @@ from papertrends.functions import dates
 from papertrends.functions.identifiers import entry_id, journal_issn
 from papertrends.operators.flatten import author_rows, journal_rows, with_paper_columns
 from papertrends.sources import files
-from papertrends.sources.pages import from_source, page_records, parse_pages
+from papertrends.sources.pages import from_source, page_records, parse_pages, read_page_files
 from papertrends.sources.tables import InputTables
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -79,6 +80,17 @@ def test_entry_text_is_decoded_and_trimmed(spark):
     ]
 
 
+def test_saved_responses_are_read_as_pages(spark, tmp_path):
+    saved = tmp_path / "run_date=2025-01-12" / "007.json"
+    saved.parent.mkdir()
+    saved.write_text('{"results":\n [{"id": 1}, {"id": 2}]}')
+    os.utime(saved, (86_400, 86_400))
+    records = page_records(read_page_files(spark, str(tmp_path), "core"))
+    assert rows_of(records, "page_id", "run_date", "fetched_at", "id") == [
+        (7, date(2025, 1, 12), datetime(1970, 1, 2), api_id) for api_id in "12"
+    ]
+
+
 def test_a_work_flattens_into_paper_author_and_journal_rows(spark):
     work = {
         "id": "1",
@@ -108,7 +120,7 @@ def test_identifier_rules(spark):
     codes = [["issn:1", "x", "eissn:2:3", "ISSN:4", None], ["issn:1", "issn2"], ["issn:"], [], None]
     assert mapped(spark, codes, "array<string>", journal_issn) == ["2", None, "", None, None]
     urls = ["x/abs/a/abs/b/1v2", "plain", "x/abs/", None]
-    assert mapped(spark, urls, "string", entry_id) == ["b/1v2", "plain", None, None]
+    assert mapped(spark, urls, "string", entry_id) == ["b/1v2", "plain", "", None]
 
 
 def test_dates_are_taken_as_written(spark):

@@ -22,7 +22,8 @@ NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 def final_plan(result):
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().rsplit("== Initial Plan ==", 1)[0]
+    both_plans = result._jdf.queryExecution().executedPlan().toString()
+    return both_plans.split("\n+- == Initial Plan ==")[0]
 
 
 @pytest.mark.parametrize(

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from papertrends import schemas
+from papertrends import schemas, workspace
 from papertrends.operators.admission import candidates
 from papertrends.plans import keyword_upkeep, loading, maintenance, weekly
 from papertrends.queries import reports
@@ -39,7 +39,7 @@ def contents(store):
 
 
 def rows_on_disk(store, table):
-    return store.spark.read.parquet(f"{store.location}/papers.db/data/{table}").count()
+    return store.spark.read.parquet(store.folder(table)).count()
 
 
 def data_files(location, pattern):
@@ -98,16 +98,48 @@ def test_a_stopped_delete_takes_nothing_away(store, inputs):
     assert contents(store.open()) == before
 
 
-def test_replaced_rows_stay_hidden_if_the_writer_stops_before_dropping_them(
-    store, inputs, monkeypatch
+@pytest.fixture
+def start_new_run(monkeypatch):
+    """Forget which folders this process has made, as a new process would."""
+    return lambda: monkeypatch.setattr(workspace, "_made_in_this_run", set())
+
+
+def test_rows_that_a_later_run_deletes_are_hidden_and_their_folders_listed(
+    store, inputs, tmp_path, start_new_run
 ):
-    with monkeypatch.context() as stopped:
-        stopped.setattr(Store, "_drop_replaced", lambda self: None)
-        maintenance.delete_papers(store, inputs.removals)
-    remaining = inputs.papers.join(inputs.removals, schemas.PAPER_KEY, "left_anti").count()
-    assert store.open().read("paper").count() == remaining < rows_on_disk(store, "paper")
-    keyword_upkeep.append_keywords(store, inputs.papers, inputs.stop_words)
-    assert store.read("paper").count() == remaining == rows_on_disk(store, "paper")
+    files = data_files(tmp_path, "")
+    start_new_run()
+    maintenance.delete_papers(store, inputs.removals)
+    keyword_upkeep.append_keywords(store.open(), inputs.papers, inputs.stop_words)
+    remaining = inputs.papers.join(inputs.removals, schemas.PAPER_KEY, "left_anti")
+    assert_same_rows(store.open().snapshot()["paper"].collect(), remaining.collect())
+    assert files <= data_files(tmp_path, "")
+    obsolete = [folder for folder in store.obsolete_folders() if "/paper/" in folder]
+    assert rows_on_disk(store, "paper") - store.spark.read.parquet(*obsolete).count() == (
+        remaining.count()
+    )
+
+
+def test_a_later_run_steps_over_a_broken_attempt(store, inputs, tmp_path_factory, start_new_run):
+    undisturbed = filled_store(inputs, tmp_path_factory.mktemp("undisturbed"))
+    loading.load(undisturbed, candidates(inputs.works))
+    with pytest.raises(JobStopped):
+        loading.load(StoppingStore(store, fatal_version=2).open(), candidates(inputs.works))
+    start_new_run()
+    loading.load(store.open(), candidates(inputs.works))
+    assert contents(store.open()) == contents(undisturbed)
+    assert {folder.split("/")[-2] for folder in store.obsolete_folders()} == {"version=2"}
+
+
+def test_a_reset_by_a_later_run_brings_no_row_back(store, inputs, tmp_path, start_new_run):
+    before, files = contents(store), data_files(tmp_path, "")
+    start_new_run()
+    store.drop()
+    assert not store.has_table("paper")
+    assert not any(contents(store.open()).values())
+    assert data_files(tmp_path, "") == files
+    loading.import_tables(store, inputs.stored())
+    assert contents(store) == before
 
 
 def test_a_delete_rewrites_only_the_months_it_touches(store, inputs, tmp_path):
