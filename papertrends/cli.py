@@ -17,7 +17,8 @@ Options = argparse.Namespace
 
 def import_old_store(spark: SparkSession, options: Options) -> None:
     """Create the store and fill it from the stored_* input tables."""
-    loading.import_tables(_store(spark, options), InputTables(spark, options.input).stored())
+    tables = InputTables(spark, options.input).stored()
+    loading.import_tables(Store(spark, options.store).open(), tables)
 
 
 def run_week(spark: SparkSession, options: Options) -> DataFrame:
@@ -29,23 +30,26 @@ def run_week(spark: SparkSession, options: Options) -> DataFrame:
 def catch_up(spark: SparkSession, options: Options) -> None:
     """Run every week that has landed pages."""
     inputs = InputTables(spark, options.input)
-    weekly.catch_up(_store(spark, options), inputs.pages, inputs.stop_words)
+    pages, stop_words = inputs.pages, inputs.stop_words
+    weekly.catch_up(Store(spark, options.store).open(), pages, stop_words)
 
 
 def backfill(spark: SparkSession, options: Options) -> None:
     """Count the weeks that have papers but no keywords."""
-    store, stop_words = _store(spark, options), InputTables(spark, options.input).stop_words
+    store = _existing_store(spark, options)
+    stop_words = InputTables(spark, options.input).stop_words
     keyword_upkeep.backfill_keywords(store, store.read("paper"), stop_words)
 
 
 def delete(spark: SparkSession, options: Options) -> None:
     """Delete the papers listed in paper_removals, with their authors and journals."""
-    maintenance.delete_papers(_store(spark, options), InputTables(spark, options.input).removals)
+    requests = InputTables(spark, options.input).removals
+    maintenance.delete_papers(_existing_store(spark, options), requests)
 
 
 def compact(spark: SparkSession, options: Options) -> None:
     """Merge the small files that many loads have left."""
-    maintenance.compact(_store(spark, options))
+    maintenance.compact(_existing_store(spark, options))
 
 
 def reset(spark: SparkSession, options: Options) -> None:
@@ -55,18 +59,18 @@ def reset(spark: SparkSession, options: Options) -> None:
 
 def list_obsolete(spark: SparkSession, options: Options) -> None:
     """Print the folders of deleted, replaced or abandoned rows, which are safe to remove."""
-    for folder in _store(spark, options).obsolete_folders():
+    for folder in _existing_store(spark, options).obsolete_folders():
         print(folder)
 
 
 def write_report(spark: SparkSession, options: Options) -> None:
     """Write the data of the weekly report."""
-    report.write_report(spark, _store(spark, options).snapshot(), options.to)
+    report.write_report(spark, _existing_store(spark, options).snapshot(), options.to)
 
 
 def sql(spark: SparkSession, options: Options) -> DataFrame:
     """Run Spark SQL on the views paper, author, journal and keyword."""
-    report.register_views(_store(spark, options).snapshot())
+    report.register_views(_existing_store(spark, options).snapshot())
     return spark.sql(options.statement)
 
 
@@ -75,8 +79,11 @@ def query(spark: SparkSession, options: Options) -> DataFrame:
     return catalogue()[options.name](spark, options.input)
 
 
-def _store(spark: SparkSession, options: Options) -> Store:
-    return Store(spark, options.store).open()
+def _existing_store(spark: SparkSession, options: Options) -> Store:
+    store = Store(spark, options.store)
+    if not store.exists():
+        raise SystemExit(f"There is no store at {store.location}.")
+    return store.open()
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -9,6 +9,7 @@ This is a greedy matching of keys to titles, found in parallel as in Blelloch, F
 A *claim* is a work's `arrival`, key and title. `arrival` is unique and of any sortable type.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -18,7 +19,9 @@ from pyspark.sql import functions as F
 
 from papertrends import schemas
 from papertrends.operators.flatten import with_paper_columns
-from papertrends.operators.skew import SaltedJoin
+from papertrends.operators.graph import with_components
+from papertrends.operators.ranking import top_k
+from papertrends.operators.skew import SaltedJoin, lookup_join
 from papertrends.schemas import PAPER_KEY
 from papertrends.workspace import Staging
 
@@ -72,7 +75,7 @@ class _Clashes:
 
     def unblocked(self, claims: DataFrame, winners: DataFrame) -> DataFrame:
         free_key = self.on_key.join(claims, winners.select(PAPER_KEY), "left_anti")
-        return self.on_title.join(free_key, winners.select("title"), "left_anti").select(CLAIM)
+        return self.on_title.join(free_key, winners.select("title"), "left_anti")
 
 
 def _earliest_on_both(claims: DataFrame) -> DataFrame:
@@ -90,16 +93,27 @@ def _earliest_on_both(claims: DataFrame) -> DataFrame:
     return both.where("title IS NULL OR title_won").select(CLAIM)
 
 
-def _earliest_slice(claims: DataFrame) -> DataFrame:
-    """About the first `SCAN_ROWS` claims. The cutoff is read off every so-manyth arrival."""
+def _in_lanes(claims: DataFrame, lanes: int, staging: Staging) -> DataFrame:
+    """Add `lane`, such that claims in different lanes can't affect each other."""
+    nodes = staging.pin(claims.withColumn("node", F.monotonically_increasing_id()))
+    wanted = "stack(2, array(api_name, api_id), array(title)) AS wanted"
+    wants = nodes.selectExpr("node", wanted).where("wanted[0] IS NOT NULL")
+    connected = with_components(nodes, wants, ["wanted"], staging)
+    return connected.selectExpr(*CLAIM, f"pmod(hash(component), {lanes}) AS lane")
+
+
+def _earliest_slices(claims: DataFrame, staging: Staging) -> DataFrame:
+    """About the first `SCAN_ROWS` claims of each lane, by a cutoff read off random marks."""
     marks = min(_CUTOFF_MARKS, SCAN_ROWS)
-    marked = claims.where(f"pmod(xxhash64(arrival), {SCAN_ROWS // marks}) = 0").select("arrival")
-    cutoff = marked.orderBy("arrival").limit(marks).agg(F.max("arrival"))
-    return claims.where(F.col("arrival") <= cutoff.scalar())
+    marked = claims.where(f"pmod(xxhash64(arrival), {SCAN_ROWS // marks}) = 0")
+    last_marks = top_k(marked, ["lane"], ["arrival"], marks).where(f"rank = {marks}")
+    cutoffs = staging.pin(last_marks.selectExpr("lane", "arrival AS cutoff"))
+    limited = lookup_join(claims, cutoffs, ["lane"], ["arrival"], "left")
+    return limited.where("cutoff IS NULL OR arrival <= cutoff")
 
 
-def _scan_in_order(claims: DataFrame) -> DataFrame:
-    """Apply the rule one claim at a time, to a slice small enough for one task."""
+def _scan_in_order(claims: DataFrame, lanes: int) -> DataFrame:
+    """Apply the rule one claim at a time, to lanes that are each small enough for a task."""
 
     def keep_winners(batches):
         keys, titles = set(), set()
@@ -113,27 +127,33 @@ def _scan_in_order(claims: DataFrame) -> DataFrame:
                     titles.add(title)
             yield batch.filter(wins)
 
-    in_order = claims.repartition(1).sortWithinPartitions("arrival")
-    return in_order.mapInArrow(keep_winners, claims.schema)
+    in_order = claims.repartition(lanes, "lane").select(CLAIM).sortWithinPartitions("arrival")
+    return in_order.mapInArrow(keep_winners, in_order.schema)
 
 
 def _first_wins(claims: DataFrame, clashes: _Clashes, staging: Staging) -> DataFrame:
     """The accepted claims.
 
     One parallel pass settles all plain repeats and leaves only chains of clashes, which further
-    passes would shorten by just two links each. The earliest open claims depend on no others, so
-    each later pass also settles a bounded slice of them in order. That ends chains of any length.
+    passes would shorten by just two links each. So the chains are dealt into lanes and scanned in
+    order. A lane's earliest claims depend on no others, so an overlong one goes slice by slice.
     """
-    accepted = [staging.pin(_earliest_on_both(claims))]
-    while True:
-        claims = staging.pin(clashes.unblocked(claims, accepted[-1]))
-        still_open = claims.count()
-        if still_open <= SCAN_ROWS:
-            break
-        winners = _earliest_on_both(claims).unionByName(_scan_in_order(_earliest_slice(claims)))
-        accepted.append(staging.pin(winners.distinct()))
+    accepted = []
+
+    def settle(open_claims: DataFrame, winners: DataFrame) -> tuple[DataFrame, int]:
+        accepted.append(staging.pin(winners))
+        rest = staging.pin(clashes.unblocked(open_claims, accepted[-1]))
+        return rest, rest.count()
+
+    claims, still_open = settle(claims.select(CLAIM), _earliest_on_both(claims))
+    if still_open > SCAN_ROWS:
+        lanes = 2 * math.ceil(still_open / SCAN_ROWS)
+        claims = _in_lanes(claims, lanes, staging)
+        while still_open > SCAN_ROWS:
+            scanned = _scan_in_order(_earliest_slices(claims, staging), lanes)
+            claims, still_open = settle(claims, scanned.union(_earliest_on_both(claims)).distinct())
     if still_open:
-        accepted.append(staging.pin(_scan_in_order(claims)))
+        accepted.append(staging.pin(_scan_in_order(claims.withColumn("lane", F.lit(0)), lanes=1)))
     return reduce(DataFrame.unionByName, accepted)
 
 

@@ -1,6 +1,6 @@
 """The co-author network, kept as edges between authors and papers.
 
-That form has one edge per mention, where edges between authors would be quadratic in a paper's size.
+That takes one edge per mention, where edges between authors would be quadratic in a paper's size.
 """
 
 from pyspark.sql import DataFrame

@@ -28,7 +28,7 @@ def _with_history(keywords: DataFrame) -> DataFrame:
             *keywords.columns,
             f"least(greatest(n, 1), {max(GRAM_SIZES)}) AS gram_size",
             "element_at(recent, -1) AS previous",
-            "ordered[int((size(recent) - 1) / 2)] / 2 + ordered[int(size(recent) / 2)] / 2 AS usual",
+            "ordered[(size(recent) - 1) div 2] / 2 + ordered[size(recent) div 2] / 2 AS usual",
         )
     )
 

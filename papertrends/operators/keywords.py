@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from papertrends import schemas
 from papertrends.functions.dates import as_date, month_start, week_start
 from papertrends.functions.measures import percentage
-from papertrends.operators.ngrams import GRAM_SIZES, title_grams
+from papertrends.operators.ngrams import GRAM_SIZES, grams_per_title, title_grams
 from papertrends.operators.ranking import most_frequent
 from papertrends.operators.stop_words import StopWords
 
@@ -146,8 +146,5 @@ def uncut_leaders(
 
 def paper_index(papers: DataFrame, stop_words: StopWords) -> DataFrame:
     """One row per paper and distinct gram of its title, with its `occurrences` there."""
-    paper = [*schemas.PAPER_KEY, WEEK]
-    # Partitioning the titles by paper spares a shuffle of their far more numerous grams.
-    titles = papers.repartition(*schemas.PAPER_KEY).withColumn(WEEK, week_start("published_date"))
-    grams = title_grams(titles, stop_words, paper)
-    return grams.groupBy(*paper, "n", "word").agg(F.count("*").alias("occurrences"))
+    titles = papers.withColumn(WEEK, week_start("published_date"))
+    return grams_per_title(titles, stop_words, [*schemas.PAPER_KEY, WEEK])

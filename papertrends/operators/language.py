@@ -53,7 +53,7 @@ def _weighted(counts: DataFrame) -> DataFrame:
     totals = counts.groupBy("model", "lang").agg(F.sum("count").alias("total"))
     vocabularies = counts.groupBy("model").agg(F.count_distinct("feature").alias("vocabulary"))
     return counts.join(totals.join(vocabularies, "model"), ["model", "lang"]).selectExpr(
-        *["model", "lang", "feature", "count"],
+        "model", "lang", "feature", "count",
         "ln((count + 1) / (total + vocabulary)) AS weight",
         "ln(1 / (total + vocabulary)) AS unseen_weight",
     )
@@ -84,7 +84,8 @@ def _best_languages(titles: DataFrame, profiles: DataFrame, staging: Staging) ->
         ]
 
     slots = range(len(languages))
-    gains = profiles.groupBy("model", "feature").agg(*per_language("gain", "weight - unseen_weight"))
+    gain_over_unseen = per_language("gain", "weight - unseen_weight")
+    gains = profiles.groupBy("model", "feature").agg(*gain_over_unseen)
     one_row_per_model = profiles.groupBy("model").agg(*per_language("unseen", "unseen_weight"))
 
     title = ["title_key", "model"]

@@ -79,9 +79,10 @@ def keyword_authors(
     text = F.concat(F.lit(" "), normalized("title"), F.lit(" "))
     # The few chosen words travel as one array, so titles are searched without a join. The first
     # inline() keeps the optimizer from moving the tokenizing into the lambda, once per word.
-    carried = papers.select(
-        *PAPER_KEY, F.inline(F.array(F.struct(text.alias("text"), needles.scalar().alias("needles"))))
-    ).selectExpr(*PAPER_KEY, "inline(filter(needles, needle -> contains(text, needle.padded)))")
+    search = F.struct(text.alias("text"), needles.scalar().alias("needles"))
+    carried = papers.select(*PAPER_KEY, F.inline(F.array(search))).selectExpr(
+        *PAPER_KEY, "inline(filter(needles, needle -> contains(text, needle.padded)))"
+    )
     counts = (
         salted_join(authors.where(is_given("name")), carried, PAPER_KEY, ["name"])
         .groupBy("n", "word", "name")

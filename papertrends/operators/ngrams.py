@@ -8,7 +8,6 @@ for all gram sizes.
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from papertrends.functions.text import tokens
 from papertrends.operators.stop_words import StopWords
@@ -33,14 +32,19 @@ def sliding_windows(rows: DataFrame, keep: Sequence[str], items: Column, width:
     )
 
 
+def _joined(parts: Sequence[str], separator: str) -> str:
+    """SQL for parts joined by a separator. Unlike with concat_ws, any null part makes it null."""
+    glue = f", '{separator}', "
+    return f"concat({glue.join(parts)})"
+
+
 def join_windows(
     windows: DataFrame, keep: Sequence[str], sizes: Sequence[int], separator: str = " "
 ) -> DataFrame:
     """One row (`n`, `word`) for each window and size whose first n items aren't null."""
     if not sizes or min(sizes) < 1:
         raise ValueError(f"Gram sizes must be positive, not {sizes}")
-    glue = f", '{separator}', "
-    grams = [f"{n}, concat({glue.join(window_columns(n))})" for n in sorted(set(sizes))]
+    grams = [f"{n}, {_joined(window_columns(n), separator)}" for n in sorted(set(sizes))]
     stacked = f"stack({len(grams)}, {', '.join(grams)}) AS (n, word)"
     # A later join on n would add this test to one branch only, which then couldn't share a shuffle.
     return windows.selectExpr(*keep, stacked).where("word IS NOT NULL AND n IS NOT NULL")
@@ -55,3 +59,28 @@ def title_grams(
     """
     windows = sliding_windows(rows, keep, tokens("title"), max(sizes))
     return join_windows(stop_words.blank(windows, window_columns(max(sizes))), keep, sizes)
+
+
+def grams_per_title(rows: DataFrame, stop_words: StopWords, keep: Sequence[str]) -> DataFrame:
+    """`title_grams` counted within each row: one row per distinct gram, with its `occurrences`.
+
+    Nearly every gram would be a group of its own, so instead of an aggregation each title's grams
+    are sorted in place and their runs measured. That needs no shuffle.
+    """
+    parts = ([f"get(kept_tokens, i + {step})" for step in range(n)] for n in GRAM_SIZES)
+    starting_at_i = ", ".join(_joined(run, " ") for run in parts)
+    all_grams = f"flatten(transform(kept_tokens, (token, i) -> array({starting_at_i})))"
+    run_ends = "transform(_grams, (gram, i) -> if(gram <=> get(_grams, i + 1), NULL, i))"
+    return (
+        stop_words.tokenize(rows)
+        .selectExpr(*keep, f"sort_array(array_compact({all_grams})) AS _grams")
+        .selectExpr("*", f"array_compact({run_ends}) AS _ends")
+        .selectExpr("*", "posexplode_outer(_ends) AS (_run, _end)")
+        .where("_end IS NOT NULL")
+        .selectExpr(
+            *keep,
+            "_grams[_end] AS word",
+            "length(word) - length(replace(word, ' ')) + 1 AS n",
+            "bigint(_end - coalesce(get(_ends, _run - 1), -1)) AS occurrences",
+        )
+    )

@@ -49,30 +49,31 @@ def repeated_coauthors(authors: DataFrame, papers: DataFrame, staging: Staging)
     """
     mentions = staging.pin(authorships(authors))
     sizes = mentions.groupBy(*PAPER_KEY).agg(F.count("*").alias("size")).where("size > 1")
-    teams = sizes.join(papers, PAPER_KEY).select(
-        *PAPER_KEY, F.struct("size", *PAPER_KEY, "published_date").alias("paper")
-    )
-    credits = staging.pin(salted_join(mentions, teams, PAPER_KEY, ["name"]).select("name", "paper"))
+    # Papers are numbered in order of size, as judged by its logarithm in the number's top bits.
+    number = F.expr("shiftleft(bigint(4 * log2(size)), 55) + monotonically_increasing_id()")
+    dates = papers.selectExpr(*PAPER_KEY, "published_date AS day")
+    teams = staging.pin(sizes.join(dates, PAPER_KEY).withColumn("paper", number))
+    credits = staging.pin(salted_join(mentions, teams, PAPER_KEY, ["name"]).drop(*PAPER_KEY))
 
     careers = credits.groupBy("name").agg(F.max("paper").alias("largest"), F.count("*").alias("n"))
     prefixes = staging.pin(
         salted_join(credits, careers.where("n > 1"), ["name"], ["paper"])
         .where("paper < largest")
-        .selectExpr("paper", "paper.size", "struct(largest, name) AS member")
+        .selectExpr("paper", "size", "struct(largest, name, day) AS member")
     )
     # Members sort by their largest paper, so a's is the one to look up among b's credits.
     found = (
         _tiled_pairs(prefixes, ["paper"])
-        .groupBy(F.expr("a.name AS partner"), F.expr("a.largest AS largest"), F.expr("b.name"))
+        .selectExpr("a.largest AS paper", "b.name", "a.name AS partner", "a.day")
+        .groupBy("paper", "name", "partner")
         .agg(
             F.count("*").alias("papers"),
-            F.min("paper.published_date").alias("first_date"),
-            F.max("paper.published_date").alias("last_date"),
+            F.min("day").alias("first_date"),
+            F.max("day").alias("last_date"),
         )
     )
-    also = credits.selectExpr("name", "paper AS largest", "1 AS more", "paper.published_date AS day")
     return (
-        found.join(also, ["name", "largest"], "left")
+        found.join(credits.withColumn("more", F.lit(1)), ["paper", "name"], "left")
         .selectExpr(
             "least(name, partner) AS name_a",
             "greatest(name, partner) AS name_b",

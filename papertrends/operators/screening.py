@@ -82,7 +82,7 @@ def funnel(
         records.select(
             F.struct(*BY_RUN_WEEK).alias("arrival"),
             F.expr(f"CASE {failures} ELSE {len(_FUNNEL)} END AS passed"),
-            *["api_name", "api_id", "title", "week_start_date"],
+            "api_name", "api_id", "title", "week_start_date",
         )
     )
     survives = F.col("passed") == len(_FUNNEL)

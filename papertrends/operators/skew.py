@@ -29,7 +29,11 @@ class SaltedJoin:
     """
 
     def __init__(
-        self, rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], count: int | None = None
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        spread_by: Sequence[str],
+        count: int | None = None,
     ):
         self._keys = list(keys)
         self._spread_by = list(spread_by)

@@ -24,9 +24,10 @@ def token_summary(papers: DataFrame, stop_words: StopWords) -> DataFrame:
 def removed_per_word(papers: DataFrame, stop_words: StopWords) -> DataFrame:
     """Per stop word, its languages, its `occurrences` in titles and the `papers` that have it."""
     # Each title's stop words are listed twice: all of them, and each one once.
+    twice = "stack(2, false, stop_tokens, true, array_distinct(stop_tokens)) AS (once, hits)"
     usage = (
         stop_words.tokenize(papers)
-        .selectExpr("stack(2, false, stop_tokens, true, array_distinct(stop_tokens)) AS (once, hits)")
+        .selectExpr(twice)
         .selectExpr("once", "explode(hits) AS word")
         .groupBy("word")
         .agg(F.expr("count_if(NOT once) AS occurrences"), F.expr("count_if(once) AS papers"))

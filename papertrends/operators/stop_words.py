@@ -86,13 +86,22 @@ class StopWords:
         return rows
 
     def tokenize(self, rows: DataFrame) -> DataFrame:
-        """Add the `tokens` of `title` and, in no set order, its `stop_tokens` with repeats."""
+        """Add arrays made from `title`: its `tokens`, those with stop words blanked to null as
+        `kept_tokens`, and the `stop_tokens` themselves.
+        """
         tokenized = rows.withColumn("tokens", tokens("title"))
         if self._inline:
-            return tokenized.selectExpr("*", f"filter(tokens, t -> {self._listed('t')}) stop_tokens")
-        found = _title_words(rows).join(self.table, "word", "left_semi").groupBy("title")
-        joined = _join_by_title(tokenized, found.agg(F.collect_list("word").alias("stop_tokens")))
-        return joined.withColumn("stop_tokens", F.coalesce("stop_tokens", F.slice("tokens", 1, 0)))
+            listed = self._listed("t")
+        else:
+            found = _title_words(rows).join(self.table, "word", "left_semi").groupBy("title")
+            tokenized = _join_by_title(tokenized, found.agg(F.collect_set("word").alias("_found")))
+            listed = "array_contains(_found, t)"
+        return tokenized.selectExpr(
+            *rows.columns,
+            "tokens",
+            f"transform(tokens, t -> if({listed}, NULL, t)) AS kept_tokens",
+            f"filter(tokens, t -> {listed}) AS stop_tokens",
+        )
 
     def vote(self, rows: DataFrame) -> DataFrame:
         """Add `english_votes`, `other_votes` and `is_english`, judged from `title`.

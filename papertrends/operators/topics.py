@@ -45,11 +45,12 @@ def assign_topics(
 
     frequent = titles.select(F.explode("terms").alias("term")).groupBy("term").count()
     vocabulary = [row.term for row in frequent.orderBy(F.desc("count"), "term").take(VOCABULARY)]
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features").transform(titles)
+    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
+    vectors = vectorizer.transform(titles)
     # Mini-batches are drawn by position. A fixed layout makes the same titles give the same model.
     tasks = int(papers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     in_fixed_order = vectors.repartition(tasks, *PAPER_KEY).sortWithinPartitions(*PAPER_KEY)
-    # The steps' mini-batches add up to one pass over a large table, and to several over a small one.
+    # The mini-batches add up to one pass over a large table, and to several over a small one.
     batch_share = min(1.0, max(1 / TRAINING_STEPS, MIN_TITLES_PER_STEP / count))
     model = LDA(
         k=topics,

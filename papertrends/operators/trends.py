@@ -1,7 +1,7 @@
 """Top words and their development, read from the keyword table.
 
 That table holds only each week's leading words. A word below a week's cut has no row there, and its
-share is unknown rather than zero. A word has at most one row per date, so windows by word are small.
+share is unknown rather than zero. A word has at most one row per date, so its window is small.
 """
 
 from collections.abc import Sequence

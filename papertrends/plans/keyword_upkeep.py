@@ -34,7 +34,7 @@ def append_keywords(
     weeks: Collection[date] | None = None,
     k: int = WEEKLY_CUT,
 ) -> None:
-    """Count the given weeks, or all, and add the words not yet stored. Old rows stay as they are."""
+    """Count the given weeks, or all, and add the words not yet stored. Old rows never change."""
     fresh = keyword_rows(papers if weeks is None else papers_of_weeks(papers, weeks), stop_words, k)
     store.commit({"keyword": fresh.join(store.read("keyword", weeks), KEYWORD_KEY, "left_anti")})
 

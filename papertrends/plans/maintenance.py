@@ -31,8 +31,9 @@ def delete_papers(store: Store, requests: DataFrame) -> None:
     """Delete the paper, author and journal rows with a requested key. Keywords stay."""
     with Staging(store.spark) as staging:
         keys = staging.pin(requests.select(PAPER_KEY).distinct())
-        doomed = {name: store.read(name).join(keys, PAPER_KEY, "left_semi") for name in PAPER_TABLES}
-        affected = store.periods_of(doomed)
+        affected = store.periods_of(
+            {name: store.read(name).join(keys, PAPER_KEY, "left_semi") for name in PAPER_TABLES}
+        )
         remaining = {
             name: store.read(name, months).join(keys, PAPER_KEY, "left_anti")
             for name, months in affected.items()
@@ -73,12 +74,13 @@ def mistagged_preprints(papers: DataFrame) -> DataFrame:
 
 
 def repair_legacy(store: Store) -> None:
-    """Turn 'NaN' back into null, and move mistagged preprints with their children to their source."""
+    """Turn 'NaN' back into null, and retag mistagged preprints along with their children."""
     with Staging(store.spark) as staging:
-        moves = staging.pin(mistagged_preprints(store.read("paper")).withColumn("move", F.lit(True)))
+        moves = staging.pin(mistagged_preprints(store.read("paper")))
 
         def marked(table: str, months: Periods | None = None) -> DataFrame:
-            return store.read(table, months).join(moves, PAPER_KEY, "left")
+            flagged = moves.withColumn("move", F.lit(True))
+            return store.read(table, months).join(flagged, PAPER_KEY, "left")
 
         faulty = {
             table: marked(table).where(f"move OR '{LEGACY_NULL}' IN ({', '.join(columns)})")

@@ -22,7 +22,7 @@ def new_store(spark: SparkSession, tables: Sequence[Table] = PUBLICATION_TABLES)
 
 
 def copy_of_store(inputs: InputTables, *names: str, extra: Sequence[Table] = ()) -> Store:
-    """A new store that holds the named stored tables, all four by default, and empty `extra` ones."""
+    """A new store with the named stored tables, all four by default, and empty `extra` ones."""
     rows = inputs.stored(*names)
     store = new_store(inputs.spark, [*(t for t in PUBLICATION_TABLES if t.name in rows), *extra])
     import_tables(store, rows)
@@ -31,13 +31,13 @@ def copy_of_store(inputs: InputTables, *names: str, extra: Sequence[Table] = ())
 
 def rows_per_key(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per paper key found in any of the tables, a column `<table>_rows` for each of them."""
-    tagged = stacked(rows.selectExpr(*PAPER_KEY, f"'{name}' AS tag") for name, rows in tables.items())
+    tagged = stacked(tables[name].selectExpr(*PAPER_KEY, f"'{name}' AS tag") for name in tables)
     counts = (F.expr(f"count_if(tag = '{name}') AS {name}_rows") for name in tables)
     return tagged.groupBy(*PAPER_KEY).agg(*counts)
 
 
 def papers_with_child_counts(store: Store, condition: str = "true") -> DataFrame:
-    """The papers with their `author_rows` and `journal_rows`, among rows that meet the condition."""
+    """The papers with their `author_rows` and `journal_rows`, among rows meeting a condition."""
     children = rows_per_key({t: store.read(t).where(condition) for t in ("author", "journal")})
     counted = store.read("paper").where(condition).join(children, PAPER_KEY, "left")
     return counted.fillna(0, ["author_rows", "journal_rows"])

@@ -52,7 +52,7 @@ def ngram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_paper_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which papers carry each gram, to go from a trend to the papers behind it."""
     inputs = InputTables(spark, data_dir)
-    index = keywords.paper_index(inputs.papers, inputs.stop_words)
+    index = keywords.paper_index(inputs.papers_to_tokenize, inputs.stop_words)
     return index.select(*PAPER_KEY, "word", "n", "occurrences", WEEK)
 
 
@@ -82,7 +82,7 @@ def monthly_keywords_by_source(spark: SparkSession, data_dir: str, k: int = 30)
     inputs = InputTables(spark, data_dir)
     leaders = keywords.monthly_leaders_by_source(inputs.papers_to_tokenize, inputs.stop_words, k)
     return leaders.selectExpr(
-        *["api_name", MONTH, "n", "rank", "word", "count"],
+        "api_name", MONTH, "n", "rank", "word", "count",
         "100D * count / total AS percentage",
         "other_count",
     )
@@ -97,7 +97,7 @@ def all_time_keywords_uncut(spark: SparkSession, data_dir: str, k: int = 30) ->
 
 
 def keyword_summary_files(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
-    """Export each week's titles and word-to-count summaries as JSON; return the entries read back."""
+    """Export each week's titles and word-to-count summaries as JSON, and read the words back."""
     inputs = InputTables(spark, data_dir)
     folder = new_folder(spark, "keyword-summaries")
     titles = keywords.dated_titles(inputs.papers).select(WEEK, "title")

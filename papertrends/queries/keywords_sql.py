@@ -15,7 +15,7 @@ stops AS (
     GROUP BY ALL
 )
 SELECT api_name, api_id,
-       CASE WHEN title IS NOT NULL THEN coalesce(array_to_string(tokens, ' '), '') END AS normalized,
+       if(title IS NULL, NULL, coalesce(array_to_string(tokens, ' '), '')) AS normalized,
        coalesce(len(tokens), 0)::INT AS n_tokens, coalesce(found, 0)::INT AS n_stop_tokens
 FROM papers LEFT JOIN stops USING (api_name, api_id)
 """
@@ -148,8 +148,10 @@ pairs AS (
     WHERE a.word < b.word GROUP BY ALL
 )
 SELECT month_start,
-       row_number() OVER (PARTITION BY month_start ORDER BY papers DESC, word_a, word_b)::INT AS rank,
+       row_number() OVER (PARTITION BY month_start ORDER BY papers DESC, word_a, word_b)::INT
+           AS rank,
        word_a, word_b, papers, papers * in_month / chance AS lift
-FROM pairs JOIN (SELECT month_start, count(*) AS in_month FROM used GROUP BY ALL) USING (month_start)
+FROM pairs
+JOIN (SELECT month_start, count(*) AS in_month FROM used GROUP BY ALL) USING (month_start)
 QUALIFY rank <= 100
 """

@@ -46,7 +46,8 @@ def title_topics(spark: SparkSession, data_dir: str, count: int = TOPICS) -> Dat
     """Learn broad research topics from the titles, and give each paper its main one."""
     inputs = InputTables(spark, data_dir)
     with Staging(spark) as staging:
-        assigned = topics.assign_topics(inputs.papers_to_tokenize, inputs.stop_words, count, staging)
+        papers = inputs.papers_to_tokenize
+        assigned = topics.assign_topics(papers, inputs.stop_words, count, staging)
         return save_result(assigned, "topics")
 
 

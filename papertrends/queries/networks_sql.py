@@ -9,7 +9,7 @@ _AUTHORSHIPS = """
         SELECT DISTINCT api_name, api_id, name FROM stored_authors WHERE name NOT IN ('', 'NaN')
     )"""
 
-# From `links` (node, link), each node's least connected node, by passing labels on until none falls.
+# From `links` (node, link), each node's least connected node, by passing on the lowest labels.
 _COMPONENTS = """
     labels(node, label) USING KEY (node) AS (
         SELECT DISTINCT node, node FROM links
@@ -66,7 +66,9 @@ links AS (
     SELECT DISTINCT node, 'name ' || {_ascii_lower("name")} AS link FROM named
     UNION ALL SELECT DISTINCT node, 'issn ' || code FROM named WHERE code <> ''
 ), {_COMPONENTS},
-members AS (SELECT name, label, count(*) AS name_rows FROM named JOIN labels USING (node) GROUP BY ALL)
+members AS (
+    SELECT name, label, count(*) AS name_rows FROM named JOIN labels USING (node) GROUP BY ALL
+)
 SELECT name, name_rows,
        first(name) OVER (PARTITION BY label ORDER BY name_rows DESC, name) AS lead_name,
        count(*) OVER (PARTITION BY label) AS group_names, group_papers

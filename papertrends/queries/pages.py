@@ -18,7 +18,7 @@ def _lengths(*lists: str) -> list:
 def scan_json_works(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per hit of the usable JSON search pages, unfiltered."""
     return page_records(InputTables(spark, data_dir).json_pages).select(
-        *["page_id", "position", "id", "title", "doi", "published", "publisher"],
+        "page_id", "position", "id", "title", "doi", "published", "publisher",
         F.expr("language IS NOT NULL AS has_language"),
         F.expr("language.code AS language_code"),
         F.concat_ws("; ", "authors").alias("authors"),
@@ -29,7 +29,7 @@ def scan_json_works(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_atom_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per entry of the usable Atom feed pages, unfiltered."""
     return page_records(InputTables(spark, data_dir).atom_pages).select(
-        *["page_id", "position", "id", "title", "published"],
+        "page_id", "position", "id", "title", "published",
         F.concat_ws("; ", "authors").alias("authors"),
         *_lengths("authors"),
     )
@@ -45,8 +45,8 @@ def union_source_works(spark: SparkSession, data_dir: str) -> DataFrame:
         numbered = screening.with_sequence(staging.pin(requested), screening.BY_RUN_WEEK)
         works = save_result(numbered, "works")
     return works.select(
-        *["api_name", "page_id", "position", "seq", "week_start_date"],
-        *["id", "title", "doi", "published_date", "publisher"],
+        "api_name", "page_id", "position", "seq", "week_start_date",
+        "id", "title", "doi", "published_date", "publisher",
         *_lengths("authors", "journals"),
     )
 
@@ -63,9 +63,9 @@ def validate_landed_pages(
         bad_pages = verdicts.where("fetch_again").drop("fetch_again", "digest", "records")
         bad_pages.write.parquet(quarantine or new_folder(spark, "quarantine"))
         report = screening.with_first_copy(verdicts).select(
-            *["api_name", "page_id"],
+            "api_name", "page_id",
             week_start("run_date").alias("week_start_date"),
-            *["verdict", "records", "copy_of"],
+            "verdict", "records", "copy_of",
         )
         return save_result(report, "page-verdicts")
 

@@ -189,7 +189,7 @@ dated AS (
     SELECT api_name, api_id, month_start, doi NOT IN ('', 'NaN') AS has_doi,
            CASE WHEN publisher NOT IN ('', 'NaN') THEN publisher ELSE '(unknown)' END AS publisher,
            EXISTS (FROM stored_journals j
-                   WHERE j.api_name = p.api_name AND j.api_id = p.api_id AND name <> 'NaN') AS listed
+                   WHERE j.api_name = p.api_name AND j.api_id = p.api_id AND name <> 'NaN') listed
     FROM papers p WHERE published_date IS NOT NULL
 )
 SELECT ['publisher_month', 'publisher', 'month', 'all'][grouping(publisher, month_start) + 1]

@@ -58,7 +58,8 @@ def replace_week_keywords(
     """Replace the keywords of the weeks that start in a range, and return the keyword table."""
     inputs = InputTables(spark, data_dir)
     store = copy_of_store(inputs, "keyword")
-    keyword_upkeep.replace_keywords(store, inputs.papers_to_tokenize, inputs.stop_words, first, last)
+    papers = inputs.papers_to_tokenize
+    keyword_upkeep.replace_keywords(store, papers, inputs.stop_words, first, last)
     return store.read("keyword").selectExpr(*KEYWORD.columns, f"{IS_NEW} AS is_new")
 
 
@@ -108,7 +109,7 @@ def repair_legacy_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(rows_per_key(counted), PAPER_KEY, "left")
         .fillna(0)
         .selectExpr(
-            *[*PAPER_KEY, "doi", "publisher"],
+            *PAPER_KEY, "doi", "publisher",
             "old_rows = 0 AS retagged",
             "author_rows AS named_authors",
             "journal_rows AS named_journals",

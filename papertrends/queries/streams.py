@@ -36,7 +36,9 @@ def stream_weekly_refresh(
     return store.read("keyword").selectExpr(*KEYWORD.columns, f"{IS_NEW} AS refreshed")
 
 
-def stream_load_works(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_load_works(
+    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
+) -> DataFrame:
     """Load works continuously, unique by key and title against all history; return those added."""
     inputs = InputTables(spark, data_dir)
     store = copy_of_store(inputs, *PAPER_TABLES)

@@ -25,7 +25,7 @@ def _claims(inputs: InputTables) -> DataFrame:
 def paper_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One paper row per work, with its source, DOI, publication date and week."""
     return with_paper_columns(InputTables(spark, data_dir).works).select(
-        *["seq", *PAPER_KEY, "title", "doi", "published_date"],
+        "seq", *PAPER_KEY, "title", "doi", "published_date",
         week_start("published_date").alias("week_start_date"),
         week_end("published_date").alias("week_end_date"),
         "publisher",
@@ -62,7 +62,8 @@ def dedup_first_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per work, whether it gets into an empty store, and which earlier work blocks it if not."""
     with Staging(spark) as staging:
         decided = admission.outcomes(_claims(InputTables(spark, data_dir)), staging)
-        return save_result(decided.selectExpr(*_WORK_OF_CLAIM, "accepted", "blocked_by"), "outcomes")
+        outcomes = decided.selectExpr(*_WORK_OF_CLAIM, "accepted", "blocked_by")
+        return save_result(outcomes, "outcomes")
 
 
 def children_of_accepted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,8 +71,8 @@ def children_of_accepted(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = InputTables(spark, data_dir)
     with Staging(spark) as staging:
         works = admission.admit(admission.candidates(inputs.works), inputs.papers, staging).accepted
-        children = child_rows(author_rows(works), journal_rows(works))
-        return save_result(children.select(*PAPER_KEY, "kind", "position", "name", "issn"), "children")
+        children = save_result(child_rows(author_rows(works), journal_rows(works)), "children")
+    return children.select(*PAPER_KEY, "kind", "position", "name", "issn")
 
 
 def works_json_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +81,7 @@ def works_json_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     files.write_works_json(InputTables(spark, data_dir).works, folder)
     lists = ("authors", "identifiers", "journals")
     return files.read_works_json(spark, folder).select(
-        *["seq", "api_name", "id", "title", "doi", "published", "publisher"],
+        "seq", "api_name", "id", "title", "doi", "published", "publisher",
         *(F.array_size(name).alias(f"n_{name}") for name in lists),
         last_of("authors").alias("last_author"),
         last_of("identifiers")["identifier"].alias("last_identifier"),
@@ -97,10 +98,10 @@ def flat_tables_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
         "author": author_rows(works, work).selectExpr(*work, "name AS label"),
         "journal": journal_rows(works, work).selectExpr(*work, "name AS label", "issn AS code"),
     }
-    folder = new_folder(spark, "flat-csv")
-    run_together(spark, [partial(files.write_csv, tables[t], f"{folder}/{t}") for t in tables])
+    paths = {name: new_folder(spark, f"{name}-csv") for name in tables}
+    run_together(spark, [partial(files.write_csv, tables[name], paths[name]) for name in tables])
     paper, author, journal = (
-        files.read_csv(spark, f"{folder}/{name}", rows.schema).selectExpr(f"'{name}' table_name", "*")
+        files.read_csv(spark, paths[name], rows.schema).selectExpr(f"'{name}' AS table_name", "*")
         for name, rows in tables.items()
     )
     children = author.unionByName(journal, allowMissingColumns=True)

@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Where every partition turns out small enough, hashing it beats sorting on two strings.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Tokenizing and writing many partitions are much work for few bytes; keep those stages wide.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Loads and streams run the same few hundred generated classes over and over.

@@ -54,7 +54,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
 
 
 def write_weekly_titles(titles: DataFrame, path: str) -> None:
-    """Write (week_start_date, title) rows as JSON, a folder per week and many files for big weeks."""
+    """Write (week_start_date, title) rows as JSON, a folder per week."""
     titles.hint("rebalance", "week_start_date").write.partitionBy("week_start_date").json(path)
 
 

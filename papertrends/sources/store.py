@@ -108,9 +108,12 @@ class _Commit:
         abandoned = [*self.abandoned, *range(self.version + 1, version)]
         return _Commit(version, abandoned, floors, {**self.progress, **progress})
 
-    def shows(self, table: Table, partition: Partition) -> bool:
-        floor = self.floors.get(table.name, {}).get(str(partition.period or _UNDATED), 0)
-        return floor <= partition.version <= self.version and partition.version not in self.abandoned
+    def includes(self, version: int) -> bool:
+        return version <= self.version and version not in self.abandoned
+
+    def replaces(self, table: str, partition: Partition) -> bool:
+        floor = self.floors.get(table, {}).get(str(partition.period or _UNDATED), 0)
+        return partition.version < floor
 
     def shown_rows(self, table: Table) -> Column:
         floors = self.floors.get(table.name, {})
@@ -160,7 +163,7 @@ class Store:
 
     def drop(self) -> None:
         """Empty and drop the tables, then the namespace. A missing store is no error."""
-        if workspace.path_exists(self.spark, self._commits):
+        if self.exists():
             self._head = replace(self.open()._head, progress={})
             everything = {name: {day for _, day in self.partitions(name)} for name in self.tables}
             self.commit({}, replaced=everything)
@@ -169,6 +172,10 @@ class Store:
         self.spark.sql(f"DROP SCHEMA IF EXISTS {self.namespace} CASCADE")
         workspace.remove_if_own(self.spark, self._home)
 
+    def exists(self) -> bool:
+        """Whether any change has been committed at this location."""
+        return workspace.path_exists(self.spark, self._commits)
+
     def has_table(self, table: str) -> bool:
         """Whether the catalog lists the table."""
         return self.spark.catalog.tableExists(self._catalog_name(table))
@@ -201,7 +208,7 @@ class Store:
 
     def partitions(self, table: str) -> list[Partition]:
         """The partitions that hold a table's committed rows."""
-        return [part for part in self._listed(table) if self._head.shows(self.tables[table], part)]
+        return [part for part in self._committed(table) if not self._head.replaces(table, part)]
 
     def periods_of(self, rows: Mapping[str, DataFrame]) -> dict[str, Periods]:
         """The periods in which rows of each table lie. Tables without any rows are left out."""
@@ -211,11 +218,12 @@ class Store:
 
     def obsolete_folders(self) -> list[str]:
         """The folders of replaced or abandoned rows, which whoever owns the store may delete."""
-        return [
-            f"{self.folder(name)}/{partition.path(table)}"
-            for name, table in self.tables.items()
-            for partition in self._obsolete(name)
-        ]
+        folders = []
+        for name, table in self.tables.items():
+            attempts = (f"{self.folder(name)}/version={number}" for number in self._head.abandoned)
+            folders += [path for path in attempts if workspace.path_exists(self.spark, path)]
+            folders += [f"{self.folder(name)}/{part.path(table)}" for part in self._replaced(name)]
+        return folders
 
     def commit(
         self,
@@ -238,7 +246,7 @@ class Store:
         record.write.text(f"{self._commits}/{successor}-{uuid.uuid4().hex}")
         self._head = change
         for name in replaced or ():
-            self._discard(name, self._obsolete(name))
+            self._discard(name, self._replaced(name))
 
     def write_version(self, table: str, rows: DataFrame, version: int) -> None:
         """Write one table's part of a change. It stays hidden until the change is committed."""
@@ -264,9 +272,11 @@ class Store:
         listed = self.spark.sql(f"SHOW PARTITIONS {self._catalog_name(table)}").collect()
         return [Partition.from_path(path) for (path,) in listed]
 
-    def _obsolete(self, table: str) -> list[Partition]:
-        settled = (part for part in self._listed(table) if part.version <= self.version)
-        return [part for part in settled if not self._head.shows(self.tables[table], part)]
+    def _committed(self, table: str) -> list[Partition]:
+        return [part for part in self._listed(table) if self._head.includes(part.version)]
+
+    def _replaced(self, table: str) -> list[Partition]:
+        return [part for part in self._committed(table) if self._head.replaces(table, part)]
 
     def _discard(self, table: str, partitions: Sequence[Partition]) -> None:
         layout = self.tables[table]
@@ -283,14 +293,15 @@ class Store:
         version = self.version + 1
         while workspace.matching_names(self.spark, self._home, f"*/version={version}"):
             for name in self.tables:
-                self._discard(name, [part for part in self._listed(name) if part.version == version])
+                leftovers = [part for part in self._listed(name) if part.version == version]
+                self._discard(name, leftovers)
                 workspace.remove_if_own(self.spark, f"{self.folder(name)}/version={version}")
             if workspace.matching_names(self.spark, self._home, f"*/version={version}"):
                 version += 1
         return version
 
     def _latest_commit(self) -> _Commit:
-        if not workspace.path_exists(self.spark, self._commits):
+        if not self.exists():
             return _Commit()
         reader = self.spark.read.schema(_COMMIT).options(mode="FAILFAST", recursiveFileLookup=True)
         latest = reader.json(self._commits).orderBy(F.desc("version")).first()

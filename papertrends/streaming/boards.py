@@ -76,7 +76,8 @@ def track_weekly_keywords(
             )
             # A gram size that the batch didn't touch has no new total and keeps its shares.
             share = F.coalesce(percentage("count", "total"), "old_share")
-            rows = most_frequent(lists, [WEEK, "n"], ["word"], k).withColumn("week_percentage", share)
+            leaders = most_frequent(lists, [WEEK, "n"], ["word"], k)
+            rows = leaders.withColumn("week_percentage", share)
             store.commit({"keyword": rows}, replaced={"keyword": weeks})
 
     grams = title_grams(dated_titles(papers), stop_words, [WEEK])

@@ -52,7 +52,8 @@ def refresh_weeks(
             works = staging.pin(page_candidates(batch, stop_words, BY_FETCH_TIME))
             accepted = admit(works, papers, staging).accepted
             touched = distinct_dates(accepted, week_start("published_date"))
-            titles = papers_of_weeks(papers, touched).unionByName(accepted, allowMissingColumns=True)
+            old_papers = papers_of_weeks(papers, touched)
+            titles = old_papers.unionByName(accepted, allowMissingColumns=True)
             rows = {**rows_of(accepted), "keyword": keyword_rows(titles, stop_words)}
             store.commit(rows, replaced={"keyword": touched})
 

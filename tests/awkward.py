@@ -55,7 +55,7 @@ class _Draw(random.Random):
 
     def api_id(self):
         number = self.randrange(150)
-        return self.choice([f"{number}", f"{number}", f"0{number}", f"a/{number // 3}v{number % 3}"])
+        return self.choice([f"{number}"] * 2 + [f"0{number}", f"a/{number // 3}v{number % 3}"])
 
     def title(self):
         if self.random() < 0.15:
@@ -116,7 +116,7 @@ class _Draw(random.Random):
     def pages(self, make_body):
         for page_id in self.sample(range(1000), 40):
             run_date = self.day()
-            days = [run_date - timedelta(days=self.randint(0, 2)) for _ in range(self.randint(0, 8))]
+            days = [run_date - timedelta(self.randint(0, 2)) for _ in range(self.randint(0, 8))]
             body = make_body([self.work(day) for day in days])
             body = self.choice([body] * 20 + [None, "", body[:-9], body + "x", body * 2, "<html/>"])
             yield page_id, run_date, self.moment(), self.choice([200] * 15 + [500, None]), body

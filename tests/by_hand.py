@@ -9,6 +9,8 @@ from xml.etree import ElementTree
 
 from tests.support import read_table
 
+PAGE_TABLES = {"core": "json_pages", "arxiv": "atom_pages"}
+
 
 def tokens(title):
     kept = (char.lower() for char in (title or "") if char.isalpha() or char in "- ")
@@ -107,7 +109,7 @@ class Chain:
     def __init__(self, data_dir):
         self.pages = [
             {**page, "api_name": source, "source_rank": rank, "week": monday(page["run_date"])}
-            for rank, (source, table) in enumerate([("core", "json_pages"), ("arxiv", "atom_pages")])
+            for rank, (source, table) in enumerate(PAGE_TABLES.items())
             for page in read_table(data_dir, table)
         ]
         self.lists = defaultdict(set)

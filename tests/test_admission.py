@@ -43,6 +43,24 @@ def test_a_chain_longer_than_one_task_may_scan(spark, staging, monkeypatch):
     assert accepted(spark, staging, chain(3_500)) == list(range(0, 3_500, 2))
 
 
+def test_many_chains_are_scanned_side_by_side(spark, staging, monkeypatch):
+    monkeypatch.setattr(admission, "SCAN_ROWS", 1_000)
+    scan, scans = admission._scan_in_order, []
+
+    def counted_scan(claims, lanes):
+        scans.append(lanes)
+        return scan(claims, lanes)
+
+    monkeypatch.setattr(admission, "_scan_in_order", counted_scan)
+    claims = [
+        (at * 300 + number, f"{number}/{key}", f"{number}/{title}")
+        for number in range(300)
+        for at, key, title in chain(100)
+    ]
+    assert accepted(spark, staging, claims) == by_hand.first_wins(claims)
+    assert len(scans) <= 3
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_dense_clashes_with_a_hot_key_and_title(spark, staging, monkeypatch, seed):
     monkeypatch.setattr(admission, "SCAN_ROWS", 20)

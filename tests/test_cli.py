@@ -43,3 +43,9 @@ def test_an_invalid_date_is_a_usage_error(tmp_path):
     with pytest.raises(SystemExit):
         main(["run-week", "--date", "2025-13-01", "--input", "x", "--store", str(tmp_path)])
     assert not list(tmp_path.iterdir())
+
+
+def test_a_mistyped_location_is_not_taken_for_an_empty_store(spark, tmp_path):
+    with pytest.raises(SystemExit, match="no store"):
+        main(["sql", "SELECT * FROM paper", "--store", str(tmp_path)])
+    assert not list(tmp_path.iterdir())

@@ -29,7 +29,7 @@ def crowded_week_dir(spark, tmp_path_factory):
 
     day = by_hand.valid_date("2024-01-03")
     papers = [
-        ("core", str(at), f"{word(at)} x{word(int(40_000 / (at + 1)))} y{word(at % 170)}", None, day)
+        ("core", str(at), f"{word(at)} x{word(40_000 // (at + 1))} y{word(at % 170)}", None, day)
         for at in range(40_000)
     ]
     return write_tables(tmp_path_factory.mktemp("crowded"), {"stored_papers": papers})
@@ -38,7 +38,8 @@ def crowded_week_dir(spark, tmp_path_factory):
 def check_frequent_grams(spark, data_dir):
     exact, reported = exact_gram_counts(data_dir), defaultdict(set)
     totals = {key: grams.total() for key, grams in exact.items()}
-    for *key, word, estimate, total in estimates.approx_weekly_top_ngrams(spark, data_dir).collect():
+    result = estimates.approx_weekly_top_ngrams(spark, data_dir).collect()
+    for *key, word, estimate, total in result:
         truth = exact[tuple(key)][word]
         assert total == totals[tuple(key)]
         assert truth >= 0.001 * total >= abs(estimate - truth)

@@ -111,7 +111,8 @@ def test_every_paper_with_a_term_gets_one_labelled_topic(spark, data_dir):
         assert 0 <= topic < 12
         assert 1 <= len(label.split()) == len(terms & set(label.split())) <= 5
 
-    weeks = topics.weekly_topic_shares(assigned).groupBy("week_start_date").sum("papers", "percentage")
+    shares = topics.weekly_topic_shares(assigned)
+    weeks = shares.groupBy("week_start_date").sum("papers", "percentage")
     dated = Counter(row.week_start_date for row in rows if row.week_start_date)
     assert sorted(rows_of(weeks)) == sorted((*week, pytest.approx(100)) for week in dated.items())
 
@@ -197,7 +198,7 @@ def test_persons_of_generated_teams_are_recovered(spark, staging):
 
 def test_person_leaderboards_count_all_spellings_once_per_paper(spark, tmp_path):
     day = by_hand.valid_date("2024-05-06")
-    names = [("1", "Orn, Ada"), ("1", "ORN, ADA"), ("2", "Ada Orn"), ("3", "Orn, A."), ("3", "Bo Ulm")]
+    names = zip("11233", ["Orn, Ada", "ORN, ADA", "Ada Orn", "Orn, A.", "Bo Ulm"])
     tables = {
         "stored_papers": [("core", api_id, None, None, day) for api_id in "123"],
         "stored_authors": [("core", *mention) for mention in names],

@@ -135,7 +135,8 @@ def test_weeks_run_from_monday_to_sunday_and_january_follows_december(spark):
     assert mapped(spark, [sunday, monday], "date", dates.week_start) == [date(2024, 1, 1), monday]
     assert mapped(spark, [sunday, monday], "date", dates.week_end) == [sunday, date(2024, 1, 14)]
     assert mapped(spark, [monday], "date", dates.previous_month) == [date(2023, 12, 1)]
-    assert dates.week_bounds("2024-01-03") == dates.week_bounds(sunday) == (date(2024, 1, 1), sunday)
+    for day in ("2024-01-03", sunday):
+        assert dates.week_bounds(day) == (date(2024, 1, 1), sunday)
 
 
 def test_works_survive_json_files_with_all_their_lists(spark, awkward_dir, tmp_path):

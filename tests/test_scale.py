@@ -81,7 +81,8 @@ def test_a_paper_with_most_author_rows_is_split_in_the_leaderboard_join(spark):
 def test_top_k_beyond_sparks_own_threshold(spark):
     rows = spark.range(9_000).selectExpr("id % 2 AS half", "id")
     top = ranking.top_k(rows, ["half"], [F.desc("id")], 1_500)
-    assert sorted(rows_of(top, "id", "rank")) == [(n, (9_001 - n) // 2) for n in range(6_000, 9_000)]
+    assert dict(rows_of(top, "id", "rank")) == {n: (9_001 - n) // 2 for n in range(6_000, 9_000)}
+    assert top.count() == 3_000
 
 
 def test_components_of_long_paths_take_few_steps(spark, staging, monkeypatch):

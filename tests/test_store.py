@@ -128,7 +128,8 @@ def test_a_later_run_steps_over_a_broken_attempt(store, inputs, tmp_path_factory
     start_new_run()
     loading.load(store.open(), candidates(inputs.works))
     assert contents(store.open()) == contents(undisturbed)
-    assert {folder.split("/")[-2] for folder in store.obsolete_folders()} == {"version=2"}
+    leftovers = [f"{store.folder(table)}/version=2" for table in ("author", "journal")]
+    assert store.obsolete_folders() == leftovers
 
 
 def test_a_reset_by_a_later_run_brings_no_row_back(store, inputs, tmp_path, start_new_run):

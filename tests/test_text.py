@@ -76,7 +76,8 @@ def test_the_vote_keeps_english_titles(spark, stop_words):
 
 
 def test_a_date_range_includes_both_ends(spark):
-    papers = frame(spark, [{"published_date": date(2024, 1, d)} for d in (1, 2, 3, 4)], schemas.PAPER)
+    four_days = [{"published_date": date(2024, 1, day)} for day in (1, 2, 3, 4)]
+    papers = frame(spark, four_days, schemas.PAPER)
     assert keywords.published_between(papers, "2024-01-02", date(2024, 1, 3)).count() == 2
 
 
@@ -102,7 +103,7 @@ def test_grams_of_any_size_equal_a_plain_scan(spark, stop_words, texts):
     ],
     ids=["vote", "keywords", "tokens", "impact", "lost"],
 )
-def test_a_stop_list_too_long_to_inline_gives_the_same_results(spark, awkward_dir, monkeypatch, use):
+def test_a_stop_list_too_long_to_inline_gives_the_same_rows(spark, awkward_dir, monkeypatch, use):
     inputs = InputTables(spark, awkward_dir)
     expected = use(inputs.papers, inputs.stop_words).collect()
     monkeypatch.setattr(stop_words_module, "INLINE_ENTRIES", 3)
