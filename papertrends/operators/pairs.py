@@ -22,6 +22,7 @@ from papertrends.workspace import Staging
 TILE_SIDE = 1_000
 
 _WORD_PAIR = ["word_a", "word_b"]
+_WORDING = ["wording", MONTH, "copies"]
 
 
 def _tiled_pairs(members: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -85,31 +86,37 @@ def repeated_coauthors(authors: DataFrame, papers: DataFrame, staging: Staging)
     )
 
 
-def _keyword_windows(
-    titles: DataFrame, stop_words: StopWords, keep: Sequence[str], width: int
-) -> DataFrame:
-    windows = sliding_windows(titles, keep, F.array_distinct(tokens("title")), width)
+def _wordings(papers: DataFrame) -> DataFrame:
+    """Each month's different lists of distinct `tokens`, numbered, with their `copies`."""
+    return (
+        dated_titles(papers)
+        .groupBy(MONTH, F.array_distinct(tokens("title")).alias("tokens"))
+        .agg(F.count("*").alias("copies"))
+        .withColumn("wording", F.monotonically_increasing_id())
+    )
+
+
+def _keyword_windows(wordings: DataFrame, stop_words: StopWords, width: int) -> DataFrame:
+    windows = sliding_windows(wordings, _WORDING, F.col("tokens"), width)
     return stop_words.blank(windows, window_columns(width)).where("item_0 IS NOT NULL")
 
 
 def _contending_words(
-    titles: DataFrame, stop_words: StopWords, k: int, staging: Staging
+    wordings: DataFrame, stop_words: StopWords, k: int, staging: Staging
 ) -> DataFrame:
     """The words of each month, with `word_papers`, that are frequent enough for its top k pairs.
 
     Counting only neighbouring keywords takes linear time and can only understate a pair, so the
     k-th highest such count is a floor for the top k. No pair is more frequent than its words.
     """
-    word_or_pair = (
-        "stack(2, item_0, NULL, if(item_1 IS NULL, NULL, least(item_0, item_1)),"
-        " greatest(item_0, item_1)) AS (word_a, word_b)"
-    )
+    word_and_pair = "stack(2, array(item_0), sort_array(array(item_0, item_1))) AS words"
     counts = staging.pin(
-        _keyword_windows(titles, stop_words, [MONTH], 2)
-        .selectExpr(MONTH, word_or_pair)
+        _keyword_windows(wordings, stop_words, 2)
+        .selectExpr(MONTH, "copies", word_and_pair)
+        .selectExpr(MONTH, "copies", "words[0] AS word_a", "get(words, 1) AS word_b")
         .where("word_a IS NOT NULL")
         .groupBy(MONTH, *_WORD_PAIR)
-        .count()
+        .agg(F.sum("copies").alias("count"))
     )
     neighbours = most_frequent(counts.where("word_b IS NOT NULL"), [MONTH], _WORD_PAIR, k)
     floor_per_month = neighbours.where(f"rank = {k}").selectExpr(MONTH, "count AS floor")
@@ -123,30 +130,30 @@ def _contending_words(
 
 def keyword_pairs(papers: DataFrame, stop_words: StopWords, k: int, staging: Staging) -> DataFrame:
     """Per month, the k pairs of keywords that most `papers` have in their title, with `lift`."""
-    titles = dated_titles(papers)
-    title = [*PAPER_KEY, MONTH]
-    words = _contending_words(titles, stop_words, k, staging)
-    mentions = _keyword_windows(titles, stop_words, title, 1).withColumnRenamed("item_0", "word")
-    in_title = Window.partitionBy(*title)
-    # Pairs with a word seen once can only win by the alphabet, where the k pairs of their title's
-    # first word with the next k words come before them.
+    wordings = staging.pin(_wordings(papers))
+    words = _contending_words(wordings, stop_words, k, staging)
+    mentions = _keyword_windows(wordings, stop_words, 1).withColumnRenamed("item_0", "word")
+    in_title = Window.partitionBy("wording")
+    # A pair with a word that no other wording has is no more frequent than any pair of its title.
+    # It can only win by the alphabet, where the first word's pairs with the next k come first.
     members = staging.pin(
-        lookup_join(mentions, words, [MONTH, "word"], PAPER_KEY)
+        lookup_join(mentions, words, [MONTH, "word"], ["wording"])
         .withColumn("place", F.row_number().over(in_title.orderBy("word")))
-        .where(f"word_papers > 1 OR place <= {k + 1}")
-        .select(*title, F.col("word").alias("member"), F.count("*").over(in_title).alias("size"))
+        .where(f"word_papers > copies OR place <= {k + 1}")
+        .withColumn("size", F.count("*").over(in_title))
         .where("size > 1")
+        .selectExpr(*_WORDING, "word AS member", "size")
     )
     counts = (
-        _tiled_pairs(members, title)
+        _tiled_pairs(members, _WORDING)
         .groupBy(MONTH, F.col("a").alias("word_a"), F.col("b").alias("word_b"))
-        .agg(F.count("*").alias("papers"))
+        .agg(F.sum("copies").alias("papers"))
     )
     leaders = most_frequent(counts, [MONTH], _WORD_PAIR, k, count="papers")
     for word in _WORD_PAIR:
         alone = words.selectExpr(MONTH, f"word AS {word}", f"word_papers AS with_{word}")
         leaders = leaders.join(alone, [MONTH, word])
-    papers_per_month = titles.groupBy(MONTH).agg(F.count("*").alias("month_papers"))
+    papers_per_month = wordings.groupBy(MONTH).agg(F.sum("copies").alias("month_papers"))
     return leaders.join(F.broadcast(papers_per_month), MONTH).selectExpr(
         MONTH,
         "rank",

@@ -108,9 +108,10 @@ def test_a_paper_with_very_many_authors_is_not_expanded_into_pairs(spark, stagin
 
 def test_a_title_with_very_many_words_is_not_expanded_into_pairs(spark, staging, stop_words):
     words = ["z" + "".join(letters) for letters in combinations("abcdefghijklmnopqrstuvwxyz", 5)]
-    papers = frame(spark, [("core", "1", " ".join(words), None, date(2024, 1, 1))], schemas.PAPER)
-    top = pairs.keyword_pairs(papers, stop_words, 100, staging).orderBy("rank")
-    assert rows_of(top, "word_a", "word_b") == [(words[0], word) for word in words[1:101]]
+    copies = [("core", api_id, " ".join(words), None, date(2024, 1, 1)) for api_id in "123"]
+    top = pairs.keyword_pairs(frame(spark, copies, schemas.PAPER), stop_words, 100, staging)
+    expected = [(words[0], word, 3) for word in words[1:101]]
+    assert rows_of(top.orderBy("rank"), "word_a", "word_b", "papers") == expected
 
 
 def test_keyword_counting_tokenizes_once_and_cuts_before_the_last_shuffle(spark, sample_dir):
