@@ -21,7 +21,7 @@ from papertrends import schemas
 from papertrends.operators.flatten import with_paper_columns
 from papertrends.operators.graph import with_components
 from papertrends.operators.ranking import top_k
-from papertrends.operators.skew import SaltedJoin, lookup_join
+from papertrends.operators.skew import Lookup, SaltedJoin
 from papertrends.schemas import PAPER_KEY
 from papertrends.workspace import Staging
 
@@ -108,7 +108,7 @@ def _earliest_slices(claims: DataFrame, staging: Staging) -> DataFrame:
     marked = claims.where(f"pmod(xxhash64(arrival), {SCAN_ROWS // marks}) = 0")
     last_marks = top_k(marked, ["lane"], ["arrival"], marks).where(f"rank = {marks}")
     cutoffs = staging.pin(last_marks.selectExpr("lane", "arrival AS cutoff"))
-    limited = lookup_join(claims, cutoffs, ["lane"], ["arrival"], "left")
+    limited = Lookup(cutoffs, ["lane"]).join(claims, ["arrival"], "left")
     return limited.where("cutoff IS NULL OR arrival <= cutoff")
 
 

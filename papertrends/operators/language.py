@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from papertrends.functions.text import has_letter, tokens
 from papertrends.operators.ngrams import join_windows, sliding_windows
-from papertrends.operators.skew import lookup_join
+from papertrends.operators.skew import Lookup
 from papertrends.operators.stop_words import ENGLISH
 from papertrends.workspace import Staging
 
@@ -91,7 +91,8 @@ def _best_languages(titles: DataFrame, profiles: DataFrame, staging: Staging) ->
     title = ["title_key", "model"]
     features = _features(titles.select(*title, F.explode(tokens("title")).alias("token")), title)
     sums = (
-        lookup_join(features, staging.pin(gains), ["model", "feature"], ["title_key"], "left")
+        Lookup(staging.pin(gains), ["model", "feature"])
+        .join(features, ["title_key"], "left")
         .groupBy(*title)
         .agg(
             F.count(F.coalesce(*(f"gain_{at}" for at in slots))).alias("known"),

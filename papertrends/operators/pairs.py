@@ -14,7 +14,7 @@ from papertrends.operators.coauthors import authorships
 from papertrends.operators.keywords import MONTH, dated_titles
 from papertrends.operators.ngrams import sliding_windows, window_columns
 from papertrends.operators.ranking import most_frequent
-from papertrends.operators.skew import lookup_join, salted_join
+from papertrends.operators.skew import Lookup, salted_join
 from papertrends.operators.stop_words import StopWords
 from papertrends.schemas import PAPER_KEY
 from papertrends.workspace import Staging
@@ -137,7 +137,8 @@ def keyword_pairs(papers: DataFrame, stop_words: StopWords, k: int, staging: Sta
     # A pair with a word that no other wording has is no more frequent than any pair of its title.
     # It can only win by the alphabet, where the first word's pairs with the next k come first.
     members = staging.pin(
-        lookup_join(mentions, words, [MONTH, "word"], ["wording"])
+        Lookup(words, [MONTH, "word"])
+        .join(mentions, spread_by=["wording"])
         .withColumn("place", F.row_number().over(in_title.orderBy("word")))
         .where(f"word_papers > copies OR place <= {k + 1}")
         .withColumn("size", F.count("*").over(in_title))

@@ -115,8 +115,12 @@ def resolve(
     mentions = staging.pin(_mentions(authors, papers))
     clues = staging.pin(_clues(mentions, journals))
     named = staging.pin(_spelled_out(mentions, clues))
-    links = clues.select("node", "clue").join(named.select("node", *_FULL_NAME), "node")
-    members = with_components(named, staging.pin(links), [*_FULL_NAME, "clue"], staging)
+    links = (
+        clues.select("node", "clue")
+        .join(named, "node")
+        .select("node", F.xxhash64(*_FULL_NAME, "clue").alias("link"))
+    )
+    members = with_components(named, staging.pin(links), ["link"], staging)
     assigned = staging.pin(_with_person(members))
 
     blemishes = "abbreviated, name IN (upper(name), lower(name)), length(name), name"

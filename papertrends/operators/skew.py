@@ -67,15 +67,17 @@ def salted_join(
     return SaltedJoin(rows, keys, spread_by).join(rows, table, how)
 
 
-def lookup_join(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    spread_by: Sequence[str],
-    how: str = "inner",
-) -> DataFrame:
-    """Join to a stored table that is usually small: broadcast if it measures so, else salted."""
-    (size,) = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
-    if (size or 0) <= BROADCAST_BYTES:
-        return rows.join(F.broadcast(table), list(keys), how)
-    return salted_join(rows, table, keys, spread_by, how)
+class Lookup:
+    """A stored table that is usually small. It is broadcast if it measures so, else salted."""
+
+    def __init__(self, table: DataFrame, keys: Sequence[str]):
+        self._table = table
+        self._keys = list(keys)
+        (size,) = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+        self._is_small = (size or 0) <= BROADCAST_BYTES
+
+    def join(self, rows: DataFrame, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join rows to the table, as `salted_join` does."""
+        if self._is_small:
+            return rows.join(F.broadcast(self._table), self._keys, how)
+        return salted_join(rows, self._table, self._keys, spread_by, how)

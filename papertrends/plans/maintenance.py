@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from papertrends.functions.identifiers import is_versioned
 from papertrends.functions.missing import LEGACY_NULL, without_legacy_null
 from papertrends.operators.admission import admit, candidates
+from papertrends.operators.skew import Lookup
 from papertrends.plans.loading import rows_of
 from papertrends.schemas import ATOM_SOURCE, JSON_SOURCE, PAPER_KEY
 from papertrends.sources.store import Periods, Store
@@ -27,16 +28,20 @@ _LEGACY_NULL_COLUMNS = {
 }
 
 
+def _join_keys(rows: DataFrame, keys: Lookup, how: str) -> DataFrame:
+    return keys.join(rows, ["name"] if "name" in rows.columns else PAPER_KEY, how)
+
+
 def delete_papers(store: Store, requests: DataFrame) -> None:
     """Delete the paper, author and journal rows with a requested key. Keywords stay."""
     with Staging(store.spark) as staging:
-        keys = staging.pin(requests.select(PAPER_KEY).distinct())
+        keys = Lookup(staging.pin(requests.select(PAPER_KEY).distinct()), PAPER_KEY)
         affected = store.periods_of(
-            {name: store.read(name).join(keys, PAPER_KEY, "left_semi") for name in PAPER_TABLES}
+            {table: _join_keys(store.read(table), keys, "left_semi") for table in PAPER_TABLES}
         )
         remaining = {
-            name: store.read(name, months).join(keys, PAPER_KEY, "left_anti")
-            for name, months in affected.items()
+            table: _join_keys(store.read(table, months), keys, "left_anti")
+            for table, months in affected.items()
         }
         store.commit(remaining, replaced=affected)
 
@@ -76,11 +81,11 @@ def mistagged_preprints(papers: DataFrame) -> DataFrame:
 def repair_legacy(store: Store) -> None:
     """Turn 'NaN' back into null, and retag mistagged preprints along with their children."""
     with Staging(store.spark) as staging:
-        moves = staging.pin(mistagged_preprints(store.read("paper")))
+        mistagged = mistagged_preprints(store.read("paper")).withColumn("move", F.lit(True))
+        moves = Lookup(staging.pin(mistagged), PAPER_KEY)
 
         def marked(table: str, months: Periods | None = None) -> DataFrame:
-            flagged = moves.withColumn("move", F.lit(True))
-            return store.read(table, months).join(flagged, PAPER_KEY, "left")
+            return _join_keys(store.read(table, months), moves, "left")
 
         faulty = {
             table: marked(table).where(f"move OR '{LEGACY_NULL}' IN ({', '.join(columns)})")

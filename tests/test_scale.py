@@ -9,10 +9,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from papertrends import schemas, workspace
-from papertrends.operators import graph, leaderboards, pairs, ranking, skew
+from papertrends.operators import admission, graph, leaderboards, pairs, ranking, skew
 from papertrends.operators.keywords import keyword_rows
 from papertrends.plans.keyword_upkeep import papers_of_weeks
-from papertrends.queries import catalogue, keywords_sql, networks_sql, reports_sql, works_sql
+from papertrends.queries import (
+    catalogue,
+    keywords_sql,
+    networks_sql,
+    reports_sql,
+    store_sql,
+    works_sql,
+)
 from papertrends.queries.copies import copy_of_store
 from papertrends.sources.tables import InputTables
 from tests.support import assert_same_rows, frame, rows_of, run_sql, settings
@@ -30,6 +37,8 @@ def final_plan(result):
     ("name", "statements"),
     [
         ("children_of_accepted", works_sql),
+        ("cascade_delete_papers", store_sql),
+        ("repair_legacy_rows", store_sql),
         ("keyword_cooccurrence", keywords_sql),
         ("keyword_top_authors", reports_sql),
         ("preprint_published_links", networks_sql),
@@ -46,6 +55,7 @@ def test_the_paths_for_large_inputs_give_the_same_rows(
 ):
     monkeypatch.setattr(skew, "MIN_ROWS_PER_SALT", 2)
     monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(admission, "BROADCAST_HASHES", 0)
     monkeypatch.setattr(pairs, "TILE_SIDE", 2)
     monkeypatch.setattr(graph, "FINISH_EDGES", 1)
     with settings(spark, NO_BROADCASTS):
