@@ -65,12 +65,12 @@ def list_obsolete(spark: SparkSession, options: Options) -> None:
 
 def write_report(spark: SparkSession, options: Options) -> None:
     """Write the data of the weekly report."""
-    report.write_report(spark, _existing_store(spark, options).snapshot(), options.to)
+    report.write_report(spark, _existing_store(spark, options).views(), options.to)
 
 
 def sql(spark: SparkSession, options: Options) -> DataFrame:
     """Run Spark SQL on the views paper, author, journal and keyword."""
-    report.register_views(_existing_store(spark, options).snapshot())
+    report.register_views(_existing_store(spark, options).views())
     return spark.sql(options.statement)
 
 

@@ -43,7 +43,7 @@ def week_bounds(day: date | str) -> tuple[date, date]:
     """The Monday and the Sunday of a date parameter's week."""
     day = as_date(day)
     monday = day - timedelta(days=day.weekday())
-    return monday, monday + timedelta(days=6)
+    return monday, monday + min(timedelta(days=6), date.max - monday)
 
 
 def is_one_of(column: str, days: Collection[date | None]) -> Column:

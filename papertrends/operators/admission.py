@@ -12,7 +12,6 @@ A *claim* is a work's `arrival`, key and title. `arrival` is unique and of any s
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +21,7 @@ from papertrends.operators.flatten import with_paper_columns
 from papertrends.operators.graph import with_components
 from papertrends.operators.ranking import top_k
 from papertrends.operators.skew import Lookup, SaltedJoin
+from papertrends.operators.unions import stacked
 from papertrends.schemas import PAPER_KEY
 from papertrends.workspace import Staging
 
@@ -154,7 +154,7 @@ def _first_wins(claims: DataFrame, clashes: _Clashes, staging: Staging) -> DataF
             claims, still_open = settle(claims, scanned.union(_earliest_on_both(claims)).distinct())
     if still_open:
         accepted.append(staging.pin(_scan_in_order(claims.withColumn("lane", F.lit(0)), lanes=1)))
-    return reduce(DataFrame.unionByName, accepted)
+    return stacked(accepted)
 
 
 def check_against_store(claims: DataFrame, papers: DataFrame) -> DataFrame:

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from papertrends.functions.measures import exact
-from papertrends.operators.keywords import WEEK, dated_titles, gram_counts
+from papertrends.operators.keywords import dated_titles, gram_counts
 from papertrends.operators.stop_words import StopWords
+from papertrends.schemas import WEEK
 
 
 def bigram_bursts(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from papertrends.functions.dates import published_date
 from papertrends.functions.identifiers import journal_issn, work_doi
+from papertrends.operators.unions import stacked
 from papertrends.schemas import PAPER_KEY
 
 
@@ -39,6 +40,5 @@ def journal_rows(works: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def child_rows(authors: DataFrame, journals: DataFrame) -> DataFrame:
     """Author and journal rows in one table, told apart by `kind`. Authors have a null `issn`."""
-    return journals.withColumn("kind", F.lit("journal")).unionByName(
-        authors.withColumn("kind", F.lit("author")), allowMissingColumns=True
-    )
+    kinds = {"journal": journals, "author": authors}
+    return stacked(rows.withColumn("kind", F.lit(kind)) for kind, rows in kinds.items())

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from papertrends.functions.missing import is_finite
-from papertrends.operators.keywords import WEEK
 from papertrends.operators.ngrams import GRAM_SIZES
+from papertrends.schemas import WEEK
 
 LOOK_BACK = 7
 

@@ -12,9 +12,8 @@ from papertrends.functions.measures import percentage
 from papertrends.operators.ngrams import GRAM_SIZES, grams_per_title, title_grams
 from papertrends.operators.ranking import most_frequent
 from papertrends.operators.stop_words import StopWords
+from papertrends.schemas import MONTH, WEEK
 
-WEEK = "week_start_date"
-MONTH = "month_start"
 WEEKLY_CUT = 200
 KEYWORD_COLUMNS = schemas.column_names(schemas.KEYWORD)
 

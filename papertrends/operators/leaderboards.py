@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 from papertrends.functions.dates import month_start, previous_month
 from papertrends.functions.missing import is_filled, is_given
 from papertrends.functions.text import normalized
-from papertrends.operators.keywords import MONTH
 from papertrends.operators.ngrams import title_grams
 from papertrends.operators.ranking import most_frequent
 from papertrends.operators.skew import salted_join
 from papertrends.operators.stop_words import StopWords
 from papertrends.operators.trends import latest_week, of_week, weekly_top
-from papertrends.schemas import PAPER_KEY
+from papertrends.schemas import MONTH, PAPER_KEY
 
 AUTHOR_LABEL = ("name",)
 JOURNAL_LABEL = ("name", "issn")

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 
 from papertrends.functions.text import tokens
 from papertrends.operators.stop_words import StopWords
+from papertrends.operators.unions import stacked
 
 GRAM_SIZES = (1, 2, 3)
 

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from papertrends.functions.text import tokens
 from papertrends.operators.coauthors import authorships
-from papertrends.operators.keywords import MONTH, dated_titles
+from papertrends.operators.keywords import dated_titles
 from papertrends.operators.ngrams import sliding_windows, window_columns
 from papertrends.operators.ranking import most_frequent
 from papertrends.operators.skew import Lookup, salted_join
 from papertrends.operators.stop_words import StopWords
-from papertrends.schemas import PAPER_KEY
+from papertrends.schemas import MONTH, PAPER_KEY
 from papertrends.workspace import Staging
 
 TILE_SIDE = 1_000

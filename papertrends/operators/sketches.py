@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from papertrends.functions.dates import month_start, published_date
 from papertrends.functions.missing import is_given
-from papertrends.operators.keywords import MONTH, WEEK, dated_titles
+from papertrends.operators.keywords import dated_titles
 from papertrends.operators.leaderboards import UNKNOWN_PUBLISHER
 from papertrends.operators.ngrams import title_grams
 from papertrends.operators.stop_words import StopWords
-from papertrends.schemas import PAPER_KEY
+from papertrends.schemas import MONTH, PAPER_KEY, WEEK
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 HLL_BITS = 14

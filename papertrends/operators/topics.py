@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from papertrends.functions.dates import week_start
-from papertrends.operators.keywords import WEEK
 from papertrends.operators.stop_words import StopWords
-from papertrends.schemas import PAPER_KEY
+from papertrends.schemas import PAPER_KEY, WEEK
 from papertrends.workspace import Staging
 
 # The model is a matrix of topics by the most frequent terms, so its size is fixed.
 VOCABULARY = 10_000
+MIN_TITLES_PER_TERM = 5
 LABEL_TERMS = 5
 TRAINING_STEPS = 20
 MIN_TITLES_PER_STEP = 4_000
@@ -44,7 +44,9 @@ def assign_topics(
         return titles.selectExpr(*PAPER_KEY, WEEK, "0 AS topic", "'' AS topic_label")
 
     frequent = titles.select(F.explode("terms").alias("term")).groupBy("term").count()
-    vocabulary = [row.term for row in frequent.orderBy(F.desc("count"), "term").take(VOCABULARY)]
+    leading = frequent.orderBy(F.desc("count"), "term").take(VOCABULARY)
+    enough = min(MIN_TITLES_PER_TERM, leading[0]["count"])
+    vocabulary = [term for term, uses in leading if uses >= enough]
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
     vectors = vectorizer.transform(titles)
     # Mini-batches are drawn by position. A fixed layout makes the same titles give the same model.
@@ -57,6 +59,9 @@ def assign_topics(
         maxIter=TRAINING_STEPS,
         subsamplingRate=batch_share,
         learningOffset=2.0,
+        # Titles are so short that Spark's sharper default priors lock in the random start.
+        docConcentration=[0.2],
+        topicConcentration=0.3,
         optimizeDocConcentration=False,
         seed=seed,
     ).fit(in_fixed_order)

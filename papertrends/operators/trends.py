@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from papertrends.functions.dates import as_date
 from papertrends.functions.missing import is_finite
-from papertrends.operators.keywords import WEEK
 from papertrends.operators.ngrams import GRAM_SIZES
 from papertrends.operators.ranking import most_frequent, top_k
+from papertrends.schemas import WEEK
 
 
 def latest_week(keywords: DataFrame) -> Column:

@@ -3,14 +3,14 @@
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from papertrends.functions.dates import as_date
 from papertrends.operators import leaderboards, trends
-from papertrends.operators.keywords import MONTH, WEEK
 from papertrends.operators.ngrams import GRAM_SIZES
 from papertrends.operators.ranking import with_colour_steps
+from papertrends.schemas import MONTH, WEEK
 
 TOP_WORDS = 30
 TREND_LINES = 10
@@ -18,7 +18,7 @@ LEADERS = 20
 
 
 class Charts:
-    """Charts over the tables paper, author, journal and keyword, such as a store's snapshot.
+    """Charts over the tables paper, author, journal and keyword, such as a store's views.
 
     Without a week they show the latest one, and without a month the one before that week's.
     """
@@ -67,6 +67,13 @@ class Charts:
             first_day = F.lit(as_date(month).replace(day=1))
         else:
             first_day = leaderboards.last_month(self._tables["keyword"])
-        papers = leaderboards.published_in_month(self._tables["paper"], first_day)
-        top = leaderboards.monthly_leaders(self._tables[table], papers, label, k)
+        papers = leaderboards.published_in_month(self._pruned("paper", first_day), first_day)
+        top = leaderboards.monthly_leaders(self._pruned(table, first_day), papers, label, k)
         return with_colour_steps(top.select(MONTH, "rank", *label, "count"), [MONTH])
+
+    def _pruned(self, table: str, first_day: Column) -> DataFrame:
+        """A table without other months' partitions. A child older than its paper has no month."""
+        rows = self._tables[table]
+        if MONTH not in rows.columns:
+            return rows
+        return rows.where((F.col(MONTH) == first_day) | F.isnull(MONTH))

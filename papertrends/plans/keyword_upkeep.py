@@ -6,24 +6,23 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from papertrends.functions.dates import as_date, distinct_dates, is_one_of, week_start
-from papertrends.operators.keywords import MONTH, WEEK, WEEKLY_CUT, keyword_rows, published_between
+from papertrends.functions.dates import as_date, distinct_dates, is_one_of, week_bounds, week_start
+from papertrends.operators.keywords import WEEKLY_CUT, keyword_rows, published_between
 from papertrends.operators.ngrams import GRAM_SIZES
 from papertrends.operators.stop_words import StopWords
-from papertrends.schemas import KEYWORD_KEY
+from papertrends.schemas import KEYWORD_KEY, MONTH, WEEK
 from papertrends.sources.store import Store
 
-_TO_SUNDAY = timedelta(days=6)
-
 
 def papers_of_weeks(papers: DataFrame, weeks: Collection[date]) -> DataFrame:
     """The papers of the weeks that start on the given Mondays, read from their partitions only."""
     if not weeks:
         return papers.where("false")
     if MONTH in papers.columns:
-        months = {day.replace(day=1) for monday in weeks for day in (monday, monday + _TO_SUNDAY)}
+        months = {day.replace(day=1) for monday in weeks for day in week_bounds(monday)}
         papers = papers.where(is_one_of(MONTH, sorted(months)))
-    in_span = published_between(papers, min(weeks), max(weeks) + _TO_SUNDAY)
+    _, last_sunday = week_bounds(max(weeks))
+    in_span = published_between(papers, min(weeks), last_sunday)
     return in_span.where(is_one_of("trunc(published_date, 'week')", weeks))
 
 

@@ -14,10 +14,9 @@ from papertrends.functions.dates import distinct_dates, month_start
 from papertrends.operators import language
 from papertrends.operators.admission import admit, candidates
 from papertrends.operators.flatten import author_rows, journal_rows
-from papertrends.operators.keywords import MONTH
 from papertrends.operators.screening import BY_RUN_WEEK, defect, page_candidates
 from papertrends.operators.stop_words import StopWords
-from papertrends.schemas import PAPER_KEY
+from papertrends.schemas import MONTH, PAPER_KEY
 from papertrends.sources.store import Store, Table
 from papertrends.workspace import Staging, save_result
 

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from papertrends.functions.dates import distinct_dates, week_bounds, week_start
-from papertrends.operators.inspection import stacked
 from papertrends.operators.stop_words import StopWords
+from papertrends.operators.unions import stacked
 from papertrends.plans.keyword_upkeep import append_keywords
 from papertrends.plans.loading import load_pages
 from papertrends.sources.store import Store

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from papertrends.operators.inspection import stacked
+from papertrends.operators.unions import stacked
 from papertrends.plans.loading import import_tables
 from papertrends.schemas import PAPER_KEY
 from papertrends.sources.store import PUBLICATION_TABLES, Store, Table

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from papertrends.functions.measures import percentage
 from papertrends.operators import bursts, keywords, pairs, stop_word_effects
-from papertrends.operators.keywords import MONTH, WEEK, WEEKLY_CUT
+from papertrends.operators.keywords import WEEKLY_CUT
 from papertrends.plans.keyword_upkeep import append_keywords
 from papertrends.queries.copies import new_store
-from papertrends.schemas import PAPER_KEY
+from papertrends.schemas import MONTH, PAPER_KEY, WEEK
 from papertrends.sources import files
 from papertrends.sources.store import KEYWORD
 from papertrends.sources.tables import InputTables

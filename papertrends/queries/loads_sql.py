@@ -4,8 +4,8 @@ from papertrends.queries.shared_sql import (
     HITS,
     OWN_CHILD_COUNTS,
     ROWS_PER_KEY,
-    WORK_DOI,
     WORKS,
+    WORK_DOI,
     admitted,
     valid_date,
     votes,

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from papertrends.operators import forecast, language, persons, topics
-from papertrends.operators.keywords import MONTH
 from papertrends.operators.leaderboards import monthly_leaders
-from papertrends.schemas import PAPER_KEY
+from papertrends.schemas import MONTH, PAPER_KEY
 from papertrends.sources.tables import InputTables
 from papertrends.workspace import Staging, save_result
 

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from papertrends.operators import inspection, leaderboards, trends
-from papertrends.operators.keywords import MONTH, WEEK, word_maps
+from papertrends.operators.keywords import word_maps
 from papertrends.operators.leaderboards import AUTHOR_LABEL, JOURNAL_LABEL
 from papertrends.plans.charts import LEADERS, TOP_WORDS, TREND_LINES, Charts
 from papertrends.plans.report import write_report
-from papertrends.schemas import STORED_AS
+from papertrends.schemas import MONTH, STORED_AS, WEEK
 from papertrends.sources.tables import InputTables
 from papertrends.workspace import new_folder
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from papertrends.operators import inspection
+from papertrends.operators.unions import stacked
 from papertrends.plans import keyword_upkeep, maintenance
 from papertrends.plans.maintenance import PAPER_TABLES
 from papertrends.plans.report import register_views
@@ -29,7 +30,7 @@ def reset_store(spark: SparkSession, data_dir: str) -> DataFrame:
     store.drop()
     survived = {table: store.has_table(table) for table in store.tables}
     store.drop()
-    return inspection.stacked(
+    return stacked(
         rows.agg(
             F.lit(table).alias("table_name"),
             F.lit(order).alias("drop_order"),

@@ -9,6 +9,7 @@ from papertrends.functions.dates import week_end, week_start
 from papertrends.functions.identifiers import last_of
 from papertrends.operators import admission
 from papertrends.operators.flatten import author_rows, child_rows, journal_rows, with_paper_columns
+from papertrends.operators.unions import stacked
 from papertrends.schemas import PAPER_KEY
 from papertrends.session import run_together
 from papertrends.sources import files
@@ -100,9 +101,7 @@ def flat_tables_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     paths = {name: new_folder(spark, f"{name}-csv") for name in tables}
     run_together(spark, [partial(files.write_csv, tables[name], paths[name]) for name in tables])
-    paper, author, journal = (
+    return stacked(
         files.read_csv(spark, paths[name], rows.schema).selectExpr(f"'{name}' AS table_name", "*")
         for name, rows in tables.items()
     )
-    children = author.unionByName(journal, allowMissingColumns=True)
-    return paper.unionByName(children, allowMissingColumns=True)

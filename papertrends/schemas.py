@@ -3,8 +3,11 @@
 JSON_SOURCE = "core"
 ATOM_SOURCE = "arxiv"
 
+WEEK = "week_start_date"
+MONTH = "month_start"
+
 PAPER_KEY = ["api_name", "api_id"]
-KEYWORD_KEY = ["week_start_date", "word"]
+KEYWORD_KEY = [WEEK, "word"]
 
 IDENTIFIERS = "array<struct<identifier: string, type: string>>"
 JOURNALS = "array<struct<title: string, identifiers: array<string>>>"

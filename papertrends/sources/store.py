@@ -203,9 +203,13 @@ class Store:
         return rows if periods is None else rows.where(is_one_of(layout.period, periods))
 
     def snapshot(self) -> dict[str, DataFrame]:
-        """Every table's committed rows with its own columns only, as reports take them."""
+        """Every table's committed rows, with its own columns only."""
         return {name: self.read(name).select(table.columns) for name, table in self.tables.items()}
 
+    def views(self) -> dict[str, DataFrame]:
+        """`snapshot` plus each table's period, by which reports can skip other partitions."""
+        return {name: self.read(name).drop("version", "seq") for name in self.tables}
+
     def partitions(self, table: str) -> list[Partition]:
         """The partitions that hold a table's committed rows."""
         return [part for part in self._committed(table) if not self._head.replaces(table, part)]

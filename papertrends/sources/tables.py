@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from papertrends import schemas
 from papertrends.operators.stop_words import StopWords
 from papertrends.sources.pages import from_source
-from papertrends.workspace import stored_bytes
+from papertrends.workspace import files_and_bytes
 
 SMALL_TABLE_BYTES = 256 * 1024 * 1024
 
@@ -32,10 +32,9 @@ class InputTables:
         """
         rows = self.read(table)
         cores = self.spark.sparkContext.defaultParallelism
-        few_files = len(rows.inputFiles()) < cores
-        if few_files and stored_bytes(self.spark, self._path(table)) <= SMALL_TABLE_BYTES:
-            return rows.repartition(cores, *key)
-        return rows
+        files, size = files_and_bytes(self.spark, self._path(table))
+        is_small = files < cores and size <= SMALL_TABLE_BYTES
+        return rows.repartition(cores, *key) if is_small else rows
 
     def stored(self, *names: str) -> dict[str, DataFrame]:
         """The named tables of the old store, all four by default, under the store's names."""

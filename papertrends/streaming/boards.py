@@ -14,8 +14,6 @@ from pyspark.sql.streaming import StreamingQuery
 from papertrends.functions.dates import distinct_dates
 from papertrends.functions.measures import percentage
 from papertrends.operators.keywords import (
-    MONTH,
-    WEEK,
     WEEKLY_CUT,
     counts_and_totals,
     dated_titles,
@@ -25,6 +23,7 @@ from papertrends.operators.leaderboards import JOURNAL_LABEL, monthly_counts
 from papertrends.operators.ngrams import title_grams
 from papertrends.operators.ranking import most_frequent
 from papertrends.operators.stop_words import StopWords
+from papertrends.schemas import MONTH, WEEK
 from papertrends.sources.store import Store, Table
 from papertrends.streaming.runner import start
 from papertrends.workspace import Staging

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from papertrends.functions.dates import distinct_dates, published_date, week_start
-from papertrends.operators.keywords import WEEK
+from papertrends.schemas import WEEK
 from papertrends.sources.store import Store, Table
 from papertrends.streaming.runner import start
 from papertrends.workspace import Staging

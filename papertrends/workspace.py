@@ -88,10 +88,11 @@ def remove_if_own(spark: SparkSession, path: str) -> bool:
     return file_system.delete(own_folder, True)
 
 
-def stored_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files in a folder."""
+def files_and_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of files at or under a path, and their total size."""
     file_system, hadoop_path = _on_file_system(spark, path)
-    return file_system.getContentSummary(hadoop_path).getLength()
+    summary = file_system.getContentSummary(hadoop_path)
+    return summary.getFileCount(), summary.getLength()
 
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:

@@ -54,7 +54,7 @@ def _close(one, other):
     return one == other
 
 
-def assert_same_rows(actual, expected):
+def assert_same_rows(actual, expected, context=""):
     """Rows must match as multisets; floats up to the error of summing in another order."""
     actual, expected = Counter(map(tuple, actual)), Counter(map(tuple, expected))
 
@@ -68,7 +68,8 @@ def assert_same_rows(actual, expected):
     matched = len(extra) == len(missing) and all(
         all(map(_close, one, other)) for one, other in zip(extra, missing)
     )
-    assert matched, f"{len(extra)} unexpected: {extra[:5]}\n{len(missing)} missing: {missing[:5]}"
+    difference = f"{len(extra)} unexpected: {extra[:5]}\n{len(missing)} missing: {missing[:5]}"
+    assert matched, f"{context}\n{difference}"
 
 
 @contextmanager

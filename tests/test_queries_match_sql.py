@@ -2,10 +2,12 @@
 
 import importlib
 import importlib.util
+from functools import partial
 
 import pytest
 
 from papertrends.queries import catalogue
+from papertrends.session import run_together
 from tests.support import assert_same_rows, run_sql
 
 
@@ -18,8 +20,13 @@ def statements():
 
 
 @pytest.mark.parametrize(("query", "sql"), list(statements()))
-def test_query_matches_its_sql(spark, data_dir, query, sql):
-    columns, expected = run_sql(data_dir, sql)
-    result = query(spark, data_dir)
-    assert result.columns == columns
-    assert_same_rows(result.collect(), expected)
+def test_query_matches_its_sql(spark, sample_dir, awkward_dir, empty_dir, query, sql):
+    def compare(data_dir):
+        columns, expected = run_sql(data_dir, sql)
+        result = query(spark.newSession(), data_dir)
+        assert result.columns == columns
+        assert_same_rows(result.collect(), expected, f"on {data_dir}")
+
+    # The three sets of tables run side by side, each in a session with its own views.
+    folders = (sample_dir, awkward_dir, empty_dir)
+    run_together(spark, [partial(compare, folder) for folder in folders])

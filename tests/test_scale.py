@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from papertrends import schemas, workspace
 from papertrends.operators import admission, graph, leaderboards, pairs, ranking, skew
 from papertrends.operators.keywords import keyword_rows
+from papertrends.plans.charts import Charts
 from papertrends.plans.keyword_upkeep import papers_of_weeks
 from papertrends.queries import (
     catalogue,
@@ -158,6 +159,13 @@ def test_reading_a_week_from_the_store_prunes_partitions(spark, sample_dir):
     assert folders == {"month_start=2024-04-01", "month_start=2024-05-01"}
 
 
+def test_a_months_leaderboard_reads_only_that_month_from_the_store(spark, sample_dir):
+    store = copy_of_store(InputTables(spark, sample_dir), "paper", "author")
+    chart = Charts(store.views()).top_authors("2024-04-15")
+    folders = {path.split("/")[-2] for path in chart.inputFiles()}
+    assert {folder for folder in folders if "=2" in folder} == {"month_start=2024-04-01"}
+
+
 def test_working_folders_lie_in_the_sessions_shared_folder(spark, shared_folder):
     assert workspace.new_folder(spark, "any").startswith(str(shared_folder))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from papertrends import schemas, workspace
 from papertrends.operators.admission import candidates
 from papertrends.plans import keyword_upkeep, loading, maintenance, weekly
+from papertrends.plans.charts import Charts
 from papertrends.queries import reports
 from papertrends.queries.loads import JobStopped, StoppingStore
 from papertrends.sources.database import Database, embedded_database
@@ -159,6 +160,26 @@ def test_compaction_keeps_the_rows_in_fewer_partitions(store, inputs):
     assert len(store.partitions("paper")) == len({day for _, day in partitions}) < len(partitions)
 
 
+def test_charts_from_the_store_equal_those_from_plain_tables(store, inputs):
+    loading.load(store, candidates(inputs.works))
+    pruned, plain = Charts(store.views()), Charts(store.snapshot())
+    for month in (None, "2025-01-31"):
+        assert_same_rows(pruned.top_authors(month).collect(), plain.top_authors(month).collect())
+        assert_same_rows(pruned.top_journals(month).collect(), plain.top_journals(month).collect())
+
+
+def test_dates_at_the_ends_of_the_calendar(spark, stop_words, tmp_path):
+    days = [date.min, date(1582, 10, 12), date.max]
+    papers = frame(spark, [("core", str(day), "graph", None, day) for day in days], schemas.PAPER)
+    store = Store(spark, tmp_path).open()
+    loading.import_tables(store, {"paper": papers})
+    keyword_upkeep.backfill_keywords(store, store.read("paper"), stop_words)
+    weeks = rows_of(store.open().read("keyword"), "week_start_date")
+    assert sorted(weeks) == [(by_hand.monday(day),) for day in days]
+    maintenance.delete_papers(store, papers)
+    assert store.read("paper").isEmpty()
+
+
 def test_a_second_writer_is_refused(spark, store, inputs):
     other = Store(spark, store.location).open()
     maintenance.delete_papers(other, inputs.removals)
