@@ -10,7 +10,7 @@ from papertrends.functions.missing import is_filled, is_given
 from papertrends.functions.text import normalized
 from papertrends.operators.graph import with_components
 from papertrends.operators.ranking import top_k
-from papertrends.operators.skew import salted_join
+from papertrends.operators.skew import salted_join, with_copies_apart
 from papertrends.schemas import ATOM_SOURCE, JSON_SOURCE, PAPER_KEY
 from papertrends.workspace import Staging
 
@@ -105,7 +105,7 @@ def journal_groups(journals: DataFrame, staging: Staging) -> DataFrame:
         F.expr("min(struct(-name_rows, node)).node AS lead_name"), F.count("*").alias("group_names")
     )
     paper_counts = (
-        salted_join(rows, members, ["node"], PAPER_KEY)
+        salted_join(rows, members, ["node"], with_copies_apart(*PAPER_KEY))
         .groupBy("component")
         .agg(F.count_distinct(*PAPER_KEY).alias("group_papers"))
     )

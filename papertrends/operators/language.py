@@ -6,7 +6,7 @@ Internally rows carry a `model` number, which lets cross-validation handle all f
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from papertrends.functions.text import has_letter, tokens
@@ -23,6 +23,7 @@ _WEIGHT_UNITS = 1_000_000
 
 
 def _labels(rows: DataFrame, column: str) -> list:
+    """The languages or folds that occur. Each becomes a column or a model, so they must be few."""
     values = [row[0] for row in rows.select(column).distinct().take(MAX_LABELS + 1)]
     if len(values) > MAX_LABELS:
         raise ValueError(f"`{column}` has more than {MAX_LABELS} different values")
@@ -76,7 +77,7 @@ def _best_languages(titles: DataFrame, profiles: DataFrame, staging: Staging) ->
     if not languages:
         return titles.where("false").selectExpr("title_key", "string(NULL) AS detected_lang")
 
-    def per_language(name: str, value: str) -> list:
+    def per_language(name: str, value: str) -> list[Column]:
         units = F.expr(f"bigint(({value}) * {_WEIGHT_UNITS})")
         return [
             F.max(F.when(F.col("lang") == lang, units)).alias(f"{name}_{at}")

@@ -1,7 +1,6 @@
 """The most active journals, authors and publishers.
 
-Children are joined to their papers straight from the scans, so adaptive execution splits a paper
-with very many rows. A hot name is summed on the map side before any shuffle.
+A paper with very many rows is salted in the join, and a hot name is summed on the map side.
 """
 
 from collections.abc import Sequence
@@ -14,7 +13,7 @@ from papertrends.functions.missing import is_filled, is_given
 from papertrends.functions.text import normalized
 from papertrends.operators.ngrams import title_grams
 from papertrends.operators.ranking import most_frequent
-from papertrends.operators.skew import salted_join
+from papertrends.operators.skew import SaltedJoin, join_children
 from papertrends.operators.stop_words import StopWords
 from papertrends.operators.trends import latest_week, of_week, weekly_top
 from papertrends.schemas import MONTH, PAPER_KEY
@@ -42,7 +41,7 @@ def monthly_counts(children: DataFrame, papers: DataFrame, label: Sequence[str])
         *PAPER_KEY, month_start("published_date").alias(MONTH)
     )
     named = children.where(is_given("name")).select(*PAPER_KEY, *label)
-    return named.join(months, PAPER_KEY).groupBy(MONTH, *label).count()
+    return join_children(named, months).groupBy(MONTH, *label).count()
 
 
 def monthly_leaders(
@@ -57,8 +56,9 @@ def journal_profiles(
 ) -> DataFrame:
     """Per journal name, the k bigrams that most of its `journal_papers` have in their title."""
     listing = ["name", *PAPER_KEY]
-    listed = journals.where(is_given("name")).select(listing).distinct()
-    titles = listed.join(papers.select(*PAPER_KEY, "title"), PAPER_KEY)
+    listed = journals.where(is_given("name")).select(listing)
+    by_paper = SaltedJoin(listed, PAPER_KEY, ["name"])
+    titles = by_paper.join(listed.distinct(), papers.select(*PAPER_KEY, "title"))
     usage = (
         title_grams(titles, stop_words, listing, sizes=[2])
         .distinct()
@@ -83,7 +83,7 @@ def keyword_authors(
         *PAPER_KEY, "inline(filter(needles, needle -> contains(text, needle.padded)))"
     )
     counts = (
-        salted_join(authors.where(is_given("name")), carried, PAPER_KEY, ["name"])
+        join_children(authors.where(is_given("name")), carried)
         .groupBy("n", "word", "name")
         .agg(F.count_distinct(*PAPER_KEY).alias("papers"))
     )
@@ -112,8 +112,7 @@ def publisher_rollup(papers: DataFrame, authors: DataFrame, journals: DataFrame)
         )
     )
     name_figures = (
-        authors.where(is_given("name"))
-        .join(dated, PAPER_KEY)
+        join_children(authors.where(is_given("name")), dated)
         .groupBy(*cell, "name")
         .agg(F.count("*").alias("author_rows"))
     )

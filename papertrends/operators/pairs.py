@@ -119,6 +119,7 @@ def _contending_words(
         .agg(F.sum("copies").alias("count"))
     )
     neighbours = most_frequent(counts.where("word_b IS NOT NULL"), [MONTH], _WORD_PAIR, k)
+    # One row per calendar month, however many papers there are.
     floor_per_month = neighbours.where(f"rank = {k}").selectExpr(MONTH, "count AS floor")
     return staging.pin(
         counts.where("word_b IS NULL")

@@ -13,7 +13,7 @@ from papertrends.functions.names import name_parts, tidy_name
 from papertrends.operators.coauthors import authorships
 from papertrends.operators.graph import with_components
 from papertrends.operators.ranking import top_k
-from papertrends.operators.skew import salted_join
+from papertrends.operators.skew import SaltedJoin, salted_join
 from papertrends.schemas import PAPER_KEY
 from papertrends.workspace import Staging
 
@@ -30,8 +30,8 @@ _IS_INITIAL = "length(given) = 1"
 
 def _mentions(authors: DataFrame, papers: DataFrame) -> DataFrame:
     return (
-        authorships(authors)
-        .join(papers, PAPER_KEY, "left_semi")
+        SaltedJoin(authors, PAPER_KEY, ["name"])
+        .join(authorships(authors), papers.select(PAPER_KEY), "left_semi")
         .withColumn("tidy", tidy_name("name"))
         .select(*PAPER_KEY, "name", F.inline(F.array(name_parts(F.col("tidy")))))
         .where((F.col("given") != "") | ~F.col("surname").isin(*_PLACEHOLDERS))

@@ -10,6 +10,7 @@ from papertrends.functions.missing import is_given
 from papertrends.operators.keywords import dated_titles
 from papertrends.operators.leaderboards import UNKNOWN_PUBLISHER
 from papertrends.operators.ngrams import title_grams
+from papertrends.operators.skew import join_children
 from papertrends.operators.stop_words import StopWords
 from papertrends.schemas import MONTH, PAPER_KEY, WEEK
 
@@ -73,7 +74,7 @@ def active_authors(authors: DataFrame, papers: DataFrame) -> DataFrame:
     """Author rows and estimated distinct names per month, per year and overall."""
     dated = papers.where("published_date IS NOT NULL")
     months = dated.select(*PAPER_KEY, month_start("published_date").alias(MONTH))
-    mentions = authors.where(is_given("name")).join(months, PAPER_KEY)
+    mentions = join_children(authors.where(is_given("name")), months)
     periods = F.array(F.date_format(MONTH, "yyyy-MM"), F.date_format(MONTH, "yyyy"), F.lit("all"))
     return (
         _distinct_sketches(mentions, [MONTH], "name")

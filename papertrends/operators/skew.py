@@ -1,8 +1,7 @@
 """Joins that stay balanced when one key holds a large part of the rows.
 
-Adaptive execution splits an oversized key when both sides of a join are plain shuffles. It can't
-when one side is an aggregate on the join key, which is how rows get their group's figures back.
-Those joins are salted here.
+Adaptive execution alone isn't enough. It can't split a join whose one side is an aggregate on the
+key, and it goes by bytes, so it overlooks a hot key whose rows compress well.
 """
 
 import math
@@ -11,6 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from papertrends.schemas import PAPER_KEY
+
+SpreadBy = Sequence[Column | str]
+
 KEY_BUCKETS = 65_536
 MAX_SALTS = 1_024
 MIN_ROWS_PER_SALT = 25_000
@@ -32,7 +35,7 @@ class SaltedJoin:
         self,
         rows: DataFrame,
         keys: Sequence[str],
-        spread_by: Sequence[str],
+        spread_by: SpreadBy,
         count: int | None = None,
     ):
         self._keys = list(keys)
@@ -60,13 +63,26 @@ def salted_join(
     rows: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
-    spread_by: Sequence[str],
+    spread_by: SpreadBy,
     how: str = "inner",
 ) -> DataFrame:
     """A single `SaltedJoin`. `rows` is read twice, so it should be stored or cheap to compute."""
     return SaltedJoin(rows, keys, spread_by).join(rows, table, how)
 
 
+def with_copies_apart(*columns: str) -> SpreadBy:
+    """A `spread_by` for rows that may be exact copies, which differ only in where they are read.
+
+    Unlike a random salt, this deals rows out the same way when a lost task runs again.
+    """
+    return [*columns, F.spark_partition_id()]
+
+
+def join_children(children: DataFrame, per_paper: DataFrame, how: str = "inner") -> DataFrame:
+    """Join author or journal rows to columns of their paper, however many rows one paper has."""
+    return salted_join(children, per_paper, PAPER_KEY, with_copies_apart("name"), how)
+
+
 class Lookup:
     """A stored table that is usually small. It is broadcast if it measures so, else salted."""
 
@@ -76,7 +92,7 @@ class Lookup:
         (size,) = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
         self._is_small = (size or 0) <= BROADCAST_BYTES
 
-    def join(self, rows: DataFrame, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
+    def join(self, rows: DataFrame, spread_by: SpreadBy, how: str = "inner") -> DataFrame:
         """Join rows to the table, as `salted_join` does."""
         if self._is_small:
             return rows.join(F.broadcast(self._table), self._keys, how)

@@ -15,6 +15,7 @@ from papertrends.operators import language
 from papertrends.operators.admission import admit, candidates
 from papertrends.operators.flatten import author_rows, journal_rows
 from papertrends.operators.screening import BY_RUN_WEEK, defect, page_candidates
+from papertrends.operators.skew import join_children
 from papertrends.operators.stop_words import StopWords
 from papertrends.schemas import MONTH, PAPER_KEY
 from papertrends.sources.store import Store, Table
@@ -36,7 +37,7 @@ def import_tables(store: Store, tables: Mapping[str, DataFrame]) -> None:
         layout = {MONTH: month_start("published_date"), "seq": F.lit(None).cast("bigint")}
         rows["paper"] = rows["paper"].withColumns(layout)
     for child in rows.keys() & {"author", "journal"}:
-        rows[child] = rows[child].join(rows["paper"].select(*PAPER_KEY, MONTH), PAPER_KEY, "left")
+        rows[child] = join_children(rows[child], rows["paper"].select(*PAPER_KEY, MONTH), "left")
     store.commit(rows)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from papertrends.functions.identifiers import is_versioned
 from papertrends.functions.missing import LEGACY_NULL, without_legacy_null
 from papertrends.operators.admission import admit, candidates
-from papertrends.operators.skew import Lookup
+from papertrends.operators.skew import Lookup, with_copies_apart
 from papertrends.plans.loading import rows_of
 from papertrends.schemas import ATOM_SOURCE, JSON_SOURCE, PAPER_KEY
 from papertrends.sources.store import Periods, Store
@@ -29,7 +29,7 @@ _LEGACY_NULL_COLUMNS = {
 
 
 def _join_keys(rows: DataFrame, keys: Lookup, how: str) -> DataFrame:
-    return keys.join(rows, ["name"] if "name" in rows.columns else PAPER_KEY, how)
+    return keys.join(rows, with_copies_apart("name") if "name" in rows.columns else PAPER_KEY, how)
 
 
 def delete_papers(store: Store, requests: DataFrame) -> None:

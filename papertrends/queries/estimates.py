@@ -1,4 +1,4 @@
-"""Queries that trade a small, bounded error for shuffling sketches instead of values."""
+"""Queries that shuffle small summaries instead of values, at a small and bounded error."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -1,6 +1,7 @@
 """Queries that count the grams of stored titles."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from papertrends.operators.keywords import WEEKLY_CUT
 from papertrends.plans.keyword_upkeep import append_keywords
 from papertrends.queries.copies import new_store
 from papertrends.schemas import MONTH, PAPER_KEY, WEEK
+from papertrends.session import run_together
 from papertrends.sources import files
 from papertrends.sources.store import KEYWORD
 from papertrends.sources.tables import InputTables
@@ -102,8 +104,11 @@ def keyword_summary_files(spark: SparkSession, data_dir: str, k: int = 100) -> D
     folder = new_folder(spark, "keyword-summaries")
     titles = keywords.dated_titles(inputs.papers).select(WEEK, "title")
     summaries = keywords.weekly_summaries(inputs.papers_to_tokenize, inputs.stop_words, k)
-    files.write_weekly_titles(titles, f"{folder}/titles")
-    files.write_keyword_summaries(summaries, f"{folder}/summaries")
+    writes = [
+        partial(files.write_weekly_titles, titles, f"{folder}/titles"),
+        partial(files.write_keyword_summaries, summaries, f"{folder}/summaries"),
+    ]
+    run_together(spark, writes)
     return files.read_keyword_summaries(spark, f"{folder}/summaries").select(
         WEEK, "n", F.explode("top_words_dict").alias("word", "count"), "total_week_count"
     )

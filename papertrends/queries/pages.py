@@ -1,6 +1,6 @@
 """Queries on landed pages: scanning, validating and screening them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from papertrends.functions.dates import week_start
@@ -11,7 +11,7 @@ from papertrends.sources.tables import InputTables
 from papertrends.workspace import Staging, new_folder, save_result
 
 
-def _lengths(*lists: str) -> list:
+def _lengths(*lists: str) -> list[Column]:
     return [length_or_zero(name).alias(f"n_{name}") for name in lists]
 
 

@@ -12,7 +12,7 @@ T = TypeVar("T")
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Joins of two stored tables leave the splitting of an oversized key to adaptive execution.
+    # Adaptive execution sizes the written files, and splits keys too mild to be salted.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from papertrends import schemas, workspace
-from papertrends.operators import admission, graph, leaderboards, pairs, ranking, skew
+from papertrends.operators import admission, graph, pairs, ranking, skew
 from papertrends.operators.keywords import keyword_rows
 from papertrends.plans.charts import Charts
 from papertrends.plans.keyword_upkeep import papers_of_weeks
@@ -19,6 +19,7 @@ from papertrends.queries import (
     networks_sql,
     reports_sql,
     store_sql,
+    streams_sql,
     works_sql,
 )
 from papertrends.queries.copies import copy_of_store
@@ -26,6 +27,7 @@ from papertrends.sources.tables import InputTables
 from tests.support import assert_same_rows, frame, rows_of, run_sql, settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+UNMERGED_SHUFFLES = {**NO_BROADCASTS, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def final_plan(result):
@@ -42,6 +44,10 @@ def final_plan(result):
         ("repair_legacy_rows", store_sql),
         ("keyword_cooccurrence", keywords_sql),
         ("keyword_top_authors", reports_sql),
+        ("static_report", reports_sql),
+        ("journal_keywords", reports_sql),
+        ("publisher_output_rollup", reports_sql),
+        ("stream_monthly_leaderboards", streams_sql),
         ("preprint_published_links", networks_sql),
         ("paper_identity_groups", networks_sql),
         ("journal_identity_groups", networks_sql),
@@ -67,26 +73,26 @@ def test_the_paths_for_large_inputs_give_the_same_rows(
 def test_a_salted_join_spreads_a_hot_key_over_tasks(spark, monkeypatch):
     monkeypatch.setattr(skew, "MIN_ROWS_PER_SALT", 500)
     rows = spark.range(90_000).selectExpr("id", "if(id % 3 = 0, -1, id) AS key")
-    unmerged = {**NO_BROADCASTS, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings(spark, unmerged):
+    with settings(spark, UNMERGED_SHUFFLES):
         joined = skew.salted_join(rows, rows.groupBy("key").count(), ["key"], ["id"])
         tasks = Counter(rows_of(joined, F.spark_partition_id()))
     assert tasks.total() == 90_000
     assert max(tasks.values()) < 90_000 / 5
 
 
-def test_a_paper_with_most_author_rows_is_split_in_the_leaderboard_join(spark):
-    keyed = ["'core' AS api_name", "string(if(id % 3 > 0, 0, id)) AS api_id"]
-    authors = spark.range(0, 60_000, 1, 8).selectExpr(*keyed, "md5(string(id)) AS name")
-    papers = authors.select(schemas.PAPER_KEY).distinct().repartition(2)
-    papers = papers.withColumn("published_date", F.lit(date(2024, 1, 1)))
-    scaled_down = {
-        **NO_BROADCASTS,
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
-    }
-    with settings(spark, scaled_down):
-        assert "skew=true" in final_plan(leaderboards.monthly_leaders(authors, papers, ["name"], 5))
+@pytest.mark.parametrize("hot_name", ["string(id)", "'copy'"], ids=["many names", "exact copies"])
+def test_a_paper_with_a_third_of_the_author_rows_is_spread(spark, monkeypatch, hot_name):
+    monkeypatch.setattr(skew, "MIN_ROWS_PER_SALT", 500)
+    authors = spark.range(0, 90_000, 1, 60).selectExpr(
+        "'core' AS api_name",
+        "string(if(id % 3 = 0, 0, id)) AS api_id",
+        f"if(id % 3 = 0, {hot_name}, 'other') AS name",
+    )
+    papers = spark.range(90_000).selectExpr("'core' AS api_name", "string(id) AS api_id")
+    with settings(spark, UNMERGED_SHUFFLES):
+        tasks = Counter(rows_of(skew.join_children(authors, papers), F.spark_partition_id()))
+    assert tasks.total() == 90_000
+    assert max(tasks.values()) < 90_000 / 4
 
 
 def test_top_k_beyond_sparks_own_threshold(spark):
