@@ -1,3 +1,10 @@
 """Publication metadata and keyword trends on Apache Spark."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Functions that run in tasks travel with them, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

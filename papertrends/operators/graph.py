@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,32 +45,31 @@ def _contracted(edges: DataFrame, targets: DataFrame) -> DataFrame:
     return between.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
 
 
-def _union_find(edges: DataFrame) -> DataFrame:
-    """The components of a graph that has shrunk to at most `FINISH_EDGES` edges."""
-
-    def label(batches):
-        import pyarrow
+def least_reachable(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For the nodes 0 to `count - 1` of a graph held by one task, the least connected node."""
+    roots = np.arange(count)
+    while (apart := roots[a] != roots[b]).any():
+        a, b = roots[a[apart]], roots[b[apart]]
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return roots
 
-        parent, node_type = {}, None
 
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
+def _finished(edges: DataFrame) -> DataFrame:
+    """The components of a graph that has shrunk to at most `FINISH_EDGES` edges."""
 
-        for batch in batches:
-            node_type = batch["a"].type
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                parent[root(b)] = root(a)
-        if parent:
-            columns = {"node": list(parent), "component": [root(node) for node in parent]}
-            yield pyarrow.record_batch(
-                {name: pyarrow.array(values, node_type) for name, values in columns.items()}
-            )
+    def label(batches):
+        batches = list(batches)
+        if batches:
+            ends = pa.concat_arrays([batch[end] for end in "ab" for batch in batches])
+            coded = ends.dictionary_encode()
+            nodes = coded.dictionary
+            roots = least_reachable(len(nodes), *coded.indices.to_numpy().reshape(2, -1))
+            yield pa.record_batch({"node": nodes, "component": nodes.take(roots)})
 
-    schema = edges.selectExpr("a AS node", "b AS component").schema
-    return edges.repartition(1).mapInArrow(label, schema)
+    node_type = edges.schema["a"].dataType.simpleString()
+    return edges.coalesce(1).mapInArrow(label, f"node {node_type}, component {node_type}")
 
 
 def _followed(earlier: DataFrame, later: DataFrame) -> DataFrame:
@@ -77,26 +78,30 @@ def _followed(earlier: DataFrame, later: DataFrame) -> DataFrame:
     return joined.selectExpr("node", "coalesce(onward, component) AS component")
 
 
-def with_components(
-    nodes: DataFrame, memberships: DataFrame, link: Sequence[str], staging: Staging
-) -> DataFrame:
-    """Add `component` to distinct nodes: equal for those connected by any chain of shared links.
-
-    `memberships` is a stored table of distinct rows with `node` and the link's columns.
+def components(edges: DataFrame, staging: Staging) -> DataFrame:
+    """Each `node` of the edges (`a`, `b`) with its `component`, which is one of its nodes.
 
     The graph is contracted at random (Bögeholz, Brand and Todor, "In-database connected component
     analysis", ICDE 2020). Each step removes a constant share of the nodes, so even a long chain
     needs only logarithmically many steps, each cheaper than the one before.
     """
-    edges = staging.pin(_star_edges(memberships, link))
+    edges = staging.pin(edges)
     steps = []
-    while True:
+    while edges.count() > FINISH_EDGES:
         steps.append(staging.pin(_merge_targets(edges, seed=len(steps))))
         edges = staging.pin(_contracted(edges, steps[-1]))
-        if edges.count() <= FINISH_EDGES:
-            break
-    labels = _union_find(edges)
+    labels = _finished(edges)
     for targets in reversed(steps):
         labels = _followed(targets, labels)
-    labelled = nodes.join(labels, "node", "left")
+    return labels
+
+
+def with_components(
+    nodes: DataFrame, memberships: DataFrame, link: Sequence[str], staging: Staging
+) -> DataFrame:
+    """Add `component` to distinct nodes: equal for those connected by any chain of shared links.
+
+    `memberships` is a stored table of distinct rows with `node` and the link's columns.
+    """
+    labelled = nodes.join(components(_star_edges(memberships, link), staging), "node", "left")
     return staging.pin(labelled.withColumn("component", F.coalesce("component", "node")))

@@ -5,9 +5,9 @@ key, and it goes by bytes, so it overlooks a hot key whose rows compress well.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from papertrends.schemas import PAPER_KEY
@@ -15,11 +15,25 @@ from papertrends.schemas import PAPER_KEY
 SpreadBy = Sequence[Column | str]
 
 KEY_BUCKETS = 65_536
-MAX_SALTS = 1_024
 MIN_ROWS_PER_SALT = 25_000
+MAX_ROWS_PER_SALT = 5_000_000
 BROADCAST_BYTES = 32 * 1024 * 1024
 
-_SALT = "_salt"
+_SALT = "_salt_of_hot_key"
+_SHORT_MAP = 64
+
+
+def salts_per_bucket(sizes: Mapping[int, int]) -> dict[int, int]:
+    """Into how many slices to cut each overfull bucket, given the sizes of the large buckets.
+
+    What a bucket holds beyond the median one is put down to hot keys. A slice of that excess is as
+    large as the median bucket, within fixed bounds, so it stops growing with the table.
+    """
+    descending = sorted(sizes.values(), reverse=True)
+    median = descending[KEY_BUCKETS // 2] if len(descending) > KEY_BUCKETS // 2 else 0
+    rows_per_salt = min(max(median, MIN_ROWS_PER_SALT), MAX_ROWS_PER_SALT)
+    salts = {bucket: math.ceil((size - median) / rows_per_salt) for bucket, size in sizes.items()}
+    return {bucket: count for bucket, count in salts.items() if count > 1}
 
 
 class SaltedJoin:
@@ -42,22 +56,41 @@ class SaltedJoin:
         self._spread_by = list(spread_by)
         large_buckets = rows.groupBy(self._bucket()).count().where(f"count > {MIN_ROWS_PER_SALT}")
         sizes = large_buckets.collect() if count is None or count > MIN_ROWS_PER_SALT else []
-        fair = max(MIN_ROWS_PER_SALT, sum(size for _, size in sizes) / MAX_SALTS)
-        self._salts = {bucket: math.ceil(size / fair) for bucket, size in sizes if size > fair}
+        self._salts = salts_per_bucket(dict(sizes))
 
     def _bucket(self) -> Column:
         return F.pmod(F.hash(*self._keys), F.lit(KEY_BUCKETS))
 
+    def _salt_count(self) -> Column:
+        """Spark searches a map entry by entry, so many buckets are looked up in an array."""
+        if len(self._salts) <= _SHORT_MAP:
+            entries = ", ".join(f"{bucket}, {salts}" for bucket, salts in self._salts.items())
+            return F.coalesce(F.try_element_at(F.expr(f"map({entries})"), self._bucket()), F.lit(1))
+        counts = [self._salts.get(bucket, 1) for bucket in range(KEY_BUCKETS)]
+        return F.from_json(F.lit(str(counts)), "array<int>")[self._bucket()]
+
     def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, left_semi or left_anti join on the keys."""
         if not self._salts:
             return rows.join(table, self._keys, how)
-        entries = ", ".join(f"{bucket}, {salts}" for bucket, salts in self._salts.items())
-        salts = F.coalesce(F.try_element_at(F.expr(f"map({entries})"), self._bucket()), F.lit(1))
+        salts = self._salt_count()
         dealt = rows.withColumn(_SALT, F.pmod(F.hash(*self._spread_by), salts))
         repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
         return dealt.join(repeated, [*self._keys, _SALT], how).drop(_SALT)
 
+    def with_least(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+        """Add the least `value` among the rows of each key, which must not be null.
+
+        Ordinary keys need one shuffle, for a window. Hot ones are aggregated and joined back.
+        """
+        least = F.min(value).over(Window.partitionBy(*self._keys))
+        if not self._salts:
+            return rows.withColumn(name, least)
+        is_hot = self._salt_count() > 1
+        hot = rows.where(is_hot)
+        joined = self.join(hot, hot.groupBy(*self._keys).agg(F.min(value).alias(name)))
+        return rows.where(~is_hot).withColumn(name, least).unionByName(joined)
+
 
 def salted_join(
     rows: DataFrame,
