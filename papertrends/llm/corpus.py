@@ -13,6 +13,11 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def unused_name(purpose: str) -> str:
+    """A name for a working column that no input has."""
+    return f"{purpose}_{uuid.uuid4().int % 10**12}"
+
+
 def whole_text() -> Column:
     """The `text` column, empty where it is null."""
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -35,7 +40,7 @@ def attach(
 
     The results are broadcast if they measure small. Otherwise a frequent text is salted.
     """
-    key = f"digest_{uuid.uuid4().hex}"
+    key = unused_name("digest")
     results = results.withColumnRenamed("digest", key)
     keyed = rows.withColumn(key, text_digest() if digest is None else digest)
     keyed = keyed.drop(*(name for name in results.columns if name != key))
@@ -44,7 +49,7 @@ def attach(
 
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """Add each field of a struct as a column, evaluating the struct once."""
-    name = f"result_{uuid.uuid4().hex}"
+    name = unused_name("result")
     rows = rows.withColumn(name, result)
     fields = rows.schema[name].dataType.names
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)

@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 
 from papertrends.llm import (
     decontamination,
+    embedding_dedup,
+    language_model,
+    near_dedup,
     personal_data,
     piece_coding,
     quality,
     secret_scan,
     sharding,
+    substring_dedup,
 )
 from papertrends.llm.corpus import read_table, whole_text
 from papertrends.llm.piece_model import PieceModel, read_piece_model
@@ -84,6 +88,12 @@ def shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:
     return assigned.withColumn("grown_shard", grown)
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each passage of 50 words or more that a document repeats from an earlier one."""
+    passages = substring_dedup.repeated_passages(read_table(spark, data_dir, "documents"))
+    return passages.withColumnRenamed("source_id", "source_doc_id")
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be of good quality, and whether it passes."""
     documents = read_table(spark, data_dir, "documents")
@@ -109,6 +119,34 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a model of the corpus, a seventh being held out."""
+    documents, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, 7)
+    model = language_model.train_language_model(documents.where(~held_out))
+    return language_model.score_documents(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.total).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of near copies, its component, and whether it is the one to keep."""
+    linked = embedding_dedup.link_embeddings(read_table(spark, data_dir, "embeddings"))
+    return linked.select("vec_id", "n_links", "component_id", "kept")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component at 85% shared three-word shingles, and whether it is kept."""
+    similarity = near_dedup.Similarity(shingle_words=3, min_percent=85)
+    marked = near_dedup.mark_near_duplicates(read_table(spark, data_dir, "documents"), similarity)
+    return marked.select("doc_id", "n_shingles", "component_id", "kept")
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds credentials."""
     scanned = secret_scan.scan_secrets(read_table(spark, data_dir, "documents"))

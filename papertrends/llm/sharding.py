@@ -8,7 +8,6 @@ two subtrees whose weights both stay the same.
 
 import json
 import math
-import uuid
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -17,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from papertrends.llm.arrays import bind
+from papertrends.llm.corpus import unused_name
 from papertrends.operators.skew import KEY_BUCKETS, MIN_ROWS_PER_SALT, salts_per_bucket
 from papertrends.workspace import save_result
 
@@ -96,7 +96,7 @@ def assign_shards(rows: DataFrame, shards: Sequence[Shard], key: str = "doc_id")
     Rows with equal keys, null ones too, share a shard and take different slots in no set order. A
     cell swollen by such rows is split by where they were read. Other columns aren't looked at.
     """
-    place, first_slot = (f"{name}_{uuid.uuid4().hex}" for name in ("place", "first_slot"))
+    place, first_slot = unused_name("place"), unused_name("first_slot")
     order = F.xxhash64(F.col(key).cast("string"))
     cell = F.pmod(order, F.lit(max(KEY_BUCKETS // len(shards), 1)))
     placed = rows.withColumn("shard", shard_of(F.col(key), shards)).withColumn(
