@@ -153,8 +153,16 @@ def _calibration(margins: np.ndarray, good: np.ndarray) -> np.ndarray:
     return line
 
 
+def _blind_model(good: np.ndarray) -> QualityModel:
+    """A model that gives every text the smoothed share of good labels."""
+    odds = (good.sum() + 1) / ((~good).sum() + 1)
+    return QualityModel(*np.zeros((2, FEATURES), np.float32), bias=float(np.log(odds)))
+
+
 def _fit(rows: list[np.ndarray], good: np.ndarray, training: Training) -> QualityModel:
     """A fifth of the rows calibrate; a handful of rows has to serve for both steps."""
+    if good.all() or not good.any():
+        return _blind_model(good)
     numbers = np.argsort(good, kind="stable")
     fitting = calibrating = numbers
     if len(rows) >= _MIN_ROWS_TO_SPLIT:
@@ -187,7 +195,8 @@ def train_quality_model(
     """Learn from a bounded sample of the documents whose `labels.quality` is 1 (good) or 0.
 
     Repeated labels of a `doc_id` vote; ties, other values and null ids teach nothing. Of several
-    texts with one id the greatest is used. Without any usable label every text scores 0.5.
+    texts with one id the greatest is used. Unless both labels occur, every text scores the
+    smoothed share of good ones, which is 0.5 without any.
     """
 
     def packed(texts: pa.Array) -> pa.Array:
@@ -212,7 +221,7 @@ def train_quality_model(
     in_order = examples.repartition(1).sortWithinPartitions("draw")
     fitted = in_order.mapInArrow(fit, "ratios binary, weights binary, bias double").collect()
     if not fitted:
-        return QualityModel(*np.zeros((2, FEATURES), np.float32), bias=0.0)
+        return _blind_model(np.empty(0, bool))
     ratios, weights, bias = fitted[0]
     return QualityModel(np.frombuffer(ratios, np.float32), np.frombuffer(weights, np.float32), bias)
 

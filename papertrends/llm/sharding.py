@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from papertrends.llm.arrays import bind
 from papertrends.llm.corpus import unused_name
-from papertrends.operators.skew import KEY_BUCKETS, MIN_ROWS_PER_SALT, salts_per_bucket
+from papertrends.operators import skew
 from papertrends.workspace import save_result
 
 LEVELS = ("region", "rack", "number")
+CELLS = skew.KEY_BUCKETS
 
 
 @dataclass(frozen=True)
@@ -98,19 +99,19 @@ def assign_shards(rows: DataFrame, shards: Sequence[Shard], key: str = "doc_id")
     """
     place, first_slot = unused_name("place"), unused_name("first_slot")
     order = F.xxhash64(F.col(key).cast("string"))
-    cell = F.pmod(order, F.lit(max(KEY_BUCKETS // len(shards), 1)))
+    cell = F.pmod(order, F.lit(max(CELLS // len(shards), 1)))
     placed = rows.withColumn("shard", shard_of(F.col(key), shards)).withColumn(
         place,
         F.struct(
-            (F.col("shard").cast("long") * KEY_BUCKETS + cell).alias("cell"),
+            (F.col("shard").cast("long") * CELLS + cell).alias("cell"),
             F.spark_partition_id().alias("part"),
         ),
     )
     placed = save_result(placed, "shards")
 
     cell = F.col(place).cell
-    large = placed.groupBy(cell).count().where(F.col("count") > MIN_ROWS_PER_SALT)
-    is_swollen = cell.isin(list(salts_per_bucket(dict(large.collect()))))
+    large = placed.groupBy(cell).count().where(F.col("count") > skew.MIN_ROWS_PER_SALT)
+    is_swollen = cell.isin(list(skew.salts_per_bucket(dict(large.collect()))))
     part = F.when(is_swollen, F.col(place).part).otherwise(0)
     placed = placed.withColumn(place, F.col(place).withField("part", part))
 
