@@ -6,7 +6,7 @@ the members that can't be part of any result, and spread the rest of a large gro
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from papertrends.functions.text import tokens
@@ -14,39 +14,88 @@ from papertrends.operators.coauthors import authorships
 from papertrends.operators.keywords import dated_titles
 from papertrends.operators.ngrams import sliding_windows, window_columns
 from papertrends.operators.ranking import most_frequent
-from papertrends.operators.skew import Lookup, salted_join
+from papertrends.operators.skew import Lookup, SaltedJoin, salted_join
 from papertrends.operators.stop_words import StopWords
 from papertrends.schemas import MONTH, PAPER_KEY
 from papertrends.workspace import Staging
 
 TILE_SIDE = 1_000
 
+_SHARED = ["papers", "first_date", "last_date"]
 _WORD_PAIR = ["word_a", "word_b"]
 _WORDING = ["wording", MONTH, "copies"]
 
 
+def tiled_join(left: DataFrame, right: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Each group's `member` values on the left as `a`, with those on the right as `b`.
+
+    Both sides give the group's `size`. A large group is hashed into blocks, and each pair of blocks
+    is a join key of its own.
+    """
+    tile, blocks = [*group, "row", "col"], f"int(ceil(size / {TILE_SIDE}))"
+    own, every = f"pmod(hash(member), {blocks})", f"explode(sequence(0, {blocks} - 1))"
+    rows = left.selectExpr(*group, "member AS a", f"{own} AS row", f"{every} AS col")
+    columns = right.selectExpr(*group, "member AS b", f"{every} AS row", f"{own} AS col")
+    return _on_all_tasks(rows, tile).join(columns, tile).drop("row", "col")
+
+
+def _on_all_tasks(tiles: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Tiles are few bytes but much work. A fixed partition count keeps them from being merged."""
+    return tiles.repartition(int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+
+
 def _tiled_pairs(members: DataFrame, group: Sequence[str]) -> DataFrame:
-    """The pairs `a` < `b` of each group's `member` values; `size` is at least their number.
+    return tiled_join(members, members, group).where("a < b")
+
 
-    A large group is hashed into blocks, and each pair of blocks is a join key of its own.
+def set_digest(*columns: str) -> Column:
+    """An aggregate of 128 bits that is equal for groups with the same distinct rows."""
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), *columns)).alias(half) for half in ("high", "low"))
+    return F.struct(*halves)
+
+
+def _cohort_pairs(credits: DataFrame) -> DataFrame:
+    """The pairs of different cohorts with two shared papers or more, from their stored credits.
+
+    This is prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006). Order papers by size. Of
+    two shared papers, the smaller is neither cohort's largest, so every pair is found without each
+    cohort's largest paper, and a lone huge paper gives no pairs at all. The one shared paper that
+    this can miss is the smaller of the two cohorts' largest, which is then looked up.
     """
-    tile = [*group, "row", "col"]
-    placed = members.withColumn("blocks", F.expr(f"int(ceil(size / {TILE_SIDE}))"))
-    own, every = "pmod(hash(member), blocks)", "explode(sequence(0, blocks - 1))"
-    left = placed.selectExpr(*group, "member AS a", f"{own} AS row", f"{every} AS col")
-    right = placed.selectExpr(*group, "member AS b", f"{every} AS row", f"{own} AS col")
-    # Tiles are few bytes but much work. A fixed partition count keeps them from being coalesced.
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return left.repartition(tasks, *tile).join(right, tile).where("a < b").drop("row", "col")
+    prefixes = credits.where("paper < largest").selectExpr(
+        "paper", "size", "struct(largest, cohort, day) AS member"
+    )
+    # Members sort by their largest paper, so a's is the one to look up among b's credits.
+    found = (
+        _tiled_pairs(prefixes, ["paper"])
+        .selectExpr("a.largest AS paper", "b.cohort", "a.cohort AS partner", "a.day")
+        .groupBy("paper", "cohort", "partner")
+        .agg(*_shared_papers())
+    )
+    completed = found.join(credits.withColumn("more", F.lit(1)), ["paper", "cohort"], "left")
+    totals = completed.selectExpr(
+        "cohort AS cohort_a",
+        "partner AS cohort_b",
+        "papers + coalesce(more, 0) AS papers",
+        "least(first_date, day) AS first_date",
+        "greatest(last_date, day) AS last_date",
+    )
+    return totals.where("papers > 1")
+
+
+def _shared_papers() -> list[Column]:
+    return [
+        F.count("*").alias("papers"),
+        F.min("day").alias("first_date"),
+        F.max("day").alias("last_date"),
+    ]
 
 
 def repeated_coauthors(authors: DataFrame, papers: DataFrame, staging: Staging) -> DataFrame:
     """The pairs of names that share at least two stored papers, with their first and last date.
 
-    This is prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006). Order papers by size. Of
-    two shared papers, the smaller is neither author's largest, so every pair is found without each
-    author's largest paper, and a lone huge paper gives no pairs at all. The one shared paper that
-    this can miss is the smaller of the two authors' largest, which is then looked up.
+    Names with exactly the same papers form a cohort. Cohorts are paired, and only the final pairs
+    are expanded into names, so a large team costs its pairs once and not once per paper.
     """
     mentions = staging.pin(authorships(authors))
     sizes = mentions.groupBy(*PAPER_KEY).agg(F.count("*").alias("size")).where("size > 1")
@@ -56,33 +105,37 @@ def repeated_coauthors(authors: DataFrame, papers: DataFrame, staging: Staging)
     teams = staging.pin(sizes.join(dates, PAPER_KEY).withColumn("paper", number))
     credits = staging.pin(salted_join(mentions, teams, PAPER_KEY, ["name"]).drop(*PAPER_KEY))
 
-    careers = credits.groupBy("name").agg(F.max("paper").alias("largest"), F.count("*").alias("n"))
-    prefixes = staging.pin(
-        salted_join(credits, careers.where("n > 1"), ["name"], ["paper"])
-        .where("paper < largest")
-        .selectExpr("paper", "size", "struct(largest, name, day) AS member")
+    careers = credits.groupBy("name").agg(
+        set_digest("paper").alias("cohort"), F.max("paper").alias("largest"), *_shared_papers()
     )
-    # Members sort by their largest paper, so a's is the one to look up among b's credits.
-    found = (
-        _tiled_pairs(prefixes, ["paper"])
-        .selectExpr("a.largest AS paper", "b.name", "a.name AS partner", "a.day")
-        .groupBy("paper", "name", "partner")
-        .agg(
-            F.count("*").alias("papers"),
-            F.min("day").alias("first_date"),
-            F.max("day").alias("last_date"),
+    careers = staging.pin(careers.where("papers > 1"))
+    cohorts = staging.pin(
+        careers.groupBy("cohort", "largest", *_SHARED).agg(
+            F.min("name").alias("name"), F.count("*").alias("names")
         )
     )
+    delegates = cohorts.select("name", "cohort", "largest")
+    between = _cohort_pairs(staging.pin(salted_join(credits, delegates, ["name"], ["paper"])))
+    within = cohorts.where("names > 1").select("cohort", "cohort", *_SHARED)
+    linked = staging.pin(between.union(within))
+
+    block = F.expr(f"pmod(hash(name), ceil(names / {TILE_SIDE}))").alias("block")
+    rosters = (
+        salted_join(careers, cohorts.select("cohort", "names"), ["cohort"], ["name"])
+        .groupBy("cohort", block)
+        .agg(F.collect_list("name"))
+    )
+    tiles, count = linked, linked.count()
+    for side, other in "ab", "ba":
+        roster = rosters.toDF(f"cohort_{side}", f"block_{side}", f"names_{side}")
+        by_cohort = SaltedJoin(linked, [f"cohort_{side}"], [f"cohort_{other}"], count)
+        tiles = by_cohort.join(tiles, roster)
     return (
-        found.join(credits.withColumn("more", F.lit(1)), ["paper", "name"], "left")
-        .selectExpr(
-            "least(name, partner) AS name_a",
-            "greatest(name, partner) AS name_b",
-            "papers + coalesce(more, 0) AS papers",
-            "least(first_date, day) AS first_date",
-            "greatest(last_date, day) AS last_date",
-        )
-        .where("papers > 1")
+        _on_all_tasks(tiles, ["cohort_a", "block_a", "cohort_b", "block_b"])
+        .withColumn("a", F.explode("names_a"))
+        .withColumn("b", F.explode("names_b"))
+        .where("cohort_a != cohort_b OR a < b")
+        .selectExpr("least(a, b) AS name_a", "greatest(a, b) AS name_b", *_SHARED)
     )
 
 

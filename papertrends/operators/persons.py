@@ -2,7 +2,7 @@
 
 Spellings are united by parsing them. Namesakes are told apart by *clues*: the co-authors and the
 journal of the paper. Mentions are never compared in pairs. They meet through the clues they share,
-so the work is linear in the number of mentions even for the commonest name.
+so the commonest name costs no more per mention than any other.
 """
 
 from pyspark.sql import DataFrame
@@ -12,15 +12,11 @@ from papertrends.functions.missing import is_filled
 from papertrends.functions.names import name_parts, tidy_name
 from papertrends.operators.coauthors import authorships
 from papertrends.operators.graph import with_components
-from papertrends.operators.ranking import top_k
+from papertrends.operators.pairs import set_digest, tiled_join
 from papertrends.operators.skew import SaltedJoin, salted_join
 from papertrends.schemas import PAPER_KEY
 from papertrends.workspace import Staging
 
-# A paper is described by a bottom-k MinHash signature of its clues. That is all of them for an
-# ordinary paper, and two large papers share some of it if their teams overlap substantially.
-SIGNATURE_SIZE = 16
-
 _PLACEHOLDERS = ("", "na", "n/a", "anonymous", "unknown")
 _FULL_NAME = ["surname", "given"]
 _SHORT_NAME = ["surname", "initial"]
@@ -39,19 +35,34 @@ def _mentions(authors: DataFrame, papers: DataFrame) -> DataFrame:
     )
 
 
-def _clues(mentions: DataFrame, journals: DataFrame) -> DataFrame:
-    """One row per mention of a person and `clue`. Groups write with everyone and are no clue."""
-    people = mentions.where("given != ''").withColumn("own_clue", F.xxhash64(*_SHORT_NAME))
+def _clues(mentions: DataFrame, journals: DataFrame, staging: Staging) -> DataFrame:
+    """One row per mention of a person and `clue`. Groups write with everyone and are no clue.
+
+    Two exact reductions keep large teams cheap. Colleagues and journals with the very same papers
+    tell the same, so they are one clue with a `weight`. And a surname and initial that is mentioned
+    only once has nobody to be compared with.
+    """
+    people = mentions.where("given != ''").withColumn("witness", F.xxhash64(*_SHORT_NAME))
     venues = journals.where(is_filled("name")).select(*PAPER_KEY, F.xxhash64(F.lower("name")))
-    of_paper = people.selectExpr(*PAPER_KEY, "own_clue AS clue").union(venues).distinct()
-    signatures = (
-        top_k(of_paper, PAPER_KEY, ["clue"], SIGNATURE_SIZE)
-        .groupBy(*PAPER_KEY)
-        .agg(F.collect_list("clue").alias("signature"))
+    present = staging.pin(people.select(*PAPER_KEY, "witness").union(venues).distinct())
+    digest = F.xxhash64(set_digest(*PAPER_KEY)).alias("clue")
+    clue_of = staging.pin(present.groupBy("witness").agg(digest))
+    clues = clue_of.groupBy("clue").agg(
+        F.min("witness").alias("witness"), F.count("*").alias("weight")
+    )
+    offered = salted_join(present, clues, ["witness"], PAPER_KEY).select(
+        *PAPER_KEY, F.struct("clue", "weight").alias("member")
     )
-    return salted_join(people, signatures, PAPER_KEY, ["node"]).selectExpr(
-        "node", *_FULL_NAME, "initial", "explode(array_remove(signature, own_clue)) AS clue"
+    repeated = people.groupBy("witness").count().where("count > 1").join(clue_of, "witness")
+    asking = salted_join(people, repeated, ["witness"], ["node"]).select(
+        *PAPER_KEY, F.struct("node", *_FULL_NAME, "initial", "clue").alias("member")
     )
+    sizes = present.groupBy(*PAPER_KEY).agg(F.count("*").alias("size"))
+    by_paper = SaltedJoin(present, PAPER_KEY, ["member"])
+    met = tiled_join(by_paper.join(asking, sizes), by_paper.join(offered, sizes), PAPER_KEY)
+    own_columns = (f"a.{column}" for column in ("node", *_FULL_NAME, "initial"))
+    others = "b.weight - int(a.clue = b.clue) AS weight"
+    return met.selectExpr(*own_columns, "b.clue", others).where("weight > 0")
 
 
 def _spelled_out(mentions: DataFrame, clues: DataFrame) -> DataFrame:
@@ -69,8 +80,10 @@ def _spelled_out(mentions: DataFrame, clues: DataFrame) -> DataFrame:
     )
     by_clues = (
         salted_join(clues.where(_IS_INITIAL), usual, known_by, ["node"])
+        .groupBy("node", "option")
+        .agg(F.sum("weight").alias("votes"))
         .groupBy("node")
-        .agg(F.mode("option", deterministic=True).alias("by_clues"))
+        .agg(F.expr("min(struct(-votes, option)).option AS by_clues"))
     )
     only_option = (
         mentions.where(_IS_SPELLED_OUT)
@@ -113,7 +126,7 @@ def resolve(
     The name is one of their spellings, spelled out and in ordinary case if there is one.
     """
     mentions = staging.pin(_mentions(authors, papers))
-    clues = staging.pin(_clues(mentions, journals))
+    clues = staging.pin(_clues(mentions, journals, staging))
     named = staging.pin(_spelled_out(mentions, clues))
     links = (
         clues.select("node", "clue")
