@@ -1,32 +1,87 @@
-"""Broad research topics, learned from titles by latent Dirichlet allocation."""
+"""Broad research topics, learned from titles as a mixture of term distributions.
 
-from collections.abc import Sequence
+A title is too short to mix topics, so each comes from one (Nigam, McCallum, Thrun and Mitchell,
+"Text classification from labeled and unlabeled documents using EM", 2000). Every pass of
+expectation and maximisation reads all titles. All terms are hashed into a fixed number of features,
+so the model that is broadcast has a fixed size without any term being dropped.
+"""
+
+from collections.abc import Iterator
 
 import numpy as np
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from papertrends.functions.dates import week_start
+from papertrends.operators.ranking import top_k
 from papertrends.operators.stop_words import StopWords
 from papertrends.schemas import PAPER_KEY, WEEK
 from papertrends.workspace import Staging
 
-# The model is a matrix of topics by the most frequent terms, so its size is fixed.
-VOCABULARY = 10_000
-MIN_TITLES_PER_TERM = 5
+FEATURES = 1 << 17
 LABEL_TERMS = 5
-TRAINING_STEPS = 20
-MIN_TITLES_PER_STEP = 4_000
+PASSES = 12
+SMOOTHING = 1.0
+
+# Shares of a title are summed as whole units, so the model doesn't depend on the order of rows.
+_UNITS = 1 << 16
+_START_NOISE = 0.03
+
+
+def _log_likelihoods(features: pa.Array, weights: np.ndarray) -> np.ndarray:
+    """For each topic and title, up to a constant per title."""
+    titles, terms = features.value_parent_indices().to_numpy(), features.flatten().to_numpy()
+    return np.array([np.bincount(titles, topic[terms], len(features)) for topic in weights])
+
+
+def _expected_counts(titles: DataFrame, weights: np.ndarray) -> np.ndarray:
+    """One pass: how often each topic is expected to have given each feature."""
+    shared = titles.sparkSession.sparkContext.broadcast(weights)
+    names = [f"topic_{topic}" for topic in range(len(weights))]
+
+    def count(batches):
+        sums = np.zeros(shared.value.shape, np.int64)
+        for features in (batch["features"] for batch in batches):
+            scores = _log_likelihoods(features, shared.value)
+            odds = np.exp(scores - scores.max(axis=0))
+            shares = np.rint(odds / odds.sum(axis=0) * _UNITS).astype(np.int64)
+            for of_topic, share in zip(sums, shares[:, features.value_parent_indices()]):
+                np.add.at(of_topic, features.flatten().to_numpy(), share)
+        used = np.flatnonzero(sums.any(axis=0))
+        yield pa.record_batch([used, *sums[:, used]], ["feature", *names])
+
+    schema = ", ".join(f"{name} long" for name in ("feature", *names))
+    totals = titles.select("features").mapInArrow(count, schema).groupBy("feature").sum(*names)
+    used, *sums = (column.to_numpy() for column in totals.toArrow().columns)
+    shared.unpersist()
+    counts = np.zeros(weights.shape)
+    counts[:, used] = sums
+    return counts / _UNITS
 
 
-def _labels(term_weights: np.ndarray, vocabulary: Sequence[str]) -> list[str]:
+def _fit(titles: DataFrame, topics: int, seed: int) -> np.ndarray:
+    """Each topic's log probability of each feature.
+
+    The topics start all but equal. The strongest patterns of co-occurrence then grow fastest, where
+    a sharp random start would lock titles in.
+    """
+    weights = np.random.default_rng(seed).normal(0, _START_NOISE, (topics, FEATURES))
+    for _ in range(PASSES):
+        counts = _expected_counts(titles, weights.astype(np.float32))
+        masses = counts.sum(axis=1, keepdims=True) + 1
+        weights = np.log(counts / masses + SMOOTHING / masses.mean())
+    return weights.astype(np.float32)
+
+
+def _labels(assigned: DataFrame) -> DataFrame:
     """Per topic, the terms that are both frequent in it and rare in the others."""
-    typicality = term_weights**2 / term_weights.sum(axis=1, keepdims=True)
-    leading = np.argsort(-typicality, axis=0, kind="stable")[:LABEL_TERMS]
-    return [" ".join(vocabulary[term] for term in topic) for topic in leading.T]
+    uses = assigned.select("topic", F.explode("terms").alias("term"))
+    typicality = F.col("count") ** 2 / F.sum("count").over(Window.partitionBy("term"))
+    rated = uses.groupBy("term", "topic").count().withColumn("typicality", typicality)
+    leading = top_k(rated, ["topic"], [F.desc("typicality"), "term"], LABEL_TERMS)
+    label = "array_join(sort_array(collect_list(struct(rank, term))).term, ' ') AS topic_label"
+    return leading.groupBy("topic").agg(F.expr(label))
 
 
 def assign_topics(
@@ -38,46 +93,20 @@ def assign_topics(
         week_start("published_date").alias(WEEK),
         F.array_except("tokens", "stop_tokens").alias("terms"),
     )
-    titles = staging.pin(terms).where("size(terms) > 0")
-    count = titles.count()
-    if not count:
+    features = f"transform(terms, term -> pmod(hash(term), {FEATURES})) AS features"
+    titles = staging.pin(terms.selectExpr("*", features)).where("size(features) > 0")
+    if titles.isEmpty():
         return titles.selectExpr(*PAPER_KEY, WEEK, "0 AS topic", "'' AS topic_label")
+    weights = papers.sparkSession.sparkContext.broadcast(_fit(titles, topics, seed))
 
-    frequent = titles.select(F.explode("terms").alias("term")).groupBy("term").count()
-    leading = frequent.orderBy(F.desc("count"), "term").take(VOCABULARY)
-    enough = min(MIN_TITLES_PER_TERM, leading[0]["count"])
-    vocabulary = [term for term, uses in leading if uses >= enough]
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-    vectors = vectorizer.transform(titles)
-    # Mini-batches are drawn by position. A fixed layout makes the same titles give the same model.
-    tasks = int(papers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    in_fixed_order = vectors.repartition(tasks, *PAPER_KEY).sortWithinPartitions(*PAPER_KEY)
-    # The mini-batches add up to one pass over a large table, and to several over a small one.
-    batch_share = min(1.0, max(1 / TRAINING_STEPS, MIN_TITLES_PER_STEP / count))
-    model = LDA(
-        k=topics,
-        maxIter=TRAINING_STEPS,
-        subsamplingRate=batch_share,
-        learningOffset=2.0,
-        # Titles are so short that Spark's sharper default priors lock in the random start.
-        docConcentration=[0.2],
-        topicConcentration=0.3,
-        optimizeDocConcentration=False,
-        seed=seed,
-    ).fit(in_fixed_order)
-
-    # A title of rare terms only has no mixture; such titles are dealt out by their first term.
-    main_topic = f"""
-        if(array_max(mixture) > 0, int(array_position(mixture, array_max(mixture))) - 1,
-           pmod(hash(array_min(terms)), {topics})) AS topic
-    """
-    labels = _labels(model.topicsMatrix().toArray(), vocabulary)
-    return (
-        model.transform(vectors)
-        .withColumn("mixture", vector_to_array("topicDistribution"))
-        .selectExpr(*PAPER_KEY, WEEK, main_topic)
-        .withColumn("topic_label", F.get(F.lit(labels), "topic"))
-    )
+    def main_topics(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield pa.array(_log_likelihoods(batch, weights.value).argmax(axis=0), pa.int32())
+
+    assigned = staging.pin(titles.withColumn("topic", F.arrow_udf(main_topics, "int")("features")))
+    one_row_per_topic = F.broadcast(_labels(assigned))
+    labelled = assigned.join(one_row_per_topic, "topic")
+    return labelled.select(*PAPER_KEY, WEEK, "topic", "topic_label")
 
 
 def weekly_topic_shares(assigned: DataFrame) -> DataFrame:
