@@ -89,17 +89,25 @@ def _best_languages(titles: DataFrame, profiles: DataFrame, staging: Staging) ->
     gains = profiles.groupBy("model", "feature").agg(*gain_over_unseen)
     one_row_per_model = profiles.groupBy("model").agg(*per_language("unseen", "unseen_weight"))
 
-    title = ["title_key", "model"]
-    features = _features(titles.select(*title, F.explode(tokens("title")).alias("token")), title)
-    sums = (
+    token, gain_columns = ["model", "token"], [f"gain_{at}" for at in slots]
+    each_token = F.explode(tokens("title")).alias("token")
+    uses = staging.pin(titles.select("title_key", "model", each_token))
+    # Each distinct token is cut into features and scored once, however many titles use it.
+    token_sums = (
         Lookup(staging.pin(gains), ["model", "feature"])
-        .join(features, ["title_key"], "left")
-        .groupBy(*title)
+        .join(_features(uses.select(token).distinct(), token), ["token"], "left")
+        .groupBy(*token)
         .agg(
-            F.count(F.coalesce(*(f"gain_{at}" for at in slots))).alias("known"),
-            *(F.expr(f"coalesce(sum(gain_{at}), 0) AS gain_{at}") for at in slots),
+            F.count(F.coalesce(*gain_columns)).alias("known"),
+            *(F.expr(f"coalesce(sum({gain}), 0) AS {gain}") for gain in gain_columns),
         )
     )
+    sums = (
+        Lookup(staging.pin(token_sums), token)
+        .join(uses, ["title_key"])
+        .groupBy("title_key", "model")
+        .agg(*(F.sum(column).alias(column) for column in ("known", *gain_columns)))
+    )
     scores = ", ".join(
         f"struct(gain_{at} + known * unseen_{at} AS score, -unseen_{at} AS size, {at} AS slot)"
         for at in slots

@@ -3,13 +3,14 @@
 import math
 import random
 from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from papertrends import schemas
 from papertrends.operators import forecast, language, persons, topics
-from papertrends.queries import models
+from papertrends.queries import loads, models
 from papertrends.sources.tables import InputTables
 from tests import by_hand
 from tests.support import frame, read_table, rows_of, write_tables
@@ -66,6 +67,30 @@ def test_the_detector_agrees_with_clear_stop_word_votes(spark, sample_dir):
     assert share(row.is_english for row in rows if leads[row.seq] <= -2) <= 0.05
 
 
+def test_the_learned_load_agrees_with_clear_stop_word_votes(spark, sample_dir):
+    chain, works = by_hand.Chain(sample_dir), read_table(sample_dir, "staged_works")
+    leads = {work["seq"]: chain.english_lead(work["title"]) for work in works}
+    rows = loads.load_with_learned_filter(spark, sample_dir).collect()
+    assert sorted(row.seq for row in rows) == sorted(leads)
+    assert share(row.is_english for row in rows if leads[row.seq] >= 2) >= 0.95
+    assert share(row.is_english for row in rows if leads[row.seq] <= -2) <= 0.05
+    assert share(row.is_english for row in rows if row.accepted) == 1
+
+
+def test_a_token_is_cut_into_features_once_for_all_its_titles(spark, staging, monkeypatch):
+    labelled = frame(spark, [(1, "the cat", "en"), (2, "el gato", "es")], schemas.LABELLED_TITLE)
+    profiles, cut, token_counts = language.train_profiles(labelled, staging), language._features, []
+
+    def counted_cut(tokens, keep):
+        token_counts.append(tokens.count())
+        return cut(tokens, keep)
+
+    monkeypatch.setattr(language, "_features", counted_cut)
+    titles = spark.range(500).withColumn("title", F.lit("the cat the hat"))
+    assert language.detect(titles, "id", profiles, staging).where("is_english").count() == 500
+    assert token_counts == [3]
+
+
 def test_forecasts_cover_every_word_with_a_past(spark, data_dir):
     rows = read_table(data_dir, "stored_keywords")
     rows = [row for row in rows if row["week_percentage"] is not None]
@@ -101,8 +126,7 @@ def test_every_paper_with_a_term_gets_one_labelled_topic(spark, data_dir):
     chain = by_hand.Chain(data_dir)
     words = {(p["api_name"], p["api_id"]): tuple(by_hand.tokens(p["title"])) for p in chain.papers}
     terms = {word for title in words.values() for word in title} - chain.stop_words
-    assigned = models.title_topics(spark, data_dir)
-    rows = assigned.collect()
+    rows = models.title_topics(spark, data_dir).collect()
     assert sorted(row[:2] for row in rows) == sorted(k for k in words if terms & set(words[k]))
     assert len({(words[row[:2]], row.topic) for row in rows}) == len({words[r[:2]] for r in rows})
     labels = {(row.topic, row.topic_label) for row in rows}
@@ -111,7 +135,7 @@ def test_every_paper_with_a_term_gets_one_labelled_topic(spark, data_dir):
         assert 0 <= topic < 12
         assert 1 <= len(label.split()) == len(terms & set(label.split())) <= 5
 
-    shares = topics.weekly_topic_shares(assigned)
+    shares = models.topic_trends(spark, data_dir)
     weeks = shares.groupBy("week_start_date").sum("papers", "percentage")
     dated = Counter(row.week_start_date for row in rows if row.week_start_date)
     assert sorted(rows_of(weeks)) == sorted((*week, pytest.approx(100)) for week in dated.items())
@@ -134,6 +158,22 @@ def test_topics_follow_the_fields_of_journals_and_repeat_between_runs(spark, sam
     assert in_journals >= 2 * pairs_within(topic_of.values()) / math.comb(len(topic_of), 2)
 
 
+def test_titles_of_rare_terms_alone_get_the_topic_of_their_field(spark, staging, stop_words):
+    draw, titles = random.Random(2), []
+    endings = map("".join, product("bcdfghjklm", repeat=5))
+    for field in ["qx", "zy"] * 1_500:
+        rare = [field + next(endings) for _ in range(4)]
+        common = [field + ending for ending in draw.sample("aeiouwpr", 4)]
+        titles += [" ".join(rare + common), " ".join(rare)]
+    papers = frame(spark, [(t[:2], str(at), t) for at, t in enumerate(titles)], schemas.PAPER)
+    assigned = rows_of(topics.assign_topics(papers, stop_words, 2, staging), "api_name", "topic")
+    (one, in_one), (other, in_other) = Counter(assigned).most_common(2)
+    assert len(set(" ".join(titles).split())) > 12_000
+    assert one[0] != other[0] and one[1] != other[1]
+    # Now and then most terms of a title share their hash with terms of the other field.
+    assert in_one + in_other >= 0.999 * len(titles)
+
+
 def resolve(spark, staging, teams):
     """The person of each (paper number, name), for papers given as lists of names."""
     mentions = [("core", str(paper), name) for paper, team in enumerate(teams) for name in team]
@@ -176,6 +216,17 @@ def test_spellings_are_united_and_namesakes_parted(spark, staging):
     assert found[2, "Lee, J."][-2:] == ("Lee, Jun", 3)
 
 
+def test_one_colleague_among_hundreds_unites_two_papers(spark, staging):
+    names = (f"Q{''.join(letters)}, Ada" for letters in product("bcdfghjklmnp", repeat=3))
+    teams = [
+        ["Lee, Jun", colleague, *(next(names) for _ in range(size))]
+        for colleague, size in [("Orn, Bo", 498)] * 2 + [("Ulm, Cy", 1)] * 2
+    ]
+    found = resolve(spark, staging, teams)
+    first, second, third, fourth = (found[paper, "Lee, Jun"].person_id for paper in range(4))
+    assert first == second != third == fourth
+
+
 def test_persons_of_generated_teams_are_recovered(spark, staging):
     draw = random.Random(3)
     surnames = [f"{first}{last}" for first in "BDFGHKLM" for last in ("ak", "elm", "isk", "orn")]
