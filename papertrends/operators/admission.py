@@ -13,7 +13,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from papertrends import schemas
@@ -93,6 +93,44 @@ def _earliest_on_both(claims: DataFrame) -> DataFrame:
     return both.where("title IS NULL OR title_won").select(CLAIM)
 
 
+def _with_one_rival(claims: DataFrame) -> DataFrame:
+    """The claims that at most one earlier claim, their `rival`, could block.
+
+    A repeat of a key with the same title never wins, so it is nobody's rival.
+    """
+    firsts = claims.groupBy(*PAPER_KEY, "title").agg(F.min("arrival").alias("arrival"))
+
+    def first_two(rows: DataFrame, wanted: Sequence[str], name: str) -> DataFrame:
+        before = F.lag("arrival").over(Window.partitionBy(*wanted).orderBy("arrival"))
+        return top_k(rows, wanted, ["arrival"], 2).select("arrival", before.alias(name))
+
+    by_title = first_two(firsts.where("title IS NOT NULL"), ["title"], "by_title").unionByName(
+        firsts.where("title IS NULL").select("arrival"), allowMissingColumns=True
+    )
+    both = first_two(firsts, PAPER_KEY, "by_key").join(by_title, "arrival")
+    single = both.where("by_key IS NULL OR by_title IS NULL")
+    return single.selectExpr("arrival", "coalesce(by_key, by_title) AS rival")
+
+
+def _doubled(links: DataFrame) -> DataFrame:
+    """Point each claim at its rival's rival. One that hangs on an undecidable claim drops out."""
+    onward = links.toDF("rival", "next_rival", "next_agrees")
+    jumped = links.join(onward, "rival").selectExpr("arrival", "next_rival", "agrees = next_agrees")
+    return links.where("rival IS NULL").union(jumped)
+
+
+def _winners_on_paths(claims: DataFrame, staging: Staging) -> DataFrame:
+    """The accepted claims of all chains without branches, in passes logarithmic in their length.
+
+    A claim with one rival wins exactly if that rival loses. Pointer doubling carries along whether
+    a claim's fate `agrees` with that of the claim it points at, up to one that has no rival.
+    """
+    links = staging.pin(_with_one_rival(claims).selectExpr("*", "rival IS NULL AS agrees"))
+    while not links.where("rival IS NOT NULL").isEmpty():
+        links = staging.pin(_doubled(links))
+    return claims.join(links.where("agrees"), "arrival", "left_semi")
+
+
 def _in_lanes(claims: DataFrame, lanes: int, staging: Staging) -> DataFrame:
     """Add `lane`, such that claims in different lanes can't affect each other."""
     nodes = staging.pin(claims.withColumn("node", F.monotonically_increasing_id()))
@@ -135,8 +173,9 @@ def _first_wins(claims: DataFrame, clashes: _Clashes, staging: Staging) -> DataF
     """The accepted claims.
 
     One parallel pass settles all plain repeats and leaves only chains of clashes, which further
-    passes would shorten by just two links each. So the chains are dealt into lanes and scanned in
-    order. A lane's earliest claims depend on no others, so an overlong one goes slice by slice.
+    passes would shorten by just two links each. If they are too many for one task, those without
+    branches are settled by pointer doubling. What remains is dealt into lanes and scanned in order.
+    A lane's earliest claims depend on no others, so an overlong one goes slice by slice.
     """
     accepted = []
 
@@ -146,6 +185,9 @@ def _first_wins(claims: DataFrame, clashes: _Clashes, staging: Staging) -> DataF
         return rest, rest.count()
 
     claims, still_open = settle(claims.select(CLAIM), _earliest_on_both(claims))
+    if still_open > SCAN_ROWS:
+        claims, _ = settle(claims, _winners_on_paths(claims, staging))
+        claims, still_open = settle(claims, _earliest_on_both(claims))
     if still_open > SCAN_ROWS:
         lanes = 2 * math.ceil(still_open / SCAN_ROWS)
         claims = _in_lanes(claims, lanes, staging)
@@ -184,7 +226,7 @@ def admit(works: DataFrame, papers: DataFrame, staging: Staging) -> Admission:
     checked = staging.pin(clashes.with_verdict(claims, papers))
     winners = _first_wins(checked.where("verdict = 'new'"), clashes, staging).select("arrival")
     return Admission(
-        accepted=works.join(winners, "arrival", "left_semi"),
+        accepted=staging.pin(works.join(winners, "arrival", "left_semi")),
         rejected=checked.join(winners, "arrival", "left_anti").selectExpr(
             *CLAIM, "if(verdict = 'new', 'repeat', verdict) AS reason"
         ),

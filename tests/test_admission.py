@@ -43,6 +43,18 @@ def test_a_chain_longer_than_one_task_may_scan(spark, staging, monkeypatch):
     assert accepted(spark, staging, chain(3_500)) == list(range(0, 3_500, 2))
 
 
+@pytest.mark.parametrize("bits", [6, 12])
+def test_the_passes_over_a_chain_grow_with_its_logarithm(spark, staging, monkeypatch, bits):
+    monkeypatch.setattr(admission, "SCAN_ROWS", 10)
+    monkeypatch.setattr(admission, "_scan_in_order", None)
+    double, passes = admission._doubled, []
+    monkeypatch.setattr(admission, "_doubled", lambda links: passes.append(1) or double(links))
+    claims = chain(2**bits)
+    claims += [(2**bits + at, key, title) for at, key, title in claims]
+    assert accepted(spark, staging, claims) == by_hand.first_wins(claims)
+    assert len(passes) <= bits
+
+
 def test_many_chains_are_scanned_side_by_side(spark, staging, monkeypatch):
     monkeypatch.setattr(admission, "SCAN_ROWS", 1_000)
     scan, scans = admission._scan_in_order, []
