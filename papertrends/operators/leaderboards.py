@@ -13,7 +13,7 @@ from papertrends.functions.missing import is_filled, is_given
 from papertrends.functions.text import normalized
 from papertrends.operators.ngrams import title_grams
 from papertrends.operators.ranking import most_frequent
-from papertrends.operators.skew import SaltedJoin, join_children
+from papertrends.operators.skew import Lookup, SaltedJoin, join_children, with_copies_apart
 from papertrends.operators.stop_words import StopWords
 from papertrends.operators.trends import latest_week, of_week, weekly_top
 from papertrends.schemas import MONTH, PAPER_KEY
@@ -36,12 +36,16 @@ def published_in_month(papers: DataFrame, first_day: Column) -> DataFrame:
 
 
 def monthly_counts(children: DataFrame, papers: DataFrame, label: Sequence[str]) -> DataFrame:
-    """Named author or journal rows (`count`) per month of their paper and exact label."""
+    """Named author or journal rows (`count`) per month of their paper and exact label.
+
+    The papers' keys are measured first. If they can be broadcast, the children are read only once.
+    """
     months = papers.where("published_date IS NOT NULL").select(
         *PAPER_KEY, month_start("published_date").alias(MONTH)
     )
     named = children.where(is_given("name")).select(*PAPER_KEY, *label)
-    return join_children(named, months).groupBy(MONTH, *label).count()
+    dated = Lookup(months, PAPER_KEY).join(named, with_copies_apart("name"))
+    return dated.groupBy(MONTH, *label).count()
 
 
 def monthly_leaders(

@@ -123,6 +123,36 @@ def test_a_paper_with_very_many_authors_is_not_expanded_into_pairs(spark, stagin
     assert sorted(rows_of(found, "name_a", "name_b")) == list(combinations("123", 2))
 
 
+def test_a_team_is_paired_once_for_all_its_papers(spark, staging, monkeypatch):
+    pair, enumerated = pairs._tiled_pairs, []
+
+    def counted_pairs(members, group):
+        enumerated.append(pair(members, group).count())
+        return pair(members, group)
+
+    monkeypatch.setattr(pairs, "_tiled_pairs", counted_pairs)
+    team = spark.range(40 * 300).selectExpr("'core'", "string(id % 40)", "string(id div 40)")
+    guest = frame(spark, [("core", paper, "guest") for paper in "123"], schemas.AUTHOR)
+    papers = frame(spark, [("core", str(paper)) for paper in range(40)], schemas.PAPER)
+    found = pairs.repeated_coauthors(guest.union(team), papers, staging)
+    assert dict(found.groupBy("papers").count().collect()) == {40: 300 * 299 // 2, 3: 300}
+    assert enumerated[0] <= 3
+
+
+def test_slices_of_a_hot_key_do_not_grow_with_the_table():
+    ordinary = dict.fromkeys(range(skew.KEY_BUCKETS), 15_000_000)
+    salts = skew.salts_per_bucket({**ordinary, 7: 115_000_000, 8: 15_100_000})
+    assert salts == {7: 100_000_000 // skew.MAX_ROWS_PER_SALT}
+
+
+def test_a_months_leaderboard_does_not_search_the_authors_for_hot_keys(
+    spark, sample_dir, monkeypatch
+):
+    monkeypatch.setattr(skew, "SaltedJoin", None)
+    plan = final_plan(Charts(InputTables(spark, sample_dir).stored()).top_authors("2024-04-15"))
+    assert plan.count("FileScan") == 2 and "BroadcastHashJoin" in plan
+
+
 def test_a_title_with_very_many_words_is_not_expanded_into_pairs(spark, staging, stop_words):
     words = ["z" + "".join(letters) for letters in combinations("abcdefghijklmnopqrstuvwxyz", 5)]
     copies = [("core", api_id, " ".join(words), None, date(2024, 1, 1)) for api_id in "123"]
