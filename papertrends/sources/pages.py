@@ -4,27 +4,45 @@ A page is used whole or not at all. One that failed, was cut off or holds someth
 records and never fails the job.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from papertrends.functions.identifiers import entry_id
+from papertrends.operators.unions import stacked
 from papertrends.schemas import ATOM_SOURCE, IDENTIFIERS, JOURNALS, JSON_SOURCE
 
 HTTP_OK = 200
 
 _LANGUAGE = "struct<code: string>"
-_NAMED = "array<struct<name: string>>"
+# Scalars are parsed as variants, since Spark would take any JSON value for a string.
 _HIT = (
-    "struct<id: string, title: string, doi: string, publishedDate: string, publisher: string, "
-    f"language: {_LANGUAGE}, authors: {_NAMED}, identifiers: {IDENTIFIERS}, journals: {JOURNALS}>"
+    "struct<id: variant, title: variant, doi: variant, publishedDate: variant, publisher: variant, "
+    "language: struct<code: variant>, authors: array<struct<name: variant>>, "
+    "identifiers: array<struct<identifier: variant, type: variant>>, "
+    "journals: array<struct<title: variant, identifiers: array<variant>>>>"
 )
-_ENTRY = f"struct<id: string, title: string, published: string, author: {_NAMED}>"
+_ENTRY = "struct<id: string, title: string, published: string, author: array<struct<name: string>>>"
+_HIT_TEXTS = """
+    flatten(array_compact(concat(
+        array(array(hit.title, hit.doi, hit.publishedDate, hit.publisher, hit.language.code),
+              hit.authors.name, hit.identifiers.identifier, hit.identifiers.type,
+              hit.journals.title),
+        coalesce(hit.journals.identifiers, array()))))
+"""
+_IS_MISTYPED = f"""
+    (schema_of_variant(hit.id) NOT RLIKE '^(BIGINT|DECIMAL|DOUBLE|VOID)'
+     OR exists({_HIT_TEXTS}, text -> schema_of_variant(text) NOT IN ('STRING', 'VOID'))) IS TRUE
+"""
 
 # Spark's parsers stop after the first document and overlook whatever follows it. Each body is
-# therefore parsed inside an envelope, whose closing field is reached only through well-formed text.
-_ENVELOPE_END = "closed boolean, _corrupt_record string"
-_JSON_ENVELOPE = f"page array<struct<results: array<{_HIT}>>>, {_ENVELOPE_END}"
-_ATOM_ENVELOPE = f"feed array<struct<entry: array<{_ENTRY}>>>, {_ENVELOPE_END}"
+# therefore parsed inside an envelope, whose closing seal is reached only through well-formed text.
+# No body can know the seal and close the envelope itself.
+_SEAL = uuid.uuid4().hex
+_JSON_PARTS = f"array<struct<results: array<{_HIT}>, seal: string>>"
+_JSON_ENVELOPE = f"parts_{_SEAL} {_JSON_PARTS}, _corrupt_record string"
+_ATOM_ENVELOPE = f"feed array<struct<entry: array<{_ENTRY}>>>, seal string, _corrupt_record string"
 
 _PARSER_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
 _JSON_OPTIONS = {**_PARSER_OPTIONS, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -37,6 +55,12 @@ _XML_DECLARATION = r"\x{FEFF}?(?:<\?xml\s.*?\?>)?"
 _XML_PROLOG = rf"(?s)\A{_XML_DECLARATION}{_XML_FILLER}(?:{_XML_DOCTYPE}{_XML_FILLER})?"
 _FEED_START = r"\A<feed[\s/>]"
 _FEED_END = rf"(?s)<(?:/feed\s*|feed[^<]*/)>{_XML_FILLER}\z"
+# Spark matches element names in any case, whereas in XML <Title> is just an unknown element.
+_KNOWN_NAME = r"(?:feed|entry|id|title|published|author|name)(?=[\s/>])"
+_NAME_IN_OTHER_CASE = rf"</?(?!{_KNOWN_NAME})(?i:{_KNOWN_NAME})"
+# An internal entity that is short and refers to no other declared one, so it can't blow a page up.
+_ENTITY_CHARACTER = r"(?!\2)[^&%]|&(?:#\w+|amp|lt|gt|quot|apos);"
+_SIMPLE_ENTITY = rf"""<!ENTITY\s+([\w-]+)\s+(["'])((?:{_ENTITY_CHARACTER}){{0,1000}}+)\2\s*>"""
 
 
 def from_source(pages: DataFrame, api_name: str) -> DataFrame:
@@ -61,24 +85,44 @@ def read_page_files(spark: SparkSession, folder: str, api_name: str) -> DataFram
     return from_source(pages, api_name)
 
 
+def read_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """The `read_page_files` of both sources, each from the subfolder of its name."""
+    sources = (JSON_SOURCE, ATOM_SOURCE)
+    return stacked(read_page_files(spark, f"{folder}/{source}", source) for source in sources)
+
+
 def _json_envelope(body: Column) -> Column:
-    wrapped = F.concat(F.lit('{"page": ['), body, F.lit('], "closed": true}'))
+    wrapped = F.concat(F.lit(f'{{"parts_{_SEAL}": ['), body, F.lit(f', {{"seal": "{_SEAL}"}}]}}'))
     return F.from_json(wrapped, _JSON_ENVELOPE, _JSON_OPTIONS)
 
 
+def _replaced_in_markup(xml: Column, target: Column, replacement: Column) -> Column:
+    """Replace a pattern that starts with < or &, except in CDATA and comments. It is group 2."""
+    skipped = r"(?s)\G((?:[^<&]++|<!\[CDATA\[.*?(?:\]\]>|\z)|<!--.*?(?:-->|\z)|(?!"
+    pattern = F.concat(F.lit(skipped), target, F.lit(").)*+)("), target, F.lit(")"))
+    return F.regexp_replace(xml, pattern, F.concat(F.lit("$1"), replacement))
+
+
+def _xml_root(body: Column) -> Column:
+    """A body from its root element on, with its own simple entities filled in."""
+
+    def fill_in(xml: Column, declaration: Column) -> Column:
+        name, value = (F.regexp_extract(declaration, _SIMPLE_ENTITY, group) for group in (1, 3))
+        literally = F.regexp_replace(value, "(?s).", r"\\$0")
+        return _replaced_in_markup(xml, F.concat(F.lit("&"), name, F.lit(";")), literally)
+
+    prolog = F.regexp_extract(body, _XML_PROLOG, 0)
+    entities = F.regexp_extract_all(prolog, F.lit(_SIMPLE_ENTITY), 0)
+    root = F.aggregate(entities, F.regexp_replace(body, _XML_PROLOG, ""), fill_in)
+    return _replaced_in_markup(root, F.lit(_NAME_IN_OTHER_CASE), F.lit("$2_"))
+
+
 def _atom_envelope(root: Column) -> Column:
-    wrapped = F.concat(F.lit("<page>"), root, F.lit("<closed>true</closed></page>"))
+    wrapped = F.concat(F.lit("<page>"), root, F.lit(f"<seal>{_SEAL}</seal></page>"))
     is_feed = root.rlike(_FEED_START) & root.rlike(_FEED_END)
     return F.from_xml(F.when(is_feed, wrapped), _ATOM_ENVELOPE, _XML_OPTIONS)
 
 
-def _holds_one(envelope: str, document: str) -> Column:
-    return F.expr(
-        f"{envelope}.closed AND {envelope}._corrupt_record IS NULL"
-        f" AND array_size({envelope}.{document}) = 1"
-    )
-
-
 def _hit_record(hit: Column) -> Column:
     return F.struct(
         hit["id"].alias("id"),
@@ -117,14 +161,22 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     def body_from(api_name: str) -> Column:
         return F.expr(f"if(api_name = '{api_name}' AND http_status = {HTTP_OK}, body, NULL)")
 
-    hits = F.expr("json.page[0].results")
+    parts = f"json.parts_{_SEAL}"
+    is_json_page = F.expr(
+        f"json._corrupt_record IS NULL AND get({parts}, 1).seal = '{_SEAL}'"
+        f" AND NOT exists(get({parts}, 0).results, hit -> {_IS_MISTYPED})"
+    )
+    is_feed = F.expr(
+        f"atom._corrupt_record IS NULL AND atom.seal = '{_SEAL}' AND array_size(atom.feed) = 1"
+    )
+    hits = F.expr(f"{parts}[0].results").cast(f"array<{_HIT.replace('variant', 'string')}>")
     entries = F.expr("coalesce(atom.feed[0].entry, array())")
     records = F.coalesce(
-        F.when(_holds_one("json", "page"), F.transform(hits, _hit_record)),
-        F.when(_holds_one("atom", "feed"), F.transform(entries, _entry_record)),
+        F.when(is_json_page, F.transform(hits, _hit_record)),
+        F.when(is_feed, F.transform(entries, _entry_record)),
     )
     return (
-        pages.withColumn("xml_root", F.regexp_replace(body_from(ATOM_SOURCE), _XML_PROLOG, ""))
+        pages.withColumn("xml_root", _xml_root(body_from(ATOM_SOURCE)))
         .withColumn("atom", _atom_envelope(F.col("xml_root")))
         .withColumn("json", _json_envelope(body_from(JSON_SOURCE)))
         .select(*pages.columns, records.alias("records"))

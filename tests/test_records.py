@@ -26,6 +26,12 @@ JSON_RECORD_COUNTS = {
     "{'results': []}": None,
     '{"results": [{"id": NaN}]}': None,
     '{"results": [{"authors": "nobody"}]}': None,
+    '{"results": [{"id": 1}]}], "x": [1': None,
+    '{"results": [{"id": "abc"}]}': None,
+    '{"results": [{"id": 1, "title": {"a": 1}}]}': None,
+    '{"results": [{"id": 1, "title": "{\\"a\\": 1}", "doi": null, "journals": [null, {}]}]}': 1,
+    '{"results": [{"journals": [{}, {"identifiers": ["issn:1", ["issn:2"]]}]}]}': None,
+    '{"results": [{"id": 1}], "seal": {"of": "its own"}}': 1,
     '{"results": [7]}': None,
     '{"results": {"id": 1}}': None,
     '{"results": null}': None,
@@ -37,6 +43,10 @@ ATOM_RECORD_COUNTS = {
     "<?xml version='1.0'?><!-- a --><!DOCTYPE feed>\n<feed><entry/></feed> <!-- b -->\n": 1,
     "<feed xmlns='urn:any'><entry/><title>own</title><entry>text</entry></feed>": 2,
     "<feed><other><entry/></other></feed>": 0,
+    "<feed><Entry/><entry/><ENTRY></ENTRY></feed>": 1,
+    "<!DOCTYPE feed [<!ENTITY two '<entry/><entry/>'>]><feed>&two;</feed>": 2,
+    "<!DOCTYPE feed [<!ENTITY far SYSTEM 'file:///nowhere'>]><feed>&far;</feed>": None,
+    "<feed><entry/></feed><seal>true</seal></page><feed/>": None,
     "<feed><entry/><entry>": None,
     "<feed><entry/></feed> trailing": None,
     "<feed><entry/></feed><feed/>": None,
@@ -80,6 +90,19 @@ def test_entry_text_is_decoded_and_trimmed(spark):
     ]
 
 
+def test_names_are_case_sensitive_and_own_entities_are_filled_in(spark):
+    body = """<!DOCTYPE feed [<!ENTITY lab "$1 &amp; Vale's \\">]><feed><entry>
+        <title>&lab; <![CDATA[<Title>&lab;]]> &lab;</title><Title>no</Title>
+    </entry></feed>"""
+    (title,) = rows_of(page_records(pages(spark, "arxiv", [body])), "title")
+    assert title == ("$1 & Vale's \\ <Title>&lab; $1 & Vale's \\",)
+
+
+def test_a_hits_id_keeps_all_its_digits(spark):
+    hits = page_records(pages(spark, "core", ['{"results": [{"id": 123456789012345678901234}]}']))
+    assert rows_of(hits, "id", "title") == [("123456789012345678901234", None)]
+
+
 def test_saved_responses_are_read_as_pages(spark, tmp_path):
     saved = tmp_path / "run_date=2025-01-12" / "007.json"
     saved.parent.mkdir()
