@@ -9,11 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from papertrends.plans import keyword_upkeep, loading, maintenance, report, weekly
 from papertrends.queries import catalogue
 from papertrends.session import build_session
-from papertrends.sources.store import Store
+from papertrends.sources.pages import read_responses
+from papertrends.sources.store import PUBLICATION_TABLES, Store
 from papertrends.sources.tables import InputTables
+from papertrends.workspace import qualified
 
 Options = argparse.Namespace
 
+_ALL_TABLES = (*PUBLICATION_TABLES, loading.LANGUAGE_PROFILE)
+
 
 def import_old_store(spark: SparkSession, options: Options) -> None:
     """Create the store and fill it from the stored_* input tables."""
@@ -28,10 +32,14 @@ def run_week(spark: SparkSession, options: Options) -> DataFrame:
 
 
 def catch_up(spark: SparkSession, options: Options) -> None:
-    """Run every week that has landed pages."""
+    """Run every week that has pages which this command hasn't loaded yet."""
     inputs = InputTables(spark, options.input)
-    pages, stop_words = inputs.pages, inputs.stop_words
-    weekly.catch_up(Store(spark, options.store).open(), pages, stop_words)
+    pages = read_responses(spark, options.responses) if options.responses else inputs.pages
+    labelled = inputs.labelled_titles if options.learned else None
+    stop_words = inputs.stop_words
+    store = Store(spark, options.store, _ALL_TABLES).open()
+    delivery = qualified(spark, options.responses or options.input)
+    weekly.resume(store, delivery, pages, stop_words, labelled)
 
 
 def backfill(spark: SparkSession, options: Options) -> None:
@@ -54,7 +62,7 @@ def compact(spark: SparkSession, options: Options) -> None:
 
 def reset(spark: SparkSession, options: Options) -> None:
     """Empty the store and drop its tables, so that it can be built again from nothing."""
-    Store(spark, options.store).drop()
+    Store(spark, options.store, _ALL_TABLES).drop()
 
 
 def list_obsolete(spark: SparkSession, options: Options) -> None:
@@ -91,6 +99,8 @@ def _parser() -> argparse.ArgumentParser:
         "--input": {"required": True, "help": "folder of the input tables"},
         "--store": {"required": True, "help": "location of the store"},
         "--date": {"required": True, "type": date.fromisoformat, "help": "any day of the week"},
+        "--responses": {"help": "folder of saved responses, to read instead of the page tables"},
+        "--learned": {"action": "store_true", "help": "detect languages by labelled_titles"},
         "--to": {"required": True, "help": "new folder for the report"},
         "--output": {"help": "new folder for the result as Parquet, instead of showing its start"},
         "statement": {"help": "a SELECT statement"},
@@ -99,7 +109,7 @@ def _parser() -> argparse.ArgumentParser:
     commands: dict[str, tuple[Callable, list[str]]] = {
         "import": (import_old_store, ["--input", "--store"]),
         "run-week": (run_week, ["--date", "--input", "--store", "--output"]),
-        "catch-up": (catch_up, ["--input", "--store"]),
+        "catch-up": (catch_up, ["--input", "--store", "--responses", "--learned"]),
         "backfill": (backfill, ["--input", "--store"]),
         "delete": (delete, ["--input", "--store"]),
         "compact": (compact, ["--store"]),

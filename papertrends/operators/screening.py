@@ -48,10 +48,14 @@ def requested_works(pages: DataFrame) -> DataFrame:
     return fetched_records(pages).where(_DECLARED_ENGLISH).where(_IN_RUN_WEEK)
 
 
-def page_candidates(pages: DataFrame, stop_words: StopWords, order: Sequence[str]) -> DataFrame:
-    """The requested works with an id and an English title, as candidates for admission."""
-    english = stop_words.vote(requested_works(pages).where("id IS NOT NULL")).where("is_english")
-    return candidates(english.withColumn("seq", F.lit(None).cast("bigint")), F.struct(*order))
+def page_candidates(
+    pages: DataFrame, stop_words: StopWords | None, order: Sequence[str]
+) -> DataFrame:
+    """The requested works with an id, as candidates; given stop words, only the English ones."""
+    works = requested_works(pages).where("id IS NOT NULL")
+    if stop_words:
+        works = stop_words.vote(works).where("is_english")
+    return candidates(works.withColumn("seq", F.lit(None).cast("bigint")), F.struct(*order))
 
 
 def with_sequence(works: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -5,6 +5,7 @@ adds nothing, because each of them now clashes with a stored paper.
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -84,18 +85,29 @@ def load_english(store: Store, works: DataFrame) -> DataFrame:
         return saved
 
 
+def _with_detected_language(
+    store: Store, works: DataFrame, key: str, labelled: DataFrame, staging: Staging
+) -> DataFrame:
+    """The detector is trained only if the store has none, so a retry decides as the first did."""
+    if store.read(LANGUAGE_PROFILE.name).isEmpty():
+        trained = language.train_profiles(labelled, staging)
+        dated = trained.withColumn(LANGUAGE_PROFILE.period, F.current_date())
+        store.commit({LANGUAGE_PROFILE.name: dated})
+    return language.detect(works, key, store.read(LANGUAGE_PROFILE.name), staging)
+
+
 def load_with_detector(store: Store, works: DataFrame, labelled: DataFrame) -> DataFrame:
-    """`load_english` with a learned detector. The store needs the table `LANGUAGE_PROFILE`.
+    """`load_english` with a learned detector, which is kept in the table `LANGUAGE_PROFILE`."""
+    with Staging(store.spark) as staging:
+        return load_english(store, _with_detected_language(store, works, "seq", labelled, staging))
 
-    The detector is trained only if the store has none, so a retry decides as the first try did.
-    """
+
+def load_pages_with_detector(store: Store, pages: DataFrame, labelled: DataFrame) -> None:
+    """`load_pages` with the detector of `load_with_detector` in place of the stop-word vote."""
     with Staging(store.spark) as staging:
-        if store.read(LANGUAGE_PROFILE.name).isEmpty():
-            trained = language.train_profiles(labelled, staging)
-            dated = trained.withColumn(LANGUAGE_PROFILE.period, F.current_date())
-            store.commit({LANGUAGE_PROFILE.name: dated})
-        profiles = store.read(LANGUAGE_PROFILE.name)
-        return load_english(store, language.detect(works, "seq", profiles, staging))
+        works = staging.pin(page_candidates(pages, None, BY_RUN_WEEK))
+        detected = _with_detected_language(store, works, "arrival", labelled, staging)
+        load(store, detected.where("is_english"))
 
 
 def with_batch_date(works: DataFrame) -> DataFrame:
@@ -106,15 +118,20 @@ def with_batch_date(works: DataFrame) -> DataFrame:
 def load_daily_batches(store: Store, works: DataFrame, days_per_commit: int = 1) -> None:
     """Load complete days of staged works, oldest first, going on after the last day recorded.
 
-    The day is recorded in the same change as its rows. Taking several days per commit gives the
-    same store and works off a backlog with fewer scans of it.
+    Clashes are settled once for all pending days, as a work's fate depends only on earlier ones.
+    Each day is then a change of its own, which records the day together with its rows. Taking
+    several days per commit gives the same rows in fewer files.
     """
     pending = with_batch_date(works)
     if last_day := store.progress(_LAST_DAY_LOADED):
         pending = pending.where(f"batch_date > DATE'{last_day}'")
     days = distinct_dates(pending, "batch_date")
-    for start in range(0, len(days), days_per_commit):
-        span = days[start : start + days_per_commit]
-        batch = pending.where(f"batch_date BETWEEN DATE'{span[0]}' AND DATE'{span[-1]}'")
-        in_order = candidates(batch, F.struct("batch_date", "seq"))
-        load(store, in_order, progress={_LAST_DAY_LOADED: str(span[-1])})
+    if not days:
+        return
+    with Staging(store.spark) as staging:
+        in_order = staging.pin(candidates(pending, F.struct("batch_date", "seq"), ["batch_date"]))
+        accepted = admit(in_order, store.read("paper"), staging).accepted
+        by_day = staging.pin(accepted.hint("rebalance", "batch_date"), "batch_date")
+        for span in batched(days, days_per_commit):
+            batch = by_day.where(f"batch_date BETWEEN DATE'{span[0]}' AND DATE'{span[-1]}'")
+            store.commit(rows_of(batch), progress={_LAST_DAY_LOADED: str(span[-1])})

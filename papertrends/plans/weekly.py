@@ -12,21 +12,50 @@ from papertrends.functions.dates import distinct_dates, week_bounds, week_start
 from papertrends.operators.stop_words import StopWords
 from papertrends.operators.unions import stacked
 from papertrends.plans.keyword_upkeep import append_keywords
-from papertrends.plans.loading import load_pages
+from papertrends.plans.loading import load_pages, load_pages_with_detector
 from papertrends.sources.store import Store
 
 
-def catch_up(store: Store, pages: DataFrame, stop_words: StopWords) -> None:
+def catch_up(
+    store: Store, pages: DataFrame, stop_words: StopWords, labelled: DataFrame | None = None
+) -> None:
     """Run the chain for every week that has a page, with the result of doing so oldest first.
 
     All weeks go in one pass. Ordering records by run week settles clashes as weekly runs would, and
     a run only adds papers of its own week, so no later run changes an earlier week's keywords.
+    Given `labelled` titles, a detector learned from them replaces the stop-word vote on language.
     """
     weeks = distinct_dates(pages, week_start("run_date"))
-    load_pages(store, pages, stop_words)
+    if labelled is None:
+        load_pages(store, pages, stop_words)
+    else:
+        load_pages_with_detector(store, pages, labelled)
     append_keywords(store, store.read("paper"), stop_words, weeks)
 
 
+def resume(
+    store: Store,
+    delivery: str,
+    pages: DataFrame,
+    stop_words: StopWords,
+    labelled: DataFrame | None = None,
+) -> None:
+    """`catch_up` on the pages that have landed since the last call that named this `delivery`.
+
+    Page ids rise in landing order, so the store only has to record the last one of each source.
+    """
+    last_pages = dict(pages.groupBy("api_name").max("page_id").collect())
+    is_new, progress = F.lit(False), {}
+    for source, last_page in last_pages.items():
+        job = f"{delivery}/{source}"
+        unseen = F.col("page_id") > int(done) if (done := store.progress(job)) else F.lit(True)
+        is_new |= (F.col("api_name") == source) & unseen & (F.col("page_id") <= last_page)
+        progress[job] = str(last_page)
+    if any(store.progress(job) != position for job, position in progress.items()):
+        catch_up(store, pages.where(is_new), stop_words, labelled)
+        store.commit({}, progress=progress)
+
+
 def run_week(
     logical_date: date | str, location: str, pages: DataFrame, stop_words: StopWords
 ) -> DataFrame:

@@ -1,6 +1,5 @@
 """Queries that load a delivery into a copy of the store and read the outcome back."""
 
-import math
 from contextlib import suppress
 from datetime import date
 
@@ -11,7 +10,8 @@ from papertrends.operators.screening import BY_PAGE
 from papertrends.plans import loading, weekly
 from papertrends.plans.maintenance import PAPER_TABLES
 from papertrends.queries.copies import IS_NEW, copy_of_store, papers_with_child_counts
-from papertrends.sources.store import JOURNAL, KEYWORD, PAPER, Store
+from papertrends.sources.pages import read_responses
+from papertrends.sources.store import AUTHOR, JOURNAL, KEYWORD, PAPER, Store
 from papertrends.sources.tables import InputTables
 
 
@@ -45,6 +45,14 @@ def load_staged_works(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rejected_works(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the staged works; return each one that was refused with the reason why."""
+    inputs = InputTables(spark, data_dir)
+    store = copy_of_store(inputs, "paper", extra=[AUTHOR, JOURNAL])
+    report = loading.load_english(store, inputs.stop_words.vote(inputs.works_to_tokenize))
+    return report.where("NOT accepted").select("seq", "api_name", "api_id", "reason")
+
+
 def load_with_learned_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the staged works that a learned detector finds English; return each work's outcome."""
     inputs = InputTables(spark, data_dir)
@@ -61,6 +69,20 @@ def weekly_chain_catchup(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("keyword").selectExpr(*KEYWORD.columns, f"{IS_NEW} AS is_new")
 
 
+def weekly_chain_learned(
+    spark: SparkSession, data_dir: str, responses: str | None = None
+) -> DataFrame:
+    """Run the weekly chain with a learned language detector; return the papers added.
+
+    It starts from the saved response files in the folder `responses`, or else the page tables.
+    """
+    inputs = InputTables(spark, data_dir)
+    store = copy_of_store(inputs, extra=[loading.LANGUAGE_PROFILE])
+    pages = read_responses(spark, responses) if responses else inputs.pages
+    weekly.catch_up(store, pages, inputs.stop_words, inputs.labelled_titles)
+    return store.read("paper").where(IS_NEW).select(PAPER.columns)
+
+
 def run_one_week(
     spark: SparkSession,
     data_dir: str,
@@ -82,7 +104,7 @@ class JobStopped(Exception):
 
 
 class StoppingStore(Store):
-    """A store whose writer dies during one change, with the children written but not the papers."""
+    """A store whose writer stops in one change, with the children written but not the papers."""
 
     def __init__(self, store: Store, fatal_version: int):
         super().__init__(store.spark, store.location, list(store.tables.values()))
@@ -97,19 +119,18 @@ class StoppingStore(Store):
 def load_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill; returns each daily batch's size and the rows it added to the final store.
 
-    The first run commits the older half of the days and dies between the table writes of the rest.
+    The first run commits day after day, and is stopped between the table writes of the middle one.
     The second run knows only what the store has recorded.
     """
     inputs = InputTables(spark, data_dir)
     works = loading.with_batch_date(inputs.works)
     days = len(distinct_dates(works, "batch_date"))
-    half = max(1, math.ceil(days / 2))
 
     store = copy_of_store(inputs, *PAPER_TABLES)
     with suppress(JobStopped):
-        doomed = StoppingStore(store, fatal_version=store.version + min(days, 2)).open()
-        loading.load_daily_batches(doomed, works, days_per_commit=half)
-    loading.load_daily_batches(store.open(), works, days_per_commit=half)
+        doomed = StoppingStore(store, fatal_version=store.version + days // 2 + 1).open()
+        loading.load_daily_batches(doomed, works)
+    loading.load_daily_batches(store.open(), works)
 
     figures = ["works", "paper_rows", "author_rows", "journal_rows"]
     added = papers_with_child_counts(store, IS_NEW).selectExpr("*", "1 AS paper_rows")

@@ -42,6 +42,27 @@ SELECT a.* REPLACE (a.author_rows + coalesce(k.author_rows, 0) AS author_rows,
 FROM afterwards a LEFT JOIN rows_per_key k USING (api_name, api_id)
 """
 
+REJECTED_WORKS = f"""
+WITH RECURSIVE {WORKS}, {votes("works")},
+kept AS (
+    SELECT works.* FROM works JOIN votes USING (title)
+    WHERE is_english AND published_date IS NOT NULL
+), {admitted("kept")},
+refused AS (
+    SELECT w.*, w.seq IN (SELECT seq FROM kept) AS screened,
+           EXISTS (FROM stored_papers p WHERE p.api_name = w.api_name AND p.api_id = w.api_id)
+               AS key_stored,
+           EXISTS (FROM stored_papers p WHERE p.title = w.title) AS title_stored
+    FROM works w ANTI JOIN accepted USING (seq)
+)
+SELECT seq, api_name, api_id,
+       CASE WHEN api_id IS NULL THEN 'no_id' WHEN published_date IS NULL THEN 'bad_date'
+            WHEN NOT screened THEN 'not_english'
+            WHEN key_stored AND title_stored THEN 'key_and_title'
+            WHEN key_stored THEN 'key' WHEN title_stored THEN 'title' ELSE 'repeat' END AS reason
+FROM refused
+"""
+
 LOAD_RESTART_AFTER_STOP = f"""
 WITH RECURSIVE batched AS (
     SELECT staged_at::DATE AS batch_date, api_name, id AS api_id, title, {OWN_CHILD_COUNTS},

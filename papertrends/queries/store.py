@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from papertrends.operators import inspection
+from papertrends.operators.admission import candidates
 from papertrends.operators.unions import stacked
-from papertrends.plans import keyword_upkeep, maintenance
+from papertrends.plans import keyword_upkeep, loading, maintenance
 from papertrends.plans.maintenance import PAPER_TABLES
 from papertrends.plans.report import register_views
 from papertrends.queries.copies import IS_NEW, copy_of_store, rows_per_key
@@ -15,6 +16,7 @@ from papertrends.schemas import PAPER_KEY
 from papertrends.sources.database import Database, embedded_database
 from papertrends.sources.store import AUTHOR, JOURNAL, KEYWORD, PAPER
 from papertrends.sources.tables import InputTables
+from papertrends.workspace import save_result
 
 
 def create_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +63,7 @@ def replace_week_keywords(
     store = copy_of_store(inputs, "keyword")
     papers = inputs.papers_to_tokenize
     keyword_upkeep.replace_keywords(store, papers, inputs.stop_words, first, last)
+    store.clean_up()
     return store.read("keyword").selectExpr(*KEYWORD.columns, f"{IS_NEW} AS is_new")
 
 
@@ -77,6 +80,7 @@ def cascade_delete_papers(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = InputTables(spark, data_dir)
     store = copy_of_store(inputs, *PAPER_TABLES)
     maintenance.delete_papers(store, inputs.removals)
+    store.clean_up()
     return rows_per_key({table: store.read(table) for table in PAPER_TABLES})
 
 
@@ -85,6 +89,7 @@ def upsert_paper_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = InputTables(spark, data_dir)
     store = copy_of_store(inputs, "paper", extra=[AUTHOR, JOURNAL])
     maintenance.upsert_papers(store, inputs.works)
+    store.clean_up()
     before = inputs.papers.selectExpr(*PAPER_KEY, "array(doi, publisher) AS before")
     action = """
         CASE WHEN before IS NULL THEN 'inserted'
@@ -99,6 +104,7 @@ def repair_legacy_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = InputTables(spark, data_dir)
     store = copy_of_store(inputs, *PAPER_TABLES)
     maintenance.repair_legacy(store)
+    store.clean_up()
     counted = {
         "author": store.read("author").where("name IS NOT NULL"),
         "journal": store.read("journal").where("name IS NOT NULL"),
@@ -119,20 +125,43 @@ def repair_legacy_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the staged works, then merge each month's files; return each table's rows and files."""
+    inputs = InputTables(spark, data_dir)
+    store = copy_of_store(inputs, *PAPER_TABLES)
+    loading.load(store, candidates(inputs.works))
+
+    def sizes(moment: str) -> DataFrame:
+        return stacked(
+            store.read(table).selectExpr(
+                f"'{table}' AS table_name",
+                f"count(*) AS rows_{moment}",
+                f"count(DISTINCT _metadata.file_path) AS files_{moment}",
+            )
+            for table in PAPER_TABLES
+        )
+
+    before = save_result(sizes("before"), "sizes")
+    maintenance.compact(store)
+    store.clean_up()
+    return before.join(sizes("after"), "table_name")
+
+
 def store_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows that break a constraint or show a known defect, as no database checks them."""
     return inspection.audit(InputTables(spark, data_dir).stored())
 
 
 def database_report_views(
-    spark: SparkSession, data_dir: str, database: Database | None = None
+    spark: SparkSession, data_dir: str, database: Database | None = None, replace: bool = False
 ) -> DataFrame:
     """Publish the four tables to a database, register views on it, and profile their columns.
 
-    Without `database`, an embedded one is used, which only a local session can reach.
+    Without `database`, an embedded one is used, which only a local session can reach. Tables that
+    the database holds already are an error unless `replace` is set.
     """
     database = database or embedded_database(spark)
     tables = InputTables(spark, data_dir).stored()
-    database.publish(spark, tables)
+    database.publish(spark, tables, replace)
     register_views({name: database.read(spark, name) for name in tables})
     return inspection.fingerprint_columns({name: spark.table(name) for name in tables})

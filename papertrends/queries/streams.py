@@ -98,6 +98,7 @@ def stream_paper_removals(
     inputs = InputTables(spark, data_dir)
     store = copy_of_store(inputs, *PAPER_TABLES)
     replay(inputs.removals, partial(loads.remove_papers, store), deliveries=deliveries)
+    store.clean_up()
 
     first_requested = F.min("requested_at").cast("date").alias("first_requested")
     requested = inputs.removals.groupBy(*PAPER_KEY).agg(first_requested)

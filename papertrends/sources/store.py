@@ -2,15 +2,16 @@
 
 Parquet can't commit to several tables at once, yet a paper must never be seen without its authors.
 So every change writes its rows to new partitions, numbered by `version`, and then records that
-number in a one-row commit. Readers filter out what was never committed or has been replaced.
+number in a small commit file. Readers filter out what was never committed or has been replaced.
 
-Such obsolete partitions are deleted only by the run that wrote them. Those of earlier runs stay on
-disk, hidden, and `Store.obsolete_folders` lists them. There is one writer at a time.
+Replaced partitions stay on disk for readers of older versions until `Store.clean_up`. Files are
+deleted only by the run that wrote them. Those of earlier runs stay hidden, and
+`Store.obsolete_folders` lists them. There is one writer at a time.
 """
 
 import hashlib
 import json
-import uuid
+from bisect import bisect_left
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
@@ -26,10 +27,6 @@ from papertrends.session import run_together
 
 Periods = Collection[date | None]
 
-_COMMIT = (
-    "version int, abandoned array<int>, floors map<string, map<string, int>>, "
-    "progress map<string, string>"
-)
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -91,8 +88,12 @@ class Partition(NamedTuple):
 
 @dataclass(frozen=True)
 class _Commit:
-    """What counts after a change. `floors` holds the version that last replaced each period."""
+    """What counts after a change. `floors` holds the version that last replaced each period.
+
+    Commits are numbered without gaps, whereas versions skip those of abandoned attempts.
+    """
 
+    number: int = 0
     version: int = 0
     abandoned: Sequence[int] = ()
     floors: Mapping[str, Mapping[str, int]] = field(default_factory=dict)
@@ -106,7 +107,7 @@ class _Commit:
             raised = {str(period or _UNDATED): version for period in periods}
             floors[table] = {**floors.get(table, {}), **raised}
         abandoned = [*self.abandoned, *range(self.version + 1, version)]
-        return _Commit(version, abandoned, floors, {**self.progress, **progress})
+        return _Commit(self.number + 1, version, abandoned, floors, {**self.progress, **progress})
 
     def includes(self, version: int) -> bool:
         return version <= self.version and version not in self.abandoned
@@ -135,7 +136,6 @@ class Store:
         self.tables = {table.name: table for table in tables}
         self.namespace = f"papers_{hashlib.sha256(self.location.encode()).hexdigest()[:16]}"
         self._home = f"{self.location}/papertrends"
-        self._commits = f"{self._home}/commits"
         self._head = _Commit()
 
     def open(self) -> Self:
@@ -158,7 +158,7 @@ class Store:
             )
             if not is_new:
                 sql(f"ALTER TABLE {self._catalog_name(name)} RECOVER PARTITIONS")
-        self._head = self._latest_commit()
+        self._head = self._latest_commit(_Commit())
         return self
 
     def drop(self) -> None:
@@ -174,7 +174,7 @@ class Store:
 
     def exists(self) -> bool:
         """Whether any change has been committed at this location."""
-        return workspace.path_exists(self.spark, self._commits)
+        return self._has_commit(1)
 
     def has_table(self, table: str) -> bool:
         """Whether the catalog lists the table."""
@@ -196,9 +196,12 @@ class Store:
     def read(self, table: str, periods: Periods | None = None) -> DataFrame:
         """A table's committed rows, of the given periods or all, with `version` and layout.
 
-        The frame stays the same through later appends, but not once its rows have been replaced.
+        The frame stays the same through later changes, up to the next `clean_up`. If another writer
+        has replaced rows of the table since `open`, they may be gone, so StaleStoreError is raised.
         """
         layout = self.tables[table]
+        if self._latest_commit(self._head).floors.get(table) != self._head.floors.get(table):
+            raise StaleStoreError(f"{self.location} has changed; open it again.")
         rows = self.spark.table(self._catalog_name(table)).where(self._head.shown_rows(layout))
         return rows if periods is None else rows.where(is_one_of(layout.period, periods))
 
@@ -238,20 +241,35 @@ class Store:
         """Add rows to several tables as one change.
 
         `replaced` names the periods whose earlier rows go, whether or not new ones take their
-        place. `progress` records how far jobs have come, together with the rows they wrote.
+        place. `progress` records how far jobs have come, together with the rows they wrote. A
+        change that fails or is interrupted removes what it has written.
         """
-        successor = f"after-{self.version}"
-        if workspace.matching_names(self.spark, self._commits, f"{successor}-*/part-*"):
+        if self._has_commit(self._head.number + 1):
             raise StaleStoreError(f"{self.location} has changed; open it again.")
         change = self._head.followed_by(self._free_version(), replaced or {}, progress or {})
         writes = [partial(self.write_version, name, rows[name], change.version) for name in rows]
-        run_together(self.spark, writes)
-        record = self.spark.sql("SELECT ?", [json.dumps(asdict(change))])
-        record.write.text(f"{self._commits}/{successor}-{uuid.uuid4().hex}")
+        try:
+            run_together(self.spark, writes)
+        except BaseException:
+            self.roll_back(change.version)
+            raise
+        record = json.dumps(asdict(change))
+        workspace.publish_small_file(self.spark, self._commit_path(change.number), record)
         self._head = change
-        for name in replaced or ():
+
+    def clean_up(self) -> None:
+        """Delete the replaced rows that this run wrote. Frames read before may then miss them."""
+        for name in self.tables.keys() & self._head.floors.keys():
             self._discard(name, self._replaced(name))
 
+    def roll_back(self, version: int) -> None:
+        """Delete what this run wrote under a version that was never committed."""
+        if self._latest_commit(self._head).includes(version):
+            raise StaleStoreError(f"Version {version} of {self.location} is committed.")
+        for name in self.tables:
+            self._discard(name, [part for part in self._listed(name) if part.version == version])
+            workspace.remove_if_own(self.spark, f"{self.folder(name)}/version={version}")
+
     def write_version(self, table: str, rows: DataFrame, version: int) -> None:
         """Write one table's part of a change. It stays hidden until the change is committed."""
         layout, folder = self.tables[table], f"{self.folder(table)}/version={version}"
@@ -295,18 +313,29 @@ class Store:
     def _free_version(self) -> int:
         """The next number without files, after clearing away this run's own broken attempts."""
         version = self.version + 1
-        while workspace.matching_names(self.spark, self._home, f"*/version={version}"):
-            for name in self.tables:
-                leftovers = [part for part in self._listed(name) if part.version == version]
-                self._discard(name, leftovers)
-                workspace.remove_if_own(self.spark, f"{self.folder(name)}/version={version}")
-            if workspace.matching_names(self.spark, self._home, f"*/version={version}"):
+        while self._has_files(version):
+            self.roll_back(version)
+            if self._has_files(version):
                 version += 1
         return version
 
-    def _latest_commit(self) -> _Commit:
-        if not self.exists():
-            return _Commit()
-        reader = self.spark.read.schema(_COMMIT).options(mode="FAILFAST", recursiveFileLookup=True)
-        latest = reader.json(self._commits).orderBy(F.desc("version")).first()
-        return _Commit(**latest.asDict()) if latest else _Commit()
+    def _has_files(self, version: int) -> bool:
+        return bool(workspace.matching_names(self.spark, self._home, f"*/version={version}"))
+
+    def _commit_path(self, number: int) -> str:
+        return f"{self._home}/commits/{number}.json"
+
+    def _has_commit(self, number: int) -> bool:
+        return workspace.path_exists(self.spark, self._commit_path(number))
+
+    def _latest_commit(self, known: _Commit) -> _Commit:
+        """Search by doubling and halving from a known commit on, and read only the last one."""
+        reach = 1
+        while self._has_commit(known.number + reach):
+            reach *= 2
+        later = range(known.number + 1, known.number + reach)
+        latest = known.number + bisect_left(later, True, key=lambda at: not self._has_commit(at))
+        if latest == known.number:
+            return known
+        record = workspace.read_small_file(self.spark, self._commit_path(latest))
+        return _Commit(**json.loads(record))

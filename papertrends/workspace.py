@@ -9,6 +9,7 @@ This is the only module that deletes files, and it deletes only what the running
 import functools
 import tempfile
 import uuid
+from contextlib import closing
 from pathlib import Path
 from typing import Self
 
@@ -67,6 +68,23 @@ def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [found.getPath().getName() for found in file_system.globStatus(hadoop_path) or ()]
 
 
+def read_small_file(spark: SparkSession, path: str) -> str:
+    """The text of a file that holds a few settings, not data."""
+    file_system, hadoop_path = _on_file_system(spark, path)
+    with closing(file_system.open(hadoop_path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def publish_small_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new file under another name and rename it, so that nobody reads a part of it."""
+    file_system, target = _on_file_system(spark, path)
+    draft = target.suffix(f".{uuid.uuid4().hex}")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(bytearray(text.encode()))
+    if file_system.exists(target) or not file_system.rename(draft, target):
+        raise FileExistsError(path)
+
+
 def make_folder(spark: SparkSession, path: str) -> bool:
     """Create a folder unless it exists. Only a folder created here counts as this run's own."""
     file_system, folder = _on_file_system(spark, path)
@@ -117,10 +135,10 @@ class Staging:
         """An unused path that is removed with the staging."""
         return f"{self._folder}/{uuid.uuid4().hex}"
 
-    def pin(self, rows: DataFrame) -> DataFrame:
+    def pin(self, rows: DataFrame, *partitioned_by: str) -> DataFrame:
         """Compute rows once; the returned frame reads them from shared storage."""
         path = self.new_path()
-        rows.write.parquet(path)
+        rows.write.parquet(path, partitionBy=list(partitioned_by) or None)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> Self:

@@ -2,6 +2,7 @@ import json
 from collections import Counter
 from datetime import date
 from pathlib import Path
+from statistics import mean
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,9 +11,10 @@ from papertrends import schemas, workspace
 from papertrends.operators.admission import candidates
 from papertrends.plans import keyword_upkeep, loading, maintenance, weekly
 from papertrends.plans.charts import Charts
-from papertrends.queries import reports
+from papertrends.queries import loads, reports
 from papertrends.queries.loads import JobStopped, StoppingStore
-from papertrends.sources.database import Database, embedded_database
+from papertrends.queries.store import compact_store
+from papertrends.sources.database import Bounds, Database, embedded_database
 from papertrends.sources.store import PUBLICATION_TABLES, StaleStoreError, Store
 from papertrends.sources.tables import InputTables
 from tests import by_hand
@@ -47,6 +49,13 @@ def data_files(location, pattern):
     return {path for path in Path(location).rglob("*.parquet") if pattern in str(path)}
 
 
+class KilledStore(StoppingStore):
+    """Its writer gets no chance to clear away the change in which it dies."""
+
+    def roll_back(self, version):
+        pass
+
+
 JOBS = {
     "load": lambda store, inputs: loading.load(store, candidates(inputs.works)),
     "catch_up": lambda store, inputs: weekly.catch_up(store, inputs.pages, inputs.stop_words),
@@ -79,7 +88,7 @@ def test_a_stopped_load_is_invisible_and_leaves_nothing_after_a_restart(
 
     staged_before = set(shared_folder.glob("staging-*"))
     with pytest.raises(JobStopped):
-        loading.load_daily_batches(StoppingStore(store, fatal_version=3).open(), inputs.works)
+        loading.load_daily_batches(KilledStore(store, fatal_version=3).open(), inputs.works)
     assert set(shared_folder.glob("staging-*")) == staged_before
     assert store.open().version == 2
     assert rows_on_disk(store, "author") > store.read("author").count()
@@ -105,12 +114,55 @@ def start_new_run(monkeypatch):
     return lambda: monkeypatch.setattr(workspace, "_made_in_this_run", set())
 
 
+def test_a_new_run_goes_on_after_the_last_whole_day_and_finds_no_leftovers(
+    store, inputs, tmp_path, tmp_path_factory, start_new_run
+):
+    undisturbed = filled_store(inputs, tmp_path_factory.mktemp("undisturbed"))
+    loading.load_daily_batches(undisturbed, inputs.works, days_per_commit=100)
+    with pytest.raises(JobStopped):
+        loading.load_daily_batches(StoppingStore(store, fatal_version=4).open(), inputs.works)
+    finished = {path: path.stat().st_mtime_ns for path in data_files(tmp_path, "")}
+    assert data_files(tmp_path, "version=3") and not data_files(tmp_path, "version=4")
+
+    start_new_run()
+    restarted = Store(store.spark, tmp_path).open()
+    loading.load_daily_batches(restarted, inputs.works)
+    days = loading.with_batch_date(inputs.works).select("batch_date").distinct().count()
+    assert restarted.version == 1 + days
+    assert contents(restarted) == contents(undisturbed)
+    assert finished == {path: path.stat().st_mtime_ns for path in finished}
+    assert restarted.obsolete_folders() == []
+
+
+def test_an_open_reader_never_sees_a_part_of_the_rows(spark, store, inputs):
+    reader = Store(spark, store.location).open()
+    papers = reader.read("paper")
+    maintenance.delete_papers(store, inputs.removals)
+    assert papers.count() == inputs.papers.count() > store.read("paper").count()
+    store.clean_up()
+    with pytest.raises(StaleStoreError):
+        reader.read("paper")
+    assert reader.read("keyword").count() == inputs.keywords.count()
+    assert reader.open().read("paper").count() == rows_on_disk(store, "paper")
+
+
+def test_opening_reads_only_the_latest_commit(spark, tmp_path, monkeypatch):
+    store = Store(spark, tmp_path).open()
+    for position in range(45):
+        store.commit({}, progress={"job": str(position)})
+    read, paths = workspace.read_small_file, []
+    monkeypatch.setattr(workspace, "read_small_file", lambda s, p: paths.append(p) or read(s, p))
+    assert Store(spark, tmp_path).open().progress("job") == "44"
+    assert len(paths) == 1
+
+
 def test_rows_that_a_later_run_deletes_are_hidden_and_their_folders_listed(
     store, inputs, tmp_path, start_new_run
 ):
     files = data_files(tmp_path, "")
     start_new_run()
     maintenance.delete_papers(store, inputs.removals)
+    store.clean_up()
     keyword_upkeep.append_keywords(store.open(), inputs.papers, inputs.stop_words)
     remaining = inputs.papers.join(inputs.removals, schemas.PAPER_KEY, "left_anti")
     assert_same_rows(store.open().snapshot()["paper"].collect(), remaining.collect())
@@ -125,7 +177,7 @@ def test_a_later_run_steps_over_a_broken_attempt(store, inputs, tmp_path_factory
     undisturbed = filled_store(inputs, tmp_path_factory.mktemp("undisturbed"))
     loading.load(undisturbed, candidates(inputs.works))
     with pytest.raises(JobStopped):
-        loading.load(StoppingStore(store, fatal_version=2).open(), candidates(inputs.works))
+        loading.load(KilledStore(store, fatal_version=2).open(), candidates(inputs.works))
     start_new_run()
     loading.load(store.open(), candidates(inputs.works))
     assert contents(store.open()) == contents(undisturbed)
@@ -148,6 +200,7 @@ def test_a_delete_rewrites_only_the_months_it_touches(store, inputs, tmp_path):
     march = inputs.papers.where("trunc(published_date, 'month') = DATE'2024-03-01'")
     others = data_files(tmp_path, "") - data_files(tmp_path, "month_start=2024-03-01")
     maintenance.delete_papers(store, march)
+    store.clean_up()
     assert march.count() > 0
     assert data_files(tmp_path, "") == others
 
@@ -160,6 +213,12 @@ def test_compaction_keeps_the_rows_in_fewer_partitions(store, inputs):
     assert len(store.partitions("paper")) == len({day for _, day in partitions}) < len(partitions)
 
 
+def test_the_compaction_query_reports_the_same_rows_in_fewer_files(spark, awkward_dir):
+    rows = compact_store(spark, awkward_dir).collect()
+    assert sorted(row.table_name for row in rows) == ["author", "journal", "paper"]
+    assert all(r.rows_after == r.rows_before and 0 < r.files_after < r.files_before for r in rows)
+
+
 def test_charts_from_the_store_equal_those_from_plain_tables(store, inputs):
     loading.load(store, candidates(inputs.works))
     pruned, plain = Charts(store.views()), Charts(store.snapshot())
@@ -261,6 +320,51 @@ def test_a_learned_load_stores_exactly_the_accepted_works_and_keeps_its_detector
     assert not any(row.accepted for row in retry)
 
 
+def test_the_learned_chain_loads_saved_responses_of_both_sources_once(spark, sample_dir, tmp_path):
+    for source, table in ("core", "json_pages"), ("arxiv", "atom_pages"):
+        for page in read_table(sample_dir, table):
+            if page["http_status"] == 200 and page["body"]:
+                folder = tmp_path / source / f"run_date={page['run_date']}"
+                folder.mkdir(parents=True, exist_ok=True)
+                (folder / f"{page['page_id']}.txt").write_bytes(page["body"].encode())
+    added = loads.weekly_chain_learned(spark, sample_dir, str(tmp_path))
+    titles, chain = {row.title for row in added.collect()}, by_hand.Chain(sample_dir)
+    assert {row.api_name for row in added.collect()} == {"core", "arxiv"}
+    leads = {
+        record["title"]: chain.english_lead(record["title"])
+        for record in chain.records("page_id")
+        if by_hand.is_declared_english(record) and by_hand.is_in_week(record)
+        if record["id"] and chain.is_unstored(record)
+    }
+    assert mean(title in titles for title, lead in leads.items() if lead >= 2) >= 0.95
+    assert mean(title in titles for title, lead in leads.items() if lead <= -2) <= 0.05
+
+    location = added.inputFiles()[0].split("/papertrends/paper/")[0]
+    store = Store(spark, location, [*PUBLICATION_TABLES, loading.LANGUAGE_PROFILE]).open()
+    before, inputs = contents(store), InputTables(spark, sample_dir)
+    weekly.catch_up(store, inputs.pages, inputs.stop_words, inputs.labelled_titles)
+    assert contents(store) == before
+
+
+def test_resuming_takes_only_the_pages_that_landed_since(spark, inputs, tmp_path, monkeypatch):
+    taken, store = [], Store(spark, tmp_path).open()
+    monkeypatch.setattr(weekly, "catch_up", lambda _, pages, *rest: taken.append(pages.count()))
+    (middle,) = inputs.json_pages.agg(F.avg("page_id")).first()
+    early = inputs.pages.where(F.col("page_id") < middle)
+    for pages in early, early, inputs.pages:
+        weekly.resume(store, "tables", pages, inputs.stop_words)
+    assert taken == [early.count(), inputs.pages.count() - early.count()]
+
+
+def test_a_foreign_table_is_read_in_parts(spark):
+    database, rows = embedded_database(spark), frame(spark, [(-5,), (3,), (99,), ()], "N int")
+    rows.write.jdbc(database.url, "numbers")
+    for split in {"bounds": Bounds("N", 0, 10)}, {"predicates": ["N < 0", "N >= 0 OR N IS NULL"]}:
+        parts = database.read(spark, "numbers", **split)
+        assert_same_rows(parts.collect(), rows.collect())
+        assert len(set(rows_of(parts, F.spark_partition_id()))) == 2
+
+
 def test_rows_survive_a_database(spark, inputs):
     database, tables = embedded_database(spark), inputs.stored("paper", "keyword")
     tables["paper"] = tables["paper"].union(frame(spark, [("a", "b", "é" * 50_000)], schemas.PAPER))
