@@ -4,6 +4,10 @@ At each level every child draws an exponential waiting time from the row's key a
 at the rate of its weight, and the earliest wins (the straw buckets of Weil, Brandt, Miller and
 Maltzahn, "CRUSH", SC 2006). A draw doesn't depend on a child's siblings, so no row moves between
 two subtrees whose weights both stay the same.
+
+A shard that is planned or broken keeps its weight. Where it would have won, its subtree is delayed
+by the extra wait for the first shard in service. Waiting times have no memory, so the shares stay
+exact, and a shard that enters or leaves service moves no rows but its own.
 """
 
 import json
@@ -26,24 +30,24 @@ CELLS = skew.KEY_BUCKETS
 
 @dataclass(frozen=True)
 class Shard:
-    """A leaf of the tree. It receives rows in proportion to its weight."""
+    """A leaf of the tree. While in service it receives rows in proportion to its weight."""
 
     number: int
     region: str
     rack: str
     weight: float = 1.0
+    in_service: bool = True
 
 
 def regular_tree(count: int, shards_per_rack: int = 2, racks_per_region: int = 2) -> list[Shard]:
     """Shards of equal weight that fill rack after rack, and region after region.
 
-    A further shard that opens a region takes rows only into itself. One that joins a region draws
-    rows into that region, and leaves all rows that stay outside it where they were.
+    The last region is planned in full, so one more shard always takes rows only into itself.
     """
-    racks = [number // shards_per_rack for number in range(count)]
+    per_region = shards_per_rack * racks_per_region
     return [
-        Shard(number, f"region-{rack // racks_per_region}", f"rack-{rack}")
-        for number, rack in enumerate(racks)
+        Shard(at, f"region-{at // per_region}", f"rack-{at // shards_per_rack}", 1.0, at < count)
+        for at in range(math.ceil(count / per_region) * per_region)
     ]
 
 
@@ -56,6 +60,7 @@ def _subtrees(shards: Sequence[Shard], path: tuple = ()) -> list[dict]:
         {
             "path": json.dumps(child),
             "weight": math.fsum(leaf.weight for leaf in leaves),
+            "whole": all(leaf.in_service for leaf in leaves),
             "below": _subtrees(leaves, child) if len(child) < len(LEVELS) else child[-1],
         }
         for child, leaves in sorted(children.items())
@@ -66,26 +71,41 @@ def shard_of(key: Column, shards: Sequence[Shard]) -> Column:
     """The number of a key's shard. All null keys share a shard; a weight of 0 drains one."""
     if len({shard.number for shard in shards}) < len(shards):
         raise ValueError("Shard numbers must be unique.")
-    weights = [shard.weight for shard in shards]
-    if not (any(weights) and all(0 <= weight < math.inf for weight in weights)):
-        raise ValueError("Weights must be finite and not negative, and one must be positive.")
+    if not all(0 <= shard.weight < math.inf for shard in shards):
+        raise ValueError("Weights must be finite and not negative.")
+    if not any(shard.weight and shard.in_service for shard in shards):
+        raise ValueError("No shard can take rows.")
+
+    def draw(node: Column) -> Column:
+        bits = F.shiftrightunsigned(F.xxhash64(key.cast("string"), node.path), 12)
+        return -F.log((bits + 0.5) / 2.0**52) / node.weight
+
+    def waits(nodes: Column, levels_below: int) -> Column:
+        """For each node, the time until a shard in service under it would take the row."""
 
-    def draw(child: Column, place: Column) -> Column:
-        bits = F.shiftrightunsigned(F.xxhash64(key.cast("string"), child.path), 12)
-        wait = -F.log((bits + 0.5) / 2.0**52) / child.weight
-        return F.struct(wait.alias("wait"), place.alias("place"))
+        def delay(node: Column) -> Column:
+            extra = F.lit(math.inf)
+            if levels_below:
+                earliest = F.array_min(F.transform(node.below, draw))
+                extra = F.array_min(waits(node.below, levels_below - 1)) - earliest
+            return F.when(node.whole, 0).otherwise(extra)
 
-    def descend(children: Column) -> Column:
-        return children[F.array_min(F.transform(children, draw)).place].below
+        return F.transform(nodes, lambda node: draw(node) + delay(node))
+
+    def descend(nodes: Column, levels_below: int) -> Column:
+        def below_first(times: Column) -> Column:
+            return nodes[F.array_position(times, F.array_min(times)) - 1].below
+
+        below = bind(waits(nodes, levels_below), below_first)
+        if not levels_below:
+            return below
+        return bind(below, lambda children: descend(children, levels_below - 1))
 
     tree_type = "int"
     for _ in LEVELS:
-        tree_type = f"array<struct<path: string, weight: double, below: {tree_type}>>"
-    tree = _subtrees([shard for shard in shards if shard.weight])
-    node = F.from_json(F.lit(json.dumps(tree)), tree_type)
-    for _ in LEVELS:
-        node = bind(node, descend)
-    return node
+        tree_type = f"array<struct<path string, weight double, whole boolean, below {tree_type}>>"
+    tree = json.dumps(_subtrees([shard for shard in shards if shard.weight]))
+    return descend(F.from_json(F.lit(tree), tree_type), len(LEVELS) - 1)
 
 
 def assign_shards(rows: DataFrame, shards: Sequence[Shard], key: str = "doc_id") -> DataFrame:

@@ -37,6 +37,16 @@ def test_every_document_is_placed_and_growth_only_fills_the_new_shard(spark, tmp
     assert len({(row.doc_id, row.shard) for row in rows}) == len({row.doc_id for row in rows})
 
 
+def test_a_shard_that_enters_service_takes_only_its_share_at_any_count(spark):
+    counts = range(3, 10)
+    placements = moves(spark, *map(regular_tree, counts))
+    for step, count in enumerate(counts[:-1]):
+        moved = Counter(p[step + 1] for p in placements.elements() if p[step] != p[step + 1])
+        assert moved == {count: pytest.approx(40_000 / (count + 1), rel=0.05)}
+        loads = Counter(placement[step] for placement in placements.elements())
+        assert loads == pytest.approx(dict.fromkeys(range(count), 40_000 / count), rel=0.05)
+
+
 def test_a_heavier_shard_draws_rows_only_towards_itself(spark):
     before = regular_tree(16)
     after = [replace(shard, weight=3) if shard.number == 5 else shard for shard in before]
