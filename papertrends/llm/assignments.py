@@ -21,22 +21,27 @@ SENSITIVE_WORDS = {
     **dict.fromkeys(("key", "salt"), 0.5),
 }
 # Last words of names that describe a secret without holding it.
-DESCRIBING_WORDS = frozenset(
-    "count dir endpoint env field file header id label length name path prompt size type url".split()
-)
-FULL_STRENGTH_BITS = 48
+DESCRIBING_WORDS = {
+    *("count", "dir", "endpoint", "env", "field", "file", "header", "id"),
+    *("label", "length", "name", "path", "prompt", "size", "type", "url"),
+}
+# The entropy at which a value counts in full, and the most that plain words are credited with.
+FULL_STRENGTH_BITS = 32
+PLAIN_WORDS_BITS = 19
 
 _TOKEN = re.compile(
     r"""<(?P<tag>[A-Za-z_][\w.-]*+)>(?P<element>[^<>\n]++)</(?P=tag)>
     | (?<!\w)[bfru]?(?P<quote>"{3}|'{3}|`)(?P<block>(?s:.)*?)(?P=quote)
     | (?<![\w\\])[bfru]?(?P<mark>["'])(?P<string>(?:\\.|(?!(?P=mark))[^\\\n])*+)(?P=mark)
+    | ://[^\s/:@]*+:(?P<password>[^\s/@]++)@
     | (?P<comparison>[=!<>]==?|::|://)
-    | (?P<sign>:[ ]*(?:str|bytes|[Ss]tring|&str|Final(?:\[\w+\])?)[ ]*=|:=|=>|[:=])
+    | (?P<sign>:[ ]*(?:str|bytes|[Ss]tring|&str|Final(?:\[\w+\])?)[ ]*=|\][ ]*=(?!=)|:=|=>|[:=])
     | (?P<plus>\+\s*+|[ ]\.[ ])
     | (?P<word>\$\{\w++\}|[\w$][\w$@!%^*/~.-]*+)
     | (?P<other>[^ \t])""",
     re.VERBOSE,
 )
+_QUOTED = ("string", "block")
 _UNQUOTED = re.compile(r"""[^\s,;&"'`()\[\]{}<>]+""")
 _REFERENCE = re.compile(r"\$?\{(\w+)\}|\$(\w+)")
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
@@ -65,13 +70,13 @@ def name_sensitivity(name: str) -> float:
 
 
 def _literal(text: str, start: int, end: int, is_quoted: bool = True) -> _Value:
-    """A literal's bits are its entropy. Placeholders and bare words of prose have none."""
+    """A literal's bits come from its entropy. Placeholders and bare words of prose have none."""
     value = text[start:end]
     is_plain = value.rstrip(".!?").replace(" ", "").isalpha() and value[1:].islower()
     if _PLACEHOLDER.fullmatch(value) or (is_plain and not is_quoted):
         return _Value(0.0, (start, end))
     bits = sum(count * math.log2(len(value) / count) for count in Counter(value).values())
-    return _Value(min(bits, FULL_STRENGTH_BITS * 0.6) if is_plain else bits * 1.5, (start, end))
+    return _Value(min(bits, PLAIN_WORDS_BITS) if is_plain else bits, (start, end))
 
 
 def _plain_name(name: str) -> str:
@@ -81,12 +86,12 @@ def _plain_name(name: str) -> str:
 def _operand(text: str, token: re.Match, known: dict[str, _Value]) -> tuple[_Value | None, int]:
     """The value that starts with a token, unless it is computed, and the offset after it."""
     kind, content = token.lastgroup, token[token.lastgroup]
-    if kind in ("string", "block"):
+    if kind in _QUOTED:
         names = [braced or bare for braced, bare in _REFERENCE.findall(content)]
         if parts := tuple(known[name] for name in names if name in known):
             return _joined(parts), token.end()
         return _literal(text, *token.span(kind)), token.end()
-    if kind != "word" or text.startswith(("(", "["), token.end()):
+    if kind != "word" or text.startswith(("(", "[", "://"), token.end()):
         return None, token.start()
     if content.startswith("${") or _plain_name(content) in known:
         return known.get(_plain_name(content)), token.end()
@@ -100,25 +105,40 @@ def _joined(parts: tuple[_Value, ...]) -> _Value:
     return _Value(min(sum(part.bits for part in parts), FULL_STRENGTH_BITS), parts=parts)
 
 
+def _is_next(kind: str, text: str, at: int) -> re.Match | None:
+    token = _TOKEN.search(text, at)
+    return token if token and token.lastgroup == kind else None
+
+
+def _expression(text: str, at: int, known: dict[str, _Value]) -> tuple[_Value, int]:
+    """The concatenation that starts at an offset, and where its last operand may be read on."""
+    parts = []
+    while operand := _TOKEN.search(text, at):
+        part, end = _operand(text, operand, known)
+        parts += [part] if part else []
+        if not (plus := _is_next("plus", text, end)):
+            at = operand.start() if operand.lastgroup in _QUOTED else end
+            break
+        at = plus.end()
+    return _joined(tuple(parts)), at
+
+
 def _assignments(text: str) -> Iterator[tuple[str, int, _Value]]:
-    """Each assigned name, its offset, and its value with earlier constants filled in."""
+    """Each assigned name, its offset, and its value with earlier constants filled in.
+
+    Quoted text is searched as well, as it may be a connection string or code that prose cites.
+    """
     known: dict[str, _Value] = {}
     at, previous = 0, None
     while token := _TOKEN.search(text, at):
-        at = token.end()
-        if token.lastgroup == "element":
-            yield token["tag"], token.start(), _joined((_literal(text, *token.span("element")),))
-        elif token.lastgroup == "sign" and previous and previous.lastgroup in ("word", "string"):
-            parts = []
-            while operand := _TOKEN.search(text, at):
-                part, at = _operand(text, operand, known)
-                parts += [part] if part else []
-                following = _TOKEN.search(text, at)
-                if not following or following.lastgroup != "plus":
-                    break
-                at = following.end()
+        kind, at = token.lastgroup, token.end()
+        if kind in ("element", "password"):
+            yield token["tag"] or kind, token.start(), _joined((_literal(text, *token.span(kind)),))
+        elif kind in _QUOTED and not _is_next("sign", text, at):
+            at = token.start(kind)
+        elif kind == "sign" and previous and previous.lastgroup in ("word", "string"):
             name = _plain_name(previous[previous.lastgroup])
-            known[name] = _joined(tuple(parts))
+            known[name], at = _expression(text, at, known)
             yield name, previous.start(), known[name]
         previous = token
 
