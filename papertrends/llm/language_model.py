@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from papertrends.llm import maxent
 from papertrends.llm.batches import matrix_rows, record, sliced_udf, slices, unpacked
 from papertrends.llm.corpus import attach, text_digest, whole_text
-from papertrends.llm.maxent import CONTEXTS, LEVELS, Lexicon, coded_tokens
+from papertrends.llm.maxent import CONTEXTS, FACTORS, Lexicon, coded_tokens
 from papertrends.operators.skew import salted_join
 from papertrends.workspace import Staging, save_result
 
@@ -25,7 +25,6 @@ TOKENS_PER_TASK = 3_500_000
 GRADIENT_BLOCKS = 64
 
 _COUNTING_BYTES = 8 << 20
-_SOFTMAX_BYTES = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -34,7 +33,7 @@ class Training:
 
     classes: the number of classes, and of members in each.
     hash_bits: each kind of feature has 2 ** hash_bits rows of weights for each factor.
-    frequent_tokens: how many tokens have their counts broadcast.
+    frequent_tokens: how many tokens at most have their counts broadcast.
     steps: the corpus is dealt into so many parts, each giving one update; every text is used once.
     prior: the precision of the Gaussian prior on a weight, which acts like so many observations.
     """
@@ -68,6 +67,23 @@ def _token_counts(texts: DataFrame) -> DataFrame:
     return counted.groupBy("token").agg(F.sum("count").alias("count"))
 
 
+def _count_summary(counts: DataFrame, most: int) -> tuple[int, int, int]:
+    """The number of tokens, that of different ones, and a count that `most` of them reach at most.
+
+    They are read off a histogram with eight bins for each doubling of the count.
+    """
+    histogram = counts.groupBy(F.floor(8 * F.log2("count"))).agg(
+        F.sum("count").alias("tokens"), F.count("*").alias("size"), F.max("count").alias("top")
+    )
+    bins = histogram.collect()
+    distinct, floor = 0, 1
+    for found in sorted(bins, reverse=True):
+        distinct += found.size
+        if distinct > most:
+            floor = max(floor, found.top + 1)
+    return sum(found.tokens for found in bins), distinct, floor
+
+
 def _feature_counts(texts: DataFrame, lexicon: Broadcast, weights: Broadcast) -> np.ndarray:
     """Observed and expected counts, each in the shape of the weights.
 
@@ -79,7 +95,7 @@ def _feature_counts(texts: DataFrame, lexicon: Broadcast, weights: Broadcast) ->
     def accumulate(batches):
         known, sums = Lexicon(**lexicon.value), np.zeros(shape)
         for batch in batches:
-            for codes, hashes in map(coded_tokens, slices(batch["text"], _SOFTMAX_BYTES)):
+            for codes, hashes in map(coded_tokens, slices(batch["text"])):
                 tokens = codes.with_values(hashes[codes.values])
                 outputs = known.look_up(hashes)[1][codes.values]
                 maxent.add_feature_counts(sums, weights.value, known.masses, tokens, outputs)
@@ -110,13 +126,13 @@ def train_language_model(documents: DataFrame, training: Training = Training())
     context = documents.sparkSession.sparkContext
     texts = documents.select(whole_text().alias("text"))
     counts = save_result(_token_counts(texts), "token-counts")
-    total, distinct = counts.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
-    frequent = counts.orderBy(F.desc("count"), "token").limit(training.frequent_tokens).toArrow()
+    total, distinct, floor = _count_summary(counts, training.frequent_tokens)
+    frequent = counts.where(F.col("count") >= floor).toArrow()
     columns = (column.to_numpy() for column in frequent.columns)
     lexicon = Lexicon.build(*columns, total + distinct + 1, training.classes)
     shared_lexicon = context.broadcast(vars(lexicon))
 
-    shape = LEVELS, len(CONTEXTS), 1 << training.hash_bits, training.classes
+    shape = FACTORS, len(CONTEXTS), 1 << training.hash_bits, training.classes
     weights, precision = np.zeros(shape, np.float32), np.full(shape, training.prior, np.float32)
     tasks = max(math.ceil(total / training.steps / TOKENS_PER_TASK), 1)
     for step in range(training.steps):
@@ -148,7 +164,7 @@ def _scored_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
         )
 
     fields = "n_tokens long, log_counts double, gain double, rare array<long>"
-    scores = sliced_udf(score, fields, _SOFTMAX_BYTES)(whole_text())
+    scores = sliced_udf(score, fields)(whole_text())
     scored = documents.select(text_digest(), scores.alias("scores"))
     return scored.select("digest", "scores.*", F.monotonically_increasing_id().alias("row"))
 

@@ -22,8 +22,9 @@ from papertrends.llm.words import GOLDEN_RATIO, coded_words
 
 # How far back the tokens of each feature lie: the bigram, the trigram and two skips.
 CONTEXTS = ((1,), (1, 2), (2,), (3,))
-LEVELS = 2
+FACTORS = 2
 END_OF_TEXT = 1
+BATCH_TOKENS = 1 << 14
 
 
 def coded_tokens(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
@@ -74,44 +75,68 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class _Softmax:
-    """One factor on a batch: each token's active weight rows, its target and the distribution."""
+    """One factor on a batch of tokens. `odds / totals` is the distribution of each one's choice.
 
-    rows: list[np.ndarray]
+    The odds are the unigram probabilities times exp(logit), so zero weights give the unigram model.
+    """
+
+    active_rows: list[np.ndarray]
     targets: np.ndarray
+    target_logits: np.ndarray
     odds: np.ndarray
     totals: np.ndarray
-    target_logits: np.ndarray
 
 
-def _softmaxes(
+def _softmax(
+    tables: np.ndarray,
+    masses: np.ndarray,
+    contexts: np.ndarray,
+    given: np.ndarray,
+    targets: np.ndarray,
+) -> _Softmax:
+    """The choice of `targets` within the rows `given` of `masses`, by one table per context."""
+    _, table_size, width = tables.shape
+    features = (contexts + given.view(np.uint64)) * GOLDEN_RATIO
+    active_rows = list((features >> (65 - table_size.bit_length())).view(np.int64))
+    odds = tables[0].take(active_rows[0], axis=0)
+    for table, rows in zip(tables[1:], active_rows[1:]):
+        odds += table.take(rows, axis=0)
+    target_logits = odds.ravel()[np.arange(len(targets)) * width + targets]
+    np.exp(odds, out=odds)
+    priors = masses / np.maximum(masses.sum(axis=1, keepdims=True), 1)
+    odds *= priors.astype(np.float32).take(given, axis=0)
+    return _Softmax(active_rows, targets, target_logits, odds, np.einsum("ij->i", odds))
+
+
+def _factors(
     weights: np.ndarray, masses: np.ndarray, tokens: Ragged, outputs: np.ndarray
-) -> Iterator[_Softmax]:
-    """Both factors. `weights` is indexed by level, context, hashed feature, and class or member."""
-    _, _, table_size, width = weights.shape
+) -> Iterator[tuple[_Softmax, _Softmax]]:
+    """The choice of the class and of the member, for `BATCH_TOKENS` tokens at a time.
+
+    `weights` is indexed by factor, context, hashed feature, and class or member.
+    """
     positions, hashes = tokens.positions, tokens.values.view(np.uint64)
     back = {far: np.roll(hashes, far) * (positions >= far) for far in set().union(*CONTEXTS)}
-    contexts = [sum(back[far] * np.uint64(2 * far + 1) for far in one) for one in CONTEXTS]
-    classes, members = np.divmod(outputs, width)
-    factors = (np.zeros_like(classes), classes, masses.sum(axis=1)[None]), (classes, members, masses)
-    for tables, (given, targets, mass) in zip(weights, factors):
-        shift = 65 - table_size.bit_length()
-        rows = [((one + given.view(np.uint64)) * GOLDEN_RATIO >> shift).view(int) for one in contexts]
-        odds = tables[0].take(rows[0], axis=0)
-        for table, active in zip(tables[1:], rows[1:]):
-            odds += table.take(active, axis=0)
-        target_logits = odds.ravel()[np.arange(len(targets)) * width + targets]
-        np.exp(odds, out=odds)
-        priors = mass / np.maximum(mass.sum(axis=1, keepdims=True), 1)
-        odds *= priors.astype(np.float32).take(given, axis=0)
-        yield _Softmax(rows, targets, odds, odds @ np.ones(width, np.float32), target_logits)
+    contexts = np.array([sum(back[far] * (2 * far + 1) for far in one) for one in CONTEXTS])
+    class_masses = masses.sum(axis=1)[None]
+    for start in range(0, len(outputs), BATCH_TOKENS):
+        batch = slice(start, start + BATCH_TOKENS)
+        classes, members = np.divmod(outputs[batch], len(masses))
+        yield (
+            _softmax(weights[0], class_masses, contexts[:, batch], np.zeros_like(classes), classes),
+            _softmax(weights[1], masses, contexts[:, batch], classes, members),
+        )
 
 
 def context_gains(
     weights: np.ndarray, masses: np.ndarray, tokens: Ragged, outputs: np.ndarray
 ) -> np.ndarray:
     """For each token, the log10 of its probability in context over its add-one unigram one."""
-    factors = _softmaxes(weights, masses, tokens, outputs)
-    return sum(one.target_logits - np.log(one.totals, dtype=float) for one in factors) / np.log(10)
+    gains = [
+        sum(factor.target_logits - np.log(factor.totals, dtype=float) for factor in factors)
+        for factors in _factors(weights, masses, tokens, outputs)
+    ]
+    return np.concatenate(gains) / np.log(10)
 
 
 def add_feature_counts(
@@ -119,13 +144,13 @@ def add_feature_counts(
 ) -> None:
     """Add each weight's observed and expected count; their difference is the gradient.
 
-    `sums` is indexed by level, context, observed or expected, class or member, and hashed feature.
+    `sums` is indexed by factor, context, observed or expected, class or member, and hashed feature.
     """
-    _, _, table_size, width = weights.shape
-    for tables, factor in zip(sums, _softmaxes(weights, masses, tokens, outputs)):
-        for (observed, _), active in zip(tables, factor.rows):
-            np.add.at(observed.ravel(), factor.targets * table_size + active, 1.0)
-        for column, odds in enumerate(np.ascontiguousarray(factor.odds.T)):
-            probabilities = np.divide(odds, factor.totals, dtype=float)
-            for (_, expected), active in zip(tables, factor.rows):
-                np.add.at(expected[column], active, probabilities)
+    table_size = sums.shape[-1]
+    for factors in _factors(weights, masses, tokens, outputs):
+        for tables, factor in zip(sums, factors):
+            probabilities = np.divide(factor.odds.T, factor.totals, dtype=float, order="C")
+            for (observed, expected), rows in zip(tables, factor.active_rows):
+                np.add.at(observed.ravel(), factor.targets * table_size + rows, 1.0)
+                for of_choice, probability in zip(expected, probabilities):
+                    of_choice += np.bincount(rows, probability, table_size)
