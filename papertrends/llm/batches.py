@@ -1,4 +1,4 @@
-"""Runs numpy code inside Spark tasks, on bounded slices of texts or on one small group at a time."""
+"""Runs numpy code inside Spark tasks, on bounded slices of texts or one small group at a time."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass

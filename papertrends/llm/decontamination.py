@@ -160,7 +160,8 @@ def mark_contamination(
     marks words but isn't listed. An empty benchmark marks nothing.
     """
     marked = attach(documents, _contaminated_texts(documents, benchmark, window_words))
-    marked = marked.withColumns({name: F.coalesce(name, F.array()) for name in ("spans", "item_ids")})
+    for name in "spans", "item_ids":
+        marked = marked.withColumn(name, F.coalesce(name, F.array()))
     n_hit = F.aggregate("spans", F.lit(0), lambda total, span: total + span.end - span.start)
     n_words = F.regexp_count(whole_text(), F.lit(WORD))
     return marked.withColumns({"n_words": n_words.cast("long"), "n_hit": n_hit.cast("long")})

@@ -60,7 +60,8 @@ def _tight_groups(pivots: DataFrame, nodes: DataFrame, min_cosine: float) -> Dat
     """The nodes within half the linking angle of their pivot. Any two of a group are linked."""
 
     def cosines(ones: pa.Array, others: pa.Array) -> pa.Array:
-        pairs = map(_rescaled, zip(*(side.to_numpy(zero_copy_only=False) for side in (ones, others))))
+        sides = (side.to_numpy(zero_copy_only=False) for side in (ones, others))
+        pairs = map(_rescaled, zip(*sides))
         return pa.array([a @ b / math.sqrt((a @ a) * (b @ b)) for a, b in pairs], pa.float64())
 
     centres = nodes.selectExpr("node AS pivot", "embedding AS centre")
@@ -86,6 +87,25 @@ def _links_in_tile(tile: Tile, min_cosine: float) -> Iterator[tuple[int, int, in
         yield from zip(nodes[found].tolist(), nodes[roots[found]].tolist(), links[found].tolist())
 
 
+def _link_summaries(
+    nodes: DataFrame, groups: DataFrame, found: DataFrame, staging: Staging
+) -> DataFrame:
+    """Per distinct vector, its links inside its group plus those `found`, and its component."""
+    grouped = staging.pin(
+        nodes.join(groups, "node", "left").selectExpr(
+            "node", "digest", "first_id", "copies", "coalesce(group, node) AS group"
+        )
+    )
+    inside = grouped.groupBy("group").agg((F.sum("copies") - 1).alias("inside"))
+    outside = found.groupBy("node").agg(F.sum("links").alias("outside"))
+    edges = found.select("node", "root").union(groups).toDF("a", "b").distinct()
+    labelled = least_linked(grouped, edges, F.col("first_id"), staging)
+    by_group = SaltedJoin(grouped, ["group"], ["node"])
+    return by_group.join(labelled.join(outside, "node", "left"), inside).selectExpr(
+        "digest", "inside + coalesce(outside, 0) AS n_links", "least AS component_id"
+    )
+
+
 def link_embeddings(
     embeddings: DataFrame, min_cosine: float = MIN_COSINE, hashing: CrossPolytope = CrossPolytope()
 ) -> DataFrame:
@@ -111,17 +131,7 @@ def link_embeddings(
                 "node long, root long, links long",
             )
         )
-        grouped = nodes.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
-        grouped = staging.pin(grouped.select("node", "digest", "first_id", "copies", "group"))
-        inside = grouped.groupBy("group").agg((F.sum("copies") - 1).alias("inside"))
-        outside = found.groupBy("node").agg(F.sum("links").alias("outside"))
-        edges = found.select("node", "root").union(groups).toDF("a", "b").distinct()
-        labelled = least_linked(grouped, edges, F.col("first_id"), staging).join(outside, "node", "left")
-        counted = SaltedJoin(grouped, ["group"], ["node"]).join(labelled, inside)
-        results = counted.selectExpr(
-            "digest", "inside + coalesce(outside, 0) AS n_links", "least AS component_id"
-        )
-        results = save_result(results, "embedding-links")
+        results = save_result(_link_summaries(nodes, groups, found, staging), "embedding-links")
     return (
         attach(embeddings, results, digest=_vector_digest())
         .withColumn("n_links", F.coalesce("n_links", F.lit(0)))

@@ -41,14 +41,10 @@ def band_width(min_similarity: float) -> int:
 def _densified(registers: np.ndarray) -> np.ndarray:
     """Each empty register copies the first filled one in a fixed random order of its own."""
     orders = np.argsort(scrambled(np.arange(REGISTERS**2)).reshape(REGISTERS, -1))
-    dense = registers.copy()
-    rows, empty = np.nonzero((registers == 0) & registers.any(axis=1, keepdims=True))
-    for lenders in orders.T:
-        if not len(rows):
-            break
-        dense[rows, empty] = borrowed = registers[rows, lenders[empty]]
-        rows, empty = rows[borrowed == 0], empty[borrowed == 0]
-    return dense
+    turns = np.argsort(orders).T.astype(np.uint8, order="C")
+    first_turns = [turns[row != 0].min(axis=0, initial=REGISTERS - 1) for row in registers]
+    borrowed = np.take_along_axis(registers, orders[np.arange(REGISTERS), first_turns], axis=1)
+    return np.where(registers != 0, registers, borrowed)
 
 
 def band_keys(registers: np.ndarray, width: int) -> np.ndarray:

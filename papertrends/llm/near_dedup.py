@@ -155,7 +155,10 @@ def _grouped_texts(documents: DataFrame, similarity: Similarity) -> DataFrame:
         )
         rank = F.struct(F.col("first_id").isNull().alias("unnamed"), "first_id", "digest")
         texts = least_linked(nodes, links.union(groups), rank, staging).selectExpr(
-            "digest", "n_shingles", "least.first_id AS component_id", "least.digest = digest AS leads"
+            "digest",
+            "n_shingles",
+            "least.first_id AS component_id",
+            "least.digest = digest AS leads",
         )
         return save_result(texts, "near-duplicates")
 

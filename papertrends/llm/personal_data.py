@@ -116,7 +116,8 @@ def _mentions(texts: DataFrame, context: int) -> DataFrame:
         return F.struct(F.xxhash64(one.kind, value).alias("entity"), _terms(near).alias("terms"))
 
     def whole_terms(side: Column, cut_term: str) -> Column:
-        return F.when(F.length(side) > context, F.regexp_replace(side, cut_term, "")).otherwise(side)
+        is_cut = F.length(side) > context
+        return F.when(is_cut, F.regexp_replace(side, cut_term, "")).otherwise(side)
 
     mentions = bind(
         fixed_width(F.col("text")),

@@ -58,7 +58,7 @@ class Encoder:
     def __call__(self, texts: pa.Array) -> pa.Array:
         texts = pc.replace_substring(texts, SPACE_MARK, " ")
         if self._adds_prefix:
-            texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
+            texts = pc.binary_join_element_wise(pc.if_else(pc.equal(texts, ""), "", " "), texts, "")
         data = Ragged.of_bytes(texts)
         if not len(data.values):
             return data.with_values(np.empty(0, np.int32)).to_lists()

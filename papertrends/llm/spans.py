@@ -92,8 +92,8 @@ def replaced(text: Column, spans: Column, replacement: Callable[[Column], Column
         return F.concat(F.array_join(parts, ""), rest)
 
     def replace(found: Column) -> Column:
-        reach = running(F.array_prepend(found["end"], 0), F.greatest)
-        known = F.struct(fixed_width(text).alias("wide"), found.alias("spans"), reach.alias("reach"))
+        reach = running(F.array_prepend(found["end"], 0), F.greatest).alias("reach")
+        known = F.struct(fixed_width(text).alias("wide"), found.alias("spans"), reach)
         return F.when(F.size(found) > 0, bind(known, rebuild)).otherwise(text)
 
     return bind(spans, replace)

@@ -244,7 +244,9 @@ def remove_repeated_passages(documents: DataFrame, matching: Matching = Matching
         return digest_of(F.concat_ws(":", F.col("doc_id").cast("long"), checksum)).alias("digest")
 
     def in_code_points(words: Column) -> Column:
-        return F.transform(cuts, lambda cut: words[cut.start].withField("end", words[cut.end - 1].end))
+        return F.transform(
+            cuts, lambda cut: words[cut.start].withField("end", words[cut.end - 1].end)
+        )
 
     per_text = _passages(documents, matching).groupBy(digest(F.col("checksum")))
     per_text = per_text.agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias(cuts))

@@ -23,7 +23,7 @@ ODD_DOCUMENTS = [
     (9005, "with two texts"),
     (None, "no id at all"),
     (None, None),
-    (9006, "Ünï 😀 ΟΔΟΣ \x00 ﻿x"),
+    (9006, "Ünï 😀 ΟΔΟΣ \x00 \ufeffx"),
 ]
 WORKING_NAMES = ("digest", "node", "count", "start", "words", "_salt", "with.dot")
 

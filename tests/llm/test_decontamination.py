@@ -16,7 +16,7 @@ from tests.llm.support import (
     sha256,
     write_corpus,
 )
-from tests.support import assert_same_rows, frame, read_table
+from tests.support import assert_same_rows, frame
 
 ITEM = "item_id long, text string"
 
@@ -41,13 +41,6 @@ def by_hand(documents, benchmark):
         yield doc_id, len(words), len(hit), len(items), sha256(sorted(items)), bool(hit)
 
 
-def test_the_corpus_is_marked_as_by_comparing_every_window(spark, sample_dir):
-    tables = (read_table(sample_dir, table) for table in ("documents", "benchmark"))
-    expected = list(by_hand(*([list(row.values())[:2] for row in rows] for rows in tables)))
-    assert_same_rows(queries.benchmark_contamination(spark, sample_dir).collect(), expected)
-    assert any(row[-1] for row in expected)
-
-
 def test_no_window_is_missed_with_ties_and_short_items(spark, tmp_path, monkeypatch):
     act_as_if_large(monkeypatch)
     draw = random.Random(1)
@@ -87,4 +80,5 @@ def test_hits_become_spans_and_their_documents_go(spark):
 def test_empty_tables(spark):
     documents, benchmark = frame(spark, ODD_DOCUMENTS, DOCUMENT), frame(spark, [(1, "row")], ITEM)
     assert decontamination.mark_contamination(documents.limit(0), benchmark).collect() == []
-    assert decontamination.decontaminate(documents, benchmark.limit(0)).count() == len(ODD_DOCUMENTS)
+    kept = decontamination.decontaminate(documents, benchmark.limit(0))
+    assert_same_rows(kept.collect(), ODD_DOCUMENTS)

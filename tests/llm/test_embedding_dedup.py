@@ -47,11 +47,11 @@ def test_links_and_components_are_those_of_comparing_all_pairs(spark, tmp_path,
     monkeypatch.setattr(buckets, "BLOCK_LOAD", 24)
     draw = np.random.default_rng(2)
     spreads = [[0.02] * 150 + [0.25] * 30, [0.2] * 90, *[[0.22] * 3] * 30]
-    clouds = [draw.normal(size=24) + draw.normal(0, spread, (24, len(spread))).T for spread in spreads]
+    clouds = [draw.normal(size=24) + draw.normal(0, each, (24, len(each))).T for each in spreads]
     angles = np.arange(12) * 0.25
     arc = np.pad(np.column_stack([np.cos(angles), np.sin(angles)]), ((0, 0), (0, 22)))
-    vectors = np.concatenate([*clouds, arc, 4 * arc[:3], clouds[0][:5], clouds[1][:1].repeat(40, 0)])
-    vectors = draw.permutation(vectors).astype(np.float32)
+    copies = 4 * arc[:3], clouds[0][:5], clouds[1][:1].repeat(40, 0)
+    vectors = draw.permutation(np.concatenate([*clouds, arc, *copies])).astype(np.float32)
     folder = write_corpus(tmp_path, embeddings=list(enumerate(vectors.tolist())))
     assert_same_rows(queries.embedding_duplicates(spark, folder).collect(), by_hand(vectors))
 
@@ -59,9 +59,10 @@ def test_links_and_components_are_those_of_comparing_all_pairs(spark, tmp_path,
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     usable = [(20, [1.0, 0.0]), (20, [1.0, 0.0]), (21, [1e300, 1e298]), (None, [1e-300, 0.0])]
-    other_lengths = [(22, [1.0]), (23, [20.0, 0, 0, 0, 0]), (24, [19.0, 5, 3, 2, 1]), (25, [1.0] * 999)]
-    given = [*enumerate(unusable), *usable, *other_lengths]
-    rows = embedding_dedup.link_embeddings(cluttered(spark, given, "kept", schema=EMBEDDING)).collect()
+    at_the_threshold = [(23, [20.0, 0, 0, 0, 0]), (24, [19.0, 5, 3, 2, 1])]
+    given = [*enumerate(unusable), *usable, (22, [1.0]), *at_the_threshold, (25, [1.0] * 999)]
+    embeddings = cluttered(spark, given, "kept", schema=EMBEDDING)
+    rows = embedding_dedup.link_embeddings(embeddings).collect()
     assert_clutter_kept(rows)
     expected = [(at, 0, at, True) for at in (*range(len(unusable)), 22, 25)]
     expected += [(vec_id, 3, 20, vec_id == 20) for vec_id, _ in usable]

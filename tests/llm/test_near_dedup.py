@@ -72,9 +72,11 @@ def test_a_crowd_of_near_copies_is_settled_without_any_tile(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "_candidates_in_tile", fail)
     text = Writer(2).text(200)
     crowd = [(at, f"{text} copy{at}") for at in range(2_000)]
-    rows = near_dedup.mark_near_duplicates(cluttered(spark, crowd + ODD_DOCUMENTS, "kept")).collect()
+    documents = cluttered(spark, crowd + ODD_DOCUMENTS, "kept")
+    rows = near_dedup.mark_near_duplicates(documents).collect()
     assert_clutter_kept(rows)
-    expected = [(at, 0, at == 0) for at, _ in crowd] + [(at, at, bool(at)) for at, _ in ODD_DOCUMENTS]
+    expected = [(at, 0, at == 0) for at, _ in crowd]
+    expected += [(at, at, bool(at)) for at, _ in ODD_DOCUMENTS]
     assert_same_rows([(row.doc_id, row.component_id, row.kept) for row in rows], expected)
 
 

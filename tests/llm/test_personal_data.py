@@ -51,8 +51,8 @@ def test_identifiers_are_those_of_plain_patterns(spark, tmp_path):
     texts += ["a@b.c_d@e.f", " ".join(f"😀u{at}@x.org" for at in range(3_000))]
     documents = [*enumerate(texts), *ODD_DOCUMENTS]
     long_runs = [(-1, "a" * 300_000 + "@"), (-2, "1 " * 100_000), (-3, "7" * 200_000)]
-    found = queries.personal_data_spans(spark, write_corpus(tmp_path, documents=documents + long_runs))
-    rows = found.collect()
+    folder = write_corpus(tmp_path, documents=documents + long_runs)
+    rows = queries.personal_data_spans(spark, folder).collect()
     expected = [span_report(doc_id, by_hand(text), list(RULES)) for doc_id, text in documents]
     expected += [span_report(doc_id, [], list(RULES)) for doc_id, _ in long_runs]
     assert_same_rows([row[:-1] for row in rows], expected)
@@ -66,7 +66,7 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed(spark, monkeypat
     crowd = [(at, "write to the harbour office at the Quay") for at in range(100, 140)]
     revealing = [
         (1, "write to Zyxley Harwick at zh@mail.example" + " the office" * 20 + " ZYXLEY"),
-        (2, "﻿Harwick Zyxley: ZH@mail.example, the Quay"),
+        (2, "\ufeffHarwick Zyxley: ZH@mail.example, the Quay"),
         (3, "Onceler at once@mail.example"),
         (3, "Onceler at once@mail.example"),
         (4, "+4111 1111 1117"),
@@ -76,7 +76,7 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed(spark, monkeypat
     assert_clutter_kept(rows)
     expected = [
         (1, "write to [REMOVED] Har* at [EMAIL]" + " the office" * 20 + " [REMOVED]"),
-        (2, "﻿Har* [REMOVED]: [EMAIL], the Quay"),
+        (2, "\ufeffHar* [REMOVED]: [EMAIL], the Quay"),
         (3, "Onceler at [EMAIL]"),
         (3, "Onceler at [EMAIL]"),
         (4, "[PHONE]"),

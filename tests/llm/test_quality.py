@@ -84,7 +84,9 @@ def test_odd_documents_and_labels(spark):
     assert all(row.score == "mine" for row in kept)
 
 
-@pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([(9004, 1)], 2 / 3), ([(9002, 0)], 1 / 3)])
+@pytest.mark.parametrize(
+    ("labels", "score"), [([], 0.5), ([(9004, 1)], 2 / 3), ([(9002, 0)], 1 / 3)]
+)
 def test_without_both_classes_every_text_gets_the_smoothed_share(spark, labels, score):
     documents = cluttered(spark, ODD_DOCUMENTS)
     model = quality.train_quality_model(documents, frame(spark, labels, LABEL))

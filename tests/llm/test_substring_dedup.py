@@ -54,7 +54,8 @@ def test_wavefronts_give_the_edit_distance(one, other):
 def test_exact_and_edited_passages_are_found_to_the_word(spark, tmp_path):
     writer = Writer(1)
     passage, book = writer.words(120), writer.words(30_000)
-    edited = [*passage[:25], "swapped", *passage[26:60], "put", "in", *passage[60:90], *passage[91:]]
+    edited = [*passage[:25], "swapped", *passage[26:60], "put", "in", *passage[60:]]
+    del edited[92]
     texts = {
         1: [*writer.words(7), *passage, *writer.words(30)],
         2: [*writer.words(40), *map(str.upper, passage)],
@@ -84,7 +85,8 @@ def test_no_exact_repeat_is_lost_among_frequent_phrases(spark, monkeypatch):
     texts = [" ".join(writer.choices([*phrases, writer.text(2)], k=10)) for _ in range(120)]
     words, matching = list(map(words_of, texts)), Matching(min_words=size, seed_words=4)
     covered = defaultdict(set)
-    for row in substring_dedup.repeated_passages(cluttered(spark, enumerate(texts)), matching).collect():
+    documents = cluttered(spark, enumerate(texts))
+    for row in substring_dedup.repeated_passages(documents, matching).collect():
         passage = words[row.doc_id][row.start : row.end]
         source = words[row.source_id][row.source_start : row.source_end]
         assert row.source_id < row.doc_id and len(passage) >= size
