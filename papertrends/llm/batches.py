@@ -7,11 +7,13 @@ from itertools import batched, groupby, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
 SLICE_SIZE = 1 << 20
 ROWS_PER_BATCH = 4_096
 
@@ -111,6 +113,42 @@ def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[pa.Array]:
         yield values[start:end]
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Spark's default batch of 64 MB is held several times over, in the JVM and in the worker.
+
+    A limit that the session has been given stays.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
+def _then_release(results: Iterable) -> Iterator:
+    """Workers outlive their task, so they hand freed memory back to the system when it ends."""
+    yield from results
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def map_batches(
+    rows: DataFrame, function: Callable[[Iterator], Iterable[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """`mapInArrow` in little memory."""
+    _limit_batches(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: _then_release(function(batches)), schema)
+
+
+def batch_udf(
+    function: Callable[[Iterator[pa.Array]], Iterable[pa.Array]], result_type: str
+) -> Callable[[Column], Column]:
+    """An Arrow function over all of a task's batches of one column, in little memory."""
+
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _then_release(function(batches))
+
+    _limit_batches(SparkSession.active())
+    return F.arrow_udf(apply, result_type)
+
+
 def sliced_udf(
     function: Callable[[pa.Array], pa.Array], result_type: str, size: int = SLICE_SIZE
 ) -> Callable[[Column], Column]:
@@ -120,7 +158,7 @@ def sliced_udf(
         for batch in batches:
             yield from map(function, slices(batch, size))
 
-    return F.arrow_udf(apply, result_type)
+    return batch_udf(apply, result_type)
 
 
 def _sorted_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[Group]:
@@ -158,4 +196,4 @@ def per_group(
         results = (row for group in _sorted_groups(batches, keys) for row in function(group))
         return _as_batches(results, arrow_schema)
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(apply, schema)
+    return map_batches(rows.repartition(*keys).sortWithinPartitions(*keys), apply, schema)

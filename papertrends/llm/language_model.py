@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from papertrends.llm import maxent
-from papertrends.llm.batches import matrix_rows, record, sliced_udf, slices, unpacked
+from papertrends.llm.batches import map_batches, matrix_rows, record, sliced_udf, slices, unpacked
 from papertrends.llm.corpus import attach, text_digest, whole_text
 from papertrends.llm.maxent import CONTEXTS, FACTORS, Lexicon, coded_tokens
 from papertrends.operators.skew import salted_join
@@ -63,7 +63,7 @@ def _token_counts(texts: DataFrame) -> DataFrame:
                 counts = np.bincount(codes.values, minlength=len(hashes))
                 yield pa.record_batch({"token": hashes[counts > 0], "count": counts[counts > 0]})
 
-    counted = texts.mapInArrow(count, "token long, count long")
+    counted = map_batches(texts, count, "token long, count long")
     return counted.groupBy("token").agg(F.sum("count").alias("count"))
 
 
@@ -109,7 +109,7 @@ def _feature_counts(texts: DataFrame, lexicon: Broadcast, weights: Broadcast) ->
         yield pa.record_batch({"block": batch["block"][:1], "sums": [np.float32(total).tobytes()]})
 
     schema = "block long, sums binary"
-    blocks = texts.mapInArrow(accumulate, schema).groupBy("block").applyInArrow(add_up, schema)
+    blocks = map_batches(texts, accumulate, schema).groupBy("block").applyInArrow(add_up, schema)
     totals = np.zeros(shape, np.float32)
     for block, sums in blocks.collect():
         totals.reshape(GRADIENT_BLOCKS, -1)[block] = np.frombuffer(sums, np.float32)

@@ -13,13 +13,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from papertrends.llm.batches import Ragged, record, slices
+from papertrends.llm.batches import BATCH_BYTES, Ragged, batch_udf, record, slices
 from papertrends.llm.corpus import whole_text, with_fields
 from papertrends.llm.piece_lattice import Lattice
 from papertrends.llm.piece_model import SPACE_MARK, Kind, PieceModel
 
-BATCH_BYTES = 8 << 20
-LATTICE_BYTES = 1 << 19
+LATTICE_BYTES = 1 << 17
 UNKNOWN_TEXT = " ⁇ "
 
 
@@ -126,7 +125,7 @@ def encode(documents: DataFrame, model: PieceModel) -> DataFrame:
                     round_trip=pc.equal(decoder(ids), texts),
                 )
 
-    encoded = F.arrow_udf(apply, "token_ids array<int>, n_tokens long, round_trip boolean")
+    encoded = batch_udf(apply, "token_ids array<int>, n_tokens long, round_trip boolean")
     return with_fields(documents, encoded(F.make_valid_utf8(whole_text())))
 
 
@@ -141,4 +140,4 @@ def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return map(Decoder(PieceModel(**shared.value)), batches)
 
-    return rows.withColumn("text", F.arrow_udf(apply, "string")("token_ids"))
+    return rows.withColumn("text", batch_udf(apply, "string")("token_ids"))

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from papertrends.llm.batches import Ragged, matrix_rows, sliced_udf
+from papertrends.llm.batches import Ragged, map_batches, matrix_rows, sliced_udf
 from papertrends.llm.corpus import whole_text
 from papertrends.llm.words import coded_words, gram_hashes, scrambled, word_hashes
 
@@ -219,7 +219,7 @@ def train_quality_model(
         "draw", "good", sliced_udf(packed, "binary")("text").alias("present")
     )
     in_order = examples.repartition(1).sortWithinPartitions("draw")
-    fitted = in_order.mapInArrow(fit, "ratios binary, weights binary, bias double").collect()
+    fitted = map_batches(in_order, fit, "ratios binary, weights binary, bias double").collect()
     if not fitted:
         return _blind_model(np.empty(0, bool))
     ratios, weights, bias = fitted[0]
