@@ -20,10 +20,18 @@ from papertrends.operators.skew import Lookup, SaltedJoin
 from papertrends.workspace import Staging
 
 CROWD = 32
-BLOCK_LOAD = 256
+BLOCK_LOAD = 512
 TILE = ("bucket", "left", "right")
 
 
+def shared_values(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """The places of the values that occur twice or more, a number for each, and how many differ."""
+    _, codes, counts = np.unique(values, return_inverse=True, return_counts=True)
+    is_shared = counts > 1
+    places = np.flatnonzero(is_shared[codes])
+    return places, np.cumsum(is_shared)[codes[places]] - 1, int(is_shared.sum())
+
+
 class Tile:
     """The members of two blocks of a bucket, or of one block that is paired with itself."""
 
@@ -42,10 +50,9 @@ class Tile:
         """Which left and right members share no bucket with a lesser key than this one."""
         keys = np.stack(self.members["buckets"])
         rows, columns = np.nonzero(keys < self.key[0])
-        _, codes, counts = np.unique(keys[rows, columns], return_inverse=True, return_counts=True)
-        is_shared = counts > 1
-        holds = np.zeros((len(keys), is_shared.sum() + 1), np.float32)
-        holds[rows, (np.cumsum(is_shared) * is_shared)[codes]] = is_shared[codes]
+        places, codes, width = shared_values(keys[rows, columns])
+        holds = np.zeros((len(keys), width), np.float32)
+        holds[rows[places], codes] = 1
         return holds[self.left] @ holds[self.right].T == 0
 
 

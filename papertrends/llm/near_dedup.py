@@ -22,13 +22,14 @@ from papertrends.llm.batches import (
     sliced_udf,
     unpacked,
 )
-from papertrends.llm.buckets import TILE, Buckets, Tile, least_linked
+from papertrends.llm.buckets import TILE, Buckets, Tile, least_linked, shared_values
 from papertrends.llm.corpus import attach, digest_of, text_digest, unused_name, whole_text
 from papertrends.llm.words import gram_hashes, word_hashes
+from papertrends.operators.graph import least_reachable
 from papertrends.operators.skew import salted_join
 from papertrends.workspace import Staging, save_result
 
-SHINGLES_PER_LOAD = 4_096
+SHINGLES_PER_LOAD = 2_048
 
 
 @dataclass(frozen=True)
@@ -44,11 +45,9 @@ class Similarity:
         starts_one = (words.remaining >= self.shingle_words) | (words.positions == 0)
         return gram_hashes(words, self.shingle_words).where(starts_one).distinct()
 
-    def links(self, one: bytes, other: bytes) -> bool:
-        """The exact test, on two packed sets."""
-        both = np.sort(np.frombuffer(one + other, np.uint64), kind="stable")
-        common = np.count_nonzero(both[1:] == both[:-1])
-        return bool(100 * common >= self.min_percent * (len(both) - common))
+    def links(self, common: np.ndarray, summed_sizes: np.ndarray) -> np.ndarray:
+        """The exact test, in whole numbers."""
+        return 100 * common >= self.min_percent * (summed_sizes - common)
 
 
 def _distinct_texts(documents: DataFrame, similarity: Similarity) -> DataFrame:
@@ -82,9 +81,12 @@ def _full_sets(documents: DataFrame, wanted: DataFrame, similarity: Similarity)
 
 
 def _linked_to_pivots(pivots: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    def common_and_all(one: pa.Scalar, other: pa.Scalar) -> tuple[int, int]:
+        both = np.sort(np.frombuffer(one.as_py() + other.as_py(), np.uint64), kind="stable")
+        return np.count_nonzero(both[1:] == both[:-1]), len(both)
+
     def are_linked(ones: pa.Array, others: pa.Array) -> pa.Array:
-        pairs = zip(ones, others)
-        return pa.array([similarity.links(a.as_py(), b.as_py()) for a, b in pairs], pa.bool_())
+        return pa.array(similarity.links(*np.array(list(map(common_and_all, ones, others))).T))
 
     centres = sets.selectExpr("node AS pivot", "shingles AS centre")
     paired = salted_join(pivots, centres, ["pivot"], ["node"]).join(sets, "node")
@@ -117,20 +119,26 @@ def _candidates_in_tile(tile: Tile, min_percent: int) -> Iterator[tuple]:
 
 
 def _confirmed_in_tile(members: Group, similarity: Similarity) -> Iterator[tuple[int, int]]:
-    """Links that span the tile's components. A pair that is connected by now isn't tested."""
-    nodes = members["node"].tolist()
-    sets = dict(zip(nodes, members["shingles"]))
-    parts = {}
-    part_of = {node: parts.setdefault(group, []) for node, group in zip(nodes, members["group"])}
-    for node in nodes:
-        part_of[node].append(node)
-    for node, partners in zip(nodes, members["partners"]):
-        for other in partners.tolist():
-            if part_of[node] is not part_of[other] and similarity.links(sets[node], sets[other]):
-                smaller, larger = sorted((part_of[node], part_of[other]), key=len)
-                larger += smaller
-                part_of.update(dict.fromkeys(smaller, larger))
-                yield node, other
+    """Each member's edge to the root of its component in the tile, rather than all its links.
+
+    A set becomes a row of bits, one for each shingle that two members have.
+    """
+    nodes, by_node = members["node"], np.argsort(members["node"])
+    sets = [np.frombuffer(packed, np.uint64) for packed in members["shingles"]]
+    sizes = np.array(list(map(len, sets)))
+    places, columns, width = shared_values(np.concatenate(sets))
+    bits = np.zeros((len(nodes), width // 32 + 1), np.uint32)
+    cells = np.repeat(np.arange(len(nodes)), sizes)[places] * bits.shape[1] + columns // 32
+    np.add.at(bits.ravel(), cells, (1 << columns % 32).astype(np.uint32))
+
+    linked = []
+    for one, partners in enumerate(members["partners"]):
+        others = by_node[np.searchsorted(nodes, partners, sorter=by_node)]
+        common = np.bitwise_count(bits[others] & bits[one]).sum(axis=1, dtype=np.int64)
+        linked.append(others[similarity.links(common, sizes[others] + sizes[one])])
+    ones = np.repeat(np.arange(len(nodes)), list(map(len, linked)))
+    roots = nodes[least_reachable(len(nodes), ones, np.concatenate(linked))]
+    return zip(nodes[roots != nodes].tolist(), roots[roots != nodes].tolist())
 
 
 def _grouped_texts(documents: DataFrame, similarity: Similarity) -> DataFrame:
