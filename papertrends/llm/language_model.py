@@ -21,7 +21,9 @@ from papertrends.llm.maxent import CONTEXTS, FACTORS, Lexicon, coded_tokens
 from papertrends.operators.skew import salted_join
 from papertrends.workspace import Staging, save_result
 
+# Every task sends a whole table of sums, so tasks are kept large and their number bounded.
 TOKENS_PER_TASK = 3_500_000
+MAX_TASKS_PER_CORE = 8
 GRADIENT_BLOCKS = 64
 
 _COUNTING_BYTES = 8 << 20
@@ -134,7 +136,8 @@ def train_language_model(documents: DataFrame, training: Training = Training())
 
     shape = FACTORS, len(CONTEXTS), 1 << training.hash_bits, training.classes
     weights, precision = np.zeros(shape, np.float32), np.full(shape, training.prior, np.float32)
-    tasks = max(math.ceil(total / training.steps / TOKENS_PER_TASK), 1)
+    tasks = math.ceil((total + 1) / training.steps / TOKENS_PER_TASK)
+    tasks = min(tasks, MAX_TASKS_PER_CORE * context.defaultParallelism)
     for step in range(training.steps):
         part = texts.where(F.pmod(F.xxhash64("text"), F.lit(training.steps)) == step)
         shared_weights = context.broadcast(weights)
