@@ -42,7 +42,8 @@ class SaltedJoin:
     Building it counts the rows in a fixed number of key buckets. Rows of an overfull bucket are
     then dealt over several salts by `spread_by`, columns that differ within a key, and the other
     side's rows of that bucket are repeated for each salt. Without such a bucket it is a plain join.
-    Passing the rows' `count`, if it is known, spares a small input the counting.
+    Passing a `count` that no key exceeds spares a small input the counting. A stream can't be
+    counted and isn't salted.
     """
 
     def __init__(
@@ -55,8 +56,8 @@ class SaltedJoin:
         self._keys = list(keys)
         self._spread_by = list(spread_by)
         large_buckets = rows.groupBy(self._bucket()).count().where(f"count > {MIN_ROWS_PER_SALT}")
-        sizes = large_buckets.collect() if count is None or count > MIN_ROWS_PER_SALT else []
-        self._salts = salts_per_bucket(dict(sizes))
+        needs_counting = not rows.isStreaming and (count is None or count > MIN_ROWS_PER_SALT)
+        self._salts = salts_per_bucket(dict(large_buckets.collect())) if needs_counting else {}
 
     def _bucket(self) -> Column:
         return F.pmod(F.hash(*self._keys), F.lit(KEY_BUCKETS))

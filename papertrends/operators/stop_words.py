@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from papertrends import schemas
 from papertrends.functions.text import tokens
+from papertrends.operators.skew import Lookup, salted_join, with_copies_apart
 
 ENGLISH = "en"
 INLINE_ENTRIES = 50_000
@@ -75,13 +76,10 @@ class StopWords:
                 {name: F.expr(f"if({self._listed(name, lang)}, NULL, {name})") for name in columns}
             )
         entries = self.table.where(F.col("lang") == lang) if lang else self.table
-        words = entries.selectExpr("word AS _stop_word").distinct()
         for name in columns:
-            rows = (
-                rows.join(words, F.expr(f"{name} = _stop_word"), "left")
-                .withColumn(name, F.nullif(name, "_stop_word"))
-                .drop("_stop_word")
-            )
+            words = entries.selectExpr(f"word AS {name}", "word AS _stop_word").distinct()
+            matched = Lookup(words, [name]).join(rows, with_copies_apart(*columns), "left")
+            rows = matched.withColumn(name, F.nullif(name, "_stop_word")).select(rows.columns)
         return rows
 
     def tokenize(self, rows: DataFrame) -> DataFrame:
@@ -92,7 +90,7 @@ class StopWords:
         if self._inline:
             listed = self._listed("t")
         else:
-            found = _title_words(rows).join(self.table, "word", "left_semi").groupBy("title")
+            found = self._listed_title_words(rows).groupBy("title")
             tokenized = _join_by_title(tokenized, found.agg(F.collect_set("word").alias("_found")))
             listed = "array_contains(_found, t)"
         return tokenized.selectExpr(
@@ -138,8 +136,7 @@ class StopWords:
 
     def _joined_votes(self, rows: DataFrame) -> DataFrame:
         votes = (
-            _title_words(rows)
-            .join(self.table.distinct(), "word")
+            self._listed_title_words(rows)
             .groupBy("title", "lang")
             .count()
             .groupBy("title")
@@ -151,14 +148,14 @@ class StopWords:
         tokenized = rows.withColumn("tokens", tokens("title"))
         return _join_by_title(tokenized, votes).fillna(0, ["_english", "_other"])
 
-
-def _title_words(rows: DataFrame) -> DataFrame:
-    return rows.select("title").distinct().withColumn("word", F.explode(tokens("title")))
+    def _listed_title_words(self, rows: DataFrame) -> DataFrame:
+        """Each stop word of each distinct title, once per use and list. Such words are hot keys."""
+        words = rows.select("title").distinct().withColumn("word", F.explode(tokens("title")))
+        return Lookup(self.table.distinct(), ["word"]).join(words, ["title"])
 
 
 def _join_by_title(rows: DataFrame, per_title: DataFrame) -> DataFrame:
-    # Behind a shuffle of its own, the aggregate lets adaptive execution split a frequent title.
-    return rows.join(per_title.hint("rebalance"), "title", "left")
+    return salted_join(rows, per_title, ["title"], with_copies_apart(), "left")
 
 
 def _can_be_token(word: str | None) -> bool:

@@ -80,6 +80,16 @@ def test_a_salted_join_spreads_a_hot_key_over_tasks(spark, monkeypatch):
     assert max(tasks.values()) < 90_000 / 5
 
 
+def test_the_least_value_of_a_hot_key_is_found_without_gathering_its_rows(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MIN_ROWS_PER_SALT", 500)
+    rows = spark.range(90_000).selectExpr("id", "if(id % 3 = 0, 0, id - id % 3 + 1) AS key")
+    with settings(spark, UNMERGED_SHUFFLES):
+        marked = skew.SaltedJoin(rows, ["key"], ["id"]).with_least(rows, "least", F.col("id"))
+        tasks = Counter(rows_of(marked.where("least = key"), F.spark_partition_id()))
+    assert tasks.total() == 90_000
+    assert max(tasks.values()) < 90_000 / 5
+
+
 @pytest.mark.parametrize("hot_name", ["string(id)", "'copy'"], ids=["many names", "exact copies"])
 def test_a_paper_with_a_third_of_the_author_rows_is_spread(spark, monkeypatch, hot_name):
     monkeypatch.setattr(skew, "MIN_ROWS_PER_SALT", 500)
