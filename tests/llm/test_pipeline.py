@@ -31,13 +31,14 @@ def test_every_stages_decisions_take_effect(spark, tmp_path, shared_folder):
 
 
 def test_odd_rows_and_extra_columns_pass_through_the_stages(spark, tmp_path, staging):
-    folder, docs = write_corpus(tmp_path), cluttered(spark, ODD_DOCUMENTS, "score", "spans", "kept")
+    documents = [*ODD_DOCUMENTS, (1, Writer(2).text(50_000))]
+    folder, docs = write_corpus(tmp_path), cluttered(spark, documents, "score", "spans", "kept")
     columns = docs.columns
     for _, stage in corpus_pipeline.STAGES:
         assert docs.columns == columns
         docs = staging.pin(stage(spark, docs, folder))
     assert_clutter_kept(docs.collect())
-    assert_same_rows(docs.select("doc_id", "text").collect(), set(ODD_DOCUMENTS))
+    assert_same_rows(docs.select("doc_id", "text").collect(), set(documents))
 
 
 def test_no_rows_give_no_rows(spark, tmp_path):
