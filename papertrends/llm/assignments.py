@@ -36,6 +36,7 @@ _TOKEN = re.compile(
     | ://[^\s/:@]*+:(?P<password>[^\s/@]++)@
     | (?P<comparison>[=!<>]==?|::|://)
     | (?P<sign>:[ ]*(?:str|bytes|[Ss]tring|&str|Final(?:\[\w+\])?)[ ]*=|\][ ]*=(?!=)|:=|=>|[:=])
+      (?:[ ]*\(\s*+)?
     | (?P<plus>\+\s*+|[ ]\.[ ])
     | (?P<word>\$\{\w++\}|[\w$][\w$@!%^*/~.-]*+)
     | (?P<other>[^ \t])""",

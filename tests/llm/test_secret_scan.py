@@ -54,6 +54,7 @@ def by_hand(text):
         ('private_key = """Zx9kq\nLm2Rt"""', ["Zx9kq\nLm2Rt"]),
         ("Run this:\n```python\nconf['pwd'] = 'Zx9kqLm2Rt'\n```\nIt's easy.", ["Zx9kqLm2Rt"]),
         ('link = "Server=db1;Pwd=Zx9kqLm2Rt;Port=1"', ["Zx9kqLm2Rt"]),
+        ('secret = (\n    "Zx9kqLm2Rt"\n)', ["Zx9kqLm2Rt"]),
         ("url: sql://ada:Zx9kqLm2Rt@db.example:5/a", ["Zx9kqLm2Rt"]),
         ('a = "Zx9kqLm2Rt"\na = read()\npassword = a', []),
         ('title = "Zx9kqLm2Rt"; token_url = "https://a.example/x1"; public_key = "Zx9kqLm2Rt"', []),
