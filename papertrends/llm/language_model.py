@@ -15,7 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from papertrends.llm import maxent
-from papertrends.llm.batches import map_batches, matrix_rows, record, sliced_udf, slices, unpacked
+from papertrends.llm.batches import (
+    BATCH_BYTES,
+    map_batches,
+    matrix_rows,
+    record,
+    sliced_udf,
+    slices,
+    unpacked,
+)
 from papertrends.llm.corpus import attach, text_digest, whole_text
 from papertrends.llm.maxent import CONTEXTS, FACTORS, Lexicon, coded_tokens
 from papertrends.operators.skew import salted_join
@@ -24,9 +32,6 @@ from papertrends.workspace import Staging, save_result
 # Every task sends a whole table of sums, so tasks are kept large and their number bounded.
 TOKENS_PER_TASK = 3_500_000
 MAX_TASKS_PER_CORE = 8
-GRADIENT_BLOCKS = 64
-
-_COUNTING_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -61,7 +66,7 @@ class LanguageModel:
 def _token_counts(texts: DataFrame) -> DataFrame:
     def count(batches):
         for batch in batches:
-            for codes, hashes in map(coded_tokens, slices(batch["text"], _COUNTING_BYTES)):
+            for codes, hashes in map(coded_tokens, slices(batch["text"], BATCH_BYTES)):
                 counts = np.bincount(codes.values, minlength=len(hashes))
                 yield pa.record_batch({"token": hashes[counts > 0], "count": counts[counts > 0]})
 
@@ -86,13 +91,13 @@ def _count_summary(counts: DataFrame, most: int) -> tuple[int, int, int]:
     return sum(found.tokens for found in bins), distinct, floor
 
 
-def _feature_counts(texts: DataFrame, lexicon: Broadcast, weights: Broadcast) -> np.ndarray:
-    """Observed and expected counts, each in the shape of the weights.
+def _feature_counts(texts: DataFrame, lexicon: Broadcast, weights: Broadcast) -> DataFrame:
+    """For each `block`, a column of one weight table, the packed observed and expected `sums`.
 
-    Every task cuts its sums into blocks, and a shuffle adds up each block.
+    Every task sums over its texts, and a shuffle adds up each block.
     """
     *tables, table_size, width = weights.value.shape
-    shape = *tables, 2, width, table_size
+    shape = *tables, width, 2, table_size
 
     def accumulate(batches):
         known, sums = Lexicon(**lexicon.value), np.zeros(shape)
@@ -101,8 +106,8 @@ def _feature_counts(texts: DataFrame, lexicon: Broadcast, weights: Broadcast) ->
                 tokens = codes.with_values(hashes[codes.values])
                 outputs = known.look_up(hashes)[1][codes.values]
                 maxent.add_feature_counts(sums, weights.value, known.masses, tokens, outputs)
-        blocks = matrix_rows(sums.astype(np.float32).reshape(GRADIENT_BLOCKS, -1))
-        yield pa.record_batch({"block": np.arange(GRADIENT_BLOCKS), "sums": blocks.to_binary()})
+        blocks = matrix_rows(sums.astype(np.float32).reshape(-1, 2 * table_size))
+        yield pa.record_batch({"block": np.arange(len(blocks)), "sums": blocks.to_binary()})
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = 0.0
@@ -111,11 +116,18 @@ def _feature_counts(texts: DataFrame, lexicon: Broadcast, weights: Broadcast) ->
         yield pa.record_batch({"block": batch["block"][:1], "sums": [np.float32(total).tobytes()]})
 
     schema = "block long, sums binary"
-    blocks = map_batches(texts, accumulate, schema).groupBy("block").applyInArrow(add_up, schema)
-    totals = np.zeros(shape, np.float32)
-    for block, sums in blocks.collect():
-        totals.reshape(GRADIENT_BLOCKS, -1)[block] = np.frombuffer(sums, np.float32)
-    return totals.transpose(2, 0, 1, 4, 3)
+    return map_batches(texts, accumulate, schema).groupBy("block").applyInArrow(add_up, schema)
+
+
+def _take_step(weights: np.ndarray, precision: np.ndarray, feature_counts: DataFrame) -> None:
+    """Update both arrays in place, one block at a time."""
+    columns, precisions = weights.swapaxes(2, 3), precision.swapaxes(2, 3)
+    for block, sums in feature_counts.collect():
+        at = np.unravel_index(block, columns.shape[:-1])
+        observed, expected = np.frombuffer(sums, np.float32).reshape(2, -1)
+        curvature = (observed + expected) / 2
+        columns[at] += (observed - expected) / (precisions[at] + len(CONTEXTS) * curvature)
+        precisions[at] += curvature
 
 
 def train_language_model(documents: DataFrame, training: Training = Training()) -> LanguageModel:
@@ -141,12 +153,11 @@ def train_language_model(documents: DataFrame, training: Training = Training())
     for step in range(training.steps):
         part = texts.where(F.pmod(F.xxhash64("text"), F.lit(training.steps)) == step)
         shared_weights = context.broadcast(weights)
-        observed, expected = _feature_counts(part.coalesce(tasks), shared_lexicon, shared_weights)
-        shared_weights.unpersist()
-        curvature = (observed + expected) / 2
-        weights = weights + (observed - expected) / (precision + len(CONTEXTS) * curvature)
-        precision += curvature
-    return LanguageModel(counts, total, distinct, lexicon, np.ascontiguousarray(weights))
+        feature_counts = _feature_counts(part.coalesce(tasks), shared_lexicon, shared_weights)
+        _take_step(weights, precision, feature_counts)
+        shared_weights.destroy()
+    shared_lexicon.destroy()
+    return LanguageModel(counts, total, distinct, lexicon, weights)
 
 
 def _scored_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:

@@ -144,13 +144,13 @@ def add_feature_counts(
 ) -> None:
     """Add each weight's observed and expected count; their difference is the gradient.
 
-    `sums` is indexed by factor, context, observed or expected, class or member, and hashed feature.
+    `sums` is indexed by factor, context, class or member, observed or expected, and hashed feature.
     """
     table_size = sums.shape[-1]
     for factors in _factors(weights, masses, tokens, outputs):
         for tables, factor in zip(sums, factors):
             probabilities = np.divide(factor.odds.T, factor.totals, dtype=float, order="C")
-            for (observed, expected), rows in zip(tables, factor.active_rows):
-                np.add.at(observed.ravel(), factor.targets * table_size + rows, 1.0)
-                for of_choice, probability in zip(expected, probabilities):
-                    of_choice += np.bincount(rows, probability, table_size)
+            for table, rows in zip(tables, factor.active_rows):
+                np.add.at(table.ravel(), factor.targets * 2 * table_size + rows, 1.0)
+                for (_, expected), probability in zip(table, probabilities):
+                    expected += np.bincount(rows, probability, table_size)
