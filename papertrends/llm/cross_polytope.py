@@ -27,13 +27,13 @@ class CrossPolytope:
     """A hash is the signed axis nearest to the rotated vector, out of the first `AXES`.
 
     tables: more of them miss fewer pairs.
-    hashes: how many make up a table's key. Each one cuts the size of chance buckets 128-fold, so
-        take four, and twice the tables, beyond a hundred million vectors.
+    hashes: how many make up a table's key. Each one makes chance meetings up to 128 times as
+        rare, so add one, and half as many tables again, per hundredfold beyond a million vectors.
     probes: how many of a table's likeliest keys a vector is filed under.
     """
 
-    tables: int = 10
-    hashes: int = 3
+    tables: int = 16
+    hashes: int = 4
     probes: int = 4
     seed: int = 0
 
