@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from papertrends.llm.arrays import bind
@@ -188,6 +188,18 @@ def _exact_passages(doubtful: DataFrame, min_words: int) -> DataFrame:
     return per_group(elsewhere, _TEXT, merged, _PASSAGES)
 
 
+def _cover(found: Group) -> Iterator[tuple]:
+    """The fewest of one text's passages that cover the same words as all of them."""
+    preference = (found[name] for name in ("source_end", "source_start", "source_id", "edits"))
+    starts, ends, kept = found["start"].tolist(), found["end"].tolist(), []
+    for at in np.lexsort((*preference, -found["end"], found["start"])).tolist():
+        if not kept or ends[at] > ends[kept[-1]]:
+            if len(kept) > 1 and starts[at] <= ends[kept[-2]]:
+                kept.pop()
+            kept.append(at)
+    return zip(*(column[kept].tolist() for column in found.values()))
+
+
 def _passages(documents: DataFrame, matching: Matching) -> DataFrame:
     seeded = sliced_udf(
         lambda texts: _minimisers(texts, matching.seed_words), "seed array<long>, start array<int>"
@@ -213,21 +225,16 @@ def _passages(documents: DataFrame, matching: Matching) -> DataFrame:
             _PASSAGES,
         )
         exact = _exact_passages(excerpts.where("size(chain) = 0"), matching.min_words)
-        widest_first = Window.partitionBy(*_TEXT).orderBy(
-            "start", F.desc("end"), "edits", "source_id", "source_start", "source_end"
-        )
-        reached = F.max("end").over(widest_first.rowsBetween(Window.unboundedPreceding, -1))
-        found = aligned.union(exact).withColumn("reached", reached)
-        return save_result(found.where("end > coalesce(reached, 0)").drop("reached"), "passages")
+        return save_result(per_group(aligned.union(exact), _TEXT, _cover, _PASSAGES), "passages")
 
 
 def repeated_passages(documents: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """One row per passage of `doc_id` that repeats one of `source_id`, which comes before it.
 
     `start`, `end`, `source_start` and `source_end` count words from 0 and exclude the end, and
-    `edits` counts the words that differ. Every exact repeat of `min_words` words lies in a listed
-    passage; an edited one is found if it has a seed of its source. Passages may overlap, but one
-    inside another isn't listed; of equal ones that with fewer edits, then the lesser source, is.
+    `edits` counts the words that differ. Every exact repeat of `min_words` words is covered, and
+    an edited one if it has a seed of its source. Of overlapping passages, only as many are listed
+    as cover their words; among equal ones fewer edits win, and then the lesser source.
 
     Words lie between ASCII white space and are compared with A-Z in lower case. Null and empty
     texts and rows without an id take no part. Texts of any length are read whole. A repeated row
