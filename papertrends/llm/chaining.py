@@ -142,17 +142,24 @@ def _extension(words: Sequence[int], source: Sequence[int], words_per_edit: int)
 
 
 def align(
-    chain: Sequence[Match], words: Sequence[int], source: Sequence[int], words_per_edit: int
+    chain: Sequence[Match],
+    words: Sequence[int],
+    source: Sequence[int],
+    words_per_edit: int,
+    reach: int,
 ) -> Iterator[Passage]:
     """The passages along a chain, each with `words_per_edit` words or more for every edit.
 
-    A gap is bridged if it takes few edits. Each passage is then extended at both ends.
+    A gap is bridged if it takes few edits. Each passage is extended by up to `reach` words at each
+    end.
     """
 
     def extended(first: Match, last: Match, edits: int) -> Passage:
-        before = words[: first.start][::-1], source[: first.source_start][::-1]
-        back = _extension(*before, words_per_edit)
-        on = _extension(words[last.end :], source[last.source_end :], words_per_edit)
+        starts = (words, first.start), (source, first.source_start)
+        ends = (words, last.end), (source, last.source_end)
+        before = (text[max(at - reach, 0) : at][::-1] for text, at in starts)
+        after = (text[at : at + reach] for text, at in ends)
+        back, on = _extension(*before, words_per_edit), _extension(*after, words_per_edit)
         return Passage(
             first.start - back.end,
             last.end + on.end,

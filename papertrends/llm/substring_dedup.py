@@ -164,7 +164,7 @@ def _aligned_passages(excerpts: Group, matching: Matching) -> Iterator[tuple]:
     offset, source_offset = (int(excerpts["start"][at]) for at in sides)
     names = *(excerpts[name][sides[0]] for name in _TEXT), excerpts["doc_id"][sides[1]]
     chain = [Match(*match) for match in excerpts["chain"][0].reshape(-1, 3).tolist()]
-    for found in align(chain, words, source, matching.words_per_edit):
+    for found in align(chain, words, source, matching.words_per_edit, matching.min_words):
         if found.end - found.start >= matching.min_words:
             in_source = found.source_start + source_offset, found.source_end + source_offset
             yield *names, found.start + offset, found.end + offset, *in_source, found.edits
