@@ -10,7 +10,7 @@ A *claim* is a work's `arrival`, key and title. `arrival` is unique and of any s
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,7 +29,8 @@ CLAIM = ["arrival", *PAPER_KEY, "title"]
 SCAN_ROWS = 200_000
 BROADCAST_HASHES = 2_000_000
 
-_CUTOFF_MARKS = 400
+# A parallel pass is worth repeating while it leaves at most this share of the claims open.
+_MAX_SHARE_LEFT = 0.9
 
 
 def candidates(
@@ -140,14 +141,26 @@ def _in_lanes(claims: DataFrame, lanes: int, staging: Staging) -> DataFrame:
     return connected.selectExpr(*CLAIM, f"pmod(hash(component), {lanes}) AS lane")
 
 
-def _earliest_slices(claims: DataFrame, staging: Staging) -> DataFrame:
-    """About the first `SCAN_ROWS` claims of each lane, by a cutoff read off random marks."""
-    marks = min(_CUTOFF_MARKS, SCAN_ROWS)
-    marked = claims.where(f"pmod(xxhash64(arrival), {SCAN_ROWS // marks}) = 0")
-    last_marks = top_k(marked, ["lane"], ["arrival"], marks).where(f"rank = {marks}")
-    cutoffs = staging.pin(last_marks.selectExpr("lane", "arrival AS cutoff"))
-    limited = Lookup(cutoffs, ["lane"]).join(claims, ["arrival"], "left")
-    return limited.where("cutoff IS NULL OR arrival <= cutoff")
+def _in_slices(claims: DataFrame, parts: int, clashes: _Clashes, staging: Staging) -> DataFrame:
+    """Cut the lanes by arrival into about equal `parts`, and store a folder for each `slice`.
+
+    Each lane numbers its slices from 0. No claim after a claim's `last_slice` has its key or title.
+    """
+    ranged = claims.repartitionByRange(parts, "lane", "arrival")
+    ranged = staging.pin(ranged.withColumn("part", F.spark_partition_id()))
+    lane_starts = staging.pin(ranged.groupBy("lane").agg(F.min("part").alias("lane_start")))
+    key_ends = ranged.groupBy(*PAPER_KEY).agg(F.max("part").alias("key_end"))
+    title_ends = ranged.groupBy("title").agg(F.max("part").alias("title_end"))
+
+    placed = Lookup(lane_starts, ["lane"]).join(ranged, ["arrival"])
+    placed = clashes.on_key.join(placed, key_ends, "left")
+    sliced = clashes.on_title.join(placed, title_ends, "left").selectExpr(
+        *CLAIM,
+        "lane",
+        "greatest(key_end, title_end) - lane_start AS last_slice",
+        "part - lane_start AS slice",
+    )
+    return staging.pin(sliced.repartition("lane", "slice"), "slice")
 
 
 def _scan_in_order(claims: DataFrame, lanes: int) -> DataFrame:
@@ -165,17 +178,36 @@ def _scan_in_order(claims: DataFrame, lanes: int) -> DataFrame:
                     titles.add(title)
             yield batch.filter(wins)
 
-    in_order = claims.repartition(lanes, "lane").select(CLAIM).sortWithinPartitions("arrival")
+    in_order = claims.repartition(lanes, "lane").sortWithinPartitions("arrival")
     return in_order.mapInArrow(keep_winners, in_order.schema)
 
 
+def _winners_by_slice(
+    claims: DataFrame, count: int, clashes: _Clashes, staging: Staging
+) -> Iterator[DataFrame]:
+    """The accepted claims of each slice in turn, with all lanes side by side.
+
+    A pass reads only its own slice, and those earlier winners that can still block a claim.
+    """
+    parts = math.ceil(count / SCAN_ROWS)
+    sliced = _in_slices(_in_lanes(claims, 2 * parts, staging), parts, clashes, staging)
+    lanes_per_slice = sliced.groupBy("slice").agg(F.count_distinct("lane")).collect()
+    holders = sliced.limit(0)
+    for number, lanes in sorted(lanes_per_slice):
+        in_slice = F.col("slice") == number
+        holders = holders.where(F.col("last_slice") >= number)
+        winners = _scan_in_order(clashes.unblocked(sliced.where(in_slice), holders), lanes)
+        holders = staging.pin(holders.unionByName(winners))
+        yield holders.where(in_slice).select(CLAIM)
+
+
 def _first_wins(claims: DataFrame, clashes: _Clashes, staging: Staging) -> DataFrame:
     """The accepted claims.
 
-    One parallel pass settles all plain repeats and leaves only chains of clashes, which further
-    passes would shorten by just two links each. If they are too many for one task, those without
-    branches are settled by pointer doubling. What remains is dealt into lanes and scanned in order.
-    A lane's earliest claims depend on no others, so an overlong one goes slice by slice.
+    One parallel pass settles all plain repeats and leaves only chains of clashes. If they are too
+    many for one task, those without branches are settled by pointer doubling, and dense tangles by
+    more parallel passes. These shorten a long chain by just two links each, so once they gain
+    little, the rest is dealt into lanes and scanned in order.
     """
     accepted = []
 
@@ -186,16 +218,16 @@ def _first_wins(claims: DataFrame, clashes: _Clashes, staging: Staging) -> DataF
 
     claims, still_open = settle(claims.select(CLAIM), _earliest_on_both(claims))
     if still_open > SCAN_ROWS:
-        claims, _ = settle(claims, _winners_on_paths(claims, staging))
+        claims, still_open = settle(claims, _winners_on_paths(claims, staging))
+    open_before = math.inf
+    while SCAN_ROWS < still_open <= open_before * _MAX_SHARE_LEFT:
+        open_before = still_open
         claims, still_open = settle(claims, _earliest_on_both(claims))
     if still_open > SCAN_ROWS:
-        lanes = 2 * math.ceil(still_open / SCAN_ROWS)
-        claims = _in_lanes(claims, lanes, staging)
-        while still_open > SCAN_ROWS:
-            scanned = _scan_in_order(_earliest_slices(claims, staging), lanes)
-            claims, still_open = settle(claims, scanned.union(_earliest_on_both(claims)).distinct())
-    if still_open:
-        accepted.append(staging.pin(_scan_in_order(claims.withColumn("lane", F.lit(0)), lanes=1)))
+        accepted += _winners_by_slice(claims, still_open, clashes, staging)
+    elif still_open:
+        scanned = _scan_in_order(claims.withColumn("lane", F.lit(0)), lanes=1)
+        accepted.append(staging.pin(scanned.select(CLAIM)))
     return stacked(accepted)
 
 

@@ -23,6 +23,24 @@ def chain(length):
     return [(at, str((at + 1) // 2), str(at // 2)) for at in range(length)]
 
 
+def ladder(length):
+    """Each key wants three titles in a row, so most claims have a rival on both counts."""
+    return [(at, str(at // 3), str(at // 3 + at % 3)) for at in range(length)]
+
+
+@pytest.fixture
+def scans(monkeypatch):
+    """The number of claims that each scan in order is given."""
+    scan, sizes = admission._scan_in_order, []
+
+    def measured_scan(claims, lanes):
+        sizes.append(claims.count())
+        return scan(claims, lanes)
+
+    monkeypatch.setattr(admission, "_scan_in_order", measured_scan)
+    return sizes
+
+
 @pytest.mark.parametrize("second", [("2", "A"), ("1", "B")])
 def test_a_rejected_work_blocks_nothing(spark, staging, second):
     outcome = decide(spark, staging, [(1, "1", "A"), (2, *second), (3, "2", "B")])
@@ -55,24 +73,28 @@ def test_the_passes_over_a_chain_grow_with_its_logarithm(spark, staging, monkeyp
     assert len(passes) <= bits
 
 
-def test_many_chains_are_scanned_side_by_side(spark, staging, monkeypatch):
+@pytest.mark.parametrize("shape", [chain, ladder])
+def test_many_chains_are_scanned_side_by_side(spark, staging, monkeypatch, scans, shape):
     monkeypatch.setattr(admission, "SCAN_ROWS", 1_000)
-    scan, scans = admission._scan_in_order, []
-
-    def counted_scan(claims, lanes):
-        scans.append(lanes)
-        return scan(claims, lanes)
-
-    monkeypatch.setattr(admission, "_scan_in_order", counted_scan)
     claims = [
         (at * 300 + number, f"{number}/{key}", f"{number}/{title}")
         for number in range(300)
-        for at, key, title in chain(100)
+        for at, key, title in shape(100)
     ]
     assert accepted(spark, staging, claims) == by_hand.first_wins(claims)
     assert len(scans) <= 3
 
 
+def test_a_branching_chain_is_scanned_once_slice_by_slice(spark, staging, monkeypatch, scans):
+    monkeypatch.setattr(admission, "SCAN_ROWS", 500)
+    claims = ladder(3_000)
+    # Latecomers want a key or a title that was won many slices before them.
+    claims += [(3_000, "100", "late"), (3_001, "late", "200"), (3_002, "late", "late")]
+    claims += [(3_003, "300", None)]
+    assert accepted(spark, staging, claims) == by_hand.first_wins(claims)
+    assert len(scans) == 6 and max(scans) <= 750 and sum(scans) <= len(claims)
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_dense_clashes_with_a_hot_key_and_title(spark, staging, monkeypatch, seed):
     monkeypatch.setattr(admission, "SCAN_ROWS", 20)
@@ -81,3 +103,10 @@ def test_dense_clashes_with_a_hot_key_and_title(spark, staging, monkeypatch, see
     values = ["hot"] * 150 + [str(number) for number in range(300)]
     claims = [(at, draw.choice(values), draw.choice([*values, None])) for at in range(1_500)]
     assert accepted(spark, staging, claims) == by_hand.first_wins(claims)
+
+
+def test_accepted_works_are_joined_once_and_then_only_read(spark, staging):
+    works = frame(spark, [(1, "core", "1", "A"), (2, "core", "2", "A")], CLAIMS)
+    admitted = admission.admit(staging.pin(works), works.limit(0), staging).accepted
+    assert rows_of(admitted, "arrival") == [(1,)]
+    assert spark.read.parquet(*admitted.inputFiles()).collect() == admitted.collect()
