@@ -56,6 +56,25 @@ class Tile:
         return holds[self.left] @ holds[self.right].T == 0
 
 
+def _with_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
+    grouped = members.join(groups, "node", "left")
+    return grouped.select("bucket", "node", "load", F.coalesce("group", "node").alias("group"))
+
+
+def _layouts(members: DataFrame) -> DataFrame:
+    """Each bucket's largest group, its `core`, and how many blocks that and the rest fill."""
+    return (
+        members.groupBy("bucket", "group")
+        .agg(F.sum("load").alias("load"))
+        .groupBy("bucket")
+        .agg(
+            F.max(F.struct("load", "group"))["group"].alias("core"),
+            F.ceil(F.max("load") / BLOCK_LOAD).alias("core_blocks"),
+            F.ceil((F.sum("load") - F.max("load")) / BLOCK_LOAD).alias("rest_blocks"),
+        )
+    )
+
+
 class Buckets:
     """The buckets that two or more of some stored nodes share.
 
@@ -74,7 +93,8 @@ class Buckets:
         )
         self.members = staging.pin(Lookup(shared, ["bucket"]).join(memberships, ["node"]))
         (largest,) = shared.agg(F.max("size")).first()
-        self._by_bucket = SaltedJoin(self.members, ["bucket"], ["node"], count=largest or 0)
+        self._largest, self._staging = largest or 0, staging
+        self._by_bucket = SaltedJoin(self.members, ["bucket"], ["node"], count=self._largest)
 
     def pivots(self) -> DataFrame:
         """For each `node` in a crowd, the `pivot` that leads most of its crowded buckets.
@@ -98,6 +118,23 @@ class Buckets:
             .where("node != pivot")
         )
 
+    def loose_crowds(self, groups: DataFrame) -> DataFrame | None:
+        """The members of the large buckets with several blocks outside their core, if any.
+
+        Only in these does the number of tiles grow faster than that of the members.
+        """
+        if self._largest <= BLOCK_LOAD:
+            return None
+        large = self.members.where(F.col("size") > BLOCK_LOAD)
+        loose = _layouts(_with_groups(large, groups)).where("rest_blocks > 1").select("bucket")
+        crowds = self._staging.pin(self._by_bucket.join(large, loose).select("bucket", "node"))
+        return None if crowds.isEmpty() else crowds
+
+    def excuse(self, memberships: DataFrame) -> None:
+        """Take each `node` out of a `bucket` in which it is known to link with nothing."""
+        staying = self.members.join(memberships, ["bucket", "node"], "left_anti")
+        self.members = self._staging.pin(staying)
+
     def compare(
         self,
         groups: DataFrame,
@@ -107,23 +144,11 @@ class Buckets:
     ) -> DataFrame:
         """The rows that `function` yields for each tile, whose members carry their `contents`.
 
-        `groups` gives some nodes their pivot as `group`. A bucket's largest group fills blocks of
-        its own, which are paired only with the blocks of the rest.
+        `groups` gives some nodes a `group`, whose pairs are settled. A bucket's largest group fills
+        blocks of its own, which are paired only with the blocks of the rest.
         """
-        members = self.members.join(groups, "node", "left").select(
-            "bucket", "node", "load", F.coalesce("group", "node").alias("group")
-        )
-        layouts = (
-            members.groupBy("bucket", "group")
-            .agg(F.sum("load").alias("load"))
-            .groupBy("bucket")
-            .agg(
-                F.max(F.struct("load", "group"))["group"].alias("core"),
-                F.ceil(F.max("load") / BLOCK_LOAD).alias("core_blocks"),
-                F.ceil((F.sum("load") - F.max("load")) / BLOCK_LOAD).alias("rest_blocks"),
-            )
-            .where("rest_blocks > 0")
-        )
+        members = _with_groups(self.members, groups)
+        layouts = _layouts(members).where("rest_blocks > 0")
         in_core, draw = F.col("group") == F.col("core"), F.xxhash64("node", "bucket")
         core_blocks, rest_blocks = F.col("core_blocks"), F.col("rest_blocks")
         block = F.when(in_core, rest_blocks + F.pmod(draw, core_blocks))

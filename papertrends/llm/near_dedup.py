@@ -24,6 +24,7 @@ from papertrends.llm.batches import (
 )
 from papertrends.llm.buckets import TILE, Buckets, Tile, least_linked, shared_values
 from papertrends.llm.corpus import attach, digest_of, text_digest, unused_name, whole_text
+from papertrends.llm.overlap_bounds import exemptions
 from papertrends.llm.words import gram_hashes, word_hashes
 from papertrends.operators.graph import least_reachable
 from papertrends.operators.skew import salted_join
@@ -31,6 +32,9 @@ from papertrends.workspace import Staging, save_result
 
 SHINGLES_PER_LOAD = 2_048
 
+# No node has this number, so it can stand for the texts of which no two link.
+_ALOOF_GROUP = -1
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -39,6 +43,10 @@ class Similarity:
     shingle_words: int = 5
     min_percent: int = 80
 
+    def __post_init__(self):
+        if self.shingle_words < 1 or not 0 < self.min_percent <= 100:
+            raise ValueError("A shingle needs a word, and the share must be from 1 to 100 percent.")
+
     def shingles(self, texts: pa.Array) -> Ragged:
         """The distinct 64-bit hashes of each text's shingles. Fewer words make one shingle."""
         words = word_hashes(texts)
@@ -94,6 +102,19 @@ def _linked_to_pivots(pivots: DataFrame, sets: DataFrame, similarity: Similarity
     return paired.where(is_linked).selectExpr("node", "pivot AS group")
 
 
+def _thin_out_crowds(
+    buckets: Buckets, groups: DataFrame, sets: DataFrame, min_percent: int, staging: Staging
+) -> DataFrame:
+    """Excuse the members of loose crowds that can't link, and add the aloof ones to the groups."""
+    crowds = buckets.loose_crowds(groups)
+    if crowds is None:
+        return groups
+    exempt = exemptions(crowds, sets, min_percent, staging)
+    buckets.excuse(exempt.excused)
+    ungrouped = exempt.aloof.join(groups, "node", "left_anti")
+    return staging.pin(groups.unionByName(ungrouped.withColumn("group", F.lit(_ALOOF_GROUP))))
+
+
 def _candidates_in_tile(tile: Tile, min_percent: int) -> Iterator[tuple]:
     """Each member of a pair that sizes and sketches can't rule out, with its likely partners."""
     nodes, groups, sizes = (tile.members[name] for name in ("node", "group", "n_shingles"))
@@ -149,8 +170,9 @@ def _grouped_texts(documents: DataFrame, similarity: Similarity) -> DataFrame:
         wanted = nodes.select("digest", "node").join(buckets.members, "node", "left_semi")
         sets = staging.pin(_full_sets(documents, staging.pin(wanted), similarity))
         groups = staging.pin(_linked_to_pivots(staging.pin(buckets.pivots()), sets, similarity))
+        settled = _thin_out_crowds(buckets, groups, sets, similarity.min_percent, staging)
         candidates = buckets.compare(
-            groups,
+            settled,
             nodes.select("node", "buckets", "n_shingles", "registers"),
             lambda tile: _candidates_in_tile(tile, similarity.min_percent),
             "bucket long, left long, right long, node long, group long, partners array<long>",

@@ -80,6 +80,38 @@ def test_a_crowd_of_near_copies_is_settled_without_any_tile(spark, monkeypatch):
     assert_same_rows([(row.doc_id, row.component_id, row.kept) for row in rows], expected)
 
 
+def test_pages_of_one_template_are_told_apart_without_any_tile(spark, monkeypatch):
+    def fail(*_):
+        raise AssertionError("pages that can't link were paired")
+
+    monkeypatch.setattr(near_dedup, "_candidates_in_tile", fail)
+    monkeypatch.setattr(buckets, "BLOCK_LOAD", 16)
+    writer = Writer(4)
+    template = writer.text(200)
+    pages = [(at, f"{template} {writer.text(40)}") for at in range(600)]
+    marked = near_dedup.mark_near_duplicates(frame(spark, pages, DOCUMENT))
+    assert marked.where("kept").count() == len(pages)
+
+
+def test_no_link_is_lost_among_pages_of_one_template(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(buckets, "BLOCK_LOAD", 16)
+    monkeypatch.setattr(buckets, "CROWD", 1_000)
+    writer = Writer(5)
+    template = writer.words(172)
+    # With 30 words of its own, a page is exactly at the threshold with the bare template alone.
+    bodies = [[], *(writer.words(own) for own in range(28, 68) for _ in range(6))]
+    bodies += [writer.edited(body, 3) for body in bodies[5::20]]
+    texts = [" ".join(template + body) for body in bodies]
+    found = queries.near_duplicates(spark, write_corpus(tmp_path, documents=list(enumerate(texts))))
+    assert_same_rows(found.collect(), by_hand(texts))
+
+
+@pytest.mark.parametrize("settings", [(0, 80), (5, 0), (5, 101)])
+def test_impossible_similarities_are_refused(settings):
+    with pytest.raises(ValueError):
+        Similarity(*settings)
+
+
 def test_one_row_of_each_component_stays(spark):
     text = Writer(3).text(100)
     copies = [(None, text), (2, text), (1, f"{text} more"), (1, f"{text} more"), (3, text.upper())]
