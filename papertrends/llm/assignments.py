@@ -1,7 +1,7 @@
 """Reads name-literal pairs from source code and configuration, and scores them as secrets.
 
-One token pattern serves Python, JavaScript, Java, Go, PHP, shell, JSON, YAML, INI and XML, since
-a document doesn't say which it holds and may mix them with prose.
+One token pattern serves Python, JavaScript, Java, C, Go, PHP, shell, container files, JSON, YAML,
+INI and XML, since a document doesn't say which it holds and may mix them with prose.
 """
 
 import math
@@ -9,9 +9,13 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 MIN_SCORE = 0.5
 
+# A text that holds none of these assigns nothing.
+CLUES = ("=", ":", "</", '("', "('", "#define ", "ENV ", "setenv ")
+
 # How strongly a word of a name, or two adjacent ones, suggests that its value is a secret.
 SENSITIVE_WORDS = {
     **dict.fromkeys(("password", "passwd", "passphrase", "secret", "credential"), 1.0),
@@ -31,6 +35,11 @@ PLAIN_WORDS_BITS = 19
 
 _TOKEN = re.compile(
     r"""<(?P<tag>[A-Za-z_][\w.-]*+)>(?P<element>[^<>\n]++)</(?P=tag)>
+    | (?m:^)(?:\#define|ENV|setenv)[ ]++(?P<directive>\w++)[ \t]++(?!=)
+    | (?:\w++\.)*+
+      (?: (?:set|put|get|add)\w*+\(["'](?P<argument>[\w.-]++)["'],
+        | define\(["'](?P<defined>\w++)["'],
+        | (?:set|with)(?P<setter>[A-Z_]\w*+)\((?=["']) )
     | (?<!\w)[bfru]?(?P<quote>"{3}|'{3}|`)(?P<block>(?s:.)*?)(?P=quote)
     | (?<![\w\\])[bfru]?(?P<mark>["'])(?P<string>(?:\\.|(?!(?P=mark))[^\\\n])*+)(?P=mark)
     | ://[^\s/:@]*+:(?P<password>[^\s/@]++)@
@@ -43,6 +52,16 @@ _TOKEN = re.compile(
     re.VERBOSE,
 )
 _QUOTED = ("string", "block")
+_NAMING = ("directive", "argument", "defined", "setter")
+_ENTRIES = (("name", "value"), ("key", "value"))
+_LABEL = re.compile(r"""[ ]*+["']?([\w.:-]++)""")
+_BEFORE_FALLBACK = re.compile(
+    r"""[ ]*+(?: \$\{\w++:-
+    | [\w$.]++(?:\([^()\n]*+\)|\[[^\[\]\n]*+\])?[ ]*+(?:\|\||\?[?:]|or)(?=[ ]*+["']) )""",
+    re.VERBOSE,
+)
+_INDENTED_LINES = re.compile(r"[ ]++[|>][+-]?\r?\n([ ]++)(.*+(?:\n\1.*+)*+)")
+_BEFORE_STRING = re.compile(r"""(?<=["'])\s++(?=["'])""")
 _UNQUOTED = re.compile(r"""[^\s,;&"'`()\[\]{}<>]+""")
 _REFERENCE = re.compile(r"\$?\{(\w+)\}|\$(\w+)")
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
@@ -61,6 +80,15 @@ class _Value:
     parts: tuple["_Value", ...] = ()
 
 
+class _Assignment(NamedTuple):
+    """A name, its value, and the offsets within which that value is written."""
+
+    name: str
+    value: _Value
+    start: int
+    end: int
+
+
 def name_sensitivity(name: str) -> float:
     """From 0 to 1, for names in snake, kebab, dotted or camel case."""
     words = [word.lower() for word in _NAME_WORD.findall(name)]
@@ -111,46 +139,84 @@ def _is_next(kind: str, text: str, at: int) -> re.Match | None:
     return token if token and token.lastgroup == kind else None
 
 
-def _expression(text: str, at: int, known: dict[str, _Value]) -> tuple[_Value, int]:
-    """The concatenation that starts at an offset, and where its last operand may be read on."""
-    parts = []
+def _expression(text: str, sign: re.Match, known: dict[str, _Value]) -> tuple[_Value, int]:
+    """The concatenation that follows a sign, and where its last operand may be read on.
+
+    Of a setting that is looked up with a fallback, only the fallback is in the text.
+    """
+    parts, at = [], sign.end()
+    if lookup := _is_next("argument", text, at) or _BEFORE_FALLBACK.match(text, at):
+        at = lookup.end()
     while operand := _TOKEN.search(text, at):
         part, end = _operand(text, operand, known)
         parts += [part] if part else []
-        if not (plus := _is_next("plus", text, end)):
-            at = operand.start() if operand.lastgroup in _QUOTED else end
+        joint = _is_next("plus", text, end) or "(" in sign[0] and _BEFORE_STRING.match(text, end)
+        if not joint:
+            at = operand.start(operand.lastgroup) if operand.lastgroup in _QUOTED else end
             break
-        at = plus.end()
+        at = joint.end()
     return _joined(tuple(parts)), at
 
 
-def _assignments(text: str) -> Iterator[tuple[str, int, _Value]]:
-    """Each assigned name, its offset, and its value with earlier constants filled in.
+def _target(token: re.Match, previous: re.Match | None) -> str | None:
+    """The name that the value after this token is given to, if any."""
+    if token.lastgroup in _NAMING:
+        return token[token.lastgroup]
+    if token.lastgroup == "sign" and previous and previous.lastgroup in ("word", "string"):
+        return _plain_name(previous[previous.lastgroup])
+    return None
+
+
+def _assignments(text: str, constants: dict[str, _Value]) -> Iterator[_Assignment]:
+    """Each assignment, with the given constants and earlier values filled in.
 
     Quoted text is searched as well, as it may be a connection string or code that prose cites.
     """
-    known: dict[str, _Value] = {}
-    at, previous = 0, None
+    known, at, previous = dict(constants), 0, None
     while token := _TOKEN.search(text, at):
         kind, at = token.lastgroup, token.end()
         if kind in ("element", "password"):
-            yield token["tag"] or kind, token.start(), _joined((_literal(text, *token.span(kind)),))
+            value = _literal(text, *token.span(kind))
+            yield _Assignment(token["tag"] or kind, value, *token.span())
         elif kind in _QUOTED and not _is_next("sign", text, at):
             at = token.start(kind)
-        elif kind == "sign" and previous and previous.lastgroup in ("word", "string"):
-            name = _plain_name(previous[previous.lastgroup])
-            known[name], at = _expression(text, at, known)
-            yield name, previous.start(), known[name]
+        elif name := _target(token, previous):
+            if (lines := _INDENTED_LINES.match(text, at)) and name_sensitivity(name):
+                known[name], end = _literal(text, *lines.span(2)), lines.end()
+            else:
+                known[name], end = _expression(text, token, known)
+            yield _Assignment(name, known[name], at, end)
+            at = at if _is_next("argument", text, at) else end
         previous = token
 
 
+def _with_later_constants(text: str) -> list[_Assignment]:
+    """The assignments, where a name in capitals that is assigned once also counts before that."""
+    found = list(_assignments(text, {}))
+    uses = Counter(one.name for one in found)
+    constants = {one.name: one.value for one in found if one.name.isupper() and uses[one.name] == 1}
+    return list(_assignments(text, constants)) if constants else found
+
+
+def _with_entries_named(text: str, found: list[_Assignment]) -> list[_Assignment]:
+    """Read a `name` or `key` followed by a `value`, as settings files list them, as one pair."""
+    merged = []
+    for one in found:
+        names = (merged[-1].name.lower(), one.name.lower()) if merged else None
+        if names in _ENTRIES and (label := _LABEL.match(text, merged[-1].start)):
+            merged[-1] = one._replace(name=label[1])
+        else:
+            merged.append(one)
+    return merged
+
+
 def secret_spans(text: str, min_score: float = MIN_SCORE) -> list[tuple[str, int, int]]:
     """The kind, start and end of each literal that flows into a sensitive name.
 
     An assignment scores its name's sensitivity times its value's strength, both from 0 to 1.
     """
-    spans, seen = [], set()
-    for name, at, value in _assignments(text):
+    kinds, seen = {}, set()
+    for name, value, start, end in _with_entries_named(text, _with_later_constants(text)):
         score = name_sensitivity(name) * value.bits / FULL_STRENGTH_BITS
         pending = [value] if score >= min_score else []
         while pending:
@@ -158,5 +224,6 @@ def secret_spans(text: str, min_score: float = MIN_SCORE) -> list[tuple[str, int
                 seen.add(part)
                 pending += part.parts
                 if part.span and part.span[0] < part.span[1]:
-                    spans.append(("literal" if part.span[0] > at else "constant", *part.span))
-    return sorted(spans, key=lambda span: span[1])
+                    is_direct = start <= part.span[0] <= end
+                    kinds.setdefault(part.span, "literal" if is_direct else "constant")
+    return [(kind, *span) for span, kind in sorted(kinds.items())]

@@ -1,5 +1,8 @@
 """Finds and masks credentials, by fixed patterns and by what a text assigns to sensitive names."""
 
+import operator
+from functools import reduce
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +36,7 @@ PATTERNS = (
 
 
 def _assigned_secrets(text: Column, min_score: float) -> Column:
-    """Only texts with an assignment sign or a closing tag are sent to the lexer."""
+    """Only texts that show a clue of an assignment are sent to the lexer."""
     span_type = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
 
     def scan(texts: pa.Array) -> pa.Array:
@@ -41,7 +44,8 @@ def _assigned_secrets(text: Column, min_score: float) -> Column:
         return pa.array(found, pa.list_(span_type))
 
     lex = sliced_udf(scan, "array<struct<kind: string, start: int, end: int>>")
-    return lex(F.when(_may_assign(text) | text.contains("</"), F.make_valid_utf8(text)))
+    has_clue = reduce(operator.or_, map(text.contains, assignments.CLUES))
+    return lex(F.when(has_clue, F.make_valid_utf8(text)))
 
 
 def _spans(min_score: float) -> Column:

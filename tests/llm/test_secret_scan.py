@@ -8,7 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from papertrends.llm import queries, secret_scan
-from papertrends.llm.assignments import secret_spans
+from papertrends.llm.assignments import CLUES, secret_spans
 from tests.llm.support import (
     DOCUMENT,
     ODD_DOCUMENTS,
@@ -56,6 +56,24 @@ def by_hand(text):
         ('link = "Server=db1;Pwd=Zx9kqLm2Rt;Port=1"', ["Zx9kqLm2Rt"]),
         ('secret = (\n    "Zx9kqLm2Rt"\n)', ["Zx9kqLm2Rt"]),
         ("url: sql://ada:Zx9kqLm2Rt@db.example:5/a", ["Zx9kqLm2Rt"]),
+        ('#define SIGNING_KEY "Zx9kqLm2Rt"\n#define TITLE "Ab3dEf7hIj"', ["Zx9kqLm2Rt"]),
+        ("FROM base\nENV DB_PASSWORD Zx9kqLm2Rt\nENV PORT 5432", ["Zx9kqLm2Rt"]),
+        ('props.put("db.password", "Zx9kqLm2Rt");', ["Zx9kqLm2Rt"]),
+        ("define('DB_PASSWORD', 'Zx9kqLm2Rt');", ["Zx9kqLm2Rt"]),
+        ('source.setUser("Ab3dEf7hIj"); source.setPassword("Zx9kqLm2Rt");', ["Zx9kqLm2Rt"]),
+        ('builder().withSecret("Zx9kqLm2Rt").build()', ["Zx9kqLm2Rt"]),
+        ('x = os.getenv("DB_PASSWORD", "Zx9kqLm2Rt")', ["Zx9kqLm2Rt"]),
+        ('pwd = os.getenv("PW", "Zx9kqLm2Rt")', ["Zx9kqLm2Rt"]),
+        ('const secret = process.env.JWT || "Zx9kqLm2Rt";', ["Zx9kqLm2Rt"]),
+        ("pwd = os.environ.get('PW') or 'Zx9kqLm2Rt'", ["Zx9kqLm2Rt"]),
+        ("PASSPHRASE=${GIVEN:-Zx9kqLm2Rt}", ["Zx9kqLm2Rt"]),
+        ('<add key="DatabasePassword" value="Zx9kqLm2Rt"/>', ["Zx9kqLm2Rt"]),
+        ("env:\n- name: DB_PASSWORD\n  value: Zx9kqLm2Rt", ["Zx9kqLm2Rt"]),
+        ("private_key: |\n  Zx9kq\n  Lm2Rt\nhost: db1", ["Zx9kq\n  Lm2Rt"]),
+        ('secret = (\n    "Zx9kq"\n    "Lm2Rt"\n)', ["Zx9kq", "Lm2Rt"]),
+        ('def run():\n    connect(password=MAGIC_2)\nMAGIC_2 = "Zx9kqLm2Rt"', ["Zx9kqLm2Rt"]),
+        ('<add key="ConnectionTimeout" value="Zx9kqLm2Rt"/>', []),
+        ('columns("password", "created_at"); print("token", "Zx9kqLm2Rt")', []),
         ('a = "Zx9kqLm2Rt"\na = read()\npassword = a', []),
         ('title = "Zx9kqLm2Rt"; token_url = "https://a.example/x1"; public_key = "Zx9kqLm2Rt"', []),
         ('password = "<your password>"; secret = "${VAULT_ENTRY}"; pwd = "xxxxxxxxxxxx"', []),
@@ -65,6 +83,12 @@ def by_hand(text):
 )
 def test_literals_that_reach_sensitive_names(text, secrets):
     assert [text[start:end] for _, start, end in secret_spans(text)] == secrets
+    assert not secrets or any(clue in text for clue in CLUES)
+
+
+@pytest.mark.parametrize("unit", ["a.", "a=b(", "a=b[", "set", "a: |\n ", "a=('b' ", "$a."])
+def test_long_runs_of_unfinished_code_stay_cheap(unit):
+    assert secret_spans(unit * 20_000) == []
 
 
 def test_constants_that_double_again_and_again_stay_cheap():
