@@ -5,9 +5,13 @@ but the last return the columns they were given. Null and empty texts, repeated
 columns are treated as the docstring of each stage's operator says, and no rows give no rows.
 """
 
+import argparse
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from papertrends import workspace
 from papertrends.llm.corpus import read_table
 from papertrends.llm.decontamination import decontaminate
 from papertrends.llm.near_dedup import drop_near_duplicates
@@ -15,7 +19,7 @@ from papertrends.llm.piece_coding import encode
 from papertrends.llm.quality import filter_quality
 from papertrends.llm.queries import MIN_QUALITY, piece_model, quality_model
 from papertrends.llm.secret_scan import mask_secrets
-from papertrends.workspace import Staging, save_result
+from papertrends.session import build_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,7 +64,40 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is written to shared storage and read again."""
     docs = read_table(spark, sf_dir, "documents")
     *filters, (_, last) = STAGES
-    with Staging(spark) as staging:
+    with workspace.Staging(spark) as staging:
         for _, stage in filters:
             docs = staging.pin(stage(spark, docs, sf_dir))
-        return save_result(last(spark, docs, sf_dir), "corpus")
+        return workspace.save_result(last(spark, docs, sf_dir), "corpus")
+
+
+def run_into(spark: SparkSession, sf_dir: str, folder: str) -> dict[str, str]:
+    """As `run`, but every stage's table stays in `folder`. Returns their paths by stage.
+
+    A stage is finished once the file `<stage>.done` names its table. A run that stopped goes on
+    after the last finished stage, so other inputs need another folder.
+    """
+    docs, tables = read_table(spark, sf_dir, "documents"), {}
+    for name, stage in STAGES:
+        receipt = f"{folder}/{name}.done"
+        if not workspace.path_exists(spark, receipt):
+            attempt = f"{name}-{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{attempt}")
+            workspace.publish_small_file(spark, receipt, attempt)
+        tables[name] = f"{folder}/{workspace.read_small_file(spark, receipt)}"
+        docs = spark.read.parquet(tables[name])
+    return tables
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and print how many documents each stage kept."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, help="folder of documents, labels and benchmark")
+    parser.add_argument("--to", required=True, help="shared folder for the stages' tables")
+    options = parser.parse_args()
+    spark = build_session()
+    for name, table in run_into(spark, options.input, options.to).items():
+        print(name, spark.read.parquet(table).count(), table, sep="\t")
+
+
+if __name__ == "__main__":
+    main()
