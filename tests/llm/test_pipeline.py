@@ -1,5 +1,7 @@
 """The corpus, its junk and its credential are made up for the tests."""
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.support import ODD_DOCUMENTS, Writer, assert_clutter_kept, cluttered, write_corpus
 from tests.support import assert_same_rows
@@ -41,5 +43,23 @@ def test_odd_rows_and_extra_columns_pass_through_the_stages(spark, tmp_path, sta
     assert_same_rows(docs.select("doc_id", "text").collect(), set(documents))
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    folder = write_corpus(tmp_path, documents=[(at, "text") for at in range(6)])
+
+    def run_with(**conditions):
+        stages = [
+            (name, lambda _, docs, __, condition=condition: docs.where(condition))
+            for name, condition in conditions.items()
+        ]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run_into(spark, folder, str(tmp_path / "stages"))
+
+    failing = "assert_true(doc_id < 0, 'stopped') IS NULL"
+    with pytest.raises(Exception, match="stopped"):
+        run_with(first="doc_id > 1", second=failing)
+    tables = run_with(first=failing, second="doc_id < 5")
+    assert [spark.read.parquet(table).count() for table in tables.values()] == [4, 3]
+
+
 def test_no_rows_give_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).collect() == []
