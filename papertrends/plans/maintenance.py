@@ -13,10 +13,11 @@ from papertrends.functions.identifiers import is_versioned
 from papertrends.functions.missing import LEGACY_NULL, without_legacy_null
 from papertrends.operators.admission import admit, candidates
 from papertrends.operators.skew import Lookup, with_copies_apart
+from papertrends.operators.unions import stacked
 from papertrends.plans.loading import rows_of
 from papertrends.schemas import ATOM_SOURCE, JSON_SOURCE, PAPER_KEY
 from papertrends.sources.store import Periods, Store
-from papertrends.workspace import Staging
+from papertrends.workspace import Staging, save_result
 
 PAPER_TABLES = ("paper", "author", "journal")
 
@@ -110,3 +111,22 @@ def compact(store: Store, max_versions: int = 1) -> None:
             scattered[table] = periods
     rows = {table: store.read(table, periods) for table, periods in scattered.items()}
     store.commit(rows, replaced=scattered)
+
+
+def compact_and_report(store: Store) -> DataFrame:
+    """`compact` and clean up the store; return each table's rows and files before and after."""
+
+    def sizes(moment: str) -> DataFrame:
+        return stacked(
+            store.read(table).selectExpr(
+                f"'{table}' AS table_name",
+                f"count(*) AS rows_{moment}",
+                f"count(DISTINCT _metadata.file_path) AS files_{moment}",
+            )
+            for table in store.tables
+        )
+
+    before = save_result(sizes("before"), "sizes")
+    compact(store)
+    store.clean_up()
+    return before.join(sizes("after"), "table_name")

@@ -13,7 +13,6 @@ from papertrends.plans import keyword_upkeep, loading, maintenance, weekly
 from papertrends.plans.charts import Charts
 from papertrends.queries import loads, reports
 from papertrends.queries.loads import JobStopped, StoppingStore
-from papertrends.queries.store import compact_store
 from papertrends.sources.database import Bounds, Database, embedded_database
 from papertrends.sources.store import PUBLICATION_TABLES, StaleStoreError, Store
 from papertrends.sources.tables import InputTables
@@ -213,8 +212,9 @@ def test_compaction_keeps_the_rows_in_fewer_partitions(store, inputs):
     assert len(store.partitions("paper")) == len({day for _, day in partitions}) < len(partitions)
 
 
-def test_the_compaction_query_reports_the_same_rows_in_fewer_files(spark, awkward_dir):
-    rows = compact_store(spark, awkward_dir).collect()
+def test_compaction_reports_the_same_rows_in_fewer_files(store, inputs):
+    loading.load(store, candidates(inputs.works))
+    rows = maintenance.compact_and_report(store).where("table_name != 'keyword'").collect()
     assert sorted(row.table_name for row in rows) == ["author", "journal", "paper"]
     assert all(r.rows_after == r.rows_before and 0 < r.files_after < r.files_before for r in rows)
 
