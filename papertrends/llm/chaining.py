@@ -7,13 +7,11 @@ comparison" (2005), and the alignment follows the furthest-reaching diagonals of
 import heapq
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
-from itertools import islice
+from itertools import accumulate, islice
 from typing import NamedTuple
 
 GAP_COST = 0.05
 MAX_GAP_WORDS = 100
-MAX_GAP_EDITS = 8
-LOOK_AHEAD_EDITS = 3
 
 _NO_CHAIN = (float("-inf"), -1)
 
@@ -126,57 +124,113 @@ def edit_distance(words: Sequence[int], source: Sequence[int], limit: int) -> in
     return None
 
 
-def _extension(words: Sequence[int], source: Sequence[int], words_per_edit: int) -> Passage:
-    """How far two texts go on alike, stepping over edits that enough equal words follow."""
-    end = source_end = edits = 0
-    while True:
-        fronts = islice(_wavefronts(words[end:], source[source_end:]), LOOK_AHEAD_EDITS + 1)
-        for spent, front in enumerate(fronts):
-            gained, lead = max((min(at, at + lead), lead) for lead, at in front.items())
-            if gained >= max(spent * words_per_edit, 1):
-                end, source_end = end + front[lead], source_end + front[lead] + lead
-                edits += spent
-                break
+def _steps(words: Sequence[int], source: Sequence[int], patience: int) -> list[tuple[Match, int]]:
+    """The runs of equal words on the best way into two texts, each with the edits made so far.
+
+    A way earns one for an equal word and pays one for an edit. It is given up once it has fallen
+    more than `patience` behind the best.
+    """
+    length, source_length = len(words), len(source)
+    front, best, chosen, edits = {0: (0, 0, None)}, 0, None, 0
+    while front:
+        following = {}
+        for lead, (start, equal, way) in front.items():
+            at = start
+            while at < length and at + lead < source_length and words[at] == source[at + lead]:
+                at += 1
+            if at > start:
+                equal += at - start
+                way = Match(start, start + lead, at - start), edits, way
+                best = max(best, equal - edits)
+                worth = equal * (patience + 1) - edits
+                if chosen is None or worth > chosen[0]:
+                    chosen = worth, way
+            if equal - edits > best - patience:
+                for new_lead, further in (lead, at + 1), (lead - 1, at + 1), (lead + 1, at):
+                    is_inside = further < length and further + new_lead < source_length
+                    if is_inside and (further, equal) > following.get(new_lead, (-1, 0))[:2]:
+                        following[new_lead] = further, equal, way
+        front, edits = following, edits + 1
+    found, way = [], chosen and chosen[1]
+    while way:
+        found.append(way[:2])
+        way = way[2]
+    return found[::-1]
+
+
+def _worthwhile(steps: Sequence[tuple[Match, int]]) -> int:
+    """How many of the steps to take so that the last ones have an equal word for each edit."""
+    equal = accumulate(run.length for run, _ in steps)
+    scores = [0, *(words - edits for words, (_, edits) in zip(equal, steps))]
+    return max(zip(scores, range(len(scores))))[1]
+
+
+def _longest_passages(
+    runs: Sequence[tuple[Match, int]], words_per_edit: int, min_words: int
+) -> list[Passage]:
+    """The ranges from run to run that are long and alike enough, and lie in no other such range."""
+    debts = [edits * words_per_edit - run.end for run, edits in runs]
+    least_ahead = list(accumulate(reversed(debts), min))[::-1]
+    found = []
+    for first, before in runs:
+        last, edits = runs[bisect_right(least_ahead, before * words_per_edit - first.start) - 1]
+        if last.end - first.start >= min_words and not (found and last.end <= found[-1].end):
+            in_source = first.source_start, last.source_end
+            found.append(Passage(first.start, last.end, *in_source, edits - before))
+    return found
+
+
+def _bridged(
+    chain: Sequence[Match], words: Sequence[int], source: Sequence[int], patience: int
+) -> Iterator[list[tuple[Match, int]]]:
+    """The chain's matches with the edits so far, cut at gaps of more than `patience` edits."""
+    runs = [(chain[0], 0)]
+    for match in chain[1:]:
+        last, edits = runs[-1]
+        gap = words[last.end : match.start], source[last.source_end : match.source_start]
+        needed = edit_distance(*gap, patience)
+        if needed is None:
+            yield runs
+            runs = [(match, 0)]
         else:
-            return Passage(0, end, 0, source_end, edits)
+            runs.append((match, edits + needed))
+    yield runs
 
 
 def align(
-    chain: Sequence[Match],
+    matches: Sequence[Match],
     words: Sequence[int],
     source: Sequence[int],
     words_per_edit: int,
-    reach: int,
-) -> Iterator[Passage]:
-    """The passages along a chain, each with `words_per_edit` words or more for every edit.
+    min_words: int,
+) -> list[Passage]:
+    """The passages along the matches' chains, with `words_per_edit` words or more for every edit.
 
-    A gap is bridged if it takes few edits. Each passage is extended by up to `reach` words at each
-    end.
+    Chains are bridged and extended over as many edits in a row as the shortest passage may have.
+    Identity is judged afterwards, so it doesn't matter where in a passage its edits lie.
     """
-
-    def extended(first: Match, last: Match, edits: int) -> Passage:
-        starts = (words, first.start), (source, first.source_start)
-        ends = (words, last.end), (source, last.source_end)
-        before = (text[max(at - reach, 0) : at][::-1] for text, at in starts)
-        after = (text[at : at + reach] for text, at in ends)
-        back, on = _extension(*before, words_per_edit), _extension(*after, words_per_edit)
-        return Passage(
-            first.start - back.end,
-            last.end + on.end,
-            first.source_start - back.source_end,
-            last.source_end + on.source_end,
-            back.edits + edits + on.edits,
-        )
-
-    first, last, edits = chain[0], chain[0], 0
-    for match in chain[1:]:
-        allowed = min(MAX_GAP_EDITS, (match.end - first.start) // words_per_edit - edits)
-        gap = words[last.end : match.start], source[last.source_end : match.source_start]
-        needed = edit_distance(*gap, allowed)
-        if needed is None:
-            yield extended(first, last, edits)
-            first, edits = match, 0
-        else:
-            edits += needed
-        last = match
-    yield extended(first, last, edits)
+    patience, found, covered = min_words // words_per_edit, [], bytearray(len(words))
+    for chain in chains(matches):
+        for runs in _bridged(chain, words, source, patience):
+            (first, _), (last, edits) = runs[0], runs[-1]
+            if all(covered[first.start : last.end]):
+                continue
+            back = _steps(words[: first.start][::-1], source[: first.source_start][::-1], patience)
+            on = _steps(words[last.end :], source[last.source_end :], patience)
+            before = [
+                (Match(first.start - a - size, first.source_start - b - size, size), -spent)
+                for (a, b, size), spent in back
+            ]
+            after = [
+                (Match(last.end + a, last.source_end + b, size), edits + spent)
+                for (a, b, size), spent in on
+            ]
+            solid = [*before[: _worthwhile(back)][::-1], *runs, *after[: _worthwhile(on)]]
+            # Stray equal words at the ends count only where the passage is too short without them.
+            passages = _longest_passages(solid, words_per_edit, min_words) or _longest_passages(
+                [*before[::-1], *runs, *after], words_per_edit, min_words
+            )
+            for one in passages:
+                covered[one.start : one.end] = b"\1" * (one.end - one.start)
+            found += passages
+    return found

@@ -1,32 +1,36 @@
 """Finds passages that a document repeats, exactly or with edits, from one with a lesser id.
 
-1. Seeds are the least-hash grams of each stretch of words. Every occurrence of a seed is joined to
-   the seed's first one, so a passage in a million documents gives a million matches, not their
-   square.
+1. Every gram is a seed, and grams are so short that no passage has enough edits to break them all.
+   Each occurrence of a seed is joined to the seed's first one, so a passage in a million documents
+   gives a million matches, not their square.
 2. A document's matches with one source are chained, and each chain is aligned word by word.
 3. A long repeat can escape that only if all its seeds came first in yet other places. Stretches of
    such seeds are therefore compared again, by every run of `min_words` words in them.
 """
 
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from papertrends.llm.arrays import bind
-from papertrends.llm.batches import Group, per_group, record, sliced_udf
-from papertrends.llm.chaining import Match, align, chains
+from papertrends.llm.batches import Group, per_group, sliced_udf
+from papertrends.llm.chaining import MAX_GAP_WORDS, Match, align
 from papertrends.llm.corpus import attach, digest_of, unused_name, whole_text
+from papertrends.llm.seeding import CODE, repeated_grams
 from papertrends.llm.spans import matches, replaced
-from papertrends.llm.words import gram_hashes, word_hashes
+from papertrends.llm.words import word_hashes
 from papertrends.operators.skew import SaltedJoin, salted_join, with_copies_apart
 from papertrends.workspace import Staging, save_result
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Texts are told apart by id and checksum, so that a repeated id can't mix up two of them.
 _TEXT = ("doc_id", "checksum")
 _SOURCE = ("source_id", "source_checksum")
@@ -34,8 +38,9 @@ _PASSAGES = (
     "doc_id long, checksum int, source_id long,"
     " start int, end int, source_start int, source_end int, edits int"
 )
-# Alignment sees 16 bits of a word's hash, and so overlooks one substitution in 65,536.
-_CODE = np.dtype(np.uint16)
+_REQUESTS = (
+    "ranges array<struct<doc_id: long, checksum: int, start: int, end: int>>, chain array<int>"
+)
 
 
 @dataclass(frozen=True)
@@ -43,42 +48,38 @@ class Matching:
     """What counts as a repeated passage.
 
     min_words: its least length, which must be two seeds or more.
-    seed_words: the length of a seed. Any `2 * seed_words - 1` equal words hold a shared one.
+    seed_words: the length of a seed; by default that of the equal run which every passage has.
     words_per_edit: how many words it has at least for each edit; 5 means 80% identity.
     """
 
     min_words: int = 50
-    seed_words: int = 10
+    seed_words: int | None = None
     words_per_edit: int = 5
 
     def __post_init__(self):
+        if self.seed_words is None:
+            lengths = range(self.min_words, self.min_words + self.words_per_edit)
+            run = min(length // (length // self.words_per_edit + 1) for length in lengths)
+            object.__setattr__(self, "seed_words", max(min(run, self.min_words // 2), 1))
         if not 0 < 2 * self.seed_words <= self.min_words:
             raise ValueError("A passage must be at least two seeds long.")
 
+    def intact_grams(self, size: int) -> int:
+        """How many grams of `size` words the shortest passages share with their source at least."""
+        lengths = range(self.min_words, self.min_words + self.words_per_edit)
+        return min(length + 1 - size * (length // self.words_per_edit + 1) for length in lengths)
 
-def _named_texts(documents: DataFrame, content: Column) -> DataFrame:
-    names = F.col("doc_id").cast("long").alias("doc_id"), F.hash(whole_text()).alias("checksum")
-    return documents.where("doc_id IS NOT NULL").select(*names, content)
 
+def _coded_texts(documents: DataFrame) -> DataFrame:
+    """Each text once, with the `codes` of its words."""
 
-def _minimisers(texts: pa.Array, size: int) -> pa.Array:
-    """The least of every `size` consecutive grams, so that seeds leave no word between them out.
+    def coded(texts: pa.Array) -> pa.Array:
+        words = word_hashes(texts)
+        return words.with_values(words.values.astype(CODE)).to_binary()
 
-    Where one word is repeated over and over, every gram is least; only each `size`-th is kept.
-    """
-    grams = gram_hashes(word_hashes(texts), size)
-    places = np.arange(len(grams.values))
-    least = sliding_window_view(np.pad(grams.values, (0, size)), size)[:-1].argmin(axis=1)
-    is_seed = np.zeros(len(places) + 1, bool)
-    is_seed[(places + least)[grams.remaining >= 2 * size - 1]] = True
-    repeats = np.zeros(len(places) + 1, bool)
-    repeats[1:-1] = is_seed[:-2] & is_seed[1:-1] & (grams.values[1:] == grams.values[:-1])
-    into_run = places - np.maximum.accumulate(places * ~repeats[:-1])
-    is_kept = is_seed[:-1] & ((into_run % size == 0) | ~repeats[1:])
-    return record(
-        seed=grams.with_values(grams.values.view(np.int64)).where(is_kept).to_lists(),
-        start=grams.with_values(grams.positions.astype(np.int32)).where(is_kept).to_lists(),
-    )
+    names = F.col("doc_id").cast("long").alias("doc_id"), F.hash(whole_text()).alias("checksum")
+    codes = sliced_udf(coded, "binary")(whole_text()).alias("codes")
+    return documents.where("doc_id IS NOT NULL").select(*names, codes).distinct()
 
 
 def _anchors(seeds: DataFrame) -> DataFrame:
@@ -87,87 +88,118 @@ def _anchors(seeds: DataFrame) -> DataFrame:
     by_seed = SaltedJoin(seeds, ["seed"], with_copies_apart("doc_id", "start"))
     later = by_seed.with_least(seeds, "first", place).where(place != F.col("first"))
     columns = *_TEXT, "start"
-    return later.select(*columns, "first.*").toDF(*columns, *_SOURCE, "source_start").distinct()
+    return later.select(*columns, "first.*").toDF(*columns, *_SOURCE, "source_start")
 
 
 def _matches_by_source(anchors: Group, length: int) -> dict[tuple[int, int], list[Match]]:
     """One text's anchors of `length` words, merged where they touch on one diagonal."""
-    found, latest = defaultdict(list), {}
-    columns = (anchors[name].tolist() for name in ("start", "source_start", *_SOURCE))
-    for start, source_start, source_id, checksum in sorted(zip(*columns)):
-        diagonal = source_id, checksum, source_start - start
-        run = latest.get(diagonal)
-        if run and start <= run[0] + run[2]:
-            run[2] = start + length - run[0]
-        else:
-            latest[diagonal] = [start, source_start, length]
-            found[source_id, checksum].append(latest[diagonal])
-    return {source: [Match(*run) for run in runs] for source, runs in found.items()}
+    diagonals = np.array([*map(anchors.get, _SOURCE), anchors["source_start"] - anchors["start"]])
+    order = np.lexsort((anchors["start"], *diagonals))
+    diagonals, starts = diagonals[:, order], anchors["start"][order]
+    is_break = (diagonals[:, 1:] != diagonals[:, :-1]).any(axis=0) | (np.diff(starts) > length)
+    firsts, lasts = np.append(True, is_break), np.append(is_break, True)
+    found = defaultdict(list)
+    runs = zip(*diagonals[:, firsts].tolist(), starts[firsts].tolist(), starts[lasts].tolist())
+    for source_id, checksum, lead, start, last in runs:
+        found[source_id, checksum].append(Match(start, start + lead, last + length - start))
+    return found
 
 
 def _doubtful_ranges(found: Sequence[Match], matching: Matching) -> Iterator[tuple[int, int]]:
     """Ranges holding each run of `min_words` whose seeds all match, but not within one match."""
-    stretches, reached, overhang = [], -1, matching.seed_words - 1
+    stretches, reached = [], -1
     for match in sorted(found):
         if match.start > reached:
             stretches.append([])
         stretches[-1].append(match)
         reached = max(reached, match.end)
     for stretch in stretches:
-        start = max(stretch[0].start - overhang, 0)
+        start = stretch[0].start
         for match in stretch:
             if match.length >= matching.min_words:
                 if match.start > start:
                     yield start, match.start + matching.min_words - 1
                 start = max(start, match.end - matching.min_words + 1)
-        end = max(match.end for match in stretch) + overhang
+        end = max(match.end for match in stretch)
         if end - start >= matching.min_words:
             yield start, end
 
 
+def _neighbourhoods(found: list[Match]) -> list[list[Match]]:
+    """Matches with one source, parted at gaps in either text that no chain crosses."""
+
+    def parted(together: Sequence[Match], side: int) -> list[list[Match]]:
+        parts, reached = [], 0
+        for match in sorted(together, key=lambda match: match[side]):
+            if not parts or match[side] - reached > MAX_GAP_WORDS:
+                parts.append([])
+            parts[-1].append(match)
+            reached = max(reached, match[side] + match.length)
+        return parts
+
+    if len(found) == 1:
+        return [found]
+    return [part for in_text in parted(found, 0) for part in parted(in_text, 1)]
+
+
+def _request(text: tuple, source: tuple, found: Sequence[Match], margin: int) -> tuple:
+    """The ranges of both texts around some matches, and the matches as a flat list."""
+    ranges = []
+    for side, name in enumerate((text, source)):
+        start = min(match[side] for match in found)
+        end = max(match[side] + match.length for match in found)
+        ranges.append((*name, max(start - margin, 0), end + margin))
+    return ranges, [number for match in found for number in match]
+
+
 def _requests(anchors: Group, matching: Matching) -> Iterator[tuple]:
-    """For one text, each chain with the two ranges that its alignment needs, and each doubt."""
+    """For one text, the matches to align with the two ranges that they need, and each doubt.
+
+    A seed shared with a source came first in that source or before it. Matches with fewer such
+    seeds around them than a passage has are mere chance.
+    """
     text = tuple(int(anchors[name][0]) for name in _TEXT)
     by_source = _matches_by_source(anchors, matching.seed_words)
-    margin = matching.min_words
+    order, needed = np.argsort(anchors["start"]), matching.intact_grams(matching.seed_words)
+    starts, holders = anchors["start"][order].tolist(), anchors["source_id"][order]
     for source, found in by_source.items():
-        for chain in chains(found) if source != text else ():
-            start, source_start = (max(at - margin, 0) for at in chain[0][:2])
-            ranges = [
-                (*text, start, chain[-1].end + margin),
-                (*source, source_start, chain[-1].source_end + margin),
-            ]
-            yield ranges, [n for a, b, size in chain for n in (a - start, b - source_start, size)]
+        for near in _neighbourhoods(found) if source != text else ():
+            ranges, chain = _request(text, source, near, matching.min_words)
+            *_, start, end = ranges[0]
+            around = holders[bisect_left(starts, start) : bisect_left(starts, end)]
+            if np.count_nonzero(around <= source[0]) >= needed:
+                yield ranges, chain
     for bounds in _doubtful_ranges([m for found in by_source.values() for m in found], matching):
         yield [(*text, *bounds)], []
 
 
-def _excerpts(documents: DataFrame, ranges: DataFrame) -> DataFrame:
+def _excerpts(texts: DataFrame, requests: DataFrame, staging: Staging) -> DataFrame:
     """The requested ranges with the `codes` of their words."""
-
-    def coded(texts: pa.Array) -> pa.Array:
-        words = word_hashes(texts)
-        return words.with_values(words.values.astype(_CODE)).to_binary()
-
-    texts = _named_texts(documents, sliced_udf(coded, "binary")(whole_text()).alias("codes"))
-    joined = salted_join(ranges, texts, _TEXT, ["request"])
+    requests = requests.withColumn("request", F.monotonically_increasing_id())
+    ranges = requests.select("*", F.posexplode("ranges").alias("side", "range"))
+    ranges = staging.pin(ranges.select("request", "chain", "side", "range.*"))
+    joined = salted_join(ranges, texts.hint("merge"), _TEXT, ["request"])
     return joined.withColumn("codes", _codes(F.col("start"), F.col("end") - F.col("start")))
 
 
 def _codes(start: Column, count: Column) -> Column:
-    return F.substring("codes", start * _CODE.itemsize + 1, count * _CODE.itemsize)
+    return F.substring("codes", start * CODE.itemsize + 1, count * CODE.itemsize)
 
 
 def _aligned_passages(excerpts: Group, matching: Matching) -> Iterator[tuple]:
     sides = excerpts["side"].argmin(), excerpts["side"].argmax()
-    words, source = (np.frombuffer(excerpts["codes"][at], _CODE).tolist() for at in sides)
+    words, source = (np.frombuffer(excerpts["codes"][at], CODE).tolist() for at in sides)
+    if sum(map(set(pairwise(source)).__contains__, pairwise(words))) < matching.intact_grams(2):
+        return
     offset, source_offset = (int(excerpts["start"][at]) for at in sides)
-    names = *(excerpts[name][sides[0]] for name in _TEXT), excerpts["doc_id"][sides[1]]
-    chain = [Match(*match) for match in excerpts["chain"][0].reshape(-1, 3).tolist()]
-    for found in align(chain, words, source, matching.words_per_edit, matching.min_words):
-        if found.end - found.start >= matching.min_words:
-            in_source = found.source_start + source_offset, found.source_end + source_offset
-            yield *names, found.start + offset, found.end + offset, *in_source, found.edits
+    text, origin = (tuple(int(excerpts[name][at]) for name in _TEXT) for at in sides)
+    near = [Match(*match) for match in excerpts["chain"][0].reshape(-1, 3).tolist()]
+    shifted = [Match(a - offset, b - source_offset, length) for a, b, length in near]
+    passages = align(shifted, words, source, matching.words_per_edit, matching.min_words)
+    for found in passages:
+        in_text = found.start + offset, found.end + offset
+        in_source = found.source_start + source_offset, found.source_end + source_offset
+        yield *text, origin[0], *in_text, *in_source, found.edits
 
 
 def _exact_passages(doubtful: DataFrame, min_words: int) -> DataFrame:
@@ -177,7 +209,7 @@ def _exact_passages(doubtful: DataFrame, min_words: int) -> DataFrame:
             for one in found:
                 yield *text, source_id, one.start, one.end, one.source_start, one.source_end, 0
 
-    last = (F.length("codes") / _CODE.itemsize).cast("int") - min_words
+    last = (F.length("codes") / CODE.itemsize).cast("int") - min_words
     runs = doubtful.where(last >= 0).withColumn("shift", F.explode(F.sequence(F.lit(0), last)))
     seeds = runs.select(
         *_TEXT,
@@ -200,24 +232,25 @@ def _cover(found: Group) -> Iterator[tuple]:
     return zip(*(column[kept].tolist() for column in found.values()))
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop each step's shuffle files once its result is stored, and not much later."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def _passages(documents: DataFrame, matching: Matching) -> DataFrame:
-    seeded = sliced_udf(
-        lambda texts: _minimisers(texts, matching.seed_words), "seed array<long>, start array<int>"
-    )
-    with Staging(documents.sparkSession) as staging:
+    with _releasing_shuffles(documents.sparkSession), Staging(documents.sparkSession) as staging:
+        texts = staging.pin(_coded_texts(documents))
         with Staging(documents.sparkSession) as seeding:
-            texts = _named_texts(documents, seeded(whole_text()).alias("seeds"))
-            texts = seeding.pin(texts.select(*_TEXT, "seeds.*"))
-            requests = per_group(
-                _anchors(texts.select(*_TEXT, F.inline(F.arrays_zip("seed", "start")))),
-                _TEXT,
-                lambda anchors: _requests(anchors, matching),
-                "ranges array<struct<doc_id: long, checksum: int, start: int, end: int>>,"
-                " chain array<int>",
-            ).withColumn("request", F.monotonically_increasing_id())
-            ranges = requests.select("*", F.posexplode("ranges").alias("side", "range"))
-            ranges = staging.pin(ranges.select("request", "chain", "side", "range.*"))
-        excerpts = staging.pin(_excerpts(documents, ranges))
+            anchors = _anchors(repeated_grams(texts, matching.seed_words, seeding))
+            requests = per_group(anchors, _TEXT, lambda own: _requests(own, matching), _REQUESTS)
+            excerpts = _excerpts(texts, requests, staging)
+        excerpts = staging.pin(excerpts)
         aligned = per_group(
             excerpts.where("size(chain) > 0"),
             ["request"],

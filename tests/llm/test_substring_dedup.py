@@ -1,9 +1,10 @@
 from collections import defaultdict
+from itertools import product
 
 from hypothesis import given
 from hypothesis import strategies as st
 
-from papertrends.llm import chaining, queries, substring_dedup
+from papertrends.llm import chaining, queries, seeding, substring_dedup
 from papertrends.llm.chaining import Match
 from papertrends.llm.substring_dedup import Matching
 from tests.llm.support import (
@@ -102,6 +103,30 @@ def test_no_exact_repeat_is_lost_among_frequent_phrases(spark, monkeypatch):
     assert repeats > 1_000
 
 
+def found_in(spark, texts):
+    documents = frame(spark, [(at, " ".join(words)) for at, words in enumerate(texts)], DOCUMENT)
+    return sorted(substring_dedup.repeated_passages(documents).collect())
+
+
+def test_short_passages_are_found_down_to_the_least_identity(spark, monkeypatch):
+    monkeypatch.setattr(seeding, "BLOCK_WORDS", 5_000)
+    monkeypatch.setattr(seeding, "BUCKET_WORDS", 9_000)
+    writer, texts, lengths = Writer(4), [], {}
+    for length, every in product((50, 60, 75, 100), (5, 6, 10, 12, 20)):
+        scattered = (writer.sample(range(1, length - 1), length // every) for _ in range(10))
+        for changed in range(2, length - 1, every), *scattered:
+            passage = writer.words(length)
+            copy = [writer.text(1) if at in changed else word for at, word in enumerate(passage)]
+            texts += [[*writer.words(9), *words, *writer.words(9)] for words in (passage, copy)]
+            lengths[len(texts) - 1] = length
+    rows = found_in(spark, texts)
+    assert [row[:2] for row in rows] == [(doc_id, doc_id - 1) for doc_id in lengths]
+    for doc_id, source_id, start, end, source_start, source_end, edits in rows:
+        distance = levenshtein(texts[doc_id][start:end], texts[source_id][source_start:source_end])
+        assert distance <= edits <= (end - start) / 5
+        assert end - start >= max(50, 0.8 * lengths[doc_id])
+
+
 def test_later_occurrences_are_cut_out(spark):
     passage = Writer(3).text(60)
     repeating = [(1, f"first {passage} end"), (2, f" 😀 again\n{passage}\n\nlast"), (2, passage)]
