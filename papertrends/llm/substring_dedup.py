@@ -4,8 +4,9 @@
    Each occurrence of a seed is joined to the seed's first one, so a passage in a million documents
    gives a million matches, not their square.
 2. A document's matches with one source are chained, and each chain is aligned word by word.
-3. A long repeat can escape that only if all its seeds came first in yet other places. Stretches of
-   such seeds are therefore compared again, by every run of `min_words` words in them.
+3. A repeat can escape that only if all its seeds came first in yet other places. Stretches of such
+   seeds are therefore compared again: by every run of `min_words` words in them, and by pairs of
+   nearby seeds, whose matches are chained and aligned like the others.
 """
 
 from bisect import bisect_left
@@ -21,12 +22,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from papertrends.llm.arrays import bind
-from papertrends.llm.batches import Group, per_group, sliced_udf
+from papertrends.llm.batches import Group, Ragged, map_batches, per_group, sliced_udf
 from papertrends.llm.chaining import MAX_GAP_WORDS, Match, align
 from papertrends.llm.corpus import attach, digest_of, unused_name, whole_text
 from papertrends.llm.seeding import CODE, repeated_grams
 from papertrends.llm.spans import matches, replaced
-from papertrends.llm.words import word_hashes
+from papertrends.llm.words import GOLDEN_RATIO, scrambled, word_hashes
 from papertrends.operators.skew import SaltedJoin, salted_join, with_copies_apart
 from papertrends.workspace import Staging, save_result
 
@@ -41,6 +42,7 @@ _PASSAGES = (
 _REQUESTS = (
     "ranges array<struct<doc_id: long, checksum: int, start: int, end: int>>, chain array<int>"
 )
+_PAIR = np.dtype([("seed", np.int64), ("start", np.int32)])
 
 
 @dataclass(frozen=True)
@@ -125,6 +127,48 @@ def _doubtful_ranges(found: Sequence[Match], matching: Matching) -> Iterator[tup
             yield start, end
 
 
+def _paired_seeds(by_source: dict[tuple[int, int], list[Match]], matching: Matching) -> bytes:
+    """Packed seeds for the pairs of a text's nearby grams that came first in different places.
+
+    A gram is named by its place in its source, and those that tile the source are taken, so all its
+    holders take the same. A pair is hashed with its distance, which substitutions keep, and again
+    with the sources between the two, which insertions and deletions keep as well.
+    """
+    size, pieces, reached = matching.seed_words, [], 0
+    located = ((match, source) for source, found in by_source.items() for match in found)
+    for match, source in sorted(located, key=lambda one: (one[0].start, -one[0].length)):
+        if match.end > reached:
+            pieces.append((*match, *source))
+            reached = match.end
+    if len(pieces) < 2:
+        return b""
+    starts, source_starts, lengths, ids, checksums = np.array(pieces).T
+    skipped = -source_starts % size
+    offsets = np.append(0, np.cumsum((lengths - skipped) // size))
+    tiles = Ragged(np.empty(offsets[-1]), offsets)
+    places = (starts + skipped)[tiles.rows] + size * tiles.positions
+    order = np.argsort(places, kind="stable")
+    places, piece = places[order], tiles.rows[order]
+    sources = scrambled(scrambled(ids) + checksums.view(np.uint64))[piece]
+    leads = (source_starts - starts)[piece]
+    is_new = np.ones(len(places), bool)
+    is_new[1:] = (sources[1:] != sources[:-1]) | (abs(np.diff(leads)) > size)
+
+    firsts = np.append(np.flatnonzero(is_new), len(places))[np.cumsum(is_new)]
+    ends = np.searchsorted(places, places + matching.min_words, "right")
+    offsets = np.append(0, np.cumsum(np.maximum(ends - firsts, 0)))
+    partners = Ragged(np.empty(offsets[-1]), offsets)
+    one = partners.rows
+    other = firsts[one] + partners.positions
+    names = scrambled(sources + (places + leads).view(np.uint64))
+    trail = np.cumsum(sources * is_new)
+    both = names[one] * GOLDEN_RATIO + names[other]
+    between = (places[other] - places[one]).view(np.uint64), trail[other] - trail[one]
+    pairs = np.empty((2, len(one)), _PAIR)
+    pairs["seed"], pairs["start"] = (both + np.array(between)).view(np.int64), places[one]
+    return pairs.tobytes()
+
+
 def _neighbourhoods(found: list[Match]) -> list[list[Match]]:
     """Matches with one source, parted at gaps in either text that no chain crosses."""
 
@@ -153,7 +197,7 @@ def _request(text: tuple, source: tuple, found: Sequence[Match], margin: int) ->
 
 
 def _requests(anchors: Group, matching: Matching) -> Iterator[tuple]:
-    """For one text, the matches to align with the two ranges that they need, and each doubt.
+    """For one text, the matches to align with their two ranges, each doubt, and its paired seeds.
 
     A seed shared with a source came first in that source or before it. Matches with fewer such
     seeds around them than a passage has are mere chance.
@@ -168,9 +212,32 @@ def _requests(anchors: Group, matching: Matching) -> Iterator[tuple]:
             *_, start, end = ranges[0]
             around = holders[bisect_left(starts, start) : bisect_left(starts, end)]
             if np.count_nonzero(around <= source[0]) >= needed:
-                yield ranges, chain
+                yield *text, ranges, chain, None
     for bounds in _doubtful_ranges([m for found in by_source.values() for m in found], matching):
-        yield [(*text, *bounds)], []
+        yield *text, [(*text, *bounds)], [], None
+    by_source.pop(text, None)
+    if pairs := _paired_seeds(by_source, matching):
+        yield *text, None, None, pairs
+
+
+def _paired_requests(paired: DataFrame, matching: Matching) -> DataFrame:
+    """The requests to align each text with the first holders of its `pairs`."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            packed = Ragged.of_bytes(batch["pairs"])
+            pairs = Ragged(packed.values.view(_PAIR), packed.offsets // _PAIR.itemsize)
+            names = {name: batch[name].take(pairs.rows) for name in _TEXT}
+            yield pa.record_batch(names | {name: pairs.values[name].copy() for name in _PAIR.names})
+
+    def requests(anchors: Group) -> Iterator[tuple]:
+        text = tuple(int(anchors[name][0]) for name in _TEXT)
+        for source, found in _matches_by_source(anchors, matching.seed_words).items():
+            for near in _neighbourhoods(found) if source != text else ():
+                yield _request(text, source, near, matching.min_words)
+
+    seeds = map_batches(paired, unpack, "doc_id long, checksum int, seed long, start int")
+    return per_group(_anchors(seeds), _TEXT, requests, _REQUESTS)
 
 
 def _excerpts(texts: DataFrame, requests: DataFrame, staging: Staging) -> DataFrame:
@@ -248,9 +315,12 @@ def _passages(documents: DataFrame, matching: Matching) -> DataFrame:
         texts = staging.pin(_coded_texts(documents))
         with Staging(documents.sparkSession) as seeding:
             anchors = _anchors(repeated_grams(texts, matching.seed_words, seeding))
-            requests = per_group(anchors, _TEXT, lambda own: _requests(own, matching), _REQUESTS)
-            excerpts = _excerpts(texts, requests, staging)
-        excerpts = staging.pin(excerpts)
+            schema = f"doc_id long, checksum int, {_REQUESTS}, pairs binary"
+            asked = per_group(anchors, _TEXT, lambda own: _requests(own, matching), schema)
+            asked = staging.pin(asked)
+        paired = asked.where("pairs IS NOT NULL").select(*_TEXT, "pairs")
+        requests = asked.select("ranges", "chain").union(_paired_requests(paired, matching))
+        excerpts = staging.pin(_excerpts(texts, requests, staging))
         aligned = per_group(
             excerpts.where("size(chain) > 0"),
             ["request"],
@@ -266,8 +336,9 @@ def repeated_passages(documents: DataFrame, matching: Matching = Matching()) ->
 
     `start`, `end`, `source_start` and `source_end` count words from 0 and exclude the end, and
     `edits` counts the words that differ. Every exact repeat of `min_words` words is covered, and
-    an edited one if it has a seed of its source. Of overlapping passages, only as many are listed
-    as cover their words; among equal ones fewer edits win, and then the lesser source.
+    an edited one if its source is the first to hold one of its seeds or pairs of seeds. Of
+    overlapping passages, only as many are listed as cover their words; among equal ones fewer edits
+    win, and then the lesser source.
 
     Words lie between ASCII white space and are compared with A-Z in lower case. Null and empty
     texts and rows without an id take no part. Texts of any length are read whole. A repeated row

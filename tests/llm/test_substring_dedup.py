@@ -127,6 +127,27 @@ def test_short_passages_are_found_down_to_the_least_identity(spark, monkeypatch)
         assert end - start >= max(50, 0.8 * lengths[doc_id])
 
 
+def test_an_edited_repeat_is_found_though_its_parts_came_earlier(spark):
+    writer, texts, expected = Writer(5), [], []
+    for put_in in 1, 0, 2:
+        passage = writer.words(80)
+        copy = [*passage[:40], *writer.words(put_in), *passage[41:]]
+        texts += [passage[:45], passage[35:], passage, copy]
+        expected.append((len(texts) - 1, len(texts) - 2, 0, len(copy), 0, 80, max(put_in, 1)))
+    assert found_in(spark, texts) == expected
+
+
+def test_edited_repeats_of_frequent_lines_are_found(spark):
+    writer = Writer(6)
+    lines = [writer.words(12) for _ in range(20)]
+    texts = [sum(writer.sample(lines, 7), []) for _ in range(200)]
+    copies = [[*text[:25], "one", *text[26:55], *text[56:]] for text in texts[-20:]]
+    covered = defaultdict(set)
+    for row in found_in(spark, texts + copies):
+        covered[row.doc_id].update(range(row.start, row.end))
+    assert [len(covered[doc_id]) for doc_id in range(200, 220)] == [83] * 20
+
+
 def test_later_occurrences_are_cut_out(spark):
     passage = Writer(3).text(60)
     repeating = [(1, f"first {passage} end"), (2, f" 😀 again\n{passage}\n\nlast"), (2, passage)]
