@@ -203,13 +203,16 @@ def align(
     source: Sequence[int],
     words_per_edit: int,
     min_words: int,
-) -> list[Passage]:
+) -> tuple[list[Passage], list[Match]]:
     """The passages along the matches' chains, with `words_per_edit` words or more for every edit.
 
     Chains are bridged and extended over as many edits in a row as the shortest passage may have.
     Identity is judged afterwards, so it doesn't matter where in a passage its edits lie.
+
+    Also returned are the outermost equal runs, which tell whether the words given were enough.
     """
     patience, found, covered = min_words // words_per_edit, [], bytearray(len(words))
+    outermost = []
     for chain in chains(matches):
         for runs in _bridged(chain, words, source, patience):
             (first, _), (last, edits) = runs[0], runs[-1]
@@ -233,4 +236,5 @@ def align(
             for one in passages:
                 covered[one.start : one.end] = b"\1" * (one.end - one.start)
             found += passages
-    return found
+            outermost += solid[0][0], solid[-1][0]
+    return found, outermost

@@ -3,7 +3,8 @@
 1. Every gram is a seed, and grams are so short that no passage has enough edits to break them all.
    Each occurrence of a seed is joined to the seed's first one, so a passage in a million documents
    gives a million matches, not their square.
-2. A document's matches with one source are chained, and each chain is aligned word by word.
+2. A document's matches with one source are chained, and each chain is aligned word by word, on
+   excerpts that grow for as long as the texts go on alike.
 3. A repeat can escape that only if all its seeds came first in yet other places. Stretches of such
    seeds are therefore compared again: by every run of `min_words` words in them, and by pairs of
    nearby seeds, whose matches are chained and aligned like the others.
@@ -20,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from papertrends.llm.arrays import bind
 from papertrends.llm.batches import Group, Ragged, map_batches, per_group, sliced_udf
@@ -42,6 +44,7 @@ _PASSAGES = (
 _REQUESTS = (
     "ranges array<struct<doc_id: long, checksum: int, start: int, end: int>>, chain array<int>"
 )
+_GROWTH = 8
 _PAIR = np.dtype([("seed", np.int64), ("start", np.int32)])
 
 
@@ -254,6 +257,7 @@ def _codes(start: Column, count: Column) -> Column:
 
 
 def _aligned_passages(excerpts: Group, matching: Matching) -> Iterator[tuple]:
+    """The passages of one request, or a wider request if the texts may go on alike beyond it."""
     sides = excerpts["side"].argmin(), excerpts["side"].argmax()
     words, source = (np.frombuffer(excerpts["codes"][at], CODE).tolist() for at in sides)
     if sum(map(set(pairwise(source)).__contains__, pairwise(words))) < matching.intact_grams(2):
@@ -262,11 +266,37 @@ def _aligned_passages(excerpts: Group, matching: Matching) -> Iterator[tuple]:
     text, origin = (tuple(int(excerpts[name][at]) for name in _TEXT) for at in sides)
     near = [Match(*match) for match in excerpts["chain"][0].reshape(-1, 3).tolist()]
     shifted = [Match(a - offset, b - source_offset, length) for a, b, length in near]
-    passages = align(shifted, words, source, matching.words_per_edit, matching.min_words)
+    passages, runs = align(shifted, words, source, matching.words_per_edit, matching.min_words)
+    room = matching.min_words // 2
+    for side, (at, fetched) in enumerate(zip(sides, (len(words), len(source)))):
+        start, end = excerpts["start"][at], excerpts["end"][at]
+        nears_start = any(run[side] < room for run in runs)
+        nears_end = any(run[side] + run.length > fetched - room for run in runs)
+        if (nears_start and start > 0) or (nears_end and start + fetched == end):
+            margin = int(excerpts["end"][sides[0]]) - max(match.end for match in near)
+            yield None, *_request(text, origin, near, _GROWTH * margin)
+            return
     for found in passages:
         in_text = found.start + offset, found.end + offset
         in_source = found.source_start + source_offset, found.source_end + source_offset
-        yield *text, origin[0], *in_text, *in_source, found.edits
+        yield (*text, origin[0], *in_text, *in_source, found.edits), None, None
+
+
+def _alignments(
+    texts: DataFrame, excerpts: DataFrame, matching: Matching, staging: Staging
+) -> Iterator[DataFrame]:
+    """The passages of each pass, until no alignment asks for more words."""
+    schema = f"passage {StructType.fromDDL(_PASSAGES).simpleString()}, {_REQUESTS}"
+    while True:
+        found = staging.pin(
+            per_group(excerpts, ["request"], lambda two: _aligned_passages(two, matching), schema)
+        )
+        yield found.where("ranges IS NULL").select("passage.*")
+        wider = found.where("ranges IS NOT NULL").select("ranges", "chain")
+        if wider.isEmpty():
+            return
+        wanted = staging.pin(wider.select(F.inline("ranges")).select(*_TEXT).distinct())
+        excerpts = _excerpts(texts.join(wanted, list(_TEXT), "left_semi"), wider, staging)
 
 
 def _exact_passages(doubtful: DataFrame, min_words: int) -> DataFrame:
@@ -321,14 +351,10 @@ def _passages(documents: DataFrame, matching: Matching) -> DataFrame:
         paired = asked.where("pairs IS NOT NULL").select(*_TEXT, "pairs")
         requests = asked.select("ranges", "chain").union(_paired_requests(paired, matching))
         excerpts = staging.pin(_excerpts(texts, requests, staging))
-        aligned = per_group(
-            excerpts.where("size(chain) > 0"),
-            ["request"],
-            lambda sides: _aligned_passages(sides, matching),
-            _PASSAGES,
-        )
-        exact = _exact_passages(excerpts.where("size(chain) = 0"), matching.min_words)
-        return save_result(per_group(aligned.union(exact), _TEXT, _cover, _PASSAGES), "passages")
+        found = _exact_passages(excerpts.where("size(chain) = 0"), matching.min_words)
+        for aligned in _alignments(texts, excerpts.where("size(chain) > 0"), matching, staging):
+            found = found.union(aligned)
+        return save_result(per_group(found, _TEXT, _cover, _PASSAGES), "passages")
 
 
 def repeated_passages(documents: DataFrame, matching: Matching = Matching()) -> DataFrame:

@@ -148,6 +148,19 @@ def test_edited_repeats_of_frequent_lines_are_found(spark):
     assert [len(covered[doc_id]) for doc_id in range(200, 220)] == [83] * 20
 
 
+def test_alignment_goes_on_far_beyond_the_seeds(spark, monkeypatch):
+    def few_seeds(*arguments):
+        return seeding.repeated_grams(*arguments).where("start BETWEEN 700 AND 720")
+
+    monkeypatch.setattr(substring_dedup, "repeated_grams", few_seeds)
+    writer = Writer(7)
+    passage = writer.words(1_500)
+    copy = [writer.text(1) if at % 10 == 5 else word for at, word in enumerate(passage)]
+    copy[690:720] = passage[690:720]
+    texts = [[*writer.words(10), *words, *writer.words(10)] for words in (passage, copy)]
+    assert found_in(spark, texts) == [(1, 0, 10, 1_510, 10, 1_510, 147)]
+
+
 def test_later_occurrences_are_cut_out(spark):
     passage = Writer(3).text(60)
     repeating = [(1, f"first {passage} end"), (2, f" 😀 again\n{passage}\n\nlast"), (2, passage)]
