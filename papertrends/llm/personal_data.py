@@ -8,10 +8,10 @@ sanitization", JASIST 2016). Only Spark's own functions are used.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from papertrends.llm.arrays import bind, indices
+from papertrends.llm.arrays import bind
 from papertrends.llm.corpus import attach, text_digest, whole_text
 from papertrends.llm.spans import (
     Pattern,
@@ -36,13 +36,11 @@ class Policy:
 
     max_disclosure: the share of an entity's information from which a term is sanitised.
     min_texts: in how many different texts the two must meet; once is no evidence of a tie.
-    context: how many code points before and after an entity count as meeting it.
     stem: how many leading characters of a term its generalisation keeps.
     """
 
     max_disclosure: float = 0.9
     min_texts: int = 2
-    context: int = 80
     stem: int = 3
 
 
@@ -101,37 +99,71 @@ def _texts_with_entities(documents: DataFrame) -> DataFrame:
     )
 
 
-def _mentions(texts: DataFrame, context: int) -> DataFrame:
-    """Each `entity` in a text with the whole `terms` near it, up to the next identifier."""
-    identifiers = F.col("identifiers")
+def _mentions(texts: DataFrame) -> DataFrame:
+    """Each distinct `entity` of each text."""
 
-    def mention(wide: Column, at: Column) -> Column:
-        one = identifiers[at]
-        start = F.greatest(one.start - context - 1, F.get(identifiers, at - 1).end, F.lit(0))
-        end = F.least(one.end + context + 1, F.get(identifiers, at + 1).start)
-        before, after = excerpt(wide, start, one.start), excerpt(wide, one.end, end)
-        near = F.concat_ws(" ", whole_terms(before, rf"\A{TERM}"), whole_terms(after, rf"{TERM}\z"))
+    def entity(wide: Column, one: Column) -> Column:
         value = excerpt(wide, one.start, one.end)
         value = F.when(one.kind.isin("card", "phone"), _digits(value)).otherwise(F.lower(value))
-        return F.struct(F.xxhash64(one.kind, value).alias("entity"), _terms(near).alias("terms"))
+        return F.xxhash64(one.kind, value)
 
-    def whole_terms(side: Column, cut_term: str) -> Column:
-        is_cut = F.length(side) > context
-        return F.when(is_cut, F.regexp_replace(side, cut_term, "")).otherwise(side)
-
-    mentions = bind(
+    entities = bind(
         fixed_width(F.col("text")),
-        lambda wide: F.transform(indices(F.size(identifiers)), lambda at: mention(wide, at)),
+        lambda wide: F.transform("identifiers", lambda one: entity(wide, one)),
     )
-    return texts.select("digest", "copies", F.inline(mentions))
+    return texts.select("digest", "copies", F.explode(F.array_distinct(entities)).alias("entity"))
+
+
+def _recurring(mentions: DataFrame, min_texts: int) -> DataFrame:
+    """The mentions of entities in `min_texts` texts, with the number of documents `with_entity`.
+
+    Entities of the very same texts are revealed by the same terms, so one stands for all of them.
+    """
+    holders = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "digest")) for half in range(2)))
+    entities = (
+        mentions.groupBy("entity")
+        .agg(
+            F.sum("copies").alias("with_entity"),
+            F.count("*").alias("texts"),
+            holders.alias("holders"),
+        )
+        .where(F.col("texts") >= min_texts)
+        .groupBy("holders", "with_entity")
+        .agg(F.min("entity").alias("entity"))
+    )
+    return salted_join(mentions, entities.drop("holders"), ["entity"], ["digest"])
 
 
 def _terms(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), 0))
 
 
+def _information(count: str, total: int) -> Column:
+    return F.log(F.lit(float(total)) / F.col(count))
+
+
+def _reveals(with_both: Column, total: int, policy: Policy) -> Column:
+    information = _information("with_entity", total)
+    mutual_information = information + F.log(with_both / F.col("with_term"))
+    return (information > 0) & (mutual_information >= information * policy.max_disclosure)
+
+
+def _meetings(
+    texts: DataFrame, mentions: DataFrame, terms: DataFrame, total: int, policy: Policy
+) -> DataFrame:
+    """Each `entity` of a text with each `term` anywhere in that text that could reveal it.
+
+    A term can't if it is in too few documents, or in too many even if all the entity's hold it.
+    """
+    held = texts.join(mentions, "digest", "left_semi")
+    held = held.select("digest", F.explode(_terms(F.col("text"))).alias("term"))
+    terms = terms.where(F.col("with_term") >= policy.min_texts)
+    met = salted_join(held, terms, ["term"], ["digest"]).join(mentions, "digest")
+    return met.where(_reveals(F.col("with_entity"), total, policy))
+
+
 def _disclosures(
-    documents: DataFrame, mentions: DataFrame, meetings: DataFrame, policy: Policy, staging: Staging
+    meetings: DataFrame, terms: DataFrame, total: int, policy: Policy, staging: Staging
 ) -> DataFrame:
     """Each `entity` and `term` that reveals it, and whether the term's stem is safe to keep.
 
@@ -139,39 +171,30 @@ def _disclosures(
     """
     stem = F.substring("term", 1, policy.stem).alias("stem")
     ties = staging.pin(
-        meetings.groupBy("entity", "term")
+        meetings.groupBy("entity", "term", "with_entity", "with_term")
         .agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
-        .where(F.col("texts") >= policy.min_texts)
-        .select("entity", "term", "with_both", stem)
-    )
-    entities = (
-        mentions.dropDuplicates(["digest", "entity"])
-        .groupBy("entity")
-        .agg(F.sum("copies").alias("with_entity"))
+        .where((F.col("texts") >= policy.min_texts) & _reveals(F.col("with_both"), total, policy))
+        .select("entity", "term", "with_entity", stem)
     )
-    terms = documents.select(F.explode(_terms(whole_text())).alias("term"))
-    terms = staging.pin(terms.groupBy("term").agg(F.count("*").alias("with_term")))
     stems = terms.groupBy(stem).agg(F.max("with_term").alias("with_stem"))
-
-    counted, count = ties, ties.count()
-    for key, counts in ("entity", entities), ("term", terms), ("stem", stems):
-        counted = SaltedJoin(ties, [key], ["entity", "term"], count).join(counted, counts)
-    total = F.lit(float(documents.count()))
-    information = F.log(total / F.col("with_entity"))
-    mutual_information = information + F.log(F.col("with_both") / F.col("with_term"))
-    allowed = information * policy.max_disclosure
-    return counted.where((information > 0) & (mutual_information >= allowed)).select(
-        "entity", "term", (F.log(total / F.col("with_stem")) < allowed).alias("stem_is_safe")
-    )
+    counted = SaltedJoin(ties, ["stem"], ["entity", "term"], ties.count()).join(ties, stems)
+    allowed = _information("with_entity", total) * policy.max_disclosure
+    is_safe = _information("with_stem", total) < allowed
+    return counted.select("entity", "term", is_safe.alias("stem_is_safe"))
 
 
 def _term_spans(texts: DataFrame, revealing: DataFrame, stem: int) -> DataFrame:
-    """Per text, the spans of all occurrences of its revealing terms, with their replacements."""
+    """Per text, the spans of its revealing terms outside identifiers, with their replacements."""
+    texts = texts.join(revealing, "digest", "left_semi")
+    identifier_end = F.when(F.col("term").isNull(), F.col("end")).otherwise(0)
+    hidden_to = F.max(identifier_end).over(Window.partitionBy("digest").orderBy("start"))
     occurrences = (
-        texts.join(revealing, "digest", "left_semi")
-        .select("digest", F.inline(matches(F.col("text"), TERM)))
+        texts.select("digest", F.inline(matches(F.col("text"), TERM)))
         .withColumn("term", F.lower("value"))
         .join(revealing, ["digest", "term"])
+        .unionByName(texts.select("digest", F.inline("identifiers")), allowMissingColumns=True)
+        .withColumn("hidden_to", hidden_to)
+        .where(F.col("end") > F.col("hidden_to"))
     )
     can_generalise = F.col("stem_is_safe") & (F.length("value") > stem)
     kind = F.when(can_generalise, "generalised").otherwise("removed")
@@ -184,9 +207,9 @@ def _term_spans(texts: DataFrame, revealing: DataFrame, stem: int) -> DataFrame:
 def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Add `spans` (kind, start, end, replacement), ordered by start, and `sanitised_text`.
 
-    An identifier of `PATTERNS` is replaced by its kind. A term that reveals an identifier near it
-    is replaced throughout that text: it is `generalised` to its stem if the stem is common enough
-    to be safe, and else `removed`. Spans may overlap.
+    An identifier of `PATTERNS` is replaced by its kind. A term that reveals an identifier anywhere
+    in the same text is replaced throughout that text: it is `generalised` to its stem if the stem
+    is common enough to be safe, and else `removed`. Spans may overlap.
 
     Texts without identifiers, null and empty ones too, have no spans and stay as they are. Texts
     of any length are read whole. Repeated rows get equal results; they weigh in the probabilities
@@ -198,10 +221,12 @@ def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     with Staging(documents.sparkSession) as staging:
         texts = staging.pin(_texts_with_entities(documents))
-        mentions = staging.pin(_mentions(texts, policy.context))
-        meetings = mentions.select("digest", "copies", "entity", F.explode("terms").alias("term"))
-        meetings = staging.pin(meetings.distinct())
-        disclosures = _disclosures(documents, mentions, meetings, policy, staging)
+        mentions = staging.pin(_recurring(staging.pin(_mentions(texts)), policy.min_texts))
+        terms = documents.select(F.explode(_terms(whole_text())).alias("term"))
+        terms = staging.pin(terms.groupBy("term").agg(F.count("*").alias("with_term")))
+        total = documents.count()
+        meetings = staging.pin(_meetings(texts, mentions, terms, total, policy))
+        disclosures = _disclosures(meetings, terms, total, policy, staging)
         revealing = staging.pin(
             salted_join(meetings, disclosures, ["entity", "term"], ["digest"])
             .groupBy("digest", "term")

@@ -86,5 +86,23 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed(spark, monkeypat
     assert (kinds[2], kinds[4]) == (["generalised", "removed", "email"], ["phone", "card"])
 
 
+def test_a_term_reveals_an_entity_from_anywhere_in_the_text(spark):
+    body = " the office" * 30
+    letters = [
+        (1, "Zyxley" + body + " {mail}"),
+        (2, "{mail}" + body + " Zyxley"),
+        (3, "Zyxley {ip} {mail}"),
+        (4, "the Zyxley {mail}"),
+    ]
+    crowd = [(at, body) for at in range(100, 140)]
+    written = [(at, text.format(mail="zh@mail.example", ip="10.0.0.1")) for at, text in letters]
+    rows = personal_data.sanitise(frame(spark, written + crowd, DOCUMENT)).collect()
+    expected = [
+        (at, text.format(mail="[EMAIL]", ip="[IP]").replace("Zyxley", "[REMOVED]"))
+        for at, text in letters
+    ]
+    assert_same_rows([(row.doc_id, row.sanitised_text) for row in rows], expected + crowd)
+
+
 def test_no_rows_give_no_rows(spark):
     assert personal_data.sanitise(frame(spark, [], DOCUMENT)).collect() == []
