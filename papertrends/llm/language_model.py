@@ -1,24 +1,27 @@
 """Trains the model of `maxent` on a whole corpus, and scores documents with it.
 
-Only tables of a fixed size are broadcast: the weights and the most frequent tokens. The counts of
-all other tokens stay in a distributed table, which scoring joins.
+The weights, the most frequent tokens and one number for each group of rarer ones are broadcast. The
+rarer tokens' counts and paths stay in a distributed table, which training and scoring join.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from papertrends.llm import maxent
 from papertrends.llm.batches import (
     BATCH_BYTES,
+    Group,
+    Ragged,
     map_batches,
     matrix_rows,
+    per_group,
     record,
     sliced_udf,
     slices,
@@ -26,19 +29,24 @@ from papertrends.llm.batches import (
 )
 from papertrends.llm.corpus import attach, text_digest, whole_text
 from papertrends.llm.maxent import CONTEXTS, FACTORS, Lexicon, coded_tokens
-from papertrends.operators.skew import salted_join
+from papertrends.operators.skew import salted_join, with_copies_apart
 from papertrends.workspace import Staging, save_result
 
 # Every task sends a whole table of sums, so tasks are kept large and their number bounded.
 TOKENS_PER_TASK = 3_500_000
 MAX_TASKS_PER_CORE = 8
+BLOCK_WEIGHTS = 1 << 16
+SUM_PARTS = 6
+GROUP_TOKENS = 64
+
+_RARE = "array<struct<token: long, contexts: binary>>"
 
 
 @dataclass(frozen=True)
 class Training:
     """The model's size and how it is fitted.
 
-    classes: the number of classes, and of members in each.
+    classes: the number of classes, and of weights in a row.
     hash_bits: each kind of feature has 2 ** hash_bits rows of weights for each factor.
     frequent_tokens: how many tokens at most have their counts broadcast.
     steps: the corpus is dealt into so many parts, each giving one update; every text is used once.
@@ -46,7 +54,7 @@ class Training:
     """
 
     classes: int = 16
-    hash_bits: int = 14
+    hash_bits: int = 17
     frequent_tokens: int = 1 << 18
     steps: int = 5
     prior: float = 10.0
@@ -54,13 +62,19 @@ class Training:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`counts` has the `count` of every training `token`, `total` in all, `distinct` different."""
+    """A model of `total` training tokens, `distinct` of them different.
+
+    `rare` has the `count`, `group` and `path` of every `token` that the lexicon lacks. The last of
+    `group_masses` is that of the unknown token.
+    """
 
-    counts: DataFrame
+    rare: DataFrame
     total: int
     distinct: int
     lexicon: Lexicon
     weights: np.ndarray
+    group_masses: np.ndarray
+    rare_weights: np.ndarray
 
 
 def _token_counts(texts: DataFrame) -> DataFrame:
@@ -91,23 +105,71 @@ def _count_summary(counts: DataFrame, most: int) -> tuple[int, int, int]:
     return sum(found.tokens for found in bins), distinct, floor
 
 
-def _feature_counts(texts: DataFrame, lexicon: Broadcast, weights: Broadcast) -> DataFrame:
-    """For each `block`, a column of one weight table, the packed observed and expected `sums`.
+def _rare_paths(counts: DataFrame, size: int) -> tuple[DataFrame, np.ndarray]:
+    """Deal `size` rare tokens into groups: a table with each one's path, and the groups' masses."""
+
+    def paths(members: Group) -> Iterator[tuple]:
+        order = np.argsort(members["token"])
+        columns = (members[name][order].tolist() for name in ("token", "count", "group"))
+        return zip(*columns, maxent.packed_paths(members["count"][order] + 1))
+
+    groups = size // GROUP_TOKENS + 1
+    dealt = counts.withColumn("group", F.pmod("token", F.lit(groups)))
+    rare = per_group(dealt, ["group"], paths, "token long, count long, group long, path binary")
+    rare = save_result(rare, "rare-tokens")
+    sums = rare.groupBy("group").agg(F.sum(F.col("count") + 1)).toArrow()
+    masses = np.append(np.zeros(groups, int), 1)
+    masses[sums[0].to_numpy()] = sums[1].to_numpy()
+    return rare, masses
+
+
+def _rare_occurrences(tokens: Ragged, is_rare: np.ndarray) -> pa.Array:
+    """Per text, each rare `token` with its packed `contexts`."""
+    rare = tokens.where(is_rare)
+    contexts = matrix_rows(maxent.context_hashes(tokens).T[is_rare]).to_binary()
+    return rare.with_values(record(token=rare.values, contexts=contexts)).to_lists()
+
+
+def _with_paths(occurrences: DataFrame, rare: DataFrame, group_masses: np.ndarray) -> DataFrame:
+    joined = salted_join(occurrences, rare, ["token"], with_copies_apart("contexts"), "left")
+    unknown = {"group": len(group_masses) - 1, "path": b""}
+    return joined.withColumns({name: F.coalesce(name, F.lit(unknown[name])) for name in unknown})
+
+
+def _rare_choices(batch: pa.RecordBatch, group_masses: np.ndarray) -> tuple[np.ndarray, Iterator]:
+    contexts = Ragged.of_bytes(batch["contexts"]).values.view(np.uint32).reshape(-1, len(CONTEXTS))
+    forks = maxent.rare_forks(group_masses, batch["group"].to_numpy(), batch["path"])
+    return contexts.T.copy(), forks
+
+
+def _add_texts(sums: np.ndarray, weights: np.ndarray, lexicon: dict, batch: pa.RecordBatch) -> None:
+    known = Lexicon(**lexicon)
+    for codes, hashes in map(coded_tokens, slices(batch["text"])):
+        tokens = codes.with_values(hashes[codes.values])
+        outputs = known.look_up(hashes)[1][codes.values]
+        maxent.add_slopes(sums, weights, known.masses, tokens, outputs)
+
+
+def _add_rare(
+    sums: np.ndarray, weights: np.ndarray, group_masses: np.ndarray, batch: pa.RecordBatch
+) -> None:
+    maxent.add_fork_slopes(sums, weights, *_rare_choices(batch, group_masses))
+
 
-    Every task sums over its texts, and a shuffle adds up each block.
+def _summed_slopes(rows: DataFrame, add: Callable, shared: Broadcast) -> DataFrame:
+    """For each `block` of weights, the packed `sums` of their gradients and curvatures.
+
+    Every task sums over its rows, and a shuffle adds up each block.
     """
-    *tables, table_size, width = weights.value.shape
-    shape = *tables, width, 2, table_size
 
     def accumulate(batches):
-        known, sums = Lexicon(**lexicon.value), np.zeros(shape)
+        weights, tables = shared.value
+        sums = np.zeros(weights.shape, np.complex64)
         for batch in batches:
-            for codes, hashes in map(coded_tokens, slices(batch["text"])):
-                tokens = codes.with_values(hashes[codes.values])
-                outputs = known.look_up(hashes)[1][codes.values]
-                maxent.add_feature_counts(sums, weights.value, known.masses, tokens, outputs)
-        blocks = matrix_rows(sums.astype(np.float32).reshape(-1, 2 * table_size))
-        yield pa.record_batch({"block": np.arange(len(blocks)), "sums": blocks.to_binary()})
+            add(sums, weights, tables, batch)
+        for block in range(0, sums.size, BLOCK_WEIGHTS):
+            packed = sums.ravel()[block : block + BLOCK_WEIGHTS].tobytes()
+            yield pa.record_batch({"block": [block], "sums": [packed]})
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = 0.0
@@ -116,18 +178,45 @@ def _feature_counts(texts: DataFrame, lexicon: Broadcast, weights: Broadcast) ->
         yield pa.record_batch({"block": batch["block"][:1], "sums": [np.float32(total).tobytes()]})
 
     schema = "block long, sums binary"
-    return map_batches(texts, accumulate, schema).groupBy("block").applyInArrow(add_up, schema)
+    sums = map_batches(rows, accumulate, schema).repartition(SUM_PARTS, "block")
+    return sums.groupBy("block").applyInArrow(add_up, schema)
+
+
+def _take_step(weights: np.ndarray, precision: np.ndarray, slopes: DataFrame) -> None:
+    """Update both flat arrays in place, one block at a time, and release the step's shuffle."""
+    blocks = slopes.rdd
+    for block, sums in blocks.toLocalIterator():
+        at = slice(block, block + BLOCK_WEIGHTS)
+        gradient, curvature = np.frombuffer(sums, np.float32).reshape(-1, 2).T
+        weights[at] += gradient / (precision[at] + len(CONTEXTS) * curvature)
+        precision[at] += curvature
+    blocks.cleanShuffleDependencies(blocking=True)
+
+
+def _fitted(
+    rows: DataFrame, tokens: int, add: Callable, tables: object, shape: tuple, training: Training
+) -> np.ndarray:
+    """The weights after one update for each `step` of the rows, whose slopes `add` sums up."""
+    context = rows.sparkSession.sparkContext
+    weights = np.zeros(shape, np.float32)
+    precision = np.full(weights.size, training.prior, np.float32)
+    tasks = math.ceil(tokens / training.steps / TOKENS_PER_TASK)
+    tasks = min(tasks, MAX_TASKS_PER_CORE * context.defaultParallelism)
+    for step in range(training.steps if tokens else 0):
+        part = rows.where(F.col("step") == step).coalesce(tasks)
+        shared = context.broadcast((weights, tables))
+        _take_step(weights.ravel(), precision, _summed_slopes(part, add, shared))
+        shared.destroy()
+    return weights
 
 
-def _take_step(weights: np.ndarray, precision: np.ndarray, feature_counts: DataFrame) -> None:
-    """Update both arrays in place, one block at a time."""
-    columns, precisions = weights.swapaxes(2, 3), precision.swapaxes(2, 3)
-    for block, sums in feature_counts.collect():
-        at = np.unravel_index(block, columns.shape[:-1])
-        observed, expected = np.frombuffer(sums, np.float32).reshape(2, -1)
-        curvature = (observed + expected) / 2
-        columns[at] += (observed - expected) / (precisions[at] + len(CONTEXTS) * curvature)
-        precisions[at] += curvature
+def _rare_of(lexicon: Broadcast) -> Column:
+    def occurrences(texts: pa.Array) -> pa.Array:
+        codes, hashes = coded_tokens(texts)
+        is_rare = Lexicon(**lexicon.value).look_up(hashes)[0] == 0
+        return _rare_occurrences(codes.with_values(hashes[codes.values]), is_rare[codes.values])
+
+    return sliced_udf(occurrences, _RARE)(F.col("text"))
 
 
 def train_language_model(documents: DataFrame, training: Training = Training()) -> LanguageModel:
@@ -137,27 +226,26 @@ def train_language_model(documents: DataFrame, training: Training = Training())
     it needs no learning rate. Up to rounding, the model doesn't depend on how rows are partitioned.
     Every row counts, repeated ones too. Without rows, every token is unknown.
     """
-    context = documents.sparkSession.sparkContext
     texts = documents.select(whole_text().alias("text"))
-    counts = save_result(_token_counts(texts), "token-counts")
-    total, distinct, floor = _count_summary(counts, training.frequent_tokens)
-    frequent = counts.where(F.col("count") >= floor).toArrow()
-    columns = (column.to_numpy() for column in frequent.columns)
-    lexicon = Lexicon.build(*columns, total + distinct + 1, training.classes)
-    shared_lexicon = context.broadcast(vars(lexicon))
-
-    shape = FACTORS, len(CONTEXTS), 1 << training.hash_bits, training.classes
-    weights, precision = np.zeros(shape, np.float32), np.full(shape, training.prior, np.float32)
-    tasks = math.ceil((total + 1) / training.steps / TOKENS_PER_TASK)
-    tasks = min(tasks, MAX_TASKS_PER_CORE * context.defaultParallelism)
-    for step in range(training.steps):
-        part = texts.where(F.pmod(F.xxhash64("text"), F.lit(training.steps)) == step)
-        shared_weights = context.broadcast(weights)
-        feature_counts = _feature_counts(part.coalesce(tasks), shared_lexicon, shared_weights)
-        _take_step(weights, precision, feature_counts)
-        shared_weights.destroy()
-    shared_lexicon.destroy()
-    return LanguageModel(counts, total, distinct, lexicon, weights)
+    dealt = texts.withColumn("step", F.pmod(F.xxhash64("text"), F.lit(training.steps)))
+    shape = len(CONTEXTS), 1 << training.hash_bits, training.classes
+    with Staging(documents.sparkSession) as staging:
+        counts = staging.pin(_token_counts(texts))
+        total, distinct, floor = _count_summary(counts, training.frequent_tokens)
+        frequent = counts.where(F.col("count") >= floor).toArrow()
+        columns = (column.to_numpy() for column in frequent.columns)
+        lexicon = Lexicon.build(*columns, total + distinct + 1)
+        weights = _fitted(dealt, total, _add_texts, vars(lexicon), (FACTORS, *shape), training)
+
+        rare, masses = _rare_paths(counts.where(F.col("count") < floor), distinct - len(frequent))
+        shared = documents.sparkSession.sparkContext.broadcast(vars(lexicon))
+        with Staging(documents.sparkSession) as joining:
+            found = joining.pin(dealt.select("step", F.inline(_rare_of(shared))))
+            found = staging.pin(_with_paths(found, rare, masses).drop("token", "count"))
+        shared.destroy()
+        rare_total = total - int(lexicon.counts.sum())
+        rare_weights = _fitted(found, rare_total, _add_rare, masses, shape, training)
+    return LanguageModel(rare, total, distinct, lexicon, weights, masses, rare_weights)
 
 
 def _scored_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -174,15 +262,37 @@ def _scored_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
             n_tokens=tokens.lengths,
             log_counts=tokens.sums(np.log10(counts + 1)[codes.values]),
             gain=tokens.sums(gains),
-            rare=tokens.where((counts == 0)[codes.values]).to_lists(),
+            rare=_rare_occurrences(tokens, (counts == 0)[codes.values]),
         )
 
-    fields = "n_tokens long, log_counts double, gain double, rare array<long>"
+    fields = f"n_tokens long, log_counts double, gain double, rare {_RARE}"
     scores = sliced_udf(score, fields)(whole_text())
     scored = documents.select(text_digest(), scores.alias("scores"))
     return scored.select("digest", "scores.*", F.monotonically_increasing_id().alias("row"))
 
 
+def _rare_scores(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    """Per `row`, how many of its rare tokens are known, their log counts, and the gain of all."""
+    shared = texts.sparkSession.sparkContext.broadcast((model.rare_weights, model.group_masses))
+
+    def score(batches):
+        weights, group_masses = shared.value
+        for batch in batches:
+            gains = maxent.fork_gains(weights, *_rare_choices(batch, group_masses))
+            yield batch.select(["row", "count"]).append_column("gain", pa.array(gains))
+
+    found = _with_paths(texts.select("row", F.inline("rare")), model.rare, model.group_masses)
+    return (
+        map_batches(found, score, "row long, count long, gain double")
+        .groupBy("row")
+        .agg(
+            F.count("count").alias("n_rare"),
+            F.sum(F.log10(F.col("count") + 1)).alias("log_rare"),
+            F.sum("gain").alias("rare_gain"),
+        )
+    )
+
+
 def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `n_tokens`, `n_known`, and the log10 probabilities `base_score` and `score` of the text.
 
@@ -195,12 +305,7 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """
     with Staging(documents.sparkSession) as staging:
         texts = staging.pin(_scored_texts(documents, model))
-        rare = texts.select("row", F.explode("rare").alias("token"))
-        rare = (
-            salted_join(rare, model.counts, ["token"], ["row"])
-            .groupBy("row")
-            .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("log_rare"))
-        )
+        rare = _rare_scores(texts, model)
         log_mass = F.col("n_tokens") * math.log10(model.total + model.distinct + 1)
         base_score = F.col("log_counts") + F.coalesce("log_rare", F.lit(0)) - log_mass
         scores = texts.join(rare, "row", "left").select(
@@ -208,6 +313,6 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
             "n_tokens",
             F.expr("n_tokens - size(rare) + coalesce(n_rare, 0) AS n_known"),
             base_score.alias("base_score"),
-            (base_score + F.col("gain")).alias("score"),
+            (base_score + F.col("gain") + F.coalesce("rare_gain", F.lit(0))).alias("score"),
         )
         return attach(documents, save_result(scores.dropDuplicates(["digest"]), "text-scores"))

@@ -1,24 +1,25 @@
 """A hashed maximum-entropy language model with a class-factored softmax, on numpy batches.
 
 See Mikolov et al., "Strategies for training large scale neural network language models" (ASRU
-2011). Tokens are dealt by frequency into classes, and within a class into members: a frequent
-token alone, or a band of rarer ones. Then
+2011). Tokens are dealt by frequency into classes, and
 
-    P(token | history) = P(class | history) P(member | class, history) P(token | member).
+    P(token | history) = P(class | history) P(token | class, history).
 
-The first two factors are softmaxes over hashed features of the history. The last has no features,
-so its maximum-entropy estimate is the token's smoothed share of the member's count.
+The first factor is a softmax over hashed features of the history. The second is a hierarchical
+softmax: it halves the class until one token is left, with weights hashed on history and fork.
+Tokens too rare for the lexicon share a branch, and their forks below it come from a table.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from papertrends.llm.batches import Ragged
-from papertrends.llm.words import GOLDEN_RATIO, coded_words
+from papertrends.llm.batches import Ragged, matrix_rows
+from papertrends.llm.words import coded_words, scrambled
 
 # How far back the tokens of each feature lie: the bigram, the trigram and two skips.
 CONTEXTS = ((1,), (1, 2), (2,), (3,))
@@ -26,6 +27,8 @@ FACTORS = 2
 END_OF_TEXT = 1
 BATCH_TOKENS = 1 << 14
 
+_MIXER = np.uint32(0x9E3779B1)
+
 
 def coded_tokens(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
     """As `coded_words`, with A-Z in lower case and a token for the end of each text."""
@@ -39,7 +42,7 @@ def coded_tokens(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
 class Lexicon:
     """The frequent tokens by ascending hash, with their counts and outputs, and each output's mass.
 
-    An output is `class * classes + member`. The last one takes the rare tokens and unknown ones.
+    A token's output is its rank. One more output is the branch to all rare and unknown tokens.
     """
 
     hashes: np.ndarray
@@ -48,18 +51,11 @@ class Lexicon:
     masses: np.ndarray
 
     @classmethod
-    def build(cls, hashes: np.ndarray, counts: np.ndarray, mass: int, classes: int) -> "Lexicon":
-        """Give each output an equal part of the add-one `mass` that the earlier ones leave."""
+    def build(cls, hashes: np.ndarray, counts: np.ndarray, mass: int) -> "Lexicon":
+        """The last output gets what the frequent tokens leave of the add-one `mass`."""
         by_rank = np.lexsort((hashes, -counts))
-        mass_before = np.append(0, np.cumsum(counts[by_rank] + 1))
-        bounds = [0]
-        for outputs_left in range(classes**2, 1, -1):
-            dealt = mass_before[bounds[-1]]
-            bound = np.searchsorted(mass_before, dealt - (dealt - mass) // outputs_left)
-            bounds.append(min(bound, len(counts)))
-        outputs = np.empty(len(counts), np.int32)
-        outputs[by_rank] = np.searchsorted(bounds, np.arange(len(counts)), "right") - 1
-        masses = np.diff(mass_before[bounds], append=mass).reshape(classes, classes)
+        outputs = np.argsort(by_rank).astype(np.int32)
+        masses = np.append(counts[by_rank] + 1, mass - (counts + 1).sum())
         by_hash = np.argsort(hashes)
         return cls(hashes[by_hash], counts[by_hash], outputs[by_hash], masses)
 
@@ -73,84 +69,174 @@ class Lexicon:
         return counts, outputs
 
 
-@dataclass(frozen=True)
-class _Softmax:
-    """One factor on a batch of tokens. `odds / totals` is the distribution of each one's choice.
+class Forks(NamedTuple):
+    """One two-way choice for each of some `tokens`; `shares` are the upper side's by unigrams."""
 
-    The odds are the unigram probabilities times exp(logit), so zero weights give the unigram model.
-    """
+    tokens: np.ndarray
+    names: np.ndarray
+    shares: np.ndarray
+    go_up: np.ndarray
 
-    active_rows: list[np.ndarray]
-    targets: np.ndarray
-    target_logits: np.ndarray
-    odds: np.ndarray
-    totals: np.ndarray
-
-
-def _softmax(
-    tables: np.ndarray,
-    masses: np.ndarray,
-    contexts: np.ndarray,
-    given: np.ndarray,
-    targets: np.ndarray,
-) -> _Softmax:
-    """The choice of `targets` within the rows `given` of `masses`, by one table per context."""
-    _, table_size, width = tables.shape
-    features = (contexts + given.view(np.uint64)) * GOLDEN_RATIO
-    active_rows = list((features >> (65 - table_size.bit_length())).view(np.int64))
-    odds = tables[0].take(active_rows[0], axis=0)
-    for table, rows in zip(tables[1:], active_rows[1:]):
-        odds += table.take(rows, axis=0)
-    target_logits = odds.ravel()[np.arange(len(targets)) * width + targets]
-    np.exp(odds, out=odds)
-    priors = masses / np.maximum(masses.sum(axis=1, keepdims=True), 1)
-    odds *= priors.astype(np.float32).take(given, axis=0)
-    return _Softmax(active_rows, targets, target_logits, odds, np.einsum("ij->i", odds))
-
-
-def _factors(
-    weights: np.ndarray, masses: np.ndarray, tokens: Ragged, outputs: np.ndarray
-) -> Iterator[tuple[_Softmax, _Softmax]]:
-    """The choice of the class and of the member, for `BATCH_TOKENS` tokens at a time.
 
-    `weights` is indexed by factor, context, hashed feature, and class or member.
-    """
+def halvings(
+    mass_before: np.ndarray, targets: np.ndarray, starts: np.ndarray | int, ends: np.ndarray | int
+) -> Iterator[Forks]:
+    """The forks from each range of outputs down to its target, named by where they cut."""
+    tokens = np.arange(len(targets))
+    starts, ends = (np.broadcast_to(bound, len(targets)) for bound in (starts, ends))
+    while len(left := np.flatnonzero(ends - starts > 1)):
+        if len(left) < len(tokens):
+            tokens, targets, starts, ends = tokens[left], targets[left], starts[left], ends[left]
+        cuts, top = (starts + ends) >> 1, mass_before[ends]
+        shares, go_up = (top - mass_before[cuts]) / (top - mass_before[starts]), targets >= cuts
+        yield Forks(tokens, cuts, shares, go_up)
+        starts, ends = starts + (cuts - starts) * go_up, cuts + (ends - cuts) * go_up
+
+
+def packed_paths(masses: np.ndarray) -> list[bytes]:
+    """For each token of a group, the shares at its forks, negative where it goes down."""
+    steps = np.zeros((len(masses), len(masses).bit_length()), np.float32)
+    for level, forks in enumerate(_from_the_top(masses, np.arange(len(masses)))):
+        steps[forks.tokens, level] = np.where(forks.go_up, forks.shares, -forks.shares)
+    return matrix_rows(steps).where(steps.ravel() != 0).to_binary().to_pylist()
+
+
+def _from_the_top(masses: np.ndarray, targets: np.ndarray) -> Iterator[Forks]:
+    return halvings(np.append(0.0, np.cumsum(masses)), targets, 0, len(masses))
+
+
+def rare_forks(group_masses: np.ndarray, groups: np.ndarray, paths: pa.Array) -> Iterator[Forks]:
+    """The forks from the branch of rare tokens to each one's group, and on along its path."""
+    yield from _from_the_top(group_masses, groups)
+    packed = Ragged.of_bytes(paths)
+    steps = Ragged(packed.values.view(np.float32), packed.offsets // 4)
+    turns = np.ones(len(groups), int)
+    for level in range(steps.lengths.max(initial=0)):
+        tokens = np.flatnonzero(steps.lengths > level)
+        signed = steps.values[steps.offsets[tokens] + level].astype(float)
+        names = turns[tokens] * len(group_masses) + groups[tokens]
+        yield Forks(tokens, names, abs(signed), signed > 0)
+        turns[tokens] = 2 * turns[tokens] + (signed > 0)
+
+
+def context_hashes(tokens: Ragged) -> np.ndarray:
+    """For each kind of context, 32 bits for the history of each token."""
     positions, hashes = tokens.positions, tokens.values.view(np.uint64)
     back = {far: np.roll(hashes, far) * (positions >= far) for far in set().union(*CONTEXTS)}
     contexts = np.array([sum(back[far] * (2 * far + 1) for far in one) for one in CONTEXTS])
-    class_masses = masses.sum(axis=1)[None]
+    return (contexts >> 32).astype(np.uint32)
+
+
+def _places(features: np.ndarray, size: int) -> np.ndarray:
+    places = np.multiply(features * _MIXER, size, dtype=np.int64)
+    places >>= 32
+    return places
+
+
+def _at_forks(tables: np.ndarray, contexts: np.ndarray, forks: Forks) -> tuple[np.ndarray, ...]:
+    """The active cells of each table, and the logit, the upper side's odds and all odds."""
+    tables = tables.reshape(len(CONTEXTS), -1)
+    features = contexts.take(forks.tokens, axis=1) ^ scrambled(forks.names).astype(np.uint32)
+    cells = _places(features, tables.shape[1])
+    logits = sum(table.take(active) for table, active in zip(tables, cells))
+    odds = forks.shares * np.exp(logits)
+    return cells, logits, odds, 1 - forks.shares + odds
+
+
+def fork_gains(tables: np.ndarray, contexts: np.ndarray, levels: Iterable[Forks]) -> np.ndarray:
+    """For each token, the log10 of how much likelier the context makes its choices at the forks."""
+    gains = np.zeros(contexts.shape[1])
+    for forks in levels:
+        _, logits, _, totals = _at_forks(tables, contexts, forks)
+        gains[forks.tokens] += logits * forks.go_up - np.log(totals)
+    return gains / np.log(10)
+
+
+def add_fork_slopes(
+    sums: np.ndarray, tables: np.ndarray, contexts: np.ndarray, levels: Iterable[Forks]
+) -> None:
+    """As `add_slopes`, for the tables of the forks alone."""
+    for forks in levels:
+        cells, _, odds, totals = _at_forks(tables, contexts, forks)
+        expected = (odds / totals).astype(np.float32)
+        error = forks.go_up - expected
+        slopes = _slopes(error, (error**2 + expected * (1 - expected)) / 2)
+        for table, active in zip(sums, cells):
+            np.add.at(table.ravel(), active, slopes)
+
+
+def _slopes(gradients: np.ndarray, curvatures: np.ndarray) -> np.ndarray:
+    slopes = np.empty(gradients.shape, np.complex64)
+    slopes.real, slopes.imag = gradients, curvatures
+    return slopes
+
+
+@dataclass(frozen=True)
+class _Batch:
+    """Some tokens' choices. `odds` are the classes' unigram probabilities times exp(logit)."""
+
+    contexts: np.ndarray
+    active_rows: np.ndarray
+    targets: tuple[np.ndarray, np.ndarray]
+    logits: np.ndarray
+    odds: np.ndarray
+    forks: Iterator[Forks]
+
+
+def _class_bounds(mass_before: np.ndarray, classes: int) -> np.ndarray:
+    """Give each class an equal part of the mass that the earlier ones leave.
+
+    The last class is the branch of the rare tokens.
+    """
+    bounds, frequent_mass = [0], mass_before[-2]
+    for classes_left in range(classes - 1, 0, -1):
+        dealt = mass_before[bounds[-1]]
+        bounds.append(np.searchsorted(mass_before, dealt + (frequent_mass - dealt) / classes_left))
+    return np.array([*bounds, len(mass_before) - 1])
+
+
+def _batches(
+    class_tables: np.ndarray, masses: np.ndarray, tokens: Ragged, outputs: np.ndarray
+) -> Iterator[_Batch]:
+    _, table_size, width = class_tables.shape
+    contexts, mass_before = context_hashes(tokens), np.append(0.0, np.cumsum(masses))
+    bounds = _class_bounds(mass_before, width)
+    priors = np.float32(np.diff(mass_before[bounds]) / mass_before[-1])
     for start in range(0, len(outputs), BATCH_TOKENS):
         batch = slice(start, start + BATCH_TOKENS)
-        classes, members = np.divmod(outputs[batch], len(masses))
-        yield (
-            _softmax(weights[0], class_masses, contexts[:, batch], np.zeros_like(classes), classes),
-            _softmax(weights[1], masses, contexts[:, batch], classes, members),
-        )
+        classes = np.searchsorted(bounds, outputs[batch], "right") - 1
+        rows = _places(contexts[:, batch], table_size)
+        logits = sum(table.take(active, axis=0) for table, active in zip(class_tables, rows))
+        forks = halvings(mass_before, outputs[batch], bounds[classes], bounds[classes + 1])
+        targets = np.arange(len(classes)), classes
+        yield _Batch(contexts[:, batch], rows, targets, logits, np.exp(logits) * priors, forks)
 
 
 def context_gains(
     weights: np.ndarray, masses: np.ndarray, tokens: Ragged, outputs: np.ndarray
 ) -> np.ndarray:
-    """For each token, the log10 of its probability in context over its add-one unigram one."""
+    """For each token, the log10 of its output's probability in context over the unigram one.
+
+    `weights` is indexed by factor, context, hashed feature and class. Forks use single cells.
+    """
     gains = [
-        sum(factor.target_logits - np.log(factor.totals, dtype=float) for factor in factors)
-        for factors in _factors(weights, masses, tokens, outputs)
+        (batch.logits[batch.targets] - np.log(np.einsum("ij->i", batch.odds))) / np.log(10)
+        + fork_gains(weights[1], batch.contexts, batch.forks)
+        for batch in _batches(weights[0], masses, tokens, outputs)
     ]
-    return np.concatenate(gains) / np.log(10)
+    return np.concatenate(gains)
 
 
-def add_feature_counts(
+def add_slopes(
     sums: np.ndarray, weights: np.ndarray, masses: np.ndarray, tokens: Ragged, outputs: np.ndarray
 ) -> None:
-    """Add each weight's observed and expected count; their difference is the gradient.
-
-    `sums` is indexed by factor, context, class or member, observed or expected, and hashed feature.
-    """
-    table_size = sums.shape[-1]
-    for factors in _factors(weights, masses, tokens, outputs):
-        for tables, factor in zip(sums, factors):
-            probabilities = np.divide(factor.odds.T, factor.totals, dtype=float, order="C")
-            for table, rows in zip(tables, factor.active_rows):
-                np.add.at(table.ravel(), factor.targets * 2 * table_size + rows, 1.0)
-                for (_, expected), probability in zip(table, probabilities):
-                    expected += np.bincount(rows, probability, table_size)
+    """Add each weight's gradient and curvature, as one complex number so that one write does."""
+    width = weights.shape[-1]
+    for batch in _batches(weights[0], masses, tokens, outputs):
+        expected = batch.odds / np.einsum("ij->i", batch.odds)[:, None]
+        slopes = _slopes(-expected, expected / 2)
+        slopes[batch.targets] += 1 + 0.5j
+        for table, rows in zip(sums[0], batch.active_rows):
+            cells = (rows * width)[:, None] + np.arange(width)
+            np.add.at(table.ravel(), cells.ravel(), slopes.ravel())
+        add_fork_slopes(sums[1], weights[1], batch.contexts, batch.forks)

@@ -91,6 +91,48 @@ def test_word_order_counts_and_rare_tokens_are_joined(spark, model, monkeypatch)
     assert scores[9001].score == scores[9002].score
 
 
+def model_of_pairs(spark, frequent_tokens):
+    """A model of 600 fixed word pairs, and one cue with its own follower and then all others."""
+    writer = Writer(2)
+    pairs = [writer.words(2) for _ in range(600)]
+    texts = [" ".join(sum(writer.sample(pairs, len(pairs)), [])) for _ in range(30)]
+    training = Training(hash_bits=14, frequent_tokens=frequent_tokens, steps=2, prior=1.0)
+    model = language_model.train_language_model(frame(spark, enumerate(texts), DOCUMENT), training)
+    cue, follower = pairs[0]
+    candidates = [follower, *{word for pair in pairs for word in pair} - {follower}]
+    return model, [f"{cue} {word}" for word in candidates]
+
+
+def test_context_chooses_the_word_among_equally_frequent_ones(spark):
+    model, probes = model_of_pairs(spark, frequent_tokens=10_000)
+    codes, hashes = maxent.coded_tokens(pa.array(probes))
+    tokens = codes.with_values(hashes[codes.values])
+    _, outputs = model.lexicon.look_up(tokens.values)
+    gains = maxent.context_gains(model.weights, model.lexicon.masses, tokens, outputs)
+    right, *wrong = gains[tokens.positions == 1]
+    assert right > max(wrong)
+    assert 10**right / sum(10**gain for gain in wrong) > 0.02
+
+
+def test_context_chooses_the_word_beyond_the_lexicon(spark):
+    model, probes = model_of_pairs(spark, frequent_tokens=1)
+    scored = language_model.score_documents(frame(spark, enumerate(probes), DOCUMENT), model)
+    right, *wrong = (row.score for row in sorted(scored.collect()))
+    assert right > max(wrong)
+    assert 10**right / sum(10**score for score in wrong) > 0.02
+
+
+def test_the_rare_tokens_probabilities_sum_to_one():
+    groups = [np.arange(2, 9), np.array([], int), np.array([5, 3, 2]), np.array([1])]
+    masses, members = np.array([group.sum() for group in groups]), np.concatenate(groups)
+    paths = pa.array([path for group in groups for path in maxent.packed_paths(group)])
+    forks = maxent.rare_forks(masses, np.repeat(range(4), list(map(len, groups))), paths)
+    weights = np.random.default_rng(1).normal(size=(len(maxent.CONTEXTS), 64, 8))
+    gains = maxent.fork_gains(weights, np.ones((len(weights), len(members)), np.uint32), forks)
+    assert len(set(gains)) == len(members)
+    assert 10**gains @ members == pytest.approx(members.sum())
+
+
 def test_a_model_of_no_rows_knows_nothing(spark):
     nothing = frame(spark, [], DOCUMENT)
     blank = language_model.train_language_model(nothing, SMALL)
