@@ -1,11 +1,9 @@
-"""Changing stored rows: deleting, refreshing, repairing and compacting.
+"""Changing stored rows: deleting, refreshing and repairing.
 
 Each job finds the months it affects from a few narrow columns, rewrites only those, and commits all
 tables together. Running a job again finds nothing left to do.
 """
 
-from collections import Counter
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,11 +11,10 @@ from papertrends.functions.identifiers import is_versioned
 from papertrends.functions.missing import LEGACY_NULL, without_legacy_null
 from papertrends.operators.admission import admit, candidates
 from papertrends.operators.skew import Lookup, with_copies_apart
-from papertrends.operators.unions import stacked
 from papertrends.plans.loading import rows_of
 from papertrends.schemas import ATOM_SOURCE, JSON_SOURCE, PAPER_KEY
 from papertrends.sources.store import Periods, Store
-from papertrends.workspace import Staging, save_result
+from papertrends.workspace import Staging
 
 PAPER_TABLES = ("paper", "author", "journal")
 
@@ -100,33 +97,3 @@ def repair_legacy(store: Store) -> None:
             for table, months in affected.items()
         }
         store.commit(repaired, replaced=affected)
-
-
-def compact(store: Store, max_versions: int = 1) -> None:
-    """Rewrite the periods that more than `max_versions` changes have added files to."""
-    scattered = {}
-    for table in store.tables:
-        versions = Counter(period for _, period in store.partitions(table))
-        if periods := [period for period, count in versions.items() if count > max_versions]:
-            scattered[table] = periods
-    rows = {table: store.read(table, periods) for table, periods in scattered.items()}
-    store.commit(rows, replaced=scattered)
-
-
-def compact_and_report(store: Store) -> DataFrame:
-    """`compact` and clean up the store; return each table's rows and files before and after."""
-
-    def sizes(moment: str) -> DataFrame:
-        return stacked(
-            store.read(table).selectExpr(
-                f"'{table}' AS table_name",
-                f"count(*) AS rows_{moment}",
-                f"count(DISTINCT _metadata.file_path) AS files_{moment}",
-            )
-            for table in store.tables
-        )
-
-    before = save_result(sizes("before"), "sizes")
-    compact(store)
-    store.clean_up()
-    return before.join(sizes("after"), "table_name")

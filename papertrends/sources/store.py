@@ -1,44 +1,49 @@
 """The store: partitioned Parquet tables in a namespace of the Spark catalog.
 
 Parquet can't commit to several tables at once, yet a paper must never be seen without its authors.
-So every change writes its rows to new partitions, numbered by `version`, and then records that
-number in a small commit file. Readers filter out what was never committed or has been replaced.
+So every change writes its rows to new partitions, numbered by `version`, and then publishes a small
+commit file that names the partitions in use. Readers open exactly those.
 
 Replaced partitions stay on disk for readers of older versions until `Store.clean_up`. Files are
-deleted only by the run that wrote them. Those of earlier runs stay hidden, and
+deleted only by the run that wrote them. Those of other runs stay hidden, and
 `Store.obsolete_folders` lists them. There is one writer at a time.
 """
 
 import hashlib
 import json
 from bisect import bisect_left
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from functools import partial
 from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from papertrends import schemas, workspace
-from papertrends.functions.dates import distinct_dates, is_one_of
+from papertrends.functions.dates import distinct_dates
 from papertrends.session import run_together
 
-Periods = Collection[date | None]
+Period = date | int | None
+Periods = Collection[Period]
 
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's own columns, the date it is partitioned by, and columns added for layout."""
+    """A table's own columns, what it is partitioned by, and columns added for layout.
+
+    The `period` is a date, or a number for a table that is dealt out by hash. Rows that are equal
+    but for the column `summed`, if there is one, stand for a single row with their sum.
+    """
 
     name: str
     schema: str
     period: str
     layout: str = ""
-    sorted_by: tuple[str, ...] = ()
+    sorted_by: Sequence[str] = ()
+    summed: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -48,9 +53,13 @@ class Table:
     def stored_schema(self) -> str:
         return f"{self.schema}, {self.layout}" if self.layout else self.schema
 
+    @property
+    def stored_columns(self) -> list[str]:
+        return schemas.column_names(self.stored_schema)
+
 
 # Children lie in their paper's month. Papers are sorted by date, so that reading a week skips the
-# rest of its month; `seq` names the staged work that a paper came from, if any.
+# rest of its month; `seq` names the staged work or page record that a paper came from, if known.
 AUTHOR = Table("author", schemas.AUTHOR, "month_start", "month_start date")
 JOURNAL = Table("journal", schemas.JOURNAL, "month_start", "month_start date")
 PAPER = Table(
@@ -66,63 +75,56 @@ class StaleStoreError(RuntimeError):
     """Another writer has changed the store since it was opened."""
 
 
+def _period_name(period: Period) -> str:
+    return _UNDATED if period is None else str(period)
+
+
+def _named_period(name: str) -> Period:
+    if name in (_UNDATED, "null"):
+        return None
+    return int(name) if name.isdigit() else date.fromisoformat(name)
+
+
 class Partition(NamedTuple):
     """The rows that one change wrote for one period."""
 
     version: int
-    period: date | None
+    period: Period
 
     @classmethod
     def from_path(cls, path: str) -> Self:
         version, period = (part.split("=")[1] for part in path.split("/"))
-        undated = period in (_UNDATED, "null")
-        return cls(int(version), None if undated else date.fromisoformat(period))
+        return cls(int(version), _named_period(period))
 
     def path(self, table: Table) -> str:
-        return f"version={self.version}/{table.period}={self.period or _UNDATED}"
+        return f"version={self.version}/{table.period}={_period_name(self.period)}"
 
     def clause(self, table: Table) -> str:
-        period = f"'{self.period}'" if self.period else "NULL"
+        period = "NULL" if self.period is None else f"'{self.period}'"
         return f"PARTITION (version = {self.version}, {table.period} = {period})"
 
 
 @dataclass(frozen=True)
 class _Commit:
-    """What counts after a change. `floors` holds the version that last replaced each period.
+    """What counts after a change.
 
     Commits are numbered without gaps, whereas versions skip those of abandoned attempts.
+
+    tables: the definition of every table that the store has.
+    partitions: per table, the paths of the partitions in use.
+    changed: per table and period, the version that last changed its rows.
+    progress: per job, the version with which it last recorded a position, and that position.
     """
 
     number: int = 0
     version: int = 0
-    abandoned: Sequence[int] = ()
-    floors: Mapping[str, Mapping[str, int]] = field(default_factory=dict)
-    progress: Mapping[str, str] = field(default_factory=dict)
-
-    def followed_by(
-        self, version: int, replaced: Mapping[str, Periods], progress: Mapping[str, str]
-    ) -> "_Commit":
-        floors = dict(self.floors)
-        for table, periods in replaced.items():
-            raised = {str(period or _UNDATED): version for period in periods}
-            floors[table] = {**floors.get(table, {}), **raised}
-        abandoned = [*self.abandoned, *range(self.version + 1, version)]
-        return _Commit(self.number + 1, version, abandoned, floors, {**self.progress, **progress})
-
-    def includes(self, version: int) -> bool:
-        return version <= self.version and version not in self.abandoned
-
-    def replaces(self, table: str, partition: Partition) -> bool:
-        floor = self.floors.get(table, {}).get(str(partition.period or _UNDATED), 0)
-        return partition.version < floor
-
-    def shown_rows(self, table: Table) -> Column:
-        floors = self.floors.get(table.name, {})
-        entries = ", ".join(f"'{period}', {version}" for period, version in floors.items())
-        period = f"coalesce(string({table.period}), '{_UNDATED}')"
-        floor = f"coalesce(try_element_at(map({entries}), {period}), 0)" if floors else "0"
-        committed = F.expr(f"version BETWEEN {floor} AND {self.version}")
-        return committed & ~F.col("version").isin(*self.abandoned)
+    tables: Mapping[str, Mapping] = field(default_factory=dict)
+    partitions: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    changed: Mapping[str, Mapping[str, int]] = field(default_factory=dict)
+    progress: Mapping[str, tuple[int, str]] = field(default_factory=dict)
+
+    def in_use(self, table: str) -> list[Partition]:
+        return [Partition.from_path(path) for path in self.partitions.get(table, ())]
 
 
 class Store:
@@ -138,12 +140,24 @@ class Store:
         self._home = f"{self.location}/papertrends"
         self._head = _Commit()
 
+    @classmethod
+    def existing(cls, spark: SparkSession, location: str, extra: Sequence[Table] = ()) -> Self:
+        """Open a store with the tables it has and `extra` ones, or raise FileNotFoundError."""
+        store = cls(spark, location, extra)
+        if not store.exists():
+            raise FileNotFoundError(f"There is no store at {store.location}.")
+        return store.open()
+
     def open(self) -> Self:
-        """Create the namespace and tables where missing, and pick up the latest commit.
+        """Pick up the latest commit, and create the namespace and tables where missing.
 
-        The catalog is rebuilt from the files, so a session needs no lasting metastore.
+        Tables that other jobs have added to the store are opened too. The catalog is rebuilt from
+        the commit, so a session needs no lasting metastore.
         """
         sql = self.spark.sql
+        self._head = self._latest_commit(_Commit())
+        for name, definition in self._head.tables.items():
+            self.tables.setdefault(name, Table(**definition))
         workspace.make_folder(self.spark, self._home)
         # Dropping a namespace deletes its folder, so it gets an empty one away from the data.
         empty_folder = workspace.new_folder(self.spark, "namespace")
@@ -157,20 +171,23 @@ class Store:
                 [self.folder(name)],
             )
             if not is_new:
-                sql(f"ALTER TABLE {self._catalog_name(name)} RECOVER PARTITIONS")
-        self._head = self._latest_commit(_Commit())
+                shown = sql(f"SHOW PARTITIONS {self._catalog_name(name)}").collect()
+                self._update_catalog(name, [Partition.from_path(path) for (path,) in shown])
         return self
 
     def drop(self) -> None:
         """Empty and drop the tables, then the namespace. A missing store is no error."""
         if self.exists():
-            self._head = replace(self.open()._head, progress={})
-            everything = {name: {day for _, day in self.partitions(name)} for name in self.tables}
-            self.commit({}, replaced=everything)
+            last = self.open()._head
+            self._publish(_Commit(last.number + 1, self._free_version(), last.tables))
+            self.clean_up()
         for name in self.tables:
             self.spark.sql(f"DROP TABLE IF EXISTS {self._catalog_name(name)}")
         self.spark.sql(f"DROP SCHEMA IF EXISTS {self.namespace} CASCADE")
-        workspace.remove_if_own(self.spark, self._home)
+        commits = map(self._commit_path, range(1, self._head.number + 1))
+        is_all_own = all(map(workspace.is_own, [self._home, *commits]))
+        if is_all_own and not workspace.matching_names(self.spark, self._home, "*/version=*"):
+            workspace.remove_if_own(self.spark, self._home)
 
     def exists(self) -> bool:
         """Whether any change has been committed at this location."""
@@ -191,31 +208,55 @@ class Store:
 
     def progress(self, job: str) -> str | None:
         """The position that a job last recorded with a change."""
-        return self._head.progress.get(job)
+        return self._head.progress.get(job, (0, None))[1]
+
+    def changed_since(self, table: str, job: str) -> list[Period]:
+        """The periods whose rows have changed after a job last recorded its progress, if ever."""
+        seen, _ = self._head.progress.get(job, (0, None))
+        changes = self._head.changed.get(table, {})
+        return [_named_period(period) for period, version in changes.items() if version > seen]
 
     def read(self, table: str, periods: Periods | None = None) -> DataFrame:
         """A table's committed rows, of the given periods or all, with `version` and layout.
 
-        The frame stays the same through later changes, up to the next `clean_up`. If another writer
-        has replaced rows of the table since `open`, they may be gone, so StaleStoreError is raised.
+        The frame is tied to its files. It keeps all its rows through later changes, and fails once
+        `clean_up` has removed one that it needs. If another writer has replaced any of the rows
+        since `open`, StaleStoreError is raised.
         """
+        return self.read_partitions(table, self.partitions(table, periods))
+
+    def read_partitions(self, table: str, partitions: Collection[Partition]) -> DataFrame:
+        """`read` for some of a table's `partitions`."""
         layout = self.tables[table]
-        if self._latest_commit(self._head).floors.get(table) != self._head.floors.get(table):
-            raise StaleStoreError(f"{self.location} has changed; open it again.")
-        rows = self.spark.table(self._catalog_name(table)).where(self._head.shown_rows(layout))
-        return rows if periods is None else rows.where(is_one_of(layout.period, periods))
+        if not partitions:
+            return self.spark.table(self._catalog_name(table)).where("false")
+        paths = [partition.path(layout) for partition in partitions]
+        reader = self.spark.read.schema(f"{layout.stored_schema}, version int")
+        reader = reader.options(basePath=self.folder(table), ignoreMissingFiles=False)
+        try:
+            return reader.parquet(*(f"{self.folder(table)}/{path}" for path in paths))
+        finally:
+            # What is still in use after its files were listed can't have lost any before.
+            if set(paths) - set(self._latest_commit(self._head).partitions.get(table, ())):
+                raise self._stale()
 
     def snapshot(self) -> dict[str, DataFrame]:
         """Every table's committed rows, with its own columns only."""
         return {name: self.read(name).select(table.columns) for name, table in self.tables.items()}
 
     def views(self) -> dict[str, DataFrame]:
-        """`snapshot` plus each table's period, by which reports can skip other partitions."""
-        return {name: self.read(name).drop("version", "seq") for name in self.tables}
+        """The publication tables with their periods, by which reports can skip partitions."""
+        names = [table.name for table in PUBLICATION_TABLES if table.name in self.tables]
+        return {name: self.read(name).drop("version", "seq") for name in names}
+
+    def partitions(self, table: str, periods: Periods | None = None) -> list[Partition]:
+        """The partitions that hold a table's committed rows, of the given periods or all."""
+        wanted = None if periods is None else set(periods)
+        return [p for p in self._head.in_use(table) if wanted is None or p.period in wanted]
 
-    def partitions(self, table: str) -> list[Partition]:
-        """The partitions that hold a table's committed rows."""
-        return [part for part in self._committed(table) if not self._head.replaces(table, part)]
+    def periods(self, table: str) -> set[Period]:
+        """The periods in which a table has rows."""
+        return {partition.period for partition in self.partitions(table)}
 
     def periods_of(self, rows: Mapping[str, DataFrame]) -> dict[str, Periods]:
         """The periods in which rows of each table lie. Tables without any rows are left out."""
@@ -223,15 +264,6 @@ class Store:
         found = zip(rows, run_together(self.spark, searches))
         return {name: periods for name, periods in found if periods}
 
-    def obsolete_folders(self) -> list[str]:
-        """The folders of replaced or abandoned rows, which whoever owns the store may delete."""
-        folders = []
-        for name, table in self.tables.items():
-            attempts = (f"{self.folder(name)}/version={number}" for number in self._head.abandoned)
-            folders += [path for path in attempts if workspace.path_exists(self.spark, path)]
-            folders += [f"{self.folder(name)}/{part.path(table)}" for part in self._replaced(name)]
-        return folders
-
     def commit(
         self,
         rows: Mapping[str, DataFrame],
@@ -244,71 +276,125 @@ class Store:
         place. `progress` records how far jobs have come, together with the rows they wrote. A
         change that fails or is interrupted removes what it has written.
         """
-        if self._has_commit(self._head.number + 1):
-            raise StaleStoreError(f"{self.location} has changed; open it again.")
-        change = self._head.followed_by(self._free_version(), replaced or {}, progress or {})
-        writes = [partial(self.write_version, name, rows[name], change.version) for name in rows]
-        try:
-            run_together(self.spark, writes)
-        except BaseException:
-            self.roll_back(change.version)
-            raise
-        record = json.dumps(asdict(change))
-        workspace.publish_small_file(self.spark, self._commit_path(change.number), record)
-        self._head = change
+        # Rebalancing gives small periods one file each and spreads a large one over many tasks.
+        dealt = {name: rows[name].hint("rebalance", self.tables[name].period) for name in rows}
+        retired = {name: self.partitions(name, replaced[name]) for name in replaced or {}}
+        change = self._written(dealt, retired)
+        changed = dict(change.changed)
+        for name in dealt.keys() | retired.keys():
+            moved = set(change.in_use(name)) ^ set(self.partitions(name))
+            stamps = {_period_name(period): change.version for _, period in moved}
+            changed[name] = {**changed.get(name, {}), **stamps}
+        positions = {job: (change.version, position) for job, position in (progress or {}).items()}
+        self._publish(replace(change, changed=changed, progress={**change.progress, **positions}))
+
+    def rearrange(
+        self, rows: Mapping[str, DataFrame], retired: Mapping[str, Collection[Partition]]
+    ) -> None:
+        """Put the rows of `retired` partitions into new files, one for each task and period.
+
+        It is as safe as `commit`, but doesn't count as a change of any row.
+        """
+        self._publish(self._written(rows, retired))
+
+    def abandon_attempts(self) -> None:
+        """Make sure that changes which were begun but not committed never will be."""
+        if self._has_files(self.version + 1):
+            self.commit({})
+
+    def obsolete_folders(self) -> list[str]:
+        """The folders of replaced or abandoned rows, which whoever owns the store may delete."""
+        return [folder for _, folder in self._obsolete()]
 
     def clean_up(self) -> None:
-        """Delete the replaced rows that this run wrote. Frames read before may then miss them."""
-        for name in self.tables.keys() & self._head.floors.keys():
-            self._discard(name, self._replaced(name))
+        """Delete the `obsolete_folders` that this run wrote."""
+        for version_folder, folder in self._obsolete():
+            if workspace.is_own(version_folder):
+                workspace.remove_if_own(self.spark, folder)
 
     def roll_back(self, version: int) -> None:
         """Delete what this run wrote under a version that was never committed."""
-        if self._latest_commit(self._head).includes(version):
-            raise StaleStoreError(f"Version {version} of {self.location} is committed.")
+        latest = self._latest_commit(self._head)
         for name in self.tables:
-            self._discard(name, [part for part in self._listed(name) if part.version == version])
-            workspace.remove_if_own(self.spark, f"{self.folder(name)}/version={version}")
+            if any(partition.version == version for partition in latest.in_use(name)):
+                raise StaleStoreError(f"Version {version} of {self.location} is committed.")
+            if workspace.is_own(folder := self._version_folder(name, version)):
+                workspace.remove_if_own(self.spark, folder)
 
     def write_version(self, table: str, rows: DataFrame, version: int) -> None:
         """Write one table's part of a change. It stays hidden until the change is committed."""
-        layout, folder = self.tables[table], f"{self.folder(table)}/version={version}"
+        layout, folder = self.tables[table], self._version_folder(table, version)
         if not workspace.make_folder(self.spark, folder):
             raise StaleStoreError(f"Another writer is at work in {folder}.")
-        # Rebalancing gives small periods one file each and spreads a large one over many tasks.
-        arranged = (
-            rows.select(schemas.column_names(layout.stored_schema))
-            .hint("rebalance", layout.period)
-            .sortWithinPartitions(layout.period, *layout.sorted_by)
-        )
+        stored = rows.select(layout.stored_columns)
+        arranged = stored.sortWithinPartitions(layout.period, *layout.sorted_by)
         arranged.write.mode("append").partitionBy(layout.period).parquet(folder)
-        if periods := workspace.matching_names(self.spark, folder, f"{layout.period}=*"):
-            written = (Partition.from_path(f"version={version}/{period}") for period in periods)
-            clauses = " ".join(partition.clause(layout) for partition in written)
-            self.spark.sql(f"ALTER TABLE {self._catalog_name(table)} ADD IF NOT EXISTS {clauses}")
+
+    def _written(
+        self, rows: Mapping[str, DataFrame], retired: Mapping[str, Collection[Partition]]
+    ) -> _Commit:
+        """Write the rows, and return the commit that would put them in place of the retired."""
+        if self._has_commit(self._head.number + 1):
+            raise self._stale()
+        version = self._free_version()
+        writes = [partial(self.write_version, name, rows[name], version) for name in rows]
+        try:
+            run_together(self.spark, writes)
+        except BaseException:
+            self.roll_back(version)
+            raise
+        partitions = dict(self._head.partitions)
+        for name in rows.keys() | retired.keys():
+            kept = set(self.partitions(name)).difference(retired.get(name, ()))
+            in_use = kept.union(self._on_disk(name, version))
+            partitions[name] = sorted(partition.path(self.tables[name]) for partition in in_use)
+        tables = {name: asdict(table) for name, table in self.tables.items()}
+        following = replace(self._head, number=self._head.number + 1, version=version)
+        return replace(following, tables=tables, partitions=partitions)
+
+    def _publish(self, change: _Commit) -> None:
+        record = json.dumps(vars(change))
+        workspace.publish_small_file(self.spark, self._commit_path(change.number), record)
+        before, self._head = self._head, change
+        for name in self.tables:
+            self._update_catalog(name, before.in_use(name))
+
+    def _update_catalog(self, table: str, shown: Collection[Partition]) -> None:
+        in_use, layout = set(self.partitions(table)), self.tables[table]
+        steps = {"ADD IF NOT EXISTS": (in_use - set(shown), " ")}
+        steps["DROP IF EXISTS"] = set(shown) - in_use, ", "
+        for action, (partitions, separator) in steps.items():
+            if clauses := separator.join(partition.clause(layout) for partition in partitions):
+                self.spark.sql(f"ALTER TABLE {self._catalog_name(table)} {action} {clauses}")
+
+    def _obsolete(self) -> Iterator[tuple[str, str]]:
+        """Each folder on disk that the latest commit has no use for, after that of its version."""
+        latest = self._latest_commit(_Commit())
+        for name, table in self.tables.items():
+            in_use = set(latest.in_use(name))
+            versions_in_use = {partition.version for partition in in_use}
+            listed = workspace.matching_names(self.spark, self.folder(name), "version=*")
+            for version in sorted(int(found.removeprefix("version=")) for found in listed):
+                folder = self._version_folder(name, version)
+                if version in versions_in_use:
+                    for partition in set(self._on_disk(name, version)) - in_use:
+                        yield folder, f"{self.folder(name)}/{partition.path(table)}"
+                elif version <= latest.version:
+                    yield folder, folder
+
+    def _stale(self) -> StaleStoreError:
+        return StaleStoreError(f"{self.location} has changed; open it again.")
 
     def _catalog_name(self, table: str) -> str:
         return f"{self.namespace}.{table}"
 
-    def _listed(self, table: str) -> list[Partition]:
-        listed = self.spark.sql(f"SHOW PARTITIONS {self._catalog_name(table)}").collect()
-        return [Partition.from_path(path) for (path,) in listed]
+    def _version_folder(self, table: str, version: int) -> str:
+        return f"{self.folder(table)}/version={version}"
 
-    def _committed(self, table: str) -> list[Partition]:
-        return [part for part in self._listed(table) if self._head.includes(part.version)]
-
-    def _replaced(self, table: str) -> list[Partition]:
-        return [part for part in self._committed(table) if self._head.replaces(table, part)]
-
-    def _discard(self, table: str, partitions: Sequence[Partition]) -> None:
-        layout = self.tables[table]
-        gone = ", ".join(
-            partition.clause(layout)
-            for partition in partitions
-            if workspace.remove_if_own(self.spark, f"{self.folder(table)}/{partition.path(layout)}")
-        )
-        if gone:
-            self.spark.sql(f"ALTER TABLE {self._catalog_name(table)} DROP {gone}")
+    def _on_disk(self, table: str, version: int) -> list[Partition]:
+        folder, pattern = self._version_folder(table, version), f"{self.tables[table].period}=*"
+        periods = workspace.matching_names(self.spark, folder, pattern)
+        return [Partition.from_path(f"version={version}/{period}") for period in periods]
 
     def _free_version(self) -> int:
         """The next number without files, after clearing away this run's own broken attempts."""

@@ -56,6 +56,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString()
 
 
+def as_uri(spark: SparkSession, path: str) -> str:
+    """The `qualified` path with special characters escaped, as other libraries expect it."""
+    file_system, hadoop_path = _on_file_system(spark, path)
+    return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, hadoop_path = _on_file_system(spark, path)
@@ -68,6 +74,12 @@ def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [found.getPath().getName() for found in file_system.globStatus(hadoop_path) or ()]
 
 
+def has_match(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether there are any `matching_names`, however many."""
+    file_system, hadoop_path = _on_file_system(spark, f"{folder}/{pattern}")
+    return bool(file_system.globStatus(hadoop_path))
+
+
 def read_small_file(spark: SparkSession, path: str) -> str:
     """The text of a file that holds a few settings, not data."""
     file_system, hadoop_path = _on_file_system(spark, path)
@@ -83,6 +95,7 @@ def publish_small_file(spark: SparkSession, path: str, text: str) -> None:
         stream.write(bytearray(text.encode()))
     if file_system.exists(target) or not file_system.rename(draft, target):
         raise FileExistsError(path)
+    _made_in_this_run.add(path)
 
 
 def make_folder(spark: SparkSession, path: str) -> bool:
@@ -95,6 +108,11 @@ def make_folder(spark: SparkSession, path: str) -> bool:
     return True
 
 
+def is_own(path: str) -> bool:
+    """Whether this run has made this very folder or small file."""
+    return path in _made_in_this_run
+
+
 def remove_if_own(spark: SparkSession, path: str) -> bool:
     """Delete a folder that this run made, or one inside it. Any other path is left alone."""
     parts = path.split("/")
@@ -130,6 +148,7 @@ class Staging:
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._folder = new_folder(spark, "staging")
+        self._pinned: list[tuple[DataFrame, str]] = []
 
     def new_path(self) -> str:
         """An unused path that is removed with the staging."""
@@ -139,7 +158,14 @@ class Staging:
         """Compute rows once; the returned frame reads them from shared storage."""
         path = self.new_path()
         rows.write.parquet(path, partitionBy=list(partitioned_by) or None)
-        return self._spark.read.schema(rows.schema).parquet(path)
+        pinned = self._spark.read.schema(rows.schema).parquet(path)
+        self._pinned.append((pinned, path))
+        return pinned
+
+    def release(self, pinned: DataFrame) -> None:
+        """Remove a table of `pin` early, so that a job of many steps holds only what it needs."""
+        (path,) = (path for rows, path in self._pinned if rows is pinned)
+        remove_if_own(self._spark, path)
 
     def __enter__(self) -> Self:
         make_folder(self._spark, self._folder)

@@ -3,10 +3,13 @@ from pathlib import Path
 
 import pytest
 
+from papertrends import workspace
 from papertrends.operators.stop_words import StopWords
 from papertrends.session import build_session
+from papertrends.sources.tables import InputTables
 from papertrends.workspace import Staging
 from tests import awkward
+from tests.stores import filled_store
 from tests.support import frame, write_tables
 
 
@@ -76,3 +79,20 @@ def empty_dir(spark, tmp_path_factory):
 @pytest.fixture(params=["sample", "awkward", "empty"])
 def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def inputs(spark, awkward_dir):
+    return InputTables(spark, awkward_dir)
+
+
+@pytest.fixture
+def store(inputs, tmp_path):
+    """A store of the awkward tables."""
+    return filled_store(inputs, tmp_path)
+
+
+@pytest.fixture
+def start_new_run(monkeypatch):
+    """Forget which folders this process has made, as a new process would."""
+    return lambda: monkeypatch.setattr(workspace, "_made_in_this_run", set())
