@@ -60,6 +60,11 @@ def preprint_links(papers: DataFrame, journals: DataFrame, staging: Staging) ->
     return salted_join(staging.pin(links), first_journal, ["published_id"], ["preprint_id"], "left")
 
 
+def seniority() -> Column:
+    """Sorts the papers of a group: the earliest first, undated ones last, ties by key."""
+    return F.struct(F.isnull("published_date").alias("is_undated"), "published_date", *PAPER_KEY)
+
+
 def paper_groups(papers: DataFrame, staging: Staging) -> DataFrame:
     """Per paper, the size and the earliest paper of its group.
 
@@ -76,9 +81,8 @@ def paper_groups(papers: DataFrame, staging: Staging) -> DataFrame:
     )
     marks = nodes.selectExpr("node", "posexplode(marks) AS (kind, mark)").where("mark IS NOT NULL")
     members = with_components(nodes.drop("marks"), marks, ["kind", "mark"], staging)
-    seniority = F.struct(F.isnull("published_date"), "published_date", *PAPER_KEY)
     groups = members.groupBy("component").agg(
-        F.min(seniority).alias("lead"), F.count("*").alias("group_size")
+        F.min(seniority()).alias("lead"), F.count("*").alias("group_size")
     )
     return salted_join(members, groups, ["component"], ["node"]).selectExpr(
         *PAPER_KEY, "lead.api_name AS lead_api_name", "lead.api_id AS lead_api_id", "group_size"
