@@ -29,7 +29,7 @@ CLAIM = ["arrival", *PAPER_KEY, "title"]
 SCAN_ROWS = 200_000
 BROADCAST_HASHES = 2_000_000
 
-# A parallel pass is worth repeating while it leaves at most this share of the claims open.
+# Contraction is worth repeating while it leaves at most this share of the claims with two rivals.
 _MAX_SHARE_LEFT = 0.9
 
 
@@ -78,6 +78,13 @@ class _Clashes:
         free_key = self.on_key.join(claims, winners.select(PAPER_KEY), "left_anti")
         return self.on_title.join(free_key, winners.select("title"), "left_anti")
 
+    def with_holders(self, claims: DataFrame, keys: DataFrame, titles: DataFrame) -> DataFrame:
+        """Add `key_holder` and `title_holder`, from tables with one `arrival` for each."""
+        key_holders = keys.selectExpr(*PAPER_KEY, "arrival AS key_holder")
+        title_holders = titles.selectExpr("title", "arrival AS title_holder")
+        held = self.on_key.join(claims, key_holders, "left")
+        return self.on_title.join(held, title_holders, "left")
+
 
 def _earliest_on_both(claims: DataFrame) -> DataFrame:
     """The claims that come first for their key and for their title. Nothing can block them."""
@@ -94,21 +101,41 @@ def _earliest_on_both(claims: DataFrame) -> DataFrame:
     return both.where("title IS NULL OR title_won").select(CLAIM)
 
 
-def _with_one_rival(claims: DataFrame) -> DataFrame:
-    """The claims that at most one earlier claim, their `rival`, could block.
+def _hopeful(claims: DataFrame, clashes: _Clashes) -> DataFrame:
+    """The claims without those that lose whatever becomes of the others.
 
-    A repeat of a key with the same title never wins, so it is nobody's rival.
+    A repeat of a key with the same title never wins. And nothing can take its title from the first
+    claim on it, so once that claim has come, its key is gone: to itself, or to an earlier claim.
+    The same holds with key and title exchanged. This cuts the dead ends off a chain.
     """
-    firsts = claims.groupBy(*PAPER_KEY, "title").agg(F.min("arrival").alias("arrival"))
+    earliest = F.min("arrival").alias("arrival")
+
+    def first_of(rows: DataFrame, wanted: Sequence[str], others: Sequence[str]) -> DataFrame:
+        its_own = (F.min_by(column, "arrival").alias(column) for column in others)
+        return rows.groupBy(*wanted).agg(earliest, *its_own)
+
+    titled, untitled = claims.where("title IS NOT NULL"), claims.where("title IS NULL")
+    sure_of_title = first_of(titled, ["title"], PAPER_KEY).unionByName(untitled)
+    sure_of_key = first_of(claims, PAPER_KEY, ["title"])
+    held = clashes.with_holders(
+        claims.groupBy(*PAPER_KEY, "title").agg(earliest),
+        sure_of_title.groupBy(*PAPER_KEY).agg(earliest),
+        sure_of_key.groupBy("title").agg(earliest),
+    )
+    return held.where("arrival = least(arrival, key_holder, title_holder)").select(CLAIM)
+
+
+def _with_one_rival(claims: DataFrame) -> DataFrame:
+    """The claims that at most one earlier claim, their `rival`, could block."""
 
     def first_two(rows: DataFrame, wanted: Sequence[str], name: str) -> DataFrame:
         before = F.lag("arrival").over(Window.partitionBy(*wanted).orderBy("arrival"))
         return top_k(rows, wanted, ["arrival"], 2).select("arrival", before.alias(name))
 
-    by_title = first_two(firsts.where("title IS NOT NULL"), ["title"], "by_title").unionByName(
-        firsts.where("title IS NULL").select("arrival"), allowMissingColumns=True
+    by_title = first_two(claims.where("title IS NOT NULL"), ["title"], "by_title").unionByName(
+        claims.where("title IS NULL").select("arrival"), allowMissingColumns=True
     )
-    both = first_two(firsts, PAPER_KEY, "by_key").join(by_title, "arrival")
+    both = first_two(claims, PAPER_KEY, "by_key").join(by_title, "arrival")
     single = both.where("by_key IS NULL OR by_title IS NULL")
     return single.selectExpr("arrival", "coalesce(by_key, by_title) AS rival")
 
@@ -120,13 +147,13 @@ def _doubled(links: DataFrame) -> DataFrame:
     return links.where("rival IS NULL").union(jumped)
 
 
-def _winners_on_paths(claims: DataFrame, staging: Staging) -> DataFrame:
+def _winners_on_paths(claims: DataFrame, rivals: DataFrame, staging: Staging) -> DataFrame:
     """The accepted claims of all chains without branches, in passes logarithmic in their length.
 
     A claim with one rival wins exactly if that rival loses. Pointer doubling carries along whether
     a claim's fate `agrees` with that of the claim it points at, up to one that has no rival.
     """
-    links = staging.pin(_with_one_rival(claims).selectExpr("*", "rival IS NULL AS agrees"))
+    links = rivals.selectExpr("*", "rival IS NULL AS agrees")
     while not links.where("rival IS NOT NULL").isEmpty():
         links = staging.pin(_doubled(links))
     return claims.join(links.where("agrees"), "arrival", "left_semi")
@@ -204,10 +231,11 @@ def _winners_by_slice(
 def _first_wins(claims: DataFrame, clashes: _Clashes, staging: Staging) -> DataFrame:
     """The accepted claims.
 
-    One parallel pass settles all plain repeats and leaves only chains of clashes. If they are too
-    many for one task, those without branches are settled by pointer doubling, and dense tangles by
-    more parallel passes. These shorten a long chain by just two links each, so once they gain
-    little, the rest is dealt into lanes and scanned in order.
+    One parallel pass settles all plain repeats and leaves only chains of clashes. While they are
+    too many for one task, they are contracted as in Miller and Reif's parallel tree contraction:
+    dead ends are cut off, and all stretches without a fork are settled by pointer doubling. That
+    leaves at most about half the forks of a tree. Chains that are tied crosswise like a ladder
+    hardly shrink, so they are dealt into lanes and scanned in order.
     """
     accepted = []
 
@@ -217,12 +245,14 @@ def _first_wins(claims: DataFrame, clashes: _Clashes, staging: Staging) -> DataF
         return rest, rest.count()
 
     claims, still_open = settle(claims.select(CLAIM), _earliest_on_both(claims))
-    if still_open > SCAN_ROWS:
-        claims, still_open = settle(claims, _winners_on_paths(claims, staging))
-    open_before = math.inf
-    while SCAN_ROWS < still_open <= open_before * _MAX_SHARE_LEFT:
-        open_before = still_open
-        claims, still_open = settle(claims, _earliest_on_both(claims))
+    forks = math.inf
+    while still_open > SCAN_ROWS:
+        hopeful = staging.pin(_hopeful(claims, clashes))
+        rivals = staging.pin(_with_one_rival(hopeful))
+        forks_before, forks = forks, hopeful.count() - rivals.count()
+        if forks > forks_before * _MAX_SHARE_LEFT:
+            break
+        claims, still_open = settle(hopeful, _winners_on_paths(hopeful, rivals, staging))
     if still_open > SCAN_ROWS:
         accepted += _winners_by_slice(claims, still_open, clashes, staging)
     elif still_open:
@@ -241,28 +271,43 @@ def check_against_store(claims: DataFrame, papers: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Admission:
-    """The accepted candidates with all their columns, and the others' claims with a `reason`."""
+    """The `accepted` candidates with all their columns, and why the others were `rejected`."""
 
     accepted: DataFrame
-    rejected: DataFrame
+    _checked: DataFrame
+    _clashes: _Clashes
+
+    @property
+    def rejected(self) -> DataFrame:
+        """The other candidates' claims with the first `reason` that applies.
+
+        The reasons are 'no_id', 'stored_key', 'stored_title', 'repeated_key' and 'repeated_title'.
+        For the last two, `blocked_by` is the arrival of the earlier accepted candidate that has it.
+        """
+        losers = self._checked.join(self.accepted, "arrival", "left_anti")
+        reason = """
+            CASE WHEN verdict = 'no_id' THEN 'no_id'
+                 WHEN verdict IN ('key', 'key_and_title') THEN 'stored_key'
+                 WHEN verdict = 'title' THEN 'stored_title'
+                 WHEN key_holder < arrival THEN 'repeated_key'
+                 ELSE 'repeated_title' END
+        """
+        blocker = "decode(reason, 'repeated_key', key_holder, 'repeated_title', title_holder)"
+        held = self._clashes.with_holders(losers, self.accepted, self.accepted)
+        explained = held.withColumn("reason", F.expr(reason))
+        return explained.selectExpr(*CLAIM, "reason", f"{blocker} AS blocked_by")
 
 
 def admit(works: DataFrame, papers: DataFrame, staging: Staging) -> Admission:
     """Decide stored `candidates` against the stored papers and against each other.
 
     Only the narrow claims are shuffled while deciding. The result lasts as long as the staging.
-    A reason is a verdict of `check_against_store`, or 'repeat' if an earlier candidate won.
     """
     claims = works.select(CLAIM)
     clashes = _Clashes(claims)
     checked = staging.pin(clashes.with_verdict(claims, papers))
     winners = _first_wins(checked.where("verdict = 'new'"), clashes, staging).select("arrival")
-    return Admission(
-        accepted=staging.pin(works.join(winners, "arrival", "left_semi")),
-        rejected=checked.join(winners, "arrival", "left_anti").selectExpr(
-            *CLAIM, "if(verdict = 'new', 'repeat', verdict) AS reason"
-        ),
-    )
+    return Admission(staging.pin(works.join(winners, "arrival", "left_semi")), checked, clashes)
 
 
 def outcomes(claims: DataFrame, staging: Staging) -> DataFrame:
@@ -271,10 +316,7 @@ def outcomes(claims: DataFrame, staging: Staging) -> DataFrame:
     """
     clashes = _Clashes(claims)
     winners = _first_wins(claims.where("api_id IS NOT NULL"), clashes, staging)
-    key_holders = winners.selectExpr(*PAPER_KEY, "arrival AS key_holder")
-    title_holders = winners.selectExpr("title", "arrival AS title_holder")
-    held = clashes.on_key.join(claims, key_holders, "left")
-    held = clashes.on_title.join(held, title_holders, "left")
+    held = clashes.with_holders(claims, winners, winners)
     return held.withColumn("holder", F.least("key_holder", "title_holder")).selectExpr(
         *claims.columns,
         "key_holder <=> arrival AS accepted",

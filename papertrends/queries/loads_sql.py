@@ -55,12 +55,17 @@ refused AS (
            EXISTS (FROM stored_papers p WHERE p.title = w.title) AS title_stored
     FROM works w ANTI JOIN accepted USING (seq)
 )
-SELECT seq, api_name, api_id,
-       CASE WHEN api_id IS NULL THEN 'no_id' WHEN published_date IS NULL THEN 'bad_date'
+SELECT r.seq, r.api_name, r.api_id AS id, r.title,
+       CASE WHEN r.api_id IS NULL THEN 'no_id' WHEN r.published_date IS NULL THEN 'bad_date'
             WHEN NOT screened THEN 'not_english'
-            WHEN key_stored AND title_stored THEN 'key_and_title'
-            WHEN key_stored THEN 'key' WHEN title_stored THEN 'title' ELSE 'repeat' END AS reason
-FROM refused
+            WHEN key_stored THEN 'stored_key' WHEN title_stored THEN 'stored_title'
+            WHEN by_key.seq < r.seq THEN 'repeated_key'
+            WHEN by_title.seq < r.seq THEN 'repeated_title' END AS reason,
+       CASE reason WHEN 'repeated_key' THEN by_key.seq
+                   WHEN 'repeated_title' THEN by_title.seq END AS blocked_by
+FROM refused r
+LEFT JOIN accepted by_key ON by_key.api_name = r.api_name AND by_key.api_id = r.api_id
+LEFT JOIN accepted by_title ON by_title.title = r.title
 """
 
 LOAD_RESTART_AFTER_STOP = f"""

@@ -73,6 +73,36 @@ def test_the_passes_over_a_chain_grow_with_its_logarithm(spark, staging, monkeyp
     assert len(passes) <= bits
 
 
+def comb(length):
+    """A chain with branches at every link: losers that come before it, and dead ends within it."""
+    claims = []
+    for at, key, title in chain(length):
+        claims += [(-2 * at - 2, f"a{at}", f"b{at}"), (-2 * at - 1, f"a{at}", title)]
+        claims += [(2 * at, key, title), (2 * length + at, key, f"late {at}")]
+    return claims + [(2 * at + 1, key, f"end {at}") for at, key, _ in chain(length)[999::1_000]]
+
+
+def tree(length):
+    """Long chains that branch off each other at random, and arrive from their tips inwards."""
+    draw, ends, claims = random.Random(1), [("0", "0")], []
+    for at in range(1, length):
+        key, title = draw.choice(ends) if draw.random() < 0.02 else ends[-1]
+        ends.append((str(at), title) if at % 2 else (key, str(at)))
+        claims.append((-at, *ends[-1]))
+    return claims
+
+
+@pytest.mark.parametrize("shape", [comb, tree])
+def test_branching_chains_are_contracted_in_few_passes(spark, staging, monkeypatch, shape):
+    monkeypatch.setattr(admission, "SCAN_ROWS", 0)
+    monkeypatch.setattr(admission, "_winners_by_slice", None)
+    double, passes, bits = admission._doubled, [], 11
+    monkeypatch.setattr(admission, "_doubled", lambda links: passes.append(1) or double(links))
+    claims = shape(2**bits)
+    assert accepted(spark, staging, claims) == by_hand.first_wins(claims)
+    assert len(passes) <= 3 * bits
+
+
 @pytest.mark.parametrize("shape", [chain, ladder])
 def test_many_chains_are_scanned_side_by_side(spark, staging, monkeypatch, scans, shape):
     monkeypatch.setattr(admission, "SCAN_ROWS", 1_000)
