@@ -1,11 +1,15 @@
 """Calendar arithmetic. Weeks run from Monday to Sunday, and no date depends on a time zone."""
 
-from collections.abc import Collection
+from calendar import monthrange
+from collections.abc import Collection, Iterable
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A week is run on the Sunday after it ends.
+RUN_DUE_DAYS = 13
+
 
 def published_date(text: Column | str) -> Column:
     """The date that ISO text begins with, as written; null unless it is a real yyyy-MM-dd."""
@@ -46,6 +50,20 @@ def week_bounds(day: date | str) -> tuple[date, date]:
     return monday, monday + min(timedelta(days=6), date.max - monday)
 
 
+def months_of_weeks(mondays: Iterable[date]) -> set[date]:
+    """The first days of the months in which the weeks have a day."""
+    return {day.replace(day=1) for monday in mondays for day in week_bounds(monday)}
+
+
+def weeks_of_months(first_days: Iterable[date | None]) -> set[date]:
+    """The Mondays of the weeks that have a day in one of the months. None is no month."""
+    return {
+        week_bounds(month.replace(day=day + 1))[0]
+        for month in filter(None, first_days)
+        for day in range(monthrange(month.year, month.month)[1])
+    }
+
+
 def is_one_of(column: str, days: Collection[date | None]) -> Column:
     """A predicate of literals, which prunes partitions. None selects the rows without a date."""
     literals = ", ".join(f"DATE'{day}'" for day in days if day)

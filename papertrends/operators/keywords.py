@@ -73,7 +73,11 @@ def keyword_rows(
     papers: DataFrame, stop_words: StopWords, k: int = WEEKLY_CUT, sizes: Sequence[int] = GRAM_SIZES
 ) -> DataFrame:
     """Rows of the keyword table for all weeks of the given papers."""
-    leaders = leading_grams(dated_titles(papers), stop_words, [WEEK], k, sizes)
+    return as_keywords(leading_grams(dated_titles(papers), stop_words, [WEEK], k, sizes))
+
+
+def as_keywords(leaders: DataFrame) -> DataFrame:
+    """Weekly `leaders_and_totals` as rows of the keyword table."""
     shares = leaders.withColumn("week_percentage", percentage("count", "total"))
     return shares.select(KEYWORD_COLUMNS)
 

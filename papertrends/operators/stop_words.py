@@ -69,6 +69,11 @@ class StopWords:
         languages = F.sort_array(F.collect_set("lang"))
         return self.table.groupBy("word").agg(languages.alias("languages"))
 
+    def fingerprint(self) -> int:
+        """A number that changes when a word enters or leaves the `merged` list."""
+        (found,) = self.table.select("word").distinct().agg(F.bit_xor(F.xxhash64("word"))).first()
+        return found or 0
+
     def blank(self, rows: DataFrame, columns: Sequence[str], lang: str | None = None) -> DataFrame:
         """Set token columns to null where they hold a stop word of the language, or of any."""
         if self._inline:

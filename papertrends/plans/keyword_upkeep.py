@@ -6,7 +6,14 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from papertrends.functions.dates import as_date, distinct_dates, is_one_of, week_bounds, week_start
+from papertrends.functions.dates import (
+    as_date,
+    distinct_dates,
+    is_one_of,
+    months_of_weeks,
+    week_bounds,
+    week_start,
+)
 from papertrends.operators.keywords import WEEKLY_CUT, keyword_rows, published_between
 from papertrends.operators.ngrams import GRAM_SIZES
 from papertrends.operators.stop_words import StopWords
@@ -19,8 +26,7 @@ def papers_of_weeks(papers: DataFrame, weeks: Collection[date]) -> DataFrame:
     if not weeks:
         return papers.where("false")
     if MONTH in papers.columns:
-        months = {day.replace(day=1) for monday in weeks for day in week_bounds(monday)}
-        papers = papers.where(is_one_of(MONTH, sorted(months)))
+        papers = papers.where(is_one_of(MONTH, sorted(months_of_weeks(weeks))))
     _, last_sunday = week_bounds(max(weeks))
     in_span = published_between(papers, min(weeks), last_sunday)
     return in_span.where(is_one_of("trunc(published_date, 'week')", weeks))

@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from papertrends import schemas
 from papertrends.functions.dates import distinct_dates, month_start
 from papertrends.operators import language
-from papertrends.operators.admission import admit, candidates
+from papertrends.operators.admission import Admission, admit, candidates
 from papertrends.operators.flatten import author_rows, journal_rows
-from papertrends.operators.screening import BY_RUN_WEEK, defect, page_candidates
+from papertrends.operators.screening import BY_RUN_WEEK, defect, page_candidates, requested_works
 from papertrends.operators.skew import join_children
 from papertrends.operators.stop_words import StopWords
+from papertrends.plans.paper_index import PAPER_INDEX, PaperIndex
 from papertrends.schemas import MONTH, PAPER_KEY
-from papertrends.sources.store import Store, Table
+from papertrends.sources.store import Periods, Store, Table
 from papertrends.workspace import Staging, save_result
 
 LANGUAGE_PROFILE = Table(
@@ -29,17 +30,22 @@ LANGUAGE_PROFILE = Table(
 _LAST_DAY_LOADED = "daily_batches"
 
 
-def import_tables(store: Store, tables: Mapping[str, DataFrame]) -> None:
-    """Fill a new store with paper, author, journal or keyword tables, exactly as they are."""
-    if any(store.partitions(table) for table in tables):
-        raise ValueError(f"{store.location} already holds data, which an import would repeat.")
+def with_layout(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Paper, author, journal or keyword tables with the columns that a store adds to them."""
     rows = dict(tables)
     if "paper" in rows:
         layout = {MONTH: month_start("published_date"), "seq": F.lit(None).cast("bigint")}
         rows["paper"] = rows["paper"].withColumns(layout)
     for child in rows.keys() & {"author", "journal"}:
         rows[child] = join_children(rows[child], rows["paper"].select(*PAPER_KEY, MONTH), "left")
-    store.commit(rows)
+    return rows
+
+
+def import_tables(store: Store, tables: Mapping[str, DataFrame]) -> None:
+    """Fill a new store with paper, author, journal or keyword tables, exactly as they are."""
+    if any(store.partitions(table) for table in tables):
+        raise ValueError(f"{store.location} already holds data, which an import would repeat.")
+    store.commit(with_layout(tables))
 
 
 def rows_of(accepted: DataFrame) -> dict[str, DataFrame]:
@@ -52,11 +58,31 @@ def rows_of(accepted: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def load(store: Store, works: DataFrame, progress: Mapping[str, str] | None = None) -> None:
+def admit_to(store: Store, works: DataFrame, staging: Staging) -> Admission:
+    """`admit` stored candidates, by the store's index if it has one and else by its papers."""
+    if PAPER_INDEX.name in store.tables:
+        return admit(works, PaperIndex(store).taken(works, staging), staging)
+    return admit(works, store.read("paper"), staging)
+
+
+def add_papers(
+    store: Store,
+    accepted: DataFrame,
+    rows: Mapping[str, DataFrame] | None = None,
+    replaced: Mapping[str, Periods] | None = None,
+    progress: Mapping[str, str] | None = None,
+) -> None:
+    """Commit accepted candidates, their index entries, and changes to other tables, all at once."""
+    rows, progress = {**rows_of(accepted), **(rows or {})}, dict(progress or {})
+    if PAPER_INDEX.name in store.tables:
+        rows[PAPER_INDEX.name], progress[PAPER_INDEX.name] = PaperIndex(store).additions(accepted)
+    store.commit(rows, replaced, progress)
+
+
+def load(store: Store, works: DataFrame) -> None:
     """Add the `candidates` whose key and title are still free."""
     with Staging(store.spark) as staging:
-        admission = admit(staging.pin(works), store.read("paper"), staging)
-        store.commit(rows_of(admission.accepted), progress=progress)
+        add_papers(store, admit_to(store, staging.pin(works), staging).accepted)
 
 
 def load_pages(
@@ -69,19 +95,22 @@ def load_pages(
 def load_english(store: Store, works: DataFrame) -> DataFrame:
     """Load the works that have an id, a valid date and `is_english`.
 
-    Returns a written report with one row per work: `accepted`, or else the `reason` why not.
+    Returns a written report with one row per work: `accepted`, or else the `reason` why not, which
+    is a `defect` or one of `Admission.rejected`, and the work that it was `blocked_by`.
     """
     with Staging(store.spark) as staging:
         tested = works.withColumn("defect", defect())
         screened = staging.pin(candidates(tested, keep=["is_english", "defect"]))
-        admission = admit(screened.where("defect IS NULL"), store.read("paper"), staging)
+        admission = admit_to(store, screened.where("defect IS NULL"), staging)
+        refusals = admission.rejected.select("arrival", "reason", "blocked_by")
+        outcome = "is_english", "reason IS NULL AS accepted", "reason", "blocked_by"
         report = (
-            screened.join(admission.rejected.select("arrival", "reason"), "arrival", "left")
+            screened.join(refusals, "arrival", "left")
             .withColumn("reason", F.coalesce("defect", "reason"))
-            .selectExpr("seq", *PAPER_KEY, "is_english", "reason IS NULL AS accepted", "reason")
+            .selectExpr("seq", *PAPER_KEY, "title", *outcome)
         )
         saved = save_result(report, "load-report")
-        store.commit(rows_of(admission.accepted))
+        add_papers(store, admission.accepted)
         return saved
 
 
@@ -102,12 +131,20 @@ def load_with_detector(store: Store, works: DataFrame, labelled: DataFrame) -> D
         return load_english(store, _with_detected_language(store, works, "seq", labelled, staging))
 
 
-def load_pages_with_detector(store: Store, pages: DataFrame, labelled: DataFrame) -> None:
-    """`load_pages` with the detector of `load_with_detector` in place of the stop-word vote."""
-    with Staging(store.spark) as staging:
-        works = staging.pin(page_candidates(pages, None, BY_RUN_WEEK))
-        detected = _with_detected_language(store, works, "arrival", labelled, staging)
-        load(store, detected.where("is_english"))
+def load_pages_with_detector(
+    store: Store, pages: DataFrame, labelled: DataFrame, staging: Staging
+) -> DataFrame:
+    """`load_pages` with the detector of `load_with_detector` in place of the stop-word vote.
+
+    Returns all `requested_works` as candidates with `is_english`. Their `seq`, which a stored paper
+    keeps, is a hash of the record's place in its page, and so the same in every run.
+    """
+    works = requested_works(pages).withColumn("seq", F.xxhash64("run_date", "page_id", "position"))
+    works = staging.pin(candidates(works, F.struct(*BY_RUN_WEEK)))
+    detected = staging.pin(_with_detected_language(store, works, "arrival", labelled, staging))
+    admission = admit_to(store, detected.where("is_english AND api_id IS NOT NULL"), staging)
+    add_papers(store, admission.accepted)
+    return detected
 
 
 def with_batch_date(works: DataFrame) -> DataFrame:
@@ -130,8 +167,8 @@ def load_daily_batches(store: Store, works: DataFrame, days_per_commit: int = 1)
         return
     with Staging(store.spark) as staging:
         in_order = staging.pin(candidates(pending, F.struct("batch_date", "seq"), ["batch_date"]))
-        accepted = admit(in_order, store.read("paper"), staging).accepted
+        accepted = admit_to(store, in_order, staging).accepted
         by_day = staging.pin(accepted.hint("rebalance", "batch_date"), "batch_date")
         for span in batched(days, days_per_commit):
             batch = by_day.where(f"batch_date BETWEEN DATE'{span[0]}' AND DATE'{span[-1]}'")
-            store.commit(rows_of(batch), progress={_LAST_DAY_LOADED: str(span[-1])})
+            add_papers(store, batch, progress={_LAST_DAY_LOADED: str(span[-1])})

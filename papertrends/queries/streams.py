@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from papertrends.operators.flatten import child_rows
 from papertrends.plans.maintenance import PAPER_TABLES
+from papertrends.plans.paper_index import PAPER_INDEX
+from papertrends.plans.running_counts import COUNT_TABLES, stored_counts
 from papertrends.queries.copies import (
     IS_NEW,
     copy_of_store,
@@ -18,30 +20,42 @@ from papertrends.queries.copies import (
     rows_per_key,
 )
 from papertrends.schemas import PAPER_KEY
-from papertrends.sources.store import KEYWORD
+from papertrends.sources.store import KEYWORD, Store
 from papertrends.sources.tables import InputTables
 from papertrends.streaming import boards, lateness, loads
 from papertrends.streaming.runner import DELIVERIES, replay
 
 
-def stream_weekly_refresh(
-    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
-) -> DataFrame:
-    """Load pages as they land and recount the weeks they touch; return the keyword table."""
+def _refreshed_copy(spark: SparkSession, data_dir: str, deliveries: int) -> Store:
     inputs = InputTables(spark, data_dir)
-    store = copy_of_store(inputs)
+    store = copy_of_store(inputs, extra=[PAPER_INDEX, *COUNT_TABLES])
     fetch_second = F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ'1970-01-01', fetched_at)")
     job = partial(loads.refresh_weeks, store, inputs.stop_words)
     replay(inputs.pages, job, fetch_second, deliveries)
+    return store
+
+
+def stream_weekly_refresh(
+    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
+) -> DataFrame:
+    """Load pages as they land and renew the weeks they touch; return the keyword table."""
+    store = _refreshed_copy(spark, data_dir, deliveries)
     return store.read("keyword").selectExpr(*KEYWORD.columns, f"{IS_NEW} AS refreshed")
 
 
+def stream_ngram_counts(
+    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
+) -> DataFrame:
+    """Load pages as they land; return the uncut weekly gram counts that the store keeps current."""
+    return stored_counts(_refreshed_copy(spark, data_dir, deliveries))
+
+
 def stream_load_works(
     spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Load works continuously, unique by key and title against all history; return those added."""
     inputs = InputTables(spark, data_dir)
-    store = copy_of_store(inputs, *PAPER_TABLES)
+    store = copy_of_store(inputs, *PAPER_TABLES, extra=[PAPER_INDEX])
     replay(inputs.works, partial(loads.load_works, store), F.col("seq"), deliveries)
     return papers_with_child_counts(store, IS_NEW).select(
         *PAPER_KEY, "seq", "title", "published_date", "author_rows", "journal_rows"

@@ -10,9 +10,12 @@ from papertrends.functions.identifiers import last_of
 from papertrends.operators import admission
 from papertrends.operators.flatten import author_rows, child_rows, journal_rows, with_paper_columns
 from papertrends.operators.unions import stacked
+from papertrends.plans.paper_index import PAPER_INDEX, PaperIndex
+from papertrends.queries.copies import copy_of_store
 from papertrends.schemas import PAPER_KEY
 from papertrends.session import run_together
 from papertrends.sources import files
+from papertrends.sources.store import Store
 from papertrends.sources.tables import InputTables
 from papertrends.workspace import Staging, new_folder, save_result
 
@@ -52,11 +55,20 @@ def filter_english_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return english.select("seq", "api_name", "id", "title", "english_votes", "other_votes")
 
 
-def reject_stored_papers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per work, whether the store already has its key, its title, both or neither."""
+def reject_stored_papers(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
+    """Per work, whether the store already has its key, its title, both or neither.
+
+    Only the index of the store at `location` is asked, after it has been built if there was none.
+    By default the store is a new copy of the stored papers.
+    """
     inputs = InputTables(spark, data_dir)
-    checked = admission.check_against_store(_claims(inputs), inputs.papers)
-    return checked.selectExpr(*_WORK_OF_CLAIM, "verdict")
+    location = location or copy_of_store(inputs, "paper").location
+    index, claims = PaperIndex(Store.existing(spark, location, [PAPER_INDEX])), _claims(inputs)
+    with Staging(spark) as staging:
+        checked = admission.check_against_store(claims, index.taken(claims, staging))
+        return save_result(checked.selectExpr(*_WORK_OF_CLAIM, "verdict"), "verdicts")
 
 
 def dedup_first_wins(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from papertrends.functions.dates import distinct_dates, published_date, week_start
+from papertrends.functions.dates import RUN_DUE_DAYS, distinct_dates, published_date, week_start
 from papertrends.schemas import WEEK
 from papertrends.sources.store import Store, Table
 from papertrends.streaming.runner import start
@@ -16,9 +16,6 @@ LATE_ARRIVAL = Table(
     WEEK,
 )
 
-# A week is run on the Sunday after it ends.
-RUN_DUE_DAYS = 13
-
 
 def lateness(works: DataFrame) -> DataFrame:
     """Per source and week of publication, all works and those staged after the run was due."""

@@ -1,20 +1,21 @@
 """Streams that change the paper tables.
 
 Keys and titles must stay unique against all history, so the store itself is the state, and there is
-no watermark. A replayed batch finds its work done and changes nothing.
+no watermark. With a `paper_index` in the store, a batch reads no stored paper. A replayed batch
+finds its work done and changes nothing.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from papertrends.functions.dates import distinct_dates, week_start
-from papertrends.operators.admission import admit, candidates
-from papertrends.operators.keywords import keyword_rows
+from papertrends.operators.admission import candidates
+from papertrends.operators.keywords import as_keywords
 from papertrends.operators.screening import BY_FETCH_TIME, page_candidates
 from papertrends.operators.stop_words import StopWords
-from papertrends.plans.keyword_upkeep import papers_of_weeks
-from papertrends.plans.loading import load, rows_of
+from papertrends.plans.loading import add_papers, admit_to, load
 from papertrends.plans.maintenance import delete_papers
+from papertrends.plans.running_counts import GRAM_LEADER, RunningCounts
 from papertrends.sources.store import Store
 from papertrends.streaming.runner import start
 from papertrends.workspace import Staging
@@ -41,20 +42,22 @@ def refresh_weeks(
     checkpoint: str,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Load a stream of landed pages, and recount every week that gains a paper, however old.
+    """Load a stream of landed pages, and renew the keywords of every week that gains a paper.
 
-    Papers and keywords go in one change, so no stop can leave a week with outdated keywords.
+    The store needs the tables of `running_counts`, to which a batch adds its own titles' grams.
+    Papers, counts and keywords go in one change, so no stop can leave any of them behind.
     """
+    counts = RunningCounts(store, stop_words)
+    counts.catch_up()
 
     def refresh(batch: DataFrame, _: int) -> None:
         with Staging(store.spark) as staging:
-            papers = store.read("paper")
             works = staging.pin(page_candidates(batch, stop_words, BY_FETCH_TIME))
-            accepted = admit(works, papers, staging).accepted
-            touched = distinct_dates(accepted, week_start("published_date"))
-            old_papers = papers_of_weeks(papers, touched)
-            titles = old_papers.unionByName(accepted, allowMissingColumns=True)
-            rows = {**rows_of(accepted), "keyword": keyword_rows(titles, stop_words)}
-            store.commit(rows, replaced={"keyword": touched})
+            accepted = admit_to(store, works, staging).accepted
+            if touched := distinct_dates(accepted, week_start("published_date")):
+                rows = counts.additions(accepted, touched, staging)
+                rows["keyword"] = as_keywords(rows[GRAM_LEADER.name])
+                replaced = {"keyword": touched, GRAM_LEADER.name: touched}
+                add_papers(store, accepted, rows, replaced, counts.progress)
 
     return start(pages, checkpoint, refresh, interval)
