@@ -6,13 +6,24 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from papertrends.plans import keyword_upkeep, loading, maintenance, report, weekly
+from papertrends.plans import (
+    keyword_upkeep,
+    loading,
+    maintenance,
+    merging,
+    report,
+    schedule,
+    space,
+    weekly,
+)
+from papertrends.plans.paper_index import PAPER_INDEX, PaperIndex
 from papertrends.queries import catalogue
 from papertrends.session import build_session
-from papertrends.sources.pages import read_responses
-from papertrends.sources.store import PUBLICATION_TABLES, Store
+from papertrends.sources.inventory import disk_usage
+from papertrends.sources.responses import read_responses, save_responses
+from papertrends.sources.store import PUBLICATION_TABLES, Store, Table
 from papertrends.sources.tables import InputTables
-from papertrends.workspace import qualified
+from papertrends.workspace import Staging, qualified, save_result
 
 Options = argparse.Namespace
 
@@ -42,6 +53,29 @@ def catch_up(spark: SparkSession, options: Options) -> None:
     weekly.resume(store, delivery, pages, stop_words, labelled)
 
 
+def save_pages(spark: SparkSession, options: Options) -> None:
+    """Save the bodies of the page tables as response files, except those saved before."""
+    print(save_responses(InputTables(spark, options.input).pages, options.to), "new files")
+
+
+def run_responses(spark: SparkSession, options: Options) -> DataFrame:
+    """Run all weeks of a folder of response files with a learned detector; report each record."""
+    inputs = InputTables(spark, options.input)
+    stop_words, labelled = inputs.stop_words, inputs.labelled_titles
+    return weekly.run_saved_responses(spark, options.folder, options.store, stop_words, labelled)
+
+
+def plan(spark: SparkSession, options: Options) -> DataFrame:
+    """List the due weeks that still have to be fetched, loaded or counted."""
+    inputs, store = InputTables(spark, options.input), _existing_store(spark, options)
+    runs = schedule.due_runs(spark, options.start, options.today)
+    stored = store.read("paper"), store.read("keyword")
+    with Staging(spark) as staging:
+        planned = schedule.plan_runs(runs, inputs.pages, *stored, inputs.stop_words, staging)
+        owed = save_result(planned.where("needs_fetch OR needs_keywords"), "run-plan")
+    return owed.orderBy("week_start_date", "api_name")
+
+
 def backfill(spark: SparkSession, options: Options) -> None:
     """Count the weeks that have papers but no keywords."""
     store = _existing_store(spark, options)
@@ -51,13 +85,30 @@ def backfill(spark: SparkSession, options: Options) -> None:
 
 def delete(spark: SparkSession, options: Options) -> None:
     """Delete the papers listed in paper_removals, with their authors and journals."""
-    requests = InputTables(spark, options.input).removals
-    maintenance.delete_papers(_existing_store(spark, options), requests)
+    requests, store = InputTables(spark, options.input).removals, _existing_store(spark, options)
+    if options.follow_merges and merging.PAPER_ALIAS.name in store.tables:
+        requests = merging.with_current_keys(store, requests)
+    maintenance.delete_papers(store, requests)
+
+
+def merge(spark: SparkSession, options: Options) -> None:
+    """Merge the records of each work into one paper, and keep the old keys in paper_alias."""
+    merging.merge_duplicates(_existing_store(spark, options, merging.PAPER_ALIAS))
+
+
+def index(spark: SparkSession, options: Options) -> None:
+    """Index the stored keys and titles. From then on, loads use and extend the index."""
+    PaperIndex(_existing_store(spark, options, PAPER_INDEX))
 
 
 def compact(spark: SparkSession, options: Options) -> None:
     """Merge the small files that many loads have left."""
-    maintenance.compact(_existing_store(spark, options))
+    space.compact(spark, _existing_store(spark, options).location)
+
+
+def usage(spark: SparkSession, options: Options) -> DataFrame:
+    """Show each table's files, bytes and rows on disk, and how many of them are obsolete."""
+    return disk_usage(_existing_store(spark, options))
 
 
 def reset(spark: SparkSession, options: Options) -> None:
@@ -77,8 +128,9 @@ def write_report(spark: SparkSession, options: Options) -> None:
 
 
 def sql(spark: SparkSession, options: Options) -> DataFrame:
-    """Run Spark SQL on the views paper, author, journal and keyword."""
-    report.register_views(_existing_store(spark, options).views())
+    """Run Spark SQL on the views paper, author, journal and keyword, and any other table."""
+    store = _existing_store(spark, options)
+    report.register_views({name: store.read(name).drop("version", "seq") for name in store.tables})
     return spark.sql(options.statement)
 
 
@@ -87,11 +139,11 @@ def query(spark: SparkSession, options: Options) -> DataFrame:
     return catalogue()[options.name](spark, options.input)
 
 
-def _existing_store(spark: SparkSession, options: Options) -> Store:
-    store = Store(spark, options.store)
-    if not store.exists():
-        raise SystemExit(f"There is no store at {store.location}.")
-    return store.open()
+def _existing_store(spark: SparkSession, options: Options, *extra: Table) -> Store:
+    try:
+        return Store.existing(spark, options.store, [*PUBLICATION_TABLES, *extra])
+    except FileNotFoundError as error:
+        raise SystemExit(str(error)) from None
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -101,7 +153,11 @@ def _parser() -> argparse.ArgumentParser:
         "--date": {"required": True, "type": date.fromisoformat, "help": "any day of the week"},
         "--responses": {"help": "folder of saved responses, to read instead of the page tables"},
         "--learned": {"action": "store_true", "help": "detect languages by labelled_titles"},
-        "--to": {"required": True, "help": "new folder for the report"},
+        "--start": {"required": True, "type": date.fromisoformat, "help": "first day to cover"},
+        "--today": {"type": date.fromisoformat, "default": date.today(), "help": "day to plan for"},
+        "--follow-merges": {"action": "store_true", "help": "let merged keys name their paper"},
+        "--to": {"required": True, "help": "folder to write to"},
+        "folder": {"help": "folder of saved responses"},
         "--output": {"help": "new folder for the result as Parquet, instead of showing its start"},
         "statement": {"help": "a SELECT statement"},
         "name": {"choices": sorted(catalogue()), "metavar": "name", "help": "one of %(choices)s"},
@@ -110,9 +166,15 @@ def _parser() -> argparse.ArgumentParser:
         "import": (import_old_store, ["--input", "--store"]),
         "run-week": (run_week, ["--date", "--input", "--store", "--output"]),
         "catch-up": (catch_up, ["--input", "--store", "--responses", "--learned"]),
+        "save-pages": (save_pages, ["--input", "--to"]),
+        "run-responses": (run_responses, ["folder", "--input", "--store", "--output"]),
+        "plan": (plan, ["--start", "--today", "--input", "--store", "--output"]),
         "backfill": (backfill, ["--input", "--store"]),
-        "delete": (delete, ["--input", "--store"]),
+        "delete": (delete, ["--input", "--store", "--follow-merges"]),
+        "merge": (merge, ["--store"]),
+        "index": (index, ["--store"]),
         "compact": (compact, ["--store"]),
+        "usage": (usage, ["--store", "--output"]),
         "reset": (reset, ["--store"]),
         "obsolete": (list_obsolete, ["--store"]),
         "report": (write_report, ["--store", "--to"]),

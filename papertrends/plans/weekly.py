@@ -3,17 +3,25 @@
 Both steps can be repeated without effect, so a run that stopped is simply started again.
 """
 
+from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from papertrends.functions.dates import distinct_dates, week_bounds, week_start
+from papertrends.functions.dates import distinct_dates, months_of_weeks, week_bounds, week_start
 from papertrends.operators.stop_words import StopWords
 from papertrends.operators.unions import stacked
 from papertrends.plans.keyword_upkeep import append_keywords
-from papertrends.plans.loading import load_pages, load_pages_with_detector
-from papertrends.sources.store import Store
+from papertrends.plans.loading import LANGUAGE_PROFILE, load_pages, load_pages_with_detector
+from papertrends.schemas import MONTH, PAPER_KEY, WEEK
+from papertrends.sources.responses import read_responses, run_dates
+from papertrends.sources.store import PUBLICATION_TABLES, Store
+from papertrends.workspace import Staging, save_result
+
+
+def _count_weeks(store: Store, stop_words: StopWords, weeks: Collection[date]) -> None:
+    append_keywords(store, store.read("paper", months_of_weeks(weeks)), stop_words, weeks)
 
 
 def catch_up(
@@ -29,8 +37,55 @@ def catch_up(
     if labelled is None:
         load_pages(store, pages, stop_words)
     else:
-        load_pages_with_detector(store, pages, labelled)
-    append_keywords(store, store.read("paper"), stop_words, weeks)
+        with Staging(store.spark) as staging:
+            load_pages_with_detector(store, pages, labelled, staging)
+    _count_weeks(store, stop_words, weeks)
+
+
+def _fates(store: Store, records: DataFrame, weeks: Collection[date]) -> DataFrame:
+    """What the store holds of each record and of its week. Only the weeks' months are read.
+
+    Child rows that had a paper's key before it came lie in no month, so they aren't counted.
+    """
+    months, figures = months_of_weeks(weeks), ["author_rows", "journal_rows"]
+    papers = store.read("paper", months).where("seq IS NOT NULL")
+    papers = papers.selectExpr(*PAPER_KEY, MONTH, "seq", "true AS accepted")
+    for table, figure in zip(("author", "journal"), figures):
+        counts = store.read(table, months).groupBy(*PAPER_KEY, MONTH).count()
+        papers = papers.join(counts.withColumnRenamed("count", figure), [*PAPER_KEY, MONTH], "left")
+    one_row_per_week = store.read("keyword", weeks).groupBy(WEEK).agg(
+        F.count("*").alias("week_keywords"), F.sum("count").alias("week_occurrences")
+    )
+    figures += ["week_keywords", "week_occurrences"]
+    return (
+        records.select(*PAPER_KEY, "seq", "title", "is_english", "arrival.*")
+        .join(papers, [*PAPER_KEY, "seq"], "left")
+        .join(F.broadcast(one_row_per_week), WEEK, "left")
+        .fillna({"accepted": False, **dict.fromkeys(figures, 0)})
+        .selectExpr(
+            "api_name", "page_id", "position", WEEK, "api_id AS id", "title",
+            "is_english", "accepted", *figures,
+        )
+    )
+
+
+def run_saved_responses(
+    spark: SparkSession, responses: str, location: str, stop_words: StopWords, labelled: DataFrame
+) -> DataFrame:
+    """`catch_up` with a learned detector, from a folder of response files to a store's location.
+
+    The store is created if it is missing. Returns a written report with a row for each record that
+    its run asked for: whether it `is_english`, whether this very record was `accepted`, the child
+    rows that it added, and the number and summed count of its week's keywords. All that is read
+    from the store, so a run that completes a stopped one reports the same as an undisturbed run.
+    """
+    store = Store(spark, location, [*PUBLICATION_TABLES, LANGUAGE_PROFILE]).open()
+    weeks = sorted({week_bounds(day)[0] for day in run_dates(spark, responses)})
+    pages = read_responses(spark, responses)
+    with Staging(spark) as staging:
+        records = load_pages_with_detector(store, pages, labelled, staging)
+        _count_weeks(store, stop_words, weeks)
+        return save_result(_fates(store, records, weeks), "record-fates")
 
 
 def resume(
@@ -67,15 +122,15 @@ def run_week(
     store = Store(pages.sparkSession, location).open()
     before = store.version
     load_pages(store, pages.where(F.col("run_date").between(monday, sunday)), stop_words)
-    append_keywords(store, store.read("paper"), stop_words, [monday])
+    _count_weeks(store, stop_words, [monday])
     return stacked(
-        store.read(table).selectExpr(
-            f"'{table}' AS table_name",
+        store.read(table.name).selectExpr(
+            f"'{table.name}' AS table_name",
             f"DATE'{monday}' AS week_start_date",
             f"DATE'{sunday}' AS week_end_date",
             f"count_if(version <= {before}) AS rows_before",
             f"count_if(version > {before}) AS rows_added",
             "count(*) AS rows_after",
         )
-        for table in store.tables
+        for table in PUBLICATION_TABLES
     )

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from papertrends.functions.dates import as_date, distinct_dates
 from papertrends.operators.screening import BY_PAGE
-from papertrends.plans import loading, weekly
+from papertrends.plans import loading, schedule, weekly
 from papertrends.plans.maintenance import PAPER_TABLES
 from papertrends.queries.copies import IS_NEW, copy_of_store, papers_with_child_counts
-from papertrends.sources.pages import read_responses
+from papertrends.sources.responses import save_responses
 from papertrends.sources.store import AUTHOR, JOURNAL, KEYWORD, PAPER, Store
 from papertrends.sources.tables import InputTables
+from papertrends.workspace import Staging, new_folder, save_result
 
 
 def ingest_json_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,11 +47,12 @@ def load_staged_works(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_works(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the staged works; return each one that was refused with the reason why."""
+    """Load the staged works; return each one refused, why, and which work took its place."""
     inputs = InputTables(spark, data_dir)
     store = copy_of_store(inputs, "paper", extra=[AUTHOR, JOURNAL])
     report = loading.load_english(store, inputs.stop_words.vote(inputs.works_to_tokenize))
-    return report.where("NOT accepted").select("seq", "api_name", "api_id", "reason")
+    refused = report.where("NOT accepted")
+    return refused.selectExpr("seq", "api_name", "api_id AS id", "title", "reason", "blocked_by")
 
 
 def load_with_learned_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,17 +72,35 @@ def weekly_chain_catchup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_chain_learned(
-    spark: SparkSession, data_dir: str, responses: str | None = None
+    spark: SparkSession, data_dir: str, responses: str | None = None, location: str | None = None
 ) -> DataFrame:
-    """Run the weekly chain with a learned language detector; return the papers added.
+    """Run the weekly chain on response files with a learned detector; return each record's fate.
 
-    It starts from the saved response files in the folder `responses`, or else the page tables.
+    Without a folder of `responses`, the page tables are first saved as files. Without the
+    `location` of a store, it runs on a new copy of the stored tables.
     """
     inputs = InputTables(spark, data_dir)
-    store = copy_of_store(inputs, extra=[loading.LANGUAGE_PROFILE])
-    pages = read_responses(spark, responses) if responses else inputs.pages
-    weekly.catch_up(store, pages, inputs.stop_words, inputs.labelled_titles)
-    return store.read("paper").where(IS_NEW).select(PAPER.columns)
+    if responses is None:
+        responses = new_folder(spark, "responses")
+        save_responses(inputs.pages, responses)
+    location = location or copy_of_store(inputs).location
+    stop_words, labelled = inputs.stop_words, inputs.labelled_titles
+    return weekly.run_saved_responses(spark, responses, location, stop_words, labelled)
+
+
+def plan_catchup_runs(
+    spark: SparkSession,
+    data_dir: str,
+    start: date | str = "2023-09-01",
+    today: date | str = "2025-03-16",
+) -> DataFrame:
+    """Write the plan of the weeks due since `start`: what each has, and what it still needs."""
+    inputs = InputTables(spark, data_dir)
+    runs = schedule.due_runs(spark, start, today)
+    with Staging(spark) as staging:
+        stored = inputs.papers, inputs.keywords
+        plan = schedule.plan_runs(runs, inputs.pages, *stored, inputs.stop_words, staging)
+        return save_result(plan, "run-plan")
 
 
 def run_one_week(

@@ -1,19 +1,20 @@
 """Landed API responses: JSON search pages and Atom feeds, parsed into one kind of record.
 
 A page is used whole or not at all. One that failed, was cut off or holds something else gives no
-records and never fails the job.
+records and never fails the job. So does a feed that uses an entity of its own which is nested or
+longer than `MAX_ENTITY_CHARACTERS`, since filling those in could blow a small page up.
 """
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from papertrends.functions.identifiers import entry_id
-from papertrends.operators.unions import stacked
 from papertrends.schemas import ATOM_SOURCE, IDENTIFIERS, JOURNALS, JSON_SOURCE
 
 HTTP_OK = 200
+MAX_ENTITY_CHARACTERS = 1_000
 
 _LANGUAGE = "struct<code: string>"
 # Scalars are parsed as variants, since Spark would take any JSON value for a string.
@@ -60,7 +61,8 @@ _KNOWN_NAME = r"(?:feed|entry|id|title|published|author|name)(?=[\s/>])"
 _NAME_IN_OTHER_CASE = rf"</?(?!{_KNOWN_NAME})(?i:{_KNOWN_NAME})"
 # An internal entity that is short and refers to no other declared one, so it can't blow a page up.
 _ENTITY_CHARACTER = r"(?!\2)[^&%]|&(?:#\w+|amp|lt|gt|quot|apos);"
-_SIMPLE_ENTITY = rf"""<!ENTITY\s+([\w-]+)\s+(["'])((?:{_ENTITY_CHARACTER}){{0,1000}}+)\2\s*>"""
+_ENTITY_VALUE = rf"(?:{_ENTITY_CHARACTER}){{0,{MAX_ENTITY_CHARACTERS}}}+"
+_SIMPLE_ENTITY = rf"""<!ENTITY\s+([\w-]+)\s+(["'])({_ENTITY_VALUE})\2\s*>"""
 
 
 def from_source(pages: DataFrame, api_name: str) -> DataFrame:
@@ -68,29 +70,6 @@ def from_source(pages: DataFrame, api_name: str) -> DataFrame:
     return pages.select(F.lit(api_name).alias("api_name"), "*")
 
 
-def read_page_files(spark: SparkSession, folder: str, api_name: str) -> DataFrame:
-    """Pages from saved responses, one per file, laid out as `run_date=2025-01-12/<number>.json`.
-
-    Any extension will do. The number must be unique within the source and rise in landing order.
-    """
-    files = spark.read.schema("value string, run_date date").text(folder, wholetext=True)
-    saved_at = "CAST(_metadata.file_modification_time AS timestamp_ntz)"
-    pages = files.selectExpr(
-        "bigint(substring_index(_metadata.file_name, '.', 1)) AS page_id",
-        "run_date",
-        f"convert_timezone('UTC', {saved_at}) AS fetched_at",
-        f"{HTTP_OK} AS http_status",
-        "value AS body",
-    )
-    return from_source(pages, api_name)
-
-
-def read_responses(spark: SparkSession, folder: str) -> DataFrame:
-    """The `read_page_files` of both sources, each from the subfolder of its name."""
-    sources = (JSON_SOURCE, ATOM_SOURCE)
-    return stacked(read_page_files(spark, f"{folder}/{source}", source) for source in sources)
-
-
 def _json_envelope(body: Column) -> Column:
     wrapped = F.concat(F.lit(f'{{"parts_{_SEAL}": ['), body, F.lit(f', {{"seal": "{_SEAL}"}}]}}'))
     return F.from_json(wrapped, _JSON_ENVELOPE, _JSON_OPTIONS)
@@ -156,7 +135,12 @@ def _entry_record(entry: Column) -> Column:
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Add `records` to pages of either source: their hits or entries, or null if unusable."""
+    """Add `records` to pages of either source: their hits or entries, or null if unusable.
+
+    Pages that have been parsed already are returned as they are.
+    """
+    if "records" in pages.columns:
+        return pages
 
     def body_from(api_name: str) -> Column:
         return F.expr(f"if(api_name = '{api_name}' AND http_status = {HTTP_OK}, body, NULL)")

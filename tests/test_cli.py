@@ -8,6 +8,7 @@ import pytest
 import papertrends
 from papertrends.cli import main
 from papertrends.sources.store import Store
+from tests.support import read_table, rows_of
 
 
 def test_a_store_from_import_to_reset(spark, awkward_dir, tmp_path, capsys):
@@ -34,6 +35,25 @@ def test_a_store_from_import_to_reset(spark, awkward_dir, tmp_path, capsys):
     assert not list((tmp_path / "store").iterdir())
 
 
+def test_a_store_from_response_files_to_merged_papers(spark, awkward_dir, tmp_path, capsys):
+    given, at_store = ["--input", awkward_dir], ["--store", str(tmp_path / "store")]
+    saved, fates = str(tmp_path / "responses"), str(tmp_path / "fates")
+    main(["save-pages", *given, "--to", saved])
+    main(["run-responses", saved, *given, *at_store, "--output", fates])
+    for command in ["index"], ["merge"], ["delete", *given, "--follow-merges"], ["usage"]:
+        main([*command, *at_store])
+    main(["plan", "--start", "2024-12-01", "--today", "2025-02-01", *given, *at_store])
+    printed = capsys.readouterr().out
+    assert all(name in printed for name in ("paper_index", "paper_alias", "needs_fetch"))
+
+    store = Store.existing(spark, tmp_path / "store")
+    leads = {row[:2]: row[2:4] for row in store.read("paper_alias").collect()}
+    loaded = rows_of(spark.read.parquet(fates).where("accepted"), "api_name", "id")
+    removed = [(r["api_name"], r["api_id"]) for r in read_table(awkward_dir, "paper_removals")]
+    expected = {leads.get(key, key) for key in loaded} - {leads.get(key, key) for key in removed}
+    assert set(rows_of(store.read("paper"), "api_name", "api_id")) == expected
+
+
 def test_a_query_is_written_to_a_new_folder(spark, awkward_dir, tmp_path):
     main(["query", "table_row_counts", "--input", awkward_dir, "--output", str(tmp_path / "sizes")])
     assert spark.read.parquet(str(tmp_path / "sizes")).count() == 4

@@ -1,10 +1,11 @@
 """Queries that read Atom pages, which SQL can't parse, against a row-by-row version."""
 
-from collections import defaultdict
-from datetime import date
+from collections import Counter, defaultdict
+from datetime import date, timedelta
 
 import pytest
 
+from papertrends.plans import schedule
 from papertrends.queries import loads, pages, streams
 from tests import by_hand
 from tests.support import assert_same_rows, rows_of
@@ -104,3 +105,43 @@ def test_stream_weekly_refresh(spark, data_dir, chain):
         chain.count_keywords(week, replace=True)
     result = streams.stream_weekly_refresh(spark, data_dir, deliveries=3)
     assert_same_rows(result.collect(), chain.keywords.values())
+
+
+def test_stream_ngram_counts(spark, data_dir, chain):
+    chain.load(chain.records("fetched_at"))
+    weeks = {by_hand.monday(paper["published_date"]) for paper in chain.papers} - {None}
+    expected = [
+        (week, n, *counted)
+        for week in weeks
+        for n in (1, 2, 3)
+        for counted in chain.gram_counts(week, n).items()
+    ]
+    assert_same_rows(streams.stream_ngram_counts(spark, data_dir).collect(), expected)
+
+
+def test_plan_catchup_runs(spark, data_dir, chain):
+    def per_run(papers):
+        return Counter((p["api_name"], by_hand.monday(p["published_date"])) for p in papers)
+
+    stored, is_bad, expected = per_run(chain.papers), defaultdict(list), []
+    pending = per_run(chain.load(chain.records("week")))
+    for page in sorted(chain.pages, key=lambda page: fields(page, "fetched_at page_id")):
+        is_bad[fields(page, "api_name week")].append(by_hand.records_of(page) is None)
+    for week in (date(2023, 8, 28) + timedelta(weeks=number) for number in range(80)):
+        runs = [(source, week) for source in by_hand.PAGE_TABLES]
+        sizes = len({n for monday, n, *_ in chain.keywords.values() if monday == week} & {1, 2, 3})
+        needs_keywords = any(pending[run] or (stored[run] and sizes < 3) for run in runs)
+        expected += [
+            (*run, week + timedelta(days=13), is_bad[run].count(False), is_bad[run].count(True))
+            + (stored[run], pending[run], sizes)
+            + (is_bad[run][-1] if is_bad[run] else not stored[run], needs_keywords)
+            for run in runs
+        ]
+    assert_same_rows(loads.plan_catchup_runs(spark, data_dir).collect(), expected)
+
+
+@pytest.mark.parametrize(
+    ("today", "weeks"), [("2024-01-01", 0), ("2025-01-18", 0), ("2025-01-19", 1)]
+)
+def test_a_week_is_due_thirteen_days_after_its_monday(spark, today, weeks):
+    assert schedule.due_runs(spark, "2025-01-12", today).count() == 2 * weeks

@@ -10,7 +10,8 @@ from papertrends.functions import dates
 from papertrends.functions.identifiers import entry_id, journal_issn
 from papertrends.operators.flatten import author_rows, journal_rows, with_paper_columns
 from papertrends.sources import files
-from papertrends.sources.pages import from_source, page_records, parse_pages, read_page_files
+from papertrends.sources.pages import from_source, page_records, parse_pages
+from papertrends.sources.responses import read_page_files
 from papertrends.sources.tables import InputTables
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -45,6 +46,8 @@ ATOM_RECORD_COUNTS = {
     "<feed><other><entry/></other></feed>": 0,
     "<feed><Entry/><entry/><ENTRY></ENTRY></feed>": 1,
     "<!DOCTYPE feed [<!ENTITY two '<entry/><entry/>'>]><feed>&two;</feed>": 2,
+    f"<!DOCTYPE feed [<!ENTITY most '{'<entry/>' * 125}'>]><feed>&most;</feed>": 125,
+    f"<!DOCTYPE feed [<!ENTITY more '{'<entry/>' * 126}'>]><feed>&more;</feed>": None,
     "<!DOCTYPE feed [<!ENTITY far SYSTEM 'file:///nowhere'>]><feed>&far;</feed>": None,
     "<feed><entry/></feed><seal>true</seal></page><feed/>": None,
     "<feed><entry/><entry>": None,
