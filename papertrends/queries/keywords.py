@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from papertrends.functions.measures import percentage
-from papertrends.operators import bursts, keywords, pairs, stop_word_effects
+from papertrends.operators import bursts, keywords, pairs, phrases, stop_word_effects
 from papertrends.operators.keywords import WEEKLY_CUT
 from papertrends.plans.keyword_upkeep import append_keywords
 from papertrends.queries.copies import new_store
@@ -143,3 +143,14 @@ def keyword_cooccurrence(spark: SparkSession, data_dir: str, k: int = 100) -> Da
     with Staging(spark) as staging:
         top = pairs.keyword_pairs(inputs.papers_to_tokenize, inputs.stop_words, k, staging)
         return save_result(top, "keyword-pairs")
+
+
+def key_phrases(
+    spark: SparkSession, data_dir: str, min_papers: int = 5, fragment_percent: int = 80
+) -> DataFrame:
+    """The whole phrases that titles keep using, without their fragments, and when each peaked."""
+    inputs = InputTables(spark, data_dir)
+    with Staging(spark) as staging:
+        limits = min_papers, fragment_percent
+        found = phrases.key_phrases(inputs.papers, inputs.stop_words, staging, *limits)
+        return save_result(found, "key-phrases")

@@ -155,3 +155,31 @@ FROM pairs
 JOIN (SELECT month_start, count(*) AS in_month FROM used GROUP BY ALL) USING (month_start)
 QUALIFY rank <= 100
 """
+
+KEY_PHRASES = f"""
+WITH RECURSIVE {PAPERS},
+words AS (
+    SELECT * FROM (
+        SELECT [api_name, api_id] AS paper, week_start_date AS week, unnest(tokens) AS word,
+               generate_subscripts(tokens, 1) AS pos
+        FROM papers WHERE week_start_date IS NOT NULL
+    ) ANTI JOIN stop_words USING (word)
+),
+uses AS (
+    SELECT paper, week, pos, word AS phrase, 1 AS n FROM words
+    UNION ALL
+    SELECT u.paper, u.week, w.pos, u.phrase || ' ' || w.word, n + 1
+    FROM uses u JOIN words w ON w.paper = u.paper AND w.pos = u.pos + 1
+    QUALIFY count(DISTINCT u.paper) OVER (PARTITION BY u.phrase, w.word) >= 5
+),
+frequent AS (
+    SELECT phrase, n, sum(held)::BIGINT AS papers, min(week) AS first_week, max(week) AS last_week,
+           first(week ORDER BY held DESC, week) AS peak_week, max(held) AS peak_papers
+    FROM (SELECT phrase, n, week, count(DISTINCT paper) AS held FROM uses WHERE n > 1 GROUP BY ALL)
+    GROUP BY ALL
+)
+SELECT * FROM frequent own
+ANTI JOIN frequent longer
+    ON longer.n > own.n AND 100 * longer.papers >= 80 * own.papers
+   AND contains(' ' || longer.phrase || ' ', ' ' || own.phrase || ' ')
+"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from papertrends.operators import coauthors, identity, pairs
+from papertrends.operators import coauthors, identity, pairs, related
 from papertrends.sources.tables import InputTables
 from papertrends.workspace import Staging, save_result
 
@@ -24,6 +24,14 @@ def paper_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         return save_result(groups, "paper-groups")
 
 
+def related_papers(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Give every paper the k others that are closest to it in subject, judged by their titles."""
+    inputs = InputTables(spark, data_dir)
+    with Staging(spark) as staging:
+        found = related.related_papers(inputs.papers, inputs.stop_words, k, staging)
+        return save_result(found, "related-papers")
+
+
 def journal_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unite the name and ISSN variants of a journal, which the leaderboards count apart."""
     with Staging(spark) as staging:
