@@ -16,6 +16,7 @@ from papertrends.operators.ranking import most_frequent
 from papertrends.operators.skew import Lookup, SaltedJoin, join_children, with_copies_apart
 from papertrends.operators.stop_words import StopWords
 from papertrends.operators.trends import latest_week, of_week, weekly_top
+from papertrends.operators.unions import stacked
 from papertrends.schemas import MONTH, PAPER_KEY
 
 AUTHOR_LABEL = ("name",)
@@ -39,12 +40,21 @@ def monthly_counts(children: DataFrame, papers: DataFrame, label: Sequence[str])
     """Named author or journal rows (`count`) per month of their paper and exact label.
 
     The papers' keys are measured first. If they can be broadcast, the children are read only once.
+
+    A store keeps children in their paper's month, and such rows are counted without any join. Only
+    those without a month, which came before their paper if it has a date, are looked up.
     """
     months = papers.where("published_date IS NOT NULL").select(
         *PAPER_KEY, month_start("published_date").alias(MONTH)
     )
-    named = children.where(is_given("name")).select(*PAPER_KEY, *label)
-    dated = Lookup(months, PAPER_KEY).join(named, with_copies_apart("name"))
+    named = children.where(is_given("name"))
+    if MONTH not in children.columns:
+        mentions = named.select(*PAPER_KEY, *label)
+        dated = Lookup(months, PAPER_KEY).join(mentions, with_copies_apart("name"))
+        return dated.groupBy(MONTH, *label).count()
+    strays = named.where(F.isnull(MONTH)).select(*PAPER_KEY, *label)
+    parents = Lookup(strays.select(PAPER_KEY).distinct(), PAPER_KEY).join(months, PAPER_KEY)
+    dated = stacked([named.where(F.isnotnull(MONTH)), join_children(strays, parents)])
     return dated.groupBy(MONTH, *label).count()
 
 

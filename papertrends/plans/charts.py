@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from papertrends.functions.dates import as_date
 from papertrends.operators import leaderboards, trends
+from papertrends.operators.flatten import child_rows
 from papertrends.operators.ngrams import GRAM_SIZES
 from papertrends.operators.ranking import with_colour_steps
 from papertrends.schemas import MONTH, WEEK
@@ -60,6 +61,15 @@ class Charts:
         """The k authors with most publications in the month of a date."""
         return self._leaders("author", leaderboards.AUTHOR_LABEL, month, k)
 
+    def leaders_by_month(self, k: int = LEADERS) -> DataFrame:
+        """The k leading authors and journals of every month, told apart by `kind`."""
+        labels = {"author": leaderboards.AUTHOR_LABEL, "journal": leaderboards.JOURNAL_LABEL}
+        boards = (
+            leaderboards.monthly_leaders(self._tables[table], self._tables["paper"], label, k)
+            for table, label in labels.items()
+        )
+        return child_rows(*boards).select("kind", MONTH, "rank", "name", "issn", "count")
+
     def _leaders(
         self, table: str, label: Sequence[str], month: date | str | None, k: int
     ) -> DataFrame:

@@ -39,8 +39,8 @@ QUALIFY row_number() OVER (
     PARTITION BY pre.api_id ORDER BY pub.published_date NULLS LAST, pub.api_id) = 1
 """
 
-PAPER_IDENTITY_GROUPS = f"""
-WITH RECURSIVE {PAPERS},
+# `members`: each paper as a `node`, numbered by seniority, with its group's `label` and lead.
+PAPER_GROUPS = f"""{PAPERS},
 nodes AS (
     SELECT *, row_number() OVER (ORDER BY published_date NULLS LAST, api_name, api_id) AS node
     FROM papers
@@ -51,10 +51,16 @@ links AS (
     UNION ALL SELECT node, 'doi ' || {_ascii_lower("doi")} FROM nodes WHERE doi NOT IN ('', 'NaN')
     UNION ALL SELECT node, 'id ' || regexp_replace(api_id, 'v[0-9]+$', '') FROM nodes
               WHERE regexp_matches(api_id, 'v[0-9]+$')
-), {_COMPONENTS}
-SELECT paper.api_name, paper.api_id, head.api_name AS lead_api_name, head.api_id AS lead_api_id,
-       count(*) OVER (PARTITION BY label) AS group_size
-FROM nodes paper JOIN labels USING (node) JOIN nodes head ON head.node = label
+), {_COMPONENTS},
+members AS (
+    SELECT paper.*, label, head.api_name AS lead_api_name, head.api_id AS lead_api_id,
+           count(*) OVER (PARTITION BY label) AS group_size
+    FROM nodes paper JOIN labels USING (node) JOIN nodes head ON head.node = label
+)"""
+
+PAPER_IDENTITY_GROUPS = f"""
+WITH RECURSIVE {PAPER_GROUPS}
+SELECT api_name, api_id, lead_api_name, lead_api_id, group_size FROM members
 """
 
 JOURNAL_IDENTITY_GROUPS = f"""

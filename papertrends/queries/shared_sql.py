@@ -74,6 +74,25 @@ def colour_steps(count: str, group: str) -> str:
         coalesce(19 * ({count} - {least}) // {span}, 0)::INT AS bucket"""
 
 
+def monthly_leaders(tables: str) -> str:
+    """`leaders`: the leaderboards of `<tables>_papers`, `_authors` and `_journals`."""
+    return f"""
+    leaders AS (
+        SELECT *, row_number() OVER (
+            PARTITION BY kind, month_start ORDER BY count DESC, name, issn NULLS FIRST)::INT AS rank
+        FROM (
+            SELECT kind, date_trunc('month', published_date)::DATE AS month_start, name, issn,
+                   count(*) AS count
+            FROM (SELECT *, 'journal' AS kind FROM {tables}_journals
+                  UNION ALL BY NAME SELECT *, 'author' AS kind FROM {tables}_authors)
+            JOIN {tables}_papers USING (api_name, api_id)
+            WHERE name <> 'NaN' AND published_date IS NOT NULL
+            GROUP BY ALL
+        )
+        QUALIFY rank <= 20
+    )"""
+
+
 WORK_DOI = "coalesce(doi, list_filter(identifiers, lambda it: it.type = 'DOI')[-1].identifier)"
 
 ISSN = """string_split(
@@ -147,21 +166,7 @@ WEEKLY_COUNTS = f"""{GRAMS},
         FROM weekly WHERE rank <= 200
     )"""
 
-MONTHLY_LEADERS = """
-    leaders AS (
-        SELECT *, row_number() OVER (
-            PARTITION BY kind, month_start ORDER BY count DESC, name, issn NULLS FIRST)::INT AS rank
-        FROM (
-            SELECT kind, date_trunc('month', published_date)::DATE AS month_start, name, issn,
-                   count(*) AS count
-            FROM (SELECT *, 'journal' AS kind FROM stored_journals
-                  UNION ALL BY NAME SELECT *, 'author' AS kind FROM stored_authors)
-            JOIN stored_papers USING (api_name, api_id)
-            WHERE name <> 'NaN' AND published_date IS NOT NULL
-            GROUP BY ALL
-        )
-        QUALIFY rank <= 20
-    )"""
+MONTHLY_LEADERS = monthly_leaders("stored")
 
 ROWS_PER_KEY = """
     rows_per_key AS (

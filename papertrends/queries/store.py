@@ -7,14 +7,22 @@ from pyspark.sql import functions as F
 
 from papertrends.operators import inspection
 from papertrends.operators.unions import stacked
-from papertrends.plans import keyword_upkeep, maintenance
+from papertrends.plans import keyword_upkeep, maintenance, merging, space
+from papertrends.plans.charts import Charts
 from papertrends.plans.maintenance import PAPER_TABLES
+from papertrends.plans.merging import PAPER_ALIAS
 from papertrends.plans.report import register_views
-from papertrends.queries.copies import IS_NEW, copy_of_store, rows_per_key
+from papertrends.queries.copies import (
+    IS_NEW,
+    copy_of_store,
+    papers_with_child_counts,
+    rows_per_key,
+)
 from papertrends.schemas import PAPER_KEY
 from papertrends.sources.database import Database, embedded_database
-from papertrends.sources.store import AUTHOR, JOURNAL, KEYWORD, PAPER
+from papertrends.sources.store import AUTHOR, JOURNAL, KEYWORD, PAPER, Store
 from papertrends.sources.tables import InputTables
+from papertrends.workspace import save_result
 
 
 def create_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +90,53 @@ def cascade_delete_papers(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows_per_key({table: store.read(table) for table in PAPER_TABLES})
 
 
+def reclaim_deleted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete the requested papers and erase them from disk; count the rows left in the files."""
+    inputs = InputTables(spark, data_dir)
+    store = copy_of_store(inputs)
+
+    def sizes(moment: str) -> DataFrame:
+        return inspection.row_counts(store.snapshot()).toDF("table_name", f"rows_{moment}")
+
+    before = save_result(sizes("before"), "sizes")
+    maintenance.delete_papers(store, inputs.removals)
+    on_disk = space.reclaim(spark, store.location)
+    return (
+        before.join(sizes("after"), "table_name")
+        .withColumn("rows_reclaimed", F.expr("rows_before - rows_after"))
+        .join(on_disk.select("table_name", "rows_on_disk"), "table_name")
+    )
+
+
+def _merged_copy(spark: SparkSession, data_dir: str) -> Store:
+    store = copy_of_store(InputTables(spark, data_dir), *PAPER_TABLES, extra=[PAPER_ALIAS])
+    merging.merge_duplicates(store)
+    store.clean_up()
+    return store
+
+
+def merge_duplicate_papers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the records of each work into one paper; return the papers and what they stand for."""
+    store = _merged_copy(spark, data_dir)
+    leads = store.read(PAPER_ALIAS.name).select("lead_api_name", "lead_api_id").toDF(*PAPER_KEY)
+    return (
+        papers_with_child_counts(store)
+        .join(rows_per_key({"alias": leads}), PAPER_KEY, "left")
+        .withColumn("merged_papers", F.expr("1 + coalesce(alias_rows, 0)"))
+        .select(*PAPER.columns, "merged_papers", "author_rows", "journal_rows")
+    )
+
+
+def merged_paper_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the records of each work; return each removed key with that of the paper it joined."""
+    return _merged_copy(spark, data_dir).read(PAPER_ALIAS.name).select(PAPER_ALIAS.columns)
+
+
+def merged_monthly_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every month's leading authors and journals from a store in which each work counts once."""
+    return Charts(_merged_copy(spark, data_dir).views()).leaders_by_month()
+
+
 def upsert_paper_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge works fetched again into the papers, and return each paper with what happened to it."""
     inputs = InputTables(spark, data_dir)

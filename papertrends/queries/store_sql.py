@@ -1,6 +1,13 @@
 """DuckDB SQL for the results of `store`."""
 
-from papertrends.queries.shared_sql import ROWS_PER_KEY, WEEKLY_COUNTS, WORKS, admitted
+from papertrends.queries.networks_sql import PAPER_GROUPS
+from papertrends.queries.shared_sql import (
+    ROWS_PER_KEY,
+    WEEKLY_COUNTS,
+    WORKS,
+    admitted,
+    monthly_leaders,
+)
 from papertrends.schemas import INPUT_TABLES, STORED_AS
 
 _COLUMNS = [
@@ -55,6 +62,59 @@ WITH {ROWS_PER_KEY}
 SELECT * FROM rows_per_key ANTI JOIN paper_removals USING (api_name, api_id)
 """
 
+_UNREQUESTED = "ANTI JOIN paper_removals USING (api_name, api_id)"
+
+RECLAIM_DELETED_ROWS = " UNION ALL ".join(
+    f"""SELECT *, rows_before - rows_after AS rows_reclaimed, rows_after AS rows_on_disk
+        FROM (SELECT '{table}' AS table_name, (SELECT count(*) FROM {stored}) AS rows_before,
+                     count(*) AS rows_after
+              FROM {stored} {"" if table == "keyword" else _UNREQUESTED})"""
+    for table, stored in STORED_AS.items()
+)
+
+
+def _inherited(column: str) -> str:
+    first = f"first({column} ORDER BY node)"
+    return f"coalesce({first} FILTER ({column} NOT IN ('', 'NaN')), {first}) AS {column}"
+
+
+def _passed_on(children: str, columns: str) -> str:
+    return f"""
+    merged_{children} AS (
+        SELECT lead_api_name AS api_name, lead_api_id AS api_id, {columns}
+        FROM stored_{children} JOIN members USING (api_name, api_id)
+        QUALIFY node = min(node) OVER (PARTITION BY label)
+    )"""
+
+
+_MERGED_TABLES = f"""{PAPER_GROUPS},
+    merged_papers AS (
+        SELECT lead_api_name AS api_name, lead_api_id AS api_id, {_inherited("title")},
+               {_inherited("doi")}, first(published_date ORDER BY node) AS published_date,
+               {_inherited("publisher")}, count(*) AS merged_papers
+        FROM members GROUP BY lead_api_name, lead_api_id
+    ), {_passed_on("authors", "name")}, {_passed_on("journals", "issn, name")}"""
+
+MERGE_DUPLICATE_PAPERS = f"""
+WITH RECURSIVE {_MERGED_TABLES}
+SELECT p.*, coalesce(a.count, 0) AS author_rows, coalesce(j.count, 0) AS journal_rows
+FROM merged_papers p
+LEFT JOIN (SELECT api_name, api_id, count(*) AS count FROM merged_authors GROUP BY ALL) a
+    USING (api_name, api_id)
+LEFT JOIN (SELECT api_name, api_id, count(*) AS count FROM merged_journals GROUP BY ALL) j
+    USING (api_name, api_id)
+"""
+
+MERGED_PAPER_KEYS = f"""
+WITH RECURSIVE {PAPER_GROUPS}
+SELECT api_name, api_id, lead_api_name, lead_api_id FROM members WHERE node <> label
+"""
+
+MERGED_MONTHLY_LEADERBOARDS = f"""
+WITH RECURSIVE {_MERGED_TABLES}, {monthly_leaders("merged")}
+SELECT kind, month_start, rank, name, issn, count FROM leaders
+"""
+
 UPSERT_PAPER_METADATA = f"""
 WITH RECURSIVE {WORKS},
 latest AS (SELECT * FROM works QUALIFY seq = max(seq) OVER (PARTITION BY api_name, api_id)),

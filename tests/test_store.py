@@ -1,8 +1,6 @@
 import json
 from collections import Counter
 from datetime import date
-from pathlib import Path
-from statistics import mean
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,44 +15,9 @@ from papertrends.sources.database import Bounds, Database, embedded_database
 from papertrends.sources.store import PUBLICATION_TABLES, StaleStoreError, Store
 from papertrends.sources.tables import InputTables
 from tests import by_hand
+from tests.stores import KilledStore, contents, data_files, filled_store, rows_on_disk, works_of
 from tests.support import assert_same_rows, frame, read_table, rows_of
 
-
-@pytest.fixture
-def inputs(spark, awkward_dir):
-    return InputTables(spark, awkward_dir)
-
-
-@pytest.fixture
-def store(spark, inputs, tmp_path):
-    return filled_store(inputs, tmp_path)
-
-
-def filled_store(inputs, location, tables=PUBLICATION_TABLES):
-    store = Store(inputs.spark, location, tables).open()
-    loading.import_tables(store, inputs.stored())
-    return store
-
-
-def contents(store):
-    return {name: Counter(map(repr, rows.collect())) for name, rows in store.snapshot().items()}
-
-
-def rows_on_disk(store, table):
-    return store.spark.read.parquet(store.folder(table)).count()
-
-
-def data_files(location, pattern):
-    return {path for path in Path(location).rglob("*.parquet") if pattern in str(path)}
-
-
-class KilledStore(StoppingStore):
-    """Its writer gets no chance to clear away the change in which it dies."""
-
-    def roll_back(self, version):
-        pass
-
-
 JOBS = {
     "load": lambda store, inputs: loading.load(store, candidates(inputs.works)),
     "catch_up": lambda store, inputs: weekly.catch_up(store, inputs.pages, inputs.stop_words),
@@ -107,12 +70,6 @@ def test_a_stopped_delete_takes_nothing_away(store, inputs):
     assert contents(store.open()) == before
 
 
-@pytest.fixture
-def start_new_run(monkeypatch):
-    """Forget which folders this process has made, as a new process would."""
-    return lambda: monkeypatch.setattr(workspace, "_made_in_this_run", set())
-
-
 def test_a_new_run_goes_on_after_the_last_whole_day_and_finds_no_leftovers(
     store, inputs, tmp_path, tmp_path_factory, start_new_run
 ):
@@ -204,27 +161,21 @@ def test_a_delete_rewrites_only_the_months_it_touches(store, inputs, tmp_path):
     assert data_files(tmp_path, "") == others
 
 
-def test_compaction_keeps_the_rows_in_fewer_partitions(store, inputs):
-    loading.load(store, candidates(inputs.works))
-    before, partitions = contents(store), store.partitions("paper")
-    maintenance.compact(store)
-    assert contents(store) == before
-    assert len(store.partitions("paper")) == len({day for _, day in partitions}) < len(partitions)
-
-
-def test_compaction_reports_the_same_rows_in_fewer_files(store, inputs):
-    loading.load(store, candidates(inputs.works))
-    rows = maintenance.compact_and_report(store).where("table_name != 'keyword'").collect()
-    assert sorted(row.table_name for row in rows) == ["author", "journal", "paper"]
-    assert all(r.rows_after == r.rows_before and 0 < r.files_after < r.files_before for r in rows)
-
-
 def test_charts_from_the_store_equal_those_from_plain_tables(store, inputs):
     loading.load(store, candidates(inputs.works))
     pruned, plain = Charts(store.views()), Charts(store.snapshot())
     for month in (None, "2025-01-31"):
         assert_same_rows(pruned.top_authors(month).collect(), plain.top_authors(month).collect())
         assert_same_rows(pruned.top_journals(month).collect(), plain.top_journals(month).collect())
+    assert_same_rows(pruned.leaders_by_month(99).collect(), plain.leaders_by_month(99).collect())
+
+
+def test_children_in_their_papers_month_are_ranked_without_the_papers(store):
+    tables = store.views()
+    without_papers = Charts(tables | {"paper": tables["paper"].limit(0)}).leaders_by_month()
+    joined = Charts(store.snapshot()).leaders_by_month()
+    assert_same_rows(without_papers.collect(), joined.collect())
+    assert without_papers.count() > 100
 
 
 def test_dates_at_the_ends_of_the_calendar(spark, stop_words, tmp_path):
@@ -280,18 +231,20 @@ def test_every_rejected_work_gets_a_reason(spark, stop_words, tmp_path):
     store = Store(spark, tmp_path).open()
     loading.import_tables(store, {"paper": frame(spark, [("core", "1", "Stored")], schemas.PAPER)})
     cases = [
-        ("2", "New", "2025-01-08", None),
-        (None, "Nameless", "2025-01-08", "no_id"),
-        ("3", "Undated", "2025-01", "bad_date"),
-        ("4", "Casa de la luz", "2025-01-08", "not_english"),
-        ("1", "Other", "2025-01-08", "key"),
-        ("5", "Stored", "2025-01-08", "title"),
-        ("1", "Stored", "2025-01-08", "key_and_title"),
-        ("6", "New", "2025-01-08", "repeat"),
+        ("2", "New", "2025-01-08", None, None),
+        (None, "Stored", None, "no_id", None),
+        ("1", "Undated", "2025-01", "bad_date", None),
+        ("4", "Casa de la luz", "2025-01-08", "not_english", None),
+        ("1", "New", "2025-01-08", "stored_key", None),
+        ("2", "Stored", "2025-01-08", "stored_title", None),
+        ("1", "Stored", "2025-01-08", "stored_key", None),
+        ("4", "New", "2025-01-08", "repeated_title", 0),
+        ("4", "Undated", "2025-01-08", None, None),
+        ("4", "New", "2025-01-08", "repeated_key", 8),
     ]
-    works = [(seq, "core", key, title, None, day) for seq, (key, title, day, _) in enumerate(cases)]
-    report = loading.load_english(store, stop_words.vote(frame(spark, works, schemas.WORK)))
-    assert rows_of(report.orderBy("seq"), "reason") == [case[-1:] for case in cases]
+    works = works_of(spark, *(case[:3] for case in cases))
+    report = loading.load_english(store, stop_words.vote(works))
+    assert rows_of(report.orderBy("seq"), "reason", "blocked_by") == [case[3:] for case in cases]
 
 
 def test_a_learned_load_stores_exactly_the_accepted_works_and_keeps_its_detector(
@@ -320,30 +273,13 @@ def test_a_learned_load_stores_exactly_the_accepted_works_and_keeps_its_detector
     assert not any(row.accepted for row in retry)
 
 
-def test_the_learned_chain_loads_saved_responses_of_both_sources_once(spark, sample_dir, tmp_path):
-    for source, table in ("core", "json_pages"), ("arxiv", "atom_pages"):
-        for page in read_table(sample_dir, table):
-            if page["http_status"] == 200 and page["body"]:
-                folder = tmp_path / source / f"run_date={page['run_date']}"
-                folder.mkdir(parents=True, exist_ok=True)
-                (folder / f"{page['page_id']}.txt").write_bytes(page["body"].encode())
-    added = loads.weekly_chain_learned(spark, sample_dir, str(tmp_path))
-    titles, chain = {row.title for row in added.collect()}, by_hand.Chain(sample_dir)
-    assert {row.api_name for row in added.collect()} == {"core", "arxiv"}
-    leads = {
-        record["title"]: chain.english_lead(record["title"])
-        for record in chain.records("page_id")
-        if by_hand.is_declared_english(record) and by_hand.is_in_week(record)
-        if record["id"] and chain.is_unstored(record)
-    }
-    assert mean(title in titles for title, lead in leads.items() if lead >= 2) >= 0.95
-    assert mean(title in titles for title, lead in leads.items() if lead <= -2) <= 0.05
-
-    location = added.inputFiles()[0].split("/papertrends/paper/")[0]
-    store = Store(spark, location, [*PUBLICATION_TABLES, loading.LANGUAGE_PROFILE]).open()
-    before, inputs = contents(store), InputTables(spark, sample_dir)
-    weekly.catch_up(store, inputs.pages, inputs.stop_words, inputs.labelled_titles)
-    assert contents(store) == before
+def test_catching_up_with_a_detector_again_changes_nothing(inputs, tmp_path):
+    store = filled_store(inputs, tmp_path, [*PUBLICATION_TABLES, loading.LANGUAGE_PROFILE])
+    states = [contents(store)]
+    for _ in range(2):
+        weekly.catch_up(store, inputs.pages, inputs.stop_words, inputs.labelled_titles)
+        states.append(contents(store))
+    assert states[0]["paper"] < states[1]["paper"] and states[1] == states[2]
 
 
 def test_resuming_takes_only_the_pages_that_landed_since(spark, inputs, tmp_path, monkeypatch):
