@@ -2,5 +2,8 @@
 
 Documents are rows with `doc_id` and `text`. Operators that annotate them keep every row and every
 other column; a column that bears the name of a result is replaced by it. A null text counts as an
-empty one unless an operator says otherwise.
+empty one unless an operator says otherwise. A table without rows gives a result without rows.
+
+Operators that run Python set `spark.sql.execution.arrow.maxBytesPerBatch` to 4 MB unless the
+session has a value for it. That setting stays, as their results are computed later.
 """

@@ -1,6 +1,7 @@
 """Runs numpy code inside Spark tasks, on bounded slices of texts or one small group at a time."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import batched, groupby, pairwise
 
@@ -13,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 BATCH_BYTES = 4 << 20
 SLICE_SIZE = 1 << 20
 ROWS_PER_BATCH = 4_096
@@ -122,6 +124,21 @@ def _limit_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop each step's shuffle files once its result is stored, and not much later.
+
+    The setting holds for the whole session while the block runs. A query beside it that is
+    evaluated twice in that time shuffles again instead of reusing its files.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 def _then_release(results: Iterable) -> Iterator:
     """Workers outlive their task, so they hand freed memory back to the system when it ends."""
     yield from results
@@ -177,14 +194,18 @@ def _sorted_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> It
         yield first
 
 
-def _as_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    for part in batched(rows, ROWS_PER_BATCH):
+def _as_batches(rows: Iterable[tuple], schema: pa.Schema, size: int) -> Iterator[pa.RecordBatch]:
+    for part in batched(rows, size):
         columns = [pa.array(column, kind) for column, kind in zip(zip(*part), schema.types)]
         yield pa.record_batch(columns, schema=schema)
 
 
 def per_group(
-    rows: DataFrame, keys: Sequence[str], function: Callable[[Group], Iterable[tuple]], schema: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    function: Callable[[Group], Iterable[tuple]],
+    schema: str,
+    rows_per_batch: int = ROWS_PER_BATCH,
 ) -> DataFrame:
     """The rows that `function` yields for each group. Groups must be bounded and free of nulls.
 
@@ -194,6 +215,6 @@ def per_group(
 
     def apply(batches):
         results = (row for group in _sorted_groups(batches, keys) for row in function(group))
-        return _as_batches(results, arrow_schema)
+        return _as_batches(results, arrow_schema, rows_per_batch)
 
     return map_batches(rows.repartition(*keys).sortWithinPartitions(*keys), apply, schema)

@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from papertrends.llm import (
+    collocations,
     decontamination,
     embedding_dedup,
     language_model,
+    mixing,
     near_dedup,
     personal_data,
     piece_coding,
@@ -22,6 +24,7 @@ from papertrends.llm import (
 from papertrends.llm.corpus import read_table, whole_text
 from papertrends.llm.piece_model import PieceModel, read_piece_model
 from papertrends.llm.spans import Pattern
+from papertrends.workspace import save_result
 
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
 SHARDS = 16
@@ -151,3 +154,16 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds credentials."""
     scanned = secret_scan.scan_secrets(read_table(spark, data_dir, "documents"))
     return _span_report(scanned, secret_scan.PATTERNS)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix takes of each document, when the sources weigh 1, 2 and 3 in turn."""
+    sized = mixing.with_size_and_quality(read_table(spark, data_dir, "documents"))
+    without_texts = save_result(sized.select("doc_id", "source", "size", "quality"), "sizes")
+    mixed = mixing.mix(without_texts, mixing.Recipe(weights=(1, 2, 3)))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two to four words."""
+    return collocations.mine_collocations(read_table(spark, data_dir, "documents"))

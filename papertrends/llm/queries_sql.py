@@ -1,9 +1,11 @@
 """DuckDB SQL for the corpus queries whose results can be stated by comparing everything."""
 
 
+_LOWERED = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+
 def _words(pattern: str) -> str:
-    lowered = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
-    return f"regexp_extract_all(coalesce({lowered}, ''), '{pattern}')"
+    return f"regexp_extract_all(coalesce({_LOWERED}, ''), '{pattern}')"
 
 
 _ALPHANUMERIC_WORDS = _words(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -75,3 +77,37 @@ SELECT doc_id, len(shingles) AS n_shingles, coalesce(least_id, doc_id) AS compon
        doc_id = component_id AS kept
 FROM sets LEFT JOIN components ON a = doc_id
 """
+
+PHRASE_COLLOCATIONS = rf"""
+WITH pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (SELECT coalesce(lang, 'und') AS lang,
+                 unnest(regexp_split_to_array({_LOWERED}, '[.,;:!?\x0A-\x0D]')) AS piece
+          FROM documents)
+), counts AS MATERIALIZED (
+    SELECT lang, run, count(*) AS count
+    FROM (SELECT lang, unnest([words[first:first + size - 1]
+                               FOR first IN generate_series(1, len(words) - size + 1)]) AS run
+          FROM pieces, generate_series(1, 4) AS sizes(size))
+    GROUP BY ALL HAVING count(*) >= 30
+), cuts AS (
+    SELECT c.lang, c.run, c.count AS a, lefts.count AS l, rights.count AS r,
+           (2000000::HUGEINT * a // (l + r))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(run))) AS cut FROM counts) c
+    JOIN counts lefts ON lefts.lang = c.lang AND lefts.run = c.run[:cut]
+    JOIN counts rights ON rights.lang = c.lang AND rights.run = c.run[cut + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.run ORDER BY score, cut) = 1
+), inner_runs AS (
+    SELECT lang, count, len(run) AS size,
+           unnest([run[1:2], run[2:3], run[3:4], run[1:3], run[2:4]]) AS part
+    FROM counts
+), whole AS (
+    SELECT cuts.*, array_to_string(run, ' ') AS phrase FROM cuts
+    ANTI JOIN inner_runs i
+        ON i.lang = cuts.lang AND part = run AND size > len(run) AND 100 * i.count >= 80 * a
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM whole JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""

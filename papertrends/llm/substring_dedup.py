@@ -13,18 +13,24 @@
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from papertrends.llm.arrays import bind
-from papertrends.llm.batches import Group, Ragged, map_batches, per_group, sliced_udf
+from papertrends.llm.batches import (
+    Group,
+    Ragged,
+    map_batches,
+    per_group,
+    releasing_shuffles,
+    sliced_udf,
+)
 from papertrends.llm.chaining import MAX_GAP_WORDS, Match, align
 from papertrends.llm.corpus import attach, digest_of, unused_name, whole_text
 from papertrends.llm.seeding import CODE, repeated_grams
@@ -33,7 +39,6 @@ from papertrends.llm.words import GOLDEN_RATIO, scrambled, word_hashes
 from papertrends.operators.skew import SaltedJoin, salted_join, with_copies_apart
 from papertrends.workspace import Staging, save_result
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Texts are told apart by id and checksum, so that a repeated id can't mix up two of them.
 _TEXT = ("doc_id", "checksum")
 _SOURCE = ("source_id", "source_checksum")
@@ -329,19 +334,8 @@ def _cover(found: Group) -> Iterator[tuple]:
     return zip(*(column[kept].tolist() for column in found.values()))
 
 
-@contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let Spark drop each step's shuffle files once its result is stored, and not much later."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
-
-
 def _passages(documents: DataFrame, matching: Matching) -> DataFrame:
-    with _releasing_shuffles(documents.sparkSession), Staging(documents.sparkSession) as staging:
+    with releasing_shuffles(documents.sparkSession), Staging(documents.sparkSession) as staging:
         texts = staging.pin(_coded_texts(documents))
         with Staging(documents.sparkSession) as seeding:
             anchors = _anchors(repeated_grams(texts, matching.seed_words, seeding))

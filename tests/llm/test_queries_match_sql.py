@@ -7,7 +7,12 @@ from tests.support import assert_same_rows
 
 @pytest.mark.parametrize(
     "query",
-    [queries.benchmark_contamination, queries.embedding_duplicates, queries.near_duplicates],
+    [
+        queries.benchmark_contamination,
+        queries.embedding_duplicates,
+        queries.near_duplicates,
+        queries.phrase_collocations,
+    ],
 )
 def test_query_matches_its_sql(spark, sample_dir, query):
     with duckdb.connect() as database:
