@@ -140,7 +140,7 @@ def _block_heaps(anchors: pa.Table, candidates: pa.Table, size: int, same_label:
         scores = _scores(left[rows], right[columns])
         scores[(own_labels[rows, None] == labels[columns]) != same_label] = _NO_SCORE
         scores[anchor_ids[rows, None] == ids[columns]] = _NO_SCORE
-        heaps.offer(top, scores, ids[columns])
+        heaps.offer(rows.start, scores, ids[columns])
     found = np.array(list(heaps.entries(anchor_ids)), np.int64).reshape(-1, len(_FOUND))
     return pa.table(dict(zip(_FOUND, found.T)))
 
