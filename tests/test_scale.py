@@ -24,6 +24,7 @@ from papertrends.queries import (
 )
 from papertrends.queries.copies import copy_of_store
 from papertrends.sources.tables import InputTables
+from tests.stores import data_files
 from tests.support import assert_same_rows, frame, rows_of, run_sql, settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -198,18 +199,27 @@ def test_costly_expressions_are_computed_once_and_in_the_jvm(spark, sample_dir,
     assert not any(node in plan for node in ("Python", "NestedLoop", "Cartesian"))
 
 
+def spoil_other_months(store, *months):
+    """Corrupt the files of all other months on purpose, so that reading any of them fails."""
+    others = [f for f in data_files(store.location, "month_start=2") if f.parent.name not in months]
+    assert len(others) > 10
+    for path in others:
+        path.write_bytes(bytes(path.stat().st_size))
+
+
 def test_reading_a_week_from_the_store_prunes_partitions(spark, sample_dir):
-    store = copy_of_store(InputTables(spark, sample_dir), "paper")
-    week = papers_of_weeks(store.read("paper"), [date(2024, 4, 29)])
-    folders = {path.split("/")[-2] for path in week.inputFiles()}
-    assert folders == {"month_start=2024-04-01", "month_start=2024-05-01"}
+    inputs, monday = InputTables(spark, sample_dir), date(2024, 4, 29)
+    store = copy_of_store(inputs, "paper")
+    spoil_other_months(store, "month_start=2024-04-01", "month_start=2024-05-01")
+    week, plain = (papers_of_weeks(rows, [monday]) for rows in (store.read("paper"), inputs.papers))
+    assert_same_rows(rows_of(week, *plain.columns), plain.collect())
+    assert {row.month_start.month for row in week.collect()} == {4, 5}
 
 
 def test_a_months_leaderboard_reads_only_that_month_from_the_store(spark, sample_dir):
     store = copy_of_store(InputTables(spark, sample_dir), "paper", "author")
-    chart = Charts(store.views()).top_authors("2024-04-15")
-    folders = {path.split("/")[-2] for path in chart.inputFiles()}
-    assert {folder for folder in folders if "=2" in folder} == {"month_start=2024-04-01"}
+    spoil_other_months(store, "month_start=2024-04-01")
+    assert len(Charts(store.views()).top_authors("2024-04-15").collect()) == 20
 
 
 def test_working_folders_lie_in_the_sessions_shared_folder(spark, shared_folder):
