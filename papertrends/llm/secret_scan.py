@@ -62,8 +62,9 @@ def scan_secrets(documents: DataFrame, min_score: float = assignments.MIN_SCORE)
 
     The kinds of `PATTERNS` are matches of fixed patterns. A `literal` is assigned to a sensitive
     name directly, and a `constant` reaches one through other names or concatenation; both need a
-    score of `min_score`. Spans of different kinds may overlap. A null or empty text has no spans
-    and stays as it is. Texts of any length are read whole, and repeated rows get equal results.
+    score of `min_score`. Spans of different kinds may overlap; those that start together come in
+    the order of `PATTERNS`, with assigned ones last. A null or empty text has no spans and stays as
+    it is. Texts of any length are read whole, and repeated rows get equal results.
     """
     scanned = documents.withColumn("spans", _spans(min_score))
     return scanned.withColumn("masked_text", _masked(F.col("spans")))

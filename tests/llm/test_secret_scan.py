@@ -86,6 +86,27 @@ def test_literals_that_reach_sensitive_names(text, secrets):
     assert not secrets or any(clue in text for clue in CLUES)
 
 
+@pytest.mark.parametrize("seed", range(20))
+def test_generated_programs_give_just_the_literals_that_reach_a_sensitive_name(seed):
+    draw, lines, origins, expected = random.Random(seed), [], {}, set()
+    for _ in range(40):
+        name, known, step = f"v{draw.randrange(8)}", sorted(origins), draw.random()
+        if step < 0.4 or not known:
+            literal = "Zx9" + "".join(draw.sample("kqLmRtwHbN", 7))
+            lines.append(f'{name} = "{literal}"')
+            origins[name] = {literal}
+        elif step < 0.9:
+            parts = draw.choices(known, k=draw.randint(1, 2))
+            lines.append(f"{name} = {' + '.join(parts)}")
+            origins[name] = set().union(*map(origins.get, parts))
+        else:
+            used = draw.choice(known)
+            lines.append(draw.choice(["db_password = {}", "login(api_key={})"]).format(used))
+            expected |= origins[used]
+    program = "\n".join(lines)
+    assert {program[start:end] for _, start, end in secret_spans(program)} == expected
+
+
 @pytest.mark.parametrize("unit", ["a.", "a=b(", "a=b[", "set", "a: |\n ", "a=('b' ", "$a."])
 def test_long_runs_of_unfinished_code_stay_cheap(unit):
     assert secret_spans(unit * 20_000) == []

@@ -1,8 +1,11 @@
+import json
+import math
 import zlib
 from collections import Counter, defaultdict
 from dataclasses import replace
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from papertrends.llm import queries, sharding
@@ -24,6 +27,27 @@ def assert_gapless(rows):
     assert all(sorted(taken) == list(range(len(taken))) for taken in slots.values())
 
 
+def shard_by_hand(key, shards):
+    path = []
+    for level in sharding.LEVELS:
+        weights, waits = Counter(), {}
+        for shard in shards:
+            weights[getattr(shard, level)] += shard.weight
+        for child, weight in weights.items():
+            seed = xxhash.xxh64_intdigest(str(key).encode(), 42)
+            bits = xxhash.xxh64_intdigest(json.dumps([*path, child]).encode(), seed) >> 12
+            waits[child] = -math.log((bits + 0.5) / 2**52) / weight
+        path.append(min(waits, key=waits.get))
+        shards = [shard for shard in shards if getattr(shard, level) == path[-1]]
+    return path[-1]
+
+
+def test_placement_equals_a_plain_descent_of_an_uneven_tree(spark):
+    tree = [Shard(at, f"region-{at % 3}", f"rack-{at % 2}", 0.5 + at % 4) for at in range(14)]
+    placed = rows_of(spark.range(-500, 500), "id", shard_of(F.col("id"), tree))
+    assert placed == [(key, shard_by_hand(key, tree)) for key in range(-500, 500)]
+
+
 def test_every_document_is_placed_and_growth_only_fills_the_new_shard(spark, tmp_path):
     documents = [*((at, "é" * (at % 9)) for at in range(3_000)), (-1, "x" * 10**6), *ODD_DOCUMENTS]
     rows = queries.shard_placement(spark, write_corpus(tmp_path, documents=documents)).collect()
