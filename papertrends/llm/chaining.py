@@ -207,16 +207,19 @@ def align(
     """The passages along the matches' chains, with `words_per_edit` words or more for every edit.
 
     Chains are bridged and extended over as many edits in a row as the shortest passage may have.
-    Identity is judged afterwards, so it doesn't matter where in a passage its edits lie.
+    Identity is judged afterwards, so it doesn't matter where in a passage its edits lie. A text
+    that repeats itself meets one place of the source over and over; equal settings are tried once.
 
     Also returned are the outermost equal runs, which tell whether the words given were enough.
     """
     patience, found, covered = min_words // words_per_edit, [], bytearray(len(words))
-    outermost = []
+    outermost, fruitless = [], set()
     for chain in chains(matches):
         for runs in _bridged(chain, words, source, patience):
             (first, _), (last, edits) = runs[0], runs[-1]
-            if all(covered[first.start : last.end]):
+            around = words[max(first.start - min_words, 0) : last.end + min_words]
+            setting = first.source_start, last.source_end, min(first.start, min_words), *around
+            if all(covered[first.start : last.end]) or setting in fruitless:
                 continue
             back = _steps(words[: first.start][::-1], source[: first.source_start][::-1], patience)
             on = _steps(words[last.end :], source[last.source_end :], patience)
@@ -235,6 +238,8 @@ def align(
             )
             for one in passages:
                 covered[one.start : one.end] = b"\1" * (one.end - one.start)
+            if not passages:
+                fruitless.add(setting)
             found += passages
             outermost += solid[0][0], solid[-1][0]
     return found, outermost

@@ -39,18 +39,22 @@ def repeated_grams(texts: DataFrame, size: int, staging: Staging) -> DataFrame:
 
     None is left out. The few single grams whose four bytes collide are listed too.
     """
-    words = (texts.agg(F.sum(F.length("codes"))).first()[0] or 0) // CODE.itemsize
+    words = texts.agg(F.sum("words")).first()[0] or 0
     buckets = words // BUCKET_WORDS + 1
-    floors = np.arange(buckets, dtype=np.uint64) * np.uint64((2**64 - 1) // buckets)
+    width = np.uint64((2**64 - 1) // buckets)
 
     def bounds(distinct: np.ndarray) -> list[int]:
-        return [*np.searchsorted(distinct, floors).tolist(), len(distinct)]
+        """Where the sorted grams enter another bucket. A block writes only to those it fills."""
+        filled = (distinct // width).view(np.int64)
+        return np.flatnonzero(np.diff(filled, prepend=-1, append=-1)).tolist()
 
     def fingerprints(block: pa.Table) -> pa.Table:
         distinct, _ = np.unique(_grams(block, size).values, return_counts=True)
-        packed = [distinct[a:b].astype(np.uint32).tobytes() for a, b in pairwise(bounds(distinct))]
-        name = np.full(buckets, block["block"][0].as_py())
-        return pa.table({"block": name, "bucket": np.arange(buckets), "packed": packed})
+        offsets = np.array(bounds(distinct) or [0])
+        filled = (distinct[offsets[:-1]] // width).view(np.int64)
+        packed = Ragged(distinct.astype(np.uint32), offsets).to_binary()
+        name = np.full_like(filled, block["block"][0].as_py())
+        return pa.table({"block": name, "bucket": filled, "packed": packed})
 
     def seeds(block: pa.Table, answers: pa.Table) -> pa.Table:
         grams = _grams(block, size)

@@ -3,17 +3,19 @@
 1. Every gram is a seed, and grams are so short that no passage has enough edits to break them all.
    Each occurrence of a seed is joined to the seed's first one, so a passage in a million documents
    gives a million matches, not their square.
-2. A document's matches with one source are chained, and each chain is aligned word by word, on
-   excerpts that grow for as long as the texts go on alike.
-3. A repeat can escape that only if all its seeds came first in yet other places. Stretches of such
-   seeds are therefore compared again: by every run of `min_words` words in them, and by pairs of
-   nearby seeds, whose matches are chained and aligned like the others.
+2. A document's matches with one source, unless they are so few as to be chance, are chained. Each
+   chain is aligned word by word, on excerpts that grow for as long as the texts go on alike.
+3. A repeat can escape that if its seeds came first in yet other places. Stretches of such seeds are
+   therefore compared again: by every run of `min_words` words in them, and by pairs of nearby
+   seeds, whose matches are chained and aligned like the others.
+4. Where a first holder gives no passage, it may merely quote a part of one. Its later holders are
+   then matched with each other, by the pairs of words around what they share with it.
 """
 
-from bisect import bisect_left
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property, partial
 from itertools import pairwise
 
 import numpy as np
@@ -22,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from papertrends.llm import shared_runs
 from papertrends.llm.arrays import bind
 from papertrends.llm.batches import (
     Group,
@@ -31,17 +34,21 @@ from papertrends.llm.batches import (
     releasing_shuffles,
     sliced_udf,
 )
-from papertrends.llm.chaining import MAX_GAP_WORDS, Match, align
+from papertrends.llm.chaining import Match, align
 from papertrends.llm.corpus import attach, digest_of, unused_name, whole_text
 from papertrends.llm.seeding import CODE, repeated_grams
+from papertrends.llm.shared_runs import PAIR, SOURCE, TEXT, Name
 from papertrends.llm.spans import matches, replaced
-from papertrends.llm.words import GOLDEN_RATIO, scrambled, word_hashes
+from papertrends.llm.words import word_hashes
 from papertrends.operators.skew import SaltedJoin, salted_join, with_copies_apart
+from papertrends.operators.unions import stacked
 from papertrends.workspace import Staging, save_result
 
-# Texts are told apart by id and checksum, so that a repeated id can't mix up two of them.
-_TEXT = ("doc_id", "checksum")
-_SOURCE = ("source_id", "source_checksum")
+# Seeds are joined in several turns, so that only a part of them is on disk twice at any time.
+SEED_TURNS = 3
+WORDS_PER_GROUP = 100_000
+
+_SEEDS = "doc_id long, checksum int, seed long, start int"
 _PASSAGES = (
     "doc_id long, checksum int, source_id long,"
     " start int, end int, source_start int, source_end int, edits int"
@@ -49,8 +56,9 @@ _PASSAGES = (
 _REQUESTS = (
     "ranges array<struct<doc_id: long, checksum: int, start: int, end: int>>, chain array<int>"
 )
+_FLANK = "struct<doc_id: long, checksum: int, source_id: long, start: int, codes: binary>"
+_FLANK_SEED_WORDS = 2
 _GROWTH = 8
-_PAIR = np.dtype([("seed", np.int64), ("start", np.int32)])
 
 
 @dataclass(frozen=True)
@@ -79,9 +87,19 @@ class Matching:
         lengths = range(self.min_words, self.min_words + self.words_per_edit)
         return min(length + 1 - size * (length // self.words_per_edit + 1) for length in lengths)
 
+    @cached_property
+    def least_shared(self) -> tuple[int, int]:
+        """How many words, and pairs of adjacent words, every passage shares with its source."""
+        return self.intact_grams(1), self.intact_grams(2)
+
+    @cached_property
+    def min_seeds(self) -> int:
+        """How many seeds call for an alignment: half of those that every passage keeps."""
+        return max(self.intact_grams(self.seed_words) // 2, 1)
+
 
 def _coded_texts(documents: DataFrame) -> DataFrame:
-    """Each text once, with the `codes` of its words."""
+    """Each text once, with the `codes` of its `words`."""
 
     def coded(texts: pa.Array) -> pa.Array:
         words = word_hashes(texts)
@@ -89,112 +107,41 @@ def _coded_texts(documents: DataFrame) -> DataFrame:
 
     names = F.col("doc_id").cast("long").alias("doc_id"), F.hash(whole_text()).alias("checksum")
     codes = sliced_udf(coded, "binary")(whole_text()).alias("codes")
-    return documents.where("doc_id IS NOT NULL").select(*names, codes).distinct()
+    texts = documents.where("doc_id IS NOT NULL").select(*names, codes).distinct()
+    return texts.withColumn("words", _word_count())
+
+
+def _word_count() -> Column:
+    return (F.length("codes") / CODE.itemsize).cast("int")
+
+
+def _codes(start: Column, count: Column) -> Column:
+    return F.substring("codes", start * CODE.itemsize + 1, count * CODE.itemsize)
+
+
+def _seeds(excerpts: DataFrame, size: int, *among: str) -> DataFrame:
+    """A seed for every `size` words of the excerpts, to be matched where `among` is equal."""
+    last = _word_count() - size
+    runs = excerpts.where(last >= 0).withColumn("shift", F.explode(F.sequence(F.lit(0), last)))
+    seed = F.xxhash64(_codes(F.col("shift"), F.lit(size)), *among)
+    return runs.select(*TEXT, F.expr("start + shift AS start"), seed.alias("seed"))
 
 
 def _anchors(seeds: DataFrame) -> DataFrame:
     """Each later occurrence of a seed, with the text and start of its first one."""
-    place = F.struct(*_TEXT, "start")
+    place = F.struct(*TEXT, "start")
     by_seed = SaltedJoin(seeds, ["seed"], with_copies_apart("doc_id", "start"))
     later = by_seed.with_least(seeds, "first", place).where(place != F.col("first"))
-    columns = *_TEXT, "start"
-    return later.select(*columns, "first.*").toDF(*columns, *_SOURCE, "source_start")
-
-
-def _matches_by_source(anchors: Group, length: int) -> dict[tuple[int, int], list[Match]]:
-    """One text's anchors of `length` words, merged where they touch on one diagonal."""
-    diagonals = np.array([*map(anchors.get, _SOURCE), anchors["source_start"] - anchors["start"]])
-    order = np.lexsort((anchors["start"], *diagonals))
-    diagonals, starts = diagonals[:, order], anchors["start"][order]
-    is_break = (diagonals[:, 1:] != diagonals[:, :-1]).any(axis=0) | (np.diff(starts) > length)
-    firsts, lasts = np.append(True, is_break), np.append(is_break, True)
-    found = defaultdict(list)
-    runs = zip(*diagonals[:, firsts].tolist(), starts[firsts].tolist(), starts[lasts].tolist())
-    for source_id, checksum, lead, start, last in runs:
-        found[source_id, checksum].append(Match(start, start + lead, last + length - start))
-    return found
-
-
-def _doubtful_ranges(found: Sequence[Match], matching: Matching) -> Iterator[tuple[int, int]]:
-    """Ranges holding each run of `min_words` whose seeds all match, but not within one match."""
-    stretches, reached = [], -1
-    for match in sorted(found):
-        if match.start > reached:
-            stretches.append([])
-        stretches[-1].append(match)
-        reached = max(reached, match.end)
-    for stretch in stretches:
-        start = stretch[0].start
-        for match in stretch:
-            if match.length >= matching.min_words:
-                if match.start > start:
-                    yield start, match.start + matching.min_words - 1
-                start = max(start, match.end - matching.min_words + 1)
-        end = max(match.end for match in stretch)
-        if end - start >= matching.min_words:
-            yield start, end
-
-
-def _paired_seeds(by_source: dict[tuple[int, int], list[Match]], matching: Matching) -> bytes:
-    """Packed seeds for the pairs of a text's nearby grams that came first in different places.
-
-    A gram is named by its place in its source, and those that tile the source are taken, so all its
-    holders take the same. A pair is hashed with its distance, which substitutions keep, and again
-    with the sources between the two, which insertions and deletions keep as well.
-    """
-    size, pieces, reached = matching.seed_words, [], 0
-    located = ((match, source) for source, found in by_source.items() for match in found)
-    for match, source in sorted(located, key=lambda one: (one[0].start, -one[0].length)):
-        if match.end > reached:
-            pieces.append((*match, *source))
-            reached = match.end
-    if len(pieces) < 2:
-        return b""
-    starts, source_starts, lengths, ids, checksums = np.array(pieces).T
-    skipped = -source_starts % size
-    offsets = np.append(0, np.cumsum((lengths - skipped) // size))
-    tiles = Ragged(np.empty(offsets[-1]), offsets)
-    places = (starts + skipped)[tiles.rows] + size * tiles.positions
-    order = np.argsort(places, kind="stable")
-    places, piece = places[order], tiles.rows[order]
-    sources = scrambled(scrambled(ids) + checksums.view(np.uint64))[piece]
-    leads = (source_starts - starts)[piece]
-    is_new = np.ones(len(places), bool)
-    is_new[1:] = (sources[1:] != sources[:-1]) | (abs(np.diff(leads)) > size)
-
-    firsts = np.append(np.flatnonzero(is_new), len(places))[np.cumsum(is_new)]
-    ends = np.searchsorted(places, places + matching.min_words, "right")
-    offsets = np.append(0, np.cumsum(np.maximum(ends - firsts, 0)))
-    partners = Ragged(np.empty(offsets[-1]), offsets)
-    one = partners.rows
-    other = firsts[one] + partners.positions
-    names = scrambled(sources + (places + leads).view(np.uint64))
-    trail = np.cumsum(sources * is_new)
-    both = names[one] * GOLDEN_RATIO + names[other]
-    between = (places[other] - places[one]).view(np.uint64), trail[other] - trail[one]
-    pairs = np.empty((2, len(one)), _PAIR)
-    pairs["seed"], pairs["start"] = (both + np.array(between)).view(np.int64), places[one]
-    return pairs.tobytes()
-
-
-def _neighbourhoods(found: list[Match]) -> list[list[Match]]:
-    """Matches with one source, parted at gaps in either text that no chain crosses."""
-
-    def parted(together: Sequence[Match], side: int) -> list[list[Match]]:
-        parts, reached = [], 0
-        for match in sorted(together, key=lambda match: match[side]):
-            if not parts or match[side] - reached > MAX_GAP_WORDS:
-                parts.append([])
-            parts[-1].append(match)
-            reached = max(reached, match[side] + match.length)
-        return parts
-
-    if len(found) == 1:
-        return [found]
-    return [part for in_text in parted(found, 0) for part in parted(in_text, 1)]
-
-
-def _request(text: tuple, source: tuple, found: Sequence[Match], margin: int) -> tuple:
+    columns = *TEXT, "start"
+    return later.select(*columns, "first.*").toDF(*columns, *SOURCE, "source_start")
+
+
+def _anchors_in_turns(seeds: DataFrame, staging: Staging) -> DataFrame:
+    turn = F.pmod("seed", F.lit(SEED_TURNS))
+    return stacked([staging.pin(_anchors(seeds.where(turn == at))) for at in range(SEED_TURNS)])
+
+
+def _request(text: Name, source: Name, found: Sequence[Match], margin: int) -> tuple:
     """The ranges of both texts around some matches, and the matches as a flat list."""
     ranges = []
     for side, name in enumerate((text, source)):
@@ -204,122 +151,162 @@ def _request(text: tuple, source: tuple, found: Sequence[Match], margin: int) ->
     return ranges, [number for match in found for number in match]
 
 
-def _requests(anchors: Group, matching: Matching) -> Iterator[tuple]:
-    """For one text, the matches to align with their two ranges, each doubt, and its paired seeds.
-
-    A seed shared with a source came first in that source or before it. Matches with fewer such
-    seeds around them than a passage has are mere chance.
-    """
-    text = tuple(int(anchors[name][0]) for name in _TEXT)
-    by_source = _matches_by_source(anchors, matching.seed_words)
-    order, needed = np.argsort(anchors["start"]), matching.intact_grams(matching.seed_words)
-    starts, holders = anchors["start"][order].tolist(), anchors["source_id"][order]
-    for source, found in by_source.items():
-        for near in _neighbourhoods(found) if source != text else ():
-            ranges, chain = _request(text, source, near, matching.min_words)
-            *_, start, end = ranges[0]
-            around = holders[bisect_left(starts, start) : bisect_left(starts, end)]
-            if np.count_nonzero(around <= source[0]) >= needed:
-                yield *text, ranges, chain, None
-    for bounds in _doubtful_ranges([m for found in by_source.values() for m in found], matching):
-        yield *text, [(*text, *bounds)], [], None
-    by_source.pop(text, None)
-    if pairs := _paired_seeds(by_source, matching):
-        yield *text, None, None, pairs
-
-
-def _paired_requests(paired: DataFrame, matching: Matching) -> DataFrame:
-    """The requests to align each text with the first holders of its `pairs`."""
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            packed = Ragged.of_bytes(batch["pairs"])
-            pairs = Ragged(packed.values.view(_PAIR), packed.offsets // _PAIR.itemsize)
-            names = {name: batch[name].take(pairs.rows) for name in _TEXT}
-            yield pa.record_batch(names | {name: pairs.values[name].copy() for name in _PAIR.names})
-
-    def requests(anchors: Group) -> Iterator[tuple]:
-        text = tuple(int(anchors[name][0]) for name in _TEXT)
-        for source, found in _matches_by_source(anchors, matching.seed_words).items():
-            for near in _neighbourhoods(found) if source != text else ():
-                yield _request(text, source, near, matching.min_words)
-
-    seeds = map_batches(paired, unpack, "doc_id long, checksum int, seed long, start int")
-    return per_group(_anchors(seeds), _TEXT, requests, _REQUESTS)
-
-
-def _excerpts(texts: DataFrame, requests: DataFrame, staging: Staging) -> DataFrame:
-    """The requested ranges with the `codes` of their words."""
-    requests = requests.withColumn("request", F.monotonically_increasing_id())
-    ranges = requests.select("*", F.posexplode("ranges").alias("side", "range"))
-    ranges = staging.pin(ranges.select("request", "chain", "side", "range.*"))
-    joined = salted_join(ranges, texts.hint("merge"), _TEXT, ["request"])
-    return joined.withColumn("codes", _codes(F.col("start"), F.col("end") - F.col("start")))
+def _unpacked_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        packed = Ragged.of_bytes(batch["pairs"])
+        pairs = Ragged(packed.values.view(PAIR), packed.offsets // PAIR.itemsize)
+        names = {name: batch[name].take(pairs.rows) for name in TEXT}
+        yield pa.record_batch(names | {name: pairs.values[name].copy() for name in PAIR.names})
 
 
-def _codes(start: Column, count: Column) -> Column:
-    return F.substring("codes", start * CODE.itemsize + 1, count * CODE.itemsize)
+def _flanks(found: Sequence[Match], reach: int) -> Iterator[tuple[int, int]]:
+    """The words between some matches and within `reach` of them, with one matched at each end."""
+    start = max(min(found).start - reach, 0)
+    for match in sorted(found):
+        if match.start > start:
+            yield start, match.start + 1
+        start = max(start, match.end - 1)
+    yield start, start + 1 + reach
+
+
+def _share_enough(words: list[int], source: list[int], matching: Matching) -> bool:
+    """Whether two excerpts have as many word pairs and words in common as every passage has."""
+    least_words, least_pairs = matching.least_shared
+    return (
+        sum(map(set(pairwise(source)).__contains__, pairwise(words))) >= least_pairs
+        and (Counter(words) & Counter(source)).total() >= least_words
+    )
 
 
 def _aligned_passages(excerpts: Group, matching: Matching) -> Iterator[tuple]:
-    """The passages of one request, or a wider request if the texts may go on alike beyond it."""
+    """The passages of one request, or a wider request if the texts may go on alike beyond it.
+
+    If it has no passage so far, the text's flanks are given too.
+    """
     sides = excerpts["side"].argmin(), excerpts["side"].argmax()
-    words, source = (np.frombuffer(excerpts["codes"][at], CODE).tolist() for at in sides)
-    if sum(map(set(pairwise(source)).__contains__, pairwise(words))) < matching.intact_grams(2):
-        return
+    codes = [np.frombuffer(excerpts["codes"][at], CODE) for at in sides]
+    words, source = (side.tolist() for side in codes)
     offset, source_offset = (int(excerpts["start"][at]) for at in sides)
-    text, origin = (tuple(int(excerpts[name][at]) for name in _TEXT) for at in sides)
+    text, origin = (tuple(int(excerpts[name][at]) for name in TEXT) for at in sides)
     near = [Match(*match) for match in excerpts["chain"][0].reshape(-1, 3).tolist()]
     shifted = [Match(a - offset, b - source_offset, length) for a, b, length in near]
-    passages, runs = align(shifted, words, source, matching.words_per_edit, matching.min_words)
-    room = matching.min_words // 2
+    passages, runs, room = [], [], matching.min_words // 2
+    if _share_enough(words, source, matching):
+        passages, runs = align(shifted, words, source, matching.words_per_edit, matching.min_words)
+    for start, end in () if passages else _flanks(shifted, room):
+        yield None, (*text, origin[0], offset + start, codes[0][start:end].tobytes()), None, None
     for side, (at, fetched) in enumerate(zip(sides, (len(words), len(source)))):
         start, end = excerpts["start"][at], excerpts["end"][at]
         nears_start = any(run[side] < room for run in runs)
         nears_end = any(run[side] + run.length > fetched - room for run in runs)
         if (nears_start and start > 0) or (nears_end and start + fetched == end):
             margin = int(excerpts["end"][sides[0]]) - max(match.end for match in near)
-            yield None, *_request(text, origin, near, _GROWTH * margin)
+            yield None, None, *_request(text, origin, near, _GROWTH * margin)
             return
     for found in passages:
         in_text = found.start + offset, found.end + offset
         in_source = found.source_start + source_offset, found.source_end + source_offset
-        yield (*text, origin[0], *in_text, *in_source, found.edits), None, None
-
-
-def _alignments(
-    texts: DataFrame, excerpts: DataFrame, matching: Matching, staging: Staging
-) -> Iterator[DataFrame]:
-    """The passages of each pass, until no alignment asks for more words."""
-    schema = f"passage {StructType.fromDDL(_PASSAGES).simpleString()}, {_REQUESTS}"
-    while True:
-        found = staging.pin(
-            per_group(excerpts, ["request"], lambda two: _aligned_passages(two, matching), schema)
-        )
-        yield found.where("ranges IS NULL").select("passage.*")
-        wider = found.where("ranges IS NOT NULL").select("ranges", "chain")
-        if wider.isEmpty():
-            return
-        wanted = staging.pin(wider.select(F.inline("ranges")).select(*_TEXT).distinct())
-        excerpts = _excerpts(texts.join(wanted, list(_TEXT), "left_semi"), wider, staging)
-
-
-def _exact_passages(doubtful: DataFrame, min_words: int) -> DataFrame:
-    def merged(anchors: Group) -> Iterator[tuple]:
-        text = [anchors[name][0] for name in _TEXT]
-        for (source_id, _), found in _matches_by_source(anchors, min_words).items():
-            for one in found:
-                yield *text, source_id, one.start, one.end, one.source_start, one.source_end, 0
-
-    last = (F.length("codes") / CODE.itemsize).cast("int") - min_words
-    runs = doubtful.where(last >= 0).withColumn("shift", F.explode(F.sequence(F.lit(0), last)))
-    seeds = runs.select(
-        *_TEXT,
-        (F.col("start") + F.col("shift")).alias("start"),
-        F.xxhash64(_codes(F.col("shift"), F.lit(min_words))).alias("seed"),
-    )
-    elsewhere = _anchors(seeds).where("doc_id != source_id OR checksum != source_checksum")
-    return per_group(elsewhere, _TEXT, merged, _PASSAGES)
+        yield (*text, origin[0], *in_text, *in_source, found.edits), None, None, None
+
+
+class _Search:
+    """The steps from seeds to passages, over stored `_coded_texts`."""
+
+    def __init__(self, texts: DataFrame, matching: Matching, staging: Staging):
+        self._texts, self._matching, self._staging = texts, matching, staging
+        self._groups = (texts.agg(F.sum("words")).first()[0] or 0) // WORDS_PER_GROUP + 1
+
+    def passages(self) -> Iterator[DataFrame]:
+        """The passages of each pass, until no alignment asks for more words."""
+        staging = self._staging
+        excerpts = staging.pin(self._excerpts(self._texts, self._first_requests()))
+        yield staging.pin(self._exact_passages(excerpts.where("size(chain) = 0")))
+        found = self._aligned(excerpts.where("size(chain) > 0"))
+        staging.release(excerpts)
+
+        retries = self._among_later_holders(found.select("flank.*"))
+        while True:
+            yield found.where("passage IS NOT NULL").select("passage.*")
+            wider = found.where("ranges IS NOT NULL").select("ranges", "chain")
+            requests, retries = stacked([wider, *retries]), []
+            if requests.isEmpty():
+                return
+            wanted = staging.pin(requests.select(F.inline("ranges")).select(*TEXT).distinct())
+            texts = self._texts.join(wanted, list(TEXT), "left_semi")
+            found = self._aligned(self._excerpts(texts, requests))
+
+    def _from_pieces(
+        self, anchors: DataFrame, size: int, rows: Callable[[Group], Iterable[tuple]], schema: str
+    ) -> DataFrame:
+        """The `rows` that follow from the merged anchors of each group of whole texts."""
+        dealt = anchors.withColumn("group", F.pmod(F.xxhash64(*TEXT), F.lit(self._groups)))
+        return per_group(dealt, ["group"], lambda own: rows(shared_runs.merged(own, size)), schema)
+
+    def _requests(self, seeds: DataFrame, size: int, min_seeds: int) -> DataFrame:
+        """The requests to align texts with the first holders of their seeds of `size` words."""
+        margin = self._matching.min_words
+
+        def requests(pieces: Group) -> Iterator[tuple]:
+            for near in shared_runs.neighbourhoods(pieces, size, min_seeds):
+                yield _request(*near, margin)
+
+        return self._from_pieces(_anchors(seeds), size, requests, _REQUESTS)
+
+    def _first_requests(self) -> DataFrame:
+        """Those of single and paired seeds, and one without a chain for each doubtful range."""
+        matching, size = self._matching, self._matching.seed_words
+
+        def requests_and_pairs(pieces: Group) -> Iterator[tuple]:
+            for near in shared_runs.neighbourhoods(pieces, size, matching.min_seeds):
+                yield *_request(*near, matching.min_words), None, None, None
+            for doubt in shared_runs.doubtful_ranges(pieces, matching.min_words):
+                yield [doubt], [], None, None, None
+            for text, pairs in shared_runs.paired_seeds(pieces, size, matching.min_words):
+                yield None, None, *text, pairs
+
+        with Staging(self._texts.sparkSession) as joining:
+            with Staging(self._texts.sparkSession) as seeding:
+                anchors = _anchors_in_turns(repeated_grams(self._texts, size, seeding), joining)
+            schema = f"{_REQUESTS}, doc_id long, checksum int, pairs binary"
+            asked = self._from_pieces(anchors, size, requests_and_pairs, schema)
+            asked = self._staging.pin(asked)
+        paired = asked.where("pairs IS NOT NULL").select(*TEXT, "pairs")
+        paired = map_batches(paired, _unpacked_pairs, _SEEDS)
+        direct = asked.where("pairs IS NULL").select("ranges", "chain")
+        requests = self._staging.pin(direct.union(self._requests(paired, size, min_seeds=1)))
+        self._staging.release(asked)
+        return requests
+
+    def _among_later_holders(self, flanks: DataFrame) -> list[DataFrame]:
+        """The requests to align texts that were compared with the same source in vain."""
+        size, turn = _FLANK_SEED_WORDS, F.pmod(F.xxhash64("source_id"), F.lit(SEED_TURNS))
+        seeds = (_seeds(flanks.where(turn == at), size, "source_id") for at in range(SEED_TURNS))
+        requests = (self._requests(part, size, self._matching.min_seeds) for part in seeds)
+        return list(map(self._staging.pin, requests))
+
+    def _excerpts(self, texts: DataFrame, requests: DataFrame) -> DataFrame:
+        """The requested ranges with the `codes` of their words."""
+        requests = requests.withColumn("request", F.monotonically_increasing_id())
+        ranges = requests.select("*", F.posexplode("ranges").alias("side", "range"))
+        ranges = self._staging.pin(ranges.select("request", "chain", "side", "range.*"))
+        joined = salted_join(ranges, texts.drop("words").hint("merge"), TEXT, ["request"])
+        return joined.withColumn("codes", _codes(F.col("start"), F.col("end") - F.col("start")))
+
+    def _aligned(self, excerpts: DataFrame) -> DataFrame:
+        passage = StructType.fromDDL(_PASSAGES).simpleString()
+        schema = f"passage {passage}, flank {_FLANK}, {_REQUESTS}"
+        align_both = partial(_aligned_passages, matching=self._matching)
+        return self._staging.pin(per_group(excerpts, ["request"], align_both, schema))
+
+    def _exact_passages(self, doubtful: DataFrame) -> DataFrame:
+        size = self._matching.min_words
+
+        def passages(pieces: Group) -> Iterator[tuple]:
+            for text, (source_id, _), found in shared_runs.neighbourhoods(pieces, size, 1):
+                for one in found:
+                    yield *text, source_id, one.start, one.end, one.source_start, one.source_end, 0
+
+        return self._from_pieces(_anchors(_seeds(doubtful, size)), size, passages, _PASSAGES)
 
 
 def _cover(found: Group) -> Iterator[tuple]:
@@ -336,19 +323,9 @@ def _cover(found: Group) -> Iterator[tuple]:
 
 def _passages(documents: DataFrame, matching: Matching) -> DataFrame:
     with releasing_shuffles(documents.sparkSession), Staging(documents.sparkSession) as staging:
-        texts = staging.pin(_coded_texts(documents))
-        with Staging(documents.sparkSession) as seeding:
-            anchors = _anchors(repeated_grams(texts, matching.seed_words, seeding))
-            schema = f"doc_id long, checksum int, {_REQUESTS}, pairs binary"
-            asked = per_group(anchors, _TEXT, lambda own: _requests(own, matching), schema)
-            asked = staging.pin(asked)
-        paired = asked.where("pairs IS NOT NULL").select(*_TEXT, "pairs")
-        requests = asked.select("ranges", "chain").union(_paired_requests(paired, matching))
-        excerpts = staging.pin(_excerpts(texts, requests, staging))
-        found = _exact_passages(excerpts.where("size(chain) = 0"), matching.min_words)
-        for aligned in _alignments(texts, excerpts.where("size(chain) > 0"), matching, staging):
-            found = found.union(aligned)
-        return save_result(per_group(found, _TEXT, _cover, _PASSAGES), "passages")
+        search = _Search(staging.pin(_coded_texts(documents)), matching, staging)
+        found = stacked(search.passages())
+        return save_result(per_group(found, TEXT, _cover, _PASSAGES), "passages")
 
 
 def repeated_passages(documents: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -356,13 +333,14 @@ def repeated_passages(documents: DataFrame, matching: Matching = Matching()) ->
 
     `start`, `end`, `source_start` and `source_end` count words from 0 and exclude the end, and
     `edits` counts the words that differ. Every exact repeat of `min_words` words is covered, and
-    an edited one if its source is the first to hold one of its seeds or pairs of seeds. Of
-    overlapping passages, only as many are listed as cover their words; among equal ones fewer edits
-    win, and then the lesser source.
+    an edited one if its source is the first to hold `min_seeds` of its seeds, a pair of them, or
+    the words around a part that came earlier. Of overlapping passages, only as many are listed as
+    cover their words; among equal ones fewer edits win, and then the lesser source.
 
     Words lie between ASCII white space and are compared with A-Z in lower case. Null and empty
     texts and rows without an id take no part. Texts of any length are read whole. A repeated row
     is one document, and what a document repeats of itself isn't listed. Other columns are ignored.
+    See also `releasing_shuffles`.
     """
     return _passages(documents, matching).drop("checksum")
 

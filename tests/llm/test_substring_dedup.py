@@ -137,6 +137,34 @@ def test_an_edited_repeat_is_found_though_its_parts_came_earlier(spark):
     assert found_in(spark, texts) == expected
 
 
+def test_a_repeat_is_found_though_all_its_seeds_are_in_earlier_quotes(spark):
+    writer = Writer(8)
+    passage = writer.words(60)
+    copy = [writer.text(1) if at in range(30, 59, 4) else word for at, word in enumerate(passage)]
+    quotes = [[*passage[:30], *writer.words(20)] for _ in range(3)]
+    assert found_in(spark, [*quotes[:2], passage, quotes[2], copy]) == [(4, 2, 0, 60, 0, 60, 8)]
+
+
+def test_recall_among_common_words_and_earlier_partial_quotes(spark):
+    writer, texts, copies = Writer(9), [], []
+    vocabulary, odds = writer.words(2_000), [1 / rank**1.2 for rank in range(1, 2_001)]
+
+    def prose(count):
+        return writer.choices(vocabulary, odds, k=count)
+
+    while len(copies) < 300:
+        passage = prose(writer.randint(55, 100))
+        copy = list(passage)
+        for at in sorted(writer.sample(range(30, len(copy) - 1), len(copy) // 6), reverse=True):
+            copy[at : at + 1] = writer.choice([[], prose(1), prose(1), [*prose(1), copy[at]]])
+        if len(copy) >= 50 and 5 * levenshtein(copy, passage) <= len(copy):
+            quotes = [passage[at : at + writer.randint(25, 40)] for at in (0, writer.randrange(40))]
+            texts += [[*prose(30), *words, *prose(30)] for words in (*quotes, passage, copy)]
+            copies.append((len(texts) - 1, len(texts) - 2))
+    recall = len({row[:2] for row in found_in(spark, texts)} & set(copies)) / len(copies)
+    assert recall >= 0.95
+
+
 def test_edited_repeats_of_frequent_lines_are_found(spark):
     writer = Writer(6)
     lines = [writer.words(12) for _ in range(20)]
