@@ -2,7 +2,7 @@
 
 The features follow Wang and Manning, "Baselines and bigrams" (ACL 2012), and the solver Hsieh et
 al., "A dual coordinate descent method for large-scale linear SVM" (ICML 2008). Margins become
-probabilities by a sigmoid that is fitted on rows the machine hasn't seen.
+probabilities by a sigmoid that is fitted by cross-validation.
 """
 
 import string
@@ -32,8 +32,7 @@ _SHAPE_OF_BYTE = np.frombuffer(
     ),
     np.uint8,
 )
-_CALIBRATION_SHARE = 5
-_MIN_ROWS_TO_SPLIT = 50
+_CALIBRATION_FOLDS = 3
 
 
 @dataclass(frozen=True)
@@ -143,13 +142,16 @@ def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 
 def _calibration(margins: np.ndarray, good: np.ndarray) -> np.ndarray:
-    """The slope and intercept from margins to log odds, with Platt's softened targets."""
+    """The slope and intercept from margins to log odds, with Platt's softened targets.
+
+    A standard normal prior around slope 1 and intercept 0 decides where the rows say little.
+    """
     targets = np.where(good, 1 - 1 / (good.sum() + 2), 1 / ((~good).sum() + 2))
     inputs = np.column_stack([margins, np.ones(len(margins))])
-    safe_step = np.linalg.pinv(inputs.T @ inputs / 4)
-    line = np.zeros(2)
+    safe_step = np.linalg.inv(inputs.T @ inputs / 4 + np.eye(2))
+    line = prior = np.array([1.0, 0.0])
     for _ in range(500):
-        line += safe_step @ (inputs.T @ (targets - _sigmoid(inputs @ line)))
+        line = line + safe_step @ (inputs.T @ (targets - _sigmoid(inputs @ line)) + prior - line)
     return line
 
 
@@ -159,18 +161,18 @@ def _blind_model(good: np.ndarray) -> QualityModel:
     return QualityModel(*np.zeros((2, FEATURES), np.float32), bias=float(np.log(odds)))
 
 
-def _fit(rows: list[np.ndarray], good: np.ndarray, training: Training) -> QualityModel:
-    """A fifth of the rows calibrate; a handful of rows has to serve for both steps."""
+def fit_calibrated(rows: list[np.ndarray], good: np.ndarray, training: Training) -> QualityModel:
+    """The machine of all rows, scaled by how machines of some folds judge the remaining one."""
     if good.all() or not good.any():
         return _blind_model(good)
-    numbers = np.argsort(good, kind="stable")
-    fitting = calibrating = numbers
-    if len(rows) >= _MIN_ROWS_TO_SPLIT:
-        calibrating = numbers[::_CALIBRATION_SHARE]
-        fitting = np.setdiff1d(numbers, calibrating)
-    machine = fit_machine([rows[at] for at in fitting], good[fitting], training)
-    margins = [machine.margins([matrix_rows(rows[at][None])])[0] for at in calibrating]
-    slope, intercept = _calibration(np.array(margins), good[calibrating]).tolist()
+    by_label, margins = np.argsort(good, kind="stable"), np.zeros(len(rows))
+    for fold in range(_CALIBRATION_FOLDS):
+        unseen = by_label[fold::_CALIBRATION_FOLDS]
+        seen = np.setdiff1d(by_label, unseen)
+        partial = fit_machine([rows[at] for at in seen], good[seen], training)
+        margins[unseen] = [partial.margins([matrix_rows(rows[at][None])])[0] for at in unseen]
+    slope, intercept = _calibration(margins, good).tolist()
+    machine = fit_machine(rows, good, training)
     return QualityModel(machine.ratios, machine.weights * slope, machine.bias * slope + intercept)
 
 
@@ -211,7 +213,7 @@ def train_quality_model(
                     rows.append(np.frombuffer(row, np.int32))
                     good.append(is_good)
                     room -= len(rows[-1])
-        model = _fit(rows, np.array(good, bool), training)
+        model = fit_calibrated(rows, np.array(good, bool), training)
         arrays = {"ratios": [model.ratios.tobytes()], "weights": [model.weights.tobytes()]}
         yield pa.record_batch({**arrays, "bias": [model.bias]})
 

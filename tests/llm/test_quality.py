@@ -68,6 +68,40 @@ def test_dual_descent_reaches_the_least_hinge_loss():
     assert objective(np.zeros(13)) < min(map(objective, draw.normal(0, 0.03, (40, 13))))
 
 
+def dense_margins(present, good, seen):
+    """All rows' margins under a machine of the seen ones, by projected gradient on its dual."""
+    shares = [(np.sum(good[seen] == label) + 1) / (len(seen) + 2) for label in (0, 1)]
+    rates = [present[seen][good[seen] == label].sum(0) / shares[label] + 1 for label in (0, 1)]
+    scaled = present * np.log(rates[1] / rates[0])
+    scaled /= np.maximum(np.linalg.norm(scaled, axis=1, keepdims=True), 1)
+    inputs = np.column_stack([scaled, np.ones(len(good))])
+    signed, duals = inputs[seen] * np.where(good[seen], 1, -1)[:, None], np.zeros(len(seen))
+    step = 1 / np.linalg.norm(signed, 2) ** 2
+    for _ in range(30_000):
+        duals = np.clip(duals + step * (1 - signed @ (duals @ signed)), 0, 1)
+    return inputs @ (duals @ signed)
+
+
+@pytest.mark.parametrize(("count", "bad"), [(9, 1), (49, 15), (51, 15), (60, 1)])
+def test_scores_equal_a_dense_version_at_every_size(count, bad):
+    good = np.arange(count) >= bad
+    present = np.random.default_rng(count).random((count, 12)) < 0.5
+    present[:, :3] = ~good[:, None]
+    held_out = np.zeros(count)
+    for fold in range(3):
+        seen = np.flatnonzero(np.arange(count) % 3 != fold)
+        held_out[fold::3] = dense_margins(present, good, seen)[fold::3]
+    slope, intercept = quality._calibration(held_out, good)
+    expected = slope * dense_margins(present, good, np.arange(count)) + intercept
+
+    rows = list(map(np.flatnonzero, present))
+    thorough = Training(smoothing=1, max_epochs=2_000, tolerance=1e-6)
+    model = quality.fit_calibrated(rows, good, thorough)
+    log_odds = np.array([model.margins([matrix_rows(row[None])])[0] for row in rows])
+    assert log_odds == pytest.approx(expected, abs=0.02)
+    assert log_odds[~good].max() < log_odds[good].min()
+
+
 def test_odd_documents_and_labels(spark):
     documents, labels = made_up_corpus(90)
     labels += [(1, 1), (2, 0), (4, None), (5, 7), (None, 1), (777, 0), (9001, 0), (9005, 1)]
