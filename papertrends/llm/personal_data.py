@@ -28,6 +28,7 @@ from papertrends.workspace import Staging, save_result
 
 TERM = r"[\p{L}\p{M}\p{N}]+"
 REMOVED = "[REMOVED]"
+TERMS_PER_TILE = 512
 
 
 @dataclass(frozen=True)
@@ -148,18 +149,40 @@ def _reveals(with_both: Column, total: int, policy: Policy) -> Column:
     return (information > 0) & (mutual_information >= information * policy.max_disclosure)
 
 
+def _held_terms(texts: DataFrame, mentions: DataFrame, terms: DataFrame) -> DataFrame:
+    """Each of the `terms` in each text with a mention, dealt into `tiles` of bounded size."""
+    held = texts.join(mentions, "digest", "left_semi").select("digest", _terms(F.col("text")))
+    held = held.toDF("digest", "terms").selectExpr(
+        "digest",
+        f"int(ceil(size(terms) / {TERMS_PER_TILE})) AS tiles",
+        "posexplode_outer(terms) AS (place, term)",
+    )
+    tiled = held.selectExpr("digest", "term", "tiles", "place % tiles AS tile")
+    return salted_join(tiled, terms, ["term"], ["digest"])
+
+
 def _meetings(
-    texts: DataFrame, mentions: DataFrame, terms: DataFrame, total: int, policy: Policy
+    held: DataFrame, mentions: DataFrame, total: int, policy: Policy, staging: Staging
 ) -> DataFrame:
     """Each `entity` of a text with each `term` anywhere in that text that could reveal it.
 
-    A term can't if it is in too few documents, or in too many even if all the entity's hold it.
+    A term can't if it is in too many documents even if all the entity's hold it. And as the two
+    must meet in several texts, an entity's longest text is only asked for the terms of its others.
+    A directory page thus isn't paired with itself.
     """
-    held = texts.join(mentions, "digest", "left_semi")
-    held = held.select("digest", F.explode(_terms(F.col("text"))).alias("term"))
-    terms = terms.where(F.col("with_term") >= policy.min_texts)
-    met = salted_join(held, terms, ["term"], ["digest"]).join(mentions, "digest")
-    return met.where(_reveals(F.col("with_entity"), total, policy))
+    sizes = held.groupBy("digest", "tiles").count()
+    sized = staging.pin(salted_join(mentions, sizes, ["digest"], ["entity"]))
+    by_entity = SaltedJoin(sized, ["entity"], ["digest"], sized.count())
+    marked = by_entity.with_least(sized, "longest", F.struct(-F.col("count"), "digest"))
+    is_spared = (F.col("longest.digest") == F.col("digest")) & F.lit(policy.min_texts > 1)
+
+    tiled = marked.where(~is_spared).withColumn("tile", F.expr("explode(sequence(0, tiles - 1))"))
+    columns = *mentions.columns, "term", "with_term"
+    met = tiled.join(held, ["digest", "tile"]).select(*columns)
+    met = staging.pin(met.where(_reveals(F.col("with_entity"), total, policy)))
+    pairs = met.select("entity", "term").distinct()
+    asked = salted_join(pairs, marked.where(is_spared), ["entity"], ["term"])
+    return met.union(staging.pin(asked.join(held, ["digest", "term"]).select(*columns)))
 
 
 def _disclosures(
@@ -209,7 +232,8 @@ def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     An identifier of `PATTERNS` is replaced by its kind. A term that reveals an identifier anywhere
     in the same text is replaced throughout that text: it is `generalised` to its stem if the stem
-    is common enough to be safe, and else `removed`. Spans may overlap.
+    is common enough to be safe, and else `removed`. Spans may overlap; of those that start
+    together, identifiers come in the order of `PATTERNS` and a term comes last.
 
     Texts without identifiers, null and empty ones too, have no spans and stay as they are. Texts
     of any length are read whole. Repeated rows get equal results; they weigh in the probabilities
@@ -225,7 +249,8 @@ def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
         terms = documents.select(F.explode(_terms(whole_text())).alias("term"))
         terms = staging.pin(terms.groupBy("term").agg(F.count("*").alias("with_term")))
         total = documents.count()
-        meetings = staging.pin(_meetings(texts, mentions, terms, total, policy))
+        held = _held_terms(texts, mentions, terms.where(F.col("with_term") >= policy.min_texts))
+        meetings = _meetings(staging.pin(held), mentions, total, policy, staging)
         disclosures = _disclosures(meetings, terms, total, policy, staging)
         revealing = staging.pin(
             salted_join(meetings, disclosures, ["entity", "term"], ["digest"])

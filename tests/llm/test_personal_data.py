@@ -1,9 +1,12 @@
 """All names, addresses and numbers here are made up for the tests."""
 
+import math
 import random
 import re
+from collections import Counter
 
 from papertrends.llm import personal_data, queries
+from papertrends.llm.personal_data import Policy
 from tests.llm.support import (
     DOCUMENT,
     ODD_DOCUMENTS,
@@ -13,7 +16,7 @@ from tests.llm.support import (
     span_report,
     write_corpus,
 )
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, rows_of
 
 
 def digits(value):
@@ -104,5 +107,54 @@ def test_a_term_reveals_an_entity_from_anywhere_in_the_text(spark):
     assert_same_rows([(row.doc_id, row.sanitised_text) for row in rows], expected + crowd)
 
 
+def revealing_by_hand(texts, policy):
+    """For texts of blank-separated words and addresses, the words that reveal an address."""
+    words = {text: set(text.split()) for text in texts}
+    held = Counter(word for text in texts for word in words[text])
+    for text, own in words.items():
+        found = set()
+        for entity, term in ((e, t) for e in own for t in own if "@" in e and "@" not in t):
+            both = [other for other in texts if {entity, term} <= words[other]]
+            information = math.log(len(texts) / held[entity])
+            mutual = information + math.log(len(both) / held[term])
+            if len(set(both)) >= policy.min_texts and mutual >= policy.max_disclosure * information:
+                found.add(term)
+        yield text, found
+
+
+def sanitised_words(spark, texts, policy):
+    sanitised = personal_data.sanitise(frame(spark, enumerate(texts), DOCUMENT), policy)
+    return {
+        text: {text[span.start : span.end] for span in spans if span.kind != "email"}
+        for text, spans in rows_of(sanitised, "text", "spans")
+    }
+
+
+def test_disclosure_equals_a_count_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(personal_data, "TERMS_PER_TILE", 4)
+    draw, policy = random.Random(1), Policy(max_disclosure=0.7)
+    people = [[f"u{n}@x.example", *(f"w{n + near}" for near in range(3))] for n in range(0, 120, 2)]
+    lines = (sum(draw.sample(people, draw.randint(1, 4)), []) for _ in range(90))
+    texts = [" ".join(word for word in line if draw.random() < 0.8) for line in lines]
+    expected = dict(revealing_by_hand(texts + texts[:9], policy))
+    assert sanitised_words(spark, texts + texts[:9], policy) == expected
+    assert 50 < sum(map(len, expected.values())) < 0.8 * sum(t.count("w") for t in texts)
+
+
+def test_a_long_directory_meets_each_name_once_and_a_tie_is_sanitised(spark, monkeypatch):
+    meetings, sizes = personal_data._meetings, []
+
+    def measured(*arguments):
+        met = meetings(*arguments)
+        sizes.append(met.count())
+        return met
+
+    monkeypatch.setattr(personal_data, "_meetings", measured)
+    lines = [f"name{number} u{number}@x.example" for number in range(20_000)]
+    found = sanitised_words(spark, [*lines, "\n".join(lines)], Policy(max_disclosure=1.0))
+    assert all(words == set(text.split()[::2]) for text, words in found.items())
+    assert sizes == [4 * len(lines)]
+
+
 def test_no_rows_give_no_rows(spark):
     assert personal_data.sanitise(frame(spark, [], DOCUMENT)).collect() == []
