@@ -1,7 +1,8 @@
 """Trains the model of `maxent` on a whole corpus, and scores documents with it.
 
-The weights, the most frequent tokens and one number for each group of rarer ones are broadcast. The
-rarer tokens' counts and paths stay in a distributed table, which training and scoring join.
+The weights, the most frequent tokens and one number for each group of rarer ones are broadcast, all
+of a size that the parameters bound. The rarer tokens' counts and paths stay in a distributed table,
+which training and scoring join.
 """
 
 import math
@@ -23,22 +24,28 @@ from papertrends.llm.batches import (
     matrix_rows,
     per_group,
     record,
+    releasing_shuffles,
     sliced_udf,
     slices,
-    unpacked,
 )
 from papertrends.llm.corpus import attach, text_digest, whole_text
 from papertrends.llm.maxent import CONTEXTS, FACTORS, Lexicon, coded_tokens
 from papertrends.operators.skew import salted_join, with_copies_apart
 from papertrends.workspace import Staging, save_result
 
-# Every task sends a whole table of sums, so tasks are kept large and their number bounded.
+# A task sends up to a whole table of sums, so tasks are kept large and their number bounded.
 TOKENS_PER_TASK = 3_500_000
 MAX_TASKS_PER_CORE = 8
 BLOCK_WEIGHTS = 1 << 16
 SUM_PARTS = 6
 GROUP_TOKENS = 64
+MAX_GROUPS = 1 << 16
 
+# How a step is shared among the `CONTEXTS`. Any shares that add up to one keep it from
+# overshooting, by Jensen's inequality. The word just before tells most, so it gets most.
+STEP_SHARES = (0.55, 0.15, 0.15, 0.15)
+
+_SLOPES = "block long, touched binary, sums binary"
 _RARE = "array<struct<token: long, contexts: binary>>"
 
 
@@ -113,7 +120,7 @@ def _rare_paths(counts: DataFrame, size: int) -> tuple[DataFrame, np.ndarray]:
         columns = (members[name][order].tolist() for name in ("token", "count", "group"))
         return zip(*columns, maxent.packed_paths(members["count"][order] + 1))
 
-    groups = size // GROUP_TOKENS + 1
+    groups = min(size // GROUP_TOKENS + 1, MAX_GROUPS)
     dealt = counts.withColumn("group", F.pmod("token", F.lit(groups)))
     rare = per_group(dealt, ["group"], paths, "token long, count long, group long, path binary")
     rare = save_result(rare, "rare-tokens")
@@ -156,8 +163,20 @@ def _add_rare(
     maxent.add_fork_slopes(sums, weights, *_rare_choices(batch, group_masses))
 
 
+def _packed(block: int, sums: np.ndarray) -> pa.RecordBatch:
+    """A `block`'s sums as one bit for each cell that was `touched`, and those cells' values."""
+    touched = sums != 0
+    packed = [np.packbits(touched).tobytes()], [np.complex64(sums[touched]).tobytes()]
+    return pa.record_batch([[block], *packed], names=["block", "touched", "sums"])
+
+
+def _unpacked(touched: bytes, sums: bytes) -> tuple[np.ndarray, np.ndarray]:
+    cells = np.flatnonzero(np.unpackbits(np.frombuffer(touched, np.uint8)).view(bool))
+    return cells, np.frombuffer(sums, np.complex64)
+
+
 def _summed_slopes(rows: DataFrame, add: Callable, shared: Broadcast) -> DataFrame:
-    """For each `block` of weights, the packed `sums` of their gradients and curvatures.
+    """For each `block` of weights, the packed sums of their gradients and curvatures.
 
     Every task sums over its rows, and a shuffle adds up each block.
     """
@@ -168,29 +187,28 @@ def _summed_slopes(rows: DataFrame, add: Callable, shared: Broadcast) -> DataFra
         for batch in batches:
             add(sums, weights, tables, batch)
         for block in range(0, sums.size, BLOCK_WEIGHTS):
-            packed = sums.ravel()[block : block + BLOCK_WEIGHTS].tobytes()
-            yield pa.record_batch({"block": [block], "sums": [packed]})
+            yield _packed(block, sums.ravel()[block : block + BLOCK_WEIGHTS])
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = 0.0
-        for batch in batches:
-            total += unpacked(batch["sums"].to_pylist(), np.float32).sum(axis=0, dtype=float)
-        yield pa.record_batch({"block": batch["block"][:1], "sums": [np.float32(total).tobytes()]})
+        total = np.zeros(BLOCK_WEIGHTS, complex)
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            cells, sums = _unpacked(row["touched"], row["sums"])
+            total[cells] += sums
+        yield _packed(row["block"], total)
 
-    schema = "block long, sums binary"
-    sums = map_batches(rows, accumulate, schema).repartition(SUM_PARTS, "block")
-    return sums.groupBy("block").applyInArrow(add_up, schema)
+    sums = map_batches(rows, accumulate, _SLOPES).repartition(SUM_PARTS, "block")
+    return sums.groupBy("block").applyInArrow(add_up, _SLOPES)
 
 
 def _take_step(weights: np.ndarray, precision: np.ndarray, slopes: DataFrame) -> None:
-    """Update both flat arrays in place, one block at a time, and release the step's shuffle."""
-    blocks = slopes.rdd
-    for block, sums in blocks.toLocalIterator():
-        at = slice(block, block + BLOCK_WEIGHTS)
-        gradient, curvature = np.frombuffer(sums, np.float32).reshape(-1, 2).T
-        weights[at] += gradient / (precision[at] + len(CONTEXTS) * curvature)
-        precision[at] += curvature
-    blocks.cleanShuffleDependencies(blocking=True)
+    """Update both arrays in place, from stored sums that are fetched a few blocks at a time."""
+    with releasing_shuffles(slopes.sparkSession), Staging(slopes.sparkSession) as staging:
+        for block, *packed in staging.pin(slopes).toLocalIterator():
+            cells, sums = _unpacked(*packed)
+            cells += block
+            shares = np.take(STEP_SHARES, cells // math.prod(weights.shape[-2:]), mode="wrap")
+            weights.ravel()[cells] += sums.real / (precision[cells] + sums.imag / shares)
+            precision[cells] += sums.imag
 
 
 def _fitted(
@@ -200,12 +218,12 @@ def _fitted(
     context = rows.sparkSession.sparkContext
     weights = np.zeros(shape, np.float32)
     precision = np.full(weights.size, training.prior, np.float32)
-    tasks = math.ceil(tokens / training.steps / TOKENS_PER_TASK)
-    tasks = min(tasks, MAX_TASKS_PER_CORE * context.defaultParallelism)
+    tasks, cores = math.ceil(tokens / training.steps / TOKENS_PER_TASK), context.defaultParallelism
+    tasks = min(tasks // cores, MAX_TASKS_PER_CORE) * cores or tasks
     for step in range(training.steps if tokens else 0):
         part = rows.where(F.col("step") == step).coalesce(tasks)
         shared = context.broadcast((weights, tables))
-        _take_step(weights.ravel(), precision, _summed_slopes(part, add, shared))
+        _take_step(weights, precision, _summed_slopes(part, add, shared))
         shared.destroy()
     return weights
 

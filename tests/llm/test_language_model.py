@@ -2,6 +2,7 @@ import math
 import random
 import zlib
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +10,7 @@ import pytest
 
 from papertrends.llm import language_model, maxent, queries
 from papertrends.llm.language_model import Training
+from papertrends.llm.words import scrambled
 from tests.llm.support import (
     DOCUMENT,
     ODD_DOCUMENTS,
@@ -74,6 +76,39 @@ def test_the_next_tokens_probabilities_sum_to_one(model, history):
     assert 10 ** gains[tokens.positions == len(history)] @ shares == pytest.approx(shares.sum())
 
 
+def log_probability_by_hand(model, text):
+    """One token at a time: a softmax over the classes, then a coin at every fork of its class."""
+    codes, hashes = maxent.coded_tokens(pa.array([text]))
+    tokens, masses = codes.with_values(hashes[codes.values]), model.lexicon.masses
+    bounds = maxent._class_bounds(np.append(0.0, np.cumsum(masses)), SMALL.classes).tolist()
+    class_tables, fork_tables = model.weights[0], model.weights[1].reshape(len(maxent.CONTEXTS), -1)
+
+    def summed(tables, features):
+        places = maxent._places(features, tables.shape[1])
+        return sum(table[place] for table, place in zip(tables, places))
+
+    total, (_, outputs) = 0.0, model.lexicon.look_up(tokens.values)
+    for history, word in zip(maxent.context_hashes(tokens).T, outputs):
+        logits = zip(pairwise(bounds), summed(class_tables, history))
+        odds = {(a, b): masses[a:b].sum() * math.exp(logit) for (a, b), logit in logits}
+        ((start, end),) = (ends for ends in odds if word in range(*ends))
+        total += math.log10(odds[start, end] / sum(odds.values()))
+        while end - start > 1:
+            cut = (start + end) // 2
+            logit = summed(fork_tables, history ^ scrambled(np.array([cut])).astype(np.uint32))
+            down, up = masses[start:cut].sum(), masses[cut:end].sum() * math.exp(logit)
+            total += math.log10((up if word >= cut else down) / (up + down))
+            start, end = (cut, end) if word >= cut else (start, cut)
+    return total
+
+
+def test_scores_equal_a_walk_down_the_tree_for_each_token(spark, model):
+    texts = ["", " ".join(in_sequence(3, 50)), " ".join(random.Random(2).choices(VOCABULARY, k=50))]
+    scored = language_model.score_documents(frame(spark, enumerate(texts), DOCUMENT), model)
+    expected = [log_probability_by_hand(model, text) for text in texts]
+    assert [row.score for row in sorted(scored.collect())] == pytest.approx(expected, rel=1e-4)
+
+
 def test_word_order_counts_and_rare_tokens_are_joined(spark, model, monkeypatch):
     act_as_if_large(monkeypatch)
     ordered = in_sequence(5, 50)
