@@ -55,7 +55,10 @@ class Mining:
 
 
 def _usable(embeddings: DataFrame, is_anchor: Column, scale: int) -> DataFrame:
-    """Each `vec_id` that takes part, with its `label`, whole-number `vector` and `is_anchor`."""
+    """Each `vec_id` that takes part, with its `label`, whole-number `vector` and `is_anchor`.
+
+    `any_label` is the same for all rows, and stands in for the label where that doesn't matter.
+    """
 
     def scaled(part: Column) -> Column:
         return part.cast("double") * scale
@@ -65,7 +68,7 @@ def _usable(embeddings: DataFrame, is_anchor: Column, scale: int) -> DataFrame:
     row = F.struct("label", vector.alias("vector"), is_anchor.alias("is_anchor"))
     complete = embeddings.where(F.isnotnull("vec_id") & F.isnotnull("label") & fits)
     by_id = complete.groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-    return by_id.agg(F.max(row).alias("row")).select("vec_id", "row.*")
+    return by_id.agg(F.max(row).alias("row")).selectExpr("vec_id", "row.*", "true AS any_label")
 
 
 def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
@@ -152,7 +155,7 @@ def _search(
 
     Blocks are cut by a hash of the id, so a label of any size is spread over as many as it needs.
     """
-    group = (F.col("label") if same_label else F.lit(True)).alias("group")
+    group = F.col("label" if same_label else "any_label").alias("group")
     shapes = rows.groupBy(group).agg(
         F.expr(f"int(ceil(count_if(is_anchor) / {ANCHORS_PER_BLOCK})) AS anchor_blocks"),
         F.expr(f"int(ceil(count(*) / {CANDIDATES_PER_BLOCK})) AS candidate_blocks"),
