@@ -14,12 +14,13 @@ from papertrends.plans import (
     report,
     schedule,
     space,
+    standings,
     weekly,
 )
 from papertrends.plans.paper_index import PAPER_INDEX, PaperIndex
 from papertrends.queries import catalogue
 from papertrends.session import build_session
-from papertrends.sources.inventory import disk_usage
+from papertrends.sources.inventory import disk_usage, traces
 from papertrends.sources.responses import read_responses, save_responses
 from papertrends.sources.store import PUBLICATION_TABLES, Store, Table
 from papertrends.sources.tables import InputTables
@@ -91,6 +92,16 @@ def delete(spark: SparkSession, options: Options) -> None:
     maintenance.delete_papers(store, requests)
 
 
+def find_traces(spark: SparkSession, options: Options) -> DataFrame:
+    """Show the folders that still hold rows of the papers listed in paper_removals."""
+    return traces(_existing_store(spark, options), InputTables(spark, options.input).removals)
+
+
+def leaders(spark: SparkSession, options: Options) -> DataFrame:
+    """Rank the authors and journals of the months that have changed; show those of all months."""
+    return standings.leaders(_existing_store(spark, options, standings.MONTHLY_LEADER))
+
+
 def merge(spark: SparkSession, options: Options) -> None:
     """Merge the records of each work into one paper, and keep the old keys in paper_alias."""
     merging.merge_duplicates(_existing_store(spark, options, merging.PAPER_ALIAS))
@@ -171,6 +182,8 @@ def _parser() -> argparse.ArgumentParser:
         "plan": (plan, ["--start", "--today", "--input", "--store", "--output"]),
         "backfill": (backfill, ["--input", "--store"]),
         "delete": (delete, ["--input", "--store", "--follow-merges"]),
+        "traces": (find_traces, ["--input", "--store", "--output"]),
+        "leaders": (leaders, ["--store", "--output"]),
         "merge": (merge, ["--store"]),
         "index": (index, ["--store"]),
         "compact": (compact, ["--store"]),

@@ -12,9 +12,10 @@ from papertrends.functions.missing import LEGACY_NULL, without_legacy_null
 from papertrends.operators.admission import admit, candidates
 from papertrends.operators.skew import Lookup, with_copies_apart
 from papertrends.plans.loading import rows_of
+from papertrends.plans.paper_index import PAPER_INDEX, PaperIndex
 from papertrends.schemas import ATOM_SOURCE, JSON_SOURCE, PAPER_KEY
 from papertrends.sources.store import Periods, Store
-from papertrends.workspace import Staging
+from papertrends.workspace import Staging, save_result
 
 PAPER_TABLES = ("paper", "author", "journal")
 
@@ -30,18 +31,46 @@ def _join_keys(rows: DataFrame, keys: Lookup, how: str) -> DataFrame:
     return keys.join(rows, with_copies_apart("name") if "name" in rows.columns else PAPER_KEY, how)
 
 
+def _index_of(store: Store) -> PaperIndex | None:
+    return PaperIndex(store) if PAPER_INDEX.name in store.tables else None
+
+
+def _rows_with_keys(store: Store, keys: Lookup, months: Periods | None) -> dict[str, DataFrame]:
+    return {name: _join_keys(store.read(name, months), keys, "left_semi") for name in PAPER_TABLES}
+
+
+def requested_rows(store: Store, requests: DataFrame) -> dict[str, DataFrame]:
+    """The paper, author and journal rows with a requested key: what `delete_papers` would take.
+
+    With an index in the store, only the months of those papers are read.
+    """
+    wanted = save_result(requests.select(PAPER_KEY).distinct(), "requested-keys")
+    with Staging(store.spark) as staging:
+        index = _index_of(store)
+        months = index.months_of(wanted, staging) if index else None
+    return _rows_with_keys(store, Lookup(wanted, PAPER_KEY), months)
+
+
 def delete_papers(store: Store, requests: DataFrame) -> None:
-    """Delete the paper, author and journal rows with a requested key. Keywords stay."""
+    """Delete the paper, author and journal rows with a requested key. Keywords stay.
+
+    With an index in the store, only the months of those papers are read, and only the parts of the
+    index that hold their keys and titles are rewritten.
+    """
     with Staging(store.spark) as staging:
-        keys = Lookup(staging.pin(requests.select(PAPER_KEY).distinct()), PAPER_KEY)
-        affected = store.periods_of(
-            {table: _join_keys(store.read(table), keys, "left_semi") for table in PAPER_TABLES}
-        )
+        wanted = staging.pin(requests.select(PAPER_KEY).distinct())
+        keys, index = Lookup(wanted, PAPER_KEY), _index_of(store)
+        found = _rows_with_keys(store, keys, index.months_of(wanted, staging) if index else None)
+        affected, progress = store.periods_of(found), {}
         remaining = {
             table: _join_keys(store.read(table, months), keys, "left_anti")
             for table, months in affected.items()
         }
-        store.commit(remaining, replaced=affected)
+        if index and "paper" in affected:
+            name = PAPER_INDEX.name
+            removals = index.removals(found["paper"], remaining["paper"], staging)
+            remaining[name], affected[name], progress[name] = removals
+        store.commit(remaining, affected, progress)
 
 
 def upsert_papers(store: Store, works: DataFrame) -> None:

@@ -3,8 +3,10 @@
 It is an ordinary table of the store with 128 bits of SHA-256 for each key and each title, dealt
 into parts by that hash. A delivery reads only the parts into which its own keys and titles fall.
 
-Loads add to the index in the commit of their papers. Jobs that delete, merge or retag papers need
-not know of it: the months that they changed are indexed again before its next use.
+Each entry also names its paper's month, so that a few keys lead to the partitions with their rows.
+
+Loads and deletions change the index in the commit of their papers. Jobs that merge or retag papers
+need not know of it: the months that they changed are indexed again before its next use.
 """
 
 import json
@@ -14,10 +16,10 @@ from typing import NamedTuple, Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from papertrends.functions.dates import is_one_of, month_start
+from papertrends.functions.dates import distinct_dates, is_one_of, month_start
 from papertrends.operators.skew import Lookup
 from papertrends.schemas import MONTH, PAPER_KEY
-from papertrends.sources.store import Store, Table
+from papertrends.sources.store import Periods, Store, Table
 from papertrends.workspace import Staging
 
 PAPER_INDEX = Table("paper_index", "digest binary, month_start date", "part", "part int")
@@ -53,6 +55,10 @@ def _dealt(entries: DataFrame, parts: int) -> DataFrame:
     return entries.withColumn("part", F.pmod(F.hash("digest"), F.lit(parts)))
 
 
+def _parts_of(entries: DataFrame) -> list[int]:
+    return [part for (part,) in entries.select("part").distinct().collect()]
+
+
 class PaperIndex:
     """The index of a store that has the table `PAPER_INDEX`, valid until the store's next change.
 
@@ -64,7 +70,7 @@ class PaperIndex:
         recorded = store.progress(PAPER_INDEX.name)
         self._size = _Size(*json.loads(recorded)) if recorded else _Size.fitting(0)
         outdated = store.changed_since("paper", PAPER_INDEX.name)
-        if outdated or self._size != _Size.fitting(self._size.papers):
+        if outdated or self._size.parts < _Size.fitting(self._size.papers).parts:
             self._size = _Size.fitting(store.read("paper").count())
             kept = store.read(PAPER_INDEX.name).where(~is_one_of(MONTH, outdated))
             fresh = _entries(store.read("paper", outdated), [MONTH]).select(PAPER_INDEX.columns)
@@ -80,14 +86,42 @@ class PaperIndex:
 
         For these claims, `admission` takes the result in place of the papers.
         """
-        wanted = staging.pin(_dealt(_entries(claims).distinct(), self._size.parts))
-        parts = [part for (part,) in wanted.select("part").distinct().collect()]
-        stored = self._store.read(PAPER_INDEX.name, parts).select("digest", MONTH)
-        found = Lookup(wanted, ["digest"]).join(stored, [MONTH])
-        return staging.pin(found.select(*PAPER_KEY, "title"))
+        return staging.pin(self._found(claims, staging).select(*PAPER_KEY, "title"))
+
+    def months_of(self, keys: DataFrame, staging: Staging) -> Periods:
+        """The months that can hold a paper, author or journal row with one of the keys.
+
+        Children lie in their paper's month, or in none if they came without it.
+        """
+        claims = keys.selectExpr(*PAPER_KEY, "string(NULL) AS title")
+        return {None, *distinct_dates(self._found(claims, staging), MONTH)}
 
     def additions(self, papers: DataFrame) -> tuple[DataFrame, str]:
         """The rows of the index and its progress, to be committed together with new papers."""
         entries = _entries(papers.withColumn(MONTH, month_start("published_date")), [MONTH])
         grown = self._size._replace(papers=self._size.papers + papers.count())
         return _dealt(entries, grown.parts), json.dumps(grown)
+
+    def removals(
+        self, deleted: DataFrame, remaining: DataFrame, staging: Staging
+    ) -> tuple[DataFrame, Periods, str]:
+        """The new rows of the parts that lose entries, those parts, and the index's progress.
+
+        `remaining` are the other papers of the deleted ones' months. A title that one of them
+        shares, as imported papers may, stays taken.
+        """
+        own = staging.pin(_entries(deleted, [MONTH]).distinct())
+        titles = Lookup(own.select("title").dropna().distinct(), ["title"])
+        shared = _entries(titles.join(remaining, PAPER_KEY, "left_semi"), [MONTH])
+        still_held = shared.select(PAPER_INDEX.columns).distinct()
+        freed = own.select(PAPER_INDEX.columns).subtract(still_held)
+        freed = staging.pin(_dealt(freed, self._size.parts))
+        parts = _parts_of(freed)
+        kept = self._store.read(PAPER_INDEX.name, parts).select(freed.columns).subtract(freed)
+        shrunk = self._size._replace(papers=self._size.papers - deleted.count())
+        return kept, parts, json.dumps(shrunk)
+
+    def _found(self, claims: DataFrame, staging: Staging) -> DataFrame:
+        wanted = staging.pin(_dealt(_entries(claims).distinct(), self._size.parts))
+        stored = self._store.read(PAPER_INDEX.name, _parts_of(wanted)).select("digest", MONTH)
+        return Lookup(wanted, ["digest"]).join(stored, [MONTH])

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from papertrends.operators import inspection
 from papertrends.operators.unions import stacked
-from papertrends.plans import keyword_upkeep, maintenance, merging, space
+from papertrends.plans import keyword_upkeep, maintenance, merging, space, standings
 from papertrends.plans.charts import Charts
 from papertrends.plans.maintenance import PAPER_TABLES
 from papertrends.plans.merging import PAPER_ALIAS
+from papertrends.plans.paper_index import PAPER_INDEX
 from papertrends.plans.report import register_views
 from papertrends.queries.copies import (
     IS_NEW,
@@ -20,6 +21,7 @@ from papertrends.queries.copies import (
 )
 from papertrends.schemas import PAPER_KEY
 from papertrends.sources.database import Database, embedded_database
+from papertrends.sources.inventory import traces
 from papertrends.sources.store import AUTHOR, JOURNAL, KEYWORD, PAPER, Store
 from papertrends.sources.tables import InputTables
 from papertrends.workspace import save_result
@@ -108,6 +110,44 @@ def reclaim_deleted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def preview_removals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Look the requested keys up in the index, and count the rows that deleting them would take."""
+    inputs = InputTables(spark, data_dir)
+    store = copy_of_store(inputs, *PAPER_TABLES, extra=[PAPER_INDEX])
+    return rows_per_key(maintenance.requested_rows(store, inputs.removals))
+
+
+def erasure_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the requested papers; per key, count its rows in the files before and afterwards."""
+    inputs = InputTables(spark, data_dir)
+    store = copy_of_store(inputs, *PAPER_TABLES)
+
+    def on_disk(moment: str) -> DataFrame:
+        found = traces(store, inputs.removals).groupBy(*PAPER_KEY)
+        return save_result(found.agg(F.sum("rows").alias(f"rows_{moment}")), "traces")
+
+    before = on_disk("before")
+    maintenance.delete_papers(store, inputs.removals)
+    store.clean_up()
+    return (
+        inputs.removals.groupBy(*PAPER_KEY)
+        .agg(F.count("*").alias("requests"))
+        .join(before, PAPER_KEY, "left")
+        .join(on_disk("after"), PAPER_KEY, "left")
+        .fillna(0)
+    )
+
+
+def leaderboards_after_removals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all monthly leaderboards, delete the requested papers, and rank their months again."""
+    inputs = InputTables(spark, data_dir)
+    store = copy_of_store(inputs, *PAPER_TABLES, extra=[standings.MONTHLY_LEADER])
+    standings.refresh(store)
+    maintenance.delete_papers(store, inputs.removals)
+    store.clean_up()
+    return standings.leaders(store)
+
+
 def _merged_copy(spark: SparkSession, data_dir: str) -> Store:
     store = copy_of_store(InputTables(spark, data_dir), *PAPER_TABLES, extra=[PAPER_ALIAS])
     merging.merge_duplicates(store)

@@ -115,6 +115,27 @@ WITH RECURSIVE {_MERGED_TABLES}, {monthly_leaders("merged")}
 SELECT kind, month_start, rank, name, issn, count FROM leaders
 """
 
+PREVIEW_REMOVALS = f"""
+WITH {ROWS_PER_KEY}
+SELECT * FROM rows_per_key SEMI JOIN paper_removals USING (api_name, api_id)
+"""
+
+ERASURE_RECEIPTS = f"""
+WITH {ROWS_PER_KEY}
+SELECT api_name, api_id, count(*) AS requests,
+       coalesce(max(paper_rows + author_rows + journal_rows), 0) AS rows_before,
+       0::BIGINT AS rows_after
+FROM paper_removals LEFT JOIN rows_per_key USING (api_name, api_id)
+GROUP BY api_name, api_id
+"""
+
+LEADERBOARDS_AFTER_REMOVALS = f"""
+WITH kept_papers AS (FROM stored_papers ANTI JOIN paper_removals USING (api_name, api_id)),
+kept_authors AS (FROM stored_authors), kept_journals AS (FROM stored_journals),
+{monthly_leaders("kept")}
+SELECT kind, month_start, rank, name, issn, count FROM leaders
+"""
+
 UPSERT_PAPER_METADATA = f"""
 WITH RECURSIVE {WORKS},
 latest AS (SELECT * FROM works QUALIFY seq = max(seq) OVER (PARTITION BY api_name, api_id)),

@@ -1,15 +1,19 @@
 """What a store really has on disk, whether its commit record still names it or not.
 
-Sizes come from the file system and row counts from the files' footers, so no column is read.
+Sizes come from the file system and row counts from the files' footers. Only the search for given
+papers reads any column, namely their keys.
 """
 
 from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 
+from papertrends.operators.skew import Lookup, with_copies_apart
 from papertrends.operators.unions import stacked
+from papertrends.schemas import PAPER_KEY
 from papertrends.sources.store import Store
 
 _PARTITION_OF_FILE = r"/(version=\d+/[^/]+)/[^/]+$"
+_KEY = ", ".join(f"{column} string" for column in PAPER_KEY)
 
 
 def _scan(store: Store, table: str, reader: DataFrameReader, *figures: str) -> DataFrame:
@@ -32,6 +36,28 @@ def data_files(store: Store) -> DataFrame:
     )
 
 
+def traces(store: Store, requests: DataFrame) -> DataFrame:
+    """Where requested keys still lie on disk: their `rows` per key, `table_name` and `folder`.
+
+    Every table with a paper's key is searched, in all its files. A folder that isn't `in_use` only
+    has to be removed; otherwise the paper has yet to be deleted. An empty result shows that the
+    erasure is complete. As with `disk_usage`, write the result before the store is cleaned up.
+    """
+    keyed = (name for name, table in store.tables.items() if set(PAPER_KEY) <= set(table.columns))
+    found = stacked(
+        _scan(store, name, store.spark.read.format("parquet").schema(_KEY), *PAPER_KEY).withColumn(
+            "folder", F.concat(F.lit(f"{store.folder(name)}/"), "partition")
+        )
+        for name in keyed
+    )
+    wanted = Lookup(requests.select(PAPER_KEY).distinct(), PAPER_KEY)
+    return (
+        wanted.join(found, with_copies_apart("folder"), "left_semi")
+        .groupBy(*PAPER_KEY, "table_name", "folder", "in_use")
+        .agg(F.count("*").alias("rows"))
+    )
+
+
 def disk_usage(store: Store) -> DataFrame:
     """Per table, the files, bytes and rows `_on_disk`, and how many of each are `_obsolete`.
 
