@@ -1,13 +1,14 @@
 """Trains the model of `maxent` on a whole corpus, and scores documents with it.
 
-The weights, the most frequent tokens and one number for each group of rarer ones are broadcast, all
-of a size that the parameters bound. The rarer tokens' counts and paths stay in a distributed table,
-which training and scoring join.
+Every task gets the weights, the most frequent tokens and one number for each group of rarer ones,
+all of a size that the parameters bound. The rarer tokens' counts and paths stay in a distributed
+table, which training and scoring join.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from papertrends.llm.batches import (
     BATCH_BYTES,
     Group,
     Ragged,
+    batch_udf,
     map_batches,
     matrix_rows,
     per_group,
@@ -30,14 +32,13 @@ from papertrends.llm.batches import (
 )
 from papertrends.llm.corpus import attach, text_digest, whole_text
 from papertrends.llm.maxent import CONTEXTS, FACTORS, Lexicon, coded_tokens
+from papertrends.llm.weight_tables import AddSlopes, WeightTable
 from papertrends.operators.skew import salted_join, with_copies_apart
 from papertrends.workspace import Staging, save_result
 
 # A task sends up to a whole table of sums, so tasks are kept large and their number bounded.
 TOKENS_PER_TASK = 3_500_000
 MAX_TASKS_PER_CORE = 8
-BLOCK_WEIGHTS = 1 << 16
-SUM_PARTS = 6
 GROUP_TOKENS = 64
 MAX_GROUPS = 1 << 16
 
@@ -45,7 +46,6 @@ MAX_GROUPS = 1 << 16
 # overshooting, by Jensen's inequality. The word just before tells most, so it gets most.
 STEP_SHARES = (0.55, 0.15, 0.15, 0.15)
 
-_SLOPES = "block long, touched binary, sums binary"
 _RARE = "array<struct<token: long, contexts: binary>>"
 
 
@@ -79,9 +79,19 @@ class LanguageModel:
     total: int
     distinct: int
     lexicon: Lexicon
-    weights: np.ndarray
+    table: WeightTable
     group_masses: np.ndarray
-    rare_weights: np.ndarray
+    rare_table: WeightTable
+
+    @cached_property
+    def weights(self) -> np.ndarray:
+        """The weights of the classes and the frequent tokens, fetched for use outside Spark."""
+        return self.table.to_numpy()
+
+    @cached_property
+    def rare_weights(self) -> np.ndarray:
+        """The weights of the rare tokens, fetched likewise."""
+        return self.rare_table.to_numpy()
 
 
 def _token_counts(texts: DataFrame) -> DataFrame:
@@ -149,8 +159,10 @@ def _rare_choices(batch: pa.RecordBatch, group_masses: np.ndarray) -> tuple[np.n
     return contexts.T.copy(), forks
 
 
-def _add_texts(sums: np.ndarray, weights: np.ndarray, lexicon: dict, batch: pa.RecordBatch) -> None:
-    known = Lexicon(**lexicon)
+def _add_texts(
+    lexicon: Broadcast, sums: np.ndarray, weights: np.ndarray, batch: pa.RecordBatch
+) -> None:
+    known = Lexicon(**lexicon.value)
     for codes, hashes in map(coded_tokens, slices(batch["text"])):
         tokens = codes.with_values(hashes[codes.values])
         outputs = known.look_up(hashes)[1][codes.values]
@@ -158,74 +170,28 @@ def _add_texts(sums: np.ndarray, weights: np.ndarray, lexicon: dict, batch: pa.R
 
 
 def _add_rare(
-    sums: np.ndarray, weights: np.ndarray, group_masses: np.ndarray, batch: pa.RecordBatch
+    group_masses: np.ndarray, sums: np.ndarray, weights: np.ndarray, batch: pa.RecordBatch
 ) -> None:
     maxent.add_fork_slopes(sums, weights, *_rare_choices(batch, group_masses))
 
 
-def _packed(block: int, sums: np.ndarray) -> pa.RecordBatch:
-    """A `block`'s sums as one bit for each cell that was `touched`, and those cells' values."""
-    touched = sums != 0
-    packed = [np.packbits(touched).tobytes()], [np.complex64(sums[touched]).tobytes()]
-    return pa.record_batch([[block], *packed], names=["block", "touched", "sums"])
-
-
-def _unpacked(touched: bytes, sums: bytes) -> tuple[np.ndarray, np.ndarray]:
-    cells = np.flatnonzero(np.unpackbits(np.frombuffer(touched, np.uint8)).view(bool))
-    return cells, np.frombuffer(sums, np.complex64)
-
-
-def _summed_slopes(rows: DataFrame, add: Callable, shared: Broadcast) -> DataFrame:
-    """For each `block` of weights, the packed sums of their gradients and curvatures.
-
-    Every task sums over its rows, and a shuffle adds up each block.
-    """
-
-    def accumulate(batches):
-        weights, tables = shared.value
-        sums = np.zeros(weights.shape, np.complex64)
-        for batch in batches:
-            add(sums, weights, tables, batch)
-        for block in range(0, sums.size, BLOCK_WEIGHTS):
-            yield _packed(block, sums.ravel()[block : block + BLOCK_WEIGHTS])
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(BLOCK_WEIGHTS, complex)
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            cells, sums = _unpacked(row["touched"], row["sums"])
-            total[cells] += sums
-        yield _packed(row["block"], total)
-
-    sums = map_batches(rows, accumulate, _SLOPES).repartition(SUM_PARTS, "block")
-    return sums.groupBy("block").applyInArrow(add_up, _SLOPES)
-
-
-def _take_step(weights: np.ndarray, precision: np.ndarray, slopes: DataFrame) -> None:
-    """Update both arrays in place, from stored sums that are fetched a few blocks at a time."""
-    with releasing_shuffles(slopes.sparkSession), Staging(slopes.sparkSession) as staging:
-        for block, *packed in staging.pin(slopes).toLocalIterator():
-            cells, sums = _unpacked(*packed)
-            cells += block
-            shares = np.take(STEP_SHARES, cells // math.prod(weights.shape[-2:]), mode="wrap")
-            weights.ravel()[cells] += sums.real / (precision[cells] + sums.imag / shares)
-            precision[cells] += sums.imag
-
-
 def _fitted(
-    rows: DataFrame, tokens: int, add: Callable, tables: object, shape: tuple, training: Training
-) -> np.ndarray:
+    rows: DataFrame, tokens: int, add: AddSlopes, shape: tuple, training: Training
+) -> WeightTable:
     """The weights after one update for each `step` of the rows, whose slopes `add` sums up."""
-    context = rows.sparkSession.sparkContext
-    weights = np.zeros(shape, np.float32)
-    precision = np.full(weights.size, training.prior, np.float32)
-    tasks, cores = math.ceil(tokens / training.steps / TOKENS_PER_TASK), context.defaultParallelism
+    spark = rows.sparkSession
+    table, cores = WeightTable.zeros(spark, shape), spark.sparkContext.defaultParallelism
+    tasks = math.ceil(tokens / training.steps / TOKENS_PER_TASK)
     tasks = min(tasks // cores, MAX_TASKS_PER_CORE) * cores or tasks
-    for step in range(training.steps if tokens else 0):
-        part = rows.where(F.col("step") == step).coalesce(tasks)
-        shared = context.broadcast((weights, tables))
-        _take_step(weights, precision, _summed_slopes(part, add, shared))
-        shared.destroy()
-    return weights
+    with releasing_shuffles(spark), Staging(spark) as staging:
+        for step in range(training.steps if tokens else 0):
+            is_last = step == training.steps - 1
+            store = partial(save_result, purpose="weights") if is_last else staging.pin
+            slopes = table.slopes(rows.where(F.col("step") == step).coalesce(tasks), add)
+            before, table = table, table.stepped(slopes, training.prior, STEP_SHARES, store)
+            if step:
+                staging.release(before.blocks)
+    return table
 
 
 def _rare_of(lexicon: Broadcast) -> Column:
@@ -253,25 +219,29 @@ def train_language_model(documents: DataFrame, training: Training = Training())
         frequent = counts.where(F.col("count") >= floor).toArrow()
         columns = (column.to_numpy() for column in frequent.columns)
         lexicon = Lexicon.build(*columns, total + distinct + 1)
-        weights = _fitted(dealt, total, _add_texts, vars(lexicon), (FACTORS, *shape), training)
+        shared = documents.sparkSession.sparkContext.broadcast(vars(lexicon))
+        table = _fitted(dealt, total, partial(_add_texts, shared), (FACTORS, *shape), training)
 
         rare, masses = _rare_paths(counts.where(F.col("count") < floor), distinct - len(frequent))
-        shared = documents.sparkSession.sparkContext.broadcast(vars(lexicon))
-        with Staging(documents.sparkSession) as joining:
+        with releasing_shuffles(documents.sparkSession), Staging(documents.sparkSession) as joining:
             found = joining.pin(dealt.select("step", F.inline(_rare_of(shared))))
             found = staging.pin(_with_paths(found, rare, masses).drop("token", "count"))
         shared.destroy()
         rare_total = total - int(lexicon.counts.sum())
-        rare_weights = _fitted(found, rare_total, _add_rare, masses, shape, training)
-    return LanguageModel(rare, total, distinct, lexicon, weights, masses, rare_weights)
+        rare_table = _fitted(found, rare_total, partial(_add_rare, masses), shape, training)
+    return LanguageModel(rare, total, distinct, lexicon, table, masses, rare_table)
 
 
 def _scored_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """All that the broadcast tables tell about each text, and its `rare` tokens."""
-    shared = documents.sparkSession.sparkContext.broadcast((vars(model.lexicon), model.weights))
+    shared = documents.sparkSession.sparkContext.broadcast(vars(model.lexicon))
+    load = model.table.loader()
+
+    def score_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known, weights = Lexicon(**shared.value), load()
+        return (score(texts, known, weights) for batch in batches for texts in slices(batch))
 
-    def score(texts: pa.Array) -> pa.Array:
-        known, weights = Lexicon(**shared.value[0]), shared.value[1]
+    def score(texts: pa.Array, known: Lexicon, weights: np.ndarray) -> pa.Array:
         codes, hashes = coded_tokens(texts)
         tokens = codes.with_values(hashes[codes.values])
         counts, outputs = known.look_up(hashes)
@@ -284,17 +254,17 @@ def _scored_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
         )
 
     fields = f"n_tokens long, log_counts double, gain double, rare {_RARE}"
-    scores = sliced_udf(score, fields)(whole_text())
+    scores = batch_udf(score_all, fields)(whole_text())
     scored = documents.select(text_digest(), scores.alias("scores"))
     return scored.select("digest", "scores.*", F.monotonically_increasing_id().alias("row"))
 
 
 def _rare_scores(texts: DataFrame, model: LanguageModel) -> DataFrame:
     """Per `row`, how many of its rare tokens are known, their log counts, and the gain of all."""
-    shared = texts.sparkSession.sparkContext.broadcast((model.rare_weights, model.group_masses))
+    load, group_masses = model.rare_table.loader(), model.group_masses
 
     def score(batches):
-        weights, group_masses = shared.value
+        weights = load()
         for batch in batches:
             gains = maxent.fork_gains(weights, *_rare_choices(batch, group_masses))
             yield batch.select(["row", "count"]).append_column("gain", pa.array(gains))
