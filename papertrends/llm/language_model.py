@@ -31,7 +31,7 @@ from papertrends.llm.batches import (
     slices,
 )
 from papertrends.llm.corpus import attach, text_digest, whole_text
-from papertrends.llm.maxent import CONTEXTS, FACTORS, Lexicon, coded_tokens
+from papertrends.llm.maxent import CONTEXTS, FACTORS, Lexicon, Tree, coded_tokens
 from papertrends.llm.weight_tables import AddSlopes, WeightTable
 from papertrends.operators.skew import salted_join, with_copies_apart
 from papertrends.workspace import Staging, save_result
@@ -54,7 +54,7 @@ class Training:
     """The model's size and how it is fitted.
 
     classes: the number of classes, and of weights in a row.
-    hash_bits: each kind of feature has 2 ** hash_bits rows of weights for each factor.
+    hash_bits: each kind of feature has 2 ** hash_bits rows of weights for each factor; 4 or more.
     frequent_tokens: how many tokens at most have their counts broadcast.
     steps: the corpus is dealt into so many parts, each giving one update; every text is used once.
     prior: the precision of the Gaussian prior on a weight, which acts like so many observations.
@@ -163,10 +163,11 @@ def _add_texts(
     lexicon: Broadcast, sums: np.ndarray, weights: np.ndarray, batch: pa.RecordBatch
 ) -> None:
     known = Lexicon(**lexicon.value)
+    tree = Tree(known.masses, weights.shape[-1])
     for codes, hashes in map(coded_tokens, slices(batch["text"])):
         tokens = codes.with_values(hashes[codes.values])
         outputs = known.look_up(hashes)[1][codes.values]
-        maxent.add_slopes(sums, weights, known.masses, tokens, outputs)
+        maxent.add_slopes(sums, weights, tree, tokens, outputs)
 
 
 def _add_rare(
@@ -239,13 +240,14 @@ def _scored_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     def score_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known, weights = Lexicon(**shared.value), load()
-        return (score(texts, known, weights) for batch in batches for texts in slices(batch))
+        tree = Tree(known.masses, weights.shape[-1])
+        return (score(texts, known, tree, weights) for batch in batches for texts in slices(batch))
 
-    def score(texts: pa.Array, known: Lexicon, weights: np.ndarray) -> pa.Array:
+    def score(texts: pa.Array, known: Lexicon, tree: Tree, weights: np.ndarray) -> pa.Array:
         codes, hashes = coded_tokens(texts)
         tokens = codes.with_values(hashes[codes.values])
         counts, outputs = known.look_up(hashes)
-        gains = maxent.context_gains(weights, known.masses, tokens, outputs[codes.values])
+        gains = maxent.context_gains(weights, tree, tokens, outputs[codes.values])
         return record(
             n_tokens=tokens.lengths,
             log_counts=tokens.sums(np.log10(counts + 1)[codes.values]),

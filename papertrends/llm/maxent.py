@@ -7,10 +7,10 @@ See Mikolov et al., "Strategies for training large scale neural network language
 
 The first factor is a softmax over hashed features of the history. The second is a hierarchical
 softmax: it halves the class until one token is left, with weights hashed on history and fork.
-Tokens too rare for the lexicon share a branch, and their forks below it come from a table.
+Tokens too rare for the lexicon share a class, and their forks below it come from a table.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -25,7 +25,11 @@ from papertrends.llm.words import coded_words, scrambled
 CONTEXTS = ((1,), (1, 2), (2,), (3,))
 FACTORS = 2
 END_OF_TEXT = 1
-BATCH_TOKENS = 1 << 14
+BATCH_TOKENS = 1 << 12
+
+# Waiting for memory is the main cost. So the forks of this many levels are hashed as one *branch*,
+# whose weights for a history lie side by side, in one line of the processor's cache.
+BRANCH_LEVELS = 4
 
 _MIXER = np.uint32(0x9E3779B1)
 
@@ -42,7 +46,7 @@ def coded_tokens(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
 class Lexicon:
     """The frequent tokens by ascending hash, with their counts and outputs, and each output's mass.
 
-    A token's output is its rank. One more output is the branch to all rare and unknown tokens.
+    A token's output is its rank. One more output leads to all rare and unknown tokens.
     """
 
     hashes: np.ndarray
@@ -70,27 +74,66 @@ class Lexicon:
 
 
 class Forks(NamedTuple):
-    """One two-way choice for each of some `tokens`; `shares` are the upper side's by unigrams."""
+    """One two-way choice for each of some `tokens`; `shares` are the upper side's by unigrams.
 
-    tokens: np.ndarray
-    names: np.ndarray
+    `salts` are the hashes of the forks' branches, and `seats` number the forks within them.
+    """
+
+    tokens: np.ndarray | slice
+    salts: np.ndarray
+    seats: np.ndarray
     shares: np.ndarray
     go_up: np.ndarray
 
 
-def halvings(
-    mass_before: np.ndarray, targets: np.ndarray, starts: np.ndarray | int, ends: np.ndarray | int
-) -> Iterator[Forks]:
-    """The forks from each range of outputs down to its target, named by where they cut."""
-    tokens = np.arange(len(targets))
-    starts, ends = (np.broadcast_to(bound, len(targets)) for bound in (starts, ends))
-    while len(left := np.flatnonzero(ends - starts > 1)):
-        if len(left) < len(tokens):
-            tokens, targets, starts, ends = tokens[left], targets[left], starts[left], ends[left]
-        cuts, top = (starts + ends) >> 1, mass_before[ends]
-        shares, go_up = (top - mass_before[cuts]) / (top - mass_before[starts]), targets >= cuts
-        yield Forks(tokens, cuts, shares, go_up)
-        starts, ends = starts + (cuts - starts) * go_up, cuts + (ends - cuts) * go_up
+def _salts(names: np.ndarray) -> np.ndarray:
+    return scrambled(names).astype(np.uint32)
+
+
+class Halvings:
+    """The forks that halve each range between two `bounds` down to single outputs.
+
+    A fork is named by the output before which it cuts. All that depends on the fork alone is worked
+    out here, so that a token's way down takes only a few look-ups at each level.
+    """
+
+    def __init__(self, mass_before: np.ndarray, bounds: np.ndarray):
+        size = len(mass_before)
+        starts, ends = bounds[:-1], bounds[1:]
+        self.depths = np.zeros(size, np.int8)
+        self._roots = np.repeat((starts + ends) >> 1, ends - starts)
+        self._salts, self._seats = np.zeros(size, np.uint32), np.zeros(size, np.uint8)
+        self._shares = np.zeros(size, np.float32)
+        self._next_cuts = np.zeros(2 * size, int)
+        depth = 0
+        while len(wide := np.flatnonzero(ends - starts > 1)):
+            starts, ends = starts[wide], ends[wide]
+            cuts, top = (starts + ends) >> 1, mass_before[ends]
+            if depth % BRANCH_LEVELS == 0:
+                salts, seats = _salts(cuts), np.ones(len(cuts), int)
+            else:
+                salts, seats = salts[wide // 2], 2 * seats[wide // 2] + wide % 2
+            self._salts[cuts], self._seats[cuts] = salts, seats
+            self._shares[cuts] = (top - mass_before[cuts]) / (top - mass_before[starts])
+            self._next_cuts[2 * cuts] = (starts + cuts) >> 1
+            self._next_cuts[2 * cuts + 1] = (cuts + ends) >> 1
+            starts, ends = (np.ravel(pair, order="F") for pair in ((starts, cuts), (cuts, ends)))
+            depth += 1
+            self.depths[starts] = depth
+
+    def deepest_first(self, targets: np.ndarray) -> np.ndarray:
+        """The order in which the tokens that are still on their way always come first."""
+        return np.argsort(-self.depths.take(targets), kind="stable")
+
+    def forks(self, targets: np.ndarray) -> Iterator[Forks]:
+        """Level by level, the forks on the ways to targets that are sorted `deepest_first`."""
+        cuts, arrived = self._roots.take(targets), np.bincount(self.depths.take(targets)).cumsum()
+        for left in len(targets) - arrived[:-1]:
+            cuts = cuts[:left]
+            go_up = targets[:left] >= cuts
+            known = (table.take(cuts) for table in (self._salts, self._seats, self._shares))
+            yield Forks(slice(left), *known, go_up)
+            cuts = self._next_cuts.take(cuts + cuts + go_up)
 
 
 def packed_paths(masses: np.ndarray) -> list[bytes]:
@@ -102,20 +145,24 @@ def packed_paths(masses: np.ndarray) -> list[bytes]:
 
 
 def _from_the_top(masses: np.ndarray, targets: np.ndarray) -> Iterator[Forks]:
-    return halvings(np.append(0.0, np.cumsum(masses)), targets, 0, len(masses))
+    halvings = Halvings(np.append(0.0, np.cumsum(masses)), np.array([0, len(masses)]))
+    order = halvings.deepest_first(targets)
+    return (forks._replace(tokens=order[forks.tokens]) for forks in halvings.forks(targets[order]))
 
 
 def rare_forks(group_masses: np.ndarray, groups: np.ndarray, paths: pa.Array) -> Iterator[Forks]:
-    """The forks from the branch of rare tokens to each one's group, and on along its path."""
+    """The forks from the class of rare tokens to each one's group, and on along its path."""
     yield from _from_the_top(group_masses, groups)
     packed = Ragged.of_bytes(paths)
     steps = Ragged(packed.values.view(np.float32), packed.offsets // 4)
     turns = np.ones(len(groups), int)
     for level in range(steps.lengths.max(initial=0)):
         tokens = np.flatnonzero(steps.lengths > level)
-        signed = steps.values[steps.offsets[tokens] + level].astype(float)
-        names = turns[tokens] * len(group_masses) + groups[tokens]
-        yield Forks(tokens, names, abs(signed), signed > 0)
+        signed = steps.values[steps.offsets[tokens] + level]
+        width = 1 << level % BRANCH_LEVELS
+        branches, across = np.divmod(turns[tokens], width)
+        salts = _salts(branches * len(group_masses) + groups[tokens])
+        yield Forks(tokens, salts, width + across, abs(signed), signed > 0)
         turns[tokens] = 2 * turns[tokens] + (signed > 0)
 
 
@@ -123,22 +170,34 @@ def context_hashes(tokens: Ragged) -> np.ndarray:
     """For each kind of context, 32 bits for the history of each token."""
     positions, hashes = tokens.positions, tokens.values.view(np.uint64)
     back = {far: np.roll(hashes, far) * (positions >= far) for far in set().union(*CONTEXTS)}
-    contexts = np.array([sum(back[far] * (2 * far + 1) for far in one) for one in CONTEXTS])
-    return (contexts >> 32).astype(np.uint32)
+    contexts = np.empty((len(CONTEXTS), len(hashes)), np.uint32)
+    for row, one in zip(contexts, CONTEXTS):
+        row[:] = sum(back[far] * (2 * far + 1) for far in one) >> 32
+    return contexts
 
 
 def _places(features: np.ndarray, size: int) -> np.ndarray:
-    places = np.multiply(features * _MIXER, size, dtype=np.int64)
-    places >>= 32
-    return places
+    """Scale mixed 32-bit features to a table's size. For a power of two, a shift does that."""
+    mixed = features * _MIXER
+    if size.bit_count() > 1:
+        return np.multiply(mixed, size, dtype=np.int64) >> 32
+    mixed >>= 33 - size.bit_length()
+    return mixed.astype(np.intp)
+
 
+def _summed_cells(tables: np.ndarray, places: Sequence[np.ndarray]) -> np.ndarray:
+    total = tables[0].take(places[0], axis=0)
+    for table, active in zip(tables[1:], places[1:]):
+        total += table.take(active, axis=0)
+    return total
 
-def _at_forks(tables: np.ndarray, contexts: np.ndarray, forks: Forks) -> tuple[np.ndarray, ...]:
+
+def _at_forks(tables: np.ndarray, contexts: np.ndarray, forks: Forks) -> tuple:
     """The active cells of each table, and the logit, the upper side's odds and all odds."""
     tables = tables.reshape(len(CONTEXTS), -1)
-    features = contexts.take(forks.tokens, axis=1) ^ scrambled(forks.names).astype(np.uint32)
-    cells = _places(features, tables.shape[1])
-    logits = sum(table.take(active) for table, active in zip(tables, cells))
+    size, seats = tables.shape[1], forks.seats.astype(np.intp)
+    cells = [_places(kind[forks.tokens] ^ forks.salts, size) ^ seats for kind in contexts]
+    logits = _summed_cells(tables, cells)
     odds = forks.shares * np.exp(logits)
     return cells, logits, odds, 1 - forks.shares + odds
 
@@ -158,7 +217,7 @@ def add_fork_slopes(
     """As `add_slopes`, for the tables of the forks alone."""
     for forks in levels:
         cells, _, odds, totals = _at_forks(tables, contexts, forks)
-        expected = (odds / totals).astype(np.float32)
+        expected = odds / totals
         error = forks.go_up - expected
         slopes = _slopes(error, (error**2 + expected * (1 - expected)) / 2)
         for table, active in zip(sums, cells):
@@ -175,9 +234,10 @@ def _slopes(gradients: np.ndarray, curvatures: np.ndarray) -> np.ndarray:
 class _Batch:
     """Some tokens' choices. `odds` are the classes' unigram probabilities times exp(logit)."""
 
+    tokens: np.ndarray
     contexts: np.ndarray
     active_rows: np.ndarray
-    targets: tuple[np.ndarray, np.ndarray]
+    targets: np.ndarray
     logits: np.ndarray
     odds: np.ndarray
     forks: Iterator[Forks]
@@ -186,7 +246,7 @@ class _Batch:
 def _class_bounds(mass_before: np.ndarray, classes: int) -> np.ndarray:
     """Give each class an equal part of the mass that the earlier ones leave.
 
-    The last class is the branch of the rare tokens.
+    The last class is that of the rare tokens.
     """
     bounds, frequent_mass = [0], mass_before[-2]
     for classes_left in range(classes - 1, 0, -1):
@@ -195,47 +255,58 @@ def _class_bounds(mass_before: np.ndarray, classes: int) -> np.ndarray:
     return np.array([*bounds, len(mass_before) - 1])
 
 
+class Tree:
+    """The classes of a lexicon's outputs, with their unigram probabilities and their forks."""
+
+    def __init__(self, masses: np.ndarray, classes: int):
+        mass_before = np.append(0.0, np.cumsum(masses))
+        bounds = _class_bounds(mass_before, classes)
+        self.priors = np.float32(np.diff(mass_before[bounds]) / mass_before[-1])
+        self.class_of = np.repeat(range(classes), np.diff(bounds))
+        self.halvings = Halvings(mass_before, bounds)
+
+
 def _batches(
-    class_tables: np.ndarray, masses: np.ndarray, tokens: Ragged, outputs: np.ndarray
+    class_tables: np.ndarray, tree: Tree, tokens: Ragged, outputs: np.ndarray
 ) -> Iterator[_Batch]:
     _, table_size, width = class_tables.shape
-    contexts, mass_before = context_hashes(tokens), np.append(0.0, np.cumsum(masses))
-    bounds = _class_bounds(mass_before, width)
-    priors = np.float32(np.diff(mass_before[bounds]) / mass_before[-1])
-    for start in range(0, len(outputs), BATCH_TOKENS):
-        batch = slice(start, start + BATCH_TOKENS)
-        classes = np.searchsorted(bounds, outputs[batch], "right") - 1
-        rows = _places(contexts[:, batch], table_size)
-        logits = sum(table.take(active, axis=0) for table, active in zip(class_tables, rows))
-        forks = halvings(mass_before, outputs[batch], bounds[classes], bounds[classes + 1])
-        targets = np.arange(len(classes)), classes
-        yield _Batch(contexts[:, batch], rows, targets, logits, np.exp(logits) * priors, forks)
+    contexts, halvings = context_hashes(tokens), tree.halvings
+    order = halvings.deepest_first(outputs)
+    for start in range(0, len(order), BATCH_TOKENS):
+        batch = order[start : start + BATCH_TOKENS]
+        histories, wanted = contexts.take(batch, axis=1), outputs.take(batch)
+        rows = _places(histories, table_size)
+        logits = _summed_cells(class_tables, rows)
+        odds = np.exp(logits)
+        odds *= tree.priors
+        targets = np.arange(len(batch)) * width + tree.class_of.take(wanted)
+        yield _Batch(batch, histories, rows, targets, logits, odds, halvings.forks(wanted))
 
 
 def context_gains(
-    weights: np.ndarray, masses: np.ndarray, tokens: Ragged, outputs: np.ndarray
+    weights: np.ndarray, tree: Tree, tokens: Ragged, outputs: np.ndarray
 ) -> np.ndarray:
     """For each token, the log10 of its output's probability in context over the unigram one.
 
     `weights` is indexed by factor, context, hashed feature and class. Forks use single cells.
     """
-    gains = [
-        (batch.logits[batch.targets] - np.log(np.einsum("ij->i", batch.odds))) / np.log(10)
-        + fork_gains(weights[1], batch.contexts, batch.forks)
-        for batch in _batches(weights[0], masses, tokens, outputs)
-    ]
-    return np.concatenate(gains)
+    gains = np.empty(len(outputs))
+    for batch in _batches(weights[0], tree, tokens, outputs):
+        of_class = batch.logits.take(batch.targets) - np.log(np.einsum("ij->i", batch.odds))
+        of_forks = fork_gains(weights[1], batch.contexts, batch.forks)
+        gains[batch.tokens] = of_class / np.log(10) + of_forks
+    return gains
 
 
 def add_slopes(
-    sums: np.ndarray, weights: np.ndarray, masses: np.ndarray, tokens: Ragged, outputs: np.ndarray
+    sums: np.ndarray, weights: np.ndarray, tree: Tree, tokens: Ragged, outputs: np.ndarray
 ) -> None:
     """Add each weight's gradient and curvature, as one complex number so that one write does."""
     width = weights.shape[-1]
-    for batch in _batches(weights[0], masses, tokens, outputs):
+    for batch in _batches(weights[0], tree, tokens, outputs):
         expected = batch.odds / np.einsum("ij->i", batch.odds)[:, None]
         slopes = _slopes(-expected, expected / 2)
-        slopes[batch.targets] += 1 + 0.5j
+        slopes.ravel()[batch.targets] += 1 + 0.5j
         for table, rows in zip(sums[0], batch.active_rows):
             cells = (rows * width)[:, None] + np.arange(width)
             np.add.at(table.ravel(), cells.ravel(), slopes.ravel())

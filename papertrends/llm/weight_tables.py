@@ -21,12 +21,20 @@ from papertrends.llm.batches import map_batches
 BLOCK_WEIGHTS = 1 << 16
 BLOCKS_PER_TASK = 24
 
+_LINE_BYTES = 128
 _FIELDS = ("block", "touched", "values", "curvatures")
 _BLOCK = "block long, touched binary, values binary, curvatures binary"
 
 AddSlopes = Callable[[np.ndarray, np.ndarray, pa.RecordBatch], None]
 
 
+def _aligned_zeros(shape: tuple[int, ...], dtype: type) -> np.ndarray:
+    """An array that starts with a line of the processor's cache, so that no row straddles one."""
+    size = math.prod(shape) * np.dtype(dtype).itemsize
+    room = np.zeros(size + _LINE_BYTES, np.uint8)
+    return room[-room.ctypes.data % _LINE_BYTES :][:size].view(dtype).reshape(shape)
+
+
 def _packed(block: int, values: np.ndarray, curvatures: np.ndarray) -> pa.RecordBatch:
     touched = (values != 0) | (curvatures != 0)
     parts = np.packbits(touched), np.float32(values[touched]), np.float32(curvatures[touched])
@@ -41,11 +49,11 @@ def _unpacked(row: dict, field: str) -> np.ndarray:
 
 
 def _assembled(rows: Iterable[dict], shape: tuple[int, ...]) -> np.ndarray:
-    weights = np.zeros(math.prod(shape), np.float32)
+    weights = _aligned_zeros(shape, np.float32)
     for row in rows:
-        cells = weights[row["block"] : row["block"] + BLOCK_WEIGHTS]
+        cells = weights.ravel()[row["block"] : row["block"] + BLOCK_WEIGHTS]
         cells[:] = _unpacked(row, "values")[: len(cells)]
-    return weights.reshape(shape)
+    return weights
 
 
 def _stored_rows(files: Sequence[str]) -> Iterator[dict]:
@@ -99,7 +107,7 @@ class WeightTable:
 
         def accumulate(batches):
             weights = load()
-            sums = np.zeros(weights.shape, np.complex64)
+            sums = _aligned_zeros(weights.shape, np.complex64)
             for batch in batches:
                 add(sums, weights, batch)
             for block in range(0, sums.size, BLOCK_WEIGHTS):

@@ -71,7 +71,8 @@ def test_the_next_tokens_probabilities_sum_to_one(model, history):
     codes, hashes = maxent.coded_tokens(texts)
     tokens = codes.with_values(hashes[codes.values])
     _, outputs = model.lexicon.look_up(tokens.values)
-    gains = maxent.context_gains(model.weights, model.lexicon.masses, tokens, outputs)
+    tree = maxent.Tree(model.lexicon.masses, model.weights.shape[-1])
+    gains = maxent.context_gains(model.weights, tree, tokens, outputs)
     shares = np.array([counts[follower] + 1 for follower in followers])
     assert 10 ** gains[tokens.positions == len(history)] @ shares == pytest.approx(shares.sum())
 
@@ -83,8 +84,8 @@ def log_probability_by_hand(model, text):
     bounds = maxent._class_bounds(np.append(0.0, np.cumsum(masses)), SMALL.classes).tolist()
     class_tables, fork_tables = model.weights[0], model.weights[1].reshape(len(maxent.CONTEXTS), -1)
 
-    def summed(tables, features):
-        places = maxent._places(features, tables.shape[1])
+    def summed(tables, features, seat=0):
+        places = maxent._places(features, tables.shape[1]) ^ seat
         return sum(table[place] for table, place in zip(tables, places))
 
     total, (_, outputs) = 0.0, model.lexicon.look_up(tokens.values)
@@ -93,9 +94,13 @@ def log_probability_by_hand(model, text):
         odds = {(a, b): masses[a:b].sum() * math.exp(logit) for (a, b), logit in logits}
         ((start, end),) = (ends for ends in odds if word in range(*ends))
         total += math.log10(odds[start, end] / sum(odds.values()))
+        seat = seats = 2**maxent.BRANCH_LEVELS
         while end - start > 1:
             cut = (start + end) // 2
-            logit = summed(fork_tables, history ^ scrambled(np.array([cut])).astype(np.uint32))
+            if seat >= seats:
+                salt, seat = scrambled(np.array([cut])).astype(np.uint32), 1
+            logit = summed(fork_tables, history ^ salt, seat)
+            seat = 2 * seat + int(word >= cut)
             down, up = masses[start:cut].sum(), masses[cut:end].sum() * math.exp(logit)
             total += math.log10((up if word >= cut else down) / (up + down))
             start, end = (cut, end) if word >= cut else (start, cut)
@@ -143,7 +148,8 @@ def test_context_chooses_the_word_among_equally_frequent_ones(spark):
     codes, hashes = maxent.coded_tokens(pa.array(probes))
     tokens = codes.with_values(hashes[codes.values])
     _, outputs = model.lexicon.look_up(tokens.values)
-    gains = maxent.context_gains(model.weights, model.lexicon.masses, tokens, outputs)
+    tree = maxent.Tree(model.lexicon.masses, model.weights.shape[-1])
+    gains = maxent.context_gains(model.weights, tree, tokens, outputs)
     right, *wrong = gains[tokens.positions == 1]
     assert right > max(wrong)
     assert 10**right / sum(10**gain for gain in wrong) > 0.02
