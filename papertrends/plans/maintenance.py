@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from papertrends.functions.identifiers import is_versioned
 from papertrends.functions.missing import LEGACY_NULL, without_legacy_null
-from papertrends.operators.admission import admit, candidates
+from papertrends.operators.admission import candidates
 from papertrends.operators.skew import Lookup, with_copies_apart
-from papertrends.plans.loading import rows_of
+from papertrends.plans.loading import add_papers, admit_to, rows_of
 from papertrends.plans.paper_index import PAPER_INDEX, PaperIndex
 from papertrends.schemas import ATOM_SOURCE, JSON_SOURCE, PAPER_KEY
 from papertrends.sources.store import Periods, Store
@@ -77,7 +77,8 @@ def upsert_papers(store: Store, works: DataFrame) -> None:
     """Merge each key's latest work into the store.
 
     A stored paper takes the work's DOI and publisher unless they are null. Other works are loaded
-    with their children, provided that their title is free.
+    with their children, provided that their title is free. With an index in the store, only the
+    months of the known papers are read.
     """
     last_fetches = (
         works.where("id IS NOT NULL").groupBy("api_name", "id").agg(F.max("seq").alias("seq"))
@@ -87,15 +88,17 @@ def upsert_papers(store: Store, works: DataFrame) -> None:
         news = latest.selectExpr(*PAPER_KEY, *(f"{c} AS new_{c}" for c in _REFRESHED_COLUMNS))
         merged = {column: F.coalesce(f"new_{column}", column) for column in _REFRESHED_COLUMNS}
         differs = F.array(*merged.values()) != F.array(*merged)
-        papers = store.read("paper")
+        index = _index_of(store)
+        papers = store.read("paper", index.months_of(latest, staging) if index else None)
         affected = store.periods_of({"paper": papers.join(news, PAPER_KEY).where(differs)})
 
-        rows = rows_of(admit(latest, papers, staging).accepted)
+        accepted = admit_to(store, latest, staging).accepted
+        rows = rows_of(accepted)
         rewritten = store.read("paper", affected.get("paper", ())).join(news, PAPER_KEY, "left")
         rows["paper"] = rows["paper"].unionByName(
             rewritten.withColumns(merged), allowMissingColumns=True
         )
-        store.commit(rows, replaced=affected)
+        add_papers(store, accepted, rows, replaced=affected)
 
 
 def mistagged_preprints(papers: DataFrame) -> DataFrame:

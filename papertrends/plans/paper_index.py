@@ -5,8 +5,9 @@ into parts by that hash. A delivery reads only the parts into which its own keys
 
 Each entry also names its paper's month, so that a few keys lead to the partitions with their rows.
 
-Loads and deletions change the index in the commit of their papers. Jobs that merge or retag papers
-need not know of it: the months that they changed are indexed again before its next use.
+Loads, upserts and deletions change the index in the commit of their papers. Jobs that merge or
+retag papers need not know of it: the months that they changed are indexed again before its next
+use.
 """
 
 import json

@@ -1,9 +1,11 @@
-"""Deleting by the index, finding what is left on disk, and leaderboards that follow changes."""
+"""Changing papers by the index, finding what is left on disk, and leaderboards that follow."""
 
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from papertrends.cli import main
 from papertrends.operators import skew
 from papertrends.operators.admission import candidates
 from papertrends.plans import loading, maintenance, standings
@@ -67,6 +69,38 @@ def test_an_indexed_deletion_touches_only_its_months_and_parts(
     assert store.version == version
 
 
+def test_an_indexed_upsert_reads_only_the_months_of_its_papers(spark, tmp_path, staging):
+    store = store_of(spark, tmp_path, PAPER_INDEX, **TABLES)
+    PaperIndex(store)
+    ruin_month(store, APRIL)
+    works = works_of(spark, ("1", "Other", None), ("5", "New", str(MAY)), ("6", "Title 7", None))
+    maintenance.upsert_papers(store, works.withColumn("doi", F.lit("10.1/x")))
+    papers = store.read("paper", [MARCH, MAY, None])
+    assert papers.count() == 5
+    refreshed = rows_of(papers.where("doi = '10.1/x'"), "api_id", "title")
+    assert_same_rows(refreshed, [("1", "Own"), ("5", "New")])
+
+    version = store.version
+    assert PaperIndex(store).months_of(requests_for(spark, "5", "6"), staging) == {MAY, None}
+    assert store.version == version
+
+
+def test_a_later_run_finds_the_traces_that_it_may_not_erase(
+    spark, store, awkward_dir, tmp_path, start_new_run, capsys
+):
+    start_new_run()
+    at_store, found = ["--store", store.location], str(tmp_path / "traces")
+    main(["delete", "--input", awkward_dir, *at_store])
+    main(["traces", "--input", awkward_dir, *at_store, "--output", found])
+    hidden, obsolete = spark.read.parquet(found).collect(), set(store.open().obsolete_folders())
+    assert hidden and not any(row.in_use for row in hidden)
+    # A version of which no month is left in use is listed as one folder.
+    listed = {r.folder if r.folder in obsolete else r.folder.rpartition("/")[0] for r in hidden}
+    assert listed == obsolete
+    main(["leaders", *at_store])
+    assert "author" in capsys.readouterr().out
+
+
 def test_traces_of_a_paper_last_until_its_files_are_gone(spark, tmp_path):
     store, requests = store_of(spark, tmp_path, **TABLES), requests_for(spark, "1", "1", None)
 
