@@ -6,6 +6,9 @@ and a `load` of one or more that says how much room it takes in a task.
 Near copies crowd the same buckets. Each of them is first compared with one pivot, and those close
 enough form its `group`, within which no pair needs comparing. All other pairs of a bucket meet in
 tiles of two blocks, so a crowded bucket is spread over many tasks and nothing is left out.
+
+A looser crowd fills dozens of large buckets with nearly the same members. It is tiled once, as a
+whole, and is then a `clique` in those buckets: like a group, a set whose pairs are all settled.
 """
 
 from collections.abc import Callable, Iterable
@@ -15,13 +18,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from papertrends.llm.batches import Group, per_group
+from papertrends.llm.crowds import Metric, crowd_labels, out_of_reach
 from papertrends.operators.graph import components
-from papertrends.operators.skew import Lookup, SaltedJoin
+from papertrends.operators.skew import Lookup, SaltedJoin, salted_join
 from papertrends.workspace import Staging
 
 CROWD = 32
 BLOCK_LOAD = 512
-TILE = ("bucket", "left", "right")
+TILE = ("bucket", "left", "right", "is_crowd")
+TILE_SCHEMA = "bucket long, left long, right long, is_crowd int"
+
+# No node has this number, so it can stand for the nodes of which no two link.
+ALOOF_GROUP = -1
+
+_NO_CLIQUE = 0
 
 
 def shared_values(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
@@ -38,39 +48,87 @@ class Tile:
     def __init__(self, members: Group):
         self.members = members
         self.key = tuple(int(members[name][0]) for name in TILE)
-        self.left, self.right = (np.flatnonzero(members["block"] == at) for at in self.key[1:])
+        self.left, self.right = (np.flatnonzero(members["block"] == at) for at in self.key[1:3])
 
     def open_pairs(self) -> np.ndarray:
-        """Which left and right members are in different groups, counting each pair once."""
-        groups = self.members["group"]
+        """Which left and right members share neither group nor clique, counting each pair once."""
+        groups, cliques = self.members["group"], self.members["clique"]
         differ = np.less if self.key[1] == self.key[2] else np.not_equal
-        return differ(groups[self.left, None], groups[self.right])
+        left, right = cliques[self.left, None], cliques[self.right]
+        is_settled = (left == right) & (left != _NO_CLIQUE)
+        return differ(groups[self.left, None], groups[self.right]) & ~is_settled
 
     def first_meetings(self) -> np.ndarray:
-        """Which left and right members share no bucket with a lesser key than this one."""
+        """Which left and right members are due to meet here.
+
+        In a crowd, those that share any bucket; in a bucket, those that share no lesser one.
+        """
+        bucket, _, _, is_crowd = self.key
         keys = np.stack(self.members["buckets"])
-        rows, columns = np.nonzero(keys < self.key[0])
+        rows, columns = np.nonzero((keys < bucket) | bool(is_crowd))
         places, codes, width = shared_values(keys[rows, columns])
         holds = np.zeros((len(keys), width), np.float32)
         holds[rows[places], codes] = 1
-        return holds[self.left] @ holds[self.right].T == 0
+        share_one = holds[self.left] @ holds[self.right].T > 0
+        return share_one if is_crowd else ~share_one
 
 
 def _with_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
-    grouped = members.join(groups, "node", "left")
-    return grouped.select("bucket", "node", "load", F.coalesce("group", "node").alias("group"))
+    """Add `group`, `radius` and `clique`. A node without a group is the pivot of its own."""
+    return members.join(groups, "node", "left").withColumns(
+        {
+            "group": F.coalesce("group", "node"),
+            "radius": F.coalesce("radius", F.lit(0.0)),
+            "clique": F.lit(_NO_CLIQUE).cast("long"),
+        }
+    )
+
+
+def _settled_sets() -> Column:
+    return F.array("group", F.nullif("clique", F.lit(_NO_CLIQUE)))
 
 
 def _layouts(members: DataFrame) -> DataFrame:
-    """Each bucket's largest group, its `core`, and how many blocks that and the rest fill."""
+    """Each bucket's largest group or clique, its `core`, and how many blocks that and the rest fill.
+
+    `cost` counts the blocks that its tiles receive.
+    """
+    whole_load = F.sum(F.when(F.col("kind") == 0, F.col("load")))
     return (
-        members.groupBy("bucket", "group")
+        members.select("bucket", "load", F.posexplode(_settled_sets()).alias("kind", "label"))
+        .where("label IS NOT NULL")
+        .groupBy("bucket", "kind", "label")
         .agg(F.sum("load").alias("load"))
         .groupBy("bucket")
         .agg(
-            F.max(F.struct("load", "group"))["group"].alias("core"),
+            F.max(F.struct("load", "kind", "label")).alias("core"),
             F.ceil(F.max("load") / BLOCK_LOAD).alias("core_blocks"),
-            F.ceil((F.sum("load") - F.max("load")) / BLOCK_LOAD).alias("rest_blocks"),
+            F.ceil((whole_load - F.max("load")) / BLOCK_LOAD).alias("rest_blocks"),
+        )
+        .withColumn("cost", F.expr("rest_blocks * (rest_blocks + 2 * core_blocks)"))
+    )
+
+
+def _tiles(members: DataFrame, by_bucket: SaltedJoin, contents: DataFrame) -> DataFrame:
+    """Each member with its `contents`, once for every tile that its block is in."""
+    in_core = _settled_sets()[F.col("core.kind")].eqNullSafe(F.col("core.label"))
+    draw = F.xxhash64("node", "bucket")
+    core_blocks, rest_blocks = F.col("core_blocks"), F.col("rest_blocks")
+    block = F.when(in_core, rest_blocks + F.pmod(draw, core_blocks))
+    partners = F.when(in_core, rest_blocks).otherwise(rest_blocks + core_blocks)
+    return (
+        by_bucket.join(members, _layouts(members).where("rest_blocks > 0"))
+        .join(contents, "node")
+        .withColumn("block", block.otherwise(F.pmod(draw, rest_blocks)))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .select(
+            "bucket",
+            F.least("block", "partner").alias("left"),
+            F.greatest("block", "partner").alias("right"),
+            "block",
+            "group",
+            "clique",
+            *contents.columns,
         )
     )
 
@@ -93,7 +151,7 @@ class Buckets:
         )
         self.members = staging.pin(Lookup(shared, ["bucket"]).join(memberships, ["node"]))
         (largest,) = shared.agg(F.max("size")).first()
-        self._largest, self._staging = largest or 0, staging
+        self._nodes, self._largest, self._staging = nodes, largest or 0, staging
         self._by_bucket = SaltedJoin(self.members, ["bucket"], ["node"], count=self._largest)
 
     def pivots(self) -> DataFrame:
@@ -118,55 +176,68 @@ class Buckets:
             .where("node != pivot")
         )
 
-    def loose_crowds(self, groups: DataFrame) -> DataFrame | None:
+    def loose_members(self, groups: DataFrame) -> DataFrame | None:
         """The members of the large buckets with several blocks outside their core, if any.
 
         Only in these does the number of tiles grow faster than that of the members.
         """
         if self._largest <= BLOCK_LOAD:
             return None
-        large = self.members.where(F.col("size") > BLOCK_LOAD)
-        loose = _layouts(_with_groups(large, groups)).where("rest_blocks > 1").select("bucket")
-        crowds = self._staging.pin(self._by_bucket.join(large, loose).select("bucket", "node"))
-        return None if crowds.isEmpty() else crowds
+        large = _with_groups(self.members.where(F.col("size") > BLOCK_LOAD), groups)
+        loose = self._staging.pin(_layouts(large).where("rest_blocks > 1").select("bucket"))
+        return None if loose.isEmpty() else self._staging.pin(self._by_bucket.join(large, loose))
 
     def excuse(self, memberships: DataFrame) -> None:
         """Take each `node` out of a `bucket` in which it is known to link with nothing."""
         staying = self.members.join(memberships, ["bucket", "node"], "left_anti")
         self.members = self._staging.pin(staying)
 
+    def crowds(self, loose: DataFrame | None, groups: DataFrame, metric: Metric) -> DataFrame | None:
+        """The crowds among `loose_members` that cost less as one bucket than in all of theirs.
+
+        A group joins a crowd as one unit. The members that the `metric` keeps apart are a clique.
+        """
+        if loose is None:
+            return None
+        staging = self._staging
+        unit = F.when(F.col("group") == ALOOF_GROUP, F.col("node")).otherwise(F.col("group"))
+        seats = loose.groupBy("bucket", "size", unit.alias("unit")).agg(F.sum("load").alias("load"))
+        labels = crowd_labels(staging.pin(seats), staging).withColumnRenamed("crowd", "bucket")
+        units = _with_groups(self._nodes.select("node", "load"), groups).withColumn("unit", unit)
+        members = staging.pin(salted_join(units, labels, ["unit"], ["node"]))
+        clique = F.when(F.col("apart"), F.col("bucket")).otherwise(F.col("clique"))
+        members = staging.pin(out_of_reach(members, metric, staging).withColumn("clique", clique))
+
+        in_buckets = loose.join(members.selectExpr("node", "bucket AS crowd"), "node")
+        in_buckets = _layouts(in_buckets.withColumn("bucket", F.struct("crowd", "bucket")))
+        spared = in_buckets.groupBy(F.col("bucket.crowd").alias("crowd")).agg(F.sum("cost"))
+        cheaper = _layouts(members).join(spared.toDF("bucket", "spared"), "bucket")
+        cheaper = cheaper.where("cost <= spared").select("bucket")
+        return staging.pin(salted_join(members, cheaper, ["bucket"], ["node"]))
+
     def compare(
         self,
         groups: DataFrame,
+        crowds: DataFrame | None,
         contents: DataFrame,
         function: Callable[[Tile], Iterable[tuple]],
         schema: str,
     ) -> DataFrame:
         """The rows that `function` yields for each tile, whose members carry their `contents`.
 
-        `groups` gives some nodes a `group`, whose pairs are settled. A bucket's largest group fills
-        blocks of its own, which are paired only with the blocks of the rest.
+        `groups` gives some nodes a `group`, whose pairs are settled, and their `radius` around its
+        pivot. The pairs within `crowds` meet in tiles of those. A bucket's largest group or clique
+        fills blocks of its own, which are paired only with the blocks of the rest.
         """
         members = _with_groups(self.members, groups)
-        layouts = _layouts(members).where("rest_blocks > 0")
-        in_core, draw = F.col("group") == F.col("core"), F.xxhash64("node", "bucket")
-        core_blocks, rest_blocks = F.col("core_blocks"), F.col("rest_blocks")
-        block = F.when(in_core, rest_blocks + F.pmod(draw, core_blocks))
-        partners = F.when(in_core, rest_blocks).otherwise(rest_blocks + core_blocks)
-        tiled = (
-            self._by_bucket.join(members, layouts)
-            .join(contents, "node")
-            .withColumn("block", block.otherwise(F.pmod(draw, rest_blocks)))
-            .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
-            .select(
-                "bucket",
-                F.least("block", "partner").alias("left"),
-                F.greatest("block", "partner").alias("right"),
-                "block",
-                "group",
-                *contents.columns,
-            )
-        )
+        if crowds is not None:
+            cliques = crowds.selectExpr("node", "bucket AS clique")
+            members = members.drop("clique").join(cliques, "node", "left")
+            members = members.fillna({"clique": _NO_CLIQUE})
+        tiled = _tiles(members, self._by_bucket, contents).withColumn("is_crowd", F.lit(0))
+        if crowds is not None:
+            whole = _tiles(crowds, SaltedJoin(crowds, ["bucket"], ["node"]), contents)
+            tiled = tiled.unionByName(whole.withColumn("is_crowd", F.lit(1)))
         return per_group(tiled, TILE, lambda tile: function(Tile(tile)), schema)
 
 

@@ -16,13 +16,14 @@ from papertrends.llm.batches import matrix_rows, sliced_udf
 from papertrends.llm.buckets import Buckets, Tile, least_linked
 from papertrends.llm.corpus import attach, digest_of
 from papertrends.llm.cross_polytope import CrossPolytope
+from papertrends.llm.crowds import Metric
 from papertrends.operators.graph import least_reachable
 from papertrends.operators.skew import SaltedJoin, salted_join
 from papertrends.workspace import Staging, save_result
 
 MIN_COSINE = 0.95
 
-_ROUNDING = 1e-9
+_ROUNDING = 1e-7
 
 
 def _rescaled(vectors: np.ndarray) -> np.ndarray:
@@ -56,19 +57,24 @@ def _distinct_vectors(embeddings: DataFrame, hashing: CrossPolytope) -> DataFram
     )
 
 
+def _angle(one: np.ndarray, other: np.ndarray) -> float:
+    a, b = _rescaled((one, other))
+    return math.acos(max(-1, min(a @ b / math.sqrt((a @ a) * (b @ b)), 1)))
+
+
 def _tight_groups(pivots: DataFrame, nodes: DataFrame, min_cosine: float) -> DataFrame:
     """The nodes within half the linking angle of their pivot. Any two of a group are linked."""
 
-    def cosines(ones: pa.Array, others: pa.Array) -> pa.Array:
+    def angles(ones: pa.Array, others: pa.Array) -> pa.Array:
         sides = (side.to_numpy(zero_copy_only=False) for side in (ones, others))
-        pairs = map(_rescaled, zip(*sides))
-        return pa.array([a @ b / math.sqrt((a @ a) * (b @ b)) for a, b in pairs], pa.float64())
+        return pa.array(map(_angle, *sides), pa.float64())
 
     centres = nodes.selectExpr("node AS pivot", "embedding AS centre")
     paired = salted_join(pivots, centres, ["pivot"], ["node"]).join(nodes, "node")
-    cosine = F.arrow_udf(cosines, "double")("embedding", "centre")
-    is_close = cosine >= math.cos(math.acos(min_cosine) / 2) + _ROUNDING
-    return paired.where(is_close).selectExpr("node", "pivot AS group")
+    # The optimizer would otherwise work out each angle twice, for the filter and for the result.
+    radius = F.arrow_udf(angles, "double").asNondeterministic()("embedding", "centre")
+    measured = paired.select("node", F.col("pivot").alias("group"), radius.alias("radius"))
+    return measured.where(F.col("radius") <= math.acos(min_cosine) / 2 - _ROUNDING)
 
 
 def _links_in_tile(tile: Tile, min_cosine: float) -> Iterator[tuple[int, int, int]]:
@@ -98,7 +104,7 @@ def _link_summaries(
     )
     inside = grouped.groupBy("group").agg((F.sum("copies") - 1).alias("inside"))
     outside = found.groupBy("node").agg(F.sum("links").alias("outside"))
-    edges = found.select("node", "root").union(groups).toDF("a", "b").distinct()
+    edges = found.select("node", "root").union(groups.drop("radius")).toDF("a", "b").distinct()
     labelled = least_linked(grouped, edges, F.col("first_id"), staging)
     by_group = SaltedJoin(grouped, ["group"], ["node"])
     return by_group.join(labelled.join(outside, "node", "left"), inside).selectExpr(
@@ -123,9 +129,12 @@ def link_embeddings(
         nodes = staging.pin(_distinct_vectors(embeddings, hashing))
         buckets = Buckets(nodes, staging)
         groups = staging.pin(_tight_groups(staging.pin(buckets.pivots()), nodes, min_cosine))
+        points = nodes.selectExpr("node", "embedding AS point")
+        angle = Metric(points, _angle, math.acos(min_cosine))
         found = staging.pin(
             buckets.compare(
                 groups,
+                buckets.crowds(buckets.loose_members(groups), groups, angle),
                 nodes.select("node", "buckets", "copies", "embedding"),
                 lambda tile: _links_in_tile(tile, min_cosine),
                 "node long, root long, links long",

@@ -22,8 +22,17 @@ from papertrends.llm.batches import (
     sliced_udf,
     unpacked,
 )
-from papertrends.llm.buckets import TILE, Buckets, Tile, least_linked, shared_values
+from papertrends.llm.buckets import (
+    ALOOF_GROUP,
+    TILE,
+    TILE_SCHEMA,
+    Buckets,
+    Tile,
+    least_linked,
+    shared_values,
+)
 from papertrends.llm.corpus import attach, digest_of, text_digest, unused_name, whole_text
+from papertrends.llm.crowds import Metric
 from papertrends.llm.overlap_bounds import exemptions
 from papertrends.llm.words import gram_hashes, word_hashes
 from papertrends.operators.graph import least_reachable
@@ -32,9 +41,6 @@ from papertrends.workspace import Staging, save_result
 
 SHINGLES_PER_LOAD = 2_048
 
-# No node has this number, so it can stand for the texts of which no two link.
-_ALOOF_GROUP = -1
-
 
 @dataclass(frozen=True)
 class Similarity:
@@ -88,31 +94,44 @@ def _full_sets(documents: DataFrame, wanted: DataFrame, similarity: Similarity)
     return texts.select("node", shingled(whole_text()).alias("shingles"))
 
 
-def _linked_to_pivots(pivots: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    def common_and_all(one: pa.Scalar, other: pa.Scalar) -> tuple[int, int]:
-        both = np.sort(np.frombuffer(one.as_py() + other.as_py(), np.uint64), kind="stable")
-        return np.count_nonzero(both[1:] == both[:-1]), len(both)
+def _common_and_all(one: bytes, other: bytes) -> tuple[int, int]:
+    both = np.sort(np.frombuffer(one + other, np.uint64), kind="stable")
+    return np.count_nonzero(both[1:] == both[:-1]), len(both)
+
+
+def _jaccard_distance(one: bytes, other: bytes) -> float:
+    common, summed = _common_and_all(one, other)
+    return 1 - common / (summed - common)
 
-    def are_linked(ones: pa.Array, others: pa.Array) -> pa.Array:
-        return pa.array(similarity.links(*np.array(list(map(common_and_all, ones, others))).T))
+
+def _linked_to_pivots(pivots: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    def distances_if_linked(ones: pa.Array, others: pa.Array) -> pa.Array:
+        common, summed = np.array([*map(_common_and_all, ones.to_pylist(), others.to_pylist())]).T
+        return pa.array(1 - common / (summed - common), mask=~similarity.links(common, summed))
 
     centres = sets.selectExpr("node AS pivot", "shingles AS centre")
     paired = salted_join(pivots, centres, ["pivot"], ["node"]).join(sets, "node")
-    is_linked = F.arrow_udf(are_linked, "boolean")("shingles", "centre")
-    return paired.where(is_linked).selectExpr("node", "pivot AS group")
+    # The optimizer would otherwise compare the sets twice, for the filter and for the result.
+    radius = F.arrow_udf(distances_if_linked, "double").asNondeterministic()("shingles", "centre")
+    return paired.select("node", F.col("pivot").alias("group"), radius.alias("radius")).dropna()
 
 
 def _thin_out_crowds(
     buckets: Buckets, groups: DataFrame, sets: DataFrame, min_percent: int, staging: Staging
-) -> DataFrame:
-    """Excuse the members of loose crowds that can't link, and add the aloof ones to the groups."""
-    crowds = buckets.loose_crowds(groups)
-    if crowds is None:
-        return groups
-    exempt = exemptions(crowds, sets, min_percent, staging)
+) -> tuple[DataFrame, DataFrame | None]:
+    """Excuse the members of loose buckets that can't link.
+
+    Returned are the groups, with one more for the aloof texts, and the crowds that remain.
+    """
+    loose = buckets.loose_members(groups)
+    if loose is None:
+        return groups, None
+    exempt = exemptions(loose.select("bucket", "node"), sets, min_percent, staging)
     buckets.excuse(exempt.excused)
-    ungrouped = exempt.aloof.join(groups, "node", "left_anti")
-    return staging.pin(groups.unionByName(ungrouped.withColumn("group", F.lit(_ALOOF_GROUP))))
+    aloof = exempt.aloof.join(groups, "node", "left_anti").withColumn("group", F.lit(ALOOF_GROUP))
+    settled = staging.pin(groups.unionByName(aloof, allowMissingColumns=True))
+    jaccard = Metric(sets.toDF("node", "point"), _jaccard_distance, 1 - min_percent / 100)
+    return settled, buckets.crowds(buckets.loose_members(settled), settled, jaccard)
 
 
 def _candidates_in_tile(tile: Tile, min_percent: int) -> Iterator[tuple]:
@@ -170,12 +189,13 @@ def _grouped_texts(documents: DataFrame, similarity: Similarity) -> DataFrame:
         wanted = nodes.select("digest", "node").join(buckets.members, "node", "left_semi")
         sets = staging.pin(_full_sets(documents, staging.pin(wanted), similarity))
         groups = staging.pin(_linked_to_pivots(staging.pin(buckets.pivots()), sets, similarity))
-        settled = _thin_out_crowds(buckets, groups, sets, similarity.min_percent, staging)
+        settled, crowds = _thin_out_crowds(buckets, groups, sets, similarity.min_percent, staging)
         candidates = buckets.compare(
             settled,
+            crowds,
             nodes.select("node", "buckets", "n_shingles", "registers"),
             lambda tile: _candidates_in_tile(tile, similarity.min_percent),
-            "bucket long, left long, right long, node long, group long, partners array<long>",
+            f"{TILE_SCHEMA}, node long, group long, partners array<long>",
         )
         links = per_group(
             candidates.join(sets, "node"),
@@ -184,7 +204,7 @@ def _grouped_texts(documents: DataFrame, similarity: Similarity) -> DataFrame:
             "a long, b long",
         )
         rank = F.struct(F.col("first_id").isNull().alias("unnamed"), "first_id", "digest")
-        texts = least_linked(nodes, links.union(groups), rank, staging).selectExpr(
+        texts = least_linked(nodes, links.union(groups.drop("radius")), rank, staging).selectExpr(
             "digest",
             "n_shingles",
             "least.first_id AS component_id",
