@@ -2,32 +2,30 @@
 
 Every task gets the weights, the most frequent tokens and one number for each group of rarer ones,
 all of a size that the parameters bound. The rarer tokens' counts and paths stay in a distributed
-table, which training and scoring join.
+table, which training and scoring join. The training texts are split into tokens once, and stored
+so that each step reads only its own part.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from papertrends.llm import maxent
 from papertrends.llm.batches import (
-    BATCH_BYTES,
-    Group,
     Ragged,
     batch_udf,
     map_batches,
     matrix_rows,
-    per_group,
     record,
     releasing_shuffles,
-    sliced_udf,
     slices,
 )
 from papertrends.llm.corpus import attach, text_digest, whole_text
@@ -41,6 +39,8 @@ TOKENS_PER_TASK = 3_500_000
 MAX_TASKS_PER_CORE = 8
 GROUP_TOKENS = 64
 MAX_GROUPS = 1 << 16
+BUNDLE_TOKENS = 1 << 15
+SLICES_PER_COUNT = 32
 
 # How a step is shared among the `CONTEXTS`. Any shares that add up to one keep it from
 # overshooting, by Jensen's inequality. The word just before tells most, so it gets most.
@@ -94,14 +94,43 @@ class LanguageModel:
         return self.rare_table.to_numpy()
 
 
-def _token_counts(texts: DataFrame) -> DataFrame:
-    def count(batches):
+def _coded_slices(documents: DataFrame, steps: int) -> DataFrame:
+    """One row for each slice of the texts of a `step`, with their `coded_tokens` packed."""
+
+    def code(batches):
         for batch in batches:
-            for codes, hashes in map(coded_tokens, slices(batch["text"], BATCH_BYTES)):
-                counts = np.bincount(codes.values, minlength=len(hashes))
-                yield pa.record_batch({"token": hashes[counts > 0], "count": counts[counts > 0]})
+            for step in range(steps):
+                texts = batch["text"].filter(batch["step"].to_numpy() == step)
+                for codes, hashes in map(coded_tokens, slices(texts)):
+                    narrow = codes.values.astype(np.min_scalar_type(len(hashes)))
+                    packed = ([part.tobytes()] for part in (hashes, narrow, np.int64(codes.offsets)))
+                    yield pa.record_batch([[step], *packed], ["step", "hashes", "codes", "offsets"])
+
+    step = F.pmod(F.xxhash64(whole_text()), F.lit(steps))
+    dealt = documents.select(whole_text().alias("text"), step.alias("step"))
+    return map_batches(dealt, code, "step long, hashes binary, codes binary, offsets binary")
+
 
-    counted = map_batches(texts, count, "token long, count long")
+def _unpacked_slices(batch: pa.RecordBatch) -> Iterator[tuple[Ragged, np.ndarray]]:
+    for row in batch.to_pylist():
+        hashes = np.frombuffer(row["hashes"], np.int64)
+        codes = np.frombuffer(row["codes"], np.min_scalar_type(len(hashes))).astype(np.intp)
+        yield Ragged(codes, np.frombuffer(row["offsets"], np.int64)), hashes
+
+
+def _token_counts(coded: DataFrame) -> DataFrame:
+    def count(batches):
+        per_slice = (
+            pa.table({"token": hashes, "count": np.bincount(codes.values, minlength=len(hashes))})
+            for batch in batches
+            for codes, hashes in _unpacked_slices(batch)
+        )
+        for some in map(pa.concat_tables, batched(per_slice, SLICES_PER_COUNT)):
+            sums = some.group_by("token", use_threads=False).aggregate([("count", "sum")])
+            tokens, counts = sums["token"].to_numpy(), sums["count_sum"].to_numpy()
+            yield pa.record_batch({"token": tokens[counts > 0], "count": counts[counts > 0]})
+
+    counted = map_batches(coded, count, "token long, count long")
     return counted.groupBy("token").agg(F.sum("count").alias("count"))
 
 
@@ -125,14 +154,19 @@ def _count_summary(counts: DataFrame, most: int) -> tuple[int, int, int]:
 def _rare_paths(counts: DataFrame, size: int) -> tuple[DataFrame, np.ndarray]:
     """Deal `size` rare tokens into groups: a table with each one's path, and the groups' masses."""
 
-    def paths(members: Group) -> Iterator[tuple]:
-        order = np.argsort(members["token"])
-        columns = (members[name][order].tolist() for name in ("token", "count", "group"))
-        return zip(*columns, maxent.packed_paths(members["count"][order] + 1))
+    def paths(bundle: pa.Table) -> pa.Table:
+        members = bundle.sort_by([("group", "ascending"), ("token", "ascending")])
+        starts = np.flatnonzero(np.diff(members["group"].to_numpy(), prepend=-1))
+        packed = maxent.packed_paths(members["count"].to_numpy() + 1, starts)
+        return members.drop_columns("bundle").append_column("path", pa.array(packed))
 
     groups = min(size // GROUP_TOKENS + 1, MAX_GROUPS)
-    dealt = counts.withColumn("group", F.pmod("token", F.lit(groups)))
-    rare = per_group(dealt, ["group"], paths, "token long, count long, group long, path binary")
+    rare = (
+        counts.withColumn("group", F.pmod("token", F.lit(groups)))
+        .withColumn("bundle", F.col("group") % (size // BUNDLE_TOKENS + 1))
+        .groupBy("bundle")
+        .applyInArrow(paths, "token long, count long, group long, path binary")
+    )
     rare = save_result(rare, "rare-tokens")
     sums = rare.groupBy("group").agg(F.sum(F.col("count") + 1)).toArrow()
     masses = np.append(np.zeros(groups, int), 1)
@@ -164,7 +198,7 @@ def _add_texts(
 ) -> None:
     known = Lexicon(**lexicon.value)
     tree = Tree(known.masses, weights.shape[-1])
-    for codes, hashes in map(coded_tokens, slices(batch["text"])):
+    for codes, hashes in _unpacked_slices(batch):
         tokens = codes.with_values(hashes[codes.values])
         outputs = known.look_up(hashes)[1][codes.values]
         maxent.add_slopes(sums, weights, tree, tokens, outputs)
@@ -195,13 +229,19 @@ def _fitted(
     return table
 
 
-def _rare_of(lexicon: Broadcast) -> Column:
-    def occurrences(texts: pa.Array) -> pa.Array:
-        codes, hashes = coded_tokens(texts)
-        is_rare = Lexicon(**lexicon.value).look_up(hashes)[0] == 0
-        return _rare_occurrences(codes.with_values(hashes[codes.values]), is_rare[codes.values])
+def _rare_in_slices(coded: DataFrame, lexicon: Broadcast) -> DataFrame:
+    """The `step`, `token` and `contexts` of each occurrence of a token that the lexicon lacks."""
+
+    def occurrences(batches):
+        known = Lexicon(**lexicon.value)
+        for batch in batches:
+            for step, (codes, hashes) in zip(batch["step"], _unpacked_slices(batch)):
+                is_rare = (known.look_up(hashes)[0] == 0)[codes.values]
+                found = _rare_occurrences(codes.with_values(hashes[codes.values]), is_rare).values
+                rows = pa.RecordBatch.from_struct_array(found)
+                yield rows.append_column("step", pa.repeat(step, len(rows)))
 
-    return sliced_udf(occurrences, _RARE)(F.col("text"))
+    return map_batches(coded, occurrences, "token long, contexts binary, step long")
 
 
 def train_language_model(documents: DataFrame, training: Training = Training()) -> LanguageModel:
@@ -211,21 +251,21 @@ def train_language_model(documents: DataFrame, training: Training = Training())
     it needs no learning rate. Up to rounding, the model doesn't depend on how rows are partitioned.
     Every row counts, repeated ones too. Without rows, every token is unknown.
     """
-    texts = documents.select(whole_text().alias("text"))
-    dealt = texts.withColumn("step", F.pmod(F.xxhash64("text"), F.lit(training.steps)))
     shape = len(CONTEXTS), 1 << training.hash_bits, training.classes
     with Staging(documents.sparkSession) as staging:
-        counts = staging.pin(_token_counts(texts))
+        coded = staging.pin(_coded_slices(documents, training.steps), "step")
+        counts = staging.pin(_token_counts(coded))
         total, distinct, floor = _count_summary(counts, training.frequent_tokens)
         frequent = counts.where(F.col("count") >= floor).toArrow()
         columns = (column.to_numpy() for column in frequent.columns)
         lexicon = Lexicon.build(*columns, total + distinct + 1)
         shared = documents.sparkSession.sparkContext.broadcast(vars(lexicon))
-        table = _fitted(dealt, total, partial(_add_texts, shared), (FACTORS, *shape), training)
+        table = _fitted(coded, total, partial(_add_texts, shared), (FACTORS, *shape), training)
 
         rare, masses = _rare_paths(counts.where(F.col("count") < floor), distinct - len(frequent))
         with releasing_shuffles(documents.sparkSession), Staging(documents.sparkSession) as joining:
-            found = joining.pin(dealt.select("step", F.inline(_rare_of(shared))))
+            found = joining.pin(_rare_in_slices(coded, shared))
+            staging.release(coded)
             found = staging.pin(_with_paths(found, rare, masses).drop("token", "count"))
         shared.destroy()
         rare_total = total - int(lexicon.counts.sum())

@@ -12,6 +12,7 @@ Tokens too rare for the lexicon share a class, and their forks below it come fro
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +26,7 @@ from papertrends.llm.words import coded_words, scrambled
 CONTEXTS = ((1,), (1, 2), (2,), (3,))
 FACTORS = 2
 END_OF_TEXT = 1
-BATCH_TOKENS = 1 << 12
+BATCH_TOKENS = 1 << 14
 
 # Waiting for memory is the main cost. So the forks of this many levels are hashed as one *branch*,
 # whose weights for a history lie side by side, in one line of the processor's cache.
@@ -65,22 +66,26 @@ class Lexicon:
 
     def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each token's count, which is 0 unless it is frequent, and its output."""
-        places = np.searchsorted(self.hashes, hashes)
-        found = np.flatnonzero(places < len(self.hashes))
-        found = found[self.hashes[places[found]] == hashes[found]]
+        order = np.argsort(hashes)
+        ascending = hashes[order]
+        places = np.searchsorted(self.hashes, ascending)
+        places = places[places < len(self.hashes)]
+        hits = np.flatnonzero(self.hashes[places] == ascending[: len(places)])
+        found, places = order[hits], places[hits]
         counts, outputs = np.zeros(len(hashes), int), np.full(len(hashes), self.masses.size - 1)
-        counts[found], outputs[found] = self.counts[places[found]], self.outputs[places[found]]
+        counts[found], outputs[found] = self.counts[places], self.outputs[places]
         return counts, outputs
 
 
 class Forks(NamedTuple):
     """One two-way choice for each of some `tokens`; `shares` are the upper side's by unigrams.
 
-    `salts` are the hashes of the forks' branches, and `seats` number the forks within them.
+    `salts` are the hashes of the forks' branches, and `seats` number the forks within them. There
+    are no salts where the tokens are the first of the level before and stay in their branches.
     """
 
     tokens: np.ndarray | slice
-    salts: np.ndarray
+    salts: np.ndarray | None
     seats: np.ndarray
     shares: np.ndarray
     go_up: np.ndarray
@@ -128,31 +133,42 @@ class Halvings:
     def forks(self, targets: np.ndarray) -> Iterator[Forks]:
         """Level by level, the forks on the ways to targets that are sorted `deepest_first`."""
         cuts, arrived = self._roots.take(targets), np.bincount(self.depths.take(targets)).cumsum()
-        for left in len(targets) - arrived[:-1]:
+        for level, left in enumerate(len(targets) - arrived[:-1]):
             cuts = cuts[:left]
             go_up = targets[:left] >= cuts
-            known = (table.take(cuts) for table in (self._salts, self._seats, self._shares))
-            yield Forks(slice(left), *known, go_up)
+            salts = None if level % BRANCH_LEVELS else self._salts.take(cuts)
+            yield Forks(slice(left), salts, self._seats.take(cuts), self._shares.take(cuts), go_up)
             cuts = self._next_cuts.take(cuts + cuts + go_up)
 
 
-def packed_paths(masses: np.ndarray) -> list[bytes]:
-    """For each token of a group, the shares at its forks, negative where it goes down."""
-    steps = np.zeros((len(masses), len(masses).bit_length()), np.float32)
-    for level, forks in enumerate(_from_the_top(masses, np.arange(len(masses)))):
+def packed_paths(masses: np.ndarray, starts: Sequence[int] = (0,)) -> list[bytes]:
+    """For each token of the groups that begin at `starts`, the shares at its forks.
+
+    A share is negative where the token goes down.
+    """
+    bounds = np.append(starts, len(masses))
+    halvings = Halvings(np.append(0.0, np.cumsum(masses)), bounds)
+    steps = np.zeros((len(masses), halvings.depths.max()), np.float32)
+    for level, forks in enumerate(_from_the_top(halvings, np.arange(len(masses)))):
         steps[forks.tokens, level] = np.where(forks.go_up, forks.shares, -forks.shares)
     return matrix_rows(steps).where(steps.ravel() != 0).to_binary().to_pylist()
 
 
-def _from_the_top(masses: np.ndarray, targets: np.ndarray) -> Iterator[Forks]:
-    halvings = Halvings(np.append(0.0, np.cumsum(masses)), np.array([0, len(masses)]))
+def _from_the_top(halvings: Halvings, targets: np.ndarray) -> Iterator[Forks]:
     order = halvings.deepest_first(targets)
     return (forks._replace(tokens=order[forks.tokens]) for forks in halvings.forks(targets[order]))
 
 
+@lru_cache(maxsize=1)
+def _group_halvings(packed_masses: bytes) -> Halvings:
+    """The forks above the groups of rare tokens, which are the same for all batches of a task."""
+    masses = np.frombuffer(packed_masses, np.int64)
+    return Halvings(np.append(0.0, np.cumsum(masses)), np.array([0, len(masses)]))
+
+
 def rare_forks(group_masses: np.ndarray, groups: np.ndarray, paths: pa.Array) -> Iterator[Forks]:
     """The forks from the class of rare tokens to each one's group, and on along its path."""
-    yield from _from_the_top(group_masses, groups)
+    yield from _from_the_top(_group_halvings(np.int64(group_masses).tobytes()), groups)
     packed = Ragged.of_bytes(paths)
     steps = Ragged(packed.values.view(np.float32), packed.offsets // 4)
     turns = np.ones(len(groups), int)
@@ -168,11 +184,15 @@ def rare_forks(group_masses: np.ndarray, groups: np.ndarray, paths: pa.Array) ->
 
 def context_hashes(tokens: Ragged) -> np.ndarray:
     """For each kind of context, 32 bits for the history of each token."""
-    positions, hashes = tokens.positions, tokens.values.view(np.uint64)
-    back = {far: np.roll(hashes, far) * (positions >= far) for far in set().union(*CONTEXTS)}
+    hashes, lengths, back = tokens.values.view(np.uint64), tokens.lengths, {}
+    for far in set().union(*CONTEXTS):
+        back[far] = np.empty_like(hashes)
+        np.multiply(hashes[:-far], 2 * far + 1, out=back[far][far:])
+        for position in range(far):
+            back[far][tokens.offsets[:-1][lengths > position] + position] = 0
     contexts = np.empty((len(CONTEXTS), len(hashes)), np.uint32)
     for row, one in zip(contexts, CONTEXTS):
-        row[:] = sum(back[far] * (2 * far + 1) for far in one) >> 32
+        np.right_shift(reduce(np.add, map(back.get, one)), 32, out=row, casting="unsafe")
     return contexts
 
 
@@ -185,28 +205,29 @@ def _places(features: np.ndarray, size: int) -> np.ndarray:
     return mixed.astype(np.intp)
 
 
-def _summed_cells(tables: np.ndarray, places: Sequence[np.ndarray]) -> np.ndarray:
-    total = tables[0].take(places[0], axis=0)
-    for table, active in zip(tables[1:], places[1:]):
-        total += table.take(active, axis=0)
-    return total
+def _stacked_places(features: np.ndarray, size: int) -> np.ndarray:
+    """The `_places` of each kind of context, in tables of `size` that lie end to end."""
+    places = _places(features, size)
+    places += size * np.arange(len(CONTEXTS))[:, None]
+    return places
 
 
-def _at_forks(tables: np.ndarray, contexts: np.ndarray, forks: Forks) -> tuple:
-    """The active cells of each table, and the logit, the upper side's odds and all odds."""
-    tables = tables.reshape(len(CONTEXTS), -1)
-    size, seats = tables.shape[1], forks.seats.astype(np.intp)
-    cells = [_places(kind[forks.tokens] ^ forks.salts, size) ^ seats for kind in contexts]
-    logits = _summed_cells(tables, cells)
-    odds = forks.shares * np.exp(logits)
-    return cells, logits, odds, 1 - forks.shares + odds
+def _at_forks(tables: np.ndarray, contexts: np.ndarray, levels: Iterable[Forks]) -> Iterator[tuple]:
+    """Each level's forks and active cells, and the logit, the upper side's odds and all odds."""
+    weights = tables.ravel()
+    for forks in levels:
+        if forks.salts is not None:
+            branches = _stacked_places(contexts[:, forks.tokens] ^ forks.salts, tables[0].size)
+        cells = branches[:, : len(forks.seats)] ^ forks.seats.astype(np.intp)
+        logits = weights.take(cells, mode="wrap").sum(axis=0)
+        odds = forks.shares * np.exp(logits)
+        yield forks, cells, logits, odds, 1 - forks.shares + odds
 
 
 def fork_gains(tables: np.ndarray, contexts: np.ndarray, levels: Iterable[Forks]) -> np.ndarray:
     """For each token, the log10 of how much likelier the context makes its choices at the forks."""
     gains = np.zeros(contexts.shape[1])
-    for forks in levels:
-        _, logits, _, totals = _at_forks(tables, contexts, forks)
+    for forks, _, logits, _, totals in _at_forks(tables, contexts, levels):
         gains[forks.tokens] += logits * forks.go_up - np.log(totals)
     return gains / np.log(10)
 
@@ -215,13 +236,12 @@ def add_fork_slopes(
     sums: np.ndarray, tables: np.ndarray, contexts: np.ndarray, levels: Iterable[Forks]
 ) -> None:
     """As `add_slopes`, for the tables of the forks alone."""
-    for forks in levels:
-        cells, _, odds, totals = _at_forks(tables, contexts, forks)
+    for forks, cells, _, odds, totals in _at_forks(tables, contexts, levels):
         expected = odds / totals
         error = forks.go_up - expected
         slopes = _slopes(error, (error**2 + expected * (1 - expected)) / 2)
-        for table, active in zip(sums, cells):
-            np.add.at(table.ravel(), active, slopes)
+        for active in cells:
+            np.add.at(sums.ravel(), active, slopes)
 
 
 def _slopes(gradients: np.ndarray, curvatures: np.ndarray) -> np.ndarray:
@@ -275,8 +295,8 @@ def _batches(
     for start in range(0, len(order), BATCH_TOKENS):
         batch = order[start : start + BATCH_TOKENS]
         histories, wanted = contexts.take(batch, axis=1), outputs.take(batch)
-        rows = _places(histories, table_size)
-        logits = _summed_cells(class_tables, rows)
+        rows = _stacked_places(histories, table_size)
+        logits = class_tables.reshape(-1, width).take(rows, axis=0).sum(axis=0)
         odds = np.exp(logits)
         odds *= tree.priors
         targets = np.arange(len(batch)) * width + tree.class_of.take(wanted)
@@ -298,16 +318,33 @@ def context_gains(
     return gains
 
 
+def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray, marks: np.ndarray) -> None:
+    """`table[rows] += values` for rows that may repeat. `marks` is room for a number per row.
+
+    One value of each row is added as a whole, which is much faster, and the others cell by cell.
+    """
+    turns, width = np.arange(len(rows), dtype=marks.dtype), table.shape[1]
+    marks[rows] = turns
+    is_marked = marks.take(rows) == turns
+    once, again = np.flatnonzero(is_marked), np.flatnonzero(~is_marked)
+    summed = table.take(rows[once], axis=0)
+    summed += values.take(once, axis=0)
+    whole_row = np.dtype((np.void, table.strides[0]))
+    table.view(whole_row).put(rows[once], summed.view(whole_row))
+    cells = np.repeat(rows[again] * width, width) + np.tile(np.arange(width), len(again))
+    np.add.at(table.ravel(), cells, values.take(again, axis=0).ravel())
+
+
 def add_slopes(
     sums: np.ndarray, weights: np.ndarray, tree: Tree, tokens: Ragged, outputs: np.ndarray
 ) -> None:
     """Add each weight's gradient and curvature, as one complex number so that one write does."""
-    width = weights.shape[-1]
+    class_sums = sums[0].reshape(-1, weights.shape[-1])
+    marks = np.empty(len(class_sums), np.min_scalar_type(BATCH_TOKENS))
     for batch in _batches(weights[0], tree, tokens, outputs):
         expected = batch.odds / np.einsum("ij->i", batch.odds)[:, None]
         slopes = _slopes(-expected, expected / 2)
         slopes.ravel()[batch.targets] += 1 + 0.5j
-        for table, rows in zip(sums[0], batch.active_rows):
-            cells = (rows * width)[:, None] + np.arange(width)
-            np.add.at(table.ravel(), cells.ravel(), slopes.ravel())
+        for rows in batch.active_rows:
+            _add_rows(class_sums, rows, slopes, marks)
         add_fork_slopes(sums[1], weights[1], batch.contexts, batch.forks)
