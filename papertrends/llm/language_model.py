@@ -7,7 +7,7 @@ so that each step reads only its own part.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import batched
@@ -29,7 +29,7 @@ from papertrends.llm.batches import (
     slices,
 )
 from papertrends.llm.corpus import attach, text_digest, whole_text
-from papertrends.llm.maxent import CONTEXTS, FACTORS, Lexicon, Tree, coded_tokens
+from papertrends.llm.maxent import CONTEXTS, Lexicon, Tree, coded_tokens
 from papertrends.llm.weight_tables import AddSlopes, WeightTable
 from papertrends.operators.skew import salted_join, with_copies_apart
 from papertrends.workspace import Staging, save_result
@@ -79,14 +79,15 @@ class LanguageModel:
     total: int
     distinct: int
     lexicon: Lexicon
-    table: WeightTable
+    class_table: WeightTable
+    word_table: WeightTable
     group_masses: np.ndarray
     rare_table: WeightTable
 
     @cached_property
     def weights(self) -> np.ndarray:
         """The weights of the classes and the frequent tokens, fetched for use outside Spark."""
-        return self.table.to_numpy()
+        return np.stack([self.class_table.to_numpy(), self.word_table.to_numpy()])
 
     @cached_property
     def rare_weights(self) -> np.ndarray:
@@ -194,14 +195,13 @@ def _rare_choices(batch: pa.RecordBatch, group_masses: np.ndarray) -> tuple[np.n
 
 
 def _add_texts(
-    lexicon: Broadcast, sums: np.ndarray, weights: np.ndarray, batch: pa.RecordBatch
+    lexicon: Broadcast, add: Callable, sums: np.ndarray, weights: np.ndarray, batch: pa.RecordBatch
 ) -> None:
     known = Lexicon(**lexicon.value)
     tree = Tree(known.masses, weights.shape[-1])
     for codes, hashes in _unpacked_slices(batch):
-        tokens = codes.with_values(hashes[codes.values])
-        outputs = known.look_up(hashes)[1][codes.values]
-        maxent.add_slopes(sums, weights, tree, tokens, outputs)
+        contexts = maxent.context_hashes(codes.with_values(hashes[codes.values]))
+        add(sums, weights, tree, contexts, known.look_up(hashes)[1][codes.values])
 
 
 def _add_rare(
@@ -260,7 +260,11 @@ def train_language_model(documents: DataFrame, training: Training = Training())
         columns = (column.to_numpy() for column in frequent.columns)
         lexicon = Lexicon.build(*columns, total + distinct + 1)
         shared = documents.sparkSession.sparkContext.broadcast(vars(lexicon))
-        table = _fitted(coded, total, partial(_add_texts, shared), (FACTORS, *shape), training)
+        # The factors share no weight. Fitting them in turn halves what a step holds and stores.
+        tables = [
+            _fitted(coded, total, partial(_add_texts, shared, add), shape, training)
+            for add in (maxent.add_class_slopes, maxent.add_word_slopes)
+        ]
 
         rare, masses = _rare_paths(counts.where(F.col("count") < floor), distinct - len(frequent))
         with releasing_shuffles(documents.sparkSession), Staging(documents.sparkSession) as joining:
@@ -270,20 +274,20 @@ def train_language_model(documents: DataFrame, training: Training = Training())
         shared.destroy()
         rare_total = total - int(lexicon.counts.sum())
         rare_table = _fitted(found, rare_total, partial(_add_rare, masses), shape, training)
-    return LanguageModel(rare, total, distinct, lexicon, table, masses, rare_table)
+    return LanguageModel(rare, total, distinct, lexicon, *tables, masses, rare_table)
 
 
 def _scored_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """All that the broadcast tables tell about each text, and its `rare` tokens."""
     shared = documents.sparkSession.sparkContext.broadcast(vars(model.lexicon))
-    load = model.table.loader()
+    loaders = model.class_table.loader(), model.word_table.loader()
 
     def score_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known, weights = Lexicon(**shared.value), load()
-        tree = Tree(known.masses, weights.shape[-1])
+        known, weights = Lexicon(**shared.value), [load() for load in loaders]
+        tree = Tree(known.masses, weights[0].shape[-1])
         return (score(texts, known, tree, weights) for batch in batches for texts in slices(batch))
 
-    def score(texts: pa.Array, known: Lexicon, tree: Tree, weights: np.ndarray) -> pa.Array:
+    def score(texts: pa.Array, known: Lexicon, tree: Tree, weights: list[np.ndarray]) -> pa.Array:
         codes, hashes = coded_tokens(texts)
         tokens = codes.with_values(hashes[codes.values])
         counts, outputs = known.look_up(hashes)

@@ -24,9 +24,9 @@ from papertrends.llm.words import coded_words, scrambled
 
 # How far back the tokens of each feature lie: the bigram, the trigram and two skips.
 CONTEXTS = ((1,), (1, 2), (2,), (3,))
-FACTORS = 2
 END_OF_TEXT = 1
-BATCH_TOKENS = 1 << 14
+CLASS_BATCH_TOKENS = 1 << 11
+WORD_BATCH_TOKENS = 1 << 14
 
 # Waiting for memory is the main cost. So the forks of this many levels are hashed as one *branch*,
 # whose weights for a history lie side by side, in one line of the processor's cache.
@@ -235,7 +235,7 @@ def fork_gains(tables: np.ndarray, contexts: np.ndarray, levels: Iterable[Forks]
 def add_fork_slopes(
     sums: np.ndarray, tables: np.ndarray, contexts: np.ndarray, levels: Iterable[Forks]
 ) -> None:
-    """As `add_slopes`, for the tables of the forks alone."""
+    """As `add_class_slopes`, for the tables of some forks."""
     for forks, cells, _, odds, totals in _at_forks(tables, contexts, levels):
         expected = odds / totals
         error = forks.go_up - expected
@@ -251,16 +251,14 @@ def _slopes(gradients: np.ndarray, curvatures: np.ndarray) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class _Batch:
-    """Some tokens' choices. `odds` are the classes' unigram probabilities times exp(logit)."""
+class _ClassChoices:
+    """Some tokens' classes. `odds` are the classes' unigram probabilities times exp(logit)."""
 
-    tokens: np.ndarray
-    contexts: np.ndarray
+    tokens: slice
     active_rows: np.ndarray
     targets: np.ndarray
     logits: np.ndarray
     odds: np.ndarray
-    forks: Iterator[Forks]
 
 
 def _class_bounds(mass_before: np.ndarray, classes: int) -> np.ndarray:
@@ -286,35 +284,41 @@ class Tree:
         self.halvings = Halvings(mass_before, bounds)
 
 
-def _batches(
-    class_tables: np.ndarray, tree: Tree, tokens: Ragged, outputs: np.ndarray
-) -> Iterator[_Batch]:
-    _, table_size, width = class_tables.shape
-    contexts, halvings = context_hashes(tokens), tree.halvings
-    order = halvings.deepest_first(outputs)
-    for start in range(0, len(order), BATCH_TOKENS):
-        batch = order[start : start + BATCH_TOKENS]
-        histories, wanted = contexts.take(batch, axis=1), outputs.take(batch)
-        rows = _stacked_places(histories, table_size)
-        logits = class_tables.reshape(-1, width).take(rows, axis=0).sum(axis=0)
+def _class_choices(
+    tables: np.ndarray, tree: Tree, contexts: np.ndarray, outputs: np.ndarray
+) -> Iterator[_ClassChoices]:
+    _, table_size, width = tables.shape
+    for start in range(0, len(outputs), CLASS_BATCH_TOKENS):
+        batch = slice(start, start + CLASS_BATCH_TOKENS)
+        rows = _stacked_places(contexts[:, batch], table_size)
+        logits = tables.reshape(-1, width).take(rows, axis=0).sum(axis=0)
         odds = np.exp(logits)
         odds *= tree.priors
-        targets = np.arange(len(batch)) * width + tree.class_of.take(wanted)
-        yield _Batch(batch, histories, rows, targets, logits, odds, halvings.forks(wanted))
+        targets = np.arange(len(odds)) * width + tree.class_of.take(outputs[batch])
+        yield _ClassChoices(batch, rows, targets, logits, odds)
+
+
+def _word_choices(tree: Tree, contexts: np.ndarray, outputs: np.ndarray) -> Iterator[tuple]:
+    """Batches of tokens, with their contexts and the forks within their classes."""
+    order = tree.halvings.deepest_first(outputs)
+    for start in range(0, len(order), WORD_BATCH_TOKENS):
+        batch = order[start : start + WORD_BATCH_TOKENS]
+        yield batch, contexts.take(batch, axis=1), tree.halvings.forks(outputs.take(batch))
 
 
 def context_gains(
-    weights: np.ndarray, tree: Tree, tokens: Ragged, outputs: np.ndarray
+    weights: Sequence[np.ndarray], tree: Tree, tokens: Ragged, outputs: np.ndarray
 ) -> np.ndarray:
     """For each token, the log10 of its output's probability in context over the unigram one.
 
     `weights` is indexed by factor, context, hashed feature and class. Forks use single cells.
     """
-    gains = np.empty(len(outputs))
-    for batch in _batches(weights[0], tree, tokens, outputs):
+    contexts, gains = context_hashes(tokens), np.empty(len(outputs))
+    for batch in _class_choices(weights[0], tree, contexts, outputs):
         of_class = batch.logits.take(batch.targets) - np.log(np.einsum("ij->i", batch.odds))
-        of_forks = fork_gains(weights[1], batch.contexts, batch.forks)
-        gains[batch.tokens] = of_class / np.log(10) + of_forks
+        gains[batch.tokens] = of_class / np.log(10)
+    for batch, histories, forks in _word_choices(tree, contexts, outputs):
+        gains[batch] += fork_gains(weights[1], histories, forks)
     return gains
 
 
@@ -335,16 +339,23 @@ def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray, marks: np
     np.add.at(table.ravel(), cells, values.take(again, axis=0).ravel())
 
 
-def add_slopes(
-    sums: np.ndarray, weights: np.ndarray, tree: Tree, tokens: Ragged, outputs: np.ndarray
+def add_class_slopes(
+    sums: np.ndarray, tables: np.ndarray, tree: Tree, contexts: np.ndarray, outputs: np.ndarray
 ) -> None:
     """Add each weight's gradient and curvature, as one complex number so that one write does."""
-    class_sums = sums[0].reshape(-1, weights.shape[-1])
-    marks = np.empty(len(class_sums), np.min_scalar_type(BATCH_TOKENS))
-    for batch in _batches(weights[0], tree, tokens, outputs):
+    stacked = sums.reshape(-1, tables.shape[-1])
+    marks = np.empty(len(stacked), np.min_scalar_type(CLASS_BATCH_TOKENS))
+    for batch in _class_choices(tables, tree, contexts, outputs):
         expected = batch.odds / np.einsum("ij->i", batch.odds)[:, None]
         slopes = _slopes(-expected, expected / 2)
         slopes.ravel()[batch.targets] += 1 + 0.5j
         for rows in batch.active_rows:
-            _add_rows(class_sums, rows, slopes, marks)
-        add_fork_slopes(sums[1], weights[1], batch.contexts, batch.forks)
+            _add_rows(stacked, rows, slopes, marks)
+
+
+def add_word_slopes(
+    sums: np.ndarray, tables: np.ndarray, tree: Tree, contexts: np.ndarray, outputs: np.ndarray
+) -> None:
+    """As `add_class_slopes`, for the choice of each token within its class."""
+    for _, histories, forks in _word_choices(tree, contexts, outputs):
+        add_fork_slopes(sums, tables, histories, forks)
