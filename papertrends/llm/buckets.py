@@ -89,7 +89,7 @@ def _settled_sets() -> Column:
 
 
 def _layouts(members: DataFrame) -> DataFrame:
-    """Each bucket's largest group or clique, its `core`, and how many blocks that and the rest fill.
+    """Each bucket's largest group or clique, its `core`, and the blocks that it and the rest fill.
 
     `cost` counts the blocks that its tiles receive.
     """
@@ -192,7 +192,9 @@ class Buckets:
         staying = self.members.join(memberships, ["bucket", "node"], "left_anti")
         self.members = self._staging.pin(staying)
 
-    def crowds(self, loose: DataFrame | None, groups: DataFrame, metric: Metric) -> DataFrame | None:
+    def crowds(
+        self, loose: DataFrame | None, groups: DataFrame, metric: Metric
+    ) -> DataFrame | None:
         """The crowds among `loose_members` that cost less as one bucket than in all of theirs.
 
         A group joins a crowd as one unit. The members that the `metric` keeps apart are a clique.

@@ -104,7 +104,8 @@ def _coded_slices(documents: DataFrame, steps: int) -> DataFrame:
                 texts = batch["text"].filter(batch["step"].to_numpy() == step)
                 for codes, hashes in map(coded_tokens, slices(texts)):
                     narrow = codes.values.astype(np.min_scalar_type(len(hashes)))
-                    packed = ([part.tobytes()] for part in (hashes, narrow, np.int64(codes.offsets)))
+                    parts = hashes, narrow, np.int64(codes.offsets)
+                    packed = ([part.tobytes()] for part in parts)
                     yield pa.record_batch([[step], *packed], ["step", "hashes", "codes", "offsets"])
 
     step = F.pmod(F.xxhash64(whole_text()), F.lit(steps))

@@ -39,7 +39,8 @@ def test_allowances_keep_the_members_of_any_two_groups_out_of_reach(pivots):
     places, radii = np.array(pivots).T
     numbers = np.arange(len(pivots))
     groups = dict(bucket=numbers, group=numbers, rank=numbers, point=places, radius=radii)
-    allowed = {at: radius for _, at, radius in crowds.allowances(groups, lambda a, b: abs(a - b), 1)}
+    rows = crowds.allowances(groups, lambda a, b: abs(a - b), 1)
+    allowed = {at: radius for _, at, radius in rows}
     assert 0 in allowed and all(allowed[at] >= radii[at] for at in allowed)
     for a, b in combinations(allowed, 2):
         assert abs(places[a] - places[b]) - allowed[a] - allowed[b] > 1
