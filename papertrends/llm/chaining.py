@@ -14,6 +14,7 @@ GAP_COST = 0.05
 MAX_GAP_WORDS = 100
 
 _NO_CHAIN = (float("-inf"), -1)
+_STRIDE = 16
 
 
 class Match(NamedTuple):
@@ -124,6 +125,18 @@ def edit_distance(words: Sequence[int], source: Sequence[int], limit: int) -> in
     return None
 
 
+def _equal_run(words: Sequence[int], source: Sequence[int], at: int, there: int) -> int:
+    """How many words are equal from two places on, of which the first is."""
+    run, room = 1, min(len(words) - at, len(source) - there)
+    while run < room and words[at + run] == source[there + run]:
+        run += 1
+        while run % _STRIDE == 0 and (end := run + _STRIDE) <= room:
+            if words[at + run : at + end] != source[there + run : there + end]:
+                break
+            run = end
+    return run
+
+
 def _steps(words: Sequence[int], source: Sequence[int], patience: int) -> list[tuple[Match, int]]:
     """The runs of equal words on the best way into two texts, each with the edits made so far.
 
@@ -131,30 +144,40 @@ def _steps(words: Sequence[int], source: Sequence[int], patience: int) -> list[t
     more than `patience` behind the best.
     """
     length, source_length = len(words), len(source)
-    front, best, chosen, edits = {0: (0, 0, None)}, 0, None, 0
+    front, best, edits = {0: (0, 0, None)} if length and source_length else {}, 0, 0
+    chosen, most_worth = None, float("-inf")
     while front:
         following = {}
-        for lead, (start, equal, way) in front.items():
-            at = start
-            while at < length and at + lead < source_length and words[at] == source[at + lead]:
-                at += 1
-            if at > start:
-                equal += at - start
-                way = Match(start, start + lead, at - start), edits, way
+        for lead, (at, equal, way) in front.items():
+            there = at + lead
+            if words[at] == source[there]:
+                run = _equal_run(words, source, at, there)
+                way = at, there, run, edits, way
+                at, there, equal = at + run, there + run, equal + run
                 best = max(best, equal - edits)
-                worth = equal * (patience + 1) - edits
-                if chosen is None or worth > chosen[0]:
-                    chosen = worth, way
-            if equal - edits > best - patience:
-                for new_lead, further in (lead, at + 1), (lead - 1, at + 1), (lead + 1, at):
-                    is_inside = further < length and further + new_lead < source_length
-                    if is_inside and (further, equal) > following.get(new_lead, (-1, 0))[:2]:
-                        following[new_lead] = further, equal, way
+                if (worth := equal * (patience + 1) - edits) > most_worth:
+                    chosen, most_worth = way, worth
+            if equal - edits <= best - patience or at == length or there == source_length:
+                continue
+            # Most of an alignment's time is spent here, so the three kinds of edit are spelled out.
+            if (further := at + 1) < length:
+                moved = further, equal, way
+                if there + 1 < source_length:
+                    rival = following.setdefault(lead, moved)
+                    if rival[0] < further or (rival[1] < equal and rival[0] == further):
+                        following[lead] = moved
+                rival = following.setdefault(lead - 1, moved)
+                if rival[0] < further or (rival[1] < equal and rival[0] == further):
+                    following[lead - 1] = moved
+            if there + 1 < source_length:
+                rival = following.get(lead + 1)
+                if rival is None or rival[0] < at or (rival[1] < equal and rival[0] == at):
+                    following[lead + 1] = at, equal, way
         front, edits = following, edits + 1
-    found, way = [], chosen and chosen[1]
-    while way:
-        found.append(way[:2])
-        way = way[2]
+    found = []
+    while chosen:
+        at, there, run, edits, chosen = chosen
+        found.append((Match(at, there, run), edits))
     return found[::-1]
 
 

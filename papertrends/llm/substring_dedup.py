@@ -16,7 +16,8 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import pairwise
+from itertools import batched, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -178,29 +179,40 @@ def _share_enough(words: list[int], source: list[int], matching: Matching) -> bo
     )
 
 
-def _aligned_passages(excerpts: Group, matching: Matching) -> Iterator[tuple]:
+class _Excerpt(NamedTuple):
+    side: int
+    doc_id: int
+    checksum: int
+    start: int
+    end: int
+    codes: bytes
+
+
+def _aligned_passages(excerpts: Group, matching: Matching, with_flanks: bool) -> Iterator[tuple]:
     """The passages of one request, or a wider request if the texts may go on alike beyond it.
 
-    If it has no passage so far, the text's flanks are given too.
+    If it has no passage so far, the text's flanks can be given too.
     """
-    sides = excerpts["side"].argmin(), excerpts["side"].argmax()
-    codes = [np.frombuffer(excerpts["codes"][at], CODE) for at in sides]
-    words, source = (side.tolist() for side in codes)
-    offset, source_offset = (int(excerpts["start"][at]) for at in sides)
-    text, origin = (tuple(int(excerpts[name][at]) for name in TEXT) for at in sides)
-    near = [Match(*match) for match in excerpts["chain"][0].reshape(-1, 3).tolist()]
+    columns = (excerpts[name].tolist() for name in ("side", *TEXT, "start", "end", "codes"))
+    own, other = (_Excerpt(*row) for row in sorted(zip(*columns)))
+    words, source = (np.frombuffer(side.codes, CODE).tolist() for side in (own, other))
+    text, origin = (own.doc_id, own.checksum), (other.doc_id, other.checksum)
+    offset, source_offset = own.start, other.start
+    near = [Match(*match) for match in batched(excerpts["chain"][0].tolist(), 3)]
     shifted = [Match(a - offset, b - source_offset, length) for a, b, length in near]
+    margin = own.end - max(match.end for match in near)
     passages, runs, room = [], [], matching.min_words // 2
-    if _share_enough(words, source, matching):
+    # A widened request has shared enough before, and so does one with a whole passage as a match.
+    is_sure = margin > matching.min_words or any(one.length >= matching.min_words for one in near)
+    if is_sure or _share_enough(words, source, matching):
         passages, runs = align(shifted, words, source, matching.words_per_edit, matching.min_words)
-    for start, end in () if passages else _flanks(shifted, room):
-        yield None, (*text, origin[0], offset + start, codes[0][start:end].tobytes()), None, None
-    for side, (at, fetched) in enumerate(zip(sides, (len(words), len(source)))):
-        start, end = excerpts["start"][at], excerpts["end"][at]
-        nears_start = any(run[side] < room for run in runs)
-        nears_end = any(run[side] + run.length > fetched - room for run in runs)
+    for start, end in () if passages or not with_flanks else _flanks(shifted, room):
+        codes = own.codes[start * CODE.itemsize : end * CODE.itemsize]
+        yield None, (*text, origin[0], offset + start, codes), None, None
+    for (side, _, _, start, end, _), fetched in (own, len(words)), (other, len(source)):
+        nears_start = runs and any(run[side] < room for run in runs)
+        nears_end = runs and any(run[side] + run.length > fetched - room for run in runs)
         if (nears_start and start > 0) or (nears_end and start + fetched == end):
-            margin = int(excerpts["end"][sides[0]]) - max(match.end for match in near)
             yield None, None, *_request(text, origin, near, _GROWTH * margin)
             return
     for found in passages:
@@ -221,7 +233,7 @@ class _Search:
         staging = self._staging
         excerpts = staging.pin(self._excerpts(self._texts, self._first_requests()))
         yield staging.pin(self._exact_passages(excerpts.where("size(chain) = 0")))
-        found = self._aligned(excerpts.where("size(chain) > 0"))
+        found = self._aligned(excerpts.where("size(chain) > 0"), with_flanks=True)
         staging.release(excerpts)
 
         retries = self._among_later_holders(found.select("flank.*"))
@@ -292,10 +304,10 @@ class _Search:
         joined = salted_join(ranges, texts.drop("words").hint("merge"), TEXT, ["request"])
         return joined.withColumn("codes", _codes(F.col("start"), F.col("end") - F.col("start")))
 
-    def _aligned(self, excerpts: DataFrame) -> DataFrame:
+    def _aligned(self, excerpts: DataFrame, with_flanks: bool = False) -> DataFrame:
         passage = StructType.fromDDL(_PASSAGES).simpleString()
         schema = f"passage {passage}, flank {_FLANK}, {_REQUESTS}"
-        align_both = partial(_aligned_passages, matching=self._matching)
+        align_both = partial(_aligned_passages, matching=self._matching, with_flanks=with_flanks)
         return self._staging.pin(per_group(excerpts, ["request"], align_both, schema))
 
     def _exact_passages(self, doubtful: DataFrame) -> DataFrame:

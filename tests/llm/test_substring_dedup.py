@@ -201,3 +201,17 @@ def test_later_occurrences_are_cut_out(spark):
 
 def test_no_rows_give_no_rows(spark):
     assert substring_dedup.repeated_passages(frame(spark, [], DOCUMENT)).collect() == []
+
+
+def test_a_long_equal_run_is_not_compared_word_by_word():
+    class Counting(list):
+        reads = 0
+
+        def __getitem__(self, place):
+            self.reads += 1
+            return super().__getitem__(place)
+
+    words, source = Counting(range(8_000)), [*range(5_001), -1, *range(5_001, 8_000)]
+    steps = chaining._steps(words, source, 10)
+    assert steps == [(Match(0, 0, 5_001), 0), (Match(5_001, 5_002, 2_999), 1)]
+    assert words.reads < 800
