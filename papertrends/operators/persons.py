@@ -3,25 +3,35 @@
 Spellings are united by parsing them. Namesakes are told apart by *clues*: the co-authors and the
 journal of the paper. Mentions are never compared in pairs. They meet through the clues they share,
 so the commonest name costs no more per mention than any other.
+
+A person's mentions all have one surname and initial, so these are dealt into blocks, which
+`namesakes` resolves. Names too frequent for a block, and those on papers with too many authors for
+one, are resolved by the same rules in joins, which spread a single name over many tasks.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from papertrends.functions.missing import is_filled
 from papertrends.functions.names import name_parts, tidy_name
+from papertrends.operators.blocks import by_block, per_block
 from papertrends.operators.coauthors import authorships
 from papertrends.operators.graph import with_components
-from papertrends.operators.pairs import set_digest, tiled_join
-from papertrends.operators.skew import SaltedJoin, salted_join
+from papertrends.operators.namesakes import RESOLVED, resolve_block
+from papertrends.operators.pairs import tiled_join
+from papertrends.operators.skew import Lookup, SaltedJoin, salted_join
 from papertrends.schemas import PAPER_KEY
 from papertrends.workspace import Staging
 
+BLOCK_MENTIONS = 100_000
+BLOCK_TEAM_SIZE = 5_000
+
 _PLACEHOLDERS = ("", "na", "n/a", "anonymous", "unknown")
 _FULL_NAME = ["surname", "given"]
 _SHORT_NAME = ["surname", "initial"]
 _IS_SPELLED_OUT = "length(given) > 1"
 _IS_INITIAL = "length(given) = 1"
+_IS_IN_ONE_CASE = "name IN (upper(name), lower(name))"
 
 
 def _mentions(authors: DataFrame, papers: DataFrame) -> DataFrame:
@@ -31,35 +41,50 @@ def _mentions(authors: DataFrame, papers: DataFrame) -> DataFrame:
         .withColumn("tidy", tidy_name("name"))
         .select(*PAPER_KEY, "name", F.inline(F.array(name_parts(F.col("tidy")))))
         .where((F.col("given") != "") | ~F.col("surname").isin(*_PLACEHOLDERS))
-        .selectExpr("*", "left(given, 1) AS initial", "monotonically_increasing_id() AS node")
     )
 
 
-def _clues(mentions: DataFrame, journals: DataFrame, staging: Staging) -> DataFrame:
-    """One row per mention of a person and `clue`. Groups write with everyone and are no clue.
+def _paper() -> Column:
+    return F.xxhash64(*PAPER_KEY).alias("paper")
 
-    Two exact reductions keep large teams cheap. Colleagues and journals with the very same papers
-    tell the same, so they are one clue with a `weight`. And a surname and initial that is mentioned
-    only once has nobody to be compared with.
-    """
-    people = mentions.where("given != ''").withColumn("witness", F.xxhash64(*_SHORT_NAME))
-    venues = journals.where(is_filled("name")).select(*PAPER_KEY, F.xxhash64(F.lower("name")))
-    present = staging.pin(people.select(*PAPER_KEY, "witness").union(venues).distinct())
-    digest = F.xxhash64(set_digest(*PAPER_KEY)).alias("clue")
-    clue_of = staging.pin(present.groupBy("witness").agg(digest))
-    clues = clue_of.groupBy("clue").agg(
+
+def _with_witness(mentions: DataFrame) -> DataFrame:
+    named = mentions.select("*", _paper(), F.expr("left(given, 1) AS initial"))
+    return named.withColumn("witness", F.xxhash64(*_SHORT_NAME))
+
+
+def _present(mentions: DataFrame, journals: DataFrame) -> DataFrame:
+    """Each `witness` of each `paper`. Groups write with everyone and are no clue."""
+    people = mentions.where("given != ''").selectExpr("paper", "witness", "true AS is_person")
+    venues = journals.where(is_filled("name")).select(
+        _paper(), F.xxhash64(F.lower("name")), F.lit(False)
+    )
+    return people.union(venues).distinct()
+
+
+def _weighted(clue_of: DataFrame) -> DataFrame:
+    """Witnesses with the very same papers tell the same, so one stands for all, with a `weight`."""
+    return clue_of.groupBy("clue").agg(
         F.min("witness").alias("witness"), F.count("*").alias("weight")
     )
-    offered = salted_join(present, clues, ["witness"], PAPER_KEY).select(
-        *PAPER_KEY, F.struct("clue", "weight").alias("member")
+
+
+def _clues(mentions: DataFrame, present: DataFrame, clue_of: DataFrame) -> DataFrame:
+    """One row per mention of a person and `clue`.
+
+    A surname and initial that is mentioned only once has nobody to be compared with.
+    """
+    people = mentions.where("given != ''")
+    offered = salted_join(present, _weighted(clue_of), ["witness"], ["paper"]).select(
+        "paper", F.struct("clue", "weight").alias("member")
     )
     repeated = people.groupBy("witness").count().where("count > 1").join(clue_of, "witness")
     asking = salted_join(people, repeated, ["witness"], ["node"]).select(
-        *PAPER_KEY, F.struct("node", *_FULL_NAME, "initial", "clue").alias("member")
+        "paper", F.struct("node", *_FULL_NAME, "initial", "clue").alias("member")
     )
-    sizes = present.groupBy(*PAPER_KEY).agg(F.count("*").alias("size"))
-    by_paper = SaltedJoin(present, PAPER_KEY, ["member"])
-    met = tiled_join(by_paper.join(asking, sizes), by_paper.join(offered, sizes), PAPER_KEY)
+    sizes = present.groupBy("paper").agg(F.count("*").alias("size"))
+    by_paper = SaltedJoin(present, ["paper"], ["member"])
+    met = tiled_join(by_paper.join(asking, sizes), by_paper.join(offered, sizes), ["paper"])
     own_columns = (f"a.{column}" for column in ("node", *_FULL_NAME, "initial"))
     others = "b.weight - int(a.clue = b.clue) AS weight"
     return met.selectExpr(*own_columns, "b.clue", others).where("weight > 0")
@@ -117,16 +142,17 @@ def _with_person(members: DataFrame) -> DataFrame:
     )
 
 
-def resolve(
-    authors: DataFrame, papers: DataFrame, journals: DataFrame, staging: Staging
-) -> DataFrame:
-    """Per stored paper and distinct author name: `person_id`, `person_name` and `person_papers`.
+def _person_id(identity: str) -> Column:
+    return F.expr(f"left(sha2(to_json({identity}), 256), 24) AS person_id")
 
-    The id is a digest of the person's name and least paper key, so it is the same in every run.
-    The name is one of their spellings, spelled out and in ordinary case if there is one.
-    """
-    mentions = staging.pin(_mentions(authors, papers))
-    clues = staging.pin(_clues(mentions, journals, staging))
+
+def _resolved_in_joins(
+    mentions: DataFrame, present: DataFrame, clue_of: DataFrame, staging: Staging
+) -> DataFrame:
+    mentions = staging.pin(mentions.withColumn("node", F.monotonically_increasing_id()))
+    papers = staging.pin(mentions.where("given != ''").select("paper").distinct())
+    present = staging.pin(Lookup(papers, ["paper"]).join(present, ["witness"], "left_semi"))
+    clues = staging.pin(_clues(mentions, present, clue_of))
     named = staging.pin(_spelled_out(mentions, clues))
     links = (
         clues.select("node", "clue")
@@ -136,9 +162,9 @@ def resolve(
     members = with_components(named, staging.pin(links), ["link"], staging)
     assigned = staging.pin(_with_person(members))
 
-    blemishes = "abbreviated, name IN (upper(name), lower(name)), length(name), name"
+    blemishes = f"abbreviated, {_IS_IN_ONE_CASE}, length(name), name"
     persons = assigned.groupBy("person").agg(
-        F.expr("left(sha2(to_json(min(struct(api_name, api_id, surname, given))), 256), 24)"),
+        _person_id("min(struct(api_name, api_id, surname, given))"),
         F.expr(f"min(struct({blemishes})).name"),
         F.count_distinct(*PAPER_KEY),
     )
@@ -146,3 +172,55 @@ def resolve(
     return salted_join(assigned, persons, ["person"], ["node"]).select(
         *PAPER_KEY, "name", "person_id", "person_name", "person_papers"
     )
+
+
+def _resolved_in_blocks(
+    mentions: DataFrame, present: DataFrame, clue_of: DataFrame, blocks: int
+) -> DataFrame:
+    """A paper's clues travel as one row to each block that has any of its authors."""
+    block = F.pmod("witness", F.lit(blocks)).cast("int")
+    teams = (
+        salted_join(present, _weighted(clue_of), ["witness"], ["paper"], "left")
+        .groupBy("paper")
+        .agg(
+            F.expr("collect_list(struct(clue, weight)) FILTER (WHERE clue IS NOT NULL) AS team"),
+            F.collect_set(F.when(F.col("is_person"), block)).alias("blocks"),
+        )
+        .selectExpr(
+            "explode(blocks) AS block", "paper", "team.clue AS clues", "team.weight AS weights"
+        )
+    )
+    dealt = by_block(mentions.select(block.alias("block"), *PAPER_KEY, "name", *_FULL_NAME), blocks)
+    dealt = dealt.select("*", _paper(), F.expr(f"{_IS_IN_ONE_CASE} AS one_case"))
+    identity = "struct(first_api_name AS api_name, first_api_id AS api_id, surname, given)"
+    return per_block(dealt, by_block(teams, blocks), resolve_block, RESOLVED).select(
+        *PAPER_KEY, "name", _person_id(identity), "person_name", "person_papers"
+    )
+
+
+def resolve(
+    authors: DataFrame, papers: DataFrame, journals: DataFrame, staging: Staging
+) -> DataFrame:
+    """Per stored paper and distinct author name: `person_id`, `person_name` and `person_papers`.
+
+    The id is a digest of the person's name and least paper key, so it is the same in every run.
+    The name is one of their spellings, spelled out and in ordinary case if there is one.
+    """
+    mentions = _with_witness(staging.pin(_mentions(authors, papers)))
+    present = staging.pin(_present(mentions, journals))
+    clue_of = staging.pin(present.groupBy("witness").agg(F.bit_xor("paper").alias("clue")))
+
+    vast = present.groupBy("paper").count().where(f"count > {BLOCK_TEAM_SIZE}").select("paper")
+    on_vast = Lookup(staging.pin(vast), ["paper"])
+    frequent = mentions.groupBy("witness").count().where(f"count > {BLOCK_MENTIONS}")
+    members = on_vast.join(present, ["witness"], "left_semi")
+    crowded = staging.pin(frequent.select("witness").union(members.select("witness")).distinct())
+    blocks = mentions.count() // BLOCK_MENTIONS + 1
+    if crowded.isEmpty():
+        return _resolved_in_blocks(mentions, present, clue_of, blocks)
+
+    among_crowded, mention = Lookup(crowded, ["witness"]), ["paper", "name"]
+    few, many = (among_crowded.join(mentions, mention, how) for how in ("left_anti", "left_semi"))
+    ordinary = on_vast.join(present, ["witness"], "left_anti")
+    in_blocks = _resolved_in_blocks(few, ordinary, clue_of, blocks)
+    return in_blocks.union(_resolved_in_joins(many, present, clue_of, staging))

@@ -53,6 +53,20 @@ def staging(spark):
         yield folder
 
 
+@pytest.fixture
+def pinned_rows(monkeypatch):
+    """The number of rows in each intermediate table that is written from now on."""
+    sizes, pin = [], Staging.pin
+
+    def counting(*arguments):
+        pinned = pin(*arguments)
+        sizes.append(pinned.count())
+        return pinned
+
+    monkeypatch.setattr(Staging, "pin", counting)
+    return sizes
+
+
 @pytest.fixture(scope="session")
 def stop_words(spark):
     return StopWords(frame(spark, awkward.STOP_WORDS, "lang string, word string"))

@@ -247,6 +247,14 @@ def test_persons_of_generated_teams_are_recovered(spark, staging):
     assert right / pairs_within(truth.values()) >= 0.95
 
 
+def test_large_teams_are_not_stored_as_pairs(spark, staging, pinned_rows):
+    draw = random.Random(5)
+    names = [f"Q{''.join(letters)}, Ada" for letters in product("bcdfghjk", repeat=3)]
+    found = resolve(spark, staging, [draw.sample(names, 250) for _ in range(12)])
+    assert len(found) == 3_000
+    assert max(pinned_rows) <= 3_000
+
+
 def test_person_leaderboards_count_all_spellings_once_per_paper(spark, tmp_path):
     day = by_hand.valid_date("2024-05-06")
     names = zip("11233", ["Orn, Ada", "ORN, ADA", "Ada Orn", "Orn, A.", "Bo Ulm"])
