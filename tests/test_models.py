@@ -255,6 +255,22 @@ def test_large_teams_are_not_stored_as_pairs(spark, staging, pinned_rows):
     assert max(pinned_rows) <= 3_000
 
 
+def test_blocks_and_joins_find_the_same_persons(spark, staging, monkeypatch):
+    draw = random.Random(6)
+    surnames = ["Lee"] * 20 + ["".join(letters) for letters in product("BDÉFG", "aeo", "klmnr")]
+    givens = ["Jun", "JUN", "Jae", "Jö", "J.", "J.", "Ada", "A.", "Ümit", "Ü.", "Group"]
+    teams = [
+        [f"{draw.choice(surnames)}, {draw.choice(givens)}" for _ in range(size)]
+        for size in [*draw.choices(range(1, 5), k=400), 40]
+    ]
+    teams += [[*team, f"Ulm{at}, Cy", f"Orn{at}, B."] for at, team in enumerate(teams[:90])] * 2
+    in_one_block = resolve(spark, staging, teams)
+    monkeypatch.setattr(persons, "BLOCK_MENTIONS", 100)
+    for team_size in 20, 0:
+        monkeypatch.setattr(persons, "BLOCK_TEAM_SIZE", team_size)
+        assert resolve(spark, staging, teams) == in_one_block
+
+
 def test_person_leaderboards_count_all_spellings_once_per_paper(spark, tmp_path):
     day = by_hand.valid_date("2024-05-06")
     names = zip("11233", ["Orn, Ada", "ORN, ADA", "Ada Orn", "Orn, A.", "Bo Ulm"])
