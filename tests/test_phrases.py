@@ -114,3 +114,15 @@ def test_related_papers_among_few_terms_and_a_hot_title(spark, stop_words, stagi
     papers = papers_of(spark, [*titles, *["Editorial"] * 400, " ".join(WORDS), " ".join(WORDS[9:])])
     rows = related.related_papers(papers, stop_words, 5, staging).collect()
     assert closeness(papers.collect(), STOP_WORDS, rows) >= 0.95
+
+
+def test_related_papers_store_no_pairs_and_do_not_depend_on_blocks(
+    spark, stop_words, staging, monkeypatch, pinned_rows
+):
+    draw = random.Random(2)
+    titles = [" ".join(draw.sample(WORDS[:200], draw.randint(1, 9))) for _ in range(400)]
+    papers = papers_of(spark, [*titles, *WORDS[200:300]])
+    in_one_block = related.related_papers(papers, stop_words, 5, staging).collect()
+    assert max(pinned_rows) <= 500
+    monkeypatch.setattr(related, "BLOCK_TERMS", 200)
+    assert_same_rows(related.related_papers(papers, stop_words, 5, staging).collect(), in_one_block)
