@@ -140,8 +140,10 @@ def load_pages_with_detector(
     keeps, is a hash of the record's place in its page, and so the same in every run.
     """
     works = requested_works(pages).withColumn("seq", F.xxhash64("run_date", "page_id", "position"))
-    works = staging.pin(candidates(works, F.struct(*BY_RUN_WEEK)))
-    detected = staging.pin(_with_detected_language(store, works, "arrival", labelled, staging))
+    works = candidates(works, F.struct(*BY_RUN_WEEK))
+    works = staging.pin(works.withColumn("record", F.monotonically_increasing_id()))
+    detected = _with_detected_language(store, works, "record", labelled, staging)
+    detected = staging.pin(detected.drop("record"))
     admission = admit_to(store, detected.where("is_english AND api_id IS NOT NULL"), staging)
     add_papers(store, admission.accepted)
     return detected

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import suppress
 from datetime import date
+from functools import cache
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem, FileType
@@ -20,6 +21,7 @@ from papertrends.schemas import ATOM_SOURCE, JSON_SOURCE
 from papertrends.sources.pages import HTTP_OK, from_source
 
 EXTENSIONS = {JSON_SOURCE: "json", ATOM_SOURCE: "xml"}
+READ_TASKS_PER_CORE = 2
 
 _PAGE_PATH = r"/run_date=(\d{4}-\d\d-\d\d)/(-?\d+)(?:\.[^/]*)?$"
 
@@ -35,13 +37,14 @@ def save_responses(pages: DataFrame, folder: str) -> int:
 
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = FileSystem.from_uri(uri)
+        create_dir = cache(files.create_dir)
         for batch in batches:
             saved = 0
             for source, run_date, page_id, body in zip(*batch.columns):
                 run = f"{root}/{source}/run_date={run_date}"
                 path = f"{run}/{page_id}.{EXTENSIONS[str(source)]}"
                 if files.get_file_info(path).type == FileType.NotFound:
-                    files.create_dir(run)
+                    create_dir(run)
                     draft = f"{run}/.{uuid.uuid4().hex}"
                     with files.open_output_stream(draft) as stream:
                         stream.write(body.as_buffer())
@@ -71,7 +74,10 @@ def read_page_files(spark: SparkSession, folder: str, api_name: str) -> DataFram
         F.lit(HTTP_OK).alias("http_status"),
         F.try_validate_utf8("value").alias("body"),
     )
-    return from_source(pages.where("page_id IS NOT NULL AND run_date IS NOT NULL"), api_name)
+    pages = pages.where("page_id IS NOT NULL AND run_date IS NOT NULL")
+    # Spark reckons 4 MB for opening a file, and would set up the parsers anew for every 32 pages.
+    tasks = READ_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    return from_source(pages.coalesce(tasks), api_name)
 
 
 def read_responses(spark: SparkSession, folder: str) -> DataFrame:

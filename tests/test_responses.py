@@ -6,6 +6,7 @@ from datetime import date
 from statistics import mean
 
 import pytest
+from pyspark.sql import functions as F
 
 from papertrends import schemas
 from papertrends.plans import weekly
@@ -120,3 +121,14 @@ def test_unusable_files_are_skipped_and_an_empty_one_still_names_its_week(
     store = store_of(spark, old, paper=[("core", "0", "early", None, date(2024, 3, 1))])
     weekly.run_saved_responses(spark, folder, old, stop_words, labelled)
     assert sorted(rows_of(store.open().read("keyword"), "word")) == [("early",), ("graph",)]
+
+
+def test_many_small_files_are_read_by_few_tasks(spark, tmp_path):
+    cores, run = spark.sparkContext.defaultParallelism, tmp_path / f"run_date={SUNDAY}"
+    run.mkdir()
+    for page_id in range(200 * cores):
+        (run / f"{page_id}.json").write_text("{}")
+    pages = responses.read_page_files(spark, str(tmp_path), schemas.JSON_SOURCE)
+    tasks = dict(rows_of(pages, "page_id", F.spark_partition_id()))
+    assert sorted(tasks) == list(range(200 * cores))
+    assert cores <= len(set(tasks.values())) <= 2 * cores
