@@ -3,12 +3,13 @@
 `gram_count` holds every gram of every week, uncut. A load appends the counts of its own titles,
 and compaction adds such rows up. `gram_leader` holds each week's leading grams with the total.
 Counts only rise during a load, so the new leaders are among the old ones and the load's own grams,
-and only those are looked up and ranked.
+and only those are looked up and ranked. Of a large load's grams, most are ruled out beforehand.
 
 Weeks whose papers were changed by any other job are counted again before the next use, and so is
 everything when the stop words or the cut have changed.
 """
 
+from collections import Counter
 from collections.abc import Collection
 from datetime import date
 
@@ -31,6 +32,8 @@ from papertrends.schemas import WEEK
 from papertrends.sources.store import Store, Table
 from papertrends.workspace import Staging
 
+SMALL_LOAD_GRAMS = 400_000
+
 _COUNT = "week_start_date date, n int, word string, count bigint"
 _GRAM = [WEEK, "n", "word"]
 
@@ -77,17 +80,40 @@ class RunningCounts:
         self.catch_up()
         own = staging.pin(self._counts_and_totals(papers))
         stored = self._store.read(GRAM_COUNT.name, weeks)
-        earlier = Lookup(own.select(_GRAM), _GRAM).join(stored, ["version"], "left_semi")
         old_leaders = self._store.read(GRAM_LEADER.name, weeks)
+        if own.count() <= SMALL_LOAD_GRAMS:
+            added, wanted = own, Lookup(own.select(_GRAM), _GRAM)
+        else:
+            hopeful = self._hopeful(stacked([own, stored]), old_leaders, weeks)
+            wanted = Lookup(staging.pin(hopeful), _GRAM)
+            added = stacked([own.where("word IS NULL"), wanted.join(own, ["count"], "left_semi")])
+        earlier = wanted.join(stored, ["version"], "left_semi")
         old_totals = old_leaders.selectExpr(WEEK, "n", "total AS count").distinct()
         # An old leader that the papers don't use keeps its count; the others' sum exceeds it.
         contenders = (
-            stacked([own, earlier, old_totals, old_leaders.withColumnRenamed("count", "held")])
+            stacked([added, earlier, old_totals, old_leaders.withColumnRenamed("count", "held")])
             .groupBy(*_GRAM)
             .agg(F.greatest(F.sum("count"), F.max("held")).alias("count"))
         )
         return self._rows(own, staging.pin(leaders_and_totals(contenders, [WEEK], self._k)))
 
+    def _hopeful(self, counts: DataFrame, leaders: DataFrame, weeks: Collection[date]) -> DataFrame:
+        """The grams whose `counts` may add up to that of the last leader, found without adding.
+
+        A gram has at most one row in the load and one in each partition of its week. A sum of m
+        rows reaches a count only if one of them reaches an m-th of it.
+        """
+        partitions = Counter(week for _, week in self._store.partitions(GRAM_COUNT.name, weeks))
+        rows_per_gram = max(partitions.values(), default=0) + 1
+        last = F.expr(f"if(count(*) < {self._k}, 0, min(count)) AS bar")
+        one_row_per_list = leaders.groupBy(WEEK, "n").agg(last)
+        return (
+            counts.join(F.broadcast(one_row_per_list), [WEEK, "n"], "left")
+            .where(f"word IS NOT NULL AND count * {rows_per_gram} >= coalesce(bar, 0)")
+            .select(_GRAM)
+            .distinct()
+        )
+
     def _counts_and_totals(self, papers: DataFrame) -> DataFrame:
         grams = title_grams(dated_titles(papers), self._stop_words, [WEEK])
         return counts_and_totals(grams, [WEEK])

@@ -8,7 +8,7 @@ import pytest
 from papertrends.operators import admission, keywords, skew
 from papertrends.operators.admission import candidates
 from papertrends.operators.stop_words import StopWords
-from papertrends.plans import loading, maintenance, merging, paper_index, space
+from papertrends.plans import loading, maintenance, merging, paper_index, running_counts, space
 from papertrends.plans.paper_index import PAPER_INDEX, PaperIndex
 from papertrends.plans.running_counts import COUNT_TABLES, GRAM_LEADER, RunningCounts, stored_counts
 from papertrends.schemas import WEEK
@@ -136,6 +136,31 @@ def test_a_gram_below_the_cut_keeps_its_count_and_overtakes(spark, stop_words, t
     assert leaders == ["model", "deep"]
 
 
+def test_a_large_load_adds_up_only_grams_that_can_lead(
+    spark, stop_words, tmp_path, staging, monkeypatch
+):
+    titles = ["graph"] * 10 + ["model"] * 9 + ["deep"] * 3
+    papers = [("core", str(at), title, None, MONDAY) for at, title in enumerate(titles)]
+    store = store_of(spark, tmp_path, *COUNT_TABLES, paper=papers)
+    counts, ranked = RunningCounts(store, stop_words, k=2), set()
+
+    def recorded(contenders, *arguments):
+        ranked.update(rows_of(contenders, "word"))
+        return keywords.leaders_and_totals(contenders, *arguments)
+
+    monkeypatch.setattr(running_counts, "SMALL_LOAD_GRAMS", 0)
+    monkeypatch.setattr(running_counts, "leaders_and_totals", recorded)
+    for rare in "neural", "quantum":
+        title = f"deep of deep of deep of {rare}"
+        works = candidates(works_of(spark, (title, title, str(MONDAY))))
+        accepted = loading.admit_to(store, works, staging).accepted
+        rows = counts.additions(accepted, [MONDAY], staging)
+        loading.add_papers(store, accepted, rows, {GRAM_LEADER.name: [MONDAY]}, counts.progress)
+    leaders = rows_of(store.read(GRAM_LEADER.name), "word", "count", "total")
+    assert_same_rows(leaders, [("graph", 10, 30), ("deep", 9, 30)])
+    assert ranked == {("graph",), ("model",), ("deep",), (None,)}
+
+
 def test_counts_follow_deletions_and_new_stop_words(spark, store, inputs, files_opened):
     store, stop_words = Store.existing(spark, store.location, COUNT_TABLES), inputs.stop_words
     RunningCounts(store, stop_words).catch_up()
