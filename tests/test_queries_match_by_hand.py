@@ -5,7 +5,7 @@ from datetime import date, timedelta
 
 import pytest
 
-from papertrends.plans import schedule
+from papertrends.plans import running_counts, schedule
 from papertrends.queries import loads, pages, streams
 from tests import by_hand
 from tests.support import assert_same_rows, rows_of
@@ -119,6 +119,12 @@ def test_stream_ngram_counts(spark, data_dir, chain):
     assert_same_rows(streams.stream_ngram_counts(spark, data_dir).collect(), expected)
 
 
+def test_large_batches_keep_the_counts_of_grams_that_cannot_lead(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(running_counts, "SMALL_LOAD_GRAMS", 0)
+    monkeypatch.setattr(running_counts.RunningCounts.__init__, "__defaults__", (1,))
+    test_stream_ngram_counts(spark, awkward_dir, by_hand.Chain(awkward_dir))
+
+
 def test_plan_catchup_runs(spark, data_dir, chain):
     def per_run(papers):
         return Counter((p["api_name"], by_hand.monday(p["published_date"])) for p in papers)
