@@ -5,7 +5,7 @@ A paper with very many rows is salted in the join, and a hot name is summed on t
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from papertrends.functions.dates import month_start, previous_month
@@ -22,6 +22,7 @@ from papertrends.schemas import MONTH, PAPER_KEY
 AUTHOR_LABEL = ("name",)
 JOURNAL_LABEL = ("name", "issn")
 UNKNOWN_PUBLISHER = "(unknown)"
+ROWS_PER_TASK = 300_000
 
 _ROLLUP_LEVELS = ["publisher_month", "publisher", "month", "all"]
 
@@ -105,8 +106,13 @@ def keyword_authors(
 
 
 def publisher_rollup(papers: DataFrame, authors: DataFrame, journals: DataFrame) -> DataFrame:
-    """Output and metadata coverage per publisher and month, with subtotals by `level`."""
-    cell = ["publisher", MONTH]
+    """Output and metadata coverage per publisher and month, with subtotals by `level`.
+
+    For each subtotal, a name is counted in the first of the cells that have it. All figures then
+    add up, so the subtotals are sums over cells. Tasks grow in number with the rows, not in size.
+    """
+    cell, cores = ["publisher", MONTH], papers.sparkSession.sparkContext.defaultParallelism
+    tasks = max(max(authors.count(), papers.count()) // ROWS_PER_TASK, cores)
     dated = papers.where("published_date IS NOT NULL").select(
         *PAPER_KEY,
         F.when(is_filled("publisher"), F.col("publisher"))
@@ -117,7 +123,8 @@ def publisher_rollup(papers: DataFrame, authors: DataFrame, journals: DataFrame)
     )
     in_journal = journals.where(is_given("name")).selectExpr(*PAPER_KEY, "true AS listed")
     paper_figures = (
-        dated.join(in_journal.distinct(), PAPER_KEY, "left")
+        dated.repartition(tasks, *PAPER_KEY)
+        .join(in_journal.distinct(), PAPER_KEY, "left")
         .groupBy(*cell)
         .agg(
             F.count("*").alias("papers"),
@@ -125,25 +132,40 @@ def publisher_rollup(papers: DataFrame, authors: DataFrame, journals: DataFrame)
             F.count("listed").alias("with_journal"),
         )
     )
+
+    def is_first(*within: str) -> Column:
+        others = (column for column in cell if column not in within)
+        return F.row_number().over(Window.partitionBy("name", *within).orderBy(*others)) == 1
+
+    named = authors.where(is_given("name"))
+    counted = [f"names_of_{level}" for level in _ROLLUP_LEVELS]
+    firsts = F.lit(True), is_first("publisher"), is_first(MONTH), is_first()
     name_figures = (
-        join_children(authors.where(is_given("name")), dated)
+        SaltedJoin(named, PAPER_KEY, with_copies_apart("name"))
+        .join(named, dated, tasks=tasks)
         .groupBy(*cell, "name")
-        .agg(F.count("*").alias("author_rows"))
+        .count()
+        .repartition(tasks, "name")
+        .withColumns(dict(zip(counted, firsts)))
+        .groupBy(*cell)
+        .agg(F.sum("count").alias("author_rows"), *(F.count_if(one).alias(one) for one in counted))
     )
     figures = ["papers", "with_doi", "with_journal", "author_rows"]
     sums = [F.sum(name).alias(name) for name in figures]
-    level = F.get(F.lit(_ROLLUP_LEVELS), 2 * F.grouping("publisher") + F.grouping(MONTH))
-    # Names stay in the first grouping, so that the grand total's distinct count is spread out too.
-    name_sets = [[*cell, "name"], ["publisher", "name"], [MONTH, "name"], ["name"]]
-    per_name = (
+    level = 2 * F.grouping("publisher") + F.grouping(MONTH)
+    subtotals = (
         paper_figures.unionByName(name_figures, allowMissingColumns=True)
-        .groupingSets(name_sets, *cell, "name")
-        .agg(level.alias("level"), *sums)
+        .cube(*cell)
+        .agg(
+            F.get(F.lit(_ROLLUP_LEVELS), level).alias("level"),
+            F.get(F.array(*map(F.sum, counted)), level).alias("names"),
+            *sums,
+        )
     )
     total_of_nothing = papers.sparkSession.sql("SELECT 'all' AS level")
     return (
-        per_name.unionByName(total_of_nothing, allowMissingColumns=True)
+        subtotals.unionByName(total_of_nothing, allowMissingColumns=True)
         .groupBy("level", *cell)
-        .agg(*sums, F.count("name").alias("distinct_authors"))
+        .agg(*sums, F.sum("names").alias("distinct_authors"))
         .fillna(0)
     )

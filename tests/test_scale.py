@@ -1,6 +1,7 @@
 """Hot keys, huge groups and long chains, and the plans that large inputs depend on."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import date
 from itertools import combinations
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from papertrends import schemas, workspace
-from papertrends.operators import admission, graph, pairs, ranking, skew
+from papertrends.operators import admission, graph, leaderboards, pairs, ranking, skew
 from papertrends.operators.keywords import keyword_rows
 from papertrends.plans.charts import Charts
 from papertrends.plans.keyword_upkeep import papers_of_weeks
@@ -233,3 +234,12 @@ def test_a_cluster_never_falls_back_on_a_local_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="all executors share"):
         workspace.shared_root(spark)
+
+
+def test_the_rollup_deals_names_over_more_tasks_as_they_grow(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(leaderboards, "ROWS_PER_TASK", 200)
+    tasks = InputTables(spark, sample_dir).authors.count() // 200
+    tasks = max(tasks, spark.sparkContext.defaultParallelism)
+    result = catalogue()["publisher_output_rollup"](spark, sample_dir)
+    assert re.search(rf"hashpartitioning\(name#\d+, {tasks}\)", final_plan(result))
+    assert_same_rows(result.collect(), run_sql(sample_dir, reports_sql.PUBLISHER_OUTPUT_ROLLUP)[1])
