@@ -6,15 +6,19 @@ comparison" (2005), and the alignment follows the furthest-reaching diagonals of
 
 import heapq
 from bisect import bisect_right
-from collections.abc import Iterator, Sequence
-from itertools import accumulate, islice
+from collections.abc import Generator, Iterator, Sequence
+from itertools import accumulate, batched, islice
 from typing import NamedTuple
 
+import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
+
 GAP_COST = 0.05
 MAX_GAP_WORDS = 100
 
 _NO_CHAIN = (float("-inf"), -1)
 _STRIDE = 16
+_FEW_PAIRS = 8
 
 
 class Match(NamedTuple):
@@ -50,8 +54,8 @@ class FenwickMaxima:
         self._tree = [_NO_CHAIN] * (places + 1)
 
     def offer(self, place: int, entry: tuple[float, int]) -> None:
-        while place < len(self._tree):
-            self._tree[place] = max(self._tree[place], entry)
+        while place < len(self._tree) and self._tree[place] < entry:
+            self._tree[place] = entry
             place += place & -place
 
     def best(self, places: int) -> tuple[float, int]:
@@ -85,6 +89,9 @@ def chain_scores(matches: Sequence[Match]) -> list[tuple[float, int]]:
 def chains(matches: Sequence[Match]) -> Iterator[list[Match]]:
     """Deal all matches into collinear chains, the best one first, and cut these at wide gaps."""
     matches = sorted(matches)
+    if len(matches) == 1:
+        yield matches
+        return
     best = chain_scores(matches)
     unused = set(range(len(matches)))
     for number in sorted(unused, key=best.__getitem__, reverse=True):
@@ -119,6 +126,8 @@ def _wavefronts(words: Sequence[int], source: Sequence[int]) -> Iterator[dict[in
 
 def edit_distance(words: Sequence[int], source: Sequence[int], limit: int) -> int | None:
     """The fewest edits between two sequences, or None if that is more than `limit`."""
+    if abs(len(source) - len(words)) > limit or len(set(words).difference(source)) > limit:
+        return None
     for edits, front in enumerate(islice(_wavefronts(words, source), limit + 1)):
         if front.get(len(source) - len(words)) == len(words):
             return edits
@@ -181,6 +190,89 @@ def _steps(words: Sequence[int], source: Sequence[int], patience: int) -> list[t
     return found[::-1]
 
 
+def _equal_runs(windows: np.ndarray, at: np.ndarray, there: np.ndarray, room: np.ndarray):
+    """`_equal_run` for many places among the `windows` of `_STRIDE` words."""
+    runs, going = np.zeros(len(at), int), np.arange(len(at))
+    while len(going):
+        differs = windows[at[going] + runs[going]] != windows[there[going] + runs[going]]
+        equal = differs.argmax(axis=1)
+        equal[(equal == 0) & ~differs[:, 0]] = _STRIDE
+        runs[going] += equal
+        going = going[(equal == _STRIDE) & (runs[going] < room[going])]
+    return np.minimum(runs, room)
+
+
+def _greatest(table: np.ndarray, keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each value, the greatest one of its key. The table has room for all keys."""
+    table[keys] = values
+    np.maximum.at(table, keys, values)
+    return table[keys]
+
+
+def _steps_of_many(
+    pairs: Sequence[tuple[np.ndarray, np.ndarray]], patience: int
+) -> list[list[tuple[Match, int]]]:
+    """The `_steps` of each pair of texts. All their fronts advance together, an edit at a time.
+
+    Arrays don't pay for a few pairs, so those that go on longest are left to `_steps`.
+    """
+    if len(pairs) <= _FEW_PAIRS:
+        return [_steps(words.data, source.data, patience) for words, source in pairs]
+    texts = [text for pair in pairs for text in pair]
+    words = np.concatenate([*texts, np.zeros(_STRIDE, texts[0].dtype)])
+    bounds = np.cumsum([0, *map(len, texts)])
+    starts, middles, ends = bounds[:-1:2].copy(), bounds[1::2].copy(), bounds[2::2].copy()
+    windows, table = sliding_window_view(words, _STRIDE), np.empty(len(words) + len(pairs), int)
+
+    pair = np.flatnonzero((starts < middles) & (middles < ends))
+    at, there, equal, way = starts[pair], middles[pair], np.zeros_like(pair), np.full_like(pair, -1)
+    best, edits, ways, count = np.zeros(len(pairs), int), 0, [np.empty((7, 0), int)], 0
+    while np.count_nonzero(pair[1:] != pair[:-1]) >= _FEW_PAIRS:
+        room, source_room = middles[pair] - at, ends[pair] - there
+        hits = np.flatnonzero(words[at] == words[there])
+        run, places = np.zeros_like(at), (at[hits], there[hits])
+        run[hits] = _equal_runs(windows, *places, np.minimum(room[hits], source_room[hits]))
+        at, there, equal = at + run, there + run, equal + run
+        spent = np.full_like(hits, edits)
+        ways.append(np.array([pair[hits], *places, run[hits], spent, way[hits], equal[hits]]))
+        way[hits], count = np.arange(count, count + len(hits)), count + len(hits)
+
+        leading = np.maximum.accumulate((pair << 32) + equal) & 0xFFFFFFFF
+        goes_on = equal + patience > np.maximum(leading, best[pair] + edits)
+        goes_on &= (run < room) & (run < source_room)
+        np.maximum.at(best, pair[hits], equal[hits] - edits)
+        in_text, in_source = goes_on & (run + 1 < room), goes_on & (run + 1 < source_room)
+        # A substitution, a word of the text alone, and a word of the source alone.
+        moves = np.flatnonzero(np.column_stack((in_text & in_source, in_text, in_source)))
+        origin = moves // 3
+        kind = moves - 3 * origin
+        at, there = at[origin] + (kind != 2), there[origin] + (kind != 1)
+
+        # Each diagonal keeps its furthest move, the first of equal ones, in its first move's place.
+        diagonals, merit = starts[pair][origin] + there - at, (at << 32) + equal[origin]
+        earliness = np.arange(len(moves), 0, -1)
+        opening = np.flatnonzero(earliness == _greatest(table, diagonals, earliness))
+        is_furthest = merit == _greatest(table, diagonals, merit)
+        kept = len(moves) - _greatest(table, diagonals, earliness * is_furthest)[opening]
+        origin, at, there = origin[kept], at[kept], there[kept]
+        pair, equal, way, edits = pair[origin], equal[origin], way[origin], edits + 1
+
+    owners, at, there, run, spent, previous, equal = np.concatenate(ways, axis=1)
+    worth, chosen = equal * (patience + 1) - spent, np.full(len(pairs), count)
+    worthiest = np.flatnonzero(worth == _greatest(table, owners, worth))
+    np.minimum.at(chosen, owners[worthiest], worthiest)
+    trail = np.column_stack((at - starts[owners], there - middles[owners], run, spent, previous))
+    found = [[] for _ in pairs]
+    for steps, last in zip(found, chosen.tolist()):
+        while 0 <= last < count:
+            start, source_start, length, edits, last = trail[last].tolist()
+            steps.append((Match(start, source_start, length), edits))
+        steps.reverse()
+    for unfinished in set(pair.tolist()):
+        (found[unfinished],) = _steps_of_many([pairs[unfinished]], patience)
+    return found
+
+
 def _worthwhile(steps: Sequence[tuple[Match, int]]) -> int:
     """How many of the steps to take so that the last ones have an equal word for each edit."""
     equal = accumulate(run.length for run, _ in steps)
@@ -192,7 +284,9 @@ def _longest_passages(
     runs: Sequence[tuple[Match, int]], words_per_edit: int, min_words: int
 ) -> list[Passage]:
     """The ranges from run to run that are long and alike enough, and lie in no other such range."""
-    debts = [edits * words_per_edit - run.end for run, edits in runs]
+    if runs[-1][0].end - runs[0][0].start < min_words:
+        return []
+    debts = [edits * words_per_edit - start - length for (start, _, length), edits in runs]
     least_ahead = list(accumulate(reversed(debts), min))[::-1]
     found = []
     for first, before in runs:
@@ -200,6 +294,8 @@ def _longest_passages(
         if last.end - first.start >= min_words and not (found and last.end <= found[-1].end):
             in_source = first.source_start, last.source_end
             found.append(Passage(first.start, last.end, *in_source, edits - before))
+            if last is runs[-1][0]:
+                break
     return found
 
 
@@ -220,32 +316,25 @@ def _bridged(
     yield runs
 
 
-def align(
+def _alignment(
     matches: Sequence[Match],
-    words: Sequence[int],
-    source: Sequence[int],
+    words: np.ndarray,
+    source: np.ndarray,
     words_per_edit: int,
     min_words: int,
-) -> tuple[list[Passage], list[Match]]:
-    """The passages along the matches' chains, with `words_per_edit` words or more for every edit.
-
-    Chains are bridged and extended over as many edits in a row as the shortest passage may have.
-    Identity is judged afterwards, so it doesn't matter where in a passage its edits lie. A text
-    that repeats itself meets one place of the source over and over; equal settings are tried once.
-
-    Also returned are the outermost equal runs, which tell whether the words given were enough.
-    """
+) -> Generator[tuple, tuple, tuple[list[Passage], list[Match]]]:
+    """`align` for one text. It yields what lies before and after a chain and is sent the steps."""
     patience, found, covered = min_words // words_per_edit, [], bytearray(len(words))
     outermost, fruitless = [], set()
     for chain in chains(matches):
-        for runs in _bridged(chain, words, source, patience):
+        for runs in _bridged(chain, words.data, source.data, patience):
             (first, _), (last, edits) = runs[0], runs[-1]
-            around = words[max(first.start - min_words, 0) : last.end + min_words]
-            setting = first.source_start, last.source_end, min(first.start, min_words), *around
-            if all(covered[first.start : last.end]) or setting in fruitless:
+            around = words[max(first.start - min_words, 0) : last.end + min_words].tobytes()
+            setting = first.source_start, last.source_end, min(first.start, min_words), around
+            if 0 not in covered[first.start : last.end] or setting in fruitless:
                 continue
-            back = _steps(words[: first.start][::-1], source[: first.source_start][::-1], patience)
-            on = _steps(words[last.end :], source[last.source_end :], patience)
+            backwards = words[: first.start][::-1], source[: first.source_start][::-1]
+            back, on = yield backwards, (words[last.end :], source[last.source_end :])
             before = [
                 (Match(first.start - a - size, first.source_start - b - size, size), -spent)
                 for (a, b, size), spent in back
@@ -266,3 +355,31 @@ def align(
             found += passages
             outermost += solid[0][0], solid[-1][0]
     return found, outermost
+
+
+def align(
+    requests: Sequence[tuple[Sequence[Match], np.ndarray, np.ndarray]],
+    words_per_edit: int,
+    min_words: int,
+) -> list[tuple[list[Passage], list[Match]]]:
+    """For each of some (matches, words, source), the passages along the matches' chains that have
+    `words_per_edit` words or more for every edit.
+
+    Chains are bridged and extended over as many edits in a row as the shortest passage may have.
+    Identity is judged afterwards, so it doesn't matter where in a passage its edits lie. A text
+    that repeats itself meets one place of the source over and over; equal settings are tried once.
+
+    Also returned are the outermost equal runs, which tell whether the words given were enough.
+    """
+    alignments = [_alignment(*request, words_per_edit, min_words) for request in requests]
+    results, replies = [None] * len(requests), dict.fromkeys(range(len(requests)))
+    while replies:
+        asking, pairs = [], []
+        for number, steps in replies.items():
+            try:
+                pairs += alignments[number].send(steps)
+                asking.append(number)
+            except StopIteration as finished:
+                results[number] = finished.value
+        replies = dict(zip(asking, batched(_steps_of_many(pairs, min_words // words_per_edit), 2)))
+    return results

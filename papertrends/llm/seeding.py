@@ -21,15 +21,24 @@ BLOCK_WORDS = 500_000
 BUCKET_WORDS = 2_000_000
 
 
+def unpacked_codes(codes: pa.Array) -> Ragged:
+    """The words of some texts or excerpts."""
+    packed = Ragged.of_bytes(codes)
+    return Ragged(packed.values.view(CODE), packed.offsets // CODE.itemsize)
+
+
 def _grams(block: pa.Table, size: int) -> Ragged:
-    packed = Ragged.of_bytes(block["codes"].combine_chunks())
-    return gram_hashes(Ragged(packed.values.view(CODE), packed.offsets // CODE.itemsize), size)
+    return gram_hashes(unpacked_codes(block["codes"].combine_chunks()), size)
 
 
 def _shared_bits(bucket: pa.Table) -> pa.Table:
-    prints = [np.frombuffer(packed, np.uint32) for packed in bucket["packed"].to_pylist()]
-    _, places, counts = np.unique(np.concatenate(prints), return_inverse=True, return_counts=True)
-    answers = np.split((counts > 1)[places], np.cumsum([len(part) for part in prints])[:-1])
+    prints = unpacked_codes(bucket["packed"].combine_chunks())
+    # Sorting values with their places attached is several times faster than sorting places.
+    ranked = np.sort((prints.values.astype(np.int64) << 32) + np.arange(len(prints.values)))
+    twins = np.flatnonzero(np.diff(ranked >> 32) == 0)
+    is_shared = np.zeros(len(ranked), bool)
+    is_shared[ranked[np.append(twins, twins + 1)] & 0xFFFFFFFF] = True
+    answers = np.split(is_shared, prints.offsets[1:-1])
     packed = pa.array([np.packbits(answer).tobytes() for answer in answers])
     return bucket.select(["block", "bucket"]).append_column("packed", packed)
 
@@ -37,7 +46,8 @@ def _shared_bits(bucket: pa.Table) -> pa.Table:
 def repeated_grams(texts: DataFrame, size: int, staging: Staging) -> DataFrame:
     """The `doc_id`, `checksum`, `seed` and `start` of repeated grams in stored texts' `codes`.
 
-    None is left out. The few single grams whose four bytes collide are listed too.
+    None is left out. The few single grams whose four bytes collide are listed too. The rows of a
+    text follow each other in one partition.
     """
     words = texts.agg(F.sum("words")).first()[0] or 0
     buckets = words // BUCKET_WORDS + 1
@@ -62,19 +72,17 @@ def repeated_grams(texts: DataFrame, size: int, staging: Staging) -> DataFrame:
         bits = answers.sort_by("bucket")["packed"].to_pylist()
         for (start, end), packed in zip(pairwise(bounds(distinct)), bits, strict=True):
             counts[start:end] += np.unpackbits(np.frombuffer(packed, np.uint8), count=end - start)
-        is_seed = (counts > 1)[places] & (grams.remaining >= size)
-        found = block.select(["doc_id", "checksum"])
-        columns = {"seed": grams.values.view(np.int64), "start": grams.positions.astype(np.int32)}
-        for name, values in columns.items():
-            found = found.append_column(name, grams.with_values(values).where(is_seed).to_lists())
-        return found
+        chosen = np.flatnonzero((counts > 1)[places] & (grams.remaining >= size))
+        owners = grams.rows[chosen]
+        names = {name: block[name].take(owners) for name in ("doc_id", "checksum")}
+        starts = (chosen - grams.offsets[owners]).astype(np.int32)
+        return pa.table({**names, "seed": grams.values[chosen].view(np.int64), "start": starts})
 
     block = F.pmod(F.xxhash64("doc_id", "checksum"), F.lit(words // BLOCK_WORDS + 1))
     blocks = texts.withColumn("block", block).groupBy("block")
     message = "block long, bucket long, packed binary"
     asked = blocks.applyInArrow(fingerprints, message)
     answers = staging.pin(asked.groupBy("bucket").applyInArrow(_shared_bits, message))
-    found = blocks.cogroup(answers.groupBy("block")).applyInArrow(
-        seeds, "doc_id long, checksum int, seed array<long>, start array<int>"
+    return blocks.cogroup(answers.groupBy("block")).applyInArrow(
+        seeds, "doc_id long, checksum int, seed long, start int"
     )
-    return staging.pin(found).select("doc_id", "checksum", F.inline(F.arrays_zip("seed", "start")))

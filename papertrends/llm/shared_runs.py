@@ -46,13 +46,13 @@ def merged(anchors: Group, size: int) -> Group:
     )
     leads = (anchors["source_start"] - anchors["start"]).astype(np.uint64)
     diagonals = text * GOLDEN_RATIO + source + leads
-    order = np.lexsort((anchors["start"], diagonals))
+    order = np.argsort((np.unique(diagonals, return_inverse=True)[1] << 32) + anchors["start"])
     diagonals, starts = diagonals[order], anchors["start"][order]
     is_break = (diagonals[1:] != diagonals[:-1]) | (np.diff(starts) > size)
     pieces = _chosen({**anchors, "text": text, "source": source}, order[np.append(True, is_break)])
     pieces["length"] = starts[np.append(is_break, True)] + size - pieces["start"]
     pieces["place"] = (np.unique(pieces["text"], return_inverse=True)[1] << 32) + pieces["start"]
-    return _chosen(pieces, np.lexsort((-pieces["length"], pieces["place"])))
+    return _chosen(pieces, np.argsort(pieces["place"]))
 
 
 def _parted(matches: Sequence[Match], side: int) -> list[list[Match]]:
@@ -78,6 +78,9 @@ def neighbourhoods(
     for row in _tuples(likely, (*TEXT, *SOURCE, *Match._fields)):
         by_pair[row[:2], row[2:4]].append(Match(*row[4:]))
     for (text, source), matches in by_pair.items():
+        if len(matches) == 1:
+            yield text, source, matches
+            continue
         for near in (part for in_text in _parted(matches, 0) for part in _parted(in_text, 1)):
             if sum(match.length - size + 1 for match in near) >= min_seeds:
                 yield text, source, near

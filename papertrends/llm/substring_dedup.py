@@ -1,7 +1,7 @@
 """Finds passages that a document repeats, exactly or with edits, from one with a lesser id.
 
 1. Every gram is a seed, and grams are so short that no passage has enough edits to break them all.
-   Each occurrence of a seed is joined to the seed's first one, so a passage in a million documents
+   Each occurrence of a seed is tied to the seed's first one, so a passage in a million documents
    gives a million matches, not their square.
 2. A document's matches with one source, unless they are so few as to be chance, are chained. Each
    chain is aligned word by word, on excerpts that grow for as long as the texts go on alike.
@@ -16,8 +16,8 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import batched, pairwise
-from typing import NamedTuple
+from itertools import batched, compress, pairwise
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -25,31 +25,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from papertrends.llm import shared_runs
+from papertrends.llm import first_holders, shared_runs
 from papertrends.llm.arrays import bind
 from papertrends.llm.batches import (
     Group,
     Ragged,
-    map_batches,
+    map_to_rows,
     per_group,
     releasing_shuffles,
     sliced_udf,
 )
-from papertrends.llm.chaining import Match, align
+from papertrends.llm.chaining import Match, Passage, align
 from papertrends.llm.corpus import attach, digest_of, unused_name, whole_text
-from papertrends.llm.seeding import CODE, repeated_grams
-from papertrends.llm.shared_runs import PAIR, SOURCE, TEXT, Name
+from papertrends.llm.seeding import CODE, repeated_grams, unpacked_codes
+from papertrends.llm.shared_runs import PAIR, TEXT, Name
 from papertrends.llm.spans import matches, replaced
-from papertrends.llm.words import word_hashes
-from papertrends.operators.skew import SaltedJoin, salted_join, with_copies_apart
+from papertrends.llm.words import gram_hashes, scrambled, word_hashes
+from papertrends.operators.skew import salted_join
 from papertrends.operators.unions import stacked
 from papertrends.workspace import Staging, save_result
 
-# Seeds are joined in several turns, so that only a part of them is on disk twice at any time.
-SEED_TURNS = 3
-WORDS_PER_GROUP = 100_000
+# A large corpus is shuffled in turns, so that only a part of a table is on disk twice at any time.
+TURNS = 3
+SMALL_CORPUS_WORDS = 1_000_000
 
-_SEEDS = "doc_id long, checksum int, seed long, start int"
 _PASSAGES = (
     "doc_id long, checksum int, source_id long,"
     " start int, end int, source_start int, source_end int, edits int"
@@ -60,6 +59,8 @@ _REQUESTS = (
 _FLANK = "struct<doc_id: long, checksum: int, source_id: long, start: int, codes: binary>"
 _FLANK_SEED_WORDS = 2
 _GROWTH = 8
+_EXCERPTS_AT_ONCE = 2_000
+_PAIR_TABLE_BITS = 21
 
 
 @dataclass(frozen=True)
@@ -120,46 +121,43 @@ def _codes(start: Column, count: Column) -> Column:
     return F.substring("codes", start * CODE.itemsize + 1, count * CODE.itemsize)
 
 
-def _seeds(excerpts: DataFrame, size: int, *among: str) -> DataFrame:
+def _listed_seeds(grams: pa.RecordBatch) -> Group:
+    return {name: grams[name].to_numpy() for name in grams.column_names}
+
+
+def _gram_seeds(excerpts: pa.RecordBatch, size: int, among: str | None = None) -> Group:
     """A seed for every `size` words of the excerpts, to be matched where `among` is equal."""
-    last = _word_count() - size
-    runs = excerpts.where(last >= 0).withColumn("shift", F.explode(F.sequence(F.lit(0), last)))
-    seed = F.xxhash64(_codes(F.col("shift"), F.lit(size)), *among)
-    return runs.select(*TEXT, F.expr("start + shift AS start"), seed.alias("seed"))
+    grams = gram_hashes(unpacked_codes(excerpts["codes"]), size)
+    whole = np.flatnonzero(grams.remaining >= size)
+    owners, seeds = grams.rows[whole], grams.values[whole]
+    if among:
+        seeds += scrambled(excerpts[among].to_numpy())[owners]
+    starts = whole + (excerpts["start"].to_numpy() - grams.offsets[:-1])[owners]
+    names = {name: excerpts[name].to_numpy()[owners] for name in TEXT}
+    return {**names, "seed": seeds, "start": starts}
 
 
-def _anchors(seeds: DataFrame) -> DataFrame:
-    """Each later occurrence of a seed, with the text and start of its first one."""
-    place = F.struct(*TEXT, "start")
-    by_seed = SaltedJoin(seeds, ["seed"], with_copies_apart("doc_id", "start"))
-    later = by_seed.with_least(seeds, "first", place).where(place != F.col("first"))
-    columns = *TEXT, "start"
-    return later.select(*columns, "first.*").toDF(*columns, *SOURCE, "source_start")
+def _paired_seeds(texts: pa.RecordBatch) -> Group:
+    packed = Ragged.of_bytes(texts["pairs"])
+    pairs = Ragged(packed.values.view(PAIR), packed.offsets // PAIR.itemsize)
+    names = {name: texts[name].to_numpy().repeat(pairs.lengths) for name in TEXT}
+    return names | {name: pairs.values[name] for name in PAIR.names}
 
 
-def _anchors_in_turns(seeds: DataFrame, staging: Staging) -> DataFrame:
-    turn = F.pmod("seed", F.lit(SEED_TURNS))
-    return stacked([staging.pin(_anchors(seeds.where(turn == at))) for at in range(SEED_TURNS)])
+def _total(rows: DataFrame, count: Column) -> int:
+    return int(rows.agg(F.sum(count)).first()[0] or 0)
 
 
 def _request(text: Name, source: Name, found: Sequence[Match], margin: int) -> tuple:
     """The ranges of both texts around some matches, and the matches as a flat list."""
     ranges = []
     for side, name in enumerate((text, source)):
-        start = min(match[side] for match in found)
-        end = max(match[side] + match.length for match in found)
+        start = min([match[side] for match in found])
+        end = max([match[side] + match.length for match in found])
         ranges.append((*name, max(start - margin, 0), end + margin))
     return ranges, [number for match in found for number in match]
 
 
-def _unpacked_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        packed = Ragged.of_bytes(batch["pairs"])
-        pairs = Ragged(packed.values.view(PAIR), packed.offsets // PAIR.itemsize)
-        names = {name: batch[name].take(pairs.rows) for name in TEXT}
-        yield pa.record_batch(names | {name: pairs.values[name].copy() for name in PAIR.names})
-
-
 def _flanks(found: Sequence[Match], reach: int) -> Iterator[tuple[int, int]]:
     """The words between some matches and within `reach` of them, with one matched at each end."""
     start = max(min(found).start - reach, 0)
@@ -170,12 +168,13 @@ def _flanks(found: Sequence[Match], reach: int) -> Iterator[tuple[int, int]]:
     yield start, start + 1 + reach
 
 
-def _share_enough(words: list[int], source: list[int], matching: Matching) -> bool:
+def _share_enough(words: np.ndarray, source: np.ndarray, matching: Matching) -> bool:
     """Whether two excerpts have as many word pairs and words in common as every passage has."""
     least_words, least_pairs = matching.least_shared
-    return (
-        sum(map(set(pairwise(source)).__contains__, pairwise(words))) >= least_pairs
-        and (Counter(words) & Counter(source)).total() >= least_words
+    own, other = words.tolist(), source.tolist()
+    return sum(map(set(pairwise(other)).__contains__, pairwise(own))) >= least_pairs and (
+        len(set(own).intersection(other)) >= least_words
+        or (Counter(own) & Counter(other)).total() >= least_words
     )
 
 
@@ -188,32 +187,92 @@ class _Excerpt(NamedTuple):
     codes: bytes
 
 
-def _aligned_passages(excerpts: Group, matching: Matching, with_flanks: bool) -> Iterator[tuple]:
+def _most_shared_pairs(excerpts: Ragged) -> np.ndarray:
+    """For excerpts that alternate with their sources, at most how many word pairs each shares.
+
+    Sources mark their pairs in one hashed table, where a collision can only raise a count.
+    """
+    numbers, words = np.arange(len(excerpts)), excerpts.values
+    slots = scrambled(numbers // 2).astype(CODE).repeat(excerpts.lengths) + words * CODE.type(31)
+    slots[:-1] += words[1:]
+    slots >>= 32 - _PAIR_TABLE_BITS
+    in_source = (numbers % 2 == 1).repeat(excerpts.lengths)
+    is_marked = np.zeros(1 << _PAIR_TABLE_BITS, bool)
+    is_marked[slots[in_source]] = True
+    hits = np.flatnonzero(is_marked[slots[~in_source]])
+    return np.diff(np.searchsorted(hits, np.cumsum(excerpts.lengths[::2])), prepend=0)
+
+
+def _whole_requests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted excerpts, two for each request, in batches that part none of them."""
+    left_over = []
+    for batch in batches:
+        batch = pa.concat_batches([*left_over, batch])
+        paired = len(batch) - len(batch) % 2
+        left_over = [batch[paired:]]
+        for start in range(0, paired, _EXCERPTS_AT_ONCE):
+            yield batch[start : min(start + _EXCERPTS_AT_ONCE, paired)]
+
+
+class _Comparison:
+    """A request with its excerpts. Matches are `near` in the texts and `shifted` in these."""
+
+    def __init__(self, sides: tuple[_Excerpt, _Excerpt], chain: np.ndarray):
+        self.sides = own, other = sides
+        self.near = near = list(map(Match._make, batched(chain.tolist(), 3)))
+        self.shifted = [Match(a - own.start, b - other.start, length) for a, b, length in near]
+        self.margin = own.end - max([start + length for start, _, length in near])
+
+    def words(self) -> list[np.ndarray]:
+        return [np.frombuffer(side.codes, CODE) for side in self.sides]
+
+    def is_promising(self, most_pairs: int, matching: Matching) -> bool:
+        """A widened request has shared enough before, and so does one with a passage as a match."""
+        least = matching.min_words
+        if self.margin > least or max([match.length for match in self.near]) >= least:
+            return True
+        return most_pairs >= matching.least_shared[1] and _share_enough(*self.words(), matching)
+
+
+def _aligned_batches(
+    batches: Iterable[pa.RecordBatch], matching: Matching, with_flanks: bool
+) -> Iterator[tuple]:
+    for batch in _whole_requests(batches):
+        columns = (batch[name].to_numpy(False).tolist() for name in _Excerpt._fields)
+        sides = batched(map(_Excerpt, *columns), 2)
+        compared = list(map(_Comparison, sides, batch["chain"].to_numpy(False)[::2]))
+        most_pairs = _most_shared_pairs(unpacked_codes(batch["codes"])).tolist()
+        promising = [one.is_promising(most, matching) for one, most in zip(compared, most_pairs)]
+        requests = [(one.shifted, *one.words()) for one in compress(compared, promising)]
+        aligned = iter(align(requests, matching.words_per_edit, matching.min_words))
+        for one, was_aligned in zip(compared, promising, strict=True):
+            passages, runs = next(aligned) if was_aligned else ((), ())
+            yield from _outcome(one, passages, runs, matching.min_words // 2, with_flanks)
+
+
+def _outcome(
+    compared: _Comparison,
+    passages: Sequence[Passage],
+    runs: Sequence[Match],
+    room: int,
+    with_flanks: bool,
+) -> Iterator[tuple]:
     """The passages of one request, or a wider request if the texts may go on alike beyond it.
 
     If it has no passage so far, the text's flanks can be given too.
     """
-    columns = (excerpts[name].tolist() for name in ("side", *TEXT, "start", "end", "codes"))
-    own, other = (_Excerpt(*row) for row in sorted(zip(*columns)))
-    words, source = (np.frombuffer(side.codes, CODE).tolist() for side in (own, other))
+    own, other = compared.sides
     text, origin = (own.doc_id, own.checksum), (other.doc_id, other.checksum)
     offset, source_offset = own.start, other.start
-    near = [Match(*match) for match in batched(excerpts["chain"][0].tolist(), 3)]
-    shifted = [Match(a - offset, b - source_offset, length) for a, b, length in near]
-    margin = own.end - max(match.end for match in near)
-    passages, runs, room = [], [], matching.min_words // 2
-    # A widened request has shared enough before, and so does one with a whole passage as a match.
-    is_sure = margin > matching.min_words or any(one.length >= matching.min_words for one in near)
-    if is_sure or _share_enough(words, source, matching):
-        passages, runs = align(shifted, words, source, matching.words_per_edit, matching.min_words)
-    for start, end in () if passages or not with_flanks else _flanks(shifted, room):
+    for start, end in () if passages or not with_flanks else _flanks(compared.shifted, room):
         codes = own.codes[start * CODE.itemsize : end * CODE.itemsize]
         yield None, (*text, origin[0], offset + start, codes), None, None
-    for (side, _, _, start, end, _), fetched in (own, len(words)), (other, len(source)):
-        nears_start = runs and any(run[side] < room for run in runs)
-        nears_end = runs and any(run[side] + run.length > fetched - room for run in runs)
+    for side, _, _, start, end, codes in (own, other) if runs else ():
+        fetched = len(codes) // CODE.itemsize
+        nears_start = any(run[side] < room for run in runs)
+        nears_end = any(run[side] + run.length > fetched - room for run in runs)
         if (nears_start and start > 0) or (nears_end and start + fetched == end):
-            yield None, None, *_request(text, origin, near, _GROWTH * margin)
+            yield None, None, *_request(text, origin, compared.near, _GROWTH * compared.margin)
             return
     for found in passages:
         in_text = found.start + offset, found.end + offset
@@ -221,22 +280,39 @@ def _aligned_passages(excerpts: Group, matching: Matching, with_flanks: bool) ->
         yield (*text, origin[0], *in_text, *in_source, found.edits), None, None, None
 
 
+class _Seeds(NamedTuple):
+    """At `most` so many seeds of `size` words, which are `read` from `rows`, text by text."""
+
+    rows: DataFrame
+    read: Callable[[pa.RecordBatch], Group]
+    most: int
+    size: int
+
+    @classmethod
+    def of_excerpts(cls, excerpts: DataFrame, size: int, among: str | None = None) -> Self:
+        by_text = excerpts.repartition(*TEXT).sortWithinPartitions(*TEXT)
+        read = partial(_gram_seeds, size=size, among=among)
+        return cls(by_text, read, _total(excerpts, _word_count()), size)
+
+
 class _Search:
     """The steps from seeds to passages, over stored `_coded_texts`."""
 
     def __init__(self, texts: DataFrame, matching: Matching, staging: Staging):
         self._texts, self._matching, self._staging = texts, matching, staging
-        self._groups = (texts.agg(F.sum("words")).first()[0] or 0) // WORDS_PER_GROUP + 1
+        self._words = _total(texts, F.col("words"))
+        self._turns = TURNS if self._words > SMALL_CORPUS_WORDS else 1
 
     def passages(self) -> Iterator[DataFrame]:
         """The passages of each pass, until no alignment asks for more words."""
         staging = self._staging
         excerpts = staging.pin(self._excerpts(self._texts, self._first_requests()))
-        yield staging.pin(self._exact_passages(excerpts.where("size(chain) = 0")))
-        found = self._aligned(excerpts.where("size(chain) > 0"), with_flanks=True)
+        yield self._exact_passages(excerpts.where("size(chain) = 0").drop("chain"))
+        first_pass = partial(self._aligned, with_flanks=True)
+        found = self._in_turns(excerpts.where("size(chain) > 0"), "request", first_pass, staging)
         staging.release(excerpts)
 
-        retries = self._among_later_holders(found.select("flank.*"))
+        retries = [self._among_later_holders(found.where("flank IS NOT NULL").select("flank.*"))]
         while True:
             yield found.where("passage IS NOT NULL").select("passage.*")
             wider = found.where("ranges IS NOT NULL").select("ranges", "chain")
@@ -245,24 +321,43 @@ class _Search:
                 return
             wanted = staging.pin(requests.select(F.inline("ranges")).select(*TEXT).distinct())
             texts = self._texts.join(wanted, list(TEXT), "left_semi")
-            found = self._aligned(self._excerpts(texts, requests))
+            found = staging.pin(self._aligned(self._excerpts(texts, requests)))
+
+    def _in_turns(
+        self, rows: DataFrame, key: str, step: Callable[[DataFrame], DataFrame], staging: Staging
+    ) -> DataFrame:
+        """The stored result of a step that shuffles stored rows by a key."""
+        turn = F.pmod(F.xxhash64(key), F.lit(self._turns))
+        return stacked([staging.pin(step(rows.where(turn == at))) for at in range(self._turns)])
 
     def _from_pieces(
-        self, anchors: DataFrame, size: int, rows: Callable[[Group], Iterable[tuple]], schema: str
+        self,
+        seeds: _Seeds,
+        rows: Callable[[Group], Iterable[tuple]],
+        schema: str,
+        staging: Staging,
     ) -> DataFrame:
-        """The `rows` that follow from the merged anchors of each group of whole texts."""
-        dealt = anchors.withColumn("group", F.pmod(F.xxhash64(*TEXT), F.lit(self._groups)))
-        return per_group(dealt, ["group"], lambda own: rows(shared_runs.merged(own, size)), schema)
+        """The stored `rows` that follow from the merged anchors of each block of whole texts."""
+        size = seeds.size
+
+        def of_block(messages: Group) -> Iterable[tuple]:
+            anchors = first_holders.anchors(messages)
+            return rows(shared_runs.merged(anchors, size)) if len(anchors["start"]) else ()
+
+        with Staging(self._texts.sparkSession) as asking:
+            told = first_holders.exchange(seeds.rows, seeds.read, seeds.most, self._turns, asking)
+            step = partial(per_group, keys=["block"], function=of_block, schema=schema)
+            return self._in_turns(told, "block", step, staging)
 
-    def _requests(self, seeds: DataFrame, size: int, min_seeds: int) -> DataFrame:
-        """The requests to align texts with the first holders of their seeds of `size` words."""
-        margin = self._matching.min_words
+    def _requests(self, seeds: _Seeds, min_seeds: int) -> DataFrame:
+        """The requests to align texts with the first holders of their seeds."""
+        size, margin = seeds.size, self._matching.min_words
 
         def requests(pieces: Group) -> Iterator[tuple]:
             for near in shared_runs.neighbourhoods(pieces, size, min_seeds):
                 yield _request(*near, margin)
 
-        return self._from_pieces(_anchors(seeds), size, requests, _REQUESTS)
+        return self._from_pieces(seeds, requests, _REQUESTS, self._staging)
 
     def _first_requests(self) -> DataFrame:
         """Those of single and paired seeds, and one without a chain for each doubtful range."""
@@ -276,25 +371,21 @@ class _Search:
             for text, pairs in shared_runs.paired_seeds(pieces, size, matching.min_words):
                 yield None, None, *text, pairs
 
-        with Staging(self._texts.sparkSession) as joining:
-            with Staging(self._texts.sparkSession) as seeding:
-                anchors = _anchors_in_turns(repeated_grams(self._texts, size, seeding), joining)
+        with Staging(self._texts.sparkSession) as seeding:
+            repeated = repeated_grams(self._texts, size, seeding)
+            grams = _Seeds(repeated, _listed_seeds, self._words, size)
             schema = f"{_REQUESTS}, doc_id long, checksum int, pairs binary"
-            asked = self._from_pieces(anchors, size, requests_and_pairs, schema)
-            asked = self._staging.pin(asked)
-        paired = asked.where("pairs IS NOT NULL").select(*TEXT, "pairs")
-        paired = map_batches(paired, _unpacked_pairs, _SEEDS)
-        direct = asked.where("pairs IS NULL").select("ranges", "chain")
-        requests = self._staging.pin(direct.union(self._requests(paired, size, min_seeds=1)))
-        self._staging.release(asked)
-        return requests
-
-    def _among_later_holders(self, flanks: DataFrame) -> list[DataFrame]:
+            asked = self._from_pieces(grams, requests_and_pairs, schema, seeding)
+            paired = asked.where("pairs IS NOT NULL").select(*TEXT, "pairs")
+            count = _total(paired, F.length("pairs")) // PAIR.itemsize
+            by_pairs = self._requests(_Seeds(paired, _paired_seeds, count, size), min_seeds=1)
+            direct = asked.where("ranges IS NOT NULL").select("ranges", "chain")
+            return self._staging.pin(direct).union(by_pairs)
+
+    def _among_later_holders(self, flanks: DataFrame) -> DataFrame:
         """The requests to align texts that were compared with the same source in vain."""
-        size, turn = _FLANK_SEED_WORDS, F.pmod(F.xxhash64("source_id"), F.lit(SEED_TURNS))
-        seeds = (_seeds(flanks.where(turn == at), size, "source_id") for at in range(SEED_TURNS))
-        requests = (self._requests(part, size, self._matching.min_seeds) for part in seeds)
-        return list(map(self._staging.pin, requests))
+        seeds = _Seeds.of_excerpts(flanks, _FLANK_SEED_WORDS, among="source_id")
+        return self._requests(seeds, self._matching.min_seeds)
 
     def _excerpts(self, texts: DataFrame, requests: DataFrame) -> DataFrame:
         """The requested ranges with the `codes` of their words."""
@@ -307,8 +398,9 @@ class _Search:
     def _aligned(self, excerpts: DataFrame, with_flanks: bool = False) -> DataFrame:
         passage = StructType.fromDDL(_PASSAGES).simpleString()
         schema = f"passage {passage}, flank {_FLANK}, {_REQUESTS}"
-        align_both = partial(_aligned_passages, matching=self._matching, with_flanks=with_flanks)
-        return self._staging.pin(per_group(excerpts, ["request"], align_both, schema))
+        align_all = partial(_aligned_batches, matching=self._matching, with_flanks=with_flanks)
+        in_order = excerpts.repartition("request").sortWithinPartitions("request", "side")
+        return map_to_rows(in_order, align_all, schema)
 
     def _exact_passages(self, doubtful: DataFrame) -> DataFrame:
         size = self._matching.min_words
@@ -318,7 +410,8 @@ class _Search:
                 for one in found:
                     yield *text, source_id, one.start, one.end, one.source_start, one.source_end, 0
 
-        return self._from_pieces(_anchors(_seeds(doubtful, size)), size, passages, _PASSAGES)
+        seeds = _Seeds.of_excerpts(self._staging.pin(doubtful), size)
+        return self._from_pieces(seeds, passages, _PASSAGES, self._staging)
 
 
 def _cover(found: Group) -> Iterator[tuple]:

@@ -1,10 +1,12 @@
 from collections import defaultdict
 from itertools import product
 
-from hypothesis import given
+import numpy as np
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from papertrends.llm import chaining, queries, seeding, substring_dedup
+from papertrends.llm import chaining, first_holders, queries, seeding, substring_dedup
+from papertrends.llm.batches import per_group
 from papertrends.llm.chaining import Match
 from papertrends.llm.substring_dedup import Matching
 from tests.llm.support import (
@@ -215,3 +217,43 @@ def test_a_long_equal_run_is_not_compared_word_by_word():
     steps = chaining._steps(words, source, 10)
     assert steps == [(Match(0, 0, 5_001), 0), (Match(5_001, 5_002, 2_999), 1)]
     assert words.reads < 800
+
+
+@settings(deadline=None)
+@given(st.randoms(use_true_random=True), st.integers(2, 30), st.integers(0, 10))
+def test_many_pairs_at_once_take_the_steps_of_each_alone(draw, vocabulary, patience):
+    pairs = []
+    for _ in range(40):
+        words = draw.choices(range(vocabulary), k=draw.randrange(80))
+        source = list(words)
+        for at in draw.choices(range(80), k=draw.randrange(30)):
+            source[at : at + draw.randrange(2)] = draw.choices(range(30), k=draw.randrange(2))
+        pairs.append((words, source))
+    arrays = [tuple(np.array(text, seeding.CODE) for text in pair) for pair in pairs]
+    alone = [chaining._steps(*pair, patience) for pair in pairs]
+    assert chaining._steps_of_many(arrays, patience) == alone
+
+
+def test_seeds_meet_their_first_holder_across_blocks_and_turns(spark, staging, monkeypatch):
+    monkeypatch.setattr(first_holders, "BUCKET_SEEDS", 200)
+    writer, first = Writer(10), {}
+    texts = product([-(2**63), -1, 0, *range(5, 30), 2**63 - 1], [-(2**31), 7, 2**31 - 1])
+    places = [(*text, start) for text in texts for start in (*range(15), 2**31 - 1)]
+    seeds = [(*place, writer.choice([-(2**63), writer.randrange(500)])) for place in places]
+    matched = [(*row[:3], *first.setdefault(row[3], row[:3])) for row in sorted(seeds)]
+
+    def anchors(messages):
+        return zip(*(column.tolist() for column in first_holders.anchors(messages).values()))
+
+    rows = frame(spark, seeds, "doc_id long, checksum int, start int, seed long")
+    rows = rows.repartition(5, "doc_id", "checksum").sortWithinPartitions("checksum", "doc_id")
+    told = first_holders.exchange(rows, substring_dedup._listed_seeds, len(seeds), 3, staging)
+    found = per_group(told, ["block"], anchors, "a long, b int, c int, d long, e int, f int")
+    assert_same_rows(found.collect(), [row for row in matched if row[:3] != row[3:]])
+
+
+def test_a_common_passage_is_not_stored_as_a_row_per_seed(spark, pinned_rows, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "SMALL_CORPUS_WORDS", 0, raising=False)
+    found = found_in(spark, [Writer(11).words(400)] * 50)
+    assert found == [(doc_id, 0, 0, 400, 0, 400, 0) for doc_id in range(1, 50)]
+    assert max(pinned_rows) <= 100
