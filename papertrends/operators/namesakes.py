@@ -42,11 +42,14 @@ def _distinct_counts(groups: np.ndarray, values: np.ndarray, size: int) -> np.nd
 
 
 def _shared_clues(
-    asking: np.ndarray, short: np.ndarray, papers: np.ndarray, teams: pa.Table
+    asking: np.ndarray, short: np.ndarray, mentions: pa.Table, teams: pa.Table
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Mention, link and weight for each clue that a mention shares within its `short` name."""
     teams = teams.sort_by("paper")
-    (clues, offsets), (weights, _) = flattened(teams["clues"]), flattened(teams["weights"])
+    papers, witnesses = mentions["paper"].to_numpy(), mentions["witness"].to_numpy()
+    (clues, offsets), (stated, bounds) = flattened(teams["clues"]), flattened(teams["weights"])
+    weights = np.ones(len(clues), int)
+    weights[np.arange(len(stated)) + np.repeat((offsets - bounds)[:-1], np.diff(bounds))] = stated
     codes = np.unique(clues, return_inverse=True)[1]
     asking = asking[np.argsort(short[asking], kind="stable")]
     names, team = short[asking], np.searchsorted(teams["paper"].to_numpy(), papers[asking])
@@ -57,24 +60,28 @@ def _shared_clues(
         owners, places = elements(offsets, team[part])
         nodes = asking[part][owners]
         links = _numbered(short[nodes], codes[places])
-        others = weights[places] - (clues[places] == own[short[nodes]])
+        is_own = (clues[places] == own[short[nodes]]) | (clues[places] == witnesses[nodes])
+        others = weights[places] - is_own
         is_shared = (others > 0) & (np.bincount(links)[links] > 1)
         yield nodes[is_shared], links[is_shared], others[is_shared]
 
 
 def resolve_block(mentions: pa.Table, teams: pa.Table) -> pa.Table:
-    """Each mention's person as `RESOLVED`, from the `clues` and `weights` of each `paper`."""
+    """Each mention's person as `RESOLVED`, from the `clues` of each `paper`.
+
+    The first clues have the paper's `weights`, and any further ones weigh 1.
+    """
     count, papers = len(mentions), mentions["paper"].to_numpy()
     written, letters = _ranks(mentions["given"]), pc.utf8_length(mentions["given"]).to_numpy()
-    initials = pc.utf8_slice_codeunits(mentions["given"], 0, 1)
-    short, is_full = _numbered(_ranks(mentions["surname"]), _ranks(initials)), letters > 1
+    short = _numbered(_ranks(mentions["surname"]), _ranks(mentions["initial"]))
+    is_full = letters > 1
 
     any_option = np.zeros(count, int)
     any_option[short[is_full]] = written[is_full]
     has_one_option = _distinct_counts(short[is_full], written[is_full], count) == 1
     given, cluster = np.where(has_one_option[short], any_option[short], written), np.arange(count)
     asking = np.flatnonzero((letters > 0) & (np.bincount(short)[short] > 1))
-    for nodes, links, weights in _shared_clues(asking, short, papers, teams):
+    for nodes, links, weights in _shared_clues(asking, short, mentions, teams):
         usual, spelled = np.full(links.max(initial=0) + 1, -1), is_full[nodes]
         usual.put(*_most_voted(links[spelled], written[nodes[spelled]], None))
         votes = ~spelled & (usual[links] >= 0)

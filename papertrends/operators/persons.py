@@ -25,6 +25,7 @@ from papertrends.workspace import Staging
 
 BLOCK_MENTIONS = 100_000
 BLOCK_TEAM_SIZE = 5_000
+MIN_GROUP_SIZE = 8
 
 _PLACEHOLDERS = ("", "na", "n/a", "anonymous", "unknown")
 _FULL_NAME = ["surname", "given"]
@@ -34,10 +35,12 @@ _IS_INITIAL = "length(given) = 1"
 _IS_IN_ONE_CASE = "name IN (upper(name), lower(name))"
 
 
-def _mentions(authors: DataFrame, papers: DataFrame) -> DataFrame:
+def _mentions(authors: DataFrame, papers: DataFrame, staging: Staging) -> DataFrame:
+    """Keys without a paper are usually few, so looking those up spares the names a shuffle."""
+    orphans = authors.select(PAPER_KEY).distinct().join(papers, PAPER_KEY, "left_anti")
     return (
-        SaltedJoin(authors, PAPER_KEY, ["name"])
-        .join(authorships(authors), papers.select(PAPER_KEY), "left_semi")
+        Lookup(staging.pin(orphans), PAPER_KEY)
+        .join(authorships(authors.dropna(subset=PAPER_KEY)), ["name"], "left_anti")
         .withColumn("tidy", tidy_name("name"))
         .select(*PAPER_KEY, "name", F.inline(F.array(name_parts(F.col("tidy")))))
         .where((F.col("given") != "") | ~F.col("surname").isin(*_PLACEHOLDERS))
@@ -54,12 +57,16 @@ def _with_witness(mentions: DataFrame) -> DataFrame:
 
 
 def _present(mentions: DataFrame, journals: DataFrame) -> DataFrame:
-    """Each `witness` of each `paper`. Groups write with everyone and are no clue."""
+    """Each `witness` of each `paper`. Groups write with everyone and are no clue.
+
+    A paper's witnesses are kept together, so that they shrink to one row before a shuffle.
+    """
     people = mentions.where("given != ''").selectExpr("paper", "witness", "true AS is_person")
     venues = journals.where(is_filled("name")).select(
         _paper(), F.xxhash64(F.lower("name")), F.lit(False)
     )
-    return people.union(venues).distinct()
+    by_paper = people.union(venues).repartitionByRange("paper", "witness")
+    return by_paper.distinct().sortWithinPartitions("paper")
 
 
 def _weighted(clue_of: DataFrame) -> DataFrame:
@@ -174,24 +181,36 @@ def _resolved_in_joins(
     )
 
 
+def _large_groups(clue_of: DataFrame, staging: Staging) -> Lookup:
+    """Witnesses of which many have the very same papers. One of them has the `joint` clue.
+
+    Any other witness is a clue by itself, so that most of them need not be looked up anywhere.
+    """
+    groups = _weighted(clue_of).where(f"weight >= {MIN_GROUP_SIZE}")
+    by_clue = Lookup(staging.pin(groups.withColumnRenamed("witness", "speaker")), ["clue"])
+    joint = "if(witness = speaker, struct(clue, weight), NULL) AS joint"
+    members = by_clue.join(clue_of, ["witness"]).selectExpr("witness", "true AS in_group", joint)
+    return Lookup(staging.pin(members), ["witness"])
+
+
 def _resolved_in_blocks(
-    mentions: DataFrame, present: DataFrame, clue_of: DataFrame, blocks: int
+    mentions: DataFrame, present: DataFrame, groups: Lookup, blocks: int
 ) -> DataFrame:
     """A paper's clues travel as one row to each block that has any of its authors."""
     block = F.pmod("witness", F.lit(blocks)).cast("int")
+    clues = "concat(joint.clue, single) AS clues", "joint.weight AS weights"
     teams = (
-        salted_join(present, _weighted(clue_of), ["witness"], ["paper"], "left")
+        groups.join(present, ["paper"], "left")
         .groupBy("paper")
         .agg(
-            F.expr("collect_list(struct(clue, weight)) FILTER (WHERE clue IS NOT NULL) AS team"),
+            F.collect_list("joint").alias("joint"),
+            F.expr("collect_list(witness) FILTER (WHERE in_group IS NULL) AS single"),
             F.collect_set(F.when(F.col("is_person"), block)).alias("blocks"),
         )
-        .selectExpr(
-            "explode(blocks) AS block", "paper", "team.clue AS clues", "team.weight AS weights"
-        )
+        .selectExpr("explode(blocks) AS block", "paper", *clues)
     )
     dealt = by_block(mentions.select(block.alias("block"), *PAPER_KEY, "name", *_FULL_NAME), blocks)
-    dealt = dealt.select("*", _paper(), F.expr(f"{_IS_IN_ONE_CASE} AS one_case"))
+    dealt = _with_witness(dealt).withColumn("one_case", F.expr(_IS_IN_ONE_CASE))
     identity = "struct(first_api_name AS api_name, first_api_id AS api_id, surname, given)"
     return per_block(dealt, by_block(teams, blocks), resolve_block, RESOLVED).select(
         *PAPER_KEY, "name", _person_id(identity), "person_name", "person_papers"
@@ -206,7 +225,7 @@ def resolve(
     The id is a digest of the person's name and least paper key, so it is the same in every run.
     The name is one of their spellings, spelled out and in ordinary case if there is one.
     """
-    mentions = _with_witness(staging.pin(_mentions(authors, papers)))
+    mentions = _with_witness(staging.pin(_mentions(authors, papers, staging)))
     present = staging.pin(_present(mentions, journals))
     clue_of = staging.pin(present.groupBy("witness").agg(F.bit_xor("paper").alias("clue")))
 
@@ -215,12 +234,12 @@ def resolve(
     frequent = mentions.groupBy("witness").count().where(f"count > {BLOCK_MENTIONS}")
     members = on_vast.join(present, ["witness"], "left_semi")
     crowded = staging.pin(frequent.select("witness").union(members.select("witness")).distinct())
-    blocks = mentions.count() // BLOCK_MENTIONS + 1
+    blocks, groups = mentions.count() // BLOCK_MENTIONS + 1, _large_groups(clue_of, staging)
     if crowded.isEmpty():
-        return _resolved_in_blocks(mentions, present, clue_of, blocks)
+        return _resolved_in_blocks(mentions, present, groups, blocks)
 
     among_crowded, mention = Lookup(crowded, ["witness"]), ["paper", "name"]
     few, many = (among_crowded.join(mentions, mention, how) for how in ("left_anti", "left_semi"))
     ordinary = on_vast.join(present, ["witness"], "left_anti")
-    in_blocks = _resolved_in_blocks(few, ordinary, clue_of, blocks)
+    in_blocks = _resolved_in_blocks(few, ordinary, groups, blocks)
     return in_blocks.union(_resolved_in_joins(many, present, clue_of, staging))

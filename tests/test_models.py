@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from papertrends import schemas
-from papertrends.operators import forecast, language, persons, topics
+from papertrends.operators import blocks, forecast, language, persons, topics
 from papertrends.queries import loads, models
 from papertrends.sources.tables import InputTables
 from tests import by_hand
@@ -271,6 +271,24 @@ def test_blocks_and_joins_find_the_same_persons(spark, staging, monkeypatch):
         assert resolve(spark, staging, teams) == in_one_block
 
 
+def test_only_large_groups_of_colleagues_travel_with_a_weight(spark, staging, monkeypatch):
+    draw, sent = random.Random(7), []
+    group = [f"Q{letter}, Ada" for letter in "bcdfghjklm"]
+    others = [f"{surname}, {given}" for surname in ("Lee", "Orn") for given in ("Jun", "Jae", "J.")]
+    teams = [[*group, name] for name in ("Lee, Jae", "Lee, J.", "Orn, Jun", "Orn, J.")]
+    teams += [[draw.choice(others), f"Ulm{at % 9}, Cy", f"Vos{at % 9}, Bo"] for at in range(40)]
+
+    def recorded(mentions, clues, *arguments):
+        sent.extend(rows_of(clues, "weights"))
+        return blocks.per_block(mentions, clues, *arguments)
+
+    monkeypatch.setattr(persons, "per_block", recorded)
+    in_blocks = resolve(spark, staging, teams)
+    assert [weight for (weights,) in sent for weight in weights] == [len(group)] * 4
+    monkeypatch.setattr(persons, "BLOCK_TEAM_SIZE", 0)
+    assert resolve(spark, staging, teams) == in_blocks
+
+
 def test_person_leaderboards_count_all_spellings_once_per_paper(spark, tmp_path):
     day = by_hand.valid_date("2024-05-06")
     names = zip("11233", ["Orn, Ada", "ORN, ADA", "Ada Orn", "Orn, A.", "Bo Ulm"])
