@@ -7,7 +7,8 @@ comparison" (2005), and the alignment follows the furthest-reaching diagonals of
 import heapq
 from bisect import bisect_right
 from collections.abc import Generator, Iterator, Sequence
-from itertools import accumulate, batched, islice
+from itertools import accumulate, batched, islice, pairwise
+from operator import eq
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +19,12 @@ MAX_GAP_WORDS = 100
 
 _NO_CHAIN = (float("-inf"), -1)
 _STRIDE = 16
+_LONGEST_STRIDE = 1_024
 _FEW_PAIRS = 8
+_WORDS_AT_ONCE = 1 << 22
+
+# The fields of a `Match`, and the edits made before it.
+_Step = tuple[tuple[int, int, int], int]
 
 
 class Match(NamedTuple):
@@ -72,17 +78,17 @@ def chain_scores(matches: Sequence[Match]) -> list[tuple[float, int]]:
     A chain earns its matched words and pays `GAP_COST` per skipped word of either text. A sweep
     along the text enters each finished match in the tree, at the place of its end in the source.
     """
-    source_ends = sorted(match.source_end for match in matches)
-    finished, unfinished, best = FenwickMaxima(len(matches)), [], []
-    for number, match in enumerate(matches):
-        while unfinished and unfinished[0][0] <= match.start:
+    source_ends = sorted({source_start + length for _, source_start, length in matches})
+    finished, unfinished, best = FenwickMaxima(len(source_ends)), [], []
+    for number, (start, source_start, length) in enumerate(matches):
+        while unfinished and unfinished[0][0] <= start:
             end, source_end, earlier = heapq.heappop(unfinished)
             worth = best[earlier][0] + GAP_COST * (end + source_end)
             finished.offer(bisect_right(source_ends, source_end), (worth, earlier))
-        worth, previous = finished.best(bisect_right(source_ends, match.source_start))
-        gain = worth - GAP_COST * (match.start + match.source_start)
-        best.append((match.length + gain, previous) if gain > 0 else (match.length, -1))
-        heapq.heappush(unfinished, (match.end, match.source_end, number))
+        worth, previous = finished.best(bisect_right(source_ends, source_start))
+        gain = worth - GAP_COST * (start + source_start)
+        best.append((length + gain, previous) if gain > 0 else (length, -1))
+        heapq.heappush(unfinished, (start + length, source_start + length, number))
     return best
 
 
@@ -126,8 +132,13 @@ def _wavefronts(words: Sequence[int], source: Sequence[int]) -> Iterator[dict[in
 
 def edit_distance(words: Sequence[int], source: Sequence[int], limit: int) -> int | None:
     """The fewest edits between two sequences, or None if that is more than `limit`."""
-    if abs(len(source) - len(words)) > limit or len(set(words).difference(source)) > limit:
+    if abs(len(source) - len(words)) > limit:
+        return None
+    most, shared = max(len(words), len(source)), sum(map(set(source).__contains__, words))
+    if most - shared > limit:
         return None
+    if shared in (0, sum(map(eq, words, source))):
+        return most - shared
     for edits, front in enumerate(islice(_wavefronts(words, source), limit + 1)):
         if front.get(len(source) - len(words)) == len(words):
             return edits
@@ -191,17 +202,28 @@ def _steps(words: Sequence[int], source: Sequence[int], patience: int) -> list[t
 
 
 def _equal_runs(windows: np.ndarray, at: np.ndarray, there: np.ndarray, room: np.ndarray):
-    """`_equal_run` for many places among the `windows` of `_STRIDE` words."""
-    runs, going = np.zeros(len(at), int), np.arange(len(at))
+    """`_equal_run` for many places among the `windows` of words, in ever longer strides."""
+    runs, going, stride = np.zeros(len(at), int), np.arange(len(at)), _STRIDE
     while len(going):
-        differs = windows[at[going] + runs[going]] != windows[there[going] + runs[going]]
+        ahead, narrow = runs[going], windows[:, :stride]
+        differs = narrow[at[going] + ahead] != narrow[there[going] + ahead]
         equal = differs.argmax(axis=1)
-        equal[(equal == 0) & ~differs[:, 0]] = _STRIDE
-        runs[going] += equal
-        going = going[(equal == _STRIDE) & (runs[going] < room[going])]
+        equal[(equal == 0) & ~differs[:, 0]] = stride
+        runs[going] = ahead = ahead + equal
+        going = going[(equal == stride) & (ahead < room[going])]
+        stride = min(8 * stride, _LONGEST_STRIDE)
     return np.minimum(runs, room)
 
 
+def _meet_again(words: np.ndarray, at: np.ndarray, there: np.ndarray, edits: int) -> np.ndarray:
+    """For many pairs of places, whether so many edits can lead to any two equal words."""
+    ahead = np.arange(edits + 1)[:, None]
+    source, meets = words[there + ahead], np.zeros(len(at), bool)
+    for word in words[at + ahead]:
+        meets |= (source == word).any(axis=0)
+    return meets
+
+
 def _greatest(table: np.ndarray, keys: np.ndarray, values: np.ndarray) -> np.ndarray:
     """For each value, the greatest one of its key. The table has room for all keys."""
     table[keys] = values
@@ -211,7 +233,7 @@ def _greatest(table: np.ndarray, keys: np.ndarray, values: np.ndarray) -> np.nda
 
 def _steps_of_many(
     pairs: Sequence[tuple[np.ndarray, np.ndarray]], patience: int
-) -> list[list[tuple[Match, int]]]:
+) -> list[list[_Step]]:
     """The `_steps` of each pair of texts. All their fronts advance together, an edit at a time.
 
     Arrays don't pay for a few pairs, so those that go on longest are left to `_steps`.
@@ -219,83 +241,115 @@ def _steps_of_many(
     if len(pairs) <= _FEW_PAIRS:
         return [_steps(words.data, source.data, patience) for words, source in pairs]
     texts = [text for pair in pairs for text in pair]
-    words = np.concatenate([*texts, np.zeros(_STRIDE, texts[0].dtype)])
+    words = np.concatenate([*texts, np.zeros(_LONGEST_STRIDE + patience, texts[0].dtype)])
     bounds = np.cumsum([0, *map(len, texts)])
     starts, middles, ends = bounds[:-1:2].copy(), bounds[1::2].copy(), bounds[2::2].copy()
-    windows, table = sliding_window_view(words, _STRIDE), np.empty(len(words) + len(pairs), int)
+    windows = sliding_window_view(words, _LONGEST_STRIDE)
+    table = np.empty(len(words) + len(pairs), int)
 
     pair = np.flatnonzero((starts < middles) & (middles < ends))
     at, there, equal, way = starts[pair], middles[pair], np.zeros_like(pair), np.full_like(pair, -1)
     best, edits, ways, count = np.zeros(len(pairs), int), 0, [np.empty((7, 0), int)], 0
     while np.count_nonzero(pair[1:] != pair[:-1]) >= _FEW_PAIRS:
-        room, source_room = middles[pair] - at, ends[pair] - there
         hits = np.flatnonzero(words[at] == words[there])
-        run, places = np.zeros_like(at), (at[hits], there[hits])
-        run[hits] = _equal_runs(windows, *places, np.minimum(room[hits], source_room[hits]))
-        at, there, equal = at + run, there + run, equal + run
-        spent = np.full_like(hits, edits)
-        ways.append(np.array([pair[hits], *places, run[hits], spent, way[hits], equal[hits]]))
+        owners, places = pair[hits], (at[hits], there[hits])
+        room = np.minimum(middles[owners] - places[0], ends[owners] - places[1])
+        run, spent = _equal_runs(windows, *places, room), np.full_like(hits, edits)
+        for column in at, there, equal:
+            column[hits] += run
+        ways.append(np.array([owners, *places, run, spent, way[hits], equal[hits]]))
         way[hits], count = np.arange(count, count + len(hits)), count + len(hits)
 
+        room, source_room = middles[pair] - at, ends[pair] - there
         leading = np.maximum.accumulate((pair << 32) + equal) & 0xFFFFFFFF
         goes_on = equal + patience > np.maximum(leading, best[pair] + edits)
-        goes_on &= (run < room) & (run < source_room)
-        np.maximum.at(best, pair[hits], equal[hits] - edits)
-        in_text, in_source = goes_on & (run + 1 < room), goes_on & (run + 1 < source_room)
+        goes_on &= (room > 0) & (source_room > 0)
+        if not edits:
+            goes_on &= _meet_again(words, at, there, patience)
+        np.maximum.at(best, owners, equal[hits] - edits)
+        in_text, in_source = goes_on & (room > 1), goes_on & (source_room > 1)
+
+        # A merit orders by place, then by equal words, which lag at most `edits` behind the place,
+        # and then by the order in the front.
+        diagonals, bits = starts[pair] + there - at, len(at).bit_length()
+        merit = ((at * (edits + 2) + equal) << bits) + np.arange(len(at), 0, -1)
+        further = merit + ((edits + 2) << bits)
         # A substitution, a word of the text alone, and a word of the source alone.
-        moves = np.flatnonzero(np.column_stack((in_text & in_source, in_text, in_source)))
-        origin = moves // 3
-        kind = moves - 3 * origin
-        at, there = at[origin] + (kind != 2), there[origin] + (kind != 1)
-
-        # Each diagonal keeps its furthest move, the first of equal ones, in its first move's place.
-        diagonals, merit = starts[pair][origin] + there - at, (at << 32) + equal[origin]
-        earliness = np.arange(len(moves), 0, -1)
-        opening = np.flatnonzero(earliness == _greatest(table, diagonals, earliness))
-        is_furthest = merit == _greatest(table, diagonals, merit)
-        kept = len(moves) - _greatest(table, diagonals, earliness * is_furthest)[opening]
-        origin, at, there = origin[kept], at[kept], there[kept]
+        is_move = np.column_stack((in_text & in_source, in_text, in_source))
+        targets = np.column_stack((diagonals, diagonals - 1, diagonals + 1))[is_move]
+        merits = np.column_stack((further, further, merit))[is_move]
+
+        # Each diagonal keeps the move of most merit, in its first move's place.
+        earliness = -np.arange(len(targets))
+        reached = targets[np.flatnonzero(earliness == _greatest(table, targets, earliness))]
+        np.maximum.at(table, targets, merits)
+        origin = len(at) - (table[reached] & ((1 << bits) - 1))
+        lead = reached - diagonals[origin]
+        at, there = at[origin] + (lead <= 0), there[origin] + (lead >= 0)
         pair, equal, way, edits = pair[origin], equal[origin], way[origin], edits + 1
 
     owners, at, there, run, spent, previous, equal = np.concatenate(ways, axis=1)
     worth, chosen = equal * (patience + 1) - spent, np.full(len(pairs), count)
     worthiest = np.flatnonzero(worth == _greatest(table, owners, worth))
     np.minimum.at(chosen, owners[worthiest], worthiest)
-    trail = np.column_stack((at - starts[owners], there - middles[owners], run, spent, previous))
-    found = [[] for _ in pairs]
-    for steps, last in zip(found, chosen.tolist()):
-        while 0 <= last < count:
-            start, source_start, length, edits, last = trail[last].tolist()
-            steps.append((Match(start, source_start, length), edits))
-        steps.reverse()
+    is_taken, last = np.zeros(count, bool), chosen[chosen < count]
+    while len(last := last[last >= 0]):
+        is_taken[last], last = True, previous[last]
+    trail = np.flatnonzero(is_taken)
+    trail = trail[np.argsort(owners[trail], kind="stable")]
+    owners = owners[trail]
+    fields = at[trail] - starts[owners], there[trail] - middles[owners], run[trail]
+    steps = list(zip(zip(*(field.tolist() for field in fields)), spent[trail].tolist()))
+    cuts = np.searchsorted(owners, np.arange(len(pairs) + 1)).tolist()
+    found = [steps[start:end] for start, end in pairwise(cuts)]
     for unfinished in set(pair.tolist()):
         (found[unfinished],) = _steps_of_many([pairs[unfinished]], patience)
     return found
 
 
-def _worthwhile(steps: Sequence[tuple[Match, int]]) -> int:
+def _steps_in_parts(
+    pairs: Sequence[tuple[np.ndarray, np.ndarray]], patience: int
+) -> Iterator[list[_Step]]:
+    """`_steps_of_many`, which copies its texts, for a bounded number of words at a time."""
+    parts = np.cumsum([len(words) + len(source) for words, source in pairs]) // _WORDS_AT_ONCE
+    for start, end in pairwise(np.flatnonzero(np.diff(parts, prepend=-1, append=-1)).tolist()):
+        yield from _steps_of_many(pairs[start:end], patience)
+
+
+def _worthwhile(steps: Sequence[_Step]) -> int:
     """How many of the steps to take so that the last ones have an equal word for each edit."""
-    equal = accumulate(run.length for run, _ in steps)
-    scores = [0, *(words - edits for words, (_, edits) in zip(equal, steps))]
-    return max(zip(scores, range(len(scores))))[1]
+    equal = best = taken = 0
+    for number, (run, edits) in enumerate(steps, 1):
+        equal += run[2]
+        if equal - edits >= best:
+            best, taken = equal - edits, number
+    return taken
+
 
+def _spanned(first: _Step, last: _Step) -> Passage:
+    ((start, source_start, _), before), ((at, there, length), edits) = first, last
+    return Passage(start, at + length, source_start, there + length, edits - before)
 
-def _longest_passages(
-    runs: Sequence[tuple[Match, int]], words_per_edit: int, min_words: int
-) -> list[Passage]:
+
+def _longest_passages(runs: Sequence[_Step], words_per_edit: int, min_words: int) -> list[Passage]:
     """The ranges from run to run that are long and alike enough, and lie in no other such range."""
-    if runs[-1][0].end - runs[0][0].start < min_words:
+    whole = _spanned(runs[0], runs[-1])
+    if whole.end - whole.start < min_words:
         return []
+    if whole.end - whole.start >= whole.edits * words_per_edit:
+        return [whole]
     debts = [edits * words_per_edit - start - length for (start, _, length), edits in runs]
     least_ahead = list(accumulate(reversed(debts), min))[::-1]
-    found = []
-    for first, before in runs:
-        last, edits = runs[bisect_right(least_ahead, before * words_per_edit - first.start) - 1]
-        if last.end - first.start >= min_words and not (found and last.end <= found[-1].end):
-            in_source = first.source_start, last.source_end
-            found.append(Passage(first.start, last.end, *in_source, edits - before))
-            if last is runs[-1][0]:
-                break
+    found, reached = [], 0
+    for first in runs:
+        (start, _, _), before = first
+        if reached == whole.end or whole.end - start < min_words:
+            break
+        last = runs[bisect_right(least_ahead, before * words_per_edit - start) - 1]
+        (at, _, length), _ = last
+        if at + length - start >= min_words and at + length > reached:
+            found.append(_spanned(first, last))
+            reached = at + length
     return found
 
 
@@ -305,8 +359,8 @@ def _bridged(
     """The chain's matches with the edits so far, cut at gaps of more than `patience` edits."""
     runs = [(chain[0], 0)]
     for match in chain[1:]:
-        last, edits = runs[-1]
-        gap = words[last.end : match.start], source[last.source_end : match.source_start]
+        (at, there, length), edits = runs[-1]
+        gap = words[at + length : match.start], source[there + length : match.source_start]
         needed = edit_distance(*gap, patience)
         if needed is None:
             yield runs
@@ -322,27 +376,38 @@ def _alignment(
     source: np.ndarray,
     words_per_edit: int,
     min_words: int,
-) -> Generator[tuple, tuple, tuple[list[Passage], list[Match]]]:
-    """`align` for one text. It yields what lies before and after a chain and is sent the steps."""
+) -> Generator[list, list, tuple[list[Passage], list[tuple[int, int, int]]]]:
+    """`align` for one text. It yields what lies before and after chains and is sent the steps.
+
+    It asks about twice as many chains each time, though one of them may make the next needless.
+    """
     patience, found, covered = min_words // words_per_edit, [], bytearray(len(words))
     outermost, fruitless = [], set()
-    for chain in chains(matches):
-        for runs in _bridged(chain, words.data, source.data, patience):
-            (first, _), (last, edits) = runs[0], runs[-1]
-            around = words[max(first.start - min_words, 0) : last.end + min_words].tobytes()
-            setting = first.source_start, last.source_end, min(first.start, min_words), around
-            if 0 not in covered[first.start : last.end] or setting in fruitless:
+
+    def is_open(core: Passage, setting: tuple) -> bool:
+        return covered.find(0, core.start, core.end) >= 0 and setting not in fruitless
+
+    def open_chains() -> Iterator[tuple]:
+        for chain in chains(matches):
+            for runs in _bridged(chain, words.data, source.data, patience):
+                start, end, source_start, source_end, _ = core = _spanned(runs[0], runs[-1])
+                around = words[max(start - min_words, 0) : end + min_words].tobytes()
+                setting = source_start, source_end, min(start, min_words), around
+                if is_open(core, setting):
+                    yield runs, core, setting
+
+    waiting, count = open_chains(), 1
+    while asked := list(islice(waiting, count)):
+        pairs, count = [], 2 * count
+        for _, (start, end, source_start, source_end, _), _ in asked:
+            backwards = words[:start][::-1], source[:source_start][::-1]
+            pairs += backwards, (words[end:], source[source_end:])
+        for (runs, core, setting), (back, on) in zip(asked, batched((yield pairs), 2)):
+            if not is_open(core, setting):
                 continue
-            backwards = words[: first.start][::-1], source[: first.source_start][::-1]
-            back, on = yield backwards, (words[last.end :], source[last.source_end :])
-            before = [
-                (Match(first.start - a - size, first.source_start - b - size, size), -spent)
-                for (a, b, size), spent in back
-            ]
-            after = [
-                (Match(last.end + a, last.source_end + b, size), edits + spent)
-                for (a, b, size), spent in on
-            ]
+            start, end, source_start, source_end, edits = core
+            before = [((start - a - n, source_start - b - n, n), -cost) for (a, b, n), cost in back]
+            after = [((end + a, source_end + b, n), edits + cost) for (a, b, n), cost in on]
             solid = [*before[: _worthwhile(back)][::-1], *runs, *after[: _worthwhile(on)]]
             # Stray equal words at the ends count only where the passage is too short without them.
             passages = _longest_passages(solid, words_per_edit, min_words) or _longest_passages(
@@ -361,7 +426,7 @@ def align(
     requests: Sequence[tuple[Sequence[Match], np.ndarray, np.ndarray]],
     words_per_edit: int,
     min_words: int,
-) -> list[tuple[list[Passage], list[Match]]]:
+) -> list[tuple[list[Passage], list[tuple[int, int, int]]]]:
     """For each of some (matches, words, source), the passages along the matches' chains that have
     `words_per_edit` words or more for every edit.
 
@@ -374,12 +439,13 @@ def align(
     alignments = [_alignment(*request, words_per_edit, min_words) for request in requests]
     results, replies = [None] * len(requests), dict.fromkeys(range(len(requests)))
     while replies:
-        asking, pairs = [], []
+        asking = {}
         for number, steps in replies.items():
             try:
-                pairs += alignments[number].send(steps)
-                asking.append(number)
+                asking[number] = alignments[number].send(steps)
             except StopIteration as finished:
                 results[number] = finished.value
-        replies = dict(zip(asking, batched(_steps_of_many(pairs, min_words // words_per_edit), 2)))
+        pairs = [pair for own in asking.values() for pair in own]
+        answers = _steps_in_parts(pairs, min_words // words_per_edit)
+        replies = {number: list(islice(answers, len(own))) for number, own in asking.items()}
     return results

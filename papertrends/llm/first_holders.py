@@ -5,8 +5,8 @@ seed once. However frequent a seed is, its bucket thus gets one entry from each
 travel packed, in one row for each block and bucket.
 """
 
-from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import compress, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from papertrends.llm.batches import Group, map_batches, per_group
-from papertrends.llm.shared_runs import SOURCE, TEXT
+from papertrends.llm.seeding import hash_ranks
+from papertrends.llm.shared_runs import SOURCE, TEXT, chosen, text_numbers
 from papertrends.llm.words import GOLDEN_RATIO
 from papertrends.operators.unions import stacked
 from papertrends.workspace import Staging
@@ -24,74 +25,104 @@ BLOCK_SEEDS = 250_000
 BUCKET_SEEDS = 500_000
 
 _MESSAGE = "block long, bucket long, packed binary"
-# Entries are rows of a matrix. A place takes two numbers: the id, and the checksum above the start.
-# A question is (slot, place, seed), and an answer (slot, place, first place). The slot numbers a
-# block's distinct seeds. Its own repeats pass through a negative bucket, in the form of answers.
-_SLOT, _PLACE, _SEED, _FIRST = 0, slice(1, 3), 3, slice(3, 5)
-_QUESTION_WIDTH, _ANSWER_WIDTH = 4, 5
+_MESSAGES_PER_BATCH = 64
+_HEADER_BYTES = 5
+# The slot numbers the seeds that a block holds more than once, and is 0 for all others. These
+# repeats pass through a negative bucket, in the form of answers.
+_PLACE = dict(zip((*TEXT, "start"), ("i8", "i4", "i4")))
+_FIRST = dict(zip((*SOURCE, "source_start"), _PLACE.values()))
+_QUESTION = {**_PLACE, "slot": "i4", "seed": "u8"}
+_ANSWER = {**_PLACE, **_FIRST, "slot": "i4", "is_sole": "?"}
 
 
-def _packed(entries: np.ndarray) -> bytes:
-    """The entries' first bytes, then their second ones and so on, which compresses best."""
-    return np.ascontiguousarray(entries.view(np.uint8).T).tobytes()
+def _planes(columns: Iterable[np.ndarray]) -> list[np.ndarray]:
+    """Views of each column's first bytes, then of its second ones and so on."""
+    return [plane for one in columns for plane in one.view(np.uint8).reshape(-1, one.itemsize).T]
 
 
-def _unpacked(messages: Iterable[bytes], width: int) -> np.ndarray:
-    planes = [np.frombuffer(packed, np.uint8).reshape(8 * width, -1).T for packed in messages]
-    entries = np.empty((sum(map(len, planes)), 8 * width), np.uint8)
-    return (np.concatenate(planes, out=entries) if planes else entries).view(np.int64)
+def _dealt(
+    entries: Group, kinds: Mapping[str, str], addresses: np.ndarray
+) -> Iterator[tuple[int, bytes]]:
+    """One message for each run of equal addresses.
 
-
-def _dealt(entries: np.ndarray, addresses: np.ndarray) -> Iterator[tuple[int, bytes]]:
-    """One message for each run of equal addresses."""
+    It holds the entries' planes, which compress best. A header tells which aren't all zero.
+    """
+    columns = [np.ascontiguousarray(entries[name], kind) for name, kind in kinds.items()]
+    is_sent = np.hstack(_planes(np.bitwise_or.reduce(one, keepdims=True) for one in columns)) > 0
+    is_sent[0] = True
+    header = np.packbits(is_sent).tobytes().ljust(_HEADER_BYTES, b"\0")
+    planes = np.array(list(compress(_planes(columns), is_sent)))
     for start, end in pairwise(np.flatnonzero(np.diff(addresses, prepend=-1, append=-1)).tolist()):
-        yield int(addresses[start]), _packed(entries[start:end])
-
-
-def _firsts(questions: np.ndarray) -> np.ndarray:
-    """For each entry, which one has the least place among those of its seed."""
-    order = np.argsort(questions[:, _SEED].copy())
-    seeds = questions[:, _SEED][order]
-    numbers = np.cumsum(np.append(False, seeds[1:] != seeds[:-1]))
-    rivals, groups = order, numbers
-    for key in questions[:, _PLACE].T:
-        values, least = key[rivals], np.full(numbers[-1] + 1, np.iinfo(np.int64).max)
+        yield int(addresses[start]), header + planes[:, start:end].copy().tobytes()
+
+
+def _unpacked(messages: Iterable[bytes], kinds: Mapping[str, str]) -> tuple[Group, list[int]]:
+    """The entries of some messages, and how many each of them holds."""
+    runs, sizes = [], []
+    for header, alike in groupby(messages, lambda packed: packed[:_HEADER_BYTES]):
+        is_sent = np.unpackbits(np.frombuffer(header, np.uint8))
+        shape = np.count_nonzero(is_sent), -1
+        parts = [np.frombuffer(one, np.uint8, offset=_HEADER_BYTES).reshape(shape) for one in alike]
+        sizes += [part.shape[1] for part in parts]
+        runs.append((is_sent, np.concatenate(parts, axis=1)))
+    entries, start = {name: np.zeros(sum(sizes), kind) for name, kind in kinds.items()}, 0
+    planes = _planes(entries.values())
+    for is_sent, sent in runs:
+        for plane, values in zip(compress(planes, is_sent), sent, strict=True):
+            plane[start : start + len(values)] = values
+        start += sent.shape[1]
+    return entries, sizes
+
+
+def _firsts(entries: Group) -> tuple[np.ndarray, np.ndarray]:
+    """The rank of each entry's seed, and for each rank the entry with the least place."""
+    ranks = hash_ranks(entries["seed"])
+    rivals, groups = np.arange(len(ranks)), ranks
+    firsts = np.empty(ranks.max(initial=-1) + 1, np.int64)
+    for key in entries["doc_id"], (entries["checksum"].astype(np.int64) << 32) + entries["start"]:
+        values, least = key[rivals], np.full_like(firsts, np.iinfo(np.int64).max)
         np.minimum.at(least, groups, values)
         ahead = np.flatnonzero(values == least[groups])
         rivals, groups = rivals[ahead], groups[ahead]
-    firsts = np.empty_like(order)
-    firsts[order] = rivals[np.diff(groups, prepend=-1) > 0][numbers]
-    return firsts
+    firsts[groups] = rivals
+    return ranks, firsts
+
 
+def _later(entries: Group, firsts: np.ndarray, **more: np.ndarray) -> Group:
+    """The entries that aren't their own first one, with both places and `more` columns."""
+    later = np.flatnonzero(firsts != np.arange(len(firsts)))
+    places = {name: entries[name] for name in _PLACE}
+    return chosen(places | more, later) | chosen(dict(zip(_FIRST, places.values())), firsts[later])
+
+
+def _blocks(parts: Iterable[Group]) -> Iterator[Group]:
+    """Seeds that come text by text, in blocks that hold whole texts."""
+
+    def joined(pieces: list[Group]) -> Group:
+        return {name: np.concatenate([one[name] for one in pieces]) for name in (*_PLACE, "seed")}
 
-def _blocks(parts: Iterable[Group]) -> Iterator[np.ndarray]:
-    """Seeds that come text by text, as the questions of blocks that hold whole texts."""
     waiting, count = [], 0
     for seeds in parts:
-        doc_ids, checksums = seeds["doc_id"], seeds["checksum"].astype(np.int64)
-        columns = doc_ids, (checksums << 32) + seeds["start"], seeds["seed"].view(np.int64)
-        entries = np.column_stack((np.zeros_like(doc_ids), *columns))
-        cuts, taken = np.flatnonzero(np.diff(doc_ids) | np.diff(checksums)) + 1, 0
+        cuts, taken = np.flatnonzero(np.diff(seeds["doc_id"]) | np.diff(seeds["checksum"])) + 1, 0
         while len(cuts := cuts[cuts > taken + max(BLOCK_SEEDS - count, 0)]):
-            yield np.concatenate([*waiting, entries[taken : cuts[0]]])
+            yield joined([*waiting, chosen(seeds, slice(taken, cuts[0]))])
             waiting, count, taken = [], 0, cuts[0]
-        waiting.append(entries[taken:])
-        count += len(entries) - taken
+        waiting.append(chosen(seeds, slice(taken, None)))
+        count += len(seeds["seed"]) - taken
     if count:
-        yield np.concatenate(waiting)
-
-
-def _questions(entries: np.ndarray, block: int, buckets: int) -> pa.RecordBatch:
-    entries[:, _SLOT] = firsts = _firsts(entries)
-    is_first = firsts == np.arange(len(entries))
-    asking, later = np.flatnonzero(is_first), np.flatnonzero(~is_first)
-    spread = (entries[:, _SEED][asking].view(np.uint64) * GOLDEN_RATIO) >> 32
-    addressed = np.sort((spread * np.uint64(buckets) >> 32 << 32).view(np.int64) + asking)
-    messages = list(_dealt(entries.take(addressed & 0xFFFFFFFF, axis=0), addressed >> 32))
-    if len(later):
-        repeats = entries.take(later, axis=0)[:, :_SEED], entries[firsts[later], _PLACE]
-        messages.append((~block, _packed(np.ascontiguousarray(np.hstack(repeats)))))
-    addresses, packed = zip(*messages)
+        yield joined(waiting)
+
+
+def _questions(entries: Group, block: int, buckets: int) -> pa.RecordBatch:
+    entries["seed"] = entries["seed"].view(np.uint64) * GOLDEN_RATIO
+    ranks, firsts = _firsts(entries)
+    counts = np.bincount(ranks)
+    slots = np.cumsum(counts > 1, dtype=np.int32) * (counts > 1)
+    questions = chosen(entries, firsts) | {"slot": slots}
+    rising = ((questions["seed"] >> 32) * np.uint64(buckets) >> 32).view(np.int64)
+    repeats = _later(entries, firsts[ranks], slot=slots[ranks], is_sole=(counts == 2)[ranks])
+    own = [(~block, packed) for _, packed in _dealt(repeats, _ANSWER, 0 * repeats["slot"])]
+    addresses, packed = zip(*_dealt(questions, _QUESTION, rising), *own)
     return pa.record_batch({"block": [block] * len(packed), "bucket": addresses, "packed": packed})
 
 
@@ -101,14 +132,12 @@ def _answers(messages: Group) -> Iterator[tuple[int, int, bytes]]:
     if bucket < 0:
         yield blocks[0], bucket, messages["packed"][0]
         return
-    questions = _unpacked(messages["packed"], _QUESTION_WIDTH)
-    sizes = [len(packed) // (8 * _QUESTION_WIDTH) for packed in messages["packed"]]
-    firsts = _firsts(questions)
-    later = np.flatnonzero(firsts != np.arange(len(firsts)))
-    answers = np.empty((len(later), _ANSWER_WIDTH), np.int64)
-    answers[:, :_SEED] = questions.take(later, axis=0)[:, :_SEED]
-    answers[:, _FIRST] = questions.take(firsts[later], axis=0)[:, _PLACE]
-    for sender, packed in _dealt(answers, np.repeat(np.arange(len(sizes)), sizes)[later]):
+    questions, sizes = _unpacked(messages["packed"], _QUESTION)
+    ranks, firsts = _firsts(questions)
+    slots, senders = questions["slot"], np.arange(len(sizes)).repeat(sizes)
+    occurs_twice = np.bincount(ranks, 1 + (slots > 0)) == 2
+    answers = _later(questions, firsts[ranks], slot=slots, is_sole=occurs_twice[ranks], to=senders)
+    for sender, packed in _dealt(answers, _ANSWER, answers["to"]):
         yield blocks[sender], bucket, packed
 
 
@@ -137,23 +166,49 @@ def exchange(
     answered = []
     for at in range(turns):
         questions = asked.where(F.col("turn") == at)
-        answered.append(staging.pin(per_group(questions, ["bucket"], _answers, _MESSAGE, 64)))
+        answers = per_group(questions, ["bucket"], _answers, _MESSAGE, _MESSAGES_PER_BATCH)
+        answered.append(staging.pin(answers))
         staging.release(asked, turn=at)
     return stacked(answered)
 
 
-def anchors(messages: Group) -> Group:
-    """Each later occurrence of a seed in one block, with the text and start of the first one."""
+def anchors(messages: Group, with_sole: bool = False) -> Group:
+    """Each later occurrence of a seed in one block, with the text and start of the first one.
+
+    On request, `is_sole` tells whether the seed has no third occurrence anywhere.
+    """
     is_own = messages["bucket"] < 0
-    answers, repeats = (_unpacked(messages["packed"][s], _ANSWER_WIDTH) for s in (~is_own, is_own))
-    slots = answers[:, _SLOT], repeats[:, _SLOT]
-    answer_of = np.full(max(part.max(initial=0) for part in slots) + 1, -1)
-    answer_of[slots[0]] = np.arange(len(answers))
-    overtaken = np.flatnonzero(answer_of[slots[1]] >= 0)
-    repeats[overtaken, _FIRST] = answers[answer_of[slots[1][overtaken]], _FIRST]
-    repeats = repeats[(repeats[:, _PLACE] != repeats[:, _FIRST]).any(axis=1)]
-    entries, found = np.concatenate([answers, repeats]), {}
-    for names, place in ((*TEXT, "start"), _PLACE), ((*SOURCE, "source_start"), _FIRST):
-        doc_ids, rest = entries[:, place].T
-        found.update(zip(names, (doc_ids.copy(), (rest >> 32).astype("i4"), rest.astype("i4"))))
-    return found
+    answers, repeats = (_unpacked(messages["packed"][s], _ANSWER)[0] for s in (~is_own, is_own))
+    answer_of = np.full(max(part["slot"].max(initial=0) for part in (answers, repeats)) + 1, -1)
+    answer_of[answers["slot"]] = np.arange(len(answers["slot"]))
+    overtaken = np.flatnonzero(answer_of[repeats["slot"]] >= 0)
+    for name in *_FIRST, "is_sole":
+        repeats[name][overtaken] = answers[name][answer_of[repeats["slot"][overtaken]]]
+    differs = np.any([repeats[own] != repeats[first] for own, first in zip(_PLACE, _FIRST)], axis=0)
+    names = [*_PLACE, *_FIRST, "is_sole"] if with_sole else [*_PLACE, *_FIRST]
+    return {name: np.append(answers[name], repeats[name][differs]) for name in names}
+
+
+def anchors_among(seeds: Group) -> Group:
+    """The `anchors` of seeds that occur nowhere else, for which no bucket has to be asked."""
+    ranks, firsts = _firsts(seeds)
+    return _later(seeds, firsts[ranks])
+
+
+def by_text(
+    rows: DataFrame, key: str, anchors_of: Callable[[Group], Group], count: int
+) -> DataFrame:
+    """Messages like those of `exchange`, for the anchors of each group of rows with one `key`.
+
+    The block depends only on the text and on `count`, which is how many anchors there are at most.
+    """
+    blocks = np.uint64(count // BUCKET_SEEDS + 1)
+
+    def messages(group: Group) -> Iterator[tuple[int, int, bytes]]:
+        found = anchors_of(group)
+        addresses = (text_numbers(found, TEXT) % blocks).view(np.int64)
+        order, blank = np.argsort(addresses, kind="stable"), np.zeros(len(addresses), bool)
+        answers = chosen(found, order) | {"slot": blank, "is_sole": blank}
+        return ((block, 0, packed) for block, packed in _dealt(answers, _ANSWER, addresses[order]))
+
+    return per_group(rows, [key], messages, _MESSAGE, _MESSAGES_PER_BATCH)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from papertrends.llm.batches import Ragged
-from papertrends.llm.words import gram_hashes
+from papertrends.llm.words import GOLDEN_RATIO, scrambled
 from papertrends.workspace import Staging
 
 # Words are compared by 32 bits of their hash, as a single equal word can complete a passage.
@@ -27,8 +27,42 @@ def unpacked_codes(codes: pa.Array) -> Ragged:
     return Ragged(packed.values.view(CODE), packed.offsets // CODE.itemsize)
 
 
+def whole_grams(words: Ragged, size: int) -> Ragged:
+    """For each text, the hashes of all its runs of `size` words."""
+    grams, is_whole = words.values.astype(np.uint64), np.ones(len(words.values), bool)
+    for ahead in range(1, size):
+        grams *= GOLDEN_RATIO
+        grams[:-ahead] += words.values[ahead:]
+        is_whole[words.offsets[words.offsets >= ahead] - ahead] = False
+    counts = np.maximum(words.lengths - size + 1, 0)
+    return Ragged(scrambled(grams[is_whole]), np.append(0, np.cumsum(counts)))
+
+
+def _in_order(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order that sorts unsigned hashes, the sorted hashes, and which differ from the last."""
+    # Places ride along in the lowest bits. Few hashes agree in all others and need a second look.
+    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+    order = np.sort(hashes & ~low | np.arange(len(hashes), dtype=np.uint64))
+    order = np.bitwise_and(order, low, out=order).view(np.int64)
+    ranked = hashes[order]
+    if (ranked[1:] < ranked[:-1]).any():
+        mended = np.argsort(ranked, kind="stable")
+        order, ranked = order[mended], ranked[mended]
+    is_new = np.ones(len(ranked), bool)
+    is_new[1:] = ranked[1:] != ranked[:-1]
+    return order, ranked, is_new
+
+
+def hash_ranks(hashes: np.ndarray) -> np.ndarray:
+    """For each unsigned hash, how many different ones are less."""
+    order, _, is_new = _in_order(hashes)
+    ranks = np.empty_like(order)
+    ranks[order] = np.cumsum(is_new) - 1
+    return ranks
+
+
 def _grams(block: pa.Table, size: int) -> Ragged:
-    return gram_hashes(unpacked_codes(block["codes"].combine_chunks()), size)
+    return whole_grams(unpacked_codes(block["codes"].combine_chunks()), size)
 
 
 def _shared_bits(bucket: pa.Table) -> pa.Table:
@@ -59,7 +93,8 @@ def repeated_grams(texts: DataFrame, size: int, staging: Staging) -> DataFrame:
         return np.flatnonzero(np.diff(filled, prepend=-1, append=-1)).tolist()
 
     def fingerprints(block: pa.Table) -> pa.Table:
-        distinct, _ = np.unique(_grams(block, size).values, return_counts=True)
+        ranked = np.sort(_grams(block, size).values)
+        distinct = np.append(ranked[:1], ranked[1:][ranked[1:] != ranked[:-1]])
         offsets = np.array(bounds(distinct) or [0])
         filled = (distinct[offsets[:-1]] // width).view(np.int64)
         packed = Ragged(distinct.astype(np.uint32), offsets).to_binary()
@@ -68,12 +103,16 @@ def repeated_grams(texts: DataFrame, size: int, staging: Staging) -> DataFrame:
 
     def seeds(block: pa.Table, answers: pa.Table) -> pa.Table:
         grams = _grams(block, size)
-        distinct, places, counts = np.unique(grams.values, return_inverse=True, return_counts=True)
+        order, ranked, is_new = _in_order(grams.values)
+        firsts, is_repeated = np.flatnonzero(is_new), ~(is_new & np.roll(is_new, -1))
         bits = answers.sort_by("bucket")["packed"].to_pylist()
-        for (start, end), packed in zip(pairwise(bounds(distinct)), bits, strict=True):
-            counts[start:end] += np.unpackbits(np.frombuffer(packed, np.uint8), count=end - start)
-        chosen = np.flatnonzero((counts > 1)[places] & (grams.remaining >= size))
-        owners = grams.rows[chosen]
+        for (start, end), packed in zip(pairwise(bounds(ranked[is_new])), bits, strict=True):
+            is_shared = np.unpackbits(np.frombuffer(packed, np.uint8), count=end - start)
+            is_repeated[firsts[start:end]] |= is_shared.view(bool)
+        is_chosen = np.empty_like(is_repeated)
+        is_chosen[order] = is_repeated
+        chosen = np.flatnonzero(is_chosen)
+        owners = Ragged(chosen, np.searchsorted(chosen, grams.offsets)).rows
         names = {name: block[name].take(owners) for name in ("doc_id", "checksum")}
         starts = (chosen - grams.offsets[owners]).astype(np.int32)
         return pa.table({**names, "seed": grams.values[chosen].view(np.int64), "start": starts})

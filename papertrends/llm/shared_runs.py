@@ -4,7 +4,6 @@ A piece is a run of words that a text shares with a source. Most pieces are a si
 texts have in common by chance, so all of this is done on arrays, before any text is fetched.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
@@ -12,6 +11,7 @@ import numpy as np
 
 from papertrends.llm.batches import Group, Ragged
 from papertrends.llm.chaining import MAX_GAP_WORDS, Match
+from papertrends.llm.seeding import hash_ranks
 from papertrends.llm.words import GOLDEN_RATIO, scrambled
 
 # Texts are told apart by id and checksum, so that a repeated id can't mix up two of them.
@@ -22,10 +22,17 @@ PAIR = np.dtype([("seed", np.int64), ("start", np.int32)])
 Name = tuple[int, int]
 
 
-def _chosen(columns: Group, which: np.ndarray | slice) -> Group:
+def chosen(columns: Group, which: np.ndarray | slice) -> Group:
+    """Some rows of all the columns."""
     return {name: column[which] for name, column in columns.items()}
 
 
+def text_numbers(columns: Group, names: Sequence[str]) -> np.ndarray:
+    """One hash for the id and checksum of each `TEXT` or `SOURCE`."""
+    doc_ids, checksums = (columns[name] for name in names)
+    return scrambled(scrambled(doc_ids) + checksums.astype(np.uint64))
+
+
 def _tuples(columns: Group, names: Sequence[str]) -> Iterator[tuple]:
     return zip(*(columns[name].tolist() for name in names))
 
@@ -40,50 +47,51 @@ def merged(anchors: Group, size: int) -> Group:
     Adds `length`, one number each for the `text` and the `source`, and a `place` on a line on which
     all the texts lie far apart.
     """
-    text, source = (
-        scrambled(scrambled(anchors[doc_id]) + anchors[checksum].astype(np.uint64))
-        for doc_id, checksum in (TEXT, SOURCE)
-    )
+    text, source = text_numbers(anchors, TEXT), text_numbers(anchors, SOURCE)
     leads = (anchors["source_start"] - anchors["start"]).astype(np.uint64)
-    diagonals = text * GOLDEN_RATIO + source + leads
-    order = np.argsort((np.unique(diagonals, return_inverse=True)[1] << 32) + anchors["start"])
+    diagonals = (text + leads) * GOLDEN_RATIO + source
+    order = np.argsort((hash_ranks(diagonals) << 32) + anchors["start"])
     diagonals, starts = diagonals[order], anchors["start"][order]
     is_break = (diagonals[1:] != diagonals[:-1]) | (np.diff(starts) > size)
-    pieces = _chosen({**anchors, "text": text, "source": source}, order[np.append(True, is_break)])
+    pieces = chosen({**anchors, "text": text, "source": source}, order[np.append(True, is_break)])
     pieces["length"] = starts[np.append(is_break, True)] + size - pieces["start"]
-    pieces["place"] = (np.unique(pieces["text"], return_inverse=True)[1] << 32) + pieces["start"]
-    return _chosen(pieces, np.argsort(pieces["place"]))
+    pieces["place"] = (hash_ranks(pieces["text"]) << 32) + pieces["start"]
+    return chosen(pieces, np.argsort(pieces["place"]))
+
 
+def borrowed(pieces: Group) -> Group:
+    """The pieces whose source is another text."""
+    return chosen(pieces, np.flatnonzero(pieces["text"] != pieces["source"]))
 
-def _parted(matches: Sequence[Match], side: int) -> list[list[Match]]:
-    parts, reached = [], 0
-    for match in sorted(matches, key=lambda match: match[side]):
-        if not parts or match[side] - reached > MAX_GAP_WORDS:
-            parts.append([])
-        parts[-1].append(match)
-        reached = max(reached, match[side] + match.length)
-    return parts
 
+def _parted(pieces: Group, start: str) -> Group:
+    """Split each `part` at the wide gaps on one side. The pieces of a part follow each other."""
+    places = (pieces["part"] << 32) + pieces[start]
+    pieces = chosen(pieces | {"place": places}, np.argsort(places))
+    return pieces | {"part": np.cumsum(pieces["place"] - _reached_before(pieces) > MAX_GAP_WORDS)}
 
-def neighbourhoods(
-    pieces: Group, size: int, min_seeds: int
-) -> Iterator[tuple[Name, Name, list[Match]]]:
+
+def neighbourhoods(pieces: Group, size: int, min_seeds: int) -> tuple[Group, Ragged]:
     """A text's matches with another, parted at gaps that no chain crosses, if they hold at least
     `min_seeds` grams of `size` words.
+
+    Returns both texts with the range that the matches span in each, and their fields end to end.
     """
-    _, pair = np.unique(pieces["text"] * GOLDEN_RATIO + pieces["source"], return_inverse=True)
-    has_enough = np.bincount(pair, pieces["length"] - size + 1)[pair] >= min_seeds
-    likely = _chosen(pieces, has_enough & (pieces["text"] != pieces["source"]))
-    by_pair = defaultdict(list)
-    for row in _tuples(likely, (*TEXT, *SOURCE, *Match._fields)):
-        by_pair[row[:2], row[2:4]].append(Match(*row[4:]))
-    for (text, source), matches in by_pair.items():
-        if len(matches) == 1:
-            yield text, source, matches
-            continue
-        for near in (part for in_text in _parted(matches, 0) for part in _parted(in_text, 1)):
-            if sum(match.length - size + 1 for match in near) >= min_seeds:
-                yield text, source, near
+
+    def with_enough(pieces: Group) -> Group:
+        seeds = np.bincount(pieces["part"], pieces["length"] - size + 1)
+        return chosen(pieces, np.flatnonzero((seeds >= min_seeds)[pieces["part"]]))
+
+    pairs = hash_ranks(pieces["text"] * GOLDEN_RATIO + pieces["source"])
+    likely = borrowed(with_enough(pieces | {"part": pairs}))
+    near = with_enough(_parted(_parted(likely, "start"), "source_start"))
+    firsts = np.flatnonzero(np.diff(near["part"], prepend=-1))
+    found = {name: near[name][firsts] for name in (*TEXT, *SOURCE)}
+    for start, end in ("start", "end"), ("source_start", "source_end"):
+        found[start] = np.minimum.reduceat(near[start], firsts)
+        found[end] = np.maximum.reduceat(near[start] + near["length"], firsts)
+    fields = np.column_stack([near[name] for name in Match._fields]).astype(np.int32)
+    return found, Ragged(fields.ravel(), np.append(firsts, len(fields)) * len(Match._fields))
 
 
 def doubtful_ranges(pieces: Group, min_words: int) -> Iterator[tuple[int, int, int, int]]:
@@ -92,7 +100,7 @@ def doubtful_ranges(pieces: Group, min_words: int) -> Iterator[tuple[int, int, i
     lasts = np.append(firsts[1:], len(pieces["place"]))
     ends = np.maximum.reduceat(pieces["start"] + pieces["length"], firsts)
     for at in np.flatnonzero(ends - pieces["start"][firsts] >= min_words):
-        stretch = _chosen(pieces, slice(firsts[at], lasts[at]))
+        stretch = chosen(pieces, slice(firsts[at], lasts[at]))
         text, open_from = next(_tuples(stretch, TEXT)), int(stretch["start"][0])
         for start, length in _tuples(stretch, ("start", "length")):
             if length >= min_words:
@@ -103,36 +111,49 @@ def doubtful_ranges(pieces: Group, min_words: int) -> Iterator[tuple[int, int, i
             yield *text, open_from, int(ends[at])
 
 
-def _counted_out(counts: np.ndarray) -> Ragged:
+def counted_out(counts: np.ndarray) -> Ragged:
+    """Rows of these lengths, for the sake of their `rows` and `positions`."""
     offsets = np.append(0, np.cumsum(counts))
     return Ragged(np.empty(offsets[-1]), offsets)
 
 
-def paired_seeds(pieces: Group, size: int, min_words: int) -> Iterator[tuple[Name, bytes]]:
+def sole_grams(anchors: Group, size: int) -> np.ndarray:
+    """The names in `paired_seeds` of those grams that are repeated nowhere else."""
+    is_tile = anchors["source_start"] % size == 0
+    sole = chosen(anchors, np.flatnonzero(anchors["is_sole"] & is_tile))
+    return scrambled(text_numbers(sole, SOURCE) + sole["source_start"].astype(np.uint64))
+
+
+def paired_seeds(
+    pieces: Group, size: int, min_words: int, sole: np.ndarray
+) -> Iterator[tuple[Name, bytes]]:
     """Per text, packed seeds for the pairs of its nearby grams that came first in different places.
 
     A gram is named by its place in its source, and those that tile the source are taken, so all its
     holders take the same. A pair is hashed with its distance, which substitutions keep, and again
-    with the sources between the two, which insertions and deletions keep as well.
+    with the sources between the two, which insertions and deletions keep as well. No other text
+    can have a pair with one of the `sole` grams, so these pairs are left out.
     """
-    pieces = _chosen(pieces, pieces["text"] != pieces["source"])
-    pieces = _chosen(pieces, pieces["place"] + pieces["length"] > _reached_before(pieces))
+    pieces = borrowed(pieces)
+    pieces = chosen(pieces, pieces["place"] + pieces["length"] > _reached_before(pieces))
     skipped = -pieces["source_start"] % size
-    tiles = _counted_out((pieces["length"] - skipped) // size)
+    tiles = counted_out((pieces["length"] - skipped) // size)
     places = (pieces["place"] + skipped)[tiles.rows] + size * tiles.positions
     order = np.argsort(places, kind="stable")
     places, piece = places[order], tiles.rows[order]
     sources, leads = pieces["source"][piece], (pieces["source_start"] - pieces["place"])[piece]
     is_new = np.ones(len(places), bool)
     is_new[1:] = (sources[1:] != sources[:-1]) | (abs(np.diff(leads)) > size)
+    names = scrambled(sources + (places + leads).view(np.uint64))
+    shared = np.flatnonzero(~np.isin(names, sole))
+    trail, stretches = np.cumsum(sources * is_new)[shared], np.cumsum(is_new)[shared]
+    places, piece, names = places[shared], piece[shared], names[shared]
 
-    firsts = np.append(np.flatnonzero(is_new), len(places))[np.cumsum(is_new)]
+    firsts = np.searchsorted(stretches, stretches, "right")
     ends = np.searchsorted(places, places + min_words, "right")
-    partners = _counted_out(np.maximum(ends - firsts, 0))
+    partners = counted_out(np.maximum(ends - firsts, 0))
     one = partners.rows
     other = firsts[one] + partners.positions
-    names = scrambled(sources + (places + leads).view(np.uint64))
-    trail = np.cumsum(sources * is_new)
     both = names[one] * GOLDEN_RATIO + names[other]
     between = (places[other] - places[one]).view(np.uint64), trail[other] - trail[one]
     texts, starts = np.divmod(places[one], 1 << 32)
@@ -140,5 +161,5 @@ def paired_seeds(pieces: Group, size: int, min_words: int) -> Iterator[tuple[Nam
     pairs["seed"], pairs["start"] = (both + np.array(between)).view(np.int64), starts
 
     bounds = np.flatnonzero(np.diff(texts, prepend=-1, append=-1))
-    owners = _tuples(_chosen(pieces, piece[one[bounds[:-1]]]), TEXT)
+    owners = _tuples(chosen(pieces, piece[one[bounds[:-1]]]), TEXT)
     return zip(owners, (pairs[:, start:end].tobytes() for start, end in pairwise(bounds)))

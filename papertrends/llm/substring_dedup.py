@@ -12,17 +12,15 @@
    then matched with each other, by the pairs of words around what they share with it.
 """
 
-from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
-from functools import cached_property, partial
-from itertools import batched, compress, pairwise
+from functools import partial
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from papertrends.llm import first_holders, shared_runs
@@ -30,95 +28,74 @@ from papertrends.llm.arrays import bind
 from papertrends.llm.batches import (
     Group,
     Ragged,
-    map_to_rows,
+    batches_per_group,
+    map_batches,
     per_group,
+    record,
     releasing_shuffles,
     sliced_udf,
 )
-from papertrends.llm.chaining import Match, Passage, align
+from papertrends.llm.comparing import Matching, Rows, compare
 from papertrends.llm.corpus import attach, digest_of, unused_name, whole_text
-from papertrends.llm.seeding import CODE, repeated_grams, unpacked_codes
-from papertrends.llm.shared_runs import PAIR, TEXT, Name
+from papertrends.llm.seeding import CODE, repeated_grams, unpacked_codes, whole_grams
+from papertrends.llm.shared_runs import PAIR, SOURCE, TEXT
 from papertrends.llm.spans import matches, replaced
-from papertrends.llm.words import gram_hashes, scrambled, word_hashes
-from papertrends.operators.skew import salted_join
+from papertrends.llm.words import scrambled, word_hashes
+from papertrends.operators.skew import SaltedJoin
 from papertrends.operators.unions import stacked
 from papertrends.workspace import Staging, save_result
 
 # A large corpus is shuffled in turns, so that only a part of a table is on disk twice at any time.
 TURNS = 3
 SMALL_CORPUS_WORDS = 1_000_000
-
-_PASSAGES = (
-    "doc_id long, checksum int, source_id long,"
-    " start int, end int, source_start int, source_end int, edits int"
-)
-_REQUESTS = (
-    "ranges array<struct<doc_id: long, checksum: int, start: int, end: int>>, chain array<int>"
-)
-_FLANK = "struct<doc_id: long, checksum: int, source_id: long, start: int, codes: binary>"
+# The ids of up to so many requests are broadcast, so that no other text is shuffled for them.
+FEW_REQUESTS = 1_000_000
+# The later holders of a source meet in one task, unless they bring more words than this.
+CROWD_WORDS = 1_000_000
+
+_RANGES = "start int, end int, source_start int, source_end int"
+_FIELDS = {
+    "request": f"source_id long, source_checksum int, {_RANGES}, margin int, chain binary",
+    "passage": f"source_id long, {_RANGES}, edits int",
+    "flank": "source_id long, start int, codes binary",
+    "paired": "pairs binary",
+}
+_KINDS = {kind: f"doc_id long, checksum int, {fields}" for kind, fields in _FIELDS.items()}
 _FLANK_SEED_WORDS = 2
 _GROWTH = 8
-_EXCERPTS_AT_ONCE = 2_000
-_PAIR_TABLE_BITS = 21
-
-
-@dataclass(frozen=True)
-class Matching:
-    """What counts as a repeated passage.
-
-    min_words: its least length, which must be two seeds or more.
-    seed_words: the length of a seed; by default that of the equal run which every passage has.
-    words_per_edit: how many words it has at least for each edit; 5 means 80% identity.
-    """
-
-    min_words: int = 50
-    seed_words: int | None = None
-    words_per_edit: int = 5
-
-    def __post_init__(self):
-        if self.seed_words is None:
-            lengths = range(self.min_words, self.min_words + self.words_per_edit)
-            run = min(length // (length // self.words_per_edit + 1) for length in lengths)
-            object.__setattr__(self, "seed_words", max(min(run, self.min_words // 2), 1))
-        if not 0 < 2 * self.seed_words <= self.min_words:
-            raise ValueError("A passage must be at least two seeds long.")
-
-    def intact_grams(self, size: int) -> int:
-        """How many grams of `size` words the shortest passages share with their source at least."""
-        lengths = range(self.min_words, self.min_words + self.words_per_edit)
-        return min(length + 1 - size * (length // self.words_per_edit + 1) for length in lengths)
+# A turn is worth its cost if it takes one seed for every so many words of the corpus.
+_WORDS_PER_SEED = 8
 
-    @cached_property
-    def least_shared(self) -> tuple[int, int]:
-        """How many words, and pairs of adjacent words, every passage shares with its source."""
-        return self.intact_grams(1), self.intact_grams(2)
 
-    @cached_property
-    def min_seeds(self) -> int:
-        """How many seeds call for an alignment: half of those that every passage keeps."""
-        return max(self.intact_grams(self.seed_words) // 2, 1)
+def _checksum(documents: DataFrame) -> Column | None:
+    """What tells the texts of one id apart, unless no id is repeated."""
+    ids = documents.select(F.col("doc_id").cast("long").alias("doc_id")).dropna()
+    is_key = ids.groupBy("doc_id").count().where("count > 1").isEmpty()
+    return None if is_key else F.hash(whole_text())
 
 
-def _coded_texts(documents: DataFrame) -> DataFrame:
-    """Each text once, with the `codes` of its `words`."""
+def _coded_texts(documents: DataFrame, checksum: Column | None) -> DataFrame:
+    """Each text once, with the `codes` of its `words` and the `turn` in which it is shuffled."""
 
     def coded(texts: pa.Array) -> pa.Array:
         words = word_hashes(texts)
         return words.with_values(words.values.astype(CODE)).to_binary()
 
-    names = F.col("doc_id").cast("long").alias("doc_id"), F.hash(whole_text()).alias("checksum")
-    codes = sliced_udf(coded, "binary")(whole_text()).alias("codes")
-    texts = documents.where("doc_id IS NOT NULL").select(*names, codes).distinct()
-    return texts.withColumn("words", _word_count())
+    texts = documents.where("doc_id IS NOT NULL").select(
+        F.col("doc_id").cast("long").alias("doc_id"),
+        (F.lit(0) if checksum is None else checksum).alias("checksum"),
+        sliced_udf(coded, "binary")(whole_text()).alias("codes"),
+    )
+    texts = texts if checksum is None else texts.distinct()
+    return texts.withColumns({"words": _word_count(), "turn": _dealt("doc_id", TURNS)})
 
 
-def _word_count() -> Column:
-    return (F.length("codes") / CODE.itemsize).cast("int")
+def _dealt(key: str, parts: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(parts))
 
 
-def _codes(start: Column, count: Column) -> Column:
-    return F.substring("codes", start * CODE.itemsize + 1, count * CODE.itemsize)
+def _word_count() -> Column:
+    return (F.length("codes") / CODE.itemsize).cast("int")
 
 
 def _listed_seeds(grams: pa.RecordBatch) -> Group:
@@ -127,14 +104,10 @@ def _listed_seeds(grams: pa.RecordBatch) -> Group:
 
 def _gram_seeds(excerpts: pa.RecordBatch, size: int, among: str | None = None) -> Group:
     """A seed for every `size` words of the excerpts, to be matched where `among` is equal."""
-    grams = gram_hashes(unpacked_codes(excerpts["codes"]), size)
-    whole = np.flatnonzero(grams.remaining >= size)
-    owners, seeds = grams.rows[whole], grams.values[whole]
-    if among:
-        seeds += scrambled(excerpts[among].to_numpy())[owners]
-    starts = whole + (excerpts["start"].to_numpy() - grams.offsets[:-1])[owners]
-    names = {name: excerpts[name].to_numpy()[owners] for name in TEXT}
-    return {**names, "seed": seeds, "start": starts}
+    grams = whole_grams(unpacked_codes(excerpts["codes"]), size)
+    seeds = {name: excerpts[name].to_numpy().repeat(grams.lengths) for name in (*TEXT, "start")}
+    salts = scrambled(excerpts[among].to_numpy()).repeat(grams.lengths) if among else 0
+    return seeds | {"seed": grams.values + salts, "start": seeds["start"] + grams.positions}
 
 
 def _paired_seeds(texts: pa.RecordBatch) -> Group:
@@ -148,151 +121,54 @@ def _total(rows: DataFrame, count: Column) -> int:
     return int(rows.agg(F.sum(count)).first()[0] or 0)
 
 
-def _request(text: Name, source: Name, found: Sequence[Match], margin: int) -> tuple:
-    """The ranges of both texts around some matches, and the matches as a flat list."""
-    ranges = []
-    for side, name in enumerate((text, source)):
-        start = min([match[side] for match in found])
-        end = max([match[side] + match.length for match in found])
-        ranges.append((*name, max(start - margin, 0), end + margin))
-    return ranges, [number for match in found for number in match]
-
-
-def _flanks(found: Sequence[Match], reach: int) -> Iterator[tuple[int, int]]:
-    """The words between some matches and within `reach` of them, with one matched at each end."""
-    start = max(min(found).start - reach, 0)
-    for match in sorted(found):
-        if match.start > start:
-            yield start, match.start + 1
-        start = max(start, match.end - 1)
-    yield start, start + 1 + reach
-
-
-def _share_enough(words: np.ndarray, source: np.ndarray, matching: Matching) -> bool:
-    """Whether two excerpts have as many word pairs and words in common as every passage has."""
-    least_words, least_pairs = matching.least_shared
-    own, other = words.tolist(), source.tolist()
-    return sum(map(set(pairwise(other)).__contains__, pairwise(own))) >= least_pairs and (
-        len(set(own).intersection(other)) >= least_words
-        or (Counter(own) & Counter(other)).total() >= least_words
-    )
+def _schema(kinds: Sequence[str]) -> tuple[str, pa.Schema]:
+    """A struct for each of some kinds of rows, as Spark and as Arrow write it."""
+    structs = StructType()
+    for kind in kinds:
+        structs.add(kind, StructType.fromDDL(_KINDS[kind]))
+    return structs.simpleString(), to_arrow_schema(structs)
 
 
-class _Excerpt(NamedTuple):
-    side: int
-    doc_id: int
-    checksum: int
-    start: int
-    end: int
-    codes: bytes
+def _mixed(parts: Iterable[Rows], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Rows of several kinds in one table. Each fills the struct of its kind."""
+    for kind, columns in parts:
+        fields = schema.field(kind).type
+        if count := len(columns["doc_id"]):
+            own = record(**{one.name: pa.array(columns[one.name], one.type) for one in fields})
+            structs = [own if one.name == kind else pa.nulls(count, one.type) for one in schema]
+            yield pa.record_batch(structs, schema=schema)
 
 
-def _most_shared_pairs(excerpts: Ragged) -> np.ndarray:
-    """For excerpts that alternate with their sources, at most how many word pairs each shares.
+def _of_kind(mixed: DataFrame, kind: str) -> DataFrame:
+    return mixed.where(f"{kind}.doc_id IS NOT NULL").select(f"{kind}.*")
+
+
+def _requests(pieces: Group, size: int, min_seeds: int, margin: int) -> Rows:
+    """The requests to align texts with the sources of their pieces."""
+    near, found = shared_runs.neighbourhoods(pieces, size, min_seeds)
+    return "request", near | {"margin": np.full(len(found), margin), "chain": found.to_binary()}
 
-    Sources mark their pairs in one hashed table, where a collision can only raise a count.
-    """
-    numbers, words = np.arange(len(excerpts)), excerpts.values
-    slots = scrambled(numbers // 2).astype(CODE).repeat(excerpts.lengths) + words * CODE.type(31)
-    slots[:-1] += words[1:]
-    slots >>= 32 - _PAIR_TABLE_BITS
-    in_source = (numbers % 2 == 1).repeat(excerpts.lengths)
-    is_marked = np.zeros(1 << _PAIR_TABLE_BITS, bool)
-    is_marked[slots[in_source]] = True
-    hits = np.flatnonzero(is_marked[slots[~in_source]])
-    return np.diff(np.searchsorted(hits, np.cumsum(excerpts.lengths[::2])), prepend=0)
-
-
-def _whole_requests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sorted excerpts, two for each request, in batches that part none of them."""
-    left_over = []
-    for batch in batches:
-        batch = pa.concat_batches([*left_over, batch])
-        paired = len(batch) - len(batch) % 2
-        left_over = [batch[paired:]]
-        for start in range(0, paired, _EXCERPTS_AT_ONCE):
-            yield batch[start : min(start + _EXCERPTS_AT_ONCE, paired)]
-
-
-class _Comparison:
-    """A request with its excerpts. Matches are `near` in the texts and `shifted` in these."""
-
-    def __init__(self, sides: tuple[_Excerpt, _Excerpt], chain: np.ndarray):
-        self.sides = own, other = sides
-        self.near = near = list(map(Match._make, batched(chain.tolist(), 3)))
-        self.shifted = [Match(a - own.start, b - other.start, length) for a, b, length in near]
-        self.margin = own.end - max([start + length for start, _, length in near])
-
-    def words(self) -> list[np.ndarray]:
-        return [np.frombuffer(side.codes, CODE) for side in self.sides]
-
-    def is_promising(self, most_pairs: int, matching: Matching) -> bool:
-        """A widened request has shared enough before, and so does one with a passage as a match."""
-        least = matching.min_words
-        if self.margin > least or max([match.length for match in self.near]) >= least:
-            return True
-        return most_pairs >= matching.least_shared[1] and _share_enough(*self.words(), matching)
-
-
-def _aligned_batches(
-    batches: Iterable[pa.RecordBatch], matching: Matching, with_flanks: bool
-) -> Iterator[tuple]:
-    for batch in _whole_requests(batches):
-        columns = (batch[name].to_numpy(False).tolist() for name in _Excerpt._fields)
-        sides = batched(map(_Excerpt, *columns), 2)
-        compared = list(map(_Comparison, sides, batch["chain"].to_numpy(False)[::2]))
-        most_pairs = _most_shared_pairs(unpacked_codes(batch["codes"])).tolist()
-        promising = [one.is_promising(most, matching) for one, most in zip(compared, most_pairs)]
-        requests = [(one.shifted, *one.words()) for one in compress(compared, promising)]
-        aligned = iter(align(requests, matching.words_per_edit, matching.min_words))
-        for one, was_aligned in zip(compared, promising, strict=True):
-            passages, runs = next(aligned) if was_aligned else ((), ())
-            yield from _outcome(one, passages, runs, matching.min_words // 2, with_flanks)
-
-
-def _outcome(
-    compared: _Comparison,
-    passages: Sequence[Passage],
-    runs: Sequence[Match],
-    room: int,
-    with_flanks: bool,
-) -> Iterator[tuple]:
-    """The passages of one request, or a wider request if the texts may go on alike beyond it.
-
-    If it has no passage so far, the text's flanks can be given too.
-    """
-    own, other = compared.sides
-    text, origin = (own.doc_id, own.checksum), (other.doc_id, other.checksum)
-    offset, source_offset = own.start, other.start
-    for start, end in () if passages or not with_flanks else _flanks(compared.shifted, room):
-        codes = own.codes[start * CODE.itemsize : end * CODE.itemsize]
-        yield None, (*text, origin[0], offset + start, codes), None, None
-    for side, _, _, start, end, codes in (own, other) if runs else ():
-        fetched = len(codes) // CODE.itemsize
-        nears_start = any(run[side] < room for run in runs)
-        nears_end = any(run[side] + run.length > fetched - room for run in runs)
-        if (nears_start and start > 0) or (nears_end and start + fetched == end):
-            yield None, None, *_request(text, origin, compared.near, _GROWTH * compared.margin)
-            return
-    for found in passages:
-        in_text = found.start + offset, found.end + offset
-        in_source = found.source_start + source_offset, found.source_end + source_offset
-        yield (*text, origin[0], *in_text, *in_source, found.edits), None, None, None
+
+def _doubts(pieces: Group, min_words: int) -> Rows:
+    """For each doubtful range, a request without a margin in which the text is its own source."""
+    ranges = np.array(list(shared_runs.doubtful_ranges(pieces, min_words)), np.int64).reshape(-1, 4)
+    names = *TEXT, "start", "end", *SOURCE, "source_start", "source_end"
+    bare = {"margin": [0] * len(ranges), "chain": [b""] * len(ranges)}
+    return "request", dict(zip(names, [*ranges.T, *ranges.T])) | bare
 
 
 class _Seeds(NamedTuple):
-    """At `most` so many seeds of `size` words, which are `read` from `rows`, text by text."""
+    """At `most` so many seeds, which are `read` from `rows`, text by text."""
 
     rows: DataFrame
     read: Callable[[pa.RecordBatch], Group]
     most: int
-    size: int
 
     @classmethod
     def of_excerpts(cls, excerpts: DataFrame, size: int, among: str | None = None) -> Self:
         by_text = excerpts.repartition(*TEXT).sortWithinPartitions(*TEXT)
         read = partial(_gram_seeds, size=size, among=among)
-        return cls(by_text, read, _total(excerpts, _word_count()), size)
+        return cls(by_text, read, _total(excerpts, _word_count()))
 
 
 class _Search:
@@ -305,113 +181,168 @@ class _Search:
 
     def passages(self) -> Iterator[DataFrame]:
         """The passages of each pass, until no alignment asks for more words."""
-        staging = self._staging
-        excerpts = staging.pin(self._excerpts(self._texts, self._first_requests()))
-        yield self._exact_passages(excerpts.where("size(chain) = 0").drop("chain"))
-        first_pass = partial(self._aligned, with_flanks=True)
-        found = self._in_turns(excerpts.where("size(chain) > 0"), "request", first_pass, staging)
-        staging.release(excerpts)
-
-        retries = [self._among_later_holders(found.where("flank IS NOT NULL").select("flank.*"))]
+        with Staging(self._texts.sparkSession) as fetching:
+            fetched = self._with_sources(self._first_requests(fetching), self._turns, fetching)
+            doubtful = stacked(fetched).where("margin = 0")
+            yield self._exact_passages(doubtful.selectExpr(*TEXT, "start", "source_codes AS codes"))
+            found = self._compared(fetched, self._turns, fetching, with_flanks=True)
+
+        retries = [self._among_later_holders(_of_kind(found, "flank"))]
         while True:
-            yield found.where("passage IS NOT NULL").select("passage.*")
-            wider = found.where("ranges IS NOT NULL").select("ranges", "chain")
+            yield _of_kind(found, "passage")
+            wider = _of_kind(found, "request").withColumn("margin", F.col("margin") * _GROWTH)
             requests, retries = stacked([wider, *retries]), []
-            if requests.isEmpty():
+            if not (count := requests.count()):
                 return
-            wanted = staging.pin(requests.select(F.inline("ranges")).select(*TEXT).distinct())
-            texts = self._texts.join(wanted, list(TEXT), "left_semi")
-            found = staging.pin(self._aligned(self._excerpts(texts, requests)))
-
-    def _in_turns(
-        self, rows: DataFrame, key: str, step: Callable[[DataFrame], DataFrame], staging: Staging
+            turns = 1 if count <= FEW_REQUESTS else self._turns
+            with Staging(self._texts.sparkSession) as fetching:
+                fetched = self._with_sources(requests, turns, fetching)
+                found = self._compared(fetched, turns, fetching)
+
+    def _turns_for(self, seeds: int) -> int:
+        """Seeds that take little room beside the texts are shuffled in fewer turns."""
+        return min(_WORDS_PER_SEED * seeds // max(self._words, 1) + 1, self._turns)
+
+    def _told(self, seeds: _Seeds, staging: Staging) -> DataFrame:
+        turns = self._turns_for(seeds.most)
+        return first_holders.exchange(seeds.rows, seeds.read, seeds.most, turns, staging)
+
+    @staticmethod
+    def _from_anchors(
+        told: DataFrame, rows: Callable[[Group], Iterable[Rows]], kinds: Sequence[str]
     ) -> DataFrame:
-        """The stored result of a step that shuffles stored rows by a key."""
-        turn = F.pmod(F.xxhash64(key), F.lit(self._turns))
-        return stacked([staging.pin(step(rows.where(turn == at))) for at in range(self._turns)])
+        """The mixed `rows` that follow from the anchors of each block of whole texts."""
+        schema, arrow_schema = _schema(kinds)
+
+        def of_block(messages: Group) -> Iterable[pa.RecordBatch]:
+            anchors = first_holders.anchors(messages, with_sole=True)
+            return _mixed(rows(anchors), arrow_schema) if len(anchors["start"]) else ()
+
+        return batches_per_group(told, ["block"], of_block, schema)
 
-    def _from_pieces(
+    def _from_seeds(
         self,
         seeds: _Seeds,
-        rows: Callable[[Group], Iterable[tuple]],
-        schema: str,
+        rows: Callable[[Group], Iterable[Rows]],
+        kinds: Sequence[str],
         staging: Staging,
     ) -> DataFrame:
-        """The stored `rows` that follow from the merged anchors of each block of whole texts."""
-        size = seeds.size
-
-        def of_block(messages: Group) -> Iterable[tuple]:
-            anchors = first_holders.anchors(messages)
-            return rows(shared_runs.merged(anchors, size)) if len(anchors["start"]) else ()
-
+        """Tie seeds to their first holders, and store what follows `_from_anchors`."""
+        turns = self._turns_for(seeds.most)
         with Staging(self._texts.sparkSession) as asking:
-            told = first_holders.exchange(seeds.rows, seeds.read, seeds.most, self._turns, asking)
-            step = partial(per_group, keys=["block"], function=of_block, schema=schema)
-            return self._in_turns(told, "block", step, staging)
-
-    def _requests(self, seeds: _Seeds, min_seeds: int) -> DataFrame:
-        """The requests to align texts with the first holders of their seeds."""
-        size, margin = seeds.size, self._matching.min_words
+            told = self._told(seeds, asking)
+            parts = (told.where(_dealt("block", turns) == at) for at in range(turns))
+            return stacked([staging.pin(self._from_anchors(part, rows, kinds)) for part in parts])
 
-        def requests(pieces: Group) -> Iterator[tuple]:
-            for near in shared_runs.neighbourhoods(pieces, size, min_seeds):
-                yield _request(*near, margin)
+    def _first_requests(self, staging: Staging) -> DataFrame:
+        """Those of single and paired seeds, and those of the `_doubts`."""
+        matching, size, least = self._matching, self._matching.seed_words, self._matching.min_words
 
-        return self._from_pieces(seeds, requests, _REQUESTS, self._staging)
+        def of_grams(anchors: Group) -> Iterator[Rows]:
+            pieces, sole = shared_runs.merged(anchors, size), shared_runs.sole_grams(anchors, size)
+            yield _requests(pieces, size, matching.min_seeds, least)
+            yield _doubts(pieces, least)
+            if paired := dict(shared_runs.paired_seeds(pieces, size, least, sole)):
+                yield "paired", dict(zip(TEXT, zip(*paired)), pairs=list(paired.values()))
 
-    def _first_requests(self) -> DataFrame:
-        """Those of single and paired seeds, and one without a chain for each doubtful range."""
-        matching, size = self._matching, self._matching.seed_words
-
-        def requests_and_pairs(pieces: Group) -> Iterator[tuple]:
-            for near in shared_runs.neighbourhoods(pieces, size, matching.min_seeds):
-                yield *_request(*near, matching.min_words), None, None, None
-            for doubt in shared_runs.doubtful_ranges(pieces, matching.min_words):
-                yield [doubt], [], None, None, None
-            for text, pairs in shared_runs.paired_seeds(pieces, size, matching.min_words):
-                yield None, None, *text, pairs
+        def of_pairs(anchors: Group) -> Iterator[Rows]:
+            yield _requests(shared_runs.merged(anchors, size), size, 1, least)
 
         with Staging(self._texts.sparkSession) as seeding:
             repeated = repeated_grams(self._texts, size, seeding)
-            grams = _Seeds(repeated, _listed_seeds, self._words, size)
-            schema = f"{_REQUESTS}, doc_id long, checksum int, pairs binary"
-            asked = self._from_pieces(grams, requests_and_pairs, schema, seeding)
-            paired = asked.where("pairs IS NOT NULL").select(*TEXT, "pairs")
+            grams = _Seeds(repeated, _listed_seeds, self._words)
+            asked = self._from_seeds(grams, of_grams, ["request", "paired"], seeding)
+            paired = _of_kind(asked, "paired")
             count = _total(paired, F.length("pairs")) // PAIR.itemsize
-            by_pairs = self._requests(_Seeds(paired, _paired_seeds, count, size), min_seeds=1)
-            direct = asked.where("ranges IS NOT NULL").select("ranges", "chain")
-            return self._staging.pin(direct).union(by_pairs)
+            pairs = _Seeds(paired, _paired_seeds, count)
+            by_pairs = _of_kind(self._from_seeds(pairs, of_pairs, ["request"], staging), "request")
+            return staging.pin(_of_kind(asked, "request")).union(by_pairs)
 
     def _among_later_holders(self, flanks: DataFrame) -> DataFrame:
-        """The requests to align texts that were compared with the same source in vain."""
-        seeds = _Seeds.of_excerpts(flanks, _FLANK_SEED_WORDS, among="source_id")
-        return self._requests(seeds, self._matching.min_seeds)
-
-    def _excerpts(self, texts: DataFrame, requests: DataFrame) -> DataFrame:
-        """The requested ranges with the `codes` of their words."""
-        requests = requests.withColumn("request", F.monotonically_increasing_id())
-        ranges = requests.select("*", F.posexplode("ranges").alias("side", "range"))
-        ranges = self._staging.pin(ranges.select("request", "chain", "side", "range.*"))
-        joined = salted_join(ranges, texts.drop("words").hint("merge"), TEXT, ["request"])
-        return joined.withColumn("codes", _codes(F.col("start"), F.col("end") - F.col("start")))
-
-    def _aligned(self, excerpts: DataFrame, with_flanks: bool = False) -> DataFrame:
-        passage = StructType.fromDDL(_PASSAGES).simpleString()
-        schema = f"passage {passage}, flank {_FLANK}, {_REQUESTS}"
-        align_all = partial(_aligned_batches, matching=self._matching, with_flanks=with_flanks)
-        in_order = excerpts.repartition("request").sortWithinPartitions("request", "side")
-        return map_to_rows(in_order, align_all, schema)
+        """The requests to align texts that were compared with the same source in vain.
+
+        Flanks take far less room than their seeds, so only those of crowds are taken apart.
+        """
+        matching, size, count = self._matching, _FLANK_SEED_WORDS, _total(flanks, _word_count())
+
+        def of_sources(together: Group) -> Group:
+            seeds = _gram_seeds(pa.record_batch(together), size, among="source_id")
+            return first_holders.anchors_among(seeds)
+
+        def requests(anchors: Group) -> Iterator[Rows]:
+            pieces = shared_runs.merged(anchors, size)
+            yield _requests(pieces, size, matching.min_seeds, matching.min_words)
+
+        with Staging(self._texts.sparkSession) as asking:
+            sources = flanks.groupBy("source_id").agg(F.sum(_word_count()).alias("words"))
+            crowded = F.broadcast(asking.pin(sources.where(F.col("words") > CROWD_WORDS)))
+            bucket = _dealt("source_id", count // first_holders.BUCKET_SEEDS + 1)
+            others = flanks.join(crowded, "source_id", "left_anti").withColumn("bucket", bucket)
+            told = first_holders.by_text(others, "bucket", of_sources, count)
+            if not crowded.isEmpty():
+                crowds = flanks.join(crowded, "source_id", "left_semi")
+                answers = self._told(_Seeds.of_excerpts(crowds, size, among="source_id"), asking)
+                more = first_holders.by_text(answers, "block", first_holders.anchors, count)
+                told = told.union(more)
+            found = self._staging.pin(self._from_anchors(told, requests, ["request"]))
+        return _of_kind(found, "request")
+
+    def _with_excerpts(
+        self, requests: DataFrame, names: Sequence[str], prefix: str, turns: int
+    ) -> Iterator[DataFrame]:
+        """The requests of each `turn`, with the excerpts of the side that has these columns."""
+        start, end, margin = F.col(f"{prefix}start"), F.col(f"{prefix}end"), F.col("margin")
+        codes, skipped = f"{prefix}codes", F.greatest(start - margin, F.lit(0)) * CODE.itemsize
+        excerpt = F.substring(codes, skipped + 1, (end + margin) * CODE.itemsize - skipped)
+        texts = self._texts.select(*TEXT, "codes", "turn").toDF(*names, codes, "turn")
+        salted = SaltedJoin(requests, names, [*TEXT, *SOURCE, "start", "source_start"])
+        wanted = F.broadcast(requests.select(names[0]).distinct())
+        for at in range(turns):
+            is_due = F.col("turn") == at
+            due = texts.where(is_due) if turns > 1 else texts.join(wanted, names[0], "left_semi")
+            joined = salted.join(requests.where(is_due), due.drop("turn").hint("merge"))
+            yield joined.withColumn(codes, excerpt).drop("turn")
+
+    def _with_sources(self, requests: DataFrame, turns: int, staging: Staging) -> list[DataFrame]:
+        """Tables of the requests with their `source_codes`, stored by the `turn` of their text."""
+        requests = requests.withColumn("turn", _dealt("source_id", turns))
+        return [
+            staging.pin(part.withColumn("turn", _dealt("doc_id", turns)), "turn")
+            for part in self._with_excerpts(requests, SOURCE, "source_", turns)
+        ]
+
+    def _compared(
+        self, fetched: list[DataFrame], turns: int, fetching: Staging, with_flanks: bool = False
+    ) -> DataFrame:
+        """What `compare` finds in requests `_with_sources`, which are released turn by turn.
+
+        They are brought to their texts, so the texts' own excerpts are neither stored nor shuffled.
+        """
+        matching, (schema, arrow_schema) = self._matching, _schema(["passage", "flank", "request"])
+
+        def outcomes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _mixed(compare(batches, matching, with_flanks), arrow_schema)
+
+        requests, found = stacked(fetched).where("margin > 0"), []
+        for at, part in enumerate(self._with_excerpts(requests, TEXT, "", turns)):
+            found.append(self._staging.pin(map_batches(part, outcomes, schema)))
+            for table in fetched:
+                fetching.release(table, turn=at)
+        return stacked(found)
 
     def _exact_passages(self, doubtful: DataFrame) -> DataFrame:
         size = self._matching.min_words
 
-        def passages(pieces: Group) -> Iterator[tuple]:
-            for text, (source_id, _), found in shared_runs.neighbourhoods(pieces, size, 1):
-                for one in found:
-                    yield *text, source_id, one.start, one.end, one.source_start, one.source_end, 0
+        def passages(anchors: Group) -> Iterator[Rows]:
+            found = shared_runs.borrowed(shared_runs.merged(anchors, size))
+            found["end"] = found["start"] + found["length"]
+            found["source_end"] = found["source_start"] + found["length"]
+            yield "passage", found | {"edits": np.zeros_like(found["length"])}
 
-        seeds = _Seeds.of_excerpts(self._staging.pin(doubtful), size)
-        return self._from_pieces(seeds, passages, _PASSAGES, self._staging)
+        with Staging(self._texts.sparkSession) as asking:
+            seeds = _Seeds.of_excerpts(asking.pin(doubtful), size)
+            found = self._from_seeds(seeds, passages, ["passage"], self._staging)
+        return _of_kind(found, "passage")
 
 
 def _cover(found: Group) -> Iterator[tuple]:
@@ -426,11 +357,11 @@ def _cover(found: Group) -> Iterator[tuple]:
     return zip(*(column[kept].tolist() for column in found.values()))
 
 
-def _passages(documents: DataFrame, matching: Matching) -> DataFrame:
+def _passages(documents: DataFrame, checksum: Column | None, matching: Matching) -> DataFrame:
     with releasing_shuffles(documents.sparkSession), Staging(documents.sparkSession) as staging:
-        search = _Search(staging.pin(_coded_texts(documents)), matching, staging)
-        found = stacked(search.passages())
-        return save_result(per_group(found, TEXT, _cover, _PASSAGES), "passages")
+        texts = staging.pin(_coded_texts(documents, checksum), "turn")
+        found = stacked(_Search(texts, matching, staging).passages())
+        return save_result(per_group(found, TEXT, _cover, _KINDS["passage"]), "passages")
 
 
 def repeated_passages(documents: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -447,23 +378,24 @@ def repeated_passages(documents: DataFrame, matching: Matching = Matching()) ->
     is one document, and what a document repeats of itself isn't listed. Other columns are ignored.
     See also `releasing_shuffles`.
     """
-    return _passages(documents, matching).drop("checksum")
+    return _passages(documents, _checksum(documents), matching).drop("checksum")
 
 
 def remove_repeated_passages(documents: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The same rows and columns, with `repeated_passages` and the blanks after them cut out."""
-    cuts = unused_name("cuts")
+    cuts, checksum = unused_name("cuts"), _checksum(documents)
 
-    def digest(checksum: Column) -> Column:
-        return digest_of(F.concat_ws(":", F.col("doc_id").cast("long"), checksum)).alias("digest")
+    def digest(checksum: Column | None) -> Column:
+        name = F.col("doc_id").cast("long"), F.lit(0) if checksum is None else checksum
+        return digest_of(F.concat_ws(":", *name)).alias("digest")
 
     def in_code_points(words: Column) -> Column:
         return F.transform(
             cuts, lambda cut: words[cut.start].withField("end", words[cut.end - 1].end)
         )
 
-    per_text = _passages(documents, matching).groupBy(digest(F.col("checksum")))
+    per_text = _passages(documents, checksum, matching).groupBy(digest(F.col("checksum")))
     per_text = per_text.agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias(cuts))
-    marked = attach(documents, save_result(per_text, "cuts"), digest=digest(F.hash(whole_text())))
+    marked = attach(documents, save_result(per_text, "cuts"), digest=digest(checksum))
     spans = F.when(F.size(cuts) > 0, bind(matches(F.col("text"), r"\S+\s*"), in_code_points))
     return marked.withColumn("text", replaced(F.col("text"), spans, lambda _: F.lit(""))).drop(cuts)

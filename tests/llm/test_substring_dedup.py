@@ -2,13 +2,16 @@ from collections import defaultdict
 from itertools import product
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from papertrends.llm import chaining, first_holders, queries, seeding, substring_dedup
 from papertrends.llm.batches import per_group
 from papertrends.llm.chaining import Match
 from papertrends.llm.substring_dedup import Matching
+from papertrends.workspace import Staging
 from tests.llm.support import (
     DOCUMENT,
     ODD_DOCUMENTS,
@@ -257,3 +260,62 @@ def test_a_common_passage_is_not_stored_as_a_row_per_seed(spark, pinned_rows, mo
     found = found_in(spark, [Writer(11).words(400)] * 50)
     assert found == [(doc_id, 0, 0, 400, 0, 400, 0) for doc_id in range(1, 50)]
     assert max(pinned_rows) <= 100
+
+
+@pytest.fixture
+def exchanged(monkeypatch):
+    """The most seeds that each exchange from now on is given."""
+    counts, exchange = [], first_holders.exchange
+
+    def counting(rows, read, count, *arguments):
+        counts.append(count)
+        return exchange(rows, read, count, *arguments)
+
+    monkeypatch.setattr(first_holders, "exchange", counting)
+    return counts
+
+
+def test_a_common_phrase_costs_one_stored_excerpt_and_no_more_seeds(spark, exchanged, monkeypatch):
+    stored, pin = [], Staging.pin
+
+    def measuring(*arguments):
+        pinned = pin(*arguments)
+        for name in {"codes", "source_codes"}.intersection(pinned.columns):
+            stored.append(pinned.agg(F.sum(F.length(name))).first()[0] or 0)
+        return pinned
+
+    monkeypatch.setattr(Staging, "pin", measuring)
+    writer = Writer(12)
+    phrase = writer.words(8)
+    texts = [[*writer.words(60), *phrase, *writer.words(60)] for _ in range(40)]
+    assert found_in(spark, texts) == []
+    assert sum(stored) == (40 * 128 + 39 * 108) * seeding.CODE.itemsize
+    assert not any(exchanged[1:])
+
+
+def test_grams_that_are_repeated_only_once_are_not_paired(spark, exchanged):
+    writer = Writer(13)
+    phrases = [writer.words(4) for _ in range(10)]
+    assert found_in(spark, [*phrases, sum(phrases, [])]) == []
+    assert not any(exchanged[1:])
+
+
+def test_the_later_holders_of_a_crowded_source_are_matched_too(spark, exchanged, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "CROWD_WORDS", 100)
+    monkeypatch.setattr(substring_dedup, "SMALL_CORPUS_WORDS", 0)
+    monkeypatch.setattr(substring_dedup, "FEW_REQUESTS", 0)
+    monkeypatch.setattr(first_holders, "BUCKET_SEEDS", 50)
+    writer, texts, expected, changed = Writer(14), [], [], range(30, 59, 4)
+    for quotes in 1, 8:
+        passage = writer.words(60)
+        texts += [[*passage[:30], *writer.words(20)] for _ in range(quotes)]
+        texts += passage, [writer.text(1) if at in changed else w for at, w in enumerate(passage)]
+        expected.append((len(texts) - 1, len(texts) - 2, 0, 60, 0, 60, 8))
+    assert found_in(spark, texts) == expected
+    assert exchanged[-1] == 7 * 21 + 2 * 26
+
+
+@given(st.lists(st.integers(0, 40) | st.integers(0, 2**64 - 1)))
+def test_hashes_are_ranked_by_all_their_bits(hashes):
+    ranks = seeding.hash_ranks(np.array(hashes, np.uint64))
+    assert ranks.tolist() == [sorted(set(hashes)).index(one) for one in hashes]
