@@ -43,8 +43,19 @@ COUNT_TABLES = (GRAM_COUNT, GRAM_LEADER)
 
 
 def stored_counts(store: Store, weeks: Collection[date] | None = None) -> DataFrame:
-    """The `count` of every gram in the given weeks or all, as of the last `RunningCounts`."""
-    return store.read(GRAM_COUNT.name, weeks).groupBy(*_GRAM).agg(F.sum("count").alias("count"))
+    """The `count` of every gram in the given weeks or all, as of the last `RunningCounts`.
+
+    A partition holds each gram once, so only the weeks that have several are shuffled to be added.
+    """
+    partitions = _partitions_per_week(store, weeks)
+    scattered = {week for week, count in partitions.items() if count > 1}
+    whole = store.read(GRAM_COUNT.name, partitions.keys() - scattered).select(GRAM_COUNT.columns)
+    pieces = store.read(GRAM_COUNT.name, scattered)
+    return whole.union(pieces.groupBy(*_GRAM).agg(F.sum("count").alias("count")))
+
+
+def _partitions_per_week(store: Store, weeks: Collection[date] | None) -> Counter[date]:
+    return Counter(week for _, week in store.partitions(GRAM_COUNT.name, weeks))
 
 
 class RunningCounts:
@@ -103,8 +114,7 @@ class RunningCounts:
         A gram has at most one row in the load and one in each partition of its week. A sum of m
         rows reaches a count only if one of them reaches an m-th of it.
         """
-        partitions = Counter(week for _, week in self._store.partitions(GRAM_COUNT.name, weeks))
-        rows_per_gram = max(partitions.values(), default=0) + 1
+        rows_per_gram = max(_partitions_per_week(self._store, weeks).values(), default=0) + 1
         last = F.expr(f"if(count(*) < {self._k}, 0, min(count)) AS bar")
         one_row_per_list = leaders.groupBy(WEEK, "n").agg(last)
         return (

@@ -161,6 +161,23 @@ def test_a_large_load_adds_up_only_grams_that_can_lead(
     assert ranked == {("graph",), ("model",), ("deep",), (None,)}
 
 
+def test_only_weeks_with_several_partitions_are_added_up(spark, stop_words, tmp_path, staging):
+    later = date.fromordinal(MONDAY.toordinal() + 7)
+    papers = [("core", "1", "graph", None, MONDAY), ("core", "2", "deep of deep", None, later)]
+    store = store_of(spark, tmp_path, *COUNT_TABLES, paper=papers)
+    counts = RunningCounts(store, stop_words)
+    works = candidates(works_of(spark, ("3", "Graph", str(MONDAY))))
+    accepted = loading.admit_to(store, works, staging).accepted
+    rows = counts.additions(accepted, [MONDAY], staging)
+    loading.add_papers(store, accepted, rows, {GRAM_LEADER.name: [MONDAY]}, counts.progress)
+
+    expected = [(MONDAY, 1, "graph", 2), (later, 1, "deep", 2)]
+    assert_same_rows(rows_of(stored_counts(store), WEEK, "n", "word", "count"), expected)
+    for week, is_shuffled in (MONDAY, True), (later, False):
+        plan = stored_counts(store, [week])._jdf.queryExecution().executedPlan().toString()
+        assert ("Exchange" in plan) == is_shuffled
+
+
 def test_counts_follow_deletions_and_new_stop_words(spark, store, inputs, files_opened):
     store, stop_words = Store.existing(spark, store.location, COUNT_TABLES), inputs.stop_words
     RunningCounts(store, stop_words).catch_up()
