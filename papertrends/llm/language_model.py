@@ -2,36 +2,30 @@
 
 Every task gets the weights, the most frequent tokens and one number for each group of rarer ones,
 all of a size that the parameters bound. The rarer tokens' counts and paths stay in a distributed
-table, which training and scoring join. The training texts are split into tokens once, and stored
-so that each step reads only its own part.
+table, which training and scoring join bundle by bundle, with the occurrences of a bundle's tokens
+packed into *parcels*. The training texts are split into tokens once, and stored so that each step
+reads only its own part.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import batched
+from itertools import accumulate, batched, pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from papertrends.llm import maxent
-from papertrends.llm.batches import (
-    Ragged,
-    batch_udf,
-    map_batches,
-    matrix_rows,
-    record,
-    releasing_shuffles,
-    slices,
-)
+from papertrends.llm.batches import Ragged, map_batches, releasing_shuffles, slices
 from papertrends.llm.corpus import attach, text_digest, whole_text
 from papertrends.llm.maxent import CONTEXTS, Lexicon, Tree, coded_tokens
 from papertrends.llm.weight_tables import AddSlopes, WeightTable
-from papertrends.operators.skew import salted_join, with_copies_apart
+from papertrends.operators.skew import with_copies_apart
 from papertrends.workspace import Staging, save_result
 
 # A task sends up to a whole table of sums, so tasks are kept large and their number bounded.
@@ -41,12 +35,17 @@ GROUP_TOKENS = 64
 MAX_GROUPS = 1 << 16
 BUNDLE_TOKENS = 1 << 15
 SLICES_PER_COUNT = 32
+OCCURRENCES_PER_SALT = 1 << 18
 
 # How a step is shared among the `CONTEXTS`. Any shares that add up to one keep it from
 # overshooting, by Jensen's inequality. The word just before tells most, so it gets most.
 STEP_SHARES = (0.55, 0.15, 0.15, 0.15)
 
-_RARE = "array<struct<token: long, contexts: binary>>"
+_OCCURRENCE = np.dtype(
+    [("token", np.int64), ("row", np.int64), ("contexts", np.uint32, len(CONTEXTS))]
+)
+_PARCEL = "bundle long, size long, occurrences binary"
+_FOR_FITTING = "step long, occurrences binary, groups binary, paths binary, path_sizes binary"
 
 
 @dataclass(frozen=True)
@@ -71,8 +70,8 @@ class Training:
 class LanguageModel:
     """A model of `total` training tokens, `distinct` of them different.
 
-    `rare` has the `count`, `group` and `path` of every `token` that the lexicon lacks. The last of
-    `group_masses` is that of the unknown token.
+    `rare` has the `count`, `group` and `path` of every `token` that the lexicon lacks, and its
+    `bundle`, one of `bundles`. The last of `group_masses` is that of the unknown token.
     """
 
     rare: DataFrame
@@ -83,6 +82,7 @@ class LanguageModel:
     word_table: WeightTable
     group_masses: np.ndarray
     rare_table: WeightTable
+    bundles: int
 
     @cached_property
     def weights(self) -> np.ndarray:
@@ -153,21 +153,21 @@ def _count_summary(counts: DataFrame, most: int) -> tuple[int, int, int]:
     return sum(found.tokens for found in bins), distinct, floor
 
 
-def _rare_paths(counts: DataFrame, size: int) -> tuple[DataFrame, np.ndarray]:
+def _rare_paths(counts: DataFrame, size: int, bundles: int) -> tuple[DataFrame, np.ndarray]:
     """Deal `size` rare tokens into groups: a table with each one's path, and the groups' masses."""
 
     def paths(bundle: pa.Table) -> pa.Table:
         members = bundle.sort_by([("group", "ascending"), ("token", "ascending")])
         starts = np.flatnonzero(np.diff(members["group"].to_numpy(), prepend=-1))
         packed = maxent.packed_paths(members["count"].to_numpy() + 1, starts)
-        return members.drop_columns("bundle").append_column("path", pa.array(packed))
+        return members.append_column("path", pa.array(packed))
 
     groups = min(size // GROUP_TOKENS + 1, MAX_GROUPS)
     rare = (
         counts.withColumn("group", F.pmod("token", F.lit(groups)))
-        .withColumn("bundle", F.col("group") % (size // BUNDLE_TOKENS + 1))
+        .withColumn("bundle", F.col("group") % bundles)
         .groupBy("bundle")
-        .applyInArrow(paths, "token long, count long, group long, path binary")
+        .applyInArrow(paths, "token long, count long, group long, bundle long, path binary")
     )
     rare = save_result(rare, "rare-tokens")
     sums = rare.groupBy("group").agg(F.sum(F.col("count") + 1)).toArrow()
@@ -176,22 +176,77 @@ def _rare_paths(counts: DataFrame, size: int) -> tuple[DataFrame, np.ndarray]:
     return rare, masses
 
 
-def _rare_occurrences(tokens: Ragged, is_rare: np.ndarray) -> pa.Array:
-    """Per text, each rare `token` with its packed `contexts`."""
-    rare = tokens.where(is_rare)
-    contexts = matrix_rows(maxent.context_hashes(tokens).T[is_rare]).to_binary()
-    return rare.with_values(record(token=rare.values, contexts=contexts)).to_lists()
+def _rare_occurrences(tokens: Ragged, is_rare: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Each rare `token` with its `contexts` and its `row`, which `rows` gives for each text."""
+    places = np.flatnonzero(is_rare)
+    found = np.empty(len(places), _OCCURRENCE)
+    found["token"] = tokens.values[places]
+    found["row"] = np.repeat(rows, np.diff(np.searchsorted(places, tokens.offsets)))
+    found["contexts"] = maxent.context_hashes(tokens).take(places, axis=1).T
+    return found
+
+
+def _parcels(found: np.ndarray, groups: int, bundles: int) -> pa.Table:
+    """One row for the occurrences of each bundle: Spark's cost is by the row, not by the byte."""
+    bundle_of = (found["token"] % groups % bundles).astype(np.min_scalar_type(bundles))
+    sizes = np.bincount(bundle_of)
+    used = np.flatnonzero(sizes)
+    in_order = found.take(np.argsort(bundle_of, kind="stable"))
+    packed = Ragged(in_order, np.append(0, np.cumsum(sizes[used]))).to_binary()
+    return pa.table({"bundle": used, "size": sizes[used], "occurrences": packed})
+
 
+def _values(packed: pa.Array, dtype: np.dtype | type) -> np.ndarray:
+    return Ragged.of_bytes(packed).values.view(dtype)
 
-def _with_paths(occurrences: DataFrame, rare: DataFrame, group_masses: np.ndarray) -> DataFrame:
-    joined = salted_join(occurrences, rare, ["token"], with_copies_apart("contexts"), "left")
-    unknown = {"group": len(group_masses) - 1, "path": b""}
-    return joined.withColumns({name: F.coalesce(name, F.lit(unknown[name])) for name in unknown})
+
+def _with_paths(
+    parcels: DataFrame,
+    rare: DataFrame,
+    group_masses: np.ndarray,
+    use: Callable[[pa.RecordBatch], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """What `use` makes of stored parcels with their `counts`, `groups`, `paths` and `path_sizes`.
+
+    A bundle with many occurrences is salted, so that no task holds all those of a frequent token.
+    `use` runs within the join, as a later step would need a second Python worker for each task.
+    """
+    unknown_group = len(group_masses) - 1
+
+    def look_up(own: pa.Table, table: pa.Table) -> pa.Table:
+        given = {name: own[name].combine_chunks() for name in own.column_names}
+        tokens = _values(given["occurrences"], _OCCURRENCE)["token"]
+        known = table.select(["count", "group", "path"]).take(pc.index_in(tokens, table["token"]))
+        paths = Ragged.of_bytes(known["path"].fill_null(b"").combine_chunks())
+        bounds = np.append(0, np.cumsum(own["size"].to_numpy()))
+        added = {
+            "counts": Ragged(known["count"].fill_null(0).to_numpy(), bounds),
+            "groups": Ragged(np.int32(known["group"].fill_null(unknown_group).to_numpy()), bounds),
+            "paths": Ragged(paths.values, paths.offsets[bounds]),
+            "path_sizes": Ragged(np.uint8(paths.lengths), bounds),
+        }
+        return use(pa.record_batch(given | {name: added[name].to_binary() for name in added}))
+
+    needed = F.ceil(F.sum("size") / OCCURRENCES_PER_SALT).alias("salts")
+    salts = F.broadcast(parcels.groupBy("bundle").agg(needed))
+    salt = F.pmod(F.xxhash64(*with_copies_apart("occurrences")), F.col("salts"))
+    salted = parcels.join(salts, "bundle").withColumn("salt", salt)
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
+    copies = rare.join(salts, "bundle").withColumn("salt", every_salt).drop("salts")
+    pairs = salted.groupBy("bundle", "salt").cogroup(copies.groupBy("bundle", "salt"))
+    return pairs.applyInArrow(look_up, schema)
+
+
+def _for_fitting(parcels: pa.RecordBatch) -> pa.Table:
+    return pa.table(parcels.select(["step", "occurrences", "groups", "paths", "path_sizes"]))
 
 
 def _rare_choices(batch: pa.RecordBatch, group_masses: np.ndarray) -> tuple[np.ndarray, Iterator]:
-    contexts = Ragged.of_bytes(batch["contexts"]).values.view(np.uint32).reshape(-1, len(CONTEXTS))
-    forks = maxent.rare_forks(group_masses, batch["group"].to_numpy(), batch["path"])
+    contexts = _values(batch["occurrences"], _OCCURRENCE)["contexts"]
+    offsets = np.append(0, np.cumsum(_values(batch["path_sizes"], np.uint8), dtype=int))
+    paths = Ragged(_values(batch["paths"], np.uint8), offsets).to_binary()
+    forks = maxent.rare_forks(group_masses, _values(batch["groups"], np.int32), paths)
     return contexts.T.copy(), forks
 
 
@@ -199,7 +254,7 @@ def _add_texts(
     lexicon: Broadcast, add: Callable, sums: np.ndarray, weights: np.ndarray, batch: pa.RecordBatch
 ) -> None:
     known = Lexicon(**lexicon.value)
-    tree = Tree(known.masses, weights.shape[-1])
+    tree = maxent.shared_tree(np.int64(known.masses).tobytes(), weights.shape[-1])
     for codes, hashes in _unpacked_slices(batch):
         contexts = maxent.context_hashes(codes.with_values(hashes[codes.values]))
         add(sums, weights, tree, contexts, known.look_up(hashes)[1][codes.values])
@@ -230,19 +285,22 @@ def _fitted(
     return table
 
 
-def _rare_in_slices(coded: DataFrame, lexicon: Broadcast) -> DataFrame:
-    """The `step`, `token` and `contexts` of each occurrence of a token that the lexicon lacks."""
+def _rare_in_slices(coded: DataFrame, lexicon: Broadcast, groups: int, bundles: int) -> DataFrame:
+    """Each `step`'s parcels of the occurrences of tokens that the lexicon lacks."""
+
+    def occurrences(codes: Ragged, hashes: np.ndarray) -> np.ndarray:
+        is_rare = (Lexicon(**lexicon.value).look_up(hashes)[0] == 0)[codes.values]
+        tokens = codes.with_values(hashes[codes.values])
+        return _rare_occurrences(tokens, is_rare, np.zeros(len(tokens), int))
 
-    def occurrences(batches):
-        known = Lexicon(**lexicon.value)
+    def pack(batches):
         for batch in batches:
-            for step, (codes, hashes) in zip(batch["step"], _unpacked_slices(batch)):
-                is_rare = (known.look_up(hashes)[0] == 0)[codes.values]
-                found = _rare_occurrences(codes.with_values(hashes[codes.values]), is_rare).values
-                rows = pa.RecordBatch.from_struct_array(found)
-                yield rows.append_column("step", pa.repeat(step, len(rows)))
+            for step in batch["step"].unique():
+                own = _unpacked_slices(batch.filter(pc.equal(batch["step"], step)))
+                parcels = _parcels(np.concatenate([*starmap(occurrences, own)]), groups, bundles)
+                yield from parcels.append_column("step", pa.repeat(step, len(parcels))).to_batches()
 
-    return map_batches(coded, occurrences, "token long, contexts binary, step long")
+    return map_batches(coded, pack, f"{_PARCEL}, step long")
 
 
 def train_language_model(documents: DataFrame, training: Training = Training()) -> LanguageModel:
@@ -267,65 +325,80 @@ def train_language_model(documents: DataFrame, training: Training = Training())
             for add in (maxent.add_class_slopes, maxent.add_word_slopes)
         ]
 
-        rare, masses = _rare_paths(counts.where(F.col("count") < floor), distinct - len(frequent))
+        size = distinct - len(frequent)
+        bundles = size // BUNDLE_TOKENS + 1
+        rare, masses = _rare_paths(counts.where(F.col("count") < floor), size, bundles)
         with releasing_shuffles(documents.sparkSession), Staging(documents.sparkSession) as joining:
-            found = joining.pin(_rare_in_slices(coded, shared))
+            found = joining.pin(_rare_in_slices(coded, shared, len(masses) - 1, bundles))
             staging.release(coded)
-            found = staging.pin(_with_paths(found, rare, masses).drop("token", "count"))
+            joined = _with_paths(found, rare, masses, _for_fitting, _FOR_FITTING)
+            found = staging.pin(joined, "step")
         shared.destroy()
         rare_total = total - int(lexicon.counts.sum())
         rare_table = _fitted(found, rare_total, partial(_add_rare, masses), shape, training)
-    return LanguageModel(rare, total, distinct, lexicon, *tables, masses, rare_table)
+    return LanguageModel(rare, total, distinct, lexicon, *tables, masses, rare_table, bundles)
 
 
 def _scored_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """All that the broadcast tables tell about each text, and its `rare` tokens."""
+    """A `row` with all that the broadcast tables tell about each text, and parcels of the rest."""
     shared = documents.sparkSession.sparkContext.broadcast(vars(model.lexicon))
     loaders = model.class_table.loader(), model.word_table.loader()
+    groups, bundles = len(model.group_masses) - 1, model.bundles
 
-    def score_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def score_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, weights = Lexicon(**shared.value), [load() for load in loaders]
-        tree = Tree(known.masses, weights[0].shape[-1])
-        return (score(texts, known, tree, weights) for batch in batches for texts in slices(batch))
-
-    def score(texts: pa.Array, known: Lexicon, tree: Tree, weights: list[np.ndarray]) -> pa.Array:
-        codes, hashes = coded_tokens(texts)
+        tree = maxent.shared_tree(np.int64(known.masses).tobytes(), weights[0].shape[-1])
+        for batch in filter(len, batches):
+            ends = accumulate(map(len, slices(batch["text"])), initial=0)
+            parts = (batch[start:end] for start, end in pairwise(ends))
+            scores, found = zip(*(score(part, known, tree, weights) for part in parts))
+            tables = *scores, _parcels(np.concatenate(found), groups, bundles)
+            yield from pa.concat_tables(tables, promote_options="default").to_batches()
+
+    def score(texts: pa.RecordBatch, known: Lexicon, tree: Tree, weights: list) -> tuple:
+        codes, hashes = coded_tokens(texts["text"])
         tokens = codes.with_values(hashes[codes.values])
         counts, outputs = known.look_up(hashes)
         gains = maxent.context_gains(weights, tree, tokens, outputs[codes.values])
-        return record(
-            n_tokens=tokens.lengths,
-            log_counts=tokens.sums(np.log10(counts + 1)[codes.values]),
-            gain=tokens.sums(gains),
-            rare=_rare_occurrences(tokens, (counts == 0)[codes.values]),
-        )
-
-    fields = f"n_tokens long, log_counts double, gain double, rare {_RARE}"
-    scores = batch_udf(score_all, fields)(whole_text())
-    scored = documents.select(text_digest(), scores.alias("scores"))
-    return scored.select("digest", "scores.*", F.monotonically_increasing_id().alias("row"))
-
-
-def _rare_scores(texts: DataFrame, model: LanguageModel) -> DataFrame:
+        is_rare = (counts == 0)[codes.values]
+        scores = {
+            "digest": texts["digest"],
+            "row": texts["row"],
+            "n_tokens": tokens.lengths,
+            "n_frequent": tokens.lengths - tokens.where(is_rare).lengths,
+            "log_counts": tokens.sums(np.log10(counts + 1)[codes.values]),
+            "gain": tokens.sums(gains),
+        }
+        return pa.table(scores), _rare_occurrences(tokens, is_rare, texts["row"].to_numpy())
+
+    row = F.monotonically_increasing_id().alias("row")
+    texts = documents.select(text_digest(), row, whole_text().alias("text"))
+    sums = "n_tokens long, n_frequent long, log_counts double, gain double"
+    return map_batches(texts, score_all, f"digest binary, row long, {sums}, {_PARCEL}")
+
+
+def _rare_scores(parcels: DataFrame, model: LanguageModel) -> DataFrame:
     """Per `row`, how many of its rare tokens are known, their log counts, and the gain of all."""
     load, group_masses = model.rare_table.loader(), model.group_masses
-
-    def score(batches):
-        weights = load()
-        for batch in batches:
-            gains = maxent.fork_gains(weights, *_rare_choices(batch, group_masses))
-            yield batch.select(["row", "count"]).append_column("gain", pa.array(gains))
-
-    found = _with_paths(texts.select("row", F.inline("rare")), model.rare, model.group_masses)
-    return (
-        map_batches(found, score, "row long, count long, gain double")
-        .groupBy("row")
-        .agg(
-            F.count("count").alias("n_rare"),
-            F.sum(F.log10(F.col("count") + 1)).alias("log_rare"),
-            F.sum("gain").alias("rare_gain"),
-        )
-    )
+    names, loaded = ("n_rare", "log_rare", "rare_gain"), []
+
+    def score(found: pa.RecordBatch) -> pa.Table:
+        if not loaded:
+            loaded.append(load())
+        counts = _values(found["counts"], np.int64)
+        terms = {
+            "row": _values(found["occurrences"], _OCCURRENCE)["row"],
+            "n_rare": np.minimum(counts, 1),
+            "log_rare": np.log10(counts + 1),
+            "rare_gain": maxent.fork_gains(loaded[0], *_rare_choices(found, group_masses)),
+        }
+        by_row = pa.table(terms).group_by("row", use_threads=False)
+        sums = by_row.aggregate([(name, "sum") for name in names])
+        return sums.rename_columns({f"{name}_sum": name for name in names})
+
+    schema = "row long, n_rare long, log_rare double, rare_gain double"
+    scores = _with_paths(parcels, model.rare, group_masses, score, schema)
+    return scores.groupBy("row").agg(*(F.sum(name).alias(name) for name in names))
 
 
 def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -339,14 +412,15 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     alike. Of equally frequent tokens, that with the lesser hash ranks first.
     """
     with Staging(documents.sparkSession) as staging:
-        texts = staging.pin(_scored_texts(documents, model))
-        rare = _rare_scores(texts, model)
+        scored, is_text = staging.pin(_scored_texts(documents, model)), F.col("bundle").isNull()
+        texts = scored.where(is_text)
+        rare = _rare_scores(scored.where(~is_text).select("bundle", "size", "occurrences"), model)
         log_mass = F.col("n_tokens") * math.log10(model.total + model.distinct + 1)
         base_score = F.col("log_counts") + F.coalesce("log_rare", F.lit(0)) - log_mass
         scores = texts.join(rare, "row", "left").select(
             "digest",
             "n_tokens",
-            F.expr("n_tokens - size(rare) + coalesce(n_rare, 0) AS n_known"),
+            F.expr("n_frequent + coalesce(n_rare, 0) AS n_known"),
             base_score.alias("base_score"),
             (base_score + F.col("gain") + F.coalesce("rare_gain", F.lit(0))).alias("score"),
         )

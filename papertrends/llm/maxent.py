@@ -13,6 +13,7 @@ Tokens too rare for the lexicon share a class, and their forks below it come fro
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache, reduce
+from operator import iadd
 from typing import NamedTuple
 
 import numpy as np
@@ -25,13 +26,17 @@ from papertrends.llm.words import coded_words, scrambled
 # How far back the tokens of each feature lie: the bigram, the trigram and two skips.
 CONTEXTS = ((1,), (1, 2), (2,), (3,))
 END_OF_TEXT = 1
-CLASS_BATCH_TOKENS = 1 << 11
-WORD_BATCH_TOKENS = 1 << 14
 
 # Waiting for memory is the main cost. So the forks of this many levels are hashed as one *branch*,
 # whose weights for a history lie side by side, in one line of the processor's cache.
 BRANCH_LEVELS = 4
 
+# The lines that so many tokens reach in one table stay in the cache until all their cells are used.
+CLASS_BATCH_TOKENS = 1 << 11
+FORK_BATCH_TOKENS = 1 << 12
+
+_SEATS = 1 << BRANCH_LEVELS
+_LINE_BYTES = 64
 _MIXER = np.uint32(0x9E3779B1)
 
 
@@ -78,67 +83,94 @@ class Lexicon:
 
 
 class Forks(NamedTuple):
-    """One two-way choice for each of some `tokens`; `shares` are the upper side's by unigrams.
+    """The two-way choices of some `tokens` within one branch each, with a row for each level.
 
-    `salts` are the hashes of the forks' branches, and `seats` number the forks within them. There
-    are no salts where the tokens are the first of the level before and stay in their branches.
+    `salts` are the hashes of the branches, and `seats` number the forks within them. `shares` are
+    the upper side's by unigrams. A token that has arrived goes down at forks whose share is zero,
+    which changes neither its probability nor any weight.
     """
 
     tokens: np.ndarray | slice
-    salts: np.ndarray | None
+    salts: np.ndarray
     seats: np.ndarray
     shares: np.ndarray
     go_up: np.ndarray
 
 
+def _batches(count: int, size: int) -> Iterator[slice]:
+    return (slice(start, min(start + size, count)) for start in range(0, count, size))
+
+
 def _salts(names: np.ndarray) -> np.ndarray:
     return scrambled(names).astype(np.uint32)
 
 
+class _Branches(NamedTuple):
+    """The branches that begin at one depth, with their `salts` and the `shares` at their seats.
+
+    An output's `exits` are the number of its branch, followed by one bit for each turn within it.
+    """
+
+    exits: np.ndarray
+    salts: np.ndarray
+    shares: np.ndarray
+
+
 class Halvings:
     """The forks that halve each range between two `bounds` down to single outputs.
 
-    A fork is named by the output before which it cuts. All that depends on the fork alone is worked
-    out here, so that a token's way down takes only a few look-ups at each level.
+    A branch is named by the output before which its first fork cuts. All that depends on the output
+    alone is worked out here, so that a token's way down takes only a few look-ups for each branch.
     """
 
     def __init__(self, mass_before: np.ndarray, bounds: np.ndarray):
         size = len(mass_before)
         starts, ends = bounds[:-1], bounds[1:]
         self.depths = np.zeros(size, np.int8)
-        self._roots = np.repeat((starts + ends) >> 1, ends - starts)
-        self._salts, self._seats = np.zeros(size, np.uint32), np.zeros(size, np.uint8)
-        self._shares = np.zeros(size, np.float32)
-        self._next_cuts = np.zeros(2 * size, int)
+        self._tiers: list[_Branches] = []
         depth = 0
         while len(wide := np.flatnonzero(ends - starts > 1)):
             starts, ends = starts[wide], ends[wide]
             cuts, top = (starts + ends) >> 1, mass_before[ends]
             if depth % BRANCH_LEVELS == 0:
-                salts, seats = _salts(cuts), np.ones(len(cuts), int)
+                branches, seats = np.arange(len(cuts)), np.ones(len(cuts), int)
+                rises, shares = np.zeros(size, np.int32), np.zeros((len(cuts), _SEATS), np.float32)
+                rises[starts[1:]] = _SEATS
+                self._tiers.append(_Branches(rises, _salts(cuts), shares))
             else:
-                salts, seats = salts[wide // 2], 2 * seats[wide // 2] + wide % 2
-            self._salts[cuts], self._seats[cuts] = salts, seats
-            self._shares[cuts] = (top - mass_before[cuts]) / (top - mass_before[starts])
-            self._next_cuts[2 * cuts] = (starts + cuts) >> 1
-            self._next_cuts[2 * cuts + 1] = (cuts + ends) >> 1
+                branches, seats = branches[wide // 2], 2 * seats[wide // 2] + wide % 2
+            shares[branches, seats] = (top - mass_before[cuts]) / (top - mass_before[starts])
+            turn = _SEATS >> (depth % BRANCH_LEVELS + 1)
+            rises[cuts] += turn
+            rises[ends] -= turn
             starts, ends = (np.ravel(pair, order="F") for pair in ((starts, cuts), (cuts, ends)))
             depth += 1
             self.depths[starts] = depth
+        for tier in self._tiers:
+            tier.exits.cumsum(out=tier.exits)
+        widths = np.diff(bounds)
+        across = (np.arange(size - 1) - np.repeat(bounds[:-1], widths)) / np.repeat(widths, widths)
+        self._ranks = np.uint16((depth - self.depths[:-1] + across) * ((1 << 16) // (depth + 1)))
 
     def deepest_first(self, targets: np.ndarray) -> np.ndarray:
-        """The order in which the tokens that are still on their way always come first."""
-        return np.argsort(-self.depths.take(targets), kind="stable")
+        """The order in which the tokens that are still on their way always come first.
+
+        Those of one depth are in the order of their branches, whose weights they often share.
+        """
+        return np.argsort(self._ranks.take(targets), kind="stable")
 
     def forks(self, targets: np.ndarray) -> Iterator[Forks]:
-        """Level by level, the forks on the ways to targets that are sorted `deepest_first`."""
-        cuts, arrived = self._roots.take(targets), np.bincount(self.depths.take(targets)).cumsum()
-        for level, left in enumerate(len(targets) - arrived[:-1]):
-            cuts = cuts[:left]
-            go_up = targets[:left] >= cuts
-            salts = None if level % BRANCH_LEVELS else self._salts.take(cuts)
-            yield Forks(slice(left), salts, self._seats.take(cuts), self._shares.take(cuts), go_up)
-            cuts = self._next_cuts.take(cuts + cuts + go_up)
+        """Batches of the forks on the ways to targets that are sorted `deepest_first`."""
+        depths, turns_left = self.depths.take(targets), np.arange(BRANCH_LEVELS, -1, -1)[:, None]
+        for number, tier in enumerate(self._tiers):
+            top = number * BRANCH_LEVELS
+            for batch in _batches(np.count_nonzero(depths > top), FORK_BATCH_TOKENS):
+                exits = tier.exits.take(targets[batch]).astype(np.intp)
+                turns = exits & (_SEATS - 1)
+                way = (turns | _SEATS) >> turns_left[: depths[batch.start] - top + 1]
+                salts, seats = tier.salts.take(exits >> BRANCH_LEVELS), way[:-1]
+                shares = tier.shares.take(exits - turns + seats, mode="wrap")
+                yield Forks(batch, salts, seats, shares, way[1:].astype(np.int8) & 1)
 
 
 def packed_paths(masses: np.ndarray, starts: Sequence[int] = (0,)) -> list[bytes]:
@@ -149,8 +181,11 @@ def packed_paths(masses: np.ndarray, starts: Sequence[int] = (0,)) -> list[bytes
     bounds = np.append(starts, len(masses))
     halvings = Halvings(np.append(0.0, np.cumsum(masses)), bounds)
     steps = np.zeros((len(masses), halvings.depths.max()), np.float32)
-    for level, forks in enumerate(_from_the_top(halvings, np.arange(len(masses)))):
-        steps[forks.tokens, level] = np.where(forks.go_up, forks.shares, -forks.shares)
+    taken = np.zeros(len(masses), int)
+    for forks in _from_the_top(halvings, np.arange(len(masses))):
+        levels = taken[forks.tokens] + np.arange(len(forks.seats))[:, None]
+        steps[forks.tokens, levels] = np.where(forks.go_up, forks.shares, -forks.shares)
+        taken[forks.tokens] += BRANCH_LEVELS
     return matrix_rows(steps).where(steps.ravel() != 0).to_binary().to_pylist()
 
 
@@ -171,15 +206,20 @@ def rare_forks(group_masses: np.ndarray, groups: np.ndarray, paths: pa.Array) ->
     yield from _from_the_top(_group_halvings(np.int64(group_masses).tobytes()), groups)
     packed = Ragged.of_bytes(paths)
     steps = Ragged(packed.values.view(np.float32), packed.offsets // 4)
-    turns = np.ones(len(groups), int)
-    for level in range(steps.lengths.max(initial=0)):
-        tokens = np.flatnonzero(steps.lengths > level)
-        signed = steps.values[steps.offsets[tokens] + level]
-        width = 1 << level % BRANCH_LEVELS
-        branches, across = np.divmod(turns[tokens], width)
-        salts = _salts(branches * len(group_masses) + groups[tokens])
-        yield Forks(tokens, salts, width + across, abs(signed), signed > 0)
-        turns[tokens] = 2 * turns[tokens] + (signed > 0)
+    turns, lengths = np.ones(len(groups), int), steps.lengths
+    for top in range(0, lengths.max(initial=0), BRANCH_LEVELS):
+        on_the_way = np.flatnonzero(lengths > top)
+        for batch in _batches(len(on_the_way), FORK_BATCH_TOKENS):
+            tokens = on_the_way[batch]
+            levels = np.arange(top, min(top + BRANCH_LEVELS, lengths[tokens].max()))[:, None]
+            signed = steps.values.take(steps.offsets[tokens] + levels, mode="clip")
+            signed *= levels < lengths[tokens]
+            go_up, way = signed > 0, np.ones((len(levels) + 1, len(tokens)), np.intp)
+            for level, up in enumerate(go_up):
+                way[level + 1] = 2 * way[level] + up
+            salts = _salts(turns[tokens] * len(group_masses) + groups[tokens])
+            yield Forks(tokens, salts, way[:-1], abs(signed), go_up)
+            turns[tokens] = (turns[tokens] - 1) * _SEATS + way[-1]
 
 
 def context_hashes(tokens: Ragged) -> np.ndarray:
@@ -205,43 +245,38 @@ def _places(features: np.ndarray, size: int) -> np.ndarray:
     return mixed.astype(np.intp)
 
 
-def _stacked_places(features: np.ndarray, size: int) -> np.ndarray:
-    """The `_places` of each kind of context, in tables of `size` that lie end to end."""
-    places = _places(features, size)
-    places += size * np.arange(len(CONTEXTS))[:, None]
-    return places
-
+def _at_forks(tables: np.ndarray, contexts: np.ndarray, ways: Iterable[Forks]) -> Iterator[tuple]:
+    """Each batch's forks and branches' places, and the logit, the upper side's odds and all odds.
 
-def _at_forks(tables: np.ndarray, contexts: np.ndarray, levels: Iterable[Forks]) -> Iterator[tuple]:
-    """Each level's forks and active cells, and the logit, the upper side's odds and all odds."""
-    weights = tables.ravel()
-    for forks in levels:
-        if forks.salts is not None:
-            branches = _stacked_places(contexts[:, forks.tokens] ^ forks.salts, tables[0].size)
-        cells = branches[:, : len(forks.seats)] ^ forks.seats.astype(np.intp)
-        logits = weights.take(cells, mode="wrap").sum(axis=0)
+    Tables are read one at a time, so that only a branch's first level has to wait for memory.
+    """
+    weights = tables.reshape(len(tables), -1)
+    for forks in ways:
+        places = _places(contexts[:, forks.tokens] ^ forks.salts, weights.shape[1])
+        terms = (table.take(at ^ forks.seats, mode="wrap") for table, at in zip(weights, places))
+        logits = reduce(iadd, terms)
         odds = forks.shares * np.exp(logits)
-        yield forks, cells, logits, odds, 1 - forks.shares + odds
+        yield forks, places, logits, odds, 1 - forks.shares + odds
 
 
-def fork_gains(tables: np.ndarray, contexts: np.ndarray, levels: Iterable[Forks]) -> np.ndarray:
+def fork_gains(tables: np.ndarray, contexts: np.ndarray, ways: Iterable[Forks]) -> np.ndarray:
     """For each token, the log10 of how much likelier the context makes its choices at the forks."""
     gains = np.zeros(contexts.shape[1])
-    for forks, _, logits, _, totals in _at_forks(tables, contexts, levels):
-        gains[forks.tokens] += logits * forks.go_up - np.log(totals)
+    for forks, _, logits, _, totals in _at_forks(tables, contexts, ways):
+        gains[forks.tokens] += (logits * forks.go_up - np.log(totals)).sum(axis=0, dtype=float)
     return gains / np.log(10)
 
 
 def add_fork_slopes(
-    sums: np.ndarray, tables: np.ndarray, contexts: np.ndarray, levels: Iterable[Forks]
+    sums: np.ndarray, tables: np.ndarray, contexts: np.ndarray, ways: Iterable[Forks]
 ) -> None:
     """As `add_class_slopes`, for the tables of some forks."""
-    for forks, cells, _, odds, totals in _at_forks(tables, contexts, levels):
+    for forks, places, _, odds, totals in _at_forks(tables, contexts, ways):
         expected = odds / totals
         error = forks.go_up - expected
-        slopes = _slopes(error, (error**2 + expected * (1 - expected)) / 2)
-        for active in cells:
-            np.add.at(sums.ravel(), active, slopes)
+        slopes = _slopes(error, (error**2 + expected * (1 - expected)) / 2).ravel()
+        for table, at in zip(sums.reshape(len(sums), -1), places):
+            np.add.at(table, (at ^ forks.seats).ravel(), slopes)
 
 
 def _slopes(gradients: np.ndarray, curvatures: np.ndarray) -> np.ndarray:
@@ -280,30 +315,44 @@ class Tree:
         mass_before = np.append(0.0, np.cumsum(masses))
         bounds = _class_bounds(mass_before, classes)
         self.priors = np.float32(np.diff(mass_before[bounds]) / mass_before[-1])
-        self.class_of = np.repeat(range(classes), np.diff(bounds))
+        numbers = np.arange(classes, dtype=np.min_scalar_type(classes))
+        self.class_of = np.repeat(numbers, np.diff(bounds))
         self.halvings = Halvings(mass_before, bounds)
 
 
+@lru_cache(maxsize=1)
+def shared_tree(packed_masses: bytes, classes: int) -> Tree:
+    """The `Tree` of a lexicon's masses, which is the same for all batches of a task."""
+    return Tree(np.frombuffer(packed_masses, np.int64), classes)
+
+
+def _rows_of(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """`table[rows]`. A cell of each line is read first, as such reads wait for memory together."""
+    width = table.shape[1]
+    for cell in range(0, width, _LINE_BYTES // table.itemsize):
+        table.ravel()[cell:].take(rows * width, mode="wrap")
+    return table.take(rows, axis=0, mode="wrap")
+
+
 def _class_choices(
     tables: np.ndarray, tree: Tree, contexts: np.ndarray, outputs: np.ndarray
 ) -> Iterator[_ClassChoices]:
     _, table_size, width = tables.shape
-    for start in range(0, len(outputs), CLASS_BATCH_TOKENS):
-        batch = slice(start, start + CLASS_BATCH_TOKENS)
-        rows = _stacked_places(contexts[:, batch], table_size)
-        logits = tables.reshape(-1, width).take(rows, axis=0).sum(axis=0)
+    classes, priors = tree.class_of.take(outputs), np.tile(tree.priors, (CLASS_BATCH_TOKENS, 1))
+    row_starts = np.arange(CLASS_BATCH_TOKENS) * width
+    for batch in _batches(len(outputs), CLASS_BATCH_TOKENS):
+        rows = _places(contexts[:, batch], table_size)
+        logits = reduce(iadd, map(_rows_of, tables, rows))
         odds = np.exp(logits)
-        odds *= tree.priors
-        targets = np.arange(len(odds)) * width + tree.class_of.take(outputs[batch])
-        yield _ClassChoices(batch, rows, targets, logits, odds)
+        odds *= priors[: len(odds)]
+        yield _ClassChoices(batch, rows, row_starts[: len(odds)] + classes[batch], logits, odds)
 
 
-def _word_choices(tree: Tree, contexts: np.ndarray, outputs: np.ndarray) -> Iterator[tuple]:
-    """Batches of tokens, with their contexts and the forks within their classes."""
+def _word_choices(tree: Tree, contexts: np.ndarray, outputs: np.ndarray) -> tuple:
+    """An order of the tokens, and in it their contexts and the forks within their classes."""
     order = tree.halvings.deepest_first(outputs)
-    for start in range(0, len(order), WORD_BATCH_TOKENS):
-        batch = order[start : start + WORD_BATCH_TOKENS]
-        yield batch, contexts.take(batch, axis=1), tree.halvings.forks(outputs.take(batch))
+    histories = contexts.take(order, axis=1, mode="wrap")
+    return order, histories, tree.halvings.forks(outputs.take(order, mode="wrap"))
 
 
 def context_gains(
@@ -317,45 +366,43 @@ def context_gains(
     for batch in _class_choices(weights[0], tree, contexts, outputs):
         of_class = batch.logits.take(batch.targets) - np.log(np.einsum("ij->i", batch.odds))
         gains[batch.tokens] = of_class / np.log(10)
-    for batch, histories, forks in _word_choices(tree, contexts, outputs):
-        gains[batch] += fork_gains(weights[1], histories, forks)
+    order, histories, forks = _word_choices(tree, contexts, outputs)
+    gains[order] += fork_gains(weights[1], histories, forks)
     return gains
 
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray, marks: np.ndarray) -> None:
     """`table[rows] += values` for rows that may repeat. `marks` is room for a number per row.
 
-    One value of each row is added as a whole, which is much faster, and the others cell by cell.
+    The last value of each row is added as a whole, which is much faster, the others cell by cell.
     """
     turns, width = np.arange(len(rows), dtype=marks.dtype), table.shape[1]
-    marks[rows] = turns
-    is_marked = marks.take(rows) == turns
-    once, again = np.flatnonzero(is_marked), np.flatnonzero(~is_marked)
-    summed = table.take(rows[once], axis=0)
-    summed += values.take(once, axis=0)
+    marks.put(rows, turns)
+    again = np.flatnonzero(marks.take(rows) != turns)
+    summed = _rows_of(table, rows)
+    summed += values
     whole_row = np.dtype((np.void, table.strides[0]))
-    table.view(whole_row).put(rows[once], summed.view(whole_row))
-    cells = np.repeat(rows[again] * width, width) + np.tile(np.arange(width), len(again))
-    np.add.at(table.ravel(), cells, values.take(again, axis=0).ravel())
+    table.view(whole_row).put(rows, summed.view(whole_row))
+    cells = (rows[again] * width)[:, None] + np.arange(width)
+    np.add.at(table.ravel(), cells.ravel(), values.take(again, axis=0).ravel())
 
 
 def add_class_slopes(
     sums: np.ndarray, tables: np.ndarray, tree: Tree, contexts: np.ndarray, outputs: np.ndarray
 ) -> None:
     """Add each weight's gradient and curvature, as one complex number so that one write does."""
-    stacked = sums.reshape(-1, tables.shape[-1])
-    marks = np.empty(len(stacked), np.min_scalar_type(CLASS_BATCH_TOKENS))
+    marks = np.empty(tables.shape[1], np.min_scalar_type(CLASS_BATCH_TOKENS))
     for batch in _class_choices(tables, tree, contexts, outputs):
         expected = batch.odds / np.einsum("ij->i", batch.odds)[:, None]
         slopes = _slopes(-expected, expected / 2)
         slopes.ravel()[batch.targets] += 1 + 0.5j
-        for rows in batch.active_rows:
-            _add_rows(stacked, rows, slopes, marks)
+        for table, rows in zip(sums, batch.active_rows):
+            _add_rows(table, rows, slopes, marks)
 
 
 def add_word_slopes(
     sums: np.ndarray, tables: np.ndarray, tree: Tree, contexts: np.ndarray, outputs: np.ndarray
 ) -> None:
     """As `add_class_slopes`, for the choice of each token within its class."""
-    for _, histories, forks in _word_choices(tree, contexts, outputs):
-        add_fork_slopes(sums, tables, histories, forks)
+    _, histories, forks = _word_choices(tree, contexts, outputs)
+    add_fork_slopes(sums, tables, histories, forks)

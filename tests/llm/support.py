@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from papertrends.llm import language_model
 from papertrends.operators import graph, skew
 from tests.support import frame
 
@@ -92,6 +93,7 @@ def act_as_if_large(monkeypatch):
     """Make small inputs take the salted, shuffled and contracted paths."""
     monkeypatch.setattr(skew, "MIN_ROWS_PER_SALT", 8)
     monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(language_model, "OCCURRENCES_PER_SALT", 8)
     monkeypatch.setattr(graph, "FINISH_EDGES", 50)
 
 

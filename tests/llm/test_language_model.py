@@ -174,6 +174,52 @@ def test_the_rare_tokens_probabilities_sum_to_one():
     assert 10**gains @ members == pytest.approx(members.sum())
 
 
+def test_a_way_down_is_walked_once_per_branch_with_the_slopes_of_single_forks():
+    rng, size = np.random.default_rng(3), 700
+    masses, targets = rng.integers(1, 50, size), rng.integers(0, size, 300)
+    halvings = maxent.Halvings(np.append(0.0, np.cumsum(masses)), np.array([0, size]))
+    targets = targets[halvings.deepest_first(targets)]
+    contexts = rng.integers(0, 9, (len(maxent.CONTEXTS), len(targets)), np.uint32)
+    weights = np.float32(rng.normal(size=(len(contexts), 512)))
+    forks, sums = list(halvings.forks(targets)), np.zeros(weights.shape, np.complex64)
+    maxent.add_fork_slopes(sums, weights, contexts, forks)
+
+    by_hand, seats = np.zeros(weights.shape, complex), 2**maxent.BRANCH_LEVELS
+    for history, word in zip(contexts.T, targets):
+        start, end, seat = 0, size, seats
+        while end - start > 1:
+            cut = (start + end) // 2
+            if seat >= seats:
+                salt, seat = scrambled(np.array([cut])).astype(np.uint32), 1
+            cells = np.arange(len(contexts)), maxent._places(history ^ salt, 512) ^ seat
+            up = masses[cut:end].sum() * math.exp(weights[cells].sum())
+            chance = up / (up + masses[start:cut].sum())
+            error = int(word >= cut) - chance
+            by_hand[cells] += error + 0.5j * (error**2 + chance * (1 - chance))
+            seat = 2 * seat + int(word >= cut)
+            start, end = (cut, end) if word >= cut else (start, cut)
+    np.testing.assert_allclose(sums, by_hand, atol=1e-4)
+    assert len(forks) == math.ceil(math.log2(size) / maxent.BRANCH_LEVELS)
+
+
+def test_rare_tokens_take_a_row_per_bundle_and_not_per_occurrence(spark, monkeypatch, pinned_rows):
+    monkeypatch.setattr(language_model, "BUNDLE_TOKENS", 64)
+    act_as_if_large(monkeypatch)
+    writer = Writer(4)
+    words = writer.words(300)
+    texts = [" ".join(writer.sample(words, 250)) for _ in range(40)]
+    training = Training(classes=4, hash_bits=6, frequent_tokens=1, steps=1)
+    model = language_model.train_language_model(frame(spark, enumerate(texts), DOCUMENT), training)
+    probes = [*texts, "unknown " * 3_000]
+    rows = language_model.score_documents(frame(spark, enumerate(probes), DOCUMENT), model)
+    counts = token_counts(texts)
+    assert_same_rows(
+        [(row.doc_id, row.n_tokens, row.n_known, row.base_score) for row in rows.collect()],
+        [(doc_id, *unigram_scores(counts, text)) for doc_id, text in enumerate(probes)],
+    )
+    assert max(pinned_rows) < counts.total() / 10
+
+
 def test_a_model_of_no_rows_knows_nothing(spark):
     nothing = frame(spark, [], DOCUMENT)
     blank = language_model.train_language_model(nothing, SMALL)
