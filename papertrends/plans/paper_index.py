@@ -125,4 +125,5 @@ class PaperIndex:
     def _found(self, claims: DataFrame, staging: Staging) -> DataFrame:
         wanted = staging.pin(_dealt(_entries(claims).distinct(), self._size.parts))
         stored = self._store.read(PAPER_INDEX.name, _parts_of(wanted)).select("digest", MONTH)
-        return Lookup(wanted, ["digest"]).join(stored, [MONTH])
+        # No digest is hot: however many papers share a title, it has one entry for each month.
+        return Lookup(wanted, ["digest"]).join_unsalted(stored)

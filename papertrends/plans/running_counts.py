@@ -5,6 +5,9 @@ and compaction adds such rows up. `gram_leader` holds each week's leading grams
 Counts only rise during a load, so the new leaders are among the old ones and the load's own grams,
 and only those are looked up and ranked. Of a large load's grams, most are ruled out beforehand.
 
+Counts are stored as `counts_and_totals` gives them, with their totals under a null word, so that
+recounted weeks can be ranked straight from the store. `stored_counts` leaves those rows out.
+
 Weeks whose papers were changed by any other job are counted again before the next use, and so is
 everything when the stop words or the cut have changed.
 """
@@ -36,6 +39,7 @@ SMALL_LOAD_GRAMS = 400_000
 
 _COUNT = "week_start_date date, n int, word string, count bigint"
 _GRAM = [WEEK, "n", "word"]
+_UNFINISHED = "counted but not ranked"
 
 GRAM_COUNT = Table("gram_count", _COUNT, WEEK, sorted_by=("n", "word"), summed="count")
 GRAM_LEADER = Table("gram_leader", f"{_COUNT}, total bigint", WEEK)
@@ -51,7 +55,8 @@ def stored_counts(store: Store, weeks: Collection[date] | None = None) -> DataFr
     scattered = {week for week, count in partitions.items() if count > 1}
     whole = store.read(GRAM_COUNT.name, partitions.keys() - scattered).select(GRAM_COUNT.columns)
     pieces = store.read(GRAM_COUNT.name, scattered)
-    return whole.union(pieces.groupBy(*_GRAM).agg(F.sum("count").alias("count")))
+    summed = pieces.groupBy(*_GRAM).agg(F.sum("count").alias("count"))
+    return whole.union(summed).where("word IS NOT NULL")
 
 
 def _partitions_per_week(store: Store, weeks: Collection[date] | None) -> Counter[date]:
@@ -71,15 +76,22 @@ class RunningCounts:
         """Count the weeks that aren't up to date. Usually there is none, and nothing is read."""
         store = self._store
         weeks = weeks_of_months(store.changed_since("paper", GRAM_COUNT.name))
-        if store.progress(GRAM_COUNT.name) != self.progress[GRAM_COUNT.name]:
+        has_new_settings = store.progress(GRAM_COUNT.name) != self.progress[GRAM_COUNT.name]
+        if has_new_settings:
             weeks |= weeks_of_months(store.periods("paper")) | store.periods(GRAM_COUNT.name)
+            weeks |= store.periods(GRAM_LEADER.name)
         if not weeks:
             return
-        with Staging(store.spark) as staging:
-            papers = papers_of_weeks(store.read("paper", months_of_weeks(weeks)), weeks)
-            counts = staging.pin(self._counts_and_totals(papers))
-            rows = self._rows(counts, leaders_and_totals(counts, [WEEK], self._k))
-            store.commit(rows, replaced=dict.fromkeys(rows, weeks), progress=self.progress)
+        papers = papers_of_weeks(store.read("paper", months_of_weeks(weeks)), weeks)
+        # The weeks stay due until their leaders are in. After a stop between the two changes, the
+        # new counts must not pass for those of the earlier settings.
+        store.commit(
+            {GRAM_COUNT.name: self._counts_and_totals(papers)},
+            replaced={GRAM_COUNT.name: weeks},
+            progress={GRAM_COUNT.name: _UNFINISHED} if has_new_settings else None,
+        )
+        leaders = leaders_and_totals(store.read(GRAM_COUNT.name, weeks), [WEEK], self._k)
+        store.commit({GRAM_LEADER.name: leaders}, {GRAM_LEADER.name: weeks}, self.progress)
 
     def additions(
         self, papers: DataFrame, weeks: Collection[date], staging: Staging
@@ -89,38 +101,40 @@ class RunningCounts:
         Those of `GRAM_LEADER` replace the weeks' old ones.
         """
         self.catch_up()
-        own = staging.pin(self._counts_and_totals(papers))
+        own, own_rows = staging.pin_and_measure(self._counts_and_totals(papers), F.count("*"))
         stored = self._store.read(GRAM_COUNT.name, weeks)
         old_leaders = self._store.read(GRAM_LEADER.name, weeks)
-        if own.count() <= SMALL_LOAD_GRAMS:
+        if own_rows <= SMALL_LOAD_GRAMS:
             added, wanted = own, Lookup(own.select(_GRAM), _GRAM)
         else:
-            hopeful = self._hopeful(stacked([own, stored]), old_leaders, weeks)
-            wanted = Lookup(staging.pin(hopeful), _GRAM)
-            added = stacked([own.where("word IS NULL"), wanted.join(own, ["count"], "left_semi")])
-        earlier = wanted.join(stored, ["version"], "left_semi")
-        old_totals = old_leaders.selectExpr(WEEK, "n", "total AS count").distinct()
+            counts = stacked([own, stored.where("word IS NOT NULL")])
+            hopeful = staging.pin(self._hopeful(counts, old_leaders, weeks))
+            wanted = Lookup(hopeful.select(_GRAM), _GRAM)
+            added = stacked([hopeful.where("word IS NULL"), wanted.join_unsalted(own, "left_semi")])
+        earlier = wanted.join_unsalted(stored, "left_semi")
+        old = old_leaders.selectExpr(WEEK, "n", "stack(2, word, count, NULL, total) AS (word, old)")
         # An old leader that the papers don't use keeps its count; the others' sum exceeds it.
-        contenders = (
-            stacked([added, earlier, old_totals, old_leaders.withColumnRenamed("count", "held")])
-            .groupBy(*_GRAM)
-            .agg(F.greatest(F.sum("count"), F.max("held")).alias("count"))
-        )
+        count = """
+            CASE WHEN word IS NOT NULL THEN greatest(sum(count), max(old))
+                 ELSE coalesce(sum(count), 0) + coalesce(max(old), 0) END AS count
+        """
+        contenders = stacked([added, earlier, old]).groupBy(*_GRAM).agg(F.expr(count))
         return self._rows(own, staging.pin(leaders_and_totals(contenders, [WEEK], self._k)))
 
     def _hopeful(self, counts: DataFrame, leaders: DataFrame, weeks: Collection[date]) -> DataFrame:
         """The grams whose `counts` may add up to that of the last leader, found without adding.
 
         A gram has at most one row in the load and one in each partition of its week. A sum of m
-        rows reaches a count only if one of them reaches an m-th of it.
+        rows reaches a count only if one of them reaches an m-th of it. The load's totals are passed
+        on with their `count`.
         """
         rows_per_gram = max(_partitions_per_week(self._store, weeks).values(), default=0) + 1
         last = F.expr(f"if(count(*) < {self._k}, 0, min(count)) AS bar")
         one_row_per_list = leaders.groupBy(WEEK, "n").agg(last)
         return (
             counts.join(F.broadcast(one_row_per_list), [WEEK, "n"], "left")
-            .where(f"word IS NOT NULL AND count * {rows_per_gram} >= coalesce(bar, 0)")
-            .select(_GRAM)
+            .where(f"word IS NULL OR count * {rows_per_gram} >= coalesce(bar, 0)")
+            .selectExpr(*_GRAM, "if(word IS NULL, count, NULL) AS count")
             .distinct()
         )
 
@@ -130,4 +144,4 @@ class RunningCounts:
 
     @staticmethod
     def _rows(counts: DataFrame, leaders: DataFrame) -> dict[str, DataFrame]:
-        return {GRAM_COUNT.name: counts.where("word IS NOT NULL"), GRAM_LEADER.name: leaders}
+        return {GRAM_COUNT.name: counts, GRAM_LEADER.name: leaders}

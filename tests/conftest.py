@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from papertrends import workspace
+from papertrends.operators import skew
+from papertrends.operators.skew import SaltedJoin
 from papertrends.operators.stop_words import StopWords
 from papertrends.session import build_session
 from papertrends.sources.tables import InputTables
@@ -67,6 +69,20 @@ def pinned_rows(monkeypatch):
     return sizes
 
 
+@pytest.fixture
+def hot_key_searches(monkeypatch):
+    """The keys by which rows are counted for a salted join from now on."""
+    searched, start = [], SaltedJoin.__init__
+
+    def recording(join, rows, keys, spread_by, count=None):
+        if count is None or count > skew.MIN_ROWS_PER_SALT:
+            searched.append(list(keys))
+        start(join, rows, keys, spread_by, count)
+
+    monkeypatch.setattr(SaltedJoin, "__init__", recording)
+    return searched
+
+
 @pytest.fixture(scope="session")
 def stop_words(spark):
     return StopWords(frame(spark, awkward.STOP_WORDS, "lang string, word string"))

@@ -11,6 +11,7 @@ from papertrends.operators.stop_words import StopWords
 from papertrends.plans import loading, maintenance, merging, paper_index, running_counts, space
 from papertrends.plans.paper_index import PAPER_INDEX, PaperIndex
 from papertrends.plans.running_counts import COUNT_TABLES, GRAM_LEADER, RunningCounts, stored_counts
+from papertrends.queries.loads import JobStopped
 from papertrends.schemas import WEEK
 from papertrends.sources.store import Store
 from papertrends.streaming import loads, runner
@@ -191,3 +192,49 @@ def test_counts_follow_deletions_and_new_stop_words(spark, store, inputs, files_
     others = StopWords.from_lists(spark, {"en": ["graph"]})
     RunningCounts(store, others, k=3).catch_up()
     assert_counts_are_those_of_the_papers(store, others, k=3)
+
+
+@pytest.fixture
+def odd_store(spark, tmp_path):
+    titles = ["graph model", "graph model", "the deep graph", "of the", "", None]
+    papers = [("core", str(at // 2), title, None, MONDAY) for at, title in enumerate(titles)]
+    papers.append(("core", "undated", "neural graph", None, None))
+    return store_of(spark, tmp_path, PAPER_INDEX, *COUNT_TABLES, paper=papers)
+
+
+def test_weeks_are_counted_straight_into_the_store(odd_store, stop_words, pinned_rows):
+    RunningCounts(odd_store, stop_words).catch_up()
+    assert pinned_rows == []
+    assert_counts_are_those_of_the_papers(odd_store, stop_words)
+
+
+def test_a_recount_that_stops_before_ranking_is_done_again(
+    spark, odd_store, stop_words, monkeypatch
+):
+    def stop(*_):
+        raise JobStopped
+
+    RunningCounts(odd_store, stop_words).catch_up()
+    with monkeypatch.context() as stopping, pytest.raises(JobStopped):
+        stopping.setattr(running_counts, "leaders_and_totals", stop)
+        RunningCounts(odd_store, StopWords.from_lists(spark, {"en": ["graph"]})).catch_up()
+    RunningCounts(odd_store.open(), stop_words).catch_up()
+    assert_counts_are_those_of_the_papers(odd_store, stop_words)
+
+
+def test_a_large_load_searches_neither_index_nor_counts_for_hot_keys(
+    spark, odd_store, stop_words, staging, monkeypatch, hot_key_searches
+):
+    monkeypatch.setattr(running_counts, "SMALL_LOAD_GRAMS", 0)
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    weeks = [MONDAY, date.fromordinal(MONDAY.toordinal() + 7)]
+    new = [("a", "Deep", str(MONDAY)), ("b", None, str(MONDAY)), ("c", "deep net", str(weeks[1]))]
+    claims = candidates(works_of(spark, *new, (None, "graph model", None)))
+    accepted = candidates(works_of(spark, *new))
+    counts = RunningCounts(odd_store, stop_words, k=2)
+    hot_key_searches.clear()
+    assert rows_of(PaperIndex(odd_store).taken(claims, staging), "title") == [("graph model",)]
+    rows = counts.additions(accepted, weeks, staging)
+    assert hot_key_searches == []
+    loading.add_papers(odd_store, accepted, rows, {GRAM_LEADER.name: weeks}, counts.progress)
+    assert_counts_are_those_of_the_papers(odd_store, stop_words, k=2)
