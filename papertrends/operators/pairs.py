coauthor_pairs: reuse counts and rosters instead of making them again

Symptom: Pairing authors read nine times as many rows as its input has: a staged copy of all mentions three times, six scans that only counted rows for salting, and the rosters of names were built once per side.
Evidence: At 10 times sf0.1 it read 25,631,319 rows in 23 scans and 41 stages and shuffled 710 MB, with 1,504 CPU s a GB and a task peak of 80 MB; the counting scans were 6.7 million rows.
Fix: Size papers from the author keys without staging the mentions, find hot papers and names from counts already made, and salt both ends of a pair from one scan, so that one roster table, keyed by a cohort number, serves both.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1273 -> 994 s, shuffle 7.90 -> 6.06 GB, spill 0.00 -> 0.00 GB, read 3.98 -> 2.63 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 5217 -> 4123 s, shuffle 51.60 -> 38.67 GB, spill 0.00 -> 0.00 GB, read 24.38 -> 16.04 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 805 -> 805 MB.

@@ -91,45 +91,60 @@ def _shared_papers() -> list[Column]:
     ]
 
 
-def repeated_coauthors(authors: DataFrame, papers: DataFrame, staging: Staging) -> DataFrame:
-    """The pairs of names that share at least two stored papers, with their first and last date.
+def _credits(authors: DataFrame, papers: DataFrame, staging: Staging) -> DataFrame:
+    """Each `name` once per stored `paper` that has several author rows, with `size` and `day`.
 
-    Names with exactly the same papers form a cohort. Cohorts are paired, and only the final pairs
-    are expanded into names, so a large team costs its pairs once and not once per paper.
+    The size only orders papers and cuts them into tiles, so it may count repeated and missing names
+    and is taken from the keys alone.
     """
-    mentions = staging.pin(authorships(authors))
-    sizes = mentions.groupBy(*PAPER_KEY).agg(F.count("*").alias("size")).where("size > 1")
+    sizes = authors.groupBy(*PAPER_KEY).agg(F.count("*").alias("size")).where("size > 1")
     # Papers are numbered in order of size, as judged by its logarithm in the number's top bits.
     number = F.expr("shiftleft(bigint(4 * log2(size)), 55) + monotonically_increasing_id()")
     dates = papers.selectExpr(*PAPER_KEY, "published_date AS day")
-    teams = staging.pin(sizes.join(dates, PAPER_KEY).withColumn("paper", number))
-    credits = staging.pin(salted_join(mentions, teams, PAPER_KEY, ["name"]).drop(*PAPER_KEY))
+    # A key without a paper can be hot as well, so it stays until the sizes have been measured.
+    sized = sizes.join(dates.withColumn("is_stored", F.lit(True)), PAPER_KEY, "left")
+    teams, largest = staging.pin_and_measure(sized.withColumn("paper", number), F.max("size"))
+    by_paper = SaltedJoin(authors, PAPER_KEY, ["name"], largest or 0)
+    credited = by_paper.join(authorships(authors), teams.where("is_stored"))
+    return staging.pin(credited.select("name", "paper", "size", "day"))
+
 
+def repeated_coauthors(authors: DataFrame, papers: DataFrame, staging: Staging) -> DataFrame:
+    """The pairs of names that share at least two stored papers, with their first and last date.
+
+    Names with exactly the same papers form a cohort. Cohorts are paired, and only the final pairs
+    are expanded into names, so a large team costs its pairs once and not once per paper.
+    """
+    credits = _credits(authors, papers, staging)
     careers = credits.groupBy("name").agg(
-        set_digest("paper").alias("cohort"), F.max("paper").alias("largest"), *_shared_papers()
+        set_digest("paper").alias("digest"), F.max("paper").alias("largest"), *_shared_papers()
     )
     careers = staging.pin(careers.where("papers > 1"))
     cohorts = staging.pin(
-        careers.groupBy("cohort", "largest", *_SHARED).agg(
-            F.min("name").alias("name"), F.count("*").alias("names")
-        )
+        careers.groupBy("digest", "largest", *_SHARED)
+        .agg(F.min("name").alias("name"), F.count("*").alias("names"))
+        .withColumn("cohort", F.monotonically_increasing_id())
     )
+    by_name = SaltedJoin.from_counts(careers, ["name"], ["paper"], "papers")
     delegates = cohorts.select("name", "cohort", "largest")
-    between = _cohort_pairs(staging.pin(salted_join(credits, delegates, ["name"], ["paper"])))
+    between = _cohort_pairs(staging.pin(by_name.join(credits, delegates).drop("name")))
     within = cohorts.where("names > 1").select("cohort", "cohort", *_SHARED)
     linked = staging.pin(between.union(within))
 
     block = F.expr(f"pmod(hash(name), ceil(names / {TILE_SIDE}))").alias("block")
+    # Grouping by the digest too lets the aggregate use the shuffle of the join.
     rosters = (
-        salted_join(careers, cohorts.select("cohort", "names"), ["cohort"], ["name"])
-        .groupBy("cohort", block)
+        salted_join(careers, cohorts.select("digest", "cohort", "names"), ["digest"], ["name"])
+        .groupBy("digest", "cohort", block)
         .agg(F.collect_list("name"))
+        .drop("digest")
     )
-    tiles, count = linked, linked.count()
-    for side, other in "ab", "ba":
-        roster = rosters.toDF(f"cohort_{side}", f"block_{side}", f"names_{side}")
-        by_cohort = SaltedJoin(linked, [f"cohort_{side}"], [f"cohort_{other}"], count)
-        tiles = by_cohort.join(tiles, roster)
+    # With the same salts for both ends of a pair, the rosters are built and shuffled only once.
+    ends = linked.selectExpr("stack(2, cohort_a, cohort_b) AS cohort")
+    by_cohort, tiles = SaltedJoin(ends, ["cohort"], ["cohort_a", "cohort_b"]), linked
+    for side in "ab":
+        roster = rosters.toDF("cohort", f"block_{side}", f"names_{side}")
+        tiles = by_cohort.join(tiles.withColumn("cohort", F.col(f"cohort_{side}")), roster)
     return (
         _on_all_tasks(tiles, ["cohort_a", "block_a", "cohort_b", "block_b"])
         .withColumn("a", F.explode("names_a"))

@@ -6,6 +6,7 @@ key, and it goes by bytes, so it overlooks a hot key whose rows compress well.
 
 import math
 from collections.abc import Mapping, Sequence
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -59,6 +60,16 @@ class SaltedJoin:
         needs_counting = not rows.isStreaming and (count is None or count > MIN_ROWS_PER_SALT)
         self._salts = salts_per_bucket(dict(large_buckets.collect())) if needs_counting else {}
 
+    @classmethod
+    def from_counts(
+        cls, counts: DataFrame, keys: Sequence[str], spread_by: SpreadBy, count: str
+    ) -> Self:
+        """The join for rows whose `count` per key is stored already, so that they aren't read."""
+        join = cls(counts, keys, spread_by, count=0)
+        buckets = counts.groupBy(join._bucket()).agg(F.sum(count).alias("rows"))
+        join._salts = salts_per_bucket(dict(buckets.where(f"rows > {MIN_ROWS_PER_SALT}").collect()))
+        return join
+
     def _bucket(self) -> Column:
         return F.pmod(F.hash(*self._keys), F.lit(KEY_BUCKETS))
 

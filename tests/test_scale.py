@@ -151,6 +151,47 @@ def test_a_team_is_paired_once_for_all_its_papers(spark, staging, monkeypatch):
     assert enumerated[0] <= 3
 
 
+def test_coauthors_are_searched_for_hot_keys_only_by_cohort(
+    inputs, staging, pinned_rows, hot_key_searches
+):
+    assert pairs.repeated_coauthors(inputs.authors, inputs.papers, staging).count()
+    assert hot_key_searches == [["digest"], ["cohort"]]
+    assert len(pinned_rows) == 6
+
+
+@pytest.mark.parametrize("rows_per_salt", [2, skew.MIN_ROWS_PER_SALT])
+def test_coauthors_among_repeated_and_missing_values(spark, staging, monkeypatch, rows_per_salt):
+    monkeypatch.setattr(skew, "MIN_ROWS_PER_SALT", rows_per_salt)
+    day, missing = date(2024, 1, 1), [None, "", "NaN"]
+    teams = {
+        "dated": ["a", "a", "b", *missing],
+        "undated": ["a", "b", "c", *missing],
+        "alone": ["a"] * 50,
+        "nameless": ["c", *missing],
+        "stored twice": ["x", "y"],
+        "not stored": ["a", "b", "c"],
+        None: ["a", "c"],
+    }
+    authors = [("core", key, name) for key, names in teams.items() for name in names]
+    keys = ["undated", "alone", "nameless", "stored twice", "stored twice", None]
+    papers = [("core", "dated", None, None, day), *(("core", key) for key in keys)]
+    found = pairs.repeated_coauthors(
+        frame(spark, authors, schemas.AUTHOR), frame(spark, papers, schemas.PAPER), staging
+    )
+    assert_same_rows(found.collect(), [("a", "b", 2, day, day), ("x", "y", 2, None, None)])
+
+
+def test_stored_counts_spread_a_hot_key_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MIN_ROWS_PER_SALT", 500)
+    rows = spark.range(90_000).selectExpr("id", "if(id % 3 = 0, -1, id) AS key")
+    counts = rows.groupBy("key").count()
+    with settings(spark, UNMERGED_SHUFFLES):
+        joined = skew.SaltedJoin.from_counts(counts, ["key"], ["id"], "count").join(rows, counts)
+        tasks = Counter(rows_of(joined, F.spark_partition_id()))
+    assert tasks.total() == 90_000
+    assert max(tasks.values()) < 90_000 / 5
+
+
 def test_slices_of_a_hot_key_do_not_grow_with_the_table():
     ordinary = dict.fromkeys(range(skew.KEY_BUCKETS), 15_000_000)
     salts = skew.salts_per_bucket({**ordinary, 7: 115_000_000, 8: 15_100_000})
