@@ -10,7 +10,7 @@ from papertrends.functions.missing import is_filled, is_given
 from papertrends.functions.text import normalized
 from papertrends.operators.graph import with_components
 from papertrends.operators.ranking import top_k
-from papertrends.operators.skew import salted_join, with_copies_apart
+from papertrends.operators.skew import SaltedJoin, salted_join, with_copies_apart
 from papertrends.schemas import ATOM_SOURCE, JSON_SOURCE, PAPER_KEY
 from papertrends.workspace import Staging
 
@@ -84,8 +84,11 @@ def paper_groups(papers: DataFrame, staging: Staging) -> DataFrame:
     groups = members.groupBy("component").agg(
         F.min(seniority()).alias("lead"), F.count("*").alias("group_size")
     )
-    return salted_join(members, groups, ["component"], ["node"]).selectExpr(
-        *PAPER_KEY, "lead.api_name AS lead_api_name", "lead.api_id AS lead_api_id", "group_size"
+    shared, largest = staging.pin_and_measure(groups.where("group_size > 1"), F.max("group_size"))
+    by_group = SaltedJoin(members, ["component"], ["node"], largest or 0)
+    lead_key = (f"if(lead IS NULL, {name}, lead.{name}) AS lead_{name}" for name in PAPER_KEY)
+    return by_group.join(members, shared, "left").selectExpr(
+        *PAPER_KEY, *lead_key, "coalesce(group_size, 1) AS group_size"
     )
 
 

@@ -39,7 +39,7 @@ def merged_papers(members: DataFrame) -> DataFrame:
 
 
 def child_moves(members: DataFrame, children: DataFrame, staging: Staging) -> DataFrame:
-    """The keys of `duplicates` whose child rows can't stay as they are.
+    """The keys and dates of `duplicates` whose child rows can't stay as they are.
 
     The first paper of a group that has any rows `passes_on` its own to the lead, whose key and
     `lead_date` are given. The rows of the group's other papers go.
@@ -52,6 +52,7 @@ def child_moves(members: DataFrame, children: DataFrame, staging: Staging) -> Da
         .where("NOT is_lead")
         .selectExpr(
             *PAPER_KEY,
+            "published_date",
             *LEAD_KEY,
             "lead_date",
             "donor.api_name = api_name AND donor.api_id = api_id AS passes_on",

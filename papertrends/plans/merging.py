@@ -32,16 +32,26 @@ def _months(store: Store, table: str, rows: DataFrame) -> Periods:
     return store.periods_of({table: rows}).get(table, ())
 
 
-def _merged_papers(store: Store, members: DataFrame) -> _Rewrite:
-    months = _months(store, "paper", members)
+def _merged_papers(store: Store, members: DataFrame, months: Periods) -> _Rewrite:
     others = store.read("paper", months).join(members, PAPER_KEY, "left_anti")
     return months, stacked([others, survivors.merged_papers(members)])
 
 
-def _moved_children(store: Store, table: str, members: DataFrame, staging: Staging) -> _Rewrite:
-    children, spread = store.read(table), with_copies_apart("name")
-    moves = Lookup(staging.pin(survivors.child_moves(members, children, staging)), PAPER_KEY)
-    months = _months(store, table, moves.join(children, spread, "left_semi"))
+def _moved_children(
+    store: Store, table: str, members: DataFrame, member_months: Periods, staging: Staging
+) -> _Rewrite:
+    """Children lie in their paper's month, or in none if they came without it.
+
+    So the moves tell which months change, and only the children without one have to be searched.
+    """
+    children, spread = store.read(table, {None, *member_months}), with_copies_apart("name")
+    moving, dated = staging.pin_and_measure(
+        survivors.child_moves(members, children, staging),
+        F.collect_set(month_start("published_date")),
+    )
+    moves = Lookup(moving.drop("published_date"), PAPER_KEY)
+    undated = moves.join(store.read(table, [None]), spread, "left_semi")
+    months = {*dated, *_months(store, table, undated)}
     new_home = {own: F.coalesce(lead, own) for own, lead in zip(PAPER_KEY, LEAD_KEY)}
     new_home[MONTH] = F.when(F.col("passes_on"), month_start("lead_date")).otherwise(F.col(MONTH))
     marked = moves.join(store.read(table, months), spread, "left")
@@ -74,12 +84,13 @@ def merge_duplicates(store: Store) -> None:
     """
     with Staging(store.spark) as staging:
         members = survivors.duplicates(store.read("paper"), staging)
-        if members.isEmpty():
+        member_months = _months(store, "paper", members)
+        if not member_months:
             return
         rewrites = {
-            "paper": _merged_papers(store, members),
-            "author": _moved_children(store, "author", members, staging),
-            "journal": _moved_children(store, "journal", members, staging),
+            "paper": _merged_papers(store, members, member_months),
+            "author": _moved_children(store, "author", members, member_months, staging),
+            "journal": _moved_children(store, "journal", members, member_months, staging),
             PAPER_ALIAS.name: _aliases(store, members),
         }
         store.commit(

@@ -7,11 +7,12 @@ from datetime import date
 import pytest
 
 from papertrends import schemas
-from papertrends.operators import skew
+from papertrends.operators import identity, skew
 from papertrends.operators.admission import candidates
 from papertrends.plans import loading, merging
 from papertrends.plans.merging import PAPER_ALIAS
 from papertrends.queries.loads import JobStopped, StoppingStore
+from papertrends.sources.store import Store
 from tests import by_hand
 from tests.stores import contents, data_files, store_of, works_of
 from tests.support import assert_same_rows, frame, rows_of
@@ -113,6 +114,42 @@ def test_fields_and_children_come_from_different_records_into_the_leads_month(tw
     assert data_files(tmp_path, str(MARCH)) == untouched
 
 
+def test_a_merge_reads_no_children_of_months_without_duplicates(twins, monkeypatch):
+    read, months = Store.read_partitions, defaultdict(set)
+
+    def recorded_read(store, table, partitions):
+        months[table].update(month for _, month in partitions)
+        return read(store, table, partitions)
+
+    monkeypatch.setattr(Store, "read_partitions", recorded_read)
+    merging.merge_duplicates(twins)
+    assert months["author"] == {MAY, None}
+
+
+def test_children_that_came_before_their_paper_are_moved_too(spark, twins):
+    loading.load(twins, candidates(works_of(spark, ("gone", "New Work", str(MAY)))))
+    merging.merge_duplicates(twins)
+    loading.load(twins, candidates(works_of(spark, ("first", "NEW WORK", str(MARCH)))))
+    merging.merge_duplicates(twins)
+    strays = twins.read("author").where("name = 'Stray'")
+    assert rows_of(strays, "api_id", "month_start") == [("first", MARCH)]
+
+
+def test_groups_with_null_and_repeated_keys_need_no_search_for_hot_ones(
+    spark, staging, hot_key_searches
+):
+    papers = [
+        ("core", None, "Graph", None, MARCH),
+        ("core", "1", "graph", None, APRIL),
+        *[("core", "2", "Twice", None, None)] * 2,
+        ("core", "3", None, None, None),
+    ]
+    groups = identity.paper_groups(frame(spark, papers, schemas.PAPER), staging)
+    expected = [(None, None, 2), ("1", None, 2), ("2", "2", 2), ("2", "2", 2), ("3", "3", 1)]
+    assert_same_rows(rows_of(groups, "api_id", "lead_api_id", "group_size"), expected)
+    assert ["component"] not in hot_key_searches
+
+
 def test_a_stopped_merge_changes_no_table(twins):
     before = contents(twins)
     with pytest.raises(JobStopped):
